@@ -1,0 +1,128 @@
+"""Plain Parquet tables that change batch by batch and survive a stop at any point. Each has one writer."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from platemart.sources.location import Location
+from platemart.sources.outputs import replace_table
+
+BUCKET = "bucket"
+ROWS_PER_BUCKET = 8_000_000
+
+# A batch that touches more partitions than this reads all of them instead of naming each.
+MAX_NAMED_PARTITIONS = 10_000
+
+
+def id_bucket(folder: Location, rows: DataFrame, id_column: str) -> Column:
+    """Partition number that keeps neighbouring ids together, so that a batch of recent ids touches few partitions.
+
+    The range of ids per partition is sized from the spacing of the first ids seen and then kept in ``folder``.
+    """
+    saved = folder / "ids_per_bucket"
+    width = saved.read_text()
+    if not width:
+        count, quartiles = rows.selectExpr("count(*)", f"percentile_approx({id_column}, array(.25, .75), 100)").first()
+        spacing = max(1, 2 * (quartiles[1] - quartiles[0]) // count) if count else 1
+        width = str(min(spacing * ROWS_PER_BUCKET, 2**62))
+        saved.write_text(width)
+    return F.expr(f"{id_column} DIV {int(width)}")
+
+
+def in_partitions_of(stored: DataFrame, batch: DataFrame, partition: str) -> DataFrame:
+    """Prune ``stored`` to the partitions in which ``batch`` has rows."""
+    touched = [row[0] for row in batch.select(partition).distinct().limit(MAX_NAMED_PARTITIONS + 1).collect()]
+    return stored if len(touched) > MAX_NAMED_PARTITIONS else stored.where(F.col(partition).isin(touched))
+
+
+def _gathered(rows: DataFrame, partition: str) -> DataFrame:
+    """Few files per partition; the rebalance splits a partition that holds many rows."""
+    return rows.hint("rebalance", partition)
+
+
+class BatchLog:
+    """An append-only table with a folder per micro-batch.
+
+    A batch reads only the folders before its own and replaces its own, so replaying it doubles nothing.
+    """
+
+    def __init__(self, folder: Location, partition: str | None = None):
+        self.folder = folder
+        self.partition = partition
+
+    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch and return them as stored."""
+        path = (self.folder / f"batch={batch_id}").path
+        if self.partition:
+            return replace_table(_gathered(rows, self.partition), path, [self.partition])
+        return replace_table(rows, path)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of all batches, with their ``batch`` number."""
+        return self.folder.spark.read.schema(StructType(schema.fields[:]).add("batch", "long")).parquet(self.folder.path)
+
+    def earlier(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """Rows of earlier batches, with the columns of ``like`` and from the partitions in which it has rows."""
+        if batch_id == 0:
+            return like.limit(0)
+        rows = self.read(like.schema).where(F.col("batch") < batch_id).select(*like.columns)
+        return in_partitions_of(rows, like, self.partition) if self.partition else rows
+
+    def previous(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """Rows of the batch just before, for a log in which each batch holds running totals."""
+        if batch_id == 0:
+            return like.limit(0)
+        return self.folder.spark.read.schema(like.schema).parquet((self.folder / f"batch={batch_id - 1}").path)
+
+
+class KeyedTable:
+    """A table with one row per id, partitioned by id range. An upsert rewrites only the partitions it touches.
+
+    The new partitions are first written aside and then copied in. If a run stops while copying, the next access
+    repeats the copy.
+    """
+
+    def __init__(self, folder: Location, state: Location, id_column: str):
+        self.folder = folder
+        self.state = state
+        self.id_column = id_column
+        self._created = state / "created"
+        self._pending = state / "pending"
+
+    def read(self, schema: StructType) -> DataFrame:
+        self._copy_in()
+        return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
+
+    def upsert(
+        self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None
+    ) -> None:
+        """Merge ``incoming``, which has one row per id, into the table.
+
+        ``resolve`` reduces the stored and the incoming row of each id to one. ``initial`` is what the table holds
+        before its first upsert.
+        """
+        is_new = not self._created.exists()
+        bucket = id_bucket(self.state, incoming if initial is None else initial, self.id_column)
+        incoming = incoming.withColumn(BUCKET, bucket)
+        if is_new:
+            rows = incoming if initial is None else self._merged(initial.withColumn(BUCKET, bucket), incoming, resolve)
+            replace_table(_gathered(rows, BUCKET), self.folder.path, [BUCKET])
+            self._created.write_text("")
+            return
+        touched = in_partitions_of(self.read(incoming.schema), incoming, BUCKET)
+        replace_table(_gathered(self._merged(touched, incoming, resolve), BUCKET), (self.state / "rewrite").path)
+        self._pending.write_text("copy the rewritten partitions in")
+        self._copy_in()
+
+    def _merged(self, stored: DataFrame, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        ids = incoming.select(self.id_column)
+        contested = stored.join(ids, self.id_column, "left_semi").unionByName(incoming)
+        return stored.join(ids, self.id_column, "left_anti").unionByName(resolve(contested))
+
+    def _copy_in(self) -> None:
+        if self._pending.read_text():
+            rewritten = self.folder.spark.read.parquet((self.state / "rewrite").path)
+            rewritten.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite", [BUCKET])
+            self._pending.write_text("")
