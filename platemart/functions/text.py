@@ -60,3 +60,9 @@ def loose_key(text: Column | str) -> Column:
 def without_remark(text: Column | str) -> Column:
     """Display name without the remark in brackets."""
     return trimmed(F.regexp_replace(text, rf"(?s){SPACE}*\(.*\)", ""))
+
+
+def row_digest(*columns: str) -> Column:
+    """SHA-256 of the values of ``columns``, in which null differs from every text."""
+    values = ", ".join(f"CAST({column} AS string)" for column in columns)
+    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")

@@ -34,6 +34,14 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()[0][0]
 
 
+def join_on_calendar(rows: DataFrame, periods: DataFrame, time: str) -> DataFrame:
+    """Left join to a table that has a few numbers per day or per month, and is therefore bounded by the calendar.
+
+    The side is named because Spark underestimates unfolded series and might broadcast those instead.
+    """
+    return rows.join(F.broadcast(periods), time, "left")
+
+
 class Lookup:
     """A table with one row per key, computed once and measured.
 

@@ -7,30 +7,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_start
+from platemart.operators.lookups import join_on_calendar
 
 # Flag column for each kind of period.
 PERIOD_FLAGS = {"ramadan": "est_ramadan", "holiday": "est_fete_publique"}
 
 
+def _days(periods: DataFrame) -> DataFrame:
+    """Each period's ``kind`` on each of its days. An open or reversed period has none."""
+    return periods.where("date_debut <= date_fin").selectExpr("kind", "explode(sequence(date_debut, date_fin)) AS jour")
+
+
 def special_days(periods: DataFrame) -> DataFrame:
-    """One row per day (``jour``) inside some period, with a 0/1 flag per kind. Open or reversed periods are void."""
-    days = periods.where("date_debut <= date_fin").selectExpr("kind", "explode(sequence(date_debut, date_fin)) AS jour")
+    """One row per day (``jour``) inside some period, with a 0/1 flag per kind."""
     flags = (F.expr(f"max(CAST(kind = '{kind}' AS int)) AS {flag}") for kind, flag in PERIOD_FLAGS.items())
-    return days.groupBy("jour").agg(*flags)
+    return _days(periods).groupBy("jour").agg(*flags)
 
 
 def with_period_flags(days: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add the period flags to a table of days."""
-    return days.join(special_days(periods), "jour", "left").fillna(0, list(PERIOD_FLAGS.values()))
+    """Add the period flags to rows that have a ``jour``."""
+    return join_on_calendar(days, special_days(periods), "jour").fillna(0, list(PERIOD_FLAGS.values()))
 
 
 def ramadan_days(periods: DataFrame) -> DataFrame:
     """``ramadan_days`` per ``month_start``, for the months that have any."""
-    days = special_days(periods.where("kind = 'ramadan'"))
-    return days.groupBy(month_start("jour").alias("month_start")).agg(F.expr("CAST(count(*) AS int) AS ramadan_days"))
+    months = _days(periods.where("kind = 'ramadan'")).groupBy(month_start("jour").alias("month_start"))
+    return months.agg(F.expr("size(collect_set(jour)) AS ramadan_days"))
 
 
 def with_ramadan_days(months: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``ramadan_days`` and its 0/1 flag ``est_ramadan`` to a table of months."""
-    joined = months.join(ramadan_days(periods), "month_start", "left").fillna(0, ["ramadan_days"])
+    """Add ``ramadan_days`` and its 0/1 flag ``est_ramadan`` to rows that have a ``month_start``."""
+    joined = join_on_calendar(months, ramadan_days(periods), "month_start").fillna(0, ["ramadan_days"])
     return joined.withColumn("est_ramadan", F.expr("CAST(ramadan_days > 0 AS int)"))

@@ -21,10 +21,14 @@ def with_share(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("share_pct", percent("ventes", F.sum("ventes").over(Window.partitionBy(*within))))
 
 
+def ranked_shares(counts: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """The named categories with ``share_pct`` and ``rank_no``. Those without a name count only in the total."""
+    return with_share(counts, within).where(F.isnotnull(name)).withColumn("rank_no", rank_by_sales(name, within))
+
+
 def leaders(counts: DataFrame, name: str, top: int, within: Sequence[str] = ()) -> DataFrame:
-    """The ``top`` named categories with ``rank_no`` and ``share_pct``. Unnamed ones count only in the total."""
-    named = with_share(counts, within).where(F.isnotnull(name))
-    return named.withColumn("rank_no", rank_by_sales(name, within)).where(F.col("rank_no") <= top)
+    """The first ``top`` of :func:`ranked_shares`."""
+    return ranked_shares(counts, name, within).where(F.col("rank_no") <= top)
 
 
 def fold_into_slices(counts: DataFrame, name: str, max_slices: int, within: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,9 @@ from platemart.functions.dates import month_start
 from platemart.functions.markets import is_new, is_sale, market_of
 from platemart.functions.text import is_missing, label
 
+CODE = "cd_typ_cons"
+CALENDAR_MONTHS = tuple(f"mois_{number}" for number in range(1, 13))
+
 
 def with_dimensions(register: DataFrame) -> DataFrame:
     """Add the market (``marche``), day (``jour``), ``month_start`` and year (``annee``) of each registration."""
@@ -40,12 +43,14 @@ def having_label(rows: DataFrame, column: str) -> DataFrame:
 def count_by(rows: DataFrame, *keys: str, labels: Sequence[str] = ()) -> DataFrame:
     """Count rows as ``ventes`` per ``keys`` and per label of the hand-typed columns ``labels``.
 
-    Spellings are counted first, so text is cleaned once per spelling instead of once per row.
+    Spellings are counted first, so text is cleaned once per spelling instead of once per row. Type codes are so
+    many that a second shuffle would cost more than it saves, and are cleaned at once.
     """
-    counts = rows.groupBy(*labels, *keys).agg(F.expr("count(*) AS ventes"))
-    if not labels:
-        return counts
-    return sum_by(counts, *(label(name).alias(name) for name in labels), *keys)
+    cleaned = [label(name).alias(name) for name in labels]
+    count = F.expr("count(*) AS ventes")
+    if not labels or CODE in labels:
+        return rows.groupBy(*cleaned, *keys).agg(count)
+    return sum_by(rows.groupBy(*labels, *keys).agg(count), *cleaned, *keys)
 
 
 def sum_by(counts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -60,9 +65,6 @@ def sum_where(condition: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("ventes"))), F.lit(0))
 
 
-CALENDAR_MONTHS = tuple(f"mois_{number}" for number in range(1, 13))
-
-
 def sums_per_calendar_month(month: str) -> list[Column]:
     """Aggregates ``mois_1`` to ``mois_12``: the ``ventes`` of each value of the expression ``month``."""
     return [sum_where(f"{month} = {number}").alias(name) for number, name in enumerate(CALENDAR_MONTHS, 1)]

@@ -8,10 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platemart.functions.text import loose_key
 from platemart.operators.lookups import Lookup
 
 SHEET = ("file_name", "sheet_name")
 
+# Other headers under which hand-kept sheets hold a column.
+HEADER_SYNONYMS = {"SEGMENT+": "SOUSSEGMENT", "DATE": "DATETXT"}
+
+
+def loose_names(cells: str) -> Column:
+    """Header cells without case, spaces or underscores, each synonym replaced by the name it stands for."""
+    synonyms = F.map_from_arrays(F.lit(list(HEADER_SYNONYMS)), F.lit(list(HEADER_SYNONYMS.values())))
+    names = F.transform(cells, lambda cell: loose_key(cell))
+    return F.transform(names, lambda name: F.coalesce(F.try_element_at(synonyms, name), name))
+
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
     """Per sheet, its first row as ``header_id`` and ``header``, and the number of other rows as ``n_rows``."""
@@ -40,3 +51,17 @@ def rows_below_header(rows: DataFrame, layouts: DataFrame, names: Sequence[str])
     placed = lookup.attach(rows.select("row_id", *SHEET, "cells"), *map(F.col, SHEET))
     cells = (f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(names))
     return placed.where("row_id > header_id").selectExpr("row_id", *SHEET, "header_id", *cells)
+
+
+def loose_fields(fields: Sequence[str]) -> list[str]:
+    """Column names in the form of :func:`loose_names`."""
+    return [field.upper().replace("_", "") for field in fields]
+
+
+def titled_table(rows: DataFrame, is_header: Column, is_entry: Column, fields: Sequence[str]) -> DataFrame:
+    """The ``fields`` of the entries in sheets that may have title rows above their header.
+
+    The header is the sheet's first row that meets ``is_header``, and its cells match as in :func:`loose_names`.
+    """
+    layouts = sheet_layouts(sheet_headers(rows.where(is_header)), loose_names("header"), loose_fields(fields))
+    return rows_below_header(rows.where(is_entry), layouts, fields).drop("header_id")

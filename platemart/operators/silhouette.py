@@ -11,12 +11,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemart.operators.clustering import nearest, squared_distances
 from platemart.operators.lookups import Lookup, broadcast_limit
-from platemart.session import spread
 from platemart.sources.workspace import materialize
 
 GROUP = ("grouping", "member_of")
@@ -29,32 +30,34 @@ _LANDMARKS = 24
 _SHELL = "greatest(least(floor(2 * log2(place.distance + 1e-9)), 60), -20)"
 
 _BLOCK_ROWS = 256
-_MIN_CELLS_PER_PASS = 4096
-
-
-def _with_cells(points: DataFrame) -> DataFrame:
-    identity = F.xxhash64("features")
-    distinct = points.groupBy(identity.alias("identity")).agg(F.first("features").alias("features"))
-    landmarks = np.array([row.features for row in distinct.orderBy("identity").limit(_LANDMARKS).collect()])
-    large = points.groupBy(*GROUP).agg(F.count("*").alias("size")).where(F.col("size") > SMALL_GROUP)
-    sized = Lookup(large, *GROUP).attach(points, *map(F.col, GROUP)).withColumn("place", nearest(landmarks))
-    cell = F.when(F.isnull("size"), identity).otherwise(F.xxhash64("place.cluster_id", F.expr(_SHELL)))
-    return sized.select("point", *GROUP, "features", cell.alias("cell"))
-
-
-def _summarise(points: DataFrame, width: int) -> DataFrame:
-    mean = ", ".join(f"avg(features[{index}])" for index in range(width))
-    return points.groupBy(*GROUP, "cell").agg(
-        F.count("*").alias("weight"),
-        F.expr(f"array({mean}) AS centre"),
-        F.expr("avg(aggregate(features, 0D, (sum, value) -> sum + value * value)) AS mean_square"),
+_MIN_CELLS_PER_PASS = 256
+
+
+def _in_cells(points: DataFrame) -> DataFrame:
+    """One row per point and grouping, with the point's group and its ``cell`` in that group."""
+    landmarks = points.select("point", "features").orderBy(F.xxhash64("point")).limit(_LANDMARKS).collect()
+    placed = materialize(points.withColumn("place", nearest(np.array([row.features for row in landmarks]))))
+    members = placed.select("point", "features", "place", F.explode("groups").alias(*GROUP))
+    large = members.groupBy(*GROUP).agg(F.count("*").alias("size")).where(F.col("size") > SMALL_GROUP)
+    cell = f"IF(size IS NULL, xxhash64(features), xxhash64(place.cluster_id, {_SHELL})) AS cell"
+    return Lookup(large, *GROUP).attach(members, *map(F.col, GROUP)).selectExpr("point", *GROUP, "features", cell)
+
+
+def _summarise(members: DataFrame) -> DataFrame:
+    """Per cell: its ``weight``, its ``centre``, and as ``spread`` the mean squared distance from that centre."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
+    cells = members.groupBy(*GROUP, "cell").agg(summary.alias("summary")).select(*GROUP, "cell", "summary.*")
+    variance = F.aggregate(vector_to_array("variance"), F.lit(0.0), lambda total, value: total + value)
+    spread = variance * (1 - 1 / F.col("count"))
+    return cells.select(*GROUP, "cell", "count", vector_to_array("mean"), spread).toDF(
+        *GROUP, "cell", "weight", "centre", "spread"
     )
 
 
 def _distances(points: pd.DataFrame, cells: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """For points and cells of one grouping: the mean distance to the ``own`` group and to the nearest ``other``."""
     centres, weights = np.stack(cells.centre), cells.weight.to_numpy(float)
-    spreads = np.maximum(cells.mean_square.to_numpy() - (centres**2).sum(axis=1), 0.0)
+    rounding_noise = 1e-13 * (centres**2).sum(axis=1)
     groups, starts = np.unique(cells.member_of, return_index=True)
     sizes = np.add.reduceat(weights, starts)
     cell_index = pd.MultiIndex.from_frame(cells[["member_of", "cell"]])
@@ -62,14 +65,13 @@ def _distances(points: pd.DataFrame, cells: pd.DataFrame) -> Iterator[pd.DataFra
 
     for start in range(0, len(points), _BLOCK_ROWS):
         block, own_cell = points.iloc[start : start + _BLOCK_ROWS], own_cells[start : start + _BLOCK_ROWS]
-        squares = squared_distances(np.stack(block.features), centres) + spreads
-        sums = np.sqrt(np.where(squares > 1e-13 * cells.mean_square.to_numpy(), squares, 0.0)) * weights
+        squares = squared_distances(np.stack(block.features), centres) + cells.spread.to_numpy()
+        sums = np.sqrt(np.where(squares > rounding_noise, squares, 0.0)) * weights
         # A point is not its own neighbour: its cell has one member less, holding the same sum of squares.
         inside = np.flatnonzero(own_cell >= 0)
         sums[inside, own_cell[inside]] *= np.sqrt(1 - 1 / weights[own_cell[inside]])
         is_own = block.member_of.to_numpy()[:, None] == groups
-        neighbours = np.where(sizes > is_own, sizes - is_own, np.nan)
-        means = np.add.reduceat(sums, starts, axis=1) / neighbours
+        means = np.add.reduceat(sums, starts, axis=1) / np.where(sizes > is_own, sizes - is_own, np.nan)
         yield block[["point", *GROUP]].assign(
             own=np.fmin.reduce(np.where(is_own, means, np.nan), axis=1),
             other=np.fmin.reduce(np.where(is_own, np.nan, means), axis=1),
@@ -84,19 +86,24 @@ def _score_batches(cells: pd.DataFrame, batches: Iterator[pd.DataFrame]) -> Iter
                 yield from _distances(points, by_grouping[grouping])
 
 
-def silhouettes(points: DataFrame, width: int) -> DataFrame:
-    """``n_points`` and mean ``silhouette`` of each group; null where a grouping has a single group.
+def silhouettes(points: DataFrame) -> DataFrame:
+    """``n_points`` and mean ``silhouette`` per ``grouping`` and group (``member_of``); null for an only group.
 
-    A row places a ``point`` with ``width`` ``features`` in the group ``member_of`` of a ``grouping``, so several
-    ways to group the same points are scored together. Cells are sent to the tasks in as many passes of whole groups
-    as the broadcast limit requires.
+    A row has the id ``point``, its ``features``, and ``groups``, a map from each grouping to the point's group in it,
+    so that several ways to group the same points are scored together. Cells are sent to the tasks in as many passes
+    of whole groups as the broadcast limit requires.
     """
-    located = materialize(spread(_with_cells(points), "point"))
-    cells = materialize(_summarise(located, width))
-    n_passes = cells.count() // max(_MIN_CELLS_PER_PASS, broadcast_limit(points) // (8 * width + 128)) + 1
-    schema = f"{located.select('point', *GROUP).schema.toDDL()}, own double, other double"
-    shares = (cells.where(F.pmod(F.xxhash64(*GROUP), n_passes) == part).toArrow().to_pandas() for part in range(n_passes))
-    distances = reduce(DataFrame.union, (located.mapInPandas(partial(_score_batches, share), schema) for share in shares))
+    members = _in_cells(points.select("point", "features", "groups"))
+    cells = materialize(_summarise(members))
+    n_cells, width = cells.selectExpr("count(*)", "coalesce(max(size(centre)), 0)").first()
+    n_passes = n_cells // max(_MIN_CELLS_PER_PASS, broadcast_limit(points) // (8 * width + 128)) + 1
+    schema = f"{members.select('point', *GROUP).schema.toDDL()}, own double, other double"
+
+    def one_pass(number: int) -> DataFrame:
+        share = cells.where(F.pmod(F.xxhash64(*GROUP), n_passes) == number).toArrow().to_pandas()
+        return members.mapInPandas(partial(_score_batches, share), schema)
+
+    distances = reduce(DataFrame.union, map(one_pass, range(n_passes)))
     if n_passes > 1:
         distances = distances.groupBy("point", *GROUP).agg(F.min("own").alias("own"), F.min("other").alias("other"))
     score = "IF(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0))"

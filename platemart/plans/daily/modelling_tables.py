@@ -47,23 +47,19 @@ def with_sales_level(daily: DataFrame) -> DataFrame:
     return daily.withColumns({"saison": season("jour"), "ventes_niveau": quartile_label(daily, "ventes", SALES_LEVELS)})
 
 
-def _report_repairs(register: DataFrame, daily: DataFrame, output: OutputFolder) -> None:
+def _report_repairs(daily: DataFrame, output: OutputFolder) -> None:
     n_rows, n_gaps, n_outliers = daily.selectExpr("count(*)", "count_if(is_gap)", "count_if(is_outlier)").first()
-    if not n_rows and sales(register).isEmpty():
-        raise InputError("the register has no new passenger or utility vehicle")
     if 100 * n_gaps > GAP_WARNING_PCT * n_rows:
         log.warning("%d of %d market days had no sales and were filled", n_gaps, n_rows)
     output.report("daily_features", rows=n_rows, filled_gaps=n_gaps, replaced_outliers=n_outliers)
 
 
-def publish_daily(
-    register: DataFrame, daily: DataFrame, periods: DataFrame, output: OutputFolder, study: Study
-) -> DataFrame:
-    """Write ``daily_features`` and its three splits from the register's featured series ``daily``."""
+def publish_daily(daily: DataFrame, periods: DataFrame, output: OutputFolder, study: Study) -> DataFrame:
+    """Write ``daily_features`` and its three splits from the stored result of :func:`market_features`."""
     table, _ = concurrently(
         output.spark,
         lambda: with_calendar(with_scaled_measures(daily, study), periods).select(*DAILY_COLUMNS),
-        lambda: _report_repairs(register, daily, output),
+        lambda: _report_repairs(daily, output),
     )
     splits = {f"daily_{name}": table.where(F.col("split_name") == name) for name in SPLITS}
     return output.write_all(daily_features=table, **splits)["daily_features"]
@@ -101,7 +97,9 @@ def prepare_daily_features(
         lambda: materialize(market_features(register, gap_strategy, fit_until)),
         lambda: read_checked(spark, data_dir, "calendar_periods"),
     )
-    stored = publish_daily(register, daily, periods, OutputFolder(spark, output_dir), study)
+    if daily.isEmpty() and sales(register).isEmpty():
+        raise InputError("the register has no new passenger or utility vehicle")
+    stored = publish_daily(daily, periods, OutputFolder(spark, output_dir), study)
     return stored.select("jour", "marche", *MEASURES, "est_ramadan", "split_name")
 
 

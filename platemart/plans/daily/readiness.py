@@ -107,7 +107,7 @@ def audit_tables(folder: OutputFolder, output: OutputFolder) -> DataFrame:
     output.report("readiness", verdict=verdict, problems=problems, warnings=warnings, missing_columns=absent)
     rows = [*checks, ("verdict", len(problems), verdict)]
     table = literal_table(folder.spark, rows, "check_name string, measured double, status string")
-    return output.write("readiness", table.coalesce(1))
+    return output.write("readiness", table)
 
 
 def publish_modelling_tables(register: DataFrame, periods: DataFrame, output: OutputFolder, study: Study) -> None:
@@ -117,7 +117,7 @@ def publish_modelling_tables(register: DataFrame, periods: DataFrame, output: Ou
         daily = materialize(market_features(register))
         concurrently(
             output.spark,
-            lambda: publish_daily(register, daily, periods, output, study),
+            lambda: publish_daily(daily, periods, output, study),
             lambda: publish_transactions(register, daily, output),
         )
 

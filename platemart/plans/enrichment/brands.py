@@ -21,10 +21,15 @@ def first_per_brand(lookup: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(entries, ["brand"], ["entry_id"]).drop("entry_id")
 
 
+def continents(brand_origins: DataFrame) -> DataFrame:
+    """The ``continent`` label of each ``marque``. A later entry never stands in for a first one that has none."""
+    origins = first_per_brand(brand_origins, "continent")
+    return origins.select(F.col("brand").alias("marque"), label("continent").alias("continent"))
+
+
 def with_continent(counts: DataFrame, brand_origins: DataFrame) -> DataFrame:
     """Add the ``continent`` label to counts that are keyed by brand label."""
-    origins = first_per_brand(brand_origins, "continent")
-    return counts.join(origins.select(F.col("brand").alias("marque"), label("continent").alias("continent")), "marque", "left")
+    return counts.join(continents(brand_origins), "marque", "left")
 
 
 def rows_per_spelling(register: DataFrame) -> DataFrame:

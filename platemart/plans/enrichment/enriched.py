@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from platemart.errors import InputError
 from platemart.functions.dates import period_columns
 from platemart.functions.numeric import percent
-from platemart.functions.text import match_key
+from platemart.functions.text import label, match_key
 from platemart.operators.checks import coverage, repeated_ids
 from platemart.operators.lookups import Lookup
+from platemart.operators.picking import heaviest
+from platemart.operators.sales import having_label
 from platemart.operators.statistics import value_counts
 from platemart.plans.enrichment.brands import (
     GROUP_COLUMNS,
@@ -98,6 +100,9 @@ def publish_enriched(register: DataFrame, lookups: dict[str, DataFrame], output:
         lambda: vehicles.agg(*_segment_coverage()).first(),
         lambda: with_brand_details(segments.attach(with_market_type(register, genres)), brands),
     )
+    # The metrics reach any query listener. The step also keeps lookups and filling in separate generated methods;
+    # together they would be too long for the JVM to compile.
+    looked_up = looked_up.observe("enrichment", F.count("*").alias("rows"), F.count("segment").alias("segmented"))
     filled = fill_numbers(fill_text(looked_up, texts), numbers).withColumns(period_columns("datv"))
     enriched = output.write("enriched_registrations", filled.withColumnRenamed("typ_com", "modele").select(*ENRICHED_COLUMNS))
     _verify(enriched, passes, output)
@@ -141,3 +146,22 @@ def lookup_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     years = vehicles.groupBy("annee").agg(*_segment_coverage(), *listed)
     segment_pct = percent("n_pass1 + n_pass2", "n_rows").alias("segment_pct")
     return years.select("annee", "n_rows", "n_pass1", "n_pass2", "n_sous_segment", segment_pct, "n_group", "n_origin")
+
+
+def unlisted_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the type codes that the lookup cannot place, for whoever keeps it up to date.
+
+    Each comes with its registrations, its latest day, and the segment that brand and model most often suggest.
+    """
+    register = having_label(read_table(spark, data_dir, "registrations"), "cd_typ_cons")
+    vehicles = register.groupBy(*_VEHICLE).agg(F.count("*").alias("n_rows"), F.max("datv").alias("last_day"))
+    totals = (F.sum("n_rows").alias("n_rows"), F.max("last_day").alias("last_day"))
+    return (
+        read_segment_lookups(spark, data_dir)
+        .attach(vehicles)
+        .where("matched_pass != 1")
+        .groupBy(label("cd_typ_cons").alias("cd_typ_cons"), label("segment").alias("segment"))
+        .agg(*totals)
+        .groupBy("cd_typ_cons")
+        .agg(*totals, heaviest("segment", "n_rows").alias("suggested_segment"))
+    )

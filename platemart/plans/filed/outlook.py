@@ -78,6 +78,6 @@ def home_headline_kpis(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     headline = market_forecasts(read_baseline(spark, data_dir, horizon)).groupBy("societe").agg(*sums)
 
     cities = first_half_cities(read_table(spark, data_dir, "registrations"), study, ["societe"])
-    leading = cities.withColumn("rank_no", city_rank(["societe"])).where("rank_no = 1")
+    leading = cities.where("current > 0").withColumn("rank_no", city_rank(["societe"])).where("rank_no = 1")
     names = ("ville AS top_city", "current AS top_city_sales", "croissance_pct AS top_city_growth_pct")
     return headline.join(leading.selectExpr("societe", *names), "societe", "left")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.operators.forecasting import Timeline, forecast_series, histories
+from platemart.operators.accuracy import blend
+from platemart.operators.forecasting import MONTHLY_MODELS, Timeline, forecast_series, histories
 from platemart.operators.sales import count_by, sales
 from platemart.operators.series import time_span
 from platemart.session import spread
@@ -53,6 +54,14 @@ def type_code_trend_season_forecast(spark: SparkSession, data_dir: str, study: S
     return _fit_each(spark, data_dir, "trend", [], ["cd_typ_cons"], study)
 
 
+def company_blend_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Backtest and forecast each company and market with both models and their blend, to set beside its filings."""
+    series, timeline = _series(read_table(spark, data_dir, "registrations"), ["societe", "marche"], [], study)
+    months = forecast_series(series, timeline, list(MONTHLY_MODELS), read_table(spark, data_dir, "calendar_periods"))
+    predicted = blend("seasonal_naive").alias("predicted")
+    return months.select("societe", "marche", "month_start", "actual", *MONTHLY_MODELS, predicted)
+
+
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Give each company and market the fallback forecast: last year's month to backtest, calendar-month means ahead."""
     series, timeline = _series(read_table(spark, data_dir, "registrations"), ["societe", "marche"], [], study)

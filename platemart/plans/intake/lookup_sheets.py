@@ -3,27 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.functions.text import loose_key, match_key
-from platemart.operators.sheets import rows_below_header, sheet_headers, sheet_layouts
+from platemart.functions.text import match_key
+from platemart.operators.sheets import titled_table
 from platemart.plans.intake.yearly_files import is_lookup_file
 from platemart.sources.tables import read_table
 
 ENTRY_FIELDS = ("cd_typ_cons", "marque", "modele", "segment", "sous_segment", "modele_pop")
 
 
-def titled_table(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Read the table of each sheet whose header, somewhere below its title rows, starts with ``fields[0]``.
+def titled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the proposed type-code entries, whatever title rows and column order each sheet has.
 
-    Headers match whatever their case, spaces and underscores, and ``Segment+`` means the sub-segment. Rows with an
-    empty first cell are skipped.
+    A sheet's header starts with ``CD_TYP_CONS``. Rows with an empty first cell are skipped.
     """
+    rows = read_table(spark, data_dir, "workbook_rows").where(is_lookup_file())
     first_cell = F.get("cells", 0)
-    headers = sheet_headers(rows.where(match_key(first_cell) == fields[0].upper()))
-    names = F.transform("header", lambda cell: F.regexp_replace(loose_key(cell), r"\ASEGMENT\+\z", "SOUSSEGMENT"))
-    layouts = sheet_layouts(headers, names, [field.upper().replace("_", "") for field in fields])
-    return rows_below_header(rows.where(first_cell != ""), layouts, fields).drop("header_id")
-
-
-def titled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the proposed type-code entries, whatever title rows and column order each sheet has."""
-    return titled_table(read_table(spark, data_dir, "workbook_rows").where(is_lookup_file()), ENTRY_FIELDS)
+    return titled_table(rows, match_key(first_cell) == "CD_TYP_CONS", first_cell != "", ENTRY_FIELDS)

@@ -1,8 +1,9 @@
-"""The stored register as a whole: how complete it is, and handing it over."""
+"""The stored register as a whole: how complete it is, what was entered twice, and handing it over."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platemart.functions.text import row_digest
 from platemart.operators.checks import MIN_COVERAGE, coverage
 from platemart.sources.csv_files import read_csv, write_csv
 from platemart.sources.outputs import OutputFolder
@@ -19,6 +20,20 @@ def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumn("passes", F.expr(f"n_filled >= {MIN_COVERAGE} * n_rows"))
 
 
+def repeated_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the registrations that were entered more than once: rows equal in everything but their id.
+
+    Each set of copies gives one row, however large it is. Rows are compared by a 256-bit digest, so only that
+    digest and a few short columns are shuffled.
+    """
+    fields = [name for name in REGISTRATION if name != "reg_id"]
+    copies = read_table(spark, data_dir, "registrations").groupBy(row_digest(*fields), "datv", "societe")
+    counted = copies.agg(
+        F.min("reg_id").alias("first_reg_id"), F.max("reg_id").alias("last_reg_id"), F.count("*").alias("n_entries")
+    )
+    return counted.where("n_entries > 1").select("first_reg_id", "last_reg_id", "n_entries", "datv", "societe")
+
+
 def yearly_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the register as CSV files in a folder per year, and return it as read back from them."""
     register = read_checked(spark, data_dir, "registrations").withColumn("annee", F.year("datv"))

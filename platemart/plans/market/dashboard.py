@@ -1,5 +1,6 @@
-"""Key figures of the market dashboard, computed ahead for every filter a user can choose."""
+"""The figures behind the market dashboard."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,14 +8,19 @@ from pyspark.sql import functions as F
 
 from platemart.functions.formats import compact_text
 from platemart.functions.numeric import percent
+from platemart.functions.text import label, match_key
+from platemart.operators.lookups import Lookup
 from platemart.operators.picking import heaviest
+from platemart.operators.ranking import ranked_shares
 from platemart.operators.sales import count_by, sales, sum_where
-from platemart.plans.enrichment.brands import with_continent
+from platemart.plans.enrichment.brands import continents, with_continent
+from platemart.plans.enrichment.segments import segment_label_lookup
 from platemart.settings import DEFAULT_STUDY, EVERYTHING, MARKETS, Study
 from platemart.sources.literals import literal_table
 from platemart.sources.tables import read_table
 
 CONTINENTS = ("AFRIQUE", "AMÉRIQUE", "ASIE", "EUROPE")
+BREAKDOWNS = ("marche", "marque", "ville", "energie", "continent", "segment")
 FILTERS = ("year_filter", "market_filter", "continent_filter")
 
 
@@ -73,3 +79,28 @@ def dashboard_market_kpis(spark: SparkSession, data_dir: str, study: Study = DEF
         (percent("total", all_sales) - 100).alias("vs_base_pct"),
         *("n_brands", "peak_month", "peak_sales", "vp_pct", "vp_delta_points"),
     )
+
+
+def select_sales(sold: DataFrame, years: Sequence[int], market: str, continent: str) -> DataFrame:
+    """The sales under one choice of filters. No years, or ``Tous``, keeps everything."""
+    if years:
+        sold = sold.where(" OR ".join(f"datv BETWEEN DATE'{year:d}-01-01' AND DATE'{year:d}-12-31'" for year in years))
+    if market != EVERYTHING:
+        if market.upper() not in MARKETS:
+            raise ValueError(f"unknown market {market!r}; choose from {', '.join((EVERYTHING, *MARKETS))}")
+        sold = sold.where(F.col("marche") == market.upper())
+    return sold if continent == EVERYTHING else sold.where(F.col("continent") == continent.upper())
+
+
+def selection_breakdown(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = (), market: str = EVERYTHING, continent: str = EVERYTHING
+) -> DataFrame:
+    """Rank the markets, brands, cities, energies, continents and segments of any selection of the sales."""
+    origins = Lookup(continents(read_table(spark, data_dir, "brand_origins")), "marque")
+    segments = segment_label_lookup(read_table(spark, data_dir, "type_codes"))
+    sold = origins.attach(sales(read_table(spark, data_dir, "registrations")), label("marque"))
+    selected = segments.attach(select_sales(sold, years, market, continent), match_key("cd_typ_cons"))
+    cells = selected.unpivot([], BREAKDOWNS, "dimension", "label")
+    return ranked_shares(count_by(cells, "dimension", labels=["label"]), "label", ["dimension"]).select(
+        "dimension", "rank_no", "label", "ventes", "share_pct"
+    )

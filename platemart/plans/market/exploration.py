@@ -9,7 +9,7 @@ from platemart.functions.markets import is_new
 from platemart.functions.numeric import percent_change
 from platemart.functions.text import category, label
 from platemart.operators.picking import heaviest
-from platemart.operators.ranking import rank_by_sales, with_share
+from platemart.operators.ranking import ranked_shares, with_share
 from platemart.operators.sales import count_by, new_vehicles, sum_by, sum_where, with_dimensions
 from platemart.plans.enrichment.brands import with_continent
 from platemart.plans.enrichment.market_types import OTHER_MARKET
@@ -42,10 +42,6 @@ def _market_cube(register: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _ranked(counts: DataFrame, name: str, within: tuple[str, ...] = ()) -> DataFrame:
-    return with_share(counts, within).where(F.isnotnull(name)).withColumn("rank_no", rank_by_sales(name, within))
-
-
 def _key_figures(cube: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row of figures, each group of them aggregated from one of the published tables."""
     growth = percent_change("max_by(total, annee)", "min_by(total, annee)")
@@ -103,9 +99,9 @@ def _publish_study(
         missing_months=empty_months(monthly, ()),
         years=yearly_trend(new),
         seasonality=seasonality(brand_months),
-        brands=_ranked(sum_by(brand_months, "marque"), "marque"),
+        brands=ranked_shares(sum_by(brand_months, "marque"), "marque"),
         focus_brands=focus_brands_by_month(brand_months, study),
-        segments=_ranked(by_segment_level(segments), "category", ("dimension",)),
+        segments=ranked_shares(by_segment_level(segments), "category", ("dimension",)),
         markets=with_share(sum_by(new.fillna(OTHER_MARKET, ["marche"]), "marche")),
         continents=shares_by_continent(continents),
         groups=leading_groups(groups),

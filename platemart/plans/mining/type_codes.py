@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from platemart.errors import InputError
 from platemart.functions.numeric import NEGLIGIBLE, double_array
 from platemart.operators.checks import detect_column
-from platemart.operators.clustering import fit_kmeans, nearest, point_counts, under_each_fit
+from platemart.operators.clustering import fit_kmeans, nearest, point_counts
+from platemart.operators.sales import CODE
 from platemart.operators.silhouette import silhouettes
 from platemart.plans.enrichment.segments import with_segment_labels
-from platemart.plans.monthly.type_codes import CODE, monthly_profiles
+from platemart.plans.monthly.type_codes import monthly_profiles
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_as_stored, read_table
 from platemart.sources.workspace import materialize
@@ -30,9 +31,9 @@ def code_points(register: DataFrame) -> tuple[DataFrame, list]:
     """
     profiles, months = monthly_profiles(register)
     profiles = materialize(profiles)
-    spreads = ", ".join(f"stddev_pop(profile[{index}])" for index in range(len(months)))
-    deviations = profiles.agg(F.expr(f"array({spreads})")).first()[0]
-    scales = double_array(1 / deviation if deviation >= NEGLIGIBLE else 0 for deviation in deviations)
+    cells = profiles.select(F.posexplode("profile").alias("month", "sold"))
+    deviations = sorted(cells.groupBy("month").agg(F.stddev_pop("sold")).collect())
+    scales = double_array(1 / deviation if deviation >= NEGLIGIBLE else 0 for _, deviation in deviations)
     return profiles.withColumn("features", F.zip_with("profile", scales, lambda sold, scale: sold * scale)), months
 
 
@@ -64,8 +65,8 @@ def cluster_codes(register: DataFrame, k_min: int = K_MIN, k_max: int = K_MAX) -
     if not fits:
         return _equal_profiles(points, months)
 
-    placed = under_each_fit(points.select(F.col(CODE).alias("point"), "features"), fits)
-    groups = silhouettes(placed.withColumnsRenamed({"k": "grouping", "cluster_id": "member_of"}), len(months))
+    clusters = F.map_from_arrays(F.lit(list(fits)), F.array(*(nearest(centres)["cluster_id"] for centres in fits.values())))
+    groups = silhouettes(points.withColumns({"point": F.col(CODE), "groups": clusters}))
     scores = dict(groups.groupBy("grouping").agg(F.expr("sum(silhouette * n_points) / sum(n_points)")).collect())
     best = max(fits, key=lambda k: round(scores[k], 9))
     codes = points.withColumn("cluster_id", nearest(fits[best])["cluster_id"])
@@ -133,5 +134,5 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the official segments separate the type codes by monthly sales profile."""
     points, months = code_points(read_table(spark, data_dir, "registrations"))
     labelled = with_segment_labels(points, read_table(spark, data_dir, "type_codes"))
-    placed = labelled.selectExpr(f"{CODE} AS point", "0 AS grouping", "segment AS member_of", "features")
-    return silhouettes(placed, len(months)).selectExpr("member_of AS segment", "n_points AS n_codes", "silhouette")
+    placed = labelled.selectExpr(f"{CODE} AS point", "features", "map(0, segment) AS groups")
+    return silhouettes(placed).selectExpr("member_of AS segment", "n_points AS n_codes", "silhouette")

@@ -1,7 +1,5 @@
 """Gap-free monthly tables of the market and its segments."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,25 +56,24 @@ def monthly_totals(counts: DataFrame) -> DataFrame:
     return every_month(sum_by(counts, "month_start"), []).selectExpr("month_start", "coalesce(ventes, 0) AS total")
 
 
-def share_panel(counts: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each of ``series`` on every month of ``counts``, with its ``vol``, the month's ``total`` and their ``share``."""
-    complete = every_month(series, keys, *time_span(counts, "month_start")).join(monthly_totals(counts), "month_start")
-    return complete.select(
-        *keys, "month_start", F.expr("coalesce(ventes, 0) AS vol"), "total", ratio("ventes", "total", 0).alias("share")
-    )
-
-
 def segment_counts(register: DataFrame, type_codes: DataFrame) -> DataFrame:
     """Monthly sales with the segment and sub-segment of their type code."""
     return with_segment_labels(count_by(sales(register), "month_start", labels=["cd_typ_cons"]), type_codes)
 
 
 def segment_panel(counts: DataFrame) -> DataFrame:
-    """The share panel of every segment and sub-segment, ranked within its level by all its sales."""
+    """Volume and share of every segment and sub-segment in every month, ranked in its level by all its sales."""
     categories = materialize(by_segment_level(counts, "month_start"))
-    panel = share_panel(categories.where("dimension = 'segment'"), categories, CATEGORY)
-    rank = F.row_number().over(Window.partitionBy("dimension").orderBy(F.desc("ventes"), "category"))
-    return panel.join(sum_by(categories, *CATEGORY).select(*CATEGORY, rank.alias("category_rank")), list(CATEGORY))
+    month = Window.partitionBy("dimension", "month_start")
+    return (
+        every_month(categories, CATEGORY, *time_span(categories, "month_start"))
+        .withColumn("overall", F.sum("ventes").over(Window.partitionBy(*CATEGORY)))
+        .withColumn("vol", F.expr("coalesce(ventes, 0)"))
+        .withColumn("total", F.sum("vol").over(month))
+        .withColumn("share", ratio("vol", "total", default=0))
+        .withColumn("category_rank", F.row_number().over(month.orderBy(F.desc("overall"), "category")))
+        .drop("ventes", "overall")
+    )
 
 
 def segment_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:

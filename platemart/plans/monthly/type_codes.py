@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_number, month_ordinal
 from platemart.functions.numeric import snap
+from platemart.operators.lookups import join_on_calendar
 from platemart.operators.periods import with_ramadan_days
-from platemart.operators.sales import count_by, having_label, sales
+from platemart.operators.sales import CODE, count_by, having_label, sales
 from platemart.operators.series import every_month, monthly_array, time_span
 from platemart.operators.share_features import SHARE_FEATURES, SHARE_WINDOWS, month_context, with_share_features
 from platemart.plans.monthly.panels import monthly_totals
@@ -16,8 +17,6 @@ from platemart.session import spread
 from platemart.sources.tables import read_table
 from platemart.sources.workspace import materialize
 
-CODE = "cd_typ_cons"
-
 
 def code_months(register: DataFrame) -> DataFrame:
     """Sales per type-code label and month, computed once. Sales without a code have a null label."""
@@ -28,7 +27,7 @@ def monthly_profiles(register: DataFrame) -> tuple[DataFrame, list[date]]:
     """Each code's sales in every month in which any code sold, and those months."""
     counts = code_months(having_label(register, CODE))
     months = sorted(row.month_start for row in counts.select("month_start").distinct().collect())
-    profiles = counts.groupBy(CODE).agg(
+    profiles = spread(counts, CODE).groupBy(CODE).agg(
         monthly_array(months).alias("profile"),
         F.sum("ventes").alias("total"),
         F.min("month_start").alias("first_month"),
@@ -63,7 +62,7 @@ def code_share_rows(register: DataFrame, periods: DataFrame) -> DataFrame:
     """Each code's monthly share with its features, from the first month that has a full year before it."""
     counts = code_months(register)
     series = every_month(spread(counts.where(F.isnotnull(CODE)), CODE), [CODE], *time_span(counts, "month_start"))
-    panel = series.join(month_context(monthly_totals(counts), periods), "month_start")
+    panel = join_on_calendar(series, month_context(monthly_totals(counts), periods), "month_start")
     panel = panel.withColumn("share", F.expr("coalesce(ventes / total, 0)"))
     return with_share_features(panel, [CODE]).where("share_lag12 IS NOT NULL")
 

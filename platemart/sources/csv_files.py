@@ -1,19 +1,17 @@
-"""CSV files that survive a trip to disk and back."""
+"""CSV files: exports that survive a trip to disk and back, and spreadsheets saved as CSV."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Quotes are doubled as in RFC 4180, padding is kept, and line breaks inside values are left as they are.
-_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from platemart.sources.location import Location
+
+# Quotes are doubled as in RFC 4180 and padding is kept.
+_DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# With the line ending fixed, line breaks inside values are left as they are.
+_EXPORT = {**_DIALECT, "header": "true", "lineSep": "\n"}
 
 # A CSV file with line breaks in its values is read by one task, so files are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
@@ -22,7 +20,7 @@ ROWS_PER_FILE = 1_000_000
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` in place of any earlier export. Null and empty text both become an empty field."""
     (
-        rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
+        rows.write.options(**_EXPORT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
         .partitionBy(*partition_by)
         .csv(path, mode="overwrite")
     )
@@ -30,4 +28,28 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files made by :func:`write_csv`. A row that does not fit ``schema`` stops the job."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine="true", mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_EXPORT, multiLine="true", mode="FAILFAST").csv(path)
+
+
+def read_sheet_files(spark: SparkSession, folder: str, separator: str = ",", max_cells: int = 96) -> DataFrame:
+    """Read every CSV file under ``folder`` as one sheet of ``workbook_rows``, whatever its columns.
+
+    A file is read in order by one task, which makes ``row_id`` ascend down the sheet. A row with more than
+    ``max_cells`` cells stops the job instead of being cut.
+    """
+    names = [f"cell{number}" for number in range(max_cells)]
+    lines = (
+        spark.read.schema(", ".join(f"{name} string" for name in names))
+        .options(**_DIALECT, sep=separator, multiLine="true", maxColumns=max_cells)
+        .options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]")
+        .csv(folder)
+    )
+    cells = F.array(*names)
+    n_filled = F.array_max(F.transform(cells, lambda cell, place: F.when(cell.isNotNull(), place + 1).otherwise(0)))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return lines.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        F.substr(path, F.lit(len(Location(spark, folder).qualified) + 2)).alias("file_name"),
+        F.regexp_extract(path, r"([^/]*)\.\w+\z", 1).alias("sheet_name"),
+        F.slice(cells, 1, n_filled).alias("cells"),
+    )

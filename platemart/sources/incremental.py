@@ -11,6 +11,7 @@ from platemart.sources.outputs import replace_table
 
 BUCKET = "bucket"
 ROWS_PER_BUCKET = 8_000_000
+WRITERS_PER_BUCKET = 16
 
 # A batch that touches more partitions than this reads all of them instead of naming each.
 MAX_NAMED_PARTITIONS = 10_000
@@ -37,11 +38,6 @@ def in_partitions_of(stored: DataFrame, batch: DataFrame, partition: str) -> Dat
     return stored if len(touched) > MAX_NAMED_PARTITIONS else stored.where(F.col(partition).isin(touched))
 
 
-def _gathered(rows: DataFrame, partition: str) -> DataFrame:
-    """Few files per partition; the rebalance splits a partition that holds many rows."""
-    return rows.hint("rebalance", partition)
-
-
 class BatchLog:
     """An append-only table with a folder per micro-batch.
 
@@ -56,7 +52,7 @@ class BatchLog:
         """Store the rows of a batch and return them as stored."""
         path = (self.folder / f"batch={batch_id}").path
         if self.partition:
-            return replace_table(_gathered(rows, self.partition), path, [self.partition])
+            return replace_table(rows.hint("rebalance", self.partition), path, [self.partition])
         return replace_table(rows, path)
 
     def read(self, schema: StructType) -> DataFrame:
@@ -108,11 +104,11 @@ class KeyedTable:
         incoming = incoming.withColumn(BUCKET, bucket)
         if is_new:
             rows = incoming if initial is None else self._merged(initial.withColumn(BUCKET, bucket), incoming, resolve)
-            replace_table(_gathered(rows, BUCKET), self.folder.path, [BUCKET])
+            replace_table(self._gathered(rows), self.folder.path, [BUCKET])
             self._created.write_text("")
             return
         touched = in_partitions_of(self.read(incoming.schema), incoming, BUCKET)
-        replace_table(_gathered(self._merged(touched, incoming, resolve), BUCKET), (self.state / "rewrite").path)
+        replace_table(self._gathered(self._merged(touched, incoming, resolve)), (self.state / "rewrite").path)
         self._pending.write_text("copy the rewritten partitions in")
         self._copy_in()
 
@@ -121,6 +117,11 @@ class KeyedTable:
         contested = stored.join(ids, self.id_column, "left_semi").unionByName(incoming)
         return stored.join(ids, self.id_column, "left_anti").unionByName(resolve(contested))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A few writers, and so a few files, per partition. The rebalance splits a partition that is overfull."""
+        writer = F.pmod(F.xxhash64(self.id_column), WRITERS_PER_BUCKET)
+        return rows.withColumn("_writer", writer).hint("rebalance", BUCKET, "_writer").drop("_writer")
+
     def _copy_in(self) -> None:
         if self._pending.read_text():
             rewritten = self.folder.spark.read.parquet((self.state / "rewrite").path)

@@ -1,31 +1,28 @@
 """Paths on whichever file system the session is configured for (HDFS, object store or local disk)."""
 
-from functools import cached_property
-
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder, with the few operations that markers and reports need."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, system=None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = system or self._handle.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self._system)
 
     @property
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    @cached_property
-    def _handle(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-
-    @cached_property
-    def _system(self):
-        return self._handle.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._handle).toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._handle)

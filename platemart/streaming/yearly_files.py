@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_start
+from platemart.functions.text import row_digest
 from platemart.plans.intake.yearly_files import (
     FIELDS,
     distinct_rows,
@@ -41,7 +42,7 @@ def stream_yearly_file_intake(
     skipped = BatchLog(job.output.table("skipped_arrivals"))
 
     def store_unseen(batch: DataFrame, layouts: DataFrame, batch_id: int) -> DataFrame:
-        digest = F.unhex(F.sha2(F.to_json(F.array(*FIELDS)), 256)).alias("digest")
+        digest = row_digest(*FIELDS).alias("digest")
         arrived = stage(typed_rows(distinct_rows(batch, layouts.where("usable")).select(digest, *FIELDS)))
         known = cleaned.earlier(batch_id, arrived.select("digest", "annee"))
         return cleaned.record(batch_id, arrived.join(known, "digest", "left_anti"))

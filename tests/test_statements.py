@@ -1,20 +1,62 @@
-"""Every job that has a SQL statement returns what the statement says."""
+"""Every job that has a SQL statement returns what the statement says, on ordinary and on awkward data."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from platemart.catalog import all_jobs
+from platemart.errors import InputError
 from platemart.statements import statement_files
-from tests.support import assert_as_stated
+from tests.awkward_data import awkward_tables
+from tests.support import assert_as_stated, input_folder
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if name in statement_files()}
 
-# Further folders of the test data can be named, as in TEST_FOLDERS="sf0.001 sf0.1".
-FOLDERS = os.environ.get("TEST_FOLDERS", "sf0.01").split()
+BUILT_DATA = {
+    "awkward": awkward_tables,
+    "dense": lambda: awkward_tables(seed=2, size=3000, first=date(2023, 10, 5), last=date(2024, 3, 9)),
+    "sparse": lambda: awkward_tables(seed=3, size=14, first=date(2017, 1, 1), last=date(2025, 8, 1)),
+    "one_month": lambda: awkward_tables(seed=4, size=60, first=date(2025, 3, 2), last=date(2025, 3, 4)),
+    "empty": dict,
+}
+
+# Names of built data or of folders in the test data, as in TEST_FOLDERS="sparse dense one_month sf0.1".
+FOLDERS = os.environ.get("TEST_FOLDERS", "sf0.01 awkward empty").split()
+
+REFUSE_EMPTY_INPUT = {
+    "annual_upload_comparison",
+    "annual_upload_merge",
+    "clean_yearly_files",
+    "full_refresh_run",
+    "prepare_daily_features",
+    "scenario_report",
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_root, tmp_path_factory, request):
+    """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
+    paths = {
+        name: input_folder(tmp_path_factory.mktemp(name), **BUILT_DATA[name]()) if name in BUILT_DATA else data_root / name
+        for name in FOLDERS
+    }
+
+    def compare(name: str, folder: str) -> None:
+        assert_as_stated(STATED_JOBS[name](spark, str(paths[folder])), paths[folder], name)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["folder"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_root, name, folder):
-    assert_as_stated(STATED_JOBS[name](spark, str(data_root / folder)), data_root / folder, name)
+def test_job_matches_its_statement(comparisons, name, folder):
+    if folder == "empty" and name in REFUSE_EMPTY_INPUT:
+        with pytest.raises(InputError):
+            comparisons[name, folder].result()
+    else:
+        comparisons[name, folder].result()
