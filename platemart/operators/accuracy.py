@@ -61,7 +61,9 @@ def score_columns(actual: str, predicted: str, prefix: str = "") -> list[Column]
 
 def score_table(backtest: DataFrame, pairs: dict[str, tuple[str, str]], keys: Sequence[str] = ()) -> DataFrame:
     """One row of scores per ``keys`` and ``name`` of an (actual, predicted) pair that has predictions."""
-    stacked = ", ".join(f"'{name}', double({actual}), double({predicted})" for name, (actual, predicted) in pairs.items())
+    stacked = ", ".join(
+        f"'{name}', double({actual}), double({predicted})" for name, (actual, predicted) in pairs.items()
+    )
     rows = backtest.selectExpr(*keys, f"stack({len(pairs)}, {stacked}) AS (name, actual, predicted)")
     return rows.where("predicted IS NOT NULL").groupBy(*keys, "name").agg(*score_columns("actual", "predicted"))
 

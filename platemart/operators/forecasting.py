@@ -111,7 +111,9 @@ def forecast_series(
     keys = [name for name in series.columns if name not in ("history", "indicators")]
     if models:
         calendar, with_indicators = _calendar_regressors(periods, timeline), "indicators" in series.columns
-        fits = {name: _model_column(MONTHLY_MODELS[name], calendar, timeline.n_train, with_indicators) for name in models}
+        fits = {
+            name: _model_column(MONTHLY_MODELS[name], calendar, timeline.n_train, with_indicators) for name in models
+        }
         series = series.withColumns(fits)
     steps = f"sequence({timeline.offset(since or timeline.holdout)}, {timeline.offset(timeline.end)})"
     return series.withColumn("step", F.explode(F.expr(steps))).selectExpr(

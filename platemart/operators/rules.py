@@ -48,8 +48,8 @@ def frequent_sets(rows: DataFrame, items: Mapping[str, str], min_support: float,
     items. At most (subsets per basket) / ``min_support`` sets qualify, whatever the number of rows.
     """
     basket = ", ".join(f"concat('{name}=', CAST({column} AS string))" for name, column in items.items())
-    subsets = f"""aggregate(basket, array(CAST(array() AS array<string>)), (sets, item) ->
-                    concat(sets, transform(filter(sets, held -> size(held) < {MAX_ITEMS}), held -> held || array(item))))"""
+    extended = f"transform(filter(sets, held -> size(held) < {MAX_ITEMS}), held -> held || array(item))"
+    subsets = f"aggregate(basket, array(CAST(array() AS array<string>)), (sets, item) -> sets || {extended})"
     counted = materialize(
         rows.groupBy(F.expr(f"sort_array(array_compact(array({basket}))) AS basket"))
         .agg(F.expr(f"sum({weight}) AS n_baskets"))

@@ -51,7 +51,9 @@ def every_month(
     )
 
 
-def every_day(counts: DataFrame, keys: Sequence[str], first: date | None = None, last: date | None = None) -> DataFrame:
+def every_day(
+    counts: DataFrame, keys: Sequence[str], first: date | Column | None = None, last: date | Column | None = None
+) -> DataFrame:
     """Give each series of ``ventes`` a row for every ``jour``: ``observed`` and one column per gap strategy.
 
     The span is chosen as in :func:`every_month`. Before a series' first sale every strategy gives 0, and after
@@ -59,17 +61,19 @@ def every_day(counts: DataFrame, keys: Sequence[str], first: date | None = None,
     """
     series = in_order(keys, "jour")
     today = F.col("jour")
+    start = today if first is None else F.when(F.row_number().over(series) == 1, first).otherwise(today)
+    next_seen = F.lead("jour").over(series)
     stretches = counts.select(
         *keys,
         "ventes",
         today.alias("seen"),
-        F.lead("jour").over(series).alias("next_seen"),
+        next_seen.alias("next_seen"),
         F.lead("ventes").over(series).alias("next_ventes"),
-        (today if first is None else F.when(F.row_number().over(series) == 1, first).otherwise(today)).alias("start"),
+        start.alias("start"),
+        F.coalesce(F.date_sub(next_seen, 1), today if last is None else F.lit(last)).alias("stop"),
     )
-    stop = F.coalesce(F.date_sub("next_seen", 1), F.col("seen") if last is None else F.lit(last))
     line = "ventes + (next_ventes - ventes) * datediff(jour, seen) / datediff(next_seen, seen)"
-    return stretches.withColumn("jour", F.explode(F.sequence("start", stop))).selectExpr(
+    return stretches.withColumn("jour", F.explode(F.sequence("start", "stop"))).selectExpr(
         *keys,
         "jour",
         "IF(jour = seen, ventes, NULL) AS observed",

@@ -36,7 +36,9 @@ def sheet_layouts(headers: DataFrame, header_names: Column, wanted: Sequence[str
     return (
         headers.withColumn("_names", F.coalesce(header_names, F.array()))
         .withColumn(
-            "positions", F.transform(F.lit(list(wanted)), lambda name: (F.array_position("_names", name) - 1).cast("int"))
+            "positions", F.transform(
+                F.lit(list(wanted)), lambda name: (F.array_position("_names", name) - 1).cast("int")
+            )
         )
         .drop("_names", "header")
     )

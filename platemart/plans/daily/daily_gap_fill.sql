@@ -1,5 +1,8 @@
-WITH counts AS (SELECT societe, datv AS jour, count(*) AS observed FROM {{sales}} WHERE societe IS NOT NULL GROUP BY ALL),
-grid AS (SELECT societe, unnest((SELECT list(jour) FROM {{sales_days}})) AS jour FROM counts GROUP BY societe)
+WITH counts AS (
+    SELECT societe, datv AS jour, count(*) AS observed FROM {{sales}} WHERE societe IS NOT NULL GROUP BY ALL
+), grid AS (
+    SELECT societe, unnest((SELECT list(jour) FROM {{sales_days}})) AS jour FROM counts GROUP BY societe
+)
 SELECT grid.societe, grid.jour, if(earlier.jour = grid.jour, earlier.observed, NULL) AS observed,
        if(earlier.jour = grid.jour, earlier.observed, 0) AS zero_filled,
        coalesce(earlier.observed, 0) AS forward_filled,

@@ -98,7 +98,9 @@ def audit_tables(folder: OutputFolder, output: OutputFolder) -> DataFrame:
         transactions.check("transaction_rows"),
         ("missing_columns", len(absent), FAIL if absent else PASS),
         daily.check("ventes_coverage_pct", lambda found: found["ventes_coverage_pct"] == 100),
-        daily.check("zero_days_pct", lambda found: found["daily_rows"] and found["zero_days_pct"] < ZERO_DAYS_WARNING_PCT),
+        daily.check(
+            "zero_days_pct", lambda found: found["daily_rows"] and found["zero_days_pct"] < ZERO_DAYS_WARNING_PCT
+        ),
         daily.check("split_overlaps", lambda found: found["split_overlaps"] == 0, otherwise=FAIL),
         future.check("future_rows", lambda found: found["known"] > 0),
     ]
@@ -125,7 +127,11 @@ def publish_modelling_tables(register: DataFrame, periods: DataFrame, output: Ou
 
 
 def readiness_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, publish: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    publish: bool = True,
 ) -> DataFrame:
     """Publish the modelling tables, read them back and give a verdict on whether forecasting can start.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platemart.functions.numeric import percent
@@ -35,10 +35,16 @@ def market_days(register: DataFrame) -> DataFrame:
     """Both markets on every day from the first sale to the last, as :func:`every_day` gives them."""
     per_market = (F.expr(f"count_if(marche = '{market}') AS {market}") for market in MARKETS)
     counts = sales(register).groupBy("jour").agg(*per_market).unpivot("jour", MARKETS, "marche", "ventes")
-    series = in_order(["marche"], "jour")
-    at_an_end = F.lag("jour").over(series).isNull() | F.lead("jour").over(series).isNull()
-    counts = counts.withColumn("keep", (F.col("ventes") > 0) | at_an_end).where("keep")
-    return every_day(counts, ["marche"])
+    market = Window.partitionBy("marche")
+    spanned = counts.withColumns(
+        {
+            "first_day": F.min("jour").over(market),
+            "last_day": F.max("jour").over(market),
+            "peak": F.max("ventes").over(market),
+        }
+    )
+    # A market that never sold keeps its zeros, so that it still has a series.
+    return every_day(spanned.where("ventes > 0 OR peak = 0"), ["marche"], F.col("first_day"), F.col("last_day"))
 
 
 def with_features(
@@ -80,7 +86,9 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dealer_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build moving averages, outlier repair and lags for every selling company, from its first sale to its last."""
-    counts = count_by(sales(read_table(spark, data_dir, "registrations")).where("societe IS NOT NULL"), "societe", "jour")
+    counts = count_by(
+        sales(read_table(spark, data_dir, "registrations")).where("societe IS NOT NULL"), "societe", "jour"
+    )
     return with_features(every_day(spread(counts, "societe"), ["societe"]), ["societe"]).drop("is_gap")
 
 
@@ -107,5 +115,8 @@ def daily_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("societe", "marche", n_days.alias("n_days"), (n_days - F.col("n_active")).alias("n_missing"))
     )
     return gaps.withColumns(
-        {"missing_pct": percent("n_missing", "n_days"), "warning": F.expr(f"100 * n_missing > {GAP_WARNING_PCT} * n_days")}
+        {
+            "missing_pct": percent("n_missing", "n_days"),
+            "warning": F.expr(f"100 * n_missing > {GAP_WARNING_PCT} * n_days"),
+        }
     )

@@ -104,7 +104,9 @@ def publish_enriched(register: DataFrame, lookups: dict[str, DataFrame], output:
     # together they would be too long for the JVM to compile.
     looked_up = looked_up.observe("enrichment", F.count("*").alias("rows"), F.count("segment").alias("segmented"))
     filled = fill_numbers(fill_text(looked_up, texts), numbers).withColumns(period_columns("datv"))
-    enriched = output.write("enriched_registrations", filled.withColumnRenamed("typ_com", "modele").select(*ENRICHED_COLUMNS))
+    enriched = output.write(
+        "enriched_registrations", filled.withColumnRenamed("typ_com", "modele").select(*ENRICHED_COLUMNS)
+    )
     _verify(enriched, passes, output)
     return enriched
 

@@ -55,4 +55,5 @@ def company_sales(register: DataFrame, *keys: str) -> DataFrame:
 
 def with_actual(forecasts: DataFrame, register: DataFrame, *keys: str) -> DataFrame:
     """Add the ``actual`` sales, 0 if none, to rows keyed by company, month and ``keys``."""
-    return forecasts.join(company_sales(register, *keys), ["societe", "month_start", *keys], "left").fillna(0, ["actual"])
+    joined = forecasts.join(company_sales(register, *keys), ["societe", "month_start", *keys], "left")
+    return joined.fillna(0, ["actual"])

@@ -37,7 +37,9 @@ def forecast_blend(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     basis = """CASE WHEN seasonal_ar IS NOT NULL THEN IF(trend IS NOT NULL, 'both', 'seasonal_ar')
                     ELSE IF(trend IS NOT NULL, 'trend', 'history') END AS basis"""
     blended = snap(at_least(blend(f"coalesce(ventes, 0) / {len(study.history_years)}")))
-    return months.join(history, ["societe", "marche", "mois"], "left").select(*keys, blended.alias("blended"), F.expr(basis))
+    return months.join(history, ["societe", "marche", "mois"], "left").select(
+        *keys, blended.alias("blended"), F.expr(basis)
+    )
 
 
 def forecast_bands(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -30,7 +30,9 @@ def on_common_months(forecasts: DataFrame) -> DataFrame:
     scenarios = (
         forecasts.withColumn("months", months)
         .groupBy("societe", "scenario")
-        .agg(F.expr("first(months) AS months"), F.expr("map_from_entries(collect_list((month_start, forecast))) AS own"))
+        .agg(
+            F.expr("first(months) AS months"), F.expr("map_from_entries(collect_list((month_start, forecast))) AS own")
+        )
         .selectExpr("societe", "scenario", "own", "explode(months) AS month_start")
         .withColumn("forecast", F.try_element_at("own", "month_start"))
     )

@@ -81,7 +81,9 @@ def predict_days(history: DataFrame, template: DataFrame, models: Sequence[str],
         template.select("jour", "marche", *features)
         .join(known, ["jour", "marche"], "left")
         .selectExpr("*", f"posexplode(array({fits})) AS (fit_no, fit)")
-        .select("jour", "marche", "ventes", *features, "fit.*", (F.col("fit_no") * len(MARKETS) + market_no).alias("task"))
+        .select(
+            "jour", "marche", "ventes", *features, "fit.*", (F.col("fit_no") * len(MARKETS) + market_no).alias("task")
+        )
         .where("year(jour) <= year")
         .repartitionById(len(models) * len(years) * len(MARKETS), "task")
     )
@@ -105,10 +107,11 @@ def publish_bundle(history: DataFrame, template: DataFrame, output: OutputFolder
     """Write the monthly sums of all daily models and their ensemble, their comparison, and bands for the future."""
     folds = {study.validation_year: "validation", study.test_year: "test", study.forecast_year: "future"}
     fold = f"CASE year(jour) {' '.join(f'WHEN {year} THEN {name!r}' for year, name in folds.items())} END AS fold"
+    compared = f"actual IS NOT NULL OR year(jour) = {study.forecast_year}"
     months = (
         predict_days(history, template, list(reversed(DAILY_MODELS)), list(folds))
         .groupBy("model_name", "marche", month_start("jour").alias("month_start"), F.expr(fold))
-        .agg(F.expr("sum(actual) AS actual"), F.expr("sum(predicted) AS predicted"))
+        .agg(F.expr("sum(actual) AS actual"), F.expr(f"sum(IF({compared}, predicted, 0)) AS predicted"))
     )
     bundle = with_ensemble(months, ["marche", "month_start", "fold"], actual=F.max("actual"))
     stored = output.write("daily_bundle", bundle.select(*months.columns))
@@ -117,7 +120,9 @@ def publish_bundle(history: DataFrame, template: DataFrame, output: OutputFolder
         F.expr("sum(actual) AS actual"), F.expr("sum(predicted) AS predicted")
     )
     bands = with_bands(market, "predicted", F.expr("IF(fold = 'test', actual - predicted, NULL)"), ["model_name"])
-    output.write_all(daily_scores=compare_models(market), daily_bands=bands.where("fold = 'future'").drop("fold", "actual"))
+    output.write_all(
+        daily_scores=compare_models(market), daily_bands=bands.where("fold = 'future'").drop("fold", "actual")
+    )
     return stored
 
 

@@ -41,7 +41,9 @@ def _fit_each(
     series, timeline = _series(read_table(spark, folder, "registrations"), keys, labels, study)
     established = series.where(f"array_max(slice(history, 1, {timeline.n_train})) > 0")
     months = forecast_series(established, timeline, [model], read_table(spark, folder, "calendar_periods"))
-    return months.select(*labels, *keys, "month_start", "actual", F.coalesce(model, "seasonal_naive").alias("predicted"))
+    return months.select(
+        *labels, *keys, "month_start", "actual", F.coalesce(model, "seasonal_naive").alias("predicted")
+    )
 
 
 def city_seasonal_ar_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

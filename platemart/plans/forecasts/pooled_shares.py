@@ -26,7 +26,7 @@ _UNIT = 1e-6
 
 
 def type_code_share_backtest(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Predict every type code's share one month ahead over the test year, with one model trained on the years before."""
+    """Predict every type code's share one month ahead over the test year, with one model of the years before."""
     register = read_table(spark, data_dir, "registrations").where(F.col("datv") < study.forecast_start)
     rows = materialize(
         code_share_rows(register, read_table(spark, data_dir, "calendar_periods")).selectExpr(
@@ -35,12 +35,16 @@ def type_code_share_backtest(spark: SparkSession, data_dir: str, study: Study =
             f"array({', '.join(SHARE_FEATURES)}) AS features",
         )
     ).withColumn("features", array_to_vector("features"))
-    training, test = rows.where(F.col("month_start") < study.test_start), rows.where(F.col("month_start") >= study.test_start)
+    training, test = rows.where(F.col("month_start") < study.test_start), rows.where(
+        F.col("month_start") >= study.test_start
+    )
 
     if training.isEmpty():
         scored = test.withColumn("prediction", F.lit(0.0))
     else:
-        learner = GBTRegressor(maxIter=N_TREES, stepSize=LEARNING_RATE, maxDepth=TREE_DEPTH, minInstancesPerNode=20, seed=SEED)
+        learner = GBTRegressor(
+            maxIter=N_TREES, stepSize=LEARNING_RATE, maxDepth=TREE_DEPTH, minInstancesPerNode=20, seed=SEED
+        )
         scored = learner.fit(training).transform(test)
     return scored.selectExpr(
         *(CODE, "month_start", "total", "share AS actual_share"),

@@ -43,12 +43,16 @@ def import_sheets(spark: SparkSession, source_dir: str, output_dir: str, separat
 
     ``workbook_rows`` takes the yearly files as they are. Returns the names of the tables written.
     """
-    folders = [folder for folder in Location(spark, source_dir).children() if folder.name in ("workbook_rows", *HAND_KEPT)]
+    folders = [
+        folder for folder in Location(spark, source_dir).children() if folder.name in ("workbook_rows", *HAND_KEPT)
+    ]
     if not folders:
         raise InputError(f"{source_dir} has no subfolder named workbook_rows or {', '.join(HAND_KEPT)}")
     output = OutputFolder(spark, output_dir)
     for folder in folders:
         rows = read_sheet_files(spark, folder.path, separator)
-        stored = output.write(folder.name, table_from_sheets(stage(rows), folder.name) if folder.name in HAND_KEPT else rows)
+        stored = output.write(
+            folder.name, table_from_sheets(stage(rows), folder.name) if folder.name in HAND_KEPT else rows
+        )
         log.info("imported %d rows into %s", stored.count(), folder.name)
     return [folder.name for folder in folders]

@@ -22,7 +22,9 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     vehicles = having_label(new_vehicles(read_table(spark, data_dir, "registrations")), "ville")
     labelled = vehicles.select("annee", *(label(name).alias(name) for name in ("ville", *counted.values())))
     sketches = labelled.groupBy("ville", "annee").agg(
-        F.count("*").alias("ventes"), *(F.hll_sketch_agg(column, HLL_BITS).alias(name) for name, column in counted.items())
+        F.count("*").alias("ventes"), *(
+            F.hll_sketch_agg(column, HLL_BITS).alias(name) for name, column in counted.items()
+        )
     )
     # A merged sketch is estimated from its registers alone, so the order of the rows leaves no trace.
     return sketches.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})

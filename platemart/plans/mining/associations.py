@@ -70,7 +70,9 @@ def _sale_rules(
     min_support: float = SALE_SUPPORT,
     min_confidence: float = SALE_CONFIDENCE,
 ) -> DataFrame:
-    return candidate_rules(_sale_sets(spark, folder, kinds, min_support)).where(confident(min_confidence) & lift_above(1))
+    return candidate_rules(_sale_sets(spark, folder, kinds, min_support)).where(
+        confident(min_confidence) & lift_above(1)
+    )
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.03) -> DataFrame:

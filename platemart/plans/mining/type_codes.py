@@ -65,7 +65,9 @@ def cluster_codes(register: DataFrame, k_min: int = K_MIN, k_max: int = K_MAX) -
     if not fits:
         return _equal_profiles(points, months)
 
-    clusters = F.map_from_arrays(F.lit(list(fits)), F.array(*(nearest(centres)["cluster_id"] for centres in fits.values())))
+    clusters = F.map_from_arrays(
+        F.lit(list(fits)), F.array(*(nearest(centres)["cluster_id"] for centres in fits.values()))
+    )
     groups = silhouettes(points.withColumns({"point": F.col(CODE), "groups": clusters}))
     scores = dict(groups.groupBy("grouping").agg(F.expr("sum(silhouette * n_points) / sum(n_points)")).collect())
     best = max(fits, key=lambda k: round(scores[k], 9))
@@ -95,10 +97,8 @@ def type_code_clusters(
 def volume_labels(clusters: CodeClusters) -> DataFrame:
     """Mean yearly volume of each cluster's codes, and a name from the volumes of the years in which codes sold."""
     years = [month.year for month in clusters.months]
-    volumes = ", ".join(
-        f"{year}, aggregate(slice(profile, {years.index(year) + 1}, {years.count(year)}), 0L, (sum, sold) -> sum + sold)"
-        for year in sorted(set(years))
-    )
+    months_of = {year: f"slice(profile, {years.index(year) + 1}, {years.count(year)})" for year in years}
+    volumes = ", ".join(f"{year}, aggregate({months}, 0L, (sum, n) -> sum + n)" for year, months in months_of.items())
     yearly = (
         clusters.codes.selectExpr("cluster_id", f"explode(CAST(map({volumes}) AS map<int, bigint>)) AS (annee, volume)")
         .groupBy("cluster_id", "annee")

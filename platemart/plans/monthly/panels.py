@@ -12,7 +12,7 @@ from platemart.plans.enrichment.segments import with_segment_labels
 from platemart.plans.intake.macro import INDICATORS, aligned_indicators, monthly_indicators
 from platemart.plans.market.rankings import by_segment_level
 from platemart.settings import DEFAULT_STUDY, Study
-from platemart.sources.tables import read_table
+from platemart.sources.tables import read_table, read_tables
 from platemart.sources.workspace import materialize
 
 CATEGORY = ("dimension", "category")
@@ -78,7 +78,7 @@ def segment_panel(counts: DataFrame) -> DataFrame:
 
 def segment_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build complete month-by-category panels of volume and share for segments and sub-segments."""
-    register, type_codes = (read_table(spark, data_dir, name) for name in ("registrations", "type_codes"))
+    register, type_codes = read_tables(spark, data_dir, "registrations", "type_codes")
     return segment_panel(segment_counts(register, type_codes))
 
 

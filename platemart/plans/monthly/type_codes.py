@@ -69,7 +69,9 @@ def code_share_rows(register: DataFrame, periods: DataFrame) -> DataFrame:
 
 def share_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build monthly training rows for every type code's market share, with features from earlier months only."""
-    rows = code_share_rows(read_table(spark, data_dir, "registrations"), read_table(spark, data_dir, "calendar_periods"))
+    rows = code_share_rows(
+        read_table(spark, data_dir, "registrations"), read_table(spark, data_dir, "calendar_periods")
+    )
     return rows.select(CODE, "month_start", "share", *SHARE_FEATURES)
 
 

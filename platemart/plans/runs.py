@@ -38,7 +38,9 @@ STUDY_INPUTS = (*REFRESH_INPUTS, "calendar_periods", "macro_rows")
 def _refresh_register(stages: Stages, data_dir: str, study: Study) -> DataFrame:
     """Clean and enrich. In the returned register the resolved market stands in for the free-text label."""
     spark = stages.output.spark
-    cleaning = stages.run("cleaning", lambda out: publish_cleaned(read_checked(spark, data_dir, "workbook_rows"), out, study))
+    cleaning = stages.run(
+        "cleaning", lambda out: publish_cleaned(read_checked(spark, data_dir, "workbook_rows"), out, study)
+    )
 
     def enrich(out: OutputFolder) -> None:
         cleaned = cleaning.read("cleaned_registrations", list(REGISTRATION))
@@ -92,7 +94,9 @@ class _StudyRun:
         template = market_calendar(periods, study.first_year, study.forecast_year)
         concurrently(
             self.spark,
-            lambda: run("market_forecast", lambda out: publish_market_forecast(register, periods, self.macro, out, study)),
+            lambda: run(
+                "market_forecast", lambda out: publish_market_forecast(register, periods, self.macro, out, study)
+            ),
             lambda: run("daily_forecast", lambda out: publish_bundle(daily, template, out, study)),
             lambda: run("rules", lambda out: publish_day_rules(daily, out)),
             self._run_scenarios,

@@ -20,16 +20,16 @@ MAX_NAMED_PARTITIONS = 10_000
 def id_bucket(folder: Location, rows: DataFrame, id_column: str) -> Column:
     """Partition number that keeps neighbouring ids together, so that a batch of recent ids touches few partitions.
 
-    The range of ids per partition is sized from the spacing of the first ids seen and then kept in ``folder``.
+    ``rows`` has one row per id. The range of ids per partition is sized from the spacing of the first ids seen and
+    is then kept in ``folder``.
     """
     saved = folder / "ids_per_bucket"
-    width = saved.read_text()
-    if not width:
+    if not saved.read_text():
         count, quartiles = rows.selectExpr("count(*)", f"percentile_approx({id_column}, array(.25, .75), 100)").first()
-        spacing = max(1, 2 * (quartiles[1] - quartiles[0]) // count) if count else 1
-        width = str(min(spacing * ROWS_PER_BUCKET, 2**62))
-        saved.write_text(width)
-    return F.expr(f"{id_column} DIV {int(width)}")
+        if count:
+            span = 2 * (quartiles[1] - quartiles[0]) or abs(quartiles[1])
+            saved.write_text(str(min(max(1, span // count) * ROWS_PER_BUCKET, 2**62)))
+    return F.expr(f"{id_column} DIV {int(saved.read_text() or ROWS_PER_BUCKET)}")
 
 
 def in_partitions_of(stored: DataFrame, batch: DataFrame, partition: str) -> DataFrame:
@@ -55,15 +55,12 @@ class BatchLog:
             return replace_table(rows.hint("rebalance", self.partition), path, [self.partition])
         return replace_table(rows, path)
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows of all batches, with their ``batch`` number."""
-        return self.folder.spark.read.schema(StructType(schema.fields[:]).add("batch", "long")).parquet(self.folder.path)
-
     def earlier(self, batch_id: int, like: DataFrame) -> DataFrame:
         """Rows of earlier batches, with the columns of ``like`` and from the partitions in which it has rows."""
         if batch_id == 0:
             return like.limit(0)
-        rows = self.read(like.schema).where(F.col("batch") < batch_id).select(*like.columns)
+        logged = self.folder.spark.read.schema(f"{like.schema.toDDL()}, batch bigint").parquet(self.folder.path)
+        rows = logged.where(F.col("batch") < batch_id).select(*like.columns)
         return in_partitions_of(rows, like, self.partition) if self.partition else rows
 
     def previous(self, batch_id: int, like: DataFrame) -> DataFrame:

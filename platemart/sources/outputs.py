@@ -41,7 +41,9 @@ class OutputFolder:
         return Location(self.spark, table_path(self.root.path, name))
 
     def table_names(self) -> list[str]:
-        return [entry.name.removesuffix(".parquet") for entry in self.root.children() if entry.name.endswith(".parquet")]
+        return [
+            entry.name.removesuffix(".parquet") for entry in self.root.children() if entry.name.endswith(".parquet")
+        ]
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a table in place of its earlier version and return it as stored."""

@@ -1,7 +1,7 @@
 """The input tables. Each lies at ``<folder>/<name>.parquet``, as one file or as a folder of files."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from platemart.errors import InputError
 from platemart.operators.checks import require_columns
@@ -55,17 +55,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def _load(reader: DataFrameReader, data_dir: str, name: str) -> DataFrame:
+    try:
+        return reader.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        raise InputError(f"table {name} is absent or has no files in {data_dir}") from error
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. A column that the files lack reads as null."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+    return _load(spark.read.schema(schema_of(name)), data_dir, name)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """:func:`read_table` for several tables."""
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns its files really have."""
-    try:
-        return spark.read.parquet(table_path(data_dir, name))
-    except AnalysisException as error:
-        raise InputError(f"table {name} is absent or has no files in {data_dir}") from error
+    return _load(spark.read, data_dir, name)
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str, required: tuple[str, ...] | None = None) -> DataFrame:

@@ -32,8 +32,8 @@ def stream_register_upsert(
     deliveries = job.log("deliveries", BUCKET)
 
     def count_versions(accepted: DataFrame, batch_id: int) -> DataFrame:
-        ids = accepted.select("reg_id", "delivery_id", id_bucket(job.state, accepted, "reg_id").alias(BUCKET))
-        arrived = deliveries.record(batch_id, ids.distinct())
+        bucket = id_bucket(job.state, accepted.select("reg_id").distinct(), "reg_id")
+        arrived = deliveries.record(batch_id, accepted.select("reg_id", "delivery_id", bucket.alias(BUCKET)).distinct())
         known = deliveries.earlier(batch_id, arrived).join(arrived.select("reg_id").distinct(), "reg_id", "left_semi")
         return arrived.unionByName(known).groupBy("reg_id").agg(F.count_distinct("delivery_id").alias("n_versions"))
 

@@ -59,7 +59,9 @@ def _follow_sales(
         counts = job.add_up(batch_id, change, lambda rows: sum_by(rows, *keys).where("ventes > 0"))
         job.output.write(job.name, present(counts))
 
-    job.run(dated(job.source("registration_feed")).select("reg_id", *VERSION, "datv", "im_ri", "march", *fields), take_in)
+    job.run(
+        dated(job.source("registration_feed")).select("reg_id", *VERSION, "datv", "im_ri", "march", *fields), take_in
+    )
     return job.output.read(job.name)
 
 
@@ -81,7 +83,9 @@ def stream_trailing_week(
         return sums.selectExpr("ville", "jour", "ventes AS ventes_7d", f"ventes / {WEEK_DAYS} AS ventes_ma7")
 
     job = StreamJob(spark, "trailing_week", data_dir, output_dir, files_per_batch)
-    return _follow_sales(job, ["ville", "jour"], ["ville"], lambda rows: rows.withColumn("ville", label("ville")), weeks)
+    return _follow_sales(
+        job, ["ville", "jour"], ["ville"], lambda rows: rows.withColumn("ville", label("ville")), weeks
+    )
 
 
 def stream_segment_sales(

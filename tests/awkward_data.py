@@ -4,7 +4,9 @@ import random
 from datetime import UTC, date, datetime, timedelta
 
 PLACEHOLDERS = [None, "", " ", "\t", "nan", " None", "NULL", "0", "0.0", "unknown", "Vide", "(vide) "]
-BRANDS = ["VELMORA", " velmora\t", "Orvante", "ZUKARIS", "Élan  d'Or", "ÉLAN  D'OR", "Tous", "--", "ماركة", "KAPPA", "Rho"]
+BRANDS = [
+    "VELMORA", " velmora\t", "Orvante", "ZUKARIS", "Élan  d'Or", "ÉLAN  D'OR", "Tous", "--", "ماركة", "KAPPA", "Rho"
+]
 CODES = ["A1", " a1", "A1\t", "B2", "b2 ", "C3", "D4", "E5", "F6", "G7", "H8", "UNLISTED"]
 MODELS = ["Uno", " uno", "Duo", 'Trio, "long"\nsecond line', "back\\slash\r\nand return", "#first\r"]
 CITIES = ["Aville", "AVILLE ", "Béville", "Céville", "Dville"]
@@ -62,7 +64,9 @@ class _Maker:
         rows = [
             {
                 "delivery_id": number,
-                "received_at": datetime(2026, self.random.randint(1, 9), self.pick(1, 28), self.pick(0, 23), tzinfo=UTC),
+                "received_at": datetime(
+                    2026, self.random.randint(1, 9), self.pick(1, 28), self.pick(0, 23), tzinfo=UTC
+                ),
                 "reg_id": 10**12 * self.random.randint(0, count // 2),
                 **self.vehicle(self.pick(None, *(self.day(date(2025, 11, 1), date(2027, 1, 31)) for _ in range(9)))),
             }
@@ -120,7 +124,9 @@ class _Maker:
         return [
             {
                 "sheet_name": self.pick(*sheets),
-                "date_txt": self.pick(None, " ", "2020-13-01", f" {self.day(date(2018, 1, 1), date(2026, 6, 1))} 00:00"),
+                "date_txt": self.pick(
+                    None, " ", "2020-13-01", f" {self.day(date(2018, 1, 1), date(2026, 6, 1))} 00:00"
+                ),
                 "annee": self.pick(None, "", "2021", " 2025", "2026", "21", "2020.0"),
                 "mois": self.pick(None, None, "\t", "1", "007", "12", "13", "0", "mai"),
                 **{name: self.pick(None, "n/d", "101,5", " 98.25 ", "-1", "1,000.5", "103") for name in indicators},
@@ -148,9 +154,15 @@ class _Maker:
         ]
         return {
             "type_codes": [{"sheet_name": "s", "cd_typ_cons": self.typed(CODES[:-1]), **levels()} for _ in range(30)],
-            "brand_models": [{"marque": self.typed(BRANDS), "modele": self.typed(MODELS), **crosswise()} for _ in range(60)],
+            "brand_models": [
+                {"marque": self.typed(BRANDS), "modele": self.typed(MODELS), **crosswise()} for _ in range(60)
+            ],
             "brand_groups": [
-                {"marque": self.typed(BRANDS), "groupe": self.pick(*groups), "distributeur": self.pick("D1", "D1", "d1", None)}
+                {
+                    "marque": self.typed(BRANDS),
+                    "groupe": self.pick(*groups),
+                    "distributeur": self.pick("D1", "D1", "d1", None),
+                }
                 for _ in range(14)
             ],
             "brand_origins": [
@@ -159,7 +171,9 @@ class _Maker:
             ],
             "genre_markets": [
                 {"cd_genre_num": code, "march_type": market}
-                for code, market in [("12.00", "marché vp"), ("12", "VU"), (" 21", "autre)"), ("25", None), (None, "VP")]
+                for code, market in [
+                    ("12.00", "marché vp"), ("12", "VU"), (" 21", "autre)"), ("25", None), (None, "VP")
+                ]
             ],
             "calendar_periods": [dict(zip(("kind", "date_debut", "date_fin"), period)) for period in periods],
         }

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from platemart.session import build_session
+from tests.awkward_data import awkward_tables
+from tests.support import input_folder
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +37,8 @@ def small(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def medium(data_root) -> str:
-    return str(data_root / "sf0.01")
+    """Enough sales to judge accuracy on. TEST_ACCURACY_FOLDER names another folder of the test data."""
+    return str(data_root / os.environ.get("TEST_ACCURACY_FOLDER", "sf0.01"))
 
 
 @pytest.fixture
@@ -50,3 +53,13 @@ def setting(spark):
     yield change
     for name, value in originals.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return input_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return input_folder(tmp_path_factory.mktemp("empty"))

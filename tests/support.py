@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -31,10 +32,19 @@ def as_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist([{schema.names[0]: number, **row} for number, row in enumerate(rows, 1)], schema)
 
 
+def sale(day: date, **fields) -> dict:
+    """A new passenger vehicle, unless ``fields`` say otherwise."""
+    return {"datv": day, "im_ri": 10, "march": "VP", **fields}
+
+
 def stored_table(folder: str | Path, name: str) -> pa.Table:
     return pq.read_table(f"{folder}/{name}.parquet")
 
 
+def stored(folder: str | Path, name: str) -> pd.DataFrame:
+    return stored_table(folder, name).to_pandas()
+
+
 def input_folder(folder: Path, like: str | None = None, **tables: list[dict] | pa.Table) -> str:
     """Write a full set of input tables: the given ones, and the others empty or as in the folder ``like``."""
     folder.mkdir(parents=True, exist_ok=True)

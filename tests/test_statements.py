@@ -38,10 +38,9 @@ REFUSE_EMPTY_INPUT = {
 @pytest.fixture(scope="module")
 def comparisons(spark, data_root, tmp_path_factory, request):
     """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
-    paths = {
-        name: input_folder(tmp_path_factory.mktemp(name), **BUILT_DATA[name]()) if name in BUILT_DATA else data_root / name
-        for name in FOLDERS
-    }
+    paths = {name: data_root / name for name in FOLDERS}
+    for name in paths.keys() & BUILT_DATA.keys():
+        paths[name] = input_folder(tmp_path_factory.mktemp(name), **BUILT_DATA[name]())
 
     def compare(name: str, folder: str) -> None:
         assert_as_stated(STATED_JOBS[name](spark, str(paths[folder])), paths[folder], name)
