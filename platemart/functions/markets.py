@@ -5,17 +5,25 @@ from pyspark.sql import functions as F
 
 from platemart.settings import NEW
 
-_MARKET = "[Vv][PpUu]"
 
+def _mentions(text: str, market: str) -> str:
+    """Plain searches for each way to write the two letters. They run on every row, at a quarter of a pattern's cost."""
+    spellings = (market, market.lower(), market.title(), market.title().swapcase())
+    return f"({' OR '.join(f'contains({text}, {spelling!r})' for spelling in spellings)})"
 
-def market_of(text: Column | str) -> Column:
-    """The first ``VP`` or ``VU`` in a free-text market label, in any case; null if it names neither."""
-    return F.upper(F.regexp_substr(text, F.lit(_MARKET)))
 
+def market_of(text: str) -> Column:
+    """The first ``VP`` or ``VU`` in the free-text column ``text``, in any case; null if it names neither."""
+    return F.expr(
+        f"""CASE WHEN NOT {_mentions(text, "VU")} THEN IF({_mentions(text, "VP")}, 'VP', NULL)
+                 WHEN NOT {_mentions(text, "VP")} THEN 'VU'
+                 ELSE upper(regexp_extract({text}, '(?i)VP|VU', 0)) END"""
+    )
 
-def names_market(text: Column | str) -> Column:
+
+def names_market(text: str) -> Column:
     """True if :func:`market_of` finds a market; cheaper where it does not matter which."""
-    return F.coalesce(F.regexp_like(text, F.lit(_MARKET)), F.lit(False))
+    return F.expr(f"coalesce({_mentions(text, 'VP')} OR {_mentions(text, 'VU')}, false)")
 
 
 def is_new() -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Unicode white space, as characters and as a pattern. Spark's plain trim removes only the space itself.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-WHITE_SPACE = " \t\n\v\f\r" + "".join(map(chr, _WIDE_SPACES))
+_ASCII_SPACES = " \t\n\v\f\r"
+WHITE_SPACE = _ASCII_SPACES + "".join(map(chr, _WIDE_SPACES))
 SPACE = r"\p{IsWhite_Space}"
 
 # What offices type when they do not know a value.
@@ -18,8 +19,9 @@ _PLACEHOLDER = rf"\A{SPACE}*+(?i:{'|'.join(map(re.escape, PLACEHOLDERS))}){SPACE
 
 
 def trimmed(text: Column | str) -> Column:
-    """``text`` without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """``text`` without white space at either end. ASCII text is trimmed by the short list, which is much faster."""
+    is_ascii = F.equal_null(F.octet_length(text), F.length(text))
+    return F.btrim(text, F.when(is_ascii, _ASCII_SPACES).otherwise(WHITE_SPACE))
 
 
 def match_key(text: Column | str) -> Column:

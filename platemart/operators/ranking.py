@@ -27,8 +27,21 @@ def ranked_shares(counts: DataFrame, name: str, within: Sequence[str] = ()) -> D
 
 
 def leaders(counts: DataFrame, name: str, top: int, within: Sequence[str] = ()) -> DataFrame:
-    """The first ``top`` of :func:`ranked_shares`."""
-    return ranked_shares(counts, name, within).where(F.col("rank_no") <= top)
+    """The first ``top`` of :func:`ranked_shares`, from counts of any finer grain.
+
+    The group's total is ranked along as a row of its own, so each task passes on only its leading rows.
+    """
+    order = Window.partitionBy(*within).orderBy(F.desc("is_total"), F.desc("ventes"), name)
+    return (
+        counts.groupingSets([(*within, name), tuple(within)], *within, name)
+        .agg(F.sum("ventes").alias("ventes"), F.grouping(name).alias("is_total"))
+        .where(f"is_total = 1 OR {name} IS NOT NULL")
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= top + 1)
+        .withColumn("share_pct", percent("ventes", F.first("ventes").over(order)))
+        .where("is_total = 0")
+        .selectExpr(*within, name, "ventes", "share_pct", "place - 1 AS rank_no")
+    )
 
 
 def fold_into_slices(counts: DataFrame, name: str, max_slices: int, within: Sequence[str] = ()) -> DataFrame:

@@ -31,11 +31,14 @@ def with_market_type(rows: DataFrame, genres: Lookup) -> DataFrame:
         "usage": F.when(use.rlike(UTILITY_USES), "VU").when(use.rlike(PASSENGER_USES), "VP"),
         "default": F.lit(OTHER_MARKET),
     }
-    text = F.coalesce(*evidence.values())
-    market = F.coalesce(market_of(text), F.when(F.upper(text).contains(OTHER_MARKET), OTHER_MARKET))
+    market = F.coalesce(market_of("evidence"), F.when(F.upper("evidence").contains(OTHER_MARKET), OTHER_MARKET))
     source = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in evidence.items()))
-    looked_up = genres.attach(rows, F.when(F.isnull("march"), code_key("cd_genre")))
-    return looked_up.withColumns({"type_marche": market, "label_source": source}).drop("march_type")
+    return (
+        genres.attach(rows, F.when(F.isnull("march"), code_key("cd_genre")))
+        .withColumns({"evidence": F.coalesce(*evidence.values()), "label_source": source})
+        .withColumn("type_marche", market)
+        .drop("march_type", "evidence")
+    )
 
 
 def market_type_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def top_brands_and_cities(spark: SparkSession, data_dir: str, top: int = 15) ->
 
 def leading_groups(counts: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` groups with their display names, from counts by ``groupe``."""
-    ranked = leaders(sum_by(counts, "groupe").where("ventes > 0"), "groupe", top)
+    ranked = leaders(counts.where("ventes > 0"), "groupe", top)
     return ranked.select("rank_no", "groupe", without_remark("groupe").alias("short_name"), "ventes", "share_pct")
 
 

@@ -69,10 +69,11 @@ def cluster_codes(register: DataFrame, k_min: int = K_MIN, k_max: int = K_MAX) -
         F.lit(list(fits)), F.array(*(nearest(centres)["cluster_id"] for centres in fits.values()))
     )
     groups = silhouettes(points.withColumns({"point": F.col(CODE), "groups": clusters}))
-    scores = dict(groups.groupBy("grouping").agg(F.expr("sum(silhouette * n_points) / sum(n_points)")).collect())
-    best = max(fits, key=lambda k: round(scores[k], 9))
+    overall = F.expr("round(sum(silhouette * n_points) / sum(n_points), 9)")
+    scores = dict(groups.groupBy("grouping").agg(overall).collect())
+    best = max(fits, key=lambda k: scores[k] if len(fits[k]) > 1 else -1)
     codes = points.withColumn("cluster_id", nearest(fits[best])["cluster_id"])
-    return CodeClusters(codes, months, len(fits[best]), round(scores[best], 9))
+    return CodeClusters(codes, months, len(fits[best]), scores[best])
 
 
 def publish_code_clusters(clusters: CodeClusters, output: OutputFolder) -> DataFrame:

@@ -8,8 +8,14 @@ from pyspark.sql.types import StructType
 
 from platemart.sources.location import Location
 
-# Quotes are doubled as in RFC 4180 and padding is kept.
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes are doubled as in RFC 4180, no other character escapes anything, and padding is kept.
+_DIALECT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # With the line ending fixed, line breaks inside values are left as they are.
 _EXPORT = {**_DIALECT, "header": "true", "lineSep": "\n"}
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -221,6 +222,21 @@ def test_uploads_merge_in_any_order_and_survive_a_stop_while_copying(spark, awkw
     assert report(output, "merge") == {"inserted": kinds["inserted"], "updated": kinds["updated"], "undated": undated}
 
 
+def test_a_merge_never_overwrites_the_register_it_reads(spark, small, tmp_path):
+    folder = input_folder(tmp_path, like=small)
+    with pytest.raises(InputError, match="did not create"):
+        annual_upload_merge(spark, folder, folder)
+    assert stored_table(folder, "registrations") == stored_table(small, "registrations")
+
+
+def test_any_text_survives_the_csv_export(spark, tmp_path):
+    # Every short string of the characters that CSV readers treat specially, made up for the test.
+    texts = ["".join(letters) for size in (1, 2, 3) for letters in product('",\\\r\n #\0\N{BOM}a', repeat=size)]
+    register = [sale(date(2025, 1, 1), typ_com=text, gps_coords=text) for text in [*texts, 'x,"\n' * 50_000]]
+    folder = input_folder(tmp_path, registrations=register)
+    assert_as_stated(yearly_csv_export(spark, folder), folder, "yearly_csv_export")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

@@ -61,3 +61,7 @@ def test_series_are_not_shuffled_after_they_are_unfolded(plan, name):
 )
 def test_grids_need_no_cross_join_and_unfolded_series_are_not_broadcast(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BuildLeft", plan(name))
+
+
+def test_rankings_are_cut_before_they_are_shuffled(plan):
+    assert re.search(r"row_number\(\), 16, Partial", plan("top_brands_and_cities"))
