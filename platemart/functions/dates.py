@@ -38,6 +38,11 @@ def month_range(first: date, last: date) -> list[date]:
     return [date(number // 12, number % 12 + 1, 1) for number in range(month_ordinal(first), month_ordinal(last) + 1)]
 
 
+def in_years(day: str, first: int, last: int | None = None) -> Column:
+    """True within the year ``first``, or from it through ``last``, in a form that reaches the Parquet scan."""
+    return F.expr(f"{day} BETWEEN DATE'{first:d}-01-01' AND DATE'{last or first:d}-12-31'")
+
+
 def utc_day(moment: str) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({moment}) / 86400) AS int))")
@@ -93,3 +98,9 @@ def split_name(day: str, study: Study) -> Column:
                  WHEN year({day}) = {study.validation_year} THEN 'validation'
                  WHEN year({day}) BETWEEN {study.first_year} AND {study.test_year} THEN 'train' END"""
     )
+
+
+def chart_phase(day: str, study: Study) -> Column:
+    """``history``, ``validation``, ``test`` or ``forecast``, the stretches of a forecast chart."""
+    held_out = F.nullif(split_name(day, study), F.lit("train"))
+    return F.coalesce(held_out, F.expr(f"IF(year({day}) < {study.forecast_year}, 'history', 'forecast')"))

@@ -34,6 +34,11 @@ def code_key(text: Column | str) -> Column:
     return F.regexp_replace(match_key(text), r"\.0+\z", "")
 
 
+def has_text(text: Column | str) -> Column:
+    """True if there is more than white space."""
+    return F.regexp_like(text, F.lit(f"[^{SPACE}]"))
+
+
 def is_missing(text: Column | str) -> Column:
     """True for null and for placeholders in any case or padding."""
     return F.coalesce(F.regexp_like(text, F.lit(_PLACEHOLDER)), F.lit(True))

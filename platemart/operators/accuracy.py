@@ -16,6 +16,9 @@ BLEND_WEIGHTS = {"seasonal_ar": 0.6, "trend": 0.4}
 # Half-width of each prediction band, in standard deviations of the backtest residuals.
 BAND_WIDTHS = {80: 1.28, 95: 1.96}
 
+# The same bands for a forecast that has no residuals of its own, as factors of it.
+FIXED_BANDS = {"lower80": 0.9, "upper80": 1.1, "lower95": 0.8, "upper95": 1.2}
+
 
 def blend(fallback: Column | str) -> Column:
     """Weighted mean of the columns ``seasonal_ar`` and ``trend``; else the one present; else ``fallback``."""
@@ -101,3 +104,8 @@ def with_bands(rows: DataFrame, forecast: str, residual: Column, keys: Sequence[
         bands[f"lower{level}"] = snap(at_least(f"{forecast} - {width} * sigma"))
         bands[f"upper{level}"] = snap(f"{forecast} + {width} * sigma")
     return rows.withColumn("sigma", F.when(deviation >= NEGLIGIBLE, deviation).otherwise(1.0)).withColumns(bands)
+
+
+def fixed_bands(forecast: str) -> dict[str, Column]:
+    """Band columns that are fixed percentages of ``forecast``."""
+    return {name: snap(f"{factor} * {forecast}") for name, factor in FIXED_BANDS.items()}

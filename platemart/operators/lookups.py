@@ -49,7 +49,7 @@ class Lookup:
     over several tasks that each get a copy of the key's entry.
     """
 
-    def __init__(self, entries: DataFrame, *keys: str):
+    def __init__(self, entries: DataFrame, *keys: str) -> None:
         self._keys = [f"_key{position}" for position in range(len(keys))]
         self._entries = materialize(entries.dropna(subset=list(keys)).withColumnsRenamed(dict(zip(keys, self._keys))))
         self.fits_in_memory = measured_bytes(self._entries) <= broadcast_limit(entries)

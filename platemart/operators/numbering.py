@@ -31,7 +31,7 @@ def number_rows(rows: DataFrame, unique_id: str, name: str) -> DataFrame:
     )
     return (
         blocked.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(unique_id)))
-        .join(offsets, "_block")
+        .join(offsets, "_block", "left")
         .withColumn(name, F.col(name) + F.col("_offset"))
         .drop("_block", "_offset")
     )

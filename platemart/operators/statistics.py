@@ -17,6 +17,11 @@ MAX_FETCHED_VALUES = 10_000
 _RANGES = 128
 
 
+def rows_per(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``n_rows`` for each combination of ``keys``, as written."""
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
     """One pass over columns of one type: ``column_name``, ``value`` and how often (``n``) the value occurs."""
     cells = rows.selectExpr(f"CAST({weight} AS bigint) AS n", *columns).unpivot("n", columns, "column_name", "value")

@@ -13,9 +13,9 @@ from platemart.sources.tables import read_table
 
 # The calendar features of a day and market, in their published order.
 PLAIN_FEATURES = (
-    *("annee", "mois", "trimestre", "jour_annee", "jour_semaine", "est_weekend", "est_jour_ouvrable", "est_vu"),
-    *("est_vacances_scolaires", "est_fin_mois", "est_debut_mois", "est_debut_trimestre"),
-    *("est_novembre_decembre", "est_janvier_fevrier", "est_ramadan", "est_fete_publique"),
+    "annee", "mois", "trimestre", "jour_annee", "jour_semaine", "est_weekend", "est_jour_ouvrable", "est_vu",
+    "est_vacances_scolaires", "est_fin_mois", "est_debut_mois", "est_debut_trimestre",
+    "est_novembre_decembre", "est_janvier_fevrier", "est_ramadan", "est_fete_publique",
 )
 ONE_HOT_FEATURES = (
     *(f"est_t{quarter}" for quarter in range(1, 5)),

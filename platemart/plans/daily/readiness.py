@@ -1,6 +1,7 @@
 """The audit of the published modelling tables that precedes any forecast."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -65,10 +66,11 @@ class _Inspection:
     absent_columns: list[str]
     figures: dict | None
 
-    def check(self, name: str, passes=lambda figures: True, otherwise: str = WARN) -> tuple:
+    def check(self, name: str, passes: Callable[[dict], bool] | None = None, otherwise: str = WARN) -> tuple:
+        """A row of the report. Without ``passes`` the figure is only recorded."""
         if self.figures is None:
             return name, None, FAIL
-        return name, self.figures[name], PASS if passes(self.figures) else otherwise
+        return name, self.figures[name], PASS if passes is None or passes(self.figures) else otherwise
 
 
 def _inspect(folder: OutputFolder, name: str, columns: tuple[str, ...], figures: dict[str, str]) -> _Inspection:

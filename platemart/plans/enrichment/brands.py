@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platemart.functions.text import SPACE, identifier, label, match_key
 from platemart.operators.lookups import Lookup
 from platemart.operators.picking import first_per_key
+from platemart.operators.statistics import rows_per
 from platemart.sources.tables import read_tables
 
 GROUP_COLUMNS = ("groupe", "distributeur")
@@ -32,11 +33,6 @@ def with_continent(counts: DataFrame, brand_origins: DataFrame) -> DataFrame:
     return counts.join(continents(brand_origins), "marque", "left")
 
 
-def rows_per_spelling(register: DataFrame) -> DataFrame:
-    """``n_rows`` for each way a brand is written."""
-    return register.groupBy("marque").agg(F.count("*").alias("n_rows"))
-
-
 def specific_groups(brand_groups: DataFrame, brand_rows: DataFrame) -> DataFrame:
     """Group and distributor per brand, with each catch-all group replaced or, failing that, null.
 
@@ -49,9 +45,8 @@ def specific_groups(brand_groups: DataFrame, brand_rows: DataFrame) -> DataFrame
     groups = groups.withColumn("n_rows", F.sum("n_rows").over(Window.partitionBy(*GROUP_COLUMNS)))
     eligible = ~generic & F.expr("n_rows > 0 AND distributeur IS NOT NULL")
     main_group = F.min(F.when(eligible, F.expr("struct(-n_rows, groupe)"))).over(Window.partitionBy("distributeur"))
-    return groups.select(
-        "brand", F.when(generic, main_group["groupe"]).otherwise(F.col("groupe")).alias("groupe"), "distributeur"
-    )
+    resolved = groups.withColumn("groupe", F.when(generic, main_group["groupe"]).otherwise(F.col("groupe")))
+    return resolved.select("brand", *GROUP_COLUMNS)
 
 
 def with_fallback_group(rows: DataFrame) -> DataFrame:
@@ -74,5 +69,5 @@ def with_brand_details(rows: DataFrame, brands: Lookup) -> DataFrame:
 def brand_group_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach group, distributor and origin to each registration, replacing catch-all groups by specific ones."""
     register, groups, origins = read_tables(spark, data_dir, "registrations", "brand_groups", "brand_origins")
-    resolved = with_brand_details(register, brand_lookup(groups, origins, rows_per_spelling(register)))
+    resolved = with_brand_details(register, brand_lookup(groups, origins, rows_per(register, "marque")))
     return resolved.select("reg_id", *GROUP_COLUMNS, *ORIGIN_COLUMNS)

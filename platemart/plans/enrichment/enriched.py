@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
@@ -13,7 +13,7 @@ from platemart.operators.checks import coverage, repeated_ids
 from platemart.operators.lookups import Lookup
 from platemart.operators.picking import heaviest
 from platemart.operators.sales import having_label
-from platemart.operators.statistics import value_counts
+from platemart.operators.statistics import rows_per, value_counts
 from platemart.plans.enrichment.brands import (
     GROUP_COLUMNS,
     ORIGIN_COLUMNS,
@@ -33,10 +33,10 @@ LOOKUP_TABLES = ("type_codes", "brand_models", "brand_groups", "brand_origins",
 
 # The published columns, in their fixed order.
 ENRICHED_COLUMNS = (
-    *("reg_id", "datv", "cd_typ_cons", "im_ri", "marque", "modele", "genre", "usage_veh"),
-    *("cd_ville", "ville", "energie", "puissance", "type_marche", "societe", "date_mec"),
-    *("annee", "mois", "annee_mois", "segment", "sous_segment"),
-    *("pays_dorigine", "continent", "groupe", "distributeur"),
+    "reg_id", "datv", "cd_typ_cons", "im_ri", "marque", "modele", "genre", "usage_veh",
+    "cd_ville", "ville", "energie", "puissance", "type_marche", "societe", "date_mec",
+    "annee", "mois", "annee_mois", "segment", "sous_segment",
+    "pays_dorigine", "continent", "groupe", "distributeur",
 )
 
 # What the segment and brand lookups depend on.
@@ -49,11 +49,7 @@ def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(LOOKUP_TABLES, tables))
 
 
-def _rows_per(register: DataFrame, *columns) -> DataFrame:
-    return register.groupBy(*columns).agg(F.count("*").alias("n_rows"))
-
-
-def _segment_coverage() -> list:
+def _segment_coverage() -> list[Column]:
     """Aggregates over vehicles with segments attached: how many rows each pass resolves."""
     conditions = {
         "n_rows": "true",
@@ -69,7 +65,7 @@ def _typical_text(register: DataFrame, vehicles: DataFrame, genres: Lookup) -> d
 
     The lookups are applied to counted combinations of their keys instead of to the rows themselves.
     """
-    markets = with_market_type(_rows_per(register, "usage_veh", "march", "cd_genre"), genres)
+    markets = with_market_type(rows_per(register, "usage_veh", "march", "cd_genre"), genres)
     counts = (
         value_counts(vehicles, [*_VEHICLE, *LEVELS, *GROUP_COLUMNS, *ORIGIN_COLUMNS], "n_rows")
         .unionByName(value_counts(markets, ["usage_veh", "type_marche"], "n_rows"))
@@ -83,7 +79,7 @@ def publish_enriched(register: DataFrame, lookups: dict[str, DataFrame], output:
     spark = output.spark
 
     def count_vehicles() -> tuple[DataFrame, Lookup]:
-        counted = materialize(_rows_per(register, *_VEHICLE))
+        counted = materialize(rows_per(register, *_VEHICLE))
         return counted, brand_lookup(lookups["brand_groups"], lookups["brand_origins"], counted)
 
     (vehicles, brands), segments, genres, numbers = concurrently(
@@ -104,14 +100,13 @@ def publish_enriched(register: DataFrame, lookups: dict[str, DataFrame], output:
     # together they would be too long for the JVM to compile.
     looked_up = looked_up.observe("enrichment", F.count("*").alias("rows"), F.count("segment").alias("segmented"))
     filled = fill_numbers(fill_text(looked_up, texts), numbers).withColumns(period_columns("datv"))
-    enriched = output.write(
-        "enriched_registrations", filled.withColumnRenamed("typ_com", "modele").select(*ENRICHED_COLUMNS)
-    )
+    published = filled.withColumnRenamed("typ_com", "modele").select(*ENRICHED_COLUMNS)
+    enriched = output.write("enriched_registrations", published)
     _verify(enriched, passes, output)
     return enriched
 
 
-def _verify(enriched: DataFrame, passes, output: OutputFolder) -> None:
+def _verify(enriched: DataFrame, passes: Row, output: OutputFolder) -> None:
     columns, n_repeated = concurrently(
         output.spark, coverage(enriched, ENRICHED_COLUMNS).collect, lambda: repeated_ids(enriched, "reg_id")
     )
@@ -138,7 +133,7 @@ def enrich_registrations(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def lookup_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per year the registrations each lookup resolves before any filling, to show when one goes stale."""
-    vehicles = _rows_per(read_table(spark, data_dir, "registrations"), *_VEHICLE, F.year("datv").alias("annee"))
+    vehicles = rows_per(read_table(spark, data_dir, "registrations"), *_VEHICLE, F.year("datv").alias("annee"))
     vehicles = read_segment_lookups(spark, data_dir).attach(vehicles).withColumn("brand", match_key("marque"))
     listed = []
     for table, name in (("brand_groups", "n_group"), ("brand_origins", "n_origin")):

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.parsing import parse_number
 from platemart.functions.text import is_missing
-from platemart.operators.statistics import exact_quantiles, modes, value_counts
+from platemart.operators.statistics import exact_quantiles, modes, rows_per, value_counts
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
 from platemart.sources.tables import read_table
@@ -27,18 +27,14 @@ def fill_text(rows: DataFrame, typical: dict[str, str]) -> DataFrame:
     return rows.withColumns({**filled, "n_filled": sum((flag.cast("int") for flag in missing.values()), F.lit(0))})
 
 
+def _code_numbers() -> dict[str, Column]:
+    return {"genre": parse_number("cd_genre"), "cd_ville": parse_number("cd_ville")}
+
+
 def typical_numbers(register: DataFrame) -> dict[str, float]:
     """The most frequent kind, city and registration code and the median power, zeros left out."""
-    codes = (
-        register.groupBy("cd_genre", "cd_ville", "im_ri")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumns(
-            {
-                "genre": parse_number("cd_genre"),
-                "cd_ville": parse_number("cd_ville"),
-                "im_ri": F.expr(f"IF(im_ri IN ({NEW}, {USED}), double(im_ri), NULL)"),
-            }
-        )
+    codes = rows_per(register, "cd_genre", "cd_ville", "im_ri").withColumns(
+        {**_code_numbers(), "im_ri": F.expr(f"IF(im_ri IN ({NEW}, {USED}), double(im_ri), NULL)")}
     )
     typical, median = concurrently(
         register.sparkSession,
@@ -51,7 +47,7 @@ def typical_numbers(register: DataFrame) -> dict[str, float]:
 def fill_numbers(rows: DataFrame, typical: dict[str, float]) -> DataFrame:
     """Read the codes as numbers, replace nulls and zeros by ``typical`` values, and date an unknown first use."""
     numbers = ("genre", "cd_ville", "puissance")
-    parsed = rows.withColumns({"genre": parse_number("cd_genre"), "cd_ville": parse_number("cd_ville")})
+    parsed = rows.withColumns(_code_numbers())
     return parsed.withColumns(
         {
             **{name: F.coalesce(F.nullifzero(name), F.lit(typical[name])) for name in numbers if name in typical},

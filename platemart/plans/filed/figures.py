@@ -11,11 +11,6 @@ from platemart.sources.tables import read_table
 MODELS = ("seasonal_ar", "trend", "boosted")
 
 
-def in_years(day: str, first: int, last: int | None = None) -> Column:
-    """Date range of whole years, in a form that reaches the Parquet scan."""
-    return F.expr(f"{day} BETWEEN DATE'{first}-01-01' AND DATE'{last or first}-12-31'")
-
-
 def current_figures(filed: DataFrame) -> DataFrame:
     """The last usable ``prevision`` per company, scenario, model, market and month.
 

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.functions.dates import split_name
+from platemart.functions.dates import chart_phase, in_years
 from platemart.functions.numeric import at_least, snap, snapped
-from platemart.operators.accuracy import BLEND_WEIGHTS, blend, with_bands
+from platemart.operators.accuracy import BLEND_WEIGHTS, blend, fixed_bands, with_bands
 from platemart.operators.sales import count_by, sales
 from platemart.operators.series import every_month
 from platemart.plans.filed.figures import (
     company_forecasts,
     company_sales,
     current_figures,
-    in_years,
     market_forecasts,
     read_baseline,
     with_actual,
@@ -21,9 +20,6 @@ from platemart.plans.market.rankings import city_rank, first_half_cities
 from platemart.settings import DEFAULT_STUDY, Study
 from platemart.sources.tables import read_table
 
-# Bands of a single market's forecast, as factors of it.
-FIXED_BANDS = {"lower80": 0.9, "upper80": 1.1, "lower95": 0.8, "upper95": 1.2}
-
 
 def forecast_blend(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Blend the two filed time-series models; with one of them use that one, with neither the seasonal mean."""
@@ -60,15 +56,10 @@ def history_and_forecast_table(spark: SparkSession, data_dir: str, study: Study
 
     sold = forecasts.select(*series).distinct().join(company_sales(register, "marche"), series, "left")
     sold = sold.withColumn("month_start", F.coalesce("month_start", F.lit(study.history_start)))
-    history = (
-        every_month(sold, series, study.history_start, study.last_history_month)
-        .withColumn("phase", split_name("month_start", study))
-        .replace("train", "history", ["phase"])
-        .selectExpr(*series, "month_start", "phase", "double(coalesce(actual, 0)) AS ventes")
-    )
-    future = forecasts.select(
-        *series, "month_start", F.lit("forecast").alias("phase"), snap(at_least("forecast")).alias("ventes")
-    ).withColumns({name: snap(f"{factor} * ventes") for name, factor in FIXED_BANDS.items()})
+    keys = (*series, "month_start", chart_phase("month_start", study).alias("phase"))
+    months = every_month(sold, series, study.history_start, study.last_history_month)
+    history = months.select(*keys, F.expr("double(coalesce(actual, 0)) AS ventes"))
+    future = forecasts.select(*keys, snap(at_least("forecast")).alias("ventes")).withColumns(fixed_bands("ventes"))
     return history.unionByName(future, allowMissingColumns=True)
 
 

@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
+from platemart.functions.dates import in_years
 from platemart.functions.formats import percent_text
 from platemart.functions.numeric import percent, snap
-from platemart.plans.filed.figures import (
-    company_forecasts,
-    current_figures,
-    in_years,
-    read_baseline,
-    standing_forecast,
-)
+from platemart.plans.filed.figures import company_forecasts, current_figures, read_baseline, standing_forecast
 from platemart.plans.intake.macro import growth_multipliers, monthly_indicators
 from platemart.session import concurrently
 from platemart.settings import BASELINE, DEFAULT_STUDY, SCENARIOS, Study

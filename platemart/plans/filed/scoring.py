@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platemart.functions.dates import split_name
+from platemart.functions.dates import in_years, split_name
 from platemart.functions.formats import error_band
 from platemart.functions.numeric import ratio, snap, snapped
 from platemart.operators.accuracy import ENSEMBLE, compare_models, error_metrics, with_ensemble
@@ -13,7 +13,6 @@ from platemart.plans.filed.figures import (
     MODELS,
     company_forecasts,
     company_sales,
-    in_years,
     read_baseline,
     standing_forecast,
     with_actual,

@@ -1,128 +1,63 @@
-"""Daily models of each market, refitted for every year they predict."""
+"""Forecasts of each market's daily sales, and their monthly sums."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
-from platemart.functions.dates import month_start
-from platemart.operators.accuracy import compare_models, with_bands, with_ensemble
-from platemart.operators.boosting import fit_boosted_trees
-from platemart.operators.linear_models import seasonal_ar, trend_and_seasons
+from platemart.functions.dates import chart_phase, in_years, month_start, split_name
+from platemart.operators.accuracy import ENSEMBLE, compare_models, fixed_bands, with_bands, with_ensemble
+from platemart.operators.daily_forecasting import DAILY_MODELS, predict_days
+from platemart.operators.sales import sum_by
 from platemart.plans.daily.calendar import CALENDAR_FEATURES, market_calendar, with_calendar
 from platemart.plans.daily.series import market_features
-from platemart.settings import DEFAULT_STUDY, MARKETS, Study
+from platemart.settings import DEFAULT_STUDY, EVERYTHING, Study
 from platemart.sources.outputs import OutputFolder
-from platemart.sources.tables import read_table
+from platemart.sources.tables import read_tables
+from platemart.sources.workspace import materialize
 
-N_TREES = 400
-LEARNING_RATE = 0.05
-
-
-def _weekly_ar(sold: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-    return seasonal_ar(sold[None], calendar, season=7, memory=52)[0]
-
-
-def _trend(sold: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-    return trend_and_seasons(sold[None], calendar, harmonics={365.25: 10, 7: 3})[0]
-
-
-def _boosted(sold: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-    return fit_boosted_trees(calendar[: len(sold)], sold, N_TREES, LEARNING_RATE).predict(calendar[len(sold) :])
-
-
-DAILY_MODELS = {"seasonal_ar": _weekly_ar, "trend": _trend, "boosted": _boosted}
-
-
-def continue_series(model: Callable, sold: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-    """Predictions, at least 0, for the days of ``calendar`` after ``sold``; the training mean if the model fails."""
-    try:
-        predicted = model(sold, calendar) if len(sold) else np.zeros(len(calendar))
-    except np.linalg.LinAlgError:
-        predicted = np.nan
-    return predicted.clip(0) if np.isfinite(predicted).all() else np.full(len(calendar) - len(sold), sold.mean())
 
+def _predict(
+    history: DataFrame, periods: DataFrame, study: Study, models: Sequence[str], first_predicted: int
+) -> DataFrame:
+    template = market_calendar(periods, study.first_year, study.forecast_year)
+    return predict_days(history, template, CALENDAR_FEATURES, models, range(first_predicted, study.forecast_year + 1))
 
-def shared_features(history: DataFrame, template: DataFrame) -> list[str]:
-    """The calendar features that are numeric in both tables; a model can use nothing else."""
-    numeric = [
-        {field.name for field in table.schema if isinstance(field.dataType, NumericType | BooleanType)}
-        for table in (history, template)
-    ]
-    return [name for name in CALENDAR_FEATURES if name in numeric[0] & numeric[1]]
 
+def daily_calendar_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Predict each market's daily sales for the test year and the next from the calendar alone, with boosted trees."""
+    register, periods = read_tables(spark, data_dir, "registrations", "calendar_periods")
+    history = with_calendar(market_features(register), periods)
+    return _predict(history, periods, study, ["boosted"], study.test_year).drop("model_name")
 
-def predict_days(history: DataFrame, template: DataFrame, models: Sequence[str], years: Sequence[int]) -> DataFrame:
-    """``actual`` and ``predicted`` per model, market and day of ``years``, each year from the days before it.
 
-    ``template`` lays out all days from the first to train on to the last to predict, and ``history`` has ``ventes``
-    for a stretch of them. The last year is the future and has no actuals. Every model, market and year is fitted
-    by a task of its own.
-    """
-    features = shared_features(history, template)
-
-    def fit(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        _, model_name, year = key
-        days = days.sort_values("jour")
-        held_out = pd.DatetimeIndex(days.jour).year == year
-        training = days.ventes.notna().to_numpy() & ~held_out
-        calendar = days[features].fillna(0).to_numpy(float)[training.argmax() :]
-        predicted = continue_series(DAILY_MODELS[model_name], days.ventes[training].to_numpy(), calendar)
-        target = days.loc[held_out, ["model_name", "marche", "jour", "ventes"]].rename(columns={"ventes": "actual"})
-        return target.assign(predicted=predicted[len(predicted) - len(target) :])
-
-    fits = ", ".join(f"named_struct('model_name', '{model}', 'year', {year})" for model in models for year in years)
-    market_no = F.array_position(F.lit(list(MARKETS)), F.col("marche")).cast("int") - 1
-    known = history.where(f"year(jour) < {max(years)}").select("jour", "marche", "ventes")
-    days = (
-        template.select("jour", "marche", *features)
-        .join(known, ["jour", "marche"], "left")
-        .selectExpr("*", f"posexplode(array({fits})) AS (fit_no, fit)")
-        .select(
-            "jour", "marche", "ventes", *features, "fit.*", (F.col("fit_no") * len(MARKETS) + market_no).alias("task")
-        )
-        .where("year(jour) <= year")
-        .repartitionById(len(models) * len(years) * len(MARKETS), "task")
+def _bundle(history: DataFrame, periods: DataFrame, study: Study) -> DataFrame:
+    """Monthly sums of every model and of their ensemble. A past month is summed over the days that have actuals."""
+    fold = F.coalesce(split_name("jour", study), F.lit("future")).alias("fold")
+    compared = f"actual IS NOT NULL OR year(jour) = {study.forecast_year}"
+    months = (
+        _predict(history, periods, study, list(DAILY_MODELS), study.validation_year)
+        .groupBy("model_name", "marche", month_start("jour").alias("month_start"), fold)
+        .agg(F.expr("sum(actual) AS actual"), F.expr(f"sum(IF({compared}, predicted, 0)) AS predicted"))
     )
-    schema = "model_name string, marche string, jour date, actual double, predicted double"
-    return days.groupBy("task", "model_name", "year").applyInPandas(fit, schema)
+    return with_ensemble(months, ["marche", "month_start", "fold"], actual=F.max("actual")).select(*months.columns)
 
 
-def _history_and_template(spark: SparkSession, folder: str, study: Study) -> tuple[DataFrame, DataFrame]:
-    periods = read_table(spark, folder, "calendar_periods")
-    history = with_calendar(market_features(read_table(spark, folder, "registrations")), periods)
-    return history, market_calendar(periods, study.first_year, study.forecast_year)
+def _whole_market(bundle: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("actual", "predicted"))
+    return bundle.groupBy("model_name", "month_start", "fold").agg(*sums)
 
 
-def daily_calendar_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Predict each market's daily sales for the test year and the next from the calendar alone, with boosted trees."""
-    history, template = _history_and_template(spark, data_dir, study)
-    return predict_days(history, template, ["boosted"], [study.test_year, study.forecast_year]).drop("model_name")
+def _future_bands(market: DataFrame) -> DataFrame:
+    banded = with_bands(market, "predicted", F.expr("IF(fold = 'test', actual - predicted, NULL)"), ["model_name"])
+    return banded.where("fold = 'future'").drop("fold", "actual")
 
 
-def publish_bundle(history: DataFrame, template: DataFrame, output: OutputFolder, study: Study) -> DataFrame:
+def publish_bundle(history: DataFrame, periods: DataFrame, output: OutputFolder, study: Study) -> DataFrame:
     """Write the monthly sums of all daily models and their ensemble, their comparison, and bands for the future."""
-    folds = {study.validation_year: "validation", study.test_year: "test", study.forecast_year: "future"}
-    fold = f"CASE year(jour) {' '.join(f'WHEN {year} THEN {name!r}' for year, name in folds.items())} END AS fold"
-    compared = f"actual IS NOT NULL OR year(jour) = {study.forecast_year}"
-    months = (
-        predict_days(history, template, list(reversed(DAILY_MODELS)), list(folds))
-        .groupBy("model_name", "marche", month_start("jour").alias("month_start"), F.expr(fold))
-        .agg(F.expr("sum(actual) AS actual"), F.expr(f"sum(IF({compared}, predicted, 0)) AS predicted"))
-    )
-    bundle = with_ensemble(months, ["marche", "month_start", "fold"], actual=F.max("actual"))
-    stored = output.write("daily_bundle", bundle.select(*months.columns))
-
-    market = stored.groupBy("model_name", "month_start", "fold").agg(
-        F.expr("sum(actual) AS actual"), F.expr("sum(predicted) AS predicted")
-    )
-    bands = with_bands(market, "predicted", F.expr("IF(fold = 'test', actual - predicted, NULL)"), ["model_name"])
-    output.write_all(
-        daily_scores=compare_models(market), daily_bands=bands.where("fold = 'future'").drop("fold", "actual")
-    )
+    stored = output.write("daily_bundle", _bundle(history, periods, study))
+    market = _whole_market(stored)
+    output.write_all(daily_scores=compare_models(market), daily_bands=_future_bands(market))
     return stored
 
 
@@ -130,4 +65,30 @@ def daily_forecast_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Refit three daily models per market over growing windows and publish their months, scores and bands."""
-    return publish_bundle(*_history_and_template(spark, data_dir, study), OutputFolder(spark, output_dir), study)
+    register, periods = read_tables(spark, data_dir, "registrations", "calendar_periods")
+    history = with_calendar(market_features(register), periods)
+    return publish_bundle(history, periods, OutputFolder(spark, output_dir), study)
+
+
+def daily_forecast_chart(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, model: str = ENSEMBLE
+) -> DataFrame:
+    """Join monthly history and one daily model's forecast with its bands, for each market and for both together.
+
+    The bands of the whole market come from its test errors; those of a single market are fixed percentages.
+    """
+    if model not in (*DAILY_MODELS, ENSEMBLE):
+        raise ValueError(f"unknown model {model!r}; choose from {', '.join((*DAILY_MODELS, ENSEMBLE))}")
+    register, periods = read_tables(spark, data_dir, "registrations", "calendar_periods")
+    daily = materialize(market_features(register).where(in_years("jour", study.first_year, study.test_year)))
+    bundle = materialize(_bundle(with_calendar(daily, periods), periods, study).where(F.col("model_name") == model))
+
+    scoped = daily.withColumn("marche", F.explode(F.array("marche", F.lit(EVERYTHING))))
+    history = sum_by(scoped, "marche", month_start("jour").alias("month_start"))
+    bands = fixed_bands("predicted")
+    markets = bundle.where("fold = 'future'").select("marche", "month_start", "predicted").withColumns(bands)
+    whole = _future_bands(_whole_market(bundle)).withColumn("marche", F.lit(EVERYTHING)).select(*markets.columns)
+    future = markets.union(whole).withColumnRenamed("predicted", "ventes")
+    return history.unionByName(future, allowMissingColumns=True).select(
+        "marche", "month_start", chart_phase("month_start", study).alias("phase"), "ventes", *bands
+    )

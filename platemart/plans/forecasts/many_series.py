@@ -68,7 +68,7 @@ def seasonal_naive_forecast(spark: SparkSession, data_dir: str, study: Study = D
     """Give each company and market the fallback forecast: last year's month to backtest, calendar-month means ahead."""
     series, timeline = _series(read_table(spark, data_dir, "registrations"), ["societe", "marche"], [], study)
     return forecast_series(series, timeline).selectExpr(
-        *("societe", "marche", "month_start"),
+        "societe", "marche", "month_start",
         "IF(actual IS NULL, 'future', 'backtest') AS phase",
         "actual",
         "seasonal_naive AS predicted",

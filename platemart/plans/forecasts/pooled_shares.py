@@ -30,7 +30,7 @@ def type_code_share_backtest(spark: SparkSession, data_dir: str, study: Study =
     register = read_table(spark, data_dir, "registrations").where(F.col("datv") < study.forecast_start)
     rows = materialize(
         code_share_rows(register, read_table(spark, data_dir, "calendar_periods")).selectExpr(
-            *(CODE, "month_start", "total", "share", "share_ma6"),
+            CODE, "month_start", "total", "share", "share_ma6",
             f"(share - share_ma6) / {_UNIT}D AS label",
             f"array({', '.join(SHARE_FEATURES)}) AS features",
         )
@@ -47,7 +47,7 @@ def type_code_share_backtest(spark: SparkSession, data_dir: str, study: Study =
         )
         scored = learner.fit(training).transform(test)
     return scored.selectExpr(
-        *(CODE, "month_start", "total", "share AS actual_share"),
+        CODE, "month_start", "total", "share AS actual_share",
         f"least(greatest(share_ma6 + prediction * {_UNIT}D, 0), 1) AS predicted_share",
         "predicted_share * total AS predicted_volume",
     )

@@ -1,6 +1,6 @@
 """The new year's deliveries: checking them and merging them into the register."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
@@ -63,7 +63,7 @@ def feed_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_if(marche = 'VU') AS n_vu",
     )
 
-    def repeats(column: str):
+    def repeats(column: str) -> Column:
         return F.col("n_rows") - feed.select(F.count_distinct(column)).scalar()
 
     return counts.select(

@@ -30,8 +30,8 @@ _HEADER_OF_FIELD = {final.lower(): header for header, final in RENAMED_HEADERS.i
 # Cleaned headers of pivot-table leftovers, repeated columns and chassis numbers.
 DISCARDED_HEADERS = (
     *(f"VENTES_{year}" for year in range(2019, 2026)),
-    *("TOUS", "TOTAL", "MOIS", "MOIS_11", "DAT1", "MARQUE1", "MARQUE_1", "DMC1", "DAT_IMMATR"),
-    *("CHA", "SSIS", "CHASSIS", "MODLES", "MODLE_POPULAIRE"),
+    "TOUS", "TOTAL", "MOIS", "MOIS_11", "DAT1", "MARQUE1", "MARQUE_1", "DMC1", "DAT_IMMATR",
+    "CHA", "SSIS", "CHASSIS", "MODLES", "MODLE_POPULAIRE",
 )
 UNNAMED = "UNNAMED_"
 

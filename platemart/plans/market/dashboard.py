@@ -1,11 +1,14 @@
 """The figures behind the market dashboard."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from platemart.functions.dates import in_years
 from platemart.functions.formats import compact_text
 from platemart.functions.numeric import percent
 from platemart.functions.text import label, match_key
@@ -54,7 +57,7 @@ def dashboard_market_kpis(spark: SparkSession, data_dir: str, study: Study = DEF
         [(*FILTERS, "month_start"), (*FILTERS, "marque")], *FILTERS, "month_start", "marque"
     ).agg(F.sum("ventes").alias("ventes"), sum_where("marche = 'VP'").alias("vp"))
 
-    def vp_pct(months: str, default: float | None = None):
+    def vp_pct(months: str, default: float | None = None) -> Column:
         return percent(f"sum(vp) FILTER (WHERE {months})", sum_where(months), default)
 
     any_month = "month_start IS NOT NULL"
@@ -77,14 +80,14 @@ def dashboard_market_kpis(spark: SparkSession, data_dir: str, study: Study = DEF
         "total",
         compact_text("total").alias("total_text"),
         (percent("total", all_sales) - 100).alias("vs_base_pct"),
-        *("n_brands", "peak_month", "peak_sales", "vp_pct", "vp_delta_points"),
+        "n_brands", "peak_month", "peak_sales", "vp_pct", "vp_delta_points",
     )
 
 
 def select_sales(sold: DataFrame, years: Sequence[int], market: str, continent: str) -> DataFrame:
     """The sales under one choice of filters. No years, or ``Tous``, keeps everything."""
     if years:
-        sold = sold.where(" OR ".join(f"datv BETWEEN DATE'{year:d}-01-01' AND DATE'{year:d}-12-31'" for year in years))
+        sold = sold.where(reduce(or_, (in_years("datv", year) for year in years)))
     if market != EVERYTHING:
         if market.upper() not in MARKETS:
             raise ValueError(f"unknown market {market!r}; choose from {', '.join((EVERYTHING, *MARKETS))}")

@@ -107,7 +107,7 @@ def rule_network(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame
     so_far = F.collect_list(F.array("antecedent", "consequent")).over(Window.orderBy("rule_rank"))
     edges = strongest(_sale_rules(spark, data_dir), top).withColumn("nodes", F.array_distinct(F.flatten(so_far)))
     return edges.selectExpr(
-        *("rule_rank", "antecedent", "consequent"),
+        "rule_rank", "antecedent", "consequent",
         "int(array_position(nodes, antecedent)) AS source_node",
         "int(array_position(nodes, consequent)) AS target_node",
         "lift",

@@ -1,8 +1,9 @@
 """Type codes grouped by the shape of their monthly sales."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
@@ -24,7 +25,7 @@ K_MIN = 2
 K_MAX = 6
 
 
-def code_points(register: DataFrame) -> tuple[DataFrame, list]:
+def code_points(register: DataFrame) -> tuple[DataFrame, list[date]]:
     """:func:`monthly_profiles` with ``features``: each month divided by its deviation across codes.
 
     Centring the months as well would change no distance.
@@ -42,12 +43,12 @@ class CodeClusters:
     """Profiles over ``months`` with their ``cluster_id``. ``silhouette`` is None if no k could be scored."""
 
     codes: DataFrame
-    months: list
+    months: list[date]
     k: int
     silhouette: float | None
 
 
-def _equal_profiles(points: DataFrame, months: list) -> CodeClusters:
+def _equal_profiles(points: DataFrame, months: list[date]) -> CodeClusters:
     """For fewer different profiles than any k needs: each is a cluster."""
     identity = F.xxhash64("features")
     identities = sorted(row[0] for row in points.select(identity).distinct().collect())
@@ -114,7 +115,7 @@ def volume_labels(clusters: CodeClusters) -> DataFrame:
     )
     cluster, everything = Window.partitionBy("cluster_id"), Window.partitionBy()
 
-    def active_mean(column: str, scope):
+    def active_mean(column: str, scope: WindowSpec) -> Column:
         return F.sum(column).over(scope) / F.sum("n_active").over(scope)
 
     mean, overall = active_mean("sold", cluster), active_mean("sold", everything)
@@ -133,7 +134,7 @@ def cluster_volume_labels(spark: SparkSession, data_dir: str, k_min: int = K_MIN
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the official segments separate the type codes by monthly sales profile."""
-    points, months = code_points(read_table(spark, data_dir, "registrations"))
+    points, _ = code_points(read_table(spark, data_dir, "registrations"))
     labelled = with_segment_labels(points, read_table(spark, data_dir, "type_codes"))
     placed = labelled.selectExpr(f"{CODE} AS point", "features", "map(0, segment) AS groups")
     return silhouettes(placed).selectExpr("member_of AS segment", "n_points AS n_codes", "silhouette")

@@ -36,7 +36,7 @@ def market_panel(months: DataFrame) -> DataFrame:
         every_month(months, [])
         .fillna(0)
         .select(
-            *("month_start", "vp", "vu", "total"),
+            "month_start", "vp", "vu", "total",
             part_vp.alias("part_vp"),
             (1 - part_vp).alias("part_vu"),
             "focus_vol",

@@ -1,6 +1,7 @@
 """Runs of several stages, from the raw workbooks on. Started again with the same output folder, a run resumes."""
 
 import logging
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from platemart.errors import InputError
 from platemart.functions.text import category
 from platemart.operators.sales import count_by, sales
-from platemart.plans.daily.calendar import market_calendar
 from platemart.plans.daily.modelling_tables import DAILY_COLUMNS
 from platemart.plans.daily.readiness import READY, audit_tables, publish_modelling_tables
 from platemart.plans.enrichment.enriched import ENRICHED_COLUMNS, LOOKUP_TABLES, publish_enriched, read_lookups
@@ -38,14 +38,15 @@ STUDY_INPUTS = (*REFRESH_INPUTS, "calendar_periods", "macro_rows")
 def _refresh_register(stages: Stages, data_dir: str, study: Study) -> DataFrame:
     """Clean and enrich. In the returned register the resolved market stands in for the free-text label."""
     spark = stages.output.spark
-    cleaning = stages.run(
-        "cleaning", lambda out: publish_cleaned(read_checked(spark, data_dir, "workbook_rows"), out, study)
-    )
 
-    def enrich(out: OutputFolder) -> None:
-        cleaned = cleaning.read("cleaned_registrations", list(REGISTRATION))
-        publish_enriched(as_register(cleaned), read_lookups(spark, data_dir), out)
+    def clean(output: OutputFolder) -> None:
+        publish_cleaned(read_checked(spark, data_dir, "workbook_rows"), output, study)
 
+    def enrich(output: OutputFolder) -> None:
+        cleaned = stages.finished["cleaning"].read("cleaned_registrations", list(REGISTRATION))
+        publish_enriched(as_register(cleaned), read_lookups(spark, data_dir), output)
+
+    stages.run("cleaning", clean)
     enriched = stages.run("enrichment", enrich).read("enriched_registrations", ENRICHED_COLUMNS)
     return enriched.withColumn("march", F.col("type_marche"))
 
@@ -61,68 +62,68 @@ def full_refresh_run(
     return counting.read("monthly_sales", keys)
 
 
-class _StudyRun:
+@dataclass(frozen=True)
+class _Analysis:
     """The stages that follow the enrichment. Those that do not depend on each other run side by side."""
 
-    def __init__(self, stages: Stages, data_dir: str, study: Study):
-        self.spark, self.stages, self.study = stages.output.spark, stages, study
-        self.periods = read_checked(self.spark, data_dir, "calendar_periods")
-        self.macro = read_checked(self.spark, data_dir, "macro_rows")
-        self.register = _refresh_register(stages, data_dir, study)
+    stages: Stages
+    register: DataFrame
+    periods: DataFrame
+    macro: DataFrame
+    study: Study
 
     def run(self) -> None:
-        concurrently(self.spark, self._explore, self._cluster, self._model)
-
-    def _explore(self) -> None:
-        self.stages.run("exploration", lambda out: explore_enriched(self.register, out, self.study))
-
-    def _cluster(self) -> None:
-        def cluster(out: OutputFolder) -> None:
-            clusters = cluster_codes(self.register)
-            publish_code_clusters(clusters, out)
-            out.write("cluster_volumes", volume_labels(clusters))
-            publish_brand_clusters(brand_families(self.register), out)
-
-        self.stages.run("clusters", cluster)
-
-    def _model(self) -> None:
-        run, register, periods, study = self.stages.run, self.register, self.periods, self.study
-        features = run("features", lambda out: publish_modelling_tables(register, periods, out, study))
-        run("readiness", lambda out: _require_ready(audit_tables(features, out)))
-
-        daily = features.read("daily_features", DAILY_COLUMNS)
-        template = market_calendar(periods, study.first_year, study.forecast_year)
-        concurrently(
-            self.spark,
-            lambda: run(
-                "market_forecast", lambda out: publish_market_forecast(register, periods, self.macro, out, study)
-            ),
-            lambda: run("daily_forecast", lambda out: publish_bundle(daily, template, out, study)),
-            lambda: run("rules", lambda out: publish_day_rules(daily, out)),
-            self._run_scenarios,
+        self.stages.run_all(exploration=self._explore, clusters=self._cluster, features=self._build_features)
+        self.stages.run("readiness", self._check_readiness)
+        forecasts = {"market_forecast": self._forecast_market, "daily_forecast": self._forecast_days}
+        if monthly_indicators(self.macro).where("is_scenario").isEmpty():
+            log.warning("no macro sheet is named as a scenario; the scenario stages are left out")
+            self.stages.run_all(**forecasts, rules=self._mine_rules)
+        else:
+            self.stages.run_all(**forecasts, rules=self._mine_rules, scenarios=self._forecast_scenarios)
+            self.stages.run("scenario_report", self._report_scenarios)
+
+    def _daily_features(self) -> DataFrame:
+        return self.stages.finished["features"].read("daily_features", DAILY_COLUMNS)
+
+    def _explore(self, output: OutputFolder) -> None:
+        explore_enriched(self.register, output, self.study)
+
+    def _cluster(self, output: OutputFolder) -> None:
+        clusters, _ = concurrently(
+            output.spark,
+            lambda: cluster_codes(self.register),
+            lambda: publish_brand_clusters(brand_families(self.register), output),
         )
+        publish_code_clusters(clusters, output)
+        output.write("cluster_volumes", volume_labels(clusters))
 
-    def _run_scenarios(self) -> None:
-        def forecast(out: OutputFolder) -> None:
-            counts = count_by(sales(self.register), "month_start", *LEVELS)
-            by_segment = counts.withColumns({level: category(level) for level in LEVELS})
-            publish_scenario_runs(by_segment, self.periods, self.macro, out, self.study)
+    def _build_features(self, output: OutputFolder) -> None:
+        publish_modelling_tables(self.register, self.periods, output, self.study)
 
-        def report(out: OutputFolder) -> None:
-            totals = scenarios.read("scenario_forecast", ("scenario", "month_start", "prev_total"))
-            market = totals.withColumns({"societe": F.lit(EVERYTHING), "forecast": F.col("prev_total")})
-            publish_scenario_report(market, out)
+    def _check_readiness(self, output: OutputFolder) -> None:
+        checks = audit_tables(self.stages.finished["features"], output)
+        if checks.where("check_name = 'verdict'").first().status != READY:
+            raise InputError("the modelling tables are not ready; the readiness report lists the problems")
 
-        if monthly_indicators(self.macro).where("is_scenario").isEmpty():
-            log.warning("no macro sheet is named as a scenario; the scenario stages are left out")
-            return
-        scenarios = self.stages.run("scenarios", forecast)
-        self.stages.run("scenario_report", report)
+    def _forecast_market(self, output: OutputFolder) -> None:
+        publish_market_forecast(self.register, self.periods, self.macro, output, self.study)
+
+    def _forecast_days(self, output: OutputFolder) -> None:
+        publish_bundle(self._daily_features(), self.periods, output, self.study)
+
+    def _mine_rules(self, output: OutputFolder) -> None:
+        publish_day_rules(self._daily_features(), output)
 
+    def _forecast_scenarios(self, output: OutputFolder) -> None:
+        counts = count_by(sales(self.register), "month_start", *LEVELS)
+        by_segment = counts.withColumns({level: category(level) for level in LEVELS})
+        publish_scenario_runs(by_segment, self.periods, self.macro, output, self.study)
 
-def _require_ready(checks: DataFrame) -> None:
-    if checks.where("check_name = 'verdict'").first().status != READY:
-        raise InputError("the modelling tables are not ready; the readiness report lists the problems")
+    def _report_scenarios(self, output: OutputFolder) -> None:
+        totals = self.stages.finished["scenarios"].read("scenario_forecast", ("scenario", "month_start", "prev_total"))
+        market = totals.withColumns({"societe": F.lit(EVERYTHING), "forecast": F.col("prev_total")})
+        publish_scenario_report(market, output)
 
 
 def _inventory(stages: dict[str, OutputFolder]) -> DataFrame:
@@ -140,5 +141,6 @@ def full_study_run(
 ) -> DataFrame:
     """Run the whole study, from the raw files to forecasts, clusters and rules, and list the tables it published."""
     stages = Stages(OutputFolder(spark, output_dir), data_dir, STUDY_INPUTS, study)
-    _StudyRun(stages, data_dir, study).run()
+    periods, macro = read_checked(spark, data_dir, "calendar_periods"), read_checked(spark, data_dir, "macro_rows")
+    _Analysis(stages, _refresh_register(stages, data_dir, study), periods, macro, study).run()
     return _inventory(stages.finished)

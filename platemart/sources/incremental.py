@@ -45,7 +45,7 @@ class BatchLog:
     A batch reads only the folders before its own and replaces its own, so replaying it doubles nothing.
     """
 
-    def __init__(self, folder: Location, partition: str | None = None):
+    def __init__(self, folder: Location, partition: str | None = None) -> None:
         self.folder = folder
         self.partition = partition
 
@@ -78,7 +78,7 @@ class KeyedTable:
     repeats the copy.
     """
 
-    def __init__(self, folder: Location, state: Location, id_column: str):
+    def __init__(self, folder: Location, state: Location, id_column: str) -> None:
         self.folder = folder
         self.state = state
         self.id_column = id_column

@@ -1,12 +1,13 @@
 """Paths on whichever file system the session is configured for (HDFS, object store or local disk)."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder, with the few operations that markers and reports need."""
 
-    def __init__(self, spark: SparkSession, path: str, system=None):
+    def __init__(self, spark: SparkSession, path: str, system: JavaObject | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)

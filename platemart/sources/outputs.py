@@ -30,7 +30,7 @@ class OutputFolder:
     Without a path the job publishes to a new folder inside the shared work folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, path or fresh_folder(spark))
 
@@ -64,7 +64,7 @@ class OutputFolder:
             raise InputError(f"table {name} is absent or unfinished in {self.root.path}")
         return require_columns(read_as_stored(self.spark, self.root.path, name), required, name)
 
-    def report(self, name: str, **figures) -> None:
+    def report(self, name: str, **figures: object) -> None:
         """Log a job's figures and keep them beside its tables as ``<name>.json``."""
         text = json.dumps(figures, ensure_ascii=False, default=str)
         log.info("%s: %s", name, text)
@@ -78,7 +78,7 @@ class Stages:
     restart skips the stage while a run on new input repeats it.
     """
 
-    def __init__(self, output: OutputFolder, data_dir: str, inputs: Sequence[str], parameters: object = None):
+    def __init__(self, output: OutputFolder, data_dir: str, inputs: Sequence[str], parameters: object = None) -> None:
         self.output = output
         self.finished: dict[str, OutputFolder] = {}
         paths = [table_path(data_dir, name) for name in inputs]
@@ -97,3 +97,7 @@ class Stages:
             mark.write_text(self._signature)
         self.finished[name] = folder
         return folder
+
+    def run_all(self, **stages: Callable[[OutputFolder], object]) -> None:
+        """Run independent stages side by side. If one fails, the others still finish and are marked."""
+        concurrently(self.output.spark, *(partial(self.run, name, work) for name, work in stages.items()))

@@ -15,7 +15,7 @@ class StreamJob:
 
     def __init__(
         self, spark: SparkSession, name: str, data_dir: str, output_dir: str | None, files_per_batch: int | None
-    ):
+    ) -> None:
         self.spark = spark
         self.name = name
         self.output = OutputFolder(spark, output_dir)

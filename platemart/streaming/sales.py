@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from platemart.functions.dates import in_years
 from platemart.functions.markets import is_sale
 from platemart.functions.numeric import ratio, snap
 from platemart.functions.text import category, label, match_key
@@ -16,7 +17,7 @@ from platemart.operators.deliveries import VERSION, dated, latest_versions
 from platemart.operators.sales import sum_by, with_dimensions
 from platemart.operators.series import in_order
 from platemart.plans.enrichment.segments import segment_label_lookup
-from platemart.plans.filed.figures import company_forecasts, in_years, read_baseline
+from platemart.plans.filed.figures import company_forecasts, read_baseline
 from platemart.settings import DEFAULT_STUDY, Study
 from platemart.sources.incremental import BUCKET, id_bucket
 from platemart.sources.tables import read_table

@@ -10,12 +10,8 @@ from pytest import approx
 
 from platemart.errors import InputError
 from platemart.functions.dates import month_range
-from platemart.plans.forecasts.daily_models import (
-    continue_series,
-    daily_calendar_forecast,
-    daily_forecast_bundle,
-    shared_features,
-)
+from platemart.operators.daily_forecasting import continue_series, shared_features
+from platemart.plans.forecasts.daily_models import daily_calendar_forecast, daily_forecast_bundle, daily_forecast_chart
 from platemart.plans.forecasts.many_series import (
     city_seasonal_ar_forecast,
     company_blend_forecast,
@@ -229,6 +225,23 @@ def test_scenarios_are_scaled_once_and_independent_of_each_other(spark, medium,
     assert alone.multiplier.values == approx(1)
 
 
+def test_a_scenario_moves_the_models_only_if_its_future_is_followed(spark, tmp_path):
+    months = month_range(date(2021, 1, 1), date(2025, 12, 1))
+    rates = dict(zip(months, np.random.default_rng(0).integers(1, 10, len(months)).tolist()))
+    register = [sale(month) for month, rate in rates.items() for _ in range(30 - 2 * rate)]
+    macro = [
+        {"sheet_name": name, "date_txt": str(month), "taux_interet": str(rates.get(month, future_rate))}
+        for name, future_rate in (("optimiste", 1), ("prudent", 9))
+        for month in months + HORIZON
+    ]
+    folder = input_folder(tmp_path, registrations=register, macro_rows=macro)
+    held, followed = (
+        frame(scenario_forecast_runs(spark, folder, follow_indicators=follow)).groupby("scenario").prev_total.mean()
+        for follow in (False, True)
+    )
+    assert held.optimiste == held.prudent and list(followed) == approx([28, 12], abs=2)
+
+
 def test_retraining_counts_corrections_and_ignores_sales_after_the_cut(spark, medium, tmp_path):
     result = frame(retrain_after_upload(spark, medium), "marche", "month_start")
     merged = stated(medium, "annual_upload_merge").query("im_ri == 10")
@@ -272,6 +285,18 @@ def test_daily_bundle_meets_the_accuracy_target_and_publishes_bands(spark, mediu
     assert len(bands) == 12 and (bands.upper95 - bands.predicted).values == approx(1.96 * sigma)
 
 
+def test_forecast_chart_joins_history_and_bands_for_each_scope(spark, small):
+    chart = frame(daily_forecast_chart(spark, small, model="trend"), "marche", "month_start")
+    wide = chart.pivot(index="month_start", columns="marche", values="ventes")
+    assert wide.Tous.values == approx((wide.VP + wide.VU).values)
+    assert list(chart.phase[:96]) == ["history"] * 60 + ["validation"] * 12 + ["test"] * 12 + ["forecast"] * 12
+    assert wide.Tous[:84].sum() == approx(stated(small, "prepare_daily_features").ventes.sum())
+    assert list(chart.upper80.notna()) == list(chart.phase == "forecast")
+    whole, passenger = (chart[chart.marche == scope].dropna() for scope in ("Tous", "VP"))
+    assert passenger.upper95.values == approx(1.2 * passenger.ventes.values)
+    assert ((whole.upper95 - whole.ventes) / (whole.upper80 - whole.ventes)).values == approx(1.96 / 1.28)
+
+
 def test_daily_bundle_sums_predictions_only_over_the_days_it_has_actuals_for(spark, tmp_path):
     days = pd.date_range("2023-11-01", "2024-01-11").date
     result = daily_forecast_bundle(spark, input_folder(tmp_path, registrations=list(map(sale, days))))
@@ -291,7 +316,7 @@ def test_a_daily_model_that_fails_predicts_its_training_mean():
 def test_daily_models_use_only_numeric_features_of_both_tables(spark):
     history = spark.range(1).selectExpr("1 AS annee", "'x' AS mois", "1 AS js_0", "true AS est_vu", "1 AS ventes")
     template = spark.range(1).selectExpr("1 AS annee", "1 AS mois", "1 AS est_vu", "1 AS ventes")
-    assert shared_features(history, template) == ["annee", "est_vu"]
+    assert shared_features(["annee", "mois", "js_0", "est_vu"], history, template) == ["annee", "est_vu"]
 
 
 @pytest.mark.parametrize(

@@ -66,8 +66,8 @@ def test_the_whole_study_resumes_and_its_stages_agree(spark, small, tmp_path, mo
 
     tables = frame(runs.full_study_run(spark, small, str(tmp_path)))
     assert set(tables.stage) == {
-        *("cleaning", "enrichment", "exploration", "features", "readiness", "market_forecast", "daily_forecast"),
-        *("scenarios", "scenario_report", "clusters", "rules"),
+        "cleaning", "enrichment", "exploration", "features", "readiness", "market_forecast", "daily_forecast",
+        "scenarios", "scenario_report", "clusters", "rules",
     }
     for table in tables.itertuples():
         assert table.n_rows == stored_table(tmp_path / table.stage, table.table_name).num_rows
