@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from platemart.functions.text import SPACE
 
 
+def _leading(text: Column | str, pattern: str, followed_by: str = "") -> Column:
+    """The match that starts the cell, else null, which spares the cast the cost of failing."""
+    return F.nullif(F.regexp_extract(text, rf"\A{SPACE}*+({pattern}){followed_by}", 1), F.lit(""))
+
+
 def _whole_cell(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A{SPACE}*+({pattern}){SPACE}*+\z", 1)
+    return _leading(text, pattern, followed_by=rf"{SPACE}*+\z")
 
 
 def parse_number(text: Column | str, decimal_comma: bool = False) -> Column:
@@ -29,4 +34,4 @@ def parse_code(text: Column | str) -> Column:
 
 def parse_date(text: Column | str) -> Column:
     """The valid ``yyyy-MM-dd`` date that starts the cell. A time after it is ignored."""
-    return F.regexp_extract(text, rf"\A{SPACE}*+(?!0000)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})", 1).try_cast("date")
+    return _leading(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}").try_cast("date")

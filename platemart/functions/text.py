@@ -16,6 +16,7 @@ PLACEHOLDERS = ("", "NAN", "NONE", "NULL", "0", "0.0", "UNKNOWN", "VIDE", "(VIDE
 UNKNOWN = "UNKNOWN"
 
 _PLACEHOLDER = rf"\A{SPACE}*+(?i:{'|'.join(map(re.escape, PLACEHOLDERS))}){SPACE}*+\z"
+_INITIALS = {initial for word in (*PLACEHOLDERS, *WHITE_SPACE) for initial in (word[:1], word[:1].lower())}
 
 
 def trimmed(text: Column | str) -> Column:
@@ -39,17 +40,21 @@ def has_text(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(f"[^{SPACE}]"))
 
 
-def is_missing(text: Column | str) -> Column:
-    """True for null and for placeholders in any case or padding."""
-    return F.coalesce(F.regexp_like(text, F.lit(_PLACEHOLDER)), F.lit(True))
+def is_missing(text: str) -> Column:
+    """True where the column ``text`` is null or a placeholder, in any case or padding.
 
+    The first character rules out most values, so few of them reach the pattern.
+    """
+    initials = ", ".join(f"'{initial}'" for initial in sorted(_INITIALS))
+    return F.expr(f"coalesce(left(`{text}`, 1) IN ({initials}) AND `{text}` RLIKE r'{_PLACEHOLDER}', true)")
 
-def label(text: Column | str) -> Column:
+
+def label(text: str) -> Column:
     """Match key of a real value, null for a missing one."""
     return F.when(~is_missing(text), match_key(text))
 
 
-def category(text: Column | str) -> Column:
+def category(text: str) -> Column:
     """Like :func:`label`, but missing values form the category ``UNKNOWN``."""
     return F.coalesce(label(text), F.lit(UNKNOWN))
 

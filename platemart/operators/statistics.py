@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +28,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1") ->
     return cells.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
-def modes(counts: DataFrame, is_valid: Callable[[Column], Column]) -> dict:
-    """Each column's most frequent valid value in :func:`value_counts`; the smallest on a tie.
+def modes(counts: DataFrame, is_valid: Column) -> dict:
+    """Each column's most frequent ``value`` in :func:`value_counts` that meets ``is_valid``; the smallest on a tie.
 
     Columns without a valid value are left out.
     """
-    best = counts.groupBy("column_name").agg(heaviest("value", "n", is_valid(F.col("value"))))
+    best = counts.groupBy("column_name").agg(heaviest("value", "n", is_valid))
     return {name: value for name, value in best.collect() if value is not None}
 
 

@@ -17,7 +17,7 @@ HAND_TYPED = ("cd_typ_cons", "marque", "typ_com", "usage_veh", "ville", "energie
 
 def text_modes(counts: DataFrame) -> dict[str, str]:
     """Each column's most frequent real value in ``counts``. Spellings count apart."""
-    return modes(counts, lambda value: ~is_missing(value))
+    return modes(counts, ~is_missing("value"))
 
 
 def fill_text(rows: DataFrame, typical: dict[str, str]) -> DataFrame:
@@ -38,7 +38,7 @@ def typical_numbers(register: DataFrame) -> dict[str, float]:
     )
     typical, median = concurrently(
         register.sparkSession,
-        lambda: modes(value_counts(codes, ["genre", "cd_ville", "im_ri"], "n_rows"), lambda value: value != 0),
+        lambda: modes(value_counts(codes, ["genre", "cd_ville", "im_ri"], "n_rows"), F.col("value") != 0),
         lambda: exact_quantiles(register.where("puissance != 0"), "puissance", [0.5]),
     )
     return typical | ({"puissance": median[0]} if median else {})

@@ -13,6 +13,7 @@ TEXT_CASES = [
     (text.code_key, {" 12.00 ": "12", "120": "120", "1.05": "1.05", "a.0": "A"}),
     (text.label, {" élan\t": "ÉLAN", "(Vide) ": None, "0.0": None, "0.00": "0.00", "nana": "NANA", " ": None}),
     (text.category, {"suv": "SUV", "nan": "UNKNOWN", None: "UNKNOWN"}),
+    (text.is_missing, {"": True, "\xa0vide": True, "unKnown\n": True, "no ne": False, " velmora": False}),
     (text.identifier, {"Société": "SOCIT", " Cd  Typ ": "CD__TYP", "MARQUE.1": "MARQUE1"}),
     (text.loose_key, {" Sous _segment": "SOUSSEGMENT"}),
     (text.without_remark, {"A (b) c (d) e": "A e", " A (open": "A (open", "(all)": ""}),
