@@ -55,7 +55,7 @@ def _run(options: argparse.Namespace) -> None:
     if options.output and not publishes:
         result = OutputFolder(spark, options.output).write(options.job, result)
     if options.csv:
-        write_csv(result, (OutputFolder(spark, options.output).root / f"{options.job}_csv").path)
+        write_csv(result, OutputFolder(spark, options.output).claim(f"{options.job}_csv").path)
     if options.show:
         result.show(options.show)
 

@@ -93,7 +93,7 @@ def merge_upload(register: DataFrame, feed: DataFrame, output: OutputFolder) ->
         lambda: _set_aside(undated(feed), output),
     )
     initial = register.withColumn("in_register", F.lit(True)).unionByName(delivered.limit(0), allowMissingColumns=True)
-    table = KeyedTable(output.table("registrations"), output.root / "_merge_state", "reg_id")
+    table = KeyedTable(output.claim_table("registrations"), output.root / "_merge_state", "reg_id")
     table.upsert(delivered, lambda versions: latest_versions(versions, in_register=F.bool_or("in_register")), initial)
 
     change_kind = "CASE WHEN delivery_id IS NULL THEN 'kept' WHEN in_register THEN 'updated' ELSE 'inserted' END"

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from platemart.functions.dates import in_years
 from platemart.functions.formats import compact_text
 from platemart.functions.numeric import percent
-from platemart.functions.text import label, match_key
+from platemart.functions.text import label
 from platemart.operators.lookups import Lookup
 from platemart.operators.picking import heaviest
 from platemart.operators.ranking import ranked_shares
-from platemart.operators.sales import count_by, sales, sum_where
+from platemart.operators.sales import CODE, count_by, sales, sum_by, sum_where
 from platemart.plans.enrichment.brands import continents, with_continent
-from platemart.plans.enrichment.segments import segment_label_lookup
+from platemart.plans.enrichment.segments import with_segment_labels
 from platemart.settings import DEFAULT_STUDY, EVERYTHING, MARKETS, Study
 from platemart.sources.literals import literal_table
-from platemart.sources.tables import read_table
+from platemart.sources.tables import read_table, read_tables
 
 CONTINENTS = ("AFRIQUE", "AMÉRIQUE", "ASIE", "EUROPE")
 BREAKDOWNS = ("marche", "marque", "ville", "energie", "continent", "segment")
@@ -99,11 +99,13 @@ def selection_breakdown(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (), market: str = EVERYTHING, continent: str = EVERYTHING
 ) -> DataFrame:
     """Rank the markets, brands, cities, energies, continents and segments of any selection of the sales."""
-    origins = Lookup(continents(read_table(spark, data_dir, "brand_origins")), "marque")
-    segments = segment_label_lookup(read_table(spark, data_dir, "type_codes"))
-    sold = origins.attach(sales(read_table(spark, data_dir, "registrations")), label("marque"))
-    selected = segments.attach(select_sales(sold, years, market, continent), match_key("cd_typ_cons"))
-    cells = selected.unpivot([], BREAKDOWNS, "dimension", "label")
-    return ranked_shares(count_by(cells, "dimension", labels=["label"]), "label", ["dimension"]).select(
-        "dimension", "rank_no", "label", "ventes", "share_pct"
-    )
+    register, origins, type_codes = read_tables(spark, data_dir, "registrations", "brand_origins", "type_codes")
+    sold = Lookup(continents(origins), "marque").attach(sales(register), label("marque"))
+    # Segments are counted by type code and named afterwards, so the large lookup never meets single rows.
+    selected = select_sales(sold, years, market, continent).withColumnRenamed(CODE, "segment")
+    counts = count_by(selected.unpivot([], BREAKDOWNS, "dimension", "label"), "dimension", labels=["label"])
+    is_code = F.col("dimension") == "segment"
+    segmented = with_segment_labels(counts.withColumn(CODE, F.when(is_code, F.col("label"))), type_codes)
+    name = F.when(is_code, label("segment")).otherwise(F.col("label")).alias("label")
+    ranked = ranked_shares(sum_by(segmented, "dimension", name), "label", ["dimension"])
+    return ranked.select("dimension", "rank_no", "label", "ventes", "share_pct")

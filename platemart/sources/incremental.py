@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platemart.errors import InputError
 from platemart.sources.location import Location
 from platemart.sources.outputs import replace_table
 
@@ -97,15 +96,12 @@ class KeyedTable:
         ``resolve`` reduces the stored and the incoming row of each id to one. ``initial`` is what the table holds
         before its first upsert.
         """
-        if self.folder.exists() and not self._created.exists():
-            raise InputError(f"{self.folder.path} holds a table that this job did not create; choose another folder")
         bucket = id_bucket(self.state, incoming if initial is None else initial, self.id_column)
         incoming = incoming.withColumn(BUCKET, bucket)
-        if not self._created.read_text():
-            self._created.write_text("")
+        if not self._created.exists():
             rows = incoming if initial is None else self._merged(initial.withColumn(BUCKET, bucket), incoming, resolve)
             replace_table(self._gathered(rows), self.folder.path, [BUCKET])
-            self._created.write_text("written in full")
+            self._created.write_text("")
             return
         touched = in_partitions_of(self.read(incoming.schema), incoming, BUCKET)
         replace_table(self._gathered(self._merged(touched, incoming, resolve)), (self.state / "rewrite").path)

@@ -27,18 +27,32 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 class OutputFolder:
     """Tables are laid out like the input tables, so one job's output folder can be the next job's input.
 
-    Without a path the job publishes to a new folder inside the shared work folder.
+    A rerun replaces what the library itself published here and nothing else. Without a path the job publishes to a
+    new folder inside the shared work folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None, is_fresh: bool = False) -> None:
         self.spark = spark
         self.root = Location(spark, path or fresh_folder(spark))
+        self._is_fresh = is_fresh or not path
 
     def subfolder(self, name: str) -> "OutputFolder":
-        return OutputFolder(self.spark, (self.root / name).path)
+        return OutputFolder(self.spark, (self.root / name).path, self._is_fresh)
+
+    def claim(self, entry: str) -> Location:
+        """The file or folder ``entry``, for writing. Stops if something of that name came from elsewhere."""
+        target, mark = self.root / entry, self.root / f"_published/{entry}"
+        if not self._is_fresh and not mark.exists():
+            if target.exists():
+                raise InputError(f"{target.path} was not published by platemart; choose another output folder")
+            mark.write_text("")
+        return target
+
+    def claim_table(self, name: str) -> Location:
+        return self.claim(f"{name}.parquet")
 
     def table(self, name: str) -> Location:
-        return Location(self.spark, table_path(self.root.path, name))
+        return self.root / f"{name}.parquet"
 
     def table_names(self) -> list[str]:
         return [
@@ -47,7 +61,7 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a table in place of its earlier version and return it as stored."""
-        return replace_table(rows, self.table(name).path, partition_by)
+        return replace_table(rows, self.claim_table(name).path, partition_by)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish several tables side by side."""
@@ -68,7 +82,7 @@ class OutputFolder:
         """Log a job's figures and keep them beside its tables as ``<name>.json``."""
         text = json.dumps(figures, ensure_ascii=False, default=str)
         log.info("%s: %s", name, text)
-        (self.root / f"{name}.json").write_text(text + "\n")
+        self.claim(f"{name}.json").write_text(text + "\n")
 
 
 class Stages:

@@ -27,8 +27,8 @@ def stream_register_upsert(
 ) -> DataFrame:
     """Keep the latest version of every delivered registration in a stored table; undated rows are set aside."""
     job = StreamJob(spark, "current_registrations", data_dir, output_dir, files_per_batch)
-    table = KeyedTable(job.output.table(job.name), job.state, "reg_id")
-    set_aside = BatchLog(job.output.table("undated_arrivals"))
+    table = KeyedTable(job.output.claim_table(job.name), job.state, "reg_id")
+    set_aside = BatchLog(job.output.claim_table("undated_arrivals"))
     deliveries = job.log("deliveries", BUCKET)
 
     def count_versions(accepted: DataFrame, batch_id: int) -> DataFrame:

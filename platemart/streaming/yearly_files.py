@@ -38,8 +38,8 @@ def stream_yearly_file_intake(
     in the stored years that the batch touches.
     """
     job = StreamJob(spark, "intake_months", data_dir, output_dir, files_per_batch)
-    cleaned = BatchLog(job.output.table("cleaned_arrivals"), "annee")
-    skipped = BatchLog(job.output.table("skipped_arrivals"))
+    cleaned = BatchLog(job.output.claim_table("cleaned_arrivals"), "annee")
+    skipped = BatchLog(job.output.claim_table("skipped_arrivals"))
 
     def store_unseen(batch: DataFrame, layouts: DataFrame, batch_id: int) -> DataFrame:
         digest = row_digest(*FIELDS).alias("digest")

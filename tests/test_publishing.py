@@ -185,8 +185,8 @@ def test_a_selection_counts_only_its_years_market_and_continent(spark, small):
 
 
 def test_example_scenarios_can_be_added_in_place_twice(spark, small, tmp_path):
-    folder = input_folder(tmp_path, like=small)
-    example_scenario_sheets(spark, folder, folder)
+    folder = str(tmp_path)
+    example_scenario_sheets(spark, small, folder)
     once = stored_table(folder, "macro_rows").sort_by("entry_id")
     assert_as_stated(example_scenario_sheets(spark, folder, folder), small, "example_scenario_sheets")
     assert stored_table(folder, "macro_rows").sort_by("entry_id") == once
@@ -222,11 +222,14 @@ def test_uploads_merge_in_any_order_and_survive_a_stop_while_copying(spark, awkw
     assert report(output, "merge") == {"inserted": kinds["inserted"], "updated": kinds["updated"], "undated": undated}
 
 
-def test_a_merge_never_overwrites_the_register_it_reads(spark, small, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "table"), [(annual_upload_merge, "registrations"), (example_scenario_sheets, "macro_rows")]
+)
+def test_a_table_that_came_from_elsewhere_is_never_replaced(spark, small, tmp_path, job, table):
     folder = input_folder(tmp_path, like=small)
-    with pytest.raises(InputError, match="did not create"):
-        annual_upload_merge(spark, folder, folder)
-    assert stored_table(folder, "registrations") == stored_table(small, "registrations")
+    with pytest.raises(InputError, match="was not published by platemart"):
+        job(spark, folder, folder)
+    assert stored_table(folder, table) == stored_table(small, table)
 
 
 def test_any_text_survives_the_csv_export(spark, tmp_path):
