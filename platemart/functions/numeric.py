@@ -19,7 +19,8 @@ def operand(value: Column | str) -> Column:
 
 def snap(value: Column | str) -> Column:
     """``value``, with floating-point residue turned into an exact 0."""
-    value = operand(value)
+    if isinstance(value, str):
+        return F.expr(f"IF(abs({value}) < {NEGLIGIBLE}, 0D, {value})")
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 

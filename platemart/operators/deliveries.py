@@ -1,6 +1,6 @@
 """Versions of a registration in the delivery feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from platemart.operators.picking import last_per_key
 
@@ -18,9 +18,9 @@ def undated(feed: DataFrame) -> DataFrame:
     return feed.where("datv IS NULL").distinct()
 
 
-def latest_versions(deliveries: DataFrame, **totals: Column) -> DataFrame:
-    """The newest version of each registration, with the aggregates ``totals`` over all its versions."""
-    return last_per_key(deliveries, ["reg_id"], VERSION, **totals)
+def latest_versions(deliveries: DataFrame) -> DataFrame:
+    """The newest version of each registration."""
+    return last_per_key(deliveries, ["reg_id"], VERSION)
 
 
 def current_rows(feed: DataFrame, *columns: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_ordinal, month_range
+from platemart.functions.numeric import NEGLIGIBLE
 from platemart.operators.linear_models import seasonal_ar, trend_and_seasons
 from platemart.operators.periods import ramadan_days
 from platemart.operators.series import monthly_array
@@ -65,7 +66,7 @@ def _backtest_and_future(model: Callable, history: np.ndarray, regressors: np.nd
         if len(history) == 1:
             return np.full((1, len(regressors) - n_train), np.nan)
         return np.vstack([_backtest_and_future(model, one[None], regressors, n_train) for one in history])
-    return np.where(np.isfinite(paths), np.maximum(paths, 0.0), np.nan)
+    return np.where(np.isfinite(paths), np.where(paths < NEGLIGIBLE, 0.0, paths), np.nan)
 
 
 def _model_column(model: Callable, calendar: np.ndarray, n_train: int, with_indicators: bool) -> Column:

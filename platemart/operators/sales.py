@@ -40,17 +40,18 @@ def having_label(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(~is_missing(column))
 
 
-def count_by(rows: DataFrame, *keys: str, labels: Sequence[str] = ()) -> DataFrame:
-    """Count rows as ``ventes`` per ``keys`` and per label of the hand-typed columns ``labels``.
+def tally(rows: DataFrame, *keys: str, labels: Sequence[str]) -> DataFrame:
+    """Partial counts (``ventes``) by ``keys`` and by the labels of hand-typed columns, for a step that sums them.
 
-    Spellings are counted first, so text is cleaned once per spelling instead of once per row. Type codes are so
-    many that a second shuffle would cost more than it saves, and are cleaned at once.
+    Spellings are counted first, so text is cleaned once per spelling instead of once per row. Each spelling keeps a
+    row of its own.
     """
-    cleaned = [label(name).alias(name) for name in labels]
-    count = F.expr("count(*) AS ventes")
-    if not labels or CODE in labels:
-        return rows.groupBy(*cleaned, *keys).agg(count)
-    return sum_by(rows.groupBy(*labels, *keys).agg(count), *cleaned, *keys)
+    return count_by(rows, *labels, *keys).withColumns({name: label(name) for name in labels})
+
+
+def count_by(rows: DataFrame, *keys: str, labels: Sequence[str] = ()) -> DataFrame:
+    """One row, with its count as ``ventes``, per ``keys`` and per label of the hand-typed columns ``labels``."""
+    return rows.groupBy(*(label(name).alias(name) for name in labels), *keys).agg(F.expr("count(*) AS ventes"))
 
 
 def sum_by(counts: DataFrame, *keys: Column | str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import calendar_columns
-from platemart.operators.lookups import Lookup
-from platemart.operators.periods import PERIOD_FLAGS, special_days, with_period_flags
+from platemart.operators.periods import with_period_flags
 from platemart.settings import MARKETS
 from platemart.sources.tables import read_table
 
@@ -43,6 +42,6 @@ def market_calendar(periods: DataFrame, first_year: int, last_year: int) -> Data
 
 def registration_period_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every registration that falls in Ramadan, on a public holiday or at a weekend."""
-    days = Lookup(special_days(read_table(spark, data_dir, "calendar_periods")), "jour")
-    flagged = days.attach(read_table(spark, data_dir, "registrations").select("reg_id", "datv"), F.col("datv"))
-    return flagged.fillna(0, list(PERIOD_FLAGS.values())).withColumns(calendar_columns("datv", ["est_weekend"]))
+    days = read_table(spark, data_dir, "registrations").selectExpr("reg_id", "datv", "datv AS jour")
+    flagged = with_period_flags(days, read_table(spark, data_dir, "calendar_periods"))
+    return flagged.drop("jour").withColumns(calendar_columns("datv", ["est_weekend"]))

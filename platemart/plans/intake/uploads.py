@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platemart.errors import InputError
 from platemart.functions.markets import market_of
 from platemart.operators.checks import require_columns
-from platemart.operators.deliveries import current_rows, latest_versions, undated
+from platemart.operators.deliveries import VERSION, current_rows, undated
 from platemart.operators.sheets import SHEET, sheet_headers
 from platemart.plans.intake.yearly_files import yearly_rows
 from platemart.session import concurrently
@@ -93,8 +93,10 @@ def merge_upload(register: DataFrame, feed: DataFrame, output: OutputFolder) ->
         lambda: _set_aside(undated(feed), output),
     )
     initial = register.withColumn("in_register", F.lit(True)).unionByName(delivered.limit(0), allowMissingColumns=True)
-    table = KeyedTable(output.claim_table("registrations"), output.root / "_merge_state", "reg_id")
-    table.upsert(delivered, lambda versions: latest_versions(versions, in_register=F.bool_or("in_register")), initial)
+    table = KeyedTable(
+        output.claim_table("registrations"), output.root / "_merge_state", "reg_id", VERSION, "in_register"
+    )
+    table.upsert(delivered, initial)
 
     change_kind = "CASE WHEN delivery_id IS NULL THEN 'kept' WHEN in_register THEN 'updated' ELSE 'inserted' END"
     merged = table.read(delivered.schema).withColumn("change_kind", F.expr(change_kind))

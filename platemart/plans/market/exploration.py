@@ -91,7 +91,7 @@ def _publish_study(
 ) -> DataFrame:
     """Write the study's tables from the cube and from new-vehicle counts by segment, continent and group."""
     new = cube.where(is_new())
-    brand_months = sum_by(new, label("marque").alias("marque"), "month_start")
+    brand_months = new.withColumn("marque", label("marque"))
     monthly = sum_by(new, "month_start")
     tables = output.write_all(
         new_vs_used=new_vs_used(cube),

@@ -9,7 +9,7 @@ from platemart.functions.markets import is_new
 from platemart.functions.numeric import percent, percent_change
 from platemart.functions.text import match_key, without_remark
 from platemart.operators.ranking import fold_into_slices, leaders, with_share
-from platemart.operators.sales import count_by, having_label, new_vehicles, sales, sum_by, sum_where
+from platemart.operators.sales import count_by, having_label, new_vehicles, sales, sum_by, sum_where, tally
 from platemart.plans.enrichment.brands import specific_groups, with_continent, with_fallback_group
 from platemart.plans.enrichment.segments import LEVELS, with_segment_labels
 from platemart.settings import DEFAULT_STUDY, Study
@@ -21,7 +21,7 @@ from platemart.sources.workspace import materialize
 def top_brands_and_cities(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Rank the leading brands and cities, with the running share that shows how concentrated the market is."""
     cells = sales(read_table(spark, data_dir, "registrations")).unpivot([], ["marque", "ville"], "dimension", "label")
-    ranked = leaders(count_by(cells, "dimension", labels=["label"]), "label", top, within=["dimension"])
+    ranked = leaders(tally(cells, "dimension", labels=["label"]), "label", top, within=["dimension"])
     cumulative = F.sum("share_pct").over(Window.partitionBy("dimension").orderBy("rank_no"))
     return ranked.select("dimension", "rank_no", "label", "ventes", "share_pct", cumulative.alias("cumulative_pct"))
 
@@ -67,7 +67,7 @@ def shares_by_continent(counts: DataFrame) -> DataFrame:
 
 def continent_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share new vehicles out by their brand's continent, and say how many the lookup places at all."""
-    brands = count_by(new_vehicles(read_table(spark, data_dir, "registrations")), labels=["marque"])
+    brands = tally(new_vehicles(read_table(spark, data_dir, "registrations")), labels=["marque"])
     return shares_by_continent(with_continent(brands, read_table(spark, data_dir, "brand_origins")))
 
 
@@ -76,7 +76,7 @@ def first_half_cities(register: DataFrame, study: Study, keys: Sequence[str] = (
     halves = " OR ".join(
         f"datv BETWEEN DATE'{year}-01-01' AND DATE'{year}-06-30'" for year in (study.validation_year, study.test_year)
     )
-    counts = count_by(having_label(sales(register.where(halves)), "ville"), *keys, "annee", labels=["ville"])
+    counts = tally(having_label(sales(register.where(halves)), "ville"), *keys, "annee", labels=["ville"])
     cities = counts.groupBy(*keys, "ville").agg(
         sum_where(f"annee = {study.test_year}").alias("current"),
         sum_where(f"annee = {study.validation_year}").alias("previous"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_start
 from platemart.functions.numeric import percent, percent_change, ratio, snap
-from platemart.operators.sales import count_by, new_vehicles, sales, sum_by, sum_where, sums_per_calendar_month
+from platemart.operators.sales import count_by, new_vehicles, sales, sum_by, sum_where, sums_per_calendar_month, tally
 from platemart.operators.series import every_month, in_order, with_outlier_flag
 from platemart.settings import DEFAULT_STUDY, EVERYTHING, NEW, USED, Study
 from platemart.sources.tables import read_table
@@ -83,12 +83,12 @@ def seasonality(counts: DataFrame) -> DataFrame:
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the strong and weak calendar months of the market and of each brand."""
     vehicles = new_vehicles(read_table(spark, data_dir, "registrations"))
-    return seasonality(count_by(vehicles, "month_start", labels=["marque"]))
+    return seasonality(tally(vehicles, "month_start", labels=["marque"]))
 
 
 def energy_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the monthly shift of sales between petrol, diesel, hybrid and electric vehicles."""
-    counts = count_by(sales(read_table(spark, data_dir, "registrations")), "month_start", labels=["energie"])
+    counts = tally(sales(read_table(spark, data_dir, "registrations")), "month_start", labels=["energie"])
     known = ", ".join(f"'{fuel}'" for fuel in FUELS.values())
     return counts.groupBy("month_start").agg(
         *(sum_where(f"energie = '{fuel}'").alias(name) for name, fuel in FUELS.items()),
@@ -99,17 +99,23 @@ def energy_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def focus_brands_by_month(counts: DataFrame, study: Study) -> DataFrame:
-    """Volume and share of each focus brand, from counts with one row per brand label and month."""
-    shared = counts.withColumn("total", F.sum("ventes").over(Window.partitionBy("month_start")))
-    return shared.where(F.col("marque").isin(*study.focus_brands)).select(
-        "marque", "month_start", "ventes", "total", ratio("ventes", "total").alias("share")
+    """Volume and share of each focus brand in the months it sold, from counts by brand label and month."""
+    per_brand = (
+        part for brand in set(study.focus_brands) for part in (F.lit(brand), sum_where(F.col("marque") == brand))
+    )
+    return (
+        counts.groupBy("month_start")
+        .agg(F.create_map(*per_brand).alias("brands"), F.sum("ventes").alias("total"))
+        .selectExpr("month_start", "total", "explode(brands) AS (marque, ventes)")
+        .where("ventes > 0")
+        .select("marque", "month_start", "ventes", "total", ratio("ventes", "total").alias("share"))
     )
 
 
 def focus_brand_monthly(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Follow each focus brand's monthly volume and its share of all new vehicles."""
     vehicles = new_vehicles(read_table(spark, data_dir, "registrations"))
-    return focus_brands_by_month(count_by(vehicles, "month_start", labels=["marque"]), study)
+    return focus_brands_by_month(tally(vehicles, "month_start", labels=["marque"]), study)
 
 
 def _market_and_company_months(register: DataFrame) -> DataFrame:

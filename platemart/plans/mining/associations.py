@@ -16,7 +16,7 @@ from platemart.operators.rules import (
     lift_above,
     strongest,
 )
-from platemart.operators.sales import count_by, sales
+from platemart.operators.sales import sales, tally
 from platemart.plans.daily.calendar import with_calendar
 from platemart.plans.daily.modelling_tables import with_sales_level
 from platemart.plans.daily.series import market_features
@@ -58,7 +58,7 @@ def _sale_sets(spark: SparkSession, folder: str, kinds: Sequence[str], min_suppo
     if unknown:
         raise ValueError(f"unknown item kinds {sorted(unknown)}; choose from {', '.join(SALE_ITEMS)}")
     sold = sales(read_table(spark, folder, "registrations")).withColumn("mois", F.month("datv"))
-    counts = count_by(sold, "marche", "mois", labels=["marque", "energie"])
+    counts = tally(sold, "marche", "mois", labels=["marque", "energie"])
     baskets = with_continent(counts, read_table(spark, folder, "brand_origins"))
     return frequent_sets(baskets, {kind: SALE_ITEMS[kind] for kind in kinds}, min_support, weight="ventes")
 

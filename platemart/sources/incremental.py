@@ -1,6 +1,6 @@
 """Plain Parquet tables that change batch by batch and survive a stop at any point. Each has one writer."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,16 +71,19 @@ class BatchLog:
 
 
 class KeyedTable:
-    """A table with one row per id, partitioned by id range. An upsert rewrites only the partitions it touches.
+    """The newest version of each id, partitioned by id range. An upsert rewrites only the partitions it touches.
 
     The new partitions are first written aside and then copied in. If a run stops while copying, the next access
-    repeats the copy.
+    repeats the copy. ``version`` orders the versions of an id, and the ``peak`` column keeps its highest value over
+    all of them, so upserts can be repeated and reordered.
     """
 
-    def __init__(self, folder: Location, state: Location, id_column: str) -> None:
+    def __init__(self, folder: Location, state: Location, id_column: str, version: Sequence[str], peak: str) -> None:
         self.folder = folder
         self.state = state
         self.id_column = id_column
+        self.version = version
+        self.peak = peak
         self._created = state / "created"
         self._pending = state / "pending"
 
@@ -88,30 +91,33 @@ class KeyedTable:
         self._copy_in()
         return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
 
-    def upsert(
-        self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None
-    ) -> None:
-        """Merge ``incoming``, which has one row per id, into the table.
-
-        ``resolve`` reduces the stored and the incoming row of each id to one. ``initial`` is what the table holds
-        before its first upsert.
-        """
+    def upsert(self, incoming: DataFrame, initial: DataFrame | None = None) -> None:
+        """Merge ``incoming``, which has one row per id. ``initial`` is what the table holds before its first upsert."""
         bucket = id_bucket(self.state, incoming if initial is None else initial, self.id_column)
         incoming = incoming.withColumn(BUCKET, bucket)
         if not self._created.exists():
-            rows = incoming if initial is None else self._merged(initial.withColumn(BUCKET, bucket), incoming, resolve)
+            rows = incoming if initial is None else self._merged(initial.withColumn(BUCKET, bucket), incoming)
             replace_table(self._gathered(rows), self.folder.path, [BUCKET])
             self._created.write_text("")
             return
         touched = in_partitions_of(self.read(incoming.schema), incoming, BUCKET)
-        replace_table(self._gathered(self._merged(touched, incoming, resolve)), (self.state / "rewrite").path)
+        replace_table(self._gathered(self._merged(touched, incoming)), (self.state / "rewrite").path)
         self._pending.write_text("copy the rewritten partitions in")
         self._copy_in()
 
-    def _merged(self, stored: DataFrame, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        ids = incoming.select(self.id_column)
-        contested = stored.join(ids, self.id_column, "left_semi").unionByName(incoming)
-        return stored.join(ids, self.id_column, "left_anti").unionByName(resolve(contested))
+    def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Reads the stored rows once, and their ids once more to tell which incoming ids are new."""
+        key = self.id_column
+        offered, held = (", ".join(f"{prefix}{name}" for name in self.version) for prefix in ("offer.", ""))
+        choices = {name: f"IF(is_newer, offer.{name}, {name})" for name in incoming.columns}
+        choices[self.peak] = f"greatest(offer.{self.peak}, {self.peak})"
+        updated = (
+            stored.join(incoming.selectExpr(key, "struct(*) AS offer"), key, "left")
+            .withColumn("is_newer", F.expr(f"struct({offered}) > struct({held})"))
+            .selectExpr(*(f"{choice} AS {name}" for name, choice in choices.items()))
+        )
+        present = stored.select(key).join(incoming.select(key), key, "left_semi")
+        return updated.unionByName(incoming.join(present, key, "left_anti"))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """A few writers, and so a few files, per partition. The rebalance splits a partition that is overfull."""

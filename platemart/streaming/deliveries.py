@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_start, utc_day
 from platemart.functions.markets import names_market
-from platemart.operators.deliveries import dated, latest_versions, undated
+from platemart.operators.deliveries import VERSION, dated, latest_versions, undated
 from platemart.plans.intake.uploads import SHOWN_FIELDS
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
@@ -27,7 +27,7 @@ def stream_register_upsert(
 ) -> DataFrame:
     """Keep the latest version of every delivered registration in a stored table; undated rows are set aside."""
     job = StreamJob(spark, "current_registrations", data_dir, output_dir, files_per_batch)
-    table = KeyedTable(job.output.claim_table(job.name), job.state, "reg_id")
+    table = KeyedTable(job.output.claim_table(job.name), job.state, "reg_id", VERSION, peak="n_versions")
     set_aside = BatchLog(job.output.claim_table("undated_arrivals"))
     deliveries = job.log("deliveries", BUCKET)
 
@@ -43,7 +43,7 @@ def stream_register_upsert(
             spark, lambda: count_versions(accepted, batch_id), lambda: set_aside.record(batch_id, undated(batch))
         )
         incoming = materialize(latest_versions(accepted).join(counts, "reg_id"))
-        table.upsert(incoming, lambda versions: latest_versions(versions, n_versions=F.max("n_versions")))
+        table.upsert(incoming)
 
     feed = job.source("registration_feed")
     job.run(feed, take_in)
