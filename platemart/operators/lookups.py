@@ -42,6 +42,12 @@ def join_on_calendar(rows: DataFrame, periods: DataFrame, time: str) -> DataFram
     return rows.join(F.broadcast(periods), time, "left")
 
 
+def in_id_range(batch: DataFrame, id_column: str) -> Column:
+    """True for ids between the lowest and highest of ``batch``. Other rows cannot match it and need no shuffle."""
+    lowest, highest = batch.select(F.min(id_column), F.max(id_column)).first()
+    return F.lit(False) if lowest is None else F.col(id_column).between(lowest, highest)
+
+
 class Lookup:
     """A table with one row per key, computed once and measured.
 

@@ -76,9 +76,7 @@ def publish_transactions(register: DataFrame, daily: DataFrame, output: OutputFo
 
 def publish_template(periods: DataFrame, output: OutputFolder, study: Study) -> DataFrame:
     """Write ``daily_future``: the forecast year in the layout of the daily table, with empty measures."""
-    empty = {name: F.expr("double(NULL)") for name in (*MEASURES, *SCALED_COLUMNS)} | {
-        "split_name": F.expr("string(NULL)")
-    }
+    empty = dict.fromkeys((*MEASURES, *SCALED_COLUMNS), F.expr("double(NULL)")) | {"split_name": F.expr("string(NULL)")}
     template = market_calendar(periods, study.forecast_year, study.forecast_year).withColumns(empty)
     output.report("daily_future", empty_columns=[name for name in DAILY_COLUMNS if name in empty])
     return output.write("daily_future", template.select(*DAILY_COLUMNS))

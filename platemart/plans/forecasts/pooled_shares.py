@@ -35,9 +35,8 @@ def type_code_share_backtest(spark: SparkSession, data_dir: str, study: Study =
             f"array({', '.join(SHARE_FEATURES)}) AS features",
         )
     ).withColumn("features", array_to_vector("features"))
-    training, test = rows.where(F.col("month_start") < study.test_start), rows.where(
-        F.col("month_start") >= study.test_start
-    )
+    held_out = F.col("month_start") >= study.test_start
+    training, test = rows.where(~held_out), rows.where(held_out)
 
     if training.isEmpty():
         scored = test.withColumn("prediction", F.lit(0.0))

@@ -7,6 +7,7 @@ from platemart.errors import InputError
 from platemart.functions.markets import market_of
 from platemart.operators.checks import require_columns
 from platemart.operators.deliveries import VERSION, current_rows, undated
+from platemart.operators.lookups import in_id_range
 from platemart.operators.sheets import SHEET, sheet_headers
 from platemart.plans.intake.yearly_files import yearly_rows
 from platemart.session import concurrently
@@ -52,7 +53,8 @@ def accept_upload(spark: SparkSession, data_dir: str, output: OutputFolder) -> D
 def feed_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count a delivery's repeats, undated rows and invalid codes, and say whether it is usable at all."""
     feed = read_table(spark, data_dir, "registration_feed").withColumn("marche", market_of("march"))
-    known = read_table(spark, data_dir, "registrations").join(feed.select("reg_id").distinct(), "reg_id", "left_semi")
+    candidates = read_table(spark, data_dir, "registrations").where(in_id_range(feed, "reg_id"))
+    known = candidates.join(feed.select("reg_id").distinct(), "reg_id", "left_semi")
     counts = feed.selectExpr(
         "count(*) AS n_rows",
         "count_if(datv IS NULL) AS n_undated",

@@ -62,7 +62,7 @@ def cluster_codes(register: DataFrame, k_min: int = K_MIN, k_max: int = K_MAX) -
         raise ValueError(f"the range of k must start at 2 or more and not be empty: {k_min} to {k_max}")
     points, months = code_points(register)
     n_codes, n_different = point_counts(points)
-    fits = fit_kmeans(points, range(k_min, min(k_max, n_codes - 1, n_different) + 1), n_codes)
+    fits = fit_kmeans(points, CODE, range(k_min, min(k_max, n_codes - 1, n_different) + 1), n_codes)
     if not fits:
         return _equal_profiles(points, months)
 

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 # Results depend on none of these; they only save time and storage.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,15 +21,27 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Under ``spark-submit``, leave ``master`` unset."""
-    builder = SparkSession.builder.appName("platemart").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def is_single_machine(spark: SparkSession) -> bool:
+    """True if all tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide step should have: the configured shuffle width, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a wide step should have: the shuffle width, and at least one per core.
+
+    Spark's default width is meant for a cluster and is ignored on a single machine.
+    """
+    width = spark.conf.get(SHUFFLE_WIDTH, "1") if is_single_machine(spark) else spark.conf.get(SHUFFLE_WIDTH)
+    return max(int(width), spark.sparkContext.defaultParallelism)
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the recommended settings. Under ``spark-submit``, leave ``master`` unset."""
+    builder = SparkSession.builder.appName("platemart").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark) and not spark.conf.get(SHUFFLE_WIDTH, None):
+        spark.conf.set(SHUFFLE_WIDTH, task_count(spark))
+    return spark
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

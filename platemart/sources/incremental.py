@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platemart.operators.lookups import in_id_range
 from platemart.sources.location import Location
 from platemart.sources.outputs import replace_table
 
@@ -108,16 +109,18 @@ class KeyedTable:
     def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """Reads the stored rows once, and their ids once more to tell which incoming ids are new."""
         key = self.id_column
+        in_range = in_id_range(incoming, key)
+        contested = stored.where(in_range)
         offered, held = (", ".join(f"{prefix}{name}" for name in self.version) for prefix in ("offer.", ""))
         choices = {name: f"IF(is_newer, offer.{name}, {name})" for name in incoming.columns}
         choices[self.peak] = f"greatest(offer.{self.peak}, {self.peak})"
         updated = (
-            stored.join(incoming.selectExpr(key, "struct(*) AS offer"), key, "left")
+            contested.join(incoming.selectExpr(key, "struct(*) AS offer"), key, "left")
             .withColumn("is_newer", F.expr(f"struct({offered}) > struct({held})"))
             .selectExpr(*(f"{choice} AS {name}" for name, choice in choices.items()))
         )
-        present = stored.select(key).join(incoming.select(key), key, "left_semi")
-        return updated.unionByName(incoming.join(present, key, "left_anti"))
+        present = contested.select(key).join(incoming.select(key), key, "left_semi")
+        return updated.unionByName(incoming.join(present, key, "left_anti")).unionByName(stored.where(~in_range))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """A few writers, and so a few files, per partition. The rebalance splits a partition that is overfull."""

@@ -7,6 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemart.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         checkpoints = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_single_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = _process_folder().name
         if not checkpoints:

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from platemart.catalog import all_jobs
 from platemart.errors import InputError
 from platemart.operators.lookups import BROADCAST_SETTING
 from platemart.plans.daily.modelling_tables import (
@@ -240,6 +241,27 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
     assert_as_stated(yearly_csv_export(spark, folder), folder, "yearly_csv_export")
 
 
+@pytest.mark.parametrize("name", ["daily_gap_fill", "segment_two_pass_lookup", "registration_rules"])
+def test_a_result_survives_the_loss_of_everything_an_executor_held(spark, awkward, name):
+    result = all_jobs()[name](spark, awkward)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert context.getPersistentRDDs().isEmpty()
+    assert_as_stated(result, awkward, name)
+
+
+def test_without_an_output_folder_a_job_publishes_inside_the_shared_one(spark, small, tmp_path, setting):
+    shared_folder(spark)
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    try:
+        future_daily_template(spark, small)
+    finally:
+        spark.conf.unset(SHARED_FOLDER_SETTING)
+    assert len(list(tmp_path.glob("*/daily_future.parquet"))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

@@ -65,3 +65,7 @@ def test_grids_need_no_cross_join_and_unfolded_series_are_not_broadcast(plan, na
 
 def test_rankings_are_cut_before_they_are_shuffled(plan):
     assert re.search(r"row_number\(\), 16, Partial", plan("top_brands_and_cities"))
+
+
+def test_only_the_delivered_id_range_of_the_register_is_searched(plan):
+    assert "GreaterThanOrEqual(reg_id," in plan("feed_domain_checks")
