@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """The input cannot be processed. The message says what is wrong with it."""
+
+
+class NotEnoughData(InputError):
+    """The input is sound but lacks what this one analysis needs. A study goes on without that analysis."""

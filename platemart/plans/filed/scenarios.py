@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platemart.errors import InputError
+from platemart.errors import NotEnoughData
 from platemart.functions.dates import in_years
 from platemart.functions.formats import percent_text
 from platemart.functions.numeric import percent, snap
@@ -68,7 +68,7 @@ def publish_scenario_report(forecasts: DataFrame, output: OutputFolder) -> DataF
     """Write summary, monthly table and text lines from a ``forecast`` per company, scenario and month."""
     months = materialize(on_common_months(forecasts))
     if months.isEmpty():
-        raise InputError("there is no scenario forecast to report on")
+        raise NotEnoughData("there is no scenario forecast to report on")
     totals = half_year_totals(months)
     summary, _, _ = concurrently(
         output.spark,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platemart.functions.dates import month_number, month_ordinal
 from platemart.functions.numeric import snap
 from platemart.operators.lookups import join_on_calendar
-from platemart.operators.periods import with_ramadan_days
+from platemart.operators.periods import ramadan_days
 from platemart.operators.sales import CODE, count_by, having_label, sales
 from platemart.operators.series import every_month, monthly_array, time_span
 from platemart.operators.share_features import SHARE_FEATURES, SHARE_WINDOWS, month_context, with_share_features
@@ -84,9 +84,11 @@ def next_month_share_features(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = F.zip_with(monthly_array(months), F.lit(totals), lambda own, total: own / F.greatest(total, F.lit(1)))
     codes = counts.where(F.isnotnull(CODE)).groupBy(CODE).agg(shares.alias("shares"))
     widths = {width: max(1, min(width, len(months))) for width in SHARE_WINDOWS}
-    features = codes.select(
+    next_month = F.add_months(F.lit(max(months, default=None)), 1)
+    ramadan = ramadan_days(read_table(spark, data_dir, "calendar_periods")).where(F.col("month_start") == next_month)
+    return codes.select(
         CODE,
-        F.add_months(F.lit(max(months, default=None)), 1).alias("month_start"),
+        next_month.alias("month_start"),
         F.expr("shares[0] AS share_last"),
         *(
             F.expr(f"aggregate(slice(shares, 1, {n}), 0D, (sum, share) -> sum + share) / {n} AS share_mean{width}")
@@ -94,6 +96,5 @@ def next_month_share_features(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         F.lit(sum(totals[:1])).cast("long").alias("total_last"),
         *(F.lit(sum(totals[:n]) / n).alias(f"total_mean{width}") for width, n in widths.items()),
+        F.coalesce(ramadan.select("ramadan_days").scalar(), F.lit(0)).alias("ramadan_days"),
     )
-    periods = read_table(spark, data_dir, "calendar_periods")
-    return with_ramadan_days(features, periods).select(*features.columns, "ramadan_days")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.errors import InputError
+from platemart.errors import InputError, NotEnoughData
 from platemart.functions.text import category
 from platemart.operators.sales import count_by, sales
 from platemart.plans.daily.modelling_tables import DAILY_COLUMNS
@@ -26,6 +26,7 @@ from platemart.plans.mining.brands import brand_families, publish_brand_clusters
 from platemart.plans.mining.type_codes import cluster_codes, publish_code_clusters, volume_labels
 from platemart.session import concurrently
 from platemart.settings import DEFAULT_STUDY, EVERYTHING, Study
+from platemart.sources.literals import literal_table
 from platemart.sources.outputs import OutputFolder, Stages
 from platemart.sources.tables import REGISTRATION, read_checked
 
@@ -75,12 +76,13 @@ class _Analysis:
     def run(self) -> None:
         self.stages.run_all(exploration=self._explore, clusters=self._cluster, features=self._build_features)
         self.stages.run("readiness", self._check_readiness)
-        forecasts = {"market_forecast": self._forecast_market, "daily_forecast": self._forecast_days}
-        if monthly_indicators(self.macro).where("is_scenario").isEmpty():
-            log.warning("no macro sheet is named as a scenario; the scenario stages are left out")
-            self.stages.run_all(**forecasts, rules=self._mine_rules)
-        else:
-            self.stages.run_all(**forecasts, rules=self._mine_rules, scenarios=self._forecast_scenarios)
+        self.stages.run_all(
+            market_forecast=self._forecast_market,
+            daily_forecast=self._forecast_days,
+            rules=self._mine_rules,
+            scenarios=self._forecast_scenarios,
+        )
+        if "scenarios" in self.stages.finished:
             self.stages.run("scenario_report", self._report_scenarios)
 
     def _daily_features(self) -> DataFrame:
@@ -116,6 +118,8 @@ class _Analysis:
         publish_day_rules(self._daily_features(), output)
 
     def _forecast_scenarios(self, output: OutputFolder) -> None:
+        if monthly_indicators(self.macro).where("is_scenario").isEmpty():
+            raise NotEnoughData("no macro sheet is named as a scenario")
         counts = count_by(sales(self.register), "month_start", *LEVELS)
         by_segment = counts.withColumns({level: category(level) for level in LEVELS})
         publish_scenario_runs(by_segment, self.periods, self.macro, output, self.study)
@@ -126,21 +130,26 @@ class _Analysis:
         publish_scenario_report(market, output)
 
 
-def _inventory(stages: dict[str, OutputFolder]) -> DataFrame:
-    """Every table that the stages have published, with its number of rows. No column is read."""
-    counts = []
-    for stage, folder in sorted(stages.items()):
+def _inventory(stages: Stages) -> DataFrame:
+    """Every skipped stage, and every published table with its number of rows. No column of a table is read."""
+    spark = stages.output.spark
+    skipped = [(stage, None, None, reason) for stage, reason in sorted(stages.skipped.items())]
+    parts = [literal_table(spark, skipped, "stage string, table_name string, n_rows bigint, skipped_because string")]
+    for stage, folder in sorted(stages.finished.items()):
         for name in folder.table_names():
-            rows = folder.spark.read.schema("unread int").parquet(folder.table(name).path)
-            counts.append(rows.selectExpr(f"'{stage}' AS stage", f"'{name}' AS table_name", "count(*) AS n_rows"))
-    return reduce(DataFrame.union, counts)
+            rows = spark.read.schema("unread int").parquet(folder.table(name).path)
+            parts.append(rows.selectExpr(f"'{stage}'", f"'{name}'", "count(*)", "NULL"))
+    return reduce(DataFrame.union, parts)
 
 
 def full_study_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Run the whole study, from the raw files to forecasts, clusters and rules, and list the tables it published."""
+    """Run the whole study, from the raw files to forecasts, clusters and rules, and list the tables it published.
+
+    An analysis for which there is too little data is listed with the reason instead of stopping the others.
+    """
     stages = Stages(OutputFolder(spark, output_dir), data_dir, STUDY_INPUTS, study)
     periods, macro = read_checked(spark, data_dir, "calendar_periods"), read_checked(spark, data_dir, "macro_rows")
     _Analysis(stages, _refresh_register(stages, data_dir, study), periods, macro, study).run()
-    return _inventory(stages.finished)
+    return _inventory(stages)

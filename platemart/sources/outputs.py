@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemart.errors import InputError
+from platemart.errors import InputError, NotEnoughData
 from platemart.operators.checks import require_columns
 from platemart.session import concurrently
 from platemart.sources.location import Location
@@ -95,6 +95,7 @@ class Stages:
     def __init__(self, output: OutputFolder, data_dir: str, inputs: Sequence[str], parameters: object = None) -> None:
         self.output = output
         self.finished: dict[str, OutputFolder] = {}
+        self.skipped: dict[str, str] = {}
         paths = [table_path(data_dir, name) for name in inputs]
         lines = [f"{path}: {Location(output.spark, path).signature()}" for path in paths]
         self._signature = "\n".join([*lines, repr(parameters)])
@@ -113,5 +114,16 @@ class Stages:
         return folder
 
     def run_all(self, **stages: Callable[[OutputFolder], object]) -> None:
-        """Run independent stages side by side. If one fails, the others still finish and are marked."""
-        concurrently(self.output.spark, *(partial(self.run, name, work) for name, work in stages.items()))
+        """Run independent stages side by side. If one fails, the others still finish and are marked.
+
+        A stage that finds too little data is noted in ``skipped`` and stays unmarked, so a later run tries it again.
+        """
+
+        def attempt(name: str) -> None:
+            try:
+                self.run(name, stages[name])
+            except NotEnoughData as reason:
+                log.warning("stage %s is skipped: %s", name, reason)
+                self.skipped[name] = str(reason)
+
+        concurrently(self.output.spark, *(partial(attempt, name) for name in stages))

@@ -53,6 +53,7 @@ def test_series_are_not_shuffled_after_they_are_unfolded(plan, name):
     "name",
     [
         "share_training_frame",
+        "next_month_share_features",
         "segment_monthly_panel",
         "scenario_index_adjustment",
         "dashboard_market_kpis",

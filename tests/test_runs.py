@@ -1,5 +1,6 @@
 """Runs of several stages resume where they stopped and never trust a half-written stage."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from platemart.errors import InputError
 from platemart.plans import runs
 from platemart.sources.outputs import OutputFolder
+from tests.awkward_data import awkward_tables
 from tests.support import assert_as_stated, frame, input_folder, report, stated, stored, stored_table
 
 
@@ -69,6 +71,7 @@ def test_the_whole_study_resumes_and_its_stages_agree(spark, small, tmp_path, mo
         "cleaning", "enrichment", "exploration", "features", "readiness", "market_forecast", "daily_forecast",
         "scenarios", "scenario_report", "clusters", "rules",
     }
+    assert tables.skipped_because.isna().all()
     for table in tables.itertuples():
         assert table.n_rows == stored_table(tmp_path / table.stage, table.table_name).num_rows
     history = stored(tmp_path / "market_forecast", "focus_history")
@@ -76,3 +79,13 @@ def test_the_whole_study_resumes_and_its_stages_agree(spark, small, tmp_path, mo
     forecast = stored(tmp_path / "scenarios", "scenario_forecast").astype({"scenario": str})
     summary = stored(tmp_path / "scenario_report", "scenario_summary")
     assert dict(zip(summary.scenario, summary.s1_total)) == dict(forecast.groupby("scenario").prev_total.sum().round())
+
+
+def test_the_study_lists_the_analyses_it_had_too_little_data_for(spark, tmp_path):
+    tables = awkward_tables(last=date(2024, 12, 31)) | {"macro_rows": []}
+    result = frame(runs.full_study_run(spark, input_folder(tmp_path, **tables)))
+    assert dict(result.set_index("stage").skipped_because.dropna()) == {
+        "market_forecast": "forecasting needs sales both before and in 2025",
+        "scenarios": "no macro sheet is named as a scenario",
+    }
+    assert {"rules", "clusters", "daily_forecast"} <= set(result.stage[result.n_rows > 0])
