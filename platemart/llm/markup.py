@@ -2,8 +2,10 @@
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -15,7 +17,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
 
 # Elements whose end tag may be left out, with the tags that end them.
 _ENDED_BY = {"p": BLOCK_TAGS - {"br"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
-_ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+_ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"}) | dict.fromkeys(HEADINGS, HEADINGS)
 
 # What an element is for, by its tag or else by the words in its class, id and role.
 _ROLE_OF_TAG = {"article": "article", "main": "main", "header": "header", "form": "suspect"} | dict.fromkeys(
@@ -165,7 +167,7 @@ def read_content(source: str) -> Content:
     headings = {number for number, block in enumerate(page.blocks) if block.tag in HEADINGS}
 
     def has_title(element: _Element) -> bool:
-        return any(title in element.blocks for title in titles)
+        return bisect_left(titles, element.start) < bisect_left(titles, element.end)
 
     def size(numbers) -> int:
         return sum(len(page.blocks[number].text) for number in numbers)
@@ -190,9 +192,10 @@ def read_content(source: str) -> Content:
     declared = bool(_blocks_of(articles) & kept) or 2 * size(named) > size(prose)
     scope = named if declared else _blocks_of(with_role["main"]) & prose
     if not scope:
-        around_title = (prose.intersection(e.blocks) for e in page.elements if len(e.blocks) > 1 and has_title(e))
-        scope = next((blocks for blocks in around_title if 2 * size(blocks) > size(prose)), prose)
+        before = [0, *accumulate(len(block.text) * (number in prose) for number, block in enumerate(page.blocks))]
+        large = (e for e in page.elements if len(e.blocks) > 1 and 2 * (before[e.end] - before[e.start]) > before[-1])
+        scope = next((prose.intersection(element.blocks) for element in large if has_title(element)), prose)
     scope -= {number for number in page.mostly_links - headings if page.blocks[number].tag != "p"}
     if scope and scope.isdisjoint(titles):
-        scope.update([title for title in titles if title in prose and title < min(scope)][-1:])
+        scope.update(sorted(prose.intersection(titles[: bisect_left(titles, min(scope))]))[-1:])
     return Content([page.blocks[number] for number in sorted(scope)], declared)
