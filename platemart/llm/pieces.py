@@ -95,7 +95,9 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(pieces, byte_ids, scores, model.encode("a", out_type=str)[0].startswith(SPACE_MARK))
 
 
-def _runners_up(lattice: Lattice, chunks: np.ndarray, ids: np.ndarray, starts: np.ndarray, score: float, n: int) -> list:
+def _runners_up(
+    lattice: Lattice, chunks: np.ndarray, ids: np.ndarray, starts: np.ndarray, score: float, n: int
+) -> list[tuple]:
     """One document's next ``n`` segmentations. Its chunk ``k`` is ``ids[starts[k] : starts[k + 1]]`` in the best."""
     if not n or not len(chunks):
         return []
