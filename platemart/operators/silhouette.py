@@ -1,13 +1,15 @@
-"""The Euclidean silhouette without comparing every point with every other.
+"""The Euclidean silhouette of every point, to a checked tolerance, without comparing all pairs.
 
-Spark's evaluator offers only squared distances, and the exact score needs all pairs. Instead each group is
-summarised in cells of nearby points: their count, mean and spread, which give the exact root-mean-square distance
-from any point to the cell. Every point is in a cell and every point is scored. In a small group each different
-point is a cell of its own, which makes the distances to that group exact.
+Spark's evaluator offers only squared distances. Here each group is represented by weighted witnesses, drawn with
+probability proportional to size (Altieri, Pietracaprina, Pucci and Vandin, 2021). By the triangle inequality, a member
+at distance ``r`` from its group's mean is at most ``1 + 2 r / mean(r)`` times as far from any point as the average
+member. Drawn in that proportion, ``t`` witnesses give every mean distance a relative variance of at most ``3 / t``,
+whatever the data. The error actually reached is measured, and more witnesses are drawn until it is small enough.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,95 +18,112 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemart.operators.clustering import nearest, squared_distances
-from platemart.operators.lookups import Lookup, broadcast_limit
+from platemart.operators.clustering import squared_distance, squared_distances, uniform_draw
+from platemart.operators.lookups import broadcast_limit
+from platemart.session import spread
 from platemart.sources.workspace import materialize
 
-GROUP = ("grouping", "member_of")
-
-SMALL_GROUP = 256
-
-# A large group is cut by nearest landmark and by distance to it, in shells that widen by a factor of the root of 2.
-# With the shells limited, no group has more than about two thousand cells.
-_LANDMARKS = 24
-_SHELL = "greatest(least(floor(2 * log2(place.distance + 1e-9)), 60), -20)"
-
-_BLOCK_ROWS = 256
-_MIN_CELLS_PER_PASS = 256
-
-
-def _in_cells(points: DataFrame) -> DataFrame:
-    """One row per point and grouping, with the point's group and its ``cell`` in that group."""
-    landmarks = points.select("point", "features").orderBy(F.xxhash64("point")).limit(_LANDMARKS).collect()
-    placed = materialize(points.withColumn("place", nearest(np.array([row.features for row in landmarks]))))
-    members = placed.select("point", "features", "place", F.explode("groups").alias(*GROUP))
-    large = members.groupBy(*GROUP).agg(F.count("*").alias("size")).where(F.col("size") > SMALL_GROUP)
-    cell = f"IF(size IS NULL, xxhash64(features), xxhash64(place.cluster_id, {_SHELL})) AS cell"
-    return Lookup(large, *GROUP).attach(members, *map(F.col, GROUP)).selectExpr("point", *GROUP, "features", cell)
-
-
-def _summarise(members: DataFrame) -> DataFrame:
-    """Per cell: its ``weight``, its ``centre``, and as ``spread`` the mean squared distance from that centre."""
-    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
-    cells = members.groupBy(*GROUP, "cell").agg(summary.alias("summary")).select(*GROUP, "cell", "summary.*")
-    variance = F.aggregate(vector_to_array("variance"), F.lit(0.0), lambda total, value: total + value)
-    spread = variance * (1 - 1 / F.col("count"))
-    return cells.select(*GROUP, "cell", "count", vector_to_array("mean"), spread).toDF(
-        *GROUP, "cell", "weight", "centre", "spread"
-    )
-
-
-def _distances(points: pd.DataFrame, cells: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """For points and cells of one grouping: the mean distance to the ``own`` group and to the nearest ``other``."""
-    centres, weights = np.stack(cells.centre), cells.weight.to_numpy(float)
-    rounding_noise = 1e-13 * (centres**2).sum(axis=1)
-    groups, starts = np.unique(cells.member_of, return_index=True)
-    sizes = np.add.reduceat(weights, starts)
-    cell_index = pd.MultiIndex.from_frame(cells[["member_of", "cell"]])
-    own_cells = cell_index.get_indexer(pd.MultiIndex.from_frame(points[["member_of", "cell"]]))
-
-    for start in range(0, len(points), _BLOCK_ROWS):
-        block, own_cell = points.iloc[start : start + _BLOCK_ROWS], own_cells[start : start + _BLOCK_ROWS]
-        squares = squared_distances(np.stack(block.features), centres) + cells.spread.to_numpy()
-        sums = np.sqrt(np.where(squares > rounding_noise, squares, 0.0)) * weights
-        # A point is not its own neighbour: its cell has one member less, holding the same sum of squares.
-        inside = np.flatnonzero(own_cell >= 0)
-        sums[inside, own_cell[inside]] *= np.sqrt(1 - 1 / weights[own_cell[inside]])
-        is_own = block.member_of.to_numpy()[:, None] == groups
-        means = np.add.reduceat(sums, starts, axis=1) / np.where(sizes > is_own, sizes - is_own, np.nan)
-        yield block[["point", *GROUP]].assign(
-            own=np.fmin.reduce(np.where(is_own, means, np.nan), axis=1),
-            other=np.fmin.reduce(np.where(is_own, np.nan, means), axis=1),
+GROUP = ["grouping", "member_of"]
+FIRST_WITNESSES = 2048
+
+# A group's score is accepted once this many standard errors fit in the tolerance.
+_STANDARD_ERRORS = 4
+_DISTANCES_PER_BLOCK = 1 << 19
+_MEASURES = ("own", "own_variance", "other", "other_variance")
+
+
+def _with_importance(points: DataFrame) -> DataFrame:
+    """One row per different point of each group: its ``weight`` in copies and its share of the group's witnesses."""
+    members = spread(points, "features").select("features", F.explode("groups").alias(*GROUP))
+    members = materialize(members.groupBy("features", *GROUP).agg(F.count("*").alias("weight")))
+    centre = vector_to_array(Summarizer.mean(array_to_vector("features"), F.col("weight").cast("double")))
+    centres = members.groupBy(*GROUP).agg(centre.alias("centre"), F.sum("weight").alias("size"))
+    placed = members.join(centres, GROUP).withColumn("radius", F.sqrt(squared_distance(F.col("centre"))))
+    placed = materialize(placed.drop("centre"))
+    radii = placed.groupBy(*GROUP).agg(F.expr("sum(weight * radius) AS radii"))
+    importance = "weight * (1 / size + 2 * coalesce(try_divide(radius, radii), 1 / size)) / 3 AS importance"
+    return materialize(placed.join(radii, GROUP).selectExpr(*GROUP, "features", "weight", "size", importance))
+
+
+def _distances(points: pd.DataFrame, witnesses: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """For one grouping: the mean distance to the ``own`` group and the nearest ``other``, with their variances."""
+    others, stands_for = np.stack(witnesses.features), (witnesses.weight / witnesses.chance).to_numpy()
+    groups, starts, counts = np.unique(witnesses.member_of, return_index=True, return_counts=True)
+    share = stands_for / np.repeat(np.add.reduceat(stands_for, starts), counts)
+    doubt = (1 - witnesses.chance.to_numpy()) * share**2
+    rounding_noise, block_rows = 1e-13 * (others**2).sum(axis=1), _DISTANCES_PER_BLOCK // len(others) + 1
+
+    for start in range(0, len(points), block_rows):
+        block = points.iloc[start : start + block_rows]
+        squares = squared_distances(np.stack(block.features), others)
+        squares[squares <= rounding_noise] = 0
+        distances = np.sqrt(squares)
+        mean, first, second = (
+            np.add.reduceat(terms, starts, axis=1) for terms in (distances * share, distances * doubt, squares * doubt)
         )
+        variance = np.maximum(second - 2 * mean * first + mean**2 * np.add.reduceat(doubt, starts), 0)
+        is_own, found = block.member_of.to_numpy()[:, None] == groups, {}
+        for name, eligible in (("own", is_own), ("other", ~is_own)):
+            nearest = np.arange(len(block)), np.where(eligible, mean, np.inf).argmin(axis=1)
+            found[name] = np.where(eligible[nearest], mean[nearest], np.nan)
+            found[f"{name}_variance"] = variance[nearest]
+        yield block.drop(columns="features").assign(**found)
+
+
+def _one_pass(members: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """Hold every member against the witnesses of some whole groups, which are released again afterwards."""
+    members = members.select(*GROUP, F.xxhash64("features").alias("point"), "weight", "size", "features")
+    in_order = witnesses.toArrow().sort_by([(name, "ascending") for name in (*GROUP, "draw")]).to_pandas()
+    shared = members.sparkSession.sparkContext.broadcast(dict(list(in_order.groupby("grouping"))))
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for grouping, points in batch.groupby("grouping"):
+                if grouping in shared.value:
+                    yield from _distances(points, shared.value[grouping])
+
+    found = ", ".join(f"{name} double" for name in _MEASURES)
+    try:
+        return materialize(members.mapInPandas(measure, f"{members.drop('features').schema.toDDL()}, {found}"))
+    finally:
+        shared.destroy()
+
+
+def _estimate(members: DataFrame, n_witnesses: float) -> DataFrame:
+    """Per group its ``silhouette``, and as ``error`` the mean standard error of its points' scores."""
+    chance = F.least(F.col("importance") * n_witnesses, F.lit(1.0))
+    drawn = members.withColumns({"chance": chance, "draw": uniform_draw()})
+    witnesses = drawn.where("draw <= chance").select(*GROUP, "draw", "features", "weight", "chance")
+    n_rows, width = witnesses.selectExpr("count(*)", "coalesce(max(size(features)), 0)").first()
+    n_passes = int(n_rows // max(n_witnesses, broadcast_limit(members) // (8 * width + 128))) + 1
+    passes = (witnesses.where(F.pmod(F.xxhash64(*GROUP), n_passes) == number) for number in range(n_passes))
+    distances = reduce(DataFrame.union, (_one_pass(members, share) for share in passes))
+    if n_passes > 1:
+        picks = (f"min_by({name}, {name.removesuffix('_variance')}) AS {name}" for name in _MEASURES)
+        distances = distances.groupBy(*GROUP, "point", "weight", "size").agg(*map(F.expr, picks))
+    scored = distances.selectExpr(
+        *GROUP,
+        "weight",
+        "try_divide(own * size, size - 1) AS a",
+        "IF(other IS NULL, NULL, coalesce(try_divide(other - a, greatest(a, other)), 0)) AS score",
+        *(f"coalesce(try_divide(sqrt({name}_variance), {name}), 0) AS {name}_error" for name in ("own", "other")),
+        "IF(size > 1, (1 - abs(score)) * hypot(own_error, other_error), 0) AS error",
+    )
+    means = ("sum(weight * score) / sum(weight) AS silhouette", "sum(weight * error) / sum(weight) AS error")
+    return materialize(scored.groupBy(*GROUP).agg(F.sum("weight").alias("n_points"), *map(F.expr, means)))
 
 
-def _score_batches(cells: pd.DataFrame, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    by_grouping = dict(list(cells.sort_values([*GROUP, "cell"]).groupby("grouping")))
-    for batch in batches:
-        for grouping, points in batch.groupby("grouping"):
-            if grouping in by_grouping:
-                yield from _distances(points, by_grouping[grouping])
-
-
-def silhouettes(points: DataFrame) -> DataFrame:
+def silhouettes(points: DataFrame, tolerance: float = 0.02, n_witnesses: float = FIRST_WITNESSES) -> DataFrame:
     """``n_points`` and mean ``silhouette`` per ``grouping`` and group (``member_of``); null for an only group.
 
-    A row has the id ``point``, its ``features``, and ``groups``, a map from each grouping to the point's group in it,
-    so that several ways to group the same points are scored together. Cells are sent to the tasks in as many passes
-    of whole groups as the broadcast limit requires.
+    A row has its ``features`` and ``groups``, a map from each grouping to the point's group in it, so that several
+    ways to group the same points are scored together. Four standard errors of every score lie within ``tolerance``,
+    even if the errors of all its points went the same way. The result does not depend on order or partitioning.
     """
-    members = _in_cells(points.select("point", "features", "groups"))
-    cells = materialize(_summarise(members))
-    n_cells, width = cells.selectExpr("count(*)", "coalesce(max(size(centre)), 0)").first()
-    n_passes = n_cells // max(_MIN_CELLS_PER_PASS, broadcast_limit(points) // (8 * width + 128)) + 1
-    schema = f"{members.select('point', *GROUP).schema.toDDL()}, own double, other double"
-
-    def one_pass(number: int) -> DataFrame:
-        share = cells.where(F.pmod(F.xxhash64(*GROUP), n_passes) == number).toArrow().to_pandas()
-        return members.mapInPandas(partial(_score_batches, share), schema)
-
-    distances = reduce(DataFrame.union, map(one_pass, range(n_passes)))
-    if n_passes > 1:
-        distances = distances.groupBy("point", *GROUP).agg(F.min("own").alias("own"), F.min("other").alias("other"))
-    score = "IF(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0))"
-    return distances.groupBy(*GROUP).agg(F.count("*").alias("n_points"), F.expr(f"avg({score}) AS silhouette"))
+    members = _with_importance(points.select("features", "groups"))
+    while True:
+        scores = _estimate(members, n_witnesses)
+        excess = _STANDARD_ERRORS * (scores.select(F.max("error")).first()[0] or 0) / tolerance
+        if excess <= 1:
+            return scores.drop("error")
+        n_witnesses *= 2 ** math.ceil(2 * math.log2(excess))

@@ -10,6 +10,7 @@ from platemart.errors import InputError
 from platemart.functions.numeric import NEGLIGIBLE, double_array
 from platemart.operators.checks import detect_column
 from platemart.operators.clustering import fit_kmeans, nearest, point_counts
+from platemart.operators.deliveries import one_row_per_vehicle
 from platemart.operators.sales import CODE
 from platemart.operators.silhouette import silhouettes
 from platemart.plans.enrichment.segments import with_segment_labels
@@ -62,14 +63,14 @@ def cluster_codes(register: DataFrame, k_min: int = K_MIN, k_max: int = K_MAX) -
         raise ValueError(f"the range of k must start at 2 or more and not be empty: {k_min} to {k_max}")
     points, months = code_points(register)
     n_codes, n_different = point_counts(points)
-    fits = fit_kmeans(points, CODE, range(k_min, min(k_max, n_codes - 1, n_different) + 1), n_codes)
+    fits = fit_kmeans(points, range(k_min, min(k_max, n_codes - 1, n_different) + 1))
     if not fits:
         return _equal_profiles(points, months)
 
     clusters = F.map_from_arrays(
         F.lit(list(fits)), F.array(*(nearest(centres)["cluster_id"] for centres in fits.values()))
     )
-    groups = silhouettes(points.withColumns({"point": F.col(CODE), "groups": clusters}))
+    groups = silhouettes(points.withColumn("groups", clusters))
     overall = F.expr("round(sum(silhouette * n_points) / sum(n_points), 9)")
     scores = dict(groups.groupBy("grouping").agg(overall).collect())
     best = max(fits, key=lambda k: scores[k] if len(fits[k]) > 1 else -1)
@@ -88,7 +89,7 @@ def type_code_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k_min: int = K_MIN, k_max: int = K_MAX
 ) -> DataFrame:
     """Cluster the type codes by monthly sales profile, choosing the number of clusters by silhouette."""
-    register = read_as_stored(spark, data_dir, "registrations")
+    register = one_row_per_vehicle(read_as_stored(spark, data_dir, "registrations"))
     type_column = detect_column(register, TYPE_COLUMNS)
     if type_column is None:
         raise InputError(f"no type column ({', '.join(TYPE_COLUMNS)}) among: {', '.join(register.columns)}")
@@ -136,5 +137,5 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the official segments separate the type codes by monthly sales profile."""
     points, _ = code_points(read_table(spark, data_dir, "registrations"))
     labelled = with_segment_labels(points, read_table(spark, data_dir, "type_codes"))
-    placed = labelled.selectExpr(f"{CODE} AS point", "features", "map(0, segment) AS groups")
-    return silhouettes(placed).selectExpr("member_of AS segment", "n_points AS n_codes", "silhouette")
+    placed = labelled.selectExpr("features", "map(0, segment) AS groups")
+    return silhouettes(placed, tolerance=0.03).selectExpr("member_of AS segment", "n_points AS n_codes", "silhouette")

@@ -9,8 +9,9 @@ import pytest
 from pytest import approx
 
 from platemart.errors import InputError
+from platemart.operators.clustering import fit_kmeans
 from platemart.operators.lookups import BROADCAST_SETTING
-from platemart.operators.silhouette import SMALL_GROUP, silhouettes
+from platemart.operators.silhouette import silhouettes
 from platemart.plans.mining.brands import FEATURES, brand_cluster_summary, brand_clusters, brand_elbow_curve, brand_pca
 from platemart.plans.mining.type_codes import cluster_volume_labels, segment_silhouette, type_code_clusters
 from platemart.sources.literals import literal_table
@@ -166,16 +167,60 @@ def test_a_single_segment_has_no_silhouette(spark, tmp_path):
 def test_silhouette_of_large_overlapping_groups_in_one_pass_or_several(spark, setting, broadcast_bytes):
     setting(BROADCAST_SETTING, broadcast_bytes)
     random = np.random.default_rng(0)
-    labels = np.repeat(range(5), [4 * SMALL_GROUP, 3 * SMALL_GROUP, SMALL_GROUP, 2, 1])
+    labels = np.repeat(range(5), [1024, 768, 256, 2, 1])
     points = random.poisson(random.lognormal(0, 1, (len(labels), 1)) * random.uniform(0, 2, (5, 12))[labels]) * 1.0
     rows = [(index, list(point), [(0, label)]) for index, (point, label) in enumerate(zip(points, labels))]
-    result = frame(
-        silhouettes(literal_table(spark, rows, "point int, features array<double>, groups map<int, int>")), "member_of"
-    )
+    table = literal_table(spark, rows, "point int, features array<double>, groups map<int, int>")
+    result = frame(silhouettes(table, n_witnesses=64), "member_of")
     expected = pd.Series(exact_silhouettes(points, labels)).groupby(labels).mean()
     assert result.silhouette.values == approx(expected.values, abs=0.02)
 
 
+@pytest.mark.parametrize("jitter", [0, 0.01])
+def test_silhouette_of_small_close_groups_beside_a_huge_one(spark, jitter):
+    values = np.repeat([1.0, 100, 108, 104, 96], [20_000, 232, 25, 232, 25])
+    points = values[:, None] + np.random.default_rng(0).normal(0, jitter, (len(values), 1))
+    labels = np.repeat(range(3), [20_000, 257, 257])
+    rows = [(list(point), [(0, label)]) for point, label in zip(points, labels)]
+    result = frame(silhouettes(literal_table(spark, rows, "features array<double>, groups map<int, int>")), "member_of")
+    close = pd.Series(exact_silhouettes(points[20_000:], labels[20_000:])).groupby(labels[20_000:]).mean()
+    assert list(result.silhouette) == approx([1, *close], abs=0.002)
+
+
+def lowest_inertia(points: np.ndarray, k: int, starts: int) -> float:
+    """The best that Lloyd's iteration reaches from many k-means++ starts on the whole matrix."""
+    random, best = np.random.default_rng(k), np.inf
+    for _ in range(starts):
+        centres = points[random.integers(len(points), size=1)]
+        while len(centres) < k:
+            gaps = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+            centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
+        distances = np.linalg.norm(points[:, None] - centres, axis=2)
+        for _ in range(15):
+            distances = distances_to_means(points, distances.argmin(axis=1))
+        best = min(best, (distances.min(axis=1) ** 2).sum())
+    return best
+
+
+@pytest.mark.parametrize("ways", [1, 12])
+def test_elbow_curve_is_near_the_best_for_few_brands_and_for_many(spark, medium, tmp_path, ways):
+    register = stored_table(medium, "registrations").select(["reg_id", "datv", "im_ri", "march", "marque"]).to_pylist()
+    split = [row | {"marque": f"{row['marque']} {row['reg_id'] % ways}"} for row in register]
+    folder = input_folder(tmp_path, registrations=split)
+    points, curve = brand_matrix(folder)[1], frame(brand_elbow_curve(spark, folder), "k")
+    assert (curve.inertia <= [1.05 * lowest_inertia(points, k, 60) for k in range(2, 9)]).all()
+
+
+def test_k_means_does_not_depend_on_the_partitioning(spark, setting):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(3000, 2)) + random.integers(0, 2, (3000, 2)) * [5, 9]
+    table = literal_table(spark, zip(points.tolist()), "features array<double>")
+    one = fit_kmeans(table.coalesce(1), [2, 4])
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    other = fit_kmeans(table.repartition(5), [2, 4])
+    assert all(one[k] == approx(other[k], abs=1e-9) for k in (2, 4))
+
+
 @pytest.mark.parametrize(
     "job",
     [
