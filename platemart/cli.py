@@ -9,6 +9,9 @@ import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+
+from pyspark.errors import AnalysisException
 
 from platemart.catalog import all_jobs
 from platemart.plans.intake.importing import import_sheets
@@ -55,7 +58,7 @@ def _run(options: argparse.Namespace) -> None:
     if options.output and not publishes:
         result = OutputFolder(spark, options.output).write(options.job, result)
     if options.csv:
-        write_csv(result, OutputFolder(spark, options.output).claim(f"{options.job}_csv").path)
+        OutputFolder(spark, options.output).publish(f"{options.job}_csv", partial(write_csv, result))
     if options.show:
         result.show(options.show)
 
@@ -100,4 +103,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ValueError as error:
         print(f"platemart: {error}", file=sys.stderr)
         return 2
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        column = error.getMessageParameters()["objectName"]
+        print(f"platemart: an input table lacks the column {column}", file=sys.stderr)
+        return 2
     return 0

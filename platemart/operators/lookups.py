@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from platemart.operators.bloom import with_bloom_flag
 from platemart.session import task_count
 from platemart.sources.workspace import materialize
 
 BROADCAST_SETTING = "spark.platemart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_ID = 48
 
 # A hot key is cut so that each slice is at most this fraction of an average task.
 _SLICES_PER_TASK = 4
@@ -48,6 +50,19 @@ def in_id_range(batch: DataFrame, id_column: str) -> Column:
     return F.lit(False) if lowest is None else F.col(id_column).between(lowest, highest)
 
 
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is not in the one column of the stored table ``ids``.
+
+    The ids are broadcast if they are few enough. Otherwise only the rows that a Bloom filter suspects are shuffled.
+    """
+    (key,), n_ids = ids.columns, ids.count()
+    if _BYTES_PER_ID * n_ids <= broadcast_limit(rows):
+        return rows.join(F.broadcast(ids), key, "left_anti")
+    flagged = with_bloom_flag(rows, ids, n_ids, F.xxhash64(key), "_suspected")
+    cleared = flagged.where("_suspected").join(ids, key, "left_anti")
+    return flagged.where("NOT _suspected").unionByName(cleared).drop("_suspected")
+
+
 class Lookup:
     """A table with one row per key, computed once and measured.
 
@@ -60,29 +75,33 @@ class Lookup:
         self._entries = materialize(entries.dropna(subset=list(keys)).withColumnsRenamed(dict(zip(keys, self._keys))))
         self.fits_in_memory = measured_bytes(self._entries) <= broadcast_limit(entries)
 
-    def attach(self, rows: DataFrame, *keys: Column) -> DataFrame:
+    def attach(self, rows: DataFrame, *keys: Column, counts: DataFrame | None = None) -> DataFrame:
         """Add the lookup's other columns to ``rows``; null where ``keys`` match no entry. No row is added or lost.
 
-        The first column of ``rows``, normally its id, decides to which task a row of a hot key goes.
+        The first column of ``rows``, normally its id, decides to which task a row of a hot key goes. Hot keys are
+        found by a pass over ``rows``, or over ``counts``, which has their ``n_rows`` by the columns that ``keys`` use.
         """
         keyed = rows.withColumns(dict(zip(self._keys, keys, strict=True)))
         if self.fits_in_memory:
             return keyed.join(F.broadcast(self._entries), self._keys, "left").drop(*self._keys)
-        return salted_join(keyed, self._entries, self._keys, rows.columns[0]).drop(*self._keys)
+        counts = counts and counts.withColumns(dict(zip(self._keys, keys)))
+        return salted_join(keyed, self._entries, self._keys, rows.columns[0], counts).drop(*self._keys)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that overfill one slice, with the ``_slices`` each needs. There are fewer such keys than slices."""
-    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("size")))
+    sizes = materialize(counts.groupBy(*keys).agg(F.sum("n_rows").alias("size")))
     total = sizes.selectExpr("coalesce(sum(size), 0)").first()[0]
-    slice_size = total // (_SLICES_PER_TASK * task_count(rows.sparkSession)) + 1
+    slice_size = total // (_SLICES_PER_TASK * task_count(counts.sparkSession)) + 1
     return sizes.where(F.col("size") > slice_size).select(*keys, F.ceil(F.col("size") / slice_size).alias("_slices"))
 
 
-def salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: str, counts: DataFrame | None = None
+) -> DataFrame:
     """Shuffled left join in which neither a hot key nor the rows without a key pile up in one task."""
     keys = list(keys)
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(counts or rows.withColumn("n_rows", F.lit(1)), keys))
     slices = F.coalesce("_slices", F.lit(1))
     scatter = F.xxhash64(spread_by)
     keyless = reduce(or_, map(F.isnull, keys))

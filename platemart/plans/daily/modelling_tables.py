@@ -10,7 +10,7 @@ from platemart.errors import InputError
 from platemart.functions.dates import season, split_name
 from platemart.functions.markets import market_of
 from platemart.operators.lookups import Lookup
-from platemart.operators.sales import sales
+from platemart.operators.sales import SALES_COLUMNS, sales
 from platemart.operators.statistics import quartile_label, standard_scores
 from platemart.plans.daily.calendar import CALENDAR_FEATURES, market_calendar, with_calendar
 from platemart.plans.daily.series import AVERAGES, GAP_WARNING_PCT, LAGS, MEASURES, market_features
@@ -22,7 +22,6 @@ from platemart.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-SALES_COLUMNS = ("datv", "im_ri", "march")
 SPLITS = ("train", "validation", "test")
 SCALED = ("ventes", *LAGS, *AVERAGES)
 SCALED_COLUMNS = tuple(f"{name}_norm" for name in SCALED)

@@ -133,14 +133,14 @@ def readiness_report(
     data_dir: str,
     output_dir: str | None = None,
     study: Study = DEFAULT_STUDY,
-    publish: bool = True,
+    publish: bool = False,
 ) -> DataFrame:
-    """Publish the modelling tables, read them back and give a verdict on whether forecasting can start.
+    """Read the modelling tables in ``output_dir`` back and give a verdict on whether forecasting can start.
 
-    With ``publish`` off, the tables already in ``output_dir`` are audited as they are.
+    The audit changes none of them. They are built first only with ``publish``, or in a new folder if none is given.
     """
     output = OutputFolder(spark, output_dir)
-    if publish:
+    if publish or not output_dir:
         register, periods = (read_checked(spark, data_dir, name) for name in ("registrations", "calendar_periods"))
         publish_modelling_tables(register, periods, output, study)
     return audit_tables(output, output)

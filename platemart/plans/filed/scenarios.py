@@ -74,7 +74,7 @@ def publish_scenario_report(forecasts: DataFrame, output: OutputFolder) -> DataF
         output.spark,
         lambda: output.write("scenario_summary", totals),
         lambda: output.write("scenario_months", _side_by_side(months)),
-        lambda: _summary_lines(totals).write.mode("overwrite").text(output.claim("scenario_summary.txt").path),
+        lambda: output.publish("scenario_summary.txt", _summary_lines(totals).write.text),
     )
     return summary
 

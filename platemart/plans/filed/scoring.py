@@ -8,6 +8,7 @@ from platemart.functions.formats import error_band
 from platemart.functions.numeric import ratio, snap, snapped
 from platemart.operators.accuracy import ENSEMBLE, compare_models, error_metrics, with_ensemble
 from platemart.operators.deliveries import current_rows
+from platemart.operators.sales import count_by, new_vehicles
 from platemart.operators.series import every_month
 from platemart.plans.filed.figures import (
     MODELS,
@@ -18,7 +19,7 @@ from platemart.plans.filed.figures import (
     with_actual,
 )
 from platemart.plans.intake.uploads import accept_upload
-from platemart.settings import DEFAULT_STUDY, Study
+from platemart.settings import DEFAULT_STUDY, EVERYTHING, Study
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_table
 
@@ -71,15 +72,11 @@ def model_comparison(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
     return compare_models(monthly.withColumn("fold", split_name("month_start", study)), ["societe"])
 
 
-def annual_upload_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hold the delivered sales of the new year against each company's baseline and publish its largest gaps."""
-    output = OutputFolder(spark, output_dir)
-    delivered = current_rows(accept_upload(spark, data_dir, output), "datv", "im_ri", "march", "societe")
-    forecasts = company_forecasts(read_baseline(spark, data_dir))
+def _publish_gaps(actual: DataFrame, forecasts: DataFrame, output: OutputFolder, prefix: str = "") -> DataFrame:
+    """Write the monthly gaps between each company's ``actual`` and its ``forecast``, and its largest ones."""
     company = Window.partitionBy("societe")
     comparison = (
-        company_sales(delivered)
-        .join(forecasts, ["societe", "month_start"], "left")
+        actual.join(forecasts, ["societe", "month_start"], "left")
         .select("societe", "month_start", "actual", snap(standing_forecast("societe")).alias("forecast"))
         .withColumn("gap", snap("forecast - actual"))
         .withColumns(
@@ -90,6 +87,27 @@ def annual_upload_comparison(spark: SparkSession, data_dir: str, output_dir: str
             }
         )
     )
-    stored = output.write("upload_comparison", comparison)
-    output.write("largest_gaps", stored.where(F.col("gap_rank") <= REPORTED_GAPS))
+    stored = output.write(f"{prefix}upload_comparison", comparison)
+    output.write(f"{prefix}largest_gaps", stored.where(F.col("gap_rank") <= REPORTED_GAPS))
     return stored
+
+
+def annual_upload_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hold the delivered sales of the new year against each company's baseline and publish its largest gaps."""
+    output, fields = OutputFolder(spark, output_dir), ("datv", "im_ri", "march", "societe")
+    delivered = current_rows(accept_upload(spark, data_dir, output, fields), *fields)
+    return _publish_gaps(company_sales(delivered), company_forecasts(read_baseline(spark, data_dir)), output)
+
+
+def market_upload_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hold all delivered sales against the sum of the companies' baselines, for an upload that names no company.
+
+    A new vehicle counts if its market label names a market, or if it has no label at all.
+    """
+    output, fields = OutputFolder(spark, output_dir), ("datv", "im_ri", "march")
+    delivered = new_vehicles(current_rows(accept_upload(spark, data_dir, output, fields), *fields))
+    actual = count_by(delivered.where("marche IS NOT NULL OR march IS NULL"), "month_start")
+    forecasts = company_forecasts(read_baseline(spark, data_dir)).groupBy("month_start")
+    sides = actual.withColumnRenamed("ventes", "actual"), forecasts.agg(F.sum("forecast").alias("forecast"))
+    whole_market = (side.withColumn("societe", F.lit(EVERYTHING)) for side in sides)
+    return _publish_gaps(*whole_market, output, "market_").drop("societe")

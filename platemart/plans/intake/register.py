@@ -37,6 +37,6 @@ def repeated_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the register as CSV files in a folder per year, and return it as read back from them."""
     register = read_checked(spark, data_dir, "registrations").withColumn("annee", F.year("datv"))
-    path = OutputFolder(spark, output_dir).claim("registrations_csv").path
-    write_csv(register, path, partition_by=["annee"])
-    return read_csv(spark, path, register.schema)
+    output = OutputFolder(spark, output_dir)
+    export = output.publish("registrations_csv", lambda path: write_csv(register, path, ["annee"]))
+    return read_csv(spark, export.path, register.schema)

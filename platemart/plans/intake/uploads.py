@@ -1,21 +1,22 @@
 """The new year's deliveries: checking them and merging them into the register."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
 from platemart.functions.markets import market_of
 from platemart.operators.checks import require_columns
-from platemart.operators.deliveries import VERSION, current_rows, undated
-from platemart.operators.lookups import in_id_range
+from platemart.operators.deliveries import VERSION, dated, latest_versions, one_row_per_vehicle, undated
+from platemart.operators.lookups import in_id_range, without_ids
 from platemart.operators.sheets import SHEET, sheet_headers
 from platemart.plans.intake.yearly_files import yearly_rows
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
-from platemart.sources.incremental import KeyedTable
 from platemart.sources.outputs import OutputFolder
-from platemart.sources.tables import read_as_stored, read_checked, read_table
-from platemart.sources.workspace import materialize, stage
+from platemart.sources.tables import REGISTRATION, read_as_stored, read_checked, read_table
+from platemart.sources.workspace import materialize
 
 # An upload without these columns is refused.
 UPLOAD_COLUMNS = ("datv", "marque", "cd_typ_cons", "cd_genre")
@@ -39,10 +40,10 @@ def annual_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def accept_upload(spark: SparkSession, data_dir: str, output: OutputFolder) -> DataFrame:
-    """The delivery feed, once it is known to have rows and the required columns. Its size is reported."""
+def accept_upload(spark: SparkSession, data_dir: str, output: OutputFolder, used: Iterable[str]) -> DataFrame:
+    """The delivery feed, if it has rows, the required columns and those ``used``. Its size is reported."""
     stored = read_as_stored(spark, data_dir, "registration_feed")
-    require_columns(stored, ("delivery_id", "received_at", "reg_id", *UPLOAD_COLUMNS), "the upload")
+    require_columns(stored, dict.fromkeys((*VERSION, "reg_id", *UPLOAD_COLUMNS, *used)), "the upload")
     n_rows = stored.count()
     if not n_rows:
         raise InputError("the upload is empty")
@@ -84,39 +85,40 @@ def feed_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _accumulate(name: str, rows: DataFrame, reduce: Callable, output: OutputFolder) -> DataFrame:
+    """Add ``rows`` to those of earlier uploads in the table ``name``; ``reduce`` makes a repeat change nothing."""
+    together = rows.unionByName(output.read(name), allowMissingColumns=True) if output.has(name) else rows
+    return output.write(name, reduce(together))
+
+
 def merge_upload(register: DataFrame, feed: DataFrame, output: OutputFolder) -> DataFrame:
     """Upsert ``feed`` into the table ``registrations`` of ``output``, which starts as a copy of ``register``.
 
-    Each stored row remembers its delivery, so feeds can be merged in any order and any number of times.
+    The latest delivery of each id over all uploads is kept, so feeds can be merged in any order and any number of
+    times. Only the ids of the register are searched for corrections, and only the years that change are rewritten.
     """
     delivered, set_aside = concurrently(
         output.spark,
-        lambda: stage(current_rows(feed).withColumn("in_register", F.lit(False))),
-        lambda: _set_aside(undated(feed), output),
-    )
-    initial = register.withColumn("in_register", F.lit(True)).unionByName(delivered.limit(0), allowMissingColumns=True)
-    table = KeyedTable(
-        output.claim_table("registrations"), output.root / "_merge_state", "reg_id", VERSION, "in_register"
+        lambda: _accumulate("latest_deliveries", dated(feed), latest_versions, output),
+        lambda: _accumulate("undated_deliveries", undated(feed), DataFrame.distinct, output).count(),
     )
-    table.upsert(delivered, initial)
-
-    change_kind = "CASE WHEN delivery_id IS NULL THEN 'kept' WHEN in_register THEN 'updated' ELSE 'inserted' END"
-    merged = table.read(delivered.schema).withColumn("change_kind", F.expr(change_kind))
-    changes = dict(merged.where("delivery_id IS NOT NULL").groupBy("change_kind").count().collect())
+    candidates = register.where(in_id_range(delivered, "reg_id")).select("reg_id")
+    corrected = materialize(delivered.select("reg_id").join(candidates, "reg_id", "left_semi"))
+    changed = delivered.join(corrected.withColumn("change_kind", F.lit("updated")), "reg_id", "left")
+    changed = one_row_per_vehicle(changed.fillna({"change_kind": "inserted"}))
+    kept = without_ids(register, corrected).withColumn("change_kind", F.lit("kept"))
+    merged = kept.unionByName(changed, allowMissingColumns=True).withColumn("annee", F.year("datv"))
+    stored = output.refresh("registrations", merged, "annee", ["reg_id", "delivery_id"])
+
+    changes = dict(changed.groupBy("change_kind").count().collect())
     output.report("merge", inserted=changes.get("inserted", 0), updated=changes.get("updated", 0), undated=set_aside)
-    return merged
-
-
-def _set_aside(rejected: DataFrame, output: OutputFolder) -> int:
-    """Add ``rejected`` to the undated deliveries of earlier uploads and return how many there now are."""
-    if output.has("undated_deliveries"):
-        rejected = materialize(rejected.unionByName(output.read("undated_deliveries")).distinct())
-    return output.write("undated_deliveries", rejected).count()
+    return stored
 
 
 def annual_upload_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extend the register with the new year's deliveries; a correction replaces the whole earlier row."""
     output = OutputFolder(spark, output_dir)
-    feed = accept_upload(spark, data_dir, output)
+    output.claim_table("registrations")
+    feed = accept_upload(spark, data_dir, output, REGISTRATION)
     merged = merge_upload(read_checked(spark, data_dir, "registrations"), feed, output)
     return merged.select("reg_id", *SHOWN_FIELDS, "change_kind", "delivery_id")

@@ -1,11 +1,15 @@
 """Paths on whichever file system the session is configured for (HDFS, object store or local disk)."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, with the few operations that markers and reports need."""
+    """A file or folder, with the few operations that publishing needs."""
 
     def __init__(self, spark: SparkSession, path: str, system: JavaObject | None = None) -> None:
         self.spark = spark
@@ -36,6 +40,21 @@ class Location:
         statuses = self._system.listStatus(self._handle) if self.exists() else []
         return [self / name for name in sorted(status.getPath().getName() for status in statuses)]
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to ``target``, which must not exist."""
+        self._system.mkdirs(target._handle.getParent())
+        if target.exists() or not self._system.rename(self._handle, target._handle):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    @contextmanager
+    def scratch(self) -> Iterator["Location"]:
+        """A new path inside this folder. Whatever the block writes there and leaves behind is removed."""
+        own = self / uuid.uuid4().hex
+        try:
+            yield own
+        finally:
+            self._system.delete(own._handle, True)
+
     def signature(self) -> str:
         """Text that changes when files are added, removed or replaced here."""
         if not self.exists():

@@ -3,9 +3,11 @@
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platemart.errors import InputError, NotEnoughData
 from platemart.operators.checks import require_columns
@@ -17,18 +19,21 @@ from platemart.sources.workspace import fresh_folder
 log = logging.getLogger(__name__)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the whole content of a Parquet table and return the table as stored."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+def _as_stored(rows: DataFrame, table: Location) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path).select(*map("`{}`".format, rows.columns))
+
+
+def _signatures(rows: DataFrame, partition: str, identity: Sequence[str]) -> set[tuple]:
+    """Per value of ``partition``, the number of rows and a hash of their ``identity`` that ignores their order."""
+    return set(map(tuple, rows.groupBy(partition).agg(F.count("*"), F.bit_xor(F.xxhash64(*identity))).collect()))
 
 
 class OutputFolder:
     """Tables are laid out like the input tables, so one job's output folder can be the next job's input.
 
-    A rerun replaces what the library itself published here and nothing else. Without a path the job publishes to a
-    new folder inside the shared work folder.
+    A rerun replaces what the library itself published here and nothing else. It writes aside and then switches, and
+    the version it replaces moves to ``_replaced``. Without a path the job publishes to a new folder inside the shared
+    work folder.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, is_fresh: bool = False) -> None:
@@ -59,9 +64,53 @@ class OutputFolder:
             entry.name.removesuffix(".parquet") for entry in self.root.children() if entry.name.endswith(".parquet")
         ]
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish a table in place of its earlier version and return it as stored."""
-        return replace_table(rows, self.claim_table(name).path, partition_by)
+    def _switch(self, entry: str, draft: Location) -> None:
+        """Put ``draft``, or nothing if that is absent, in the place of ``entry``, whose last version is kept."""
+        target = self.root / entry
+        if target.exists():
+            target.move_to(self.root / f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}/{entry}")
+        if draft.exists():
+            draft.move_to(target)
+
+    def publish(self, entry: str, write: Callable[[str], object]) -> Location:
+        """Let ``write`` fill a new path, and only if it succeeds rename that path to ``entry``."""
+        target = self.claim(entry)
+        with (self.root / "_drafts").scratch() as draft:
+            write(draft.path)
+            self._switch(entry, draft)
+        return target
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), verify: Callable | None = None
+    ) -> DataFrame:
+        """Publish a table in place of its earlier version and return it as stored.
+
+        ``verify`` gets the written rows first. If it or the writing fails, the earlier version stays in place.
+        """
+
+        def write_and_verify(path: str) -> None:
+            rows.write.parquet(path, partitionBy=list(partition_by))
+            if verify:
+                verify(_as_stored(rows, Location(self.spark, path)))
+
+        return _as_stored(rows, self.publish(f"{name}.parquet", write_and_verify))
+
+    def refresh(self, name: str, rows: DataFrame, partition: str, identity: Sequence[str]) -> DataFrame:
+        """Like :meth:`write`, but rewrite only the partitions in which the stored table differs from ``rows``.
+
+        ``partition`` is a year or month and never null. Rows count as equal if their ``identity`` columns are. Since
+        both sides are compared afresh, a run that stopped halfway is made good by the next.
+        """
+        if not self.has(name):
+            return self.write(name, rows, [partition])
+        table = self.claim_table(name)
+        sides = (partial(_signatures, side, partition, identity) for side in (rows, _as_stored(rows, table)))
+        stale = {value for value, *_ in set.symmetric_difference(*concurrently(self.spark, *sides))}
+        with (self.root / "_drafts").scratch() as draft:
+            rows.where(F.col(partition).isin(stale)).write.parquet(draft.path, partitionBy=partition)
+            for value in stale:
+                self._switch(f"{table.name}/{partition}={value}", draft / f"{partition}={value}")
+        return _as_stored(rows, table)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish several tables side by side."""

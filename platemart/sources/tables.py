@@ -1,10 +1,15 @@
 """The input tables. Each lies at ``<folder>/<name>.parquet``, as one file or as a folder of files."""
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from platemart.errors import InputError
-from platemart.operators.checks import require_columns
+from platemart.operators.checks import missing_columns, require_columns
+from platemart.operators.deliveries import VOLUME, one_row_per_vehicle
+from platemart.session import concurrently
 from platemart.sources.location import Location
 
 
@@ -22,6 +27,9 @@ REGISTRATION = {
     "gps_coords": "string",
 }
 
+# The usual macro indicators. A table need not have them, and may have others.
+INDICATORS = ("pib_index", "inflation", "taux_chmg", "taux_interet")
+
 _ENTRY = {"entry_id": "bigint"}
 
 SCHEMAS = {
@@ -40,56 +48,65 @@ SCHEMAS = {
     "brand_origins": _ENTRY | _typed("string", "marque pays_dorigine continent"),
     "genre_markets": _ENTRY | _typed("string", "genre_label cd_genre_num march_type"),
     "calendar_periods": _ENTRY | {"kind": "string", "date_debut": "date", "date_fin": "date"},
-    "macro_rows": _ENTRY
-    | _typed("string", "sheet_name date_txt annee mois pib_index inflation taux_chmg taux_interet"),
+    "macro_rows": _ENTRY | _typed("string", "sheet_name date_txt annee mois") | dict.fromkeys(INDICATORS, "string"),
 }
 
 
-def schema_of(name: str) -> str:
-    """The declared schema of an input table, as DDL."""
-    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
-
-
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in ``folder``."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def _load(reader: DataFrameReader, data_dir: str, name: str) -> DataFrame:
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns its files really have."""
     try:
-        return reader.parquet(table_path(data_dir, name))
+        return spark.read.parquet(table_path(data_dir, name))
     except AnalysisException as error:
         raise InputError(f"table {name} is absent or has no files in {data_dir}") from error
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema. A column that the files lack reads as null."""
-    return _load(spark.read.schema(schema_of(name)), data_dir, name)
+def _declared(stored: DataFrame, name: str) -> DataFrame:
+    """The declared and optional columns that ``stored`` has, in their declared types.
 
+    A macro table may have any further columns, which are indicators.
+    """
+    known = SCHEMAS[name] | ({VOLUME: "bigint"} if "reg_id" in SCHEMAS[name] else {})
+    absent = missing_columns(stored, known)
+    further = [f"`{column}`" for column in stored.columns if name == "macro_rows" and column.lower() not in known]
+    typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in known.items() if column not in absent)
+    return stored.selectExpr(*typed, *further)
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """:func:`read_table` for several tables."""
-    return [read_table(spark, data_dir, name) for name in names]
 
+def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
+    """Read an input table; stop unless it has the ``required`` columns.
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the columns its files really have."""
-    return _load(spark.read, data_dir, name)
+    Any other column that the files lack is left out, so a job that uses it stops and names it as well.
+    """
+    rows = _declared(require_columns(read_as_stored(spark, data_dir, name), required, name), name)
+    return one_row_per_vehicle(rows) if name == "registrations" else rows
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """:func:`read_table` for several tables."""
+    return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str, required: tuple[str, ...] | None = None) -> DataFrame:
     """Read an input table for a job that publishes; stop unless it has the ``required`` (by default all) columns."""
-    require_columns(read_as_stored(spark, data_dir, name), required or SCHEMAS[name], name)
-    return read_table(spark, data_dir, name)
+    declared = [column for column in SCHEMAS[name] if column not in INDICATORS]
+    return read_table(spark, data_dir, name, required or declared)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the files of an input table as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(schema_of(name))
+    """Follow the files of an input table as they arrive: with its declared schema, or as in :func:`read_table`."""
+    try:
+        reader = spark.readStream.schema(read_as_stored(spark, data_dir, name).schema)
+    except InputError:
+        reader = spark.readStream.schema(", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items()))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one choice.
         path = table_path(data_dir, f"{{{name}}}")
-    return reader.parquet(path)
+    return _declared(reader.parquet(path), name)

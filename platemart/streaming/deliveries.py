@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_start, utc_day
 from platemart.functions.markets import names_market
-from platemart.operators.deliveries import VERSION, dated, latest_versions, undated
+from platemart.operators.checks import require_columns
+from platemart.operators.deliveries import dated, undated
 from platemart.plans.intake.uploads import SHOWN_FIELDS
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
-from platemart.sources.incremental import BUCKET, BatchLog, KeyedTable, id_bucket
-from platemart.sources.workspace import materialize
+from platemart.sources.tables import REGISTRATION, SCHEMAS
 from platemart.streaming.job import StreamJob
 
 # What is wrong with a delivery, by the name under which it is counted.
 FAULTS = {
     "n_undated": "datv IS NULL",
-    "n_late": "datv < received_month",
+    "n_late": "datv < trunc(received_day, 'MM')",
     "n_bad_im_ri": f"im_ri IS NULL OR im_ri NOT IN ({NEW}, {USED})",
     "n_no_market": "NOT has_market",
 }
@@ -27,57 +27,31 @@ def stream_register_upsert(
 ) -> DataFrame:
     """Keep the latest version of every delivered registration in a stored table; undated rows are set aside."""
     job = StreamJob(spark, "current_registrations", data_dir, output_dir, files_per_batch)
-    table = KeyedTable(job.output.claim_table(job.name), job.state, "reg_id", VERSION, peak="n_versions")
-    set_aside = BatchLog(job.output.claim_table("undated_arrivals"))
-    deliveries = job.log("deliveries", BUCKET)
-
-    def count_versions(accepted: DataFrame, batch_id: int) -> DataFrame:
-        bucket = id_bucket(job.state, accepted.select("reg_id").distinct(), "reg_id")
-        arrived = deliveries.record(batch_id, accepted.select("reg_id", "delivery_id", bucket.alias(BUCKET)).distinct())
-        known = deliveries.earlier(batch_id, arrived).join(arrived.select("reg_id").distinct(), "reg_id", "left_semi")
-        return arrived.unionByName(known).groupBy("reg_id").agg(F.count_distinct("delivery_id").alias("n_versions"))
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        accepted = dated(batch)
-        counts, _ = concurrently(
-            spark, lambda: count_versions(accepted, batch_id), lambda: set_aside.record(batch_id, undated(batch))
-        )
-        incoming = materialize(latest_versions(accepted).join(counts, "reg_id"))
-        table.upsert(incoming)
-
-    feed = job.source("registration_feed")
-    job.run(feed, take_in)
-    stored = table.read(feed.withColumn("n_versions", F.lit(0).cast("long")).schema)
+    feed = require_columns(job.source("registration_feed"), SCHEMAS["registration_feed"], "registration_feed")
+    fields = [name for name in REGISTRATION if name != "reg_id"]
+    accepted = dated(feed).dropDuplicates(["reg_id", "delivery_id"])
+    current, _ = concurrently(
+        spark,
+        lambda: job.latest_versions(accepted, fields, n_versions=F.count("*")),
+        lambda: job.append("undated_arrivals", undated(feed)),
+    )
+    by_month = current.withColumn("month_start", month_start("datv"))
+    stored = job.output.refresh(job.name, by_month, "month_start", ["reg_id", "delivery_id", "n_versions"])
     return stored.select("reg_id", "delivery_id", *SHOWN_FIELDS, "n_versions")
 
 
-def _per_received_day(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_rows", "n_deliveries", *FAULTS))
-    return rows.groupBy("received_day").agg(*sums, F.max("max_delay_days").alias("max_delay_days"))
-
-
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch each day's deliveries for repeats, undated and late rows and invalid codes."""
     job = StreamJob(spark, "delivery_quality", data_dir, output_dir, files_per_batch)
-    # A copy has the time of its original, so only the months that a batch touches are searched for it.
-    deliveries = job.log("deliveries", "received_month")
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        arrived = deliveries.record(batch_id, batch.groupBy(*batch.columns).agg(F.count("*").alias("n_rows")))
-        known = deliveries.earlier(batch_id, arrived).selectExpr("delivery_id", "true AS known").distinct()
-        change = arrived.join(known, "delivery_id", "left").selectExpr(
-            "received_day",
-            "n_rows",
-            "IF(known, 0L, 1L) AS n_deliveries",
-            *(f"IF(known IS NULL AND ({fault}), 1L, 0L) AS {name}" for name, fault in FAULTS.items()),
-            "datediff(received_day, datv) AS max_delay_days",
-        )
-        job.output.write(job.name, job.add_up(batch_id, change, _per_received_day))
-
-    day = utc_day("received_at")
-    described = {"received_day": day, "received_month": month_start(day), "has_market": names_market("march")}
+    described = {"received_day": utc_day("received_at"), "has_market": names_market("march")}
     feed = job.source("registration_feed").withColumns(described)
-    job.run(feed.select("delivery_id", "datv", "im_ri", *described), take_in)
-    return job.output.read(job.name)
+    deliveries = job.aggregate(feed, ["delivery_id", "datv", "im_ri", *described], copies=F.count("*"))
+    days = deliveries.groupBy("received_day").agg(
+        F.sum("copies").alias("n_rows"),
+        F.count("*").alias("n_deliveries"),
+        *(F.expr(f"count_if({fault}) AS {name}") for name, fault in FAULTS.items()),
+        F.expr("max(datediff(received_day, datv)) AS max_delay_days"),
+    )
+    return job.output.write(job.name, days)

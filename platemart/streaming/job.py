@@ -1,17 +1,25 @@
-"""The frame shared by all streaming jobs."""
+"""The frame shared by all streaming jobs. Whatever a stream remembers lives in Spark's state store."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from platemart.sources.incremental import BatchLog
+from platemart.operators.deliveries import VERSION, one_row_per_vehicle, volume_column
 from platemart.sources.literals import literal_table
+from platemart.sources.location import Location
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_stream
 
 
+def drain(writer: DataStreamWriter, checkpoint: Location) -> None:
+    """Process everything that has arrived since the last run, in as many micro-batches as it takes."""
+    writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start().awaitTermination()
+
+
 class StreamJob:
-    """A stream over one input table that maintains the output table ``name``. Its state lies beside that table."""
+    """A stream over one input table that maintains the output table ``name``. Its checkpoint lies beside that table."""
 
     def __init__(
         self, spark: SparkSession, name: str, data_dir: str, output_dir: str | None, files_per_batch: int | None
@@ -19,30 +27,38 @@ class StreamJob:
         self.spark = spark
         self.name = name
         self.output = OutputFolder(spark, output_dir)
-        self.state = self.output.root / f"_{name}_state"
+        self.checkpoint = self.output.root / f"_checkpoints/{name}"
         self._data_dir = data_dir
         self._files_per_batch = files_per_batch
 
     def source(self, table: str) -> DataFrame:
         return read_stream(self.spark, self._data_dir, table, self._files_per_batch)
 
-    def log(self, name: str, partition: str | None = None) -> BatchLog:
-        return BatchLog(self.state / name, partition)
-
-    def add_up(self, batch_id: int, change: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The running totals after this batch: ``combine`` reduces the previous totals and the batch's ``change``."""
-        totals = self.log("totals")
-        return totals.record(batch_id, combine(change.unionByName(totals.previous(batch_id, change))))
-
-    def run(self, rows: DataFrame, take_in: Callable[[DataFrame, int], None]) -> None:
-        """Hand every waiting micro-batch of ``rows`` to ``take_in``, which must be safe to repeat for a batch."""
-        query = (
-            rows.writeStream.foreachBatch(take_in)
-            .option("checkpointLocation", (self.state / "checkpoint").path)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        if not self.output.table(self.name).exists():
-            # Nothing has arrived yet. The empty table is made as batch 0, which the first real batch replaces.
-            take_in(literal_table(self.spark, [], rows.schema.toDDL()), 0)
+    def aggregate(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+        """Fold the waiting ``rows`` into one row of state per key, and return all that state as a table.
+
+        A micro-batch touches only its own keys. Outputs are derived from the state, so a lost one is simply published
+        again. Each aggregate must be its own state, as ``count`` and ``max`` are.
+        """
+        folded = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        drain(folded.writeStream.outputMode("update").format("noop"), self.checkpoint)
+        if not any(commit.name.isdigit() for commit in (self.checkpoint / "commits").children()):
+            return literal_table(self.spark, [], folded.schema.toDDL())
+        state = self.spark.read.format("statestore").load(self.checkpoint.path)
+        return state.select("key.*", "value.*").toDF(*folded.columns)
+
+    def latest_versions(self, deliveries: DataFrame, fields: Sequence[str], **aggregates: Column) -> DataFrame:
+        """The ``fields`` of the newest version of every registration delivered so far, with ``aggregates`` of all."""
+        newest = F.max(F.struct(*VERSION, *fields, *volume_column(deliveries)))
+        state = self.aggregate(deliveries, ["reg_id"], newest=newest, **aggregates)
+        return one_row_per_vehicle(state.select("reg_id", "newest.*", *aggregates))
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add the waiting ``rows`` to the table ``name`` exactly once, and return the whole table.
+
+        The table holds its own checkpoint, so if it is lost the next run builds it again from the start.
+        """
+        table = self.output.claim_table(name)
+        writer = rows.writeStream.format("parquet").option("path", table.path).partitionBy(*partition_by)
+        drain(writer, table / "_checkpoint")
+        return self.spark.read.schema(rows.schema).parquet(table.path)

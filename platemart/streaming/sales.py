@@ -1,27 +1,21 @@
 """Sales figures that follow deliveries and their corrections.
 
-Each micro-batch is compared with the stored versions of its own registrations only. A newer version withdraws the
-sale that the old one counted and adds its own, so totals are adjusted instead of recounted.
+The stream keeps the few fields of each registration's newest version that a figure needs, and each run counts the
+sales among them. A correction therefore moves or withdraws its sale, however late and in whatever order it comes.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import in_years
-from platemart.functions.markets import is_sale
 from platemart.functions.numeric import ratio, snap
-from platemart.functions.text import category, label, match_key
-from platemart.operators.deliveries import VERSION, dated, latest_versions
-from platemart.operators.sales import sum_by, with_dimensions
+from platemart.operators.deliveries import dated
+from platemart.operators.sales import CODE, count_by, having_label, sales, sum_by
 from platemart.operators.series import in_order
-from platemart.plans.enrichment.segments import segment_label_lookup
+from platemart.plans.enrichment.segments import with_segment_labels
 from platemart.plans.filed.figures import company_forecasts, read_baseline
 from platemart.settings import DEFAULT_STUDY, Study
-from platemart.sources.incremental import BUCKET, id_bucket
 from platemart.sources.tables import read_table
-from platemart.sources.workspace import materialize
 from platemart.streaming.job import StreamJob
 
 WEEK_DAYS = 7
@@ -30,80 +24,39 @@ WEEK_DAYS = 7
 ALERT_GAP = 0.15
 
 
-def _superseding(job: StreamJob, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Log the versions in ``batch`` that become current, each with the sale it ``replaces``."""
-    versions = job.log("versions", BUCKET)
-    arrived = batch.withColumn(BUCKET, id_bucket(job.state, batch, "reg_id"))
-    known = latest_versions(versions.earlier(batch_id, arrived).join(arrived, "reg_id", "left_semi"))
-    stored = known.select("reg_id", F.struct(*VERSION).alias("stored_version"), F.col("sale").alias("replaces"))
-    is_newer = F.coalesce(F.struct(*VERSION) > F.col("stored_version"), F.lit(True))
-    return versions.record(batch_id, arrived.join(stored, "reg_id", "left").where(is_newer).drop("stored_version"))
-
-
-def _follow_sales(
-    job: StreamJob,
-    keys: Sequence[str],
-    fields: Sequence[str] = (),
-    describe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    present: Callable[[DataFrame], DataFrame] = lambda counts: counts,
-) -> DataFrame:
-    """Keep the ``ventes`` per ``keys`` current and publish them in the shape that ``present`` gives them.
-
-    ``describe`` derives the keys that a sale does not have by itself from the feed's ``fields``.
-    """
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        described = describe(with_dimensions(latest_versions(batch)))
-        current = materialize(described.select("reg_id", *VERSION, F.when(is_sale(), F.struct(*keys)).alias("sale")))
-        moves = _superseding(job, current, batch_id).selectExpr("stack(2, sale, 1L, replaces, -1L) AS (sale, ventes)")
-        change = moves.where("sale IS NOT NULL").select("sale.*", "ventes")
-        counts = job.add_up(batch_id, change, lambda rows: sum_by(rows, *keys).where("ventes > 0"))
-        job.output.write(job.name, present(counts))
-
-    job.run(
-        dated(job.source("registration_feed")).select("reg_id", *VERSION, "datv", "im_ri", "march", *fields), take_in
-    )
-    return job.output.read(job.name)
+def _current_sales(job: StreamJob, *fields: str) -> DataFrame:
+    return sales(job.latest_versions(dated(job.source("registration_feed")), ["datv", "im_ri", "march", *fields]))
 
 
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the daily sales of each market current as deliveries, repeats and corrections arrive."""
-    return _follow_sales(StreamJob(spark, "daily_sales", data_dir, output_dir, files_per_batch), ["jour", "marche"])
+    job = StreamJob(spark, "daily_sales", data_dir, output_dir, files_per_batch)
+    return job.output.write(job.name, count_by(_current_sales(job), "jour", "marche"))
 
 
 def stream_trailing_week(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each city's seven-day sales and their daily mean current as deliveries arrive."""
-
-    def weeks(counts: DataFrame) -> DataFrame:
-        counted_on = F.explode(F.sequence("jour", F.date_add("jour", WEEK_DAYS - 1)))
-        sums = sum_by(counts.where("ville IS NOT NULL").withColumn("jour", counted_on), "ville", "jour")
-        return sums.selectExpr("ville", "jour", "ventes AS ventes_7d", f"ventes / {WEEK_DAYS} AS ventes_ma7")
-
     job = StreamJob(spark, "trailing_week", data_dir, output_dir, files_per_batch)
-    return _follow_sales(
-        job, ["ville", "jour"], ["ville"], lambda rows: rows.withColumn("ville", label("ville")), weeks
-    )
+    counts = count_by(having_label(_current_sales(job, "ville"), "ville"), "jour", labels=["ville"])
+    counted_on = F.explode(F.sequence("jour", F.date_add("jour", WEEK_DAYS - 1)))
+    sums = sum_by(counts.withColumn("jour", counted_on), "ville", "jour")
+    weeks = sums.selectExpr("ville", "jour", "ventes AS ventes_7d", f"ventes / {WEEK_DAYS} AS ventes_ma7")
+    return job.output.write(job.name, weeks)
 
 
 def stream_segment_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Give arriving sales their segment and keep the monthly segment volumes and shares current."""
-    segments = segment_label_lookup(read_table(spark, data_dir, "type_codes"))
-
-    def with_segment(rows: DataFrame) -> DataFrame:
-        return segments.attach(rows, match_key("cd_typ_cons")).withColumn("segment", category("segment"))
-
-    def shares(counts: DataFrame) -> DataFrame:
-        share = ratio("ventes", F.sum("ventes").over(Window.partitionBy("month_start")))
-        return counts.select("month_start", "segment", F.col("ventes").alias("vol"), share.alias("share"))
-
     job = StreamJob(spark, "segment_sales", data_dir, output_dir, files_per_batch)
-    return _follow_sales(job, ["month_start", "segment"], ["cd_typ_cons"], with_segment, shares)
+    codes = count_by(_current_sales(job, CODE), "month_start", labels=[CODE])
+    counts = sum_by(with_segment_labels(codes, read_table(spark, data_dir, "type_codes")), "month_start", "segment")
+    share = ratio("ventes", F.sum("ventes").over(Window.partitionBy("month_start"))).alias("share")
+    return job.output.write(job.name, counts.select("month_start", "segment", F.col("ventes").alias("vol"), share))
 
 
 def stream_forecast_monitor(
@@ -114,15 +67,13 @@ def stream_forecast_monitor(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Track each company's year-to-date sales against its baseline as deliveries arrive, and raise alerts."""
-    this_year = in_years("month_start", study.forecast_year)
-    forecasts = materialize(company_forecasts(read_baseline(spark, data_dir, this_year)))
-
-    def year_to_date(counts: DataFrame) -> DataFrame:
-        so_far = in_order(["societe"], "month_start")
-        months = counts.where(this_year & F.isnotnull("societe")).join(forecasts, ["societe", "month_start"], "full")
-        running = {"ytd_actual": F.sum("ventes").over(so_far), "ytd_forecast": snap(F.sum("forecast").over(so_far))}
-        alert = f"round(abs(ytd_forecast - ytd_actual) / ytd_actual, 9) >= {ALERT_GAP} AS alert"
-        return months.withColumns(running).where("ventes > 0").selectExpr("societe", "month_start", *running, alert)
-
     job = StreamJob(spark, "forecast_monitor", data_dir, output_dir, files_per_batch)
-    return _follow_sales(job, ["societe", "month_start"], ["societe"], present=year_to_date)
+    this_year, keys = in_years("month_start", study.forecast_year), ["societe", "month_start"]
+    forecasts = company_forecasts(read_baseline(spark, data_dir, this_year))
+    counts = count_by(_current_sales(job, "societe").where(this_year & F.isnotnull("societe")), *keys)
+
+    so_far = in_order(["societe"], "month_start")
+    running = {"ytd_actual": F.sum("ventes").over(so_far), "ytd_forecast": snap(F.sum("forecast").over(so_far))}
+    alert = f"round(abs(ytd_forecast - ytd_actual) / ytd_actual, 9) >= {ALERT_GAP} AS alert"
+    months = counts.join(forecasts, keys, "full").withColumns(running).where("ventes > 0")
+    return job.output.write(job.name, months.selectExpr(*keys, *running, alert))

@@ -16,17 +16,13 @@ from platemart.plans.intake.yearly_files import (
     yearly_rows,
 )
 from platemart.session import concurrently
-from platemart.sources.incremental import BatchLog
-from platemart.sources.workspace import stage
-from platemart.streaming.job import StreamJob
+from platemart.streaming.job import StreamJob, drain
 
 log = logging.getLogger(__name__)
 
 
-def _per_month(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("month_start").agg(
-        F.sum("n_rows").alias("n_rows"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
-    )
+def _cleaned(texts: DataFrame) -> DataFrame:
+    return typed_rows(texts.select(row_digest(*FIELDS).alias("digest"), *FIELDS))
 
 
 def stream_yearly_file_intake(
@@ -34,31 +30,29 @@ def stream_yearly_file_intake(
 ) -> DataFrame:
     """Add the unseen rows of arriving yearly files to the cleaned table, and keep its monthly summary current.
 
-    A workbook must arrive within one batch. Rows are recognised by a digest of their cells, which is looked up only
-    in the stored years that the batch touches.
+    A first stream reads the cells under each sheet's header, for which a workbook must arrive within one batch. A
+    second keeps the digests of all rows seen as its state and appends the others.
     """
     job = StreamJob(spark, "intake_months", data_dir, output_dir, files_per_batch)
-    cleaned = BatchLog(job.output.claim_table("cleaned_arrivals"), "annee")
-    skipped = BatchLog(job.output.claim_table("skipped_arrivals"))
-
-    def store_unseen(batch: DataFrame, layouts: DataFrame, batch_id: int) -> DataFrame:
-        digest = row_digest(*FIELDS).alias("digest")
-        arrived = stage(typed_rows(distinct_rows(batch, layouts.where("usable")).select(digest, *FIELDS)))
-        known = cleaned.earlier(batch_id, arrived.select("digest", "annee"))
-        return cleaned.record(batch_id, arrived.join(known, "digest", "left_anti"))
+    parsed, skipped = job.output.claim_table("parsed_arrivals"), job.output.claim_table("skipped_arrivals")
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        layouts = yearly_layouts(batch)
-        added, n_skipped = concurrently(
+    def parse(batch: DataFrame, batch_id: int) -> None:
+        layouts, folder = yearly_layouts(batch), f"batch={batch_id}"
+        cleaned = _cleaned(distinct_rows(batch, layouts.where("usable")))
+        *_, n_skipped = concurrently(
             spark,
-            lambda: store_unseen(batch, layouts, batch_id),
-            lambda: skipped.record(batch_id, skipped_sheets(layouts)).count(),
+            lambda: cleaned.write.parquet((parsed / folder).path, "overwrite"),
+            lambda: skipped_sheets(layouts).write.parquet((skipped / folder).path, "overwrite"),
+            skipped_sheets(layouts).count,
         )
         if n_skipped:
             log.warning("%d sheets of batch %d have no usable header; see skipped_arrivals", n_skipped, batch_id)
-        change = added.select(month_start("datv"), F.lit(1).cast("long"), "datv", "datv")
-        change = change.toDF("month_start", "n_rows", "first_day", "last_day")
-        job.output.write(job.name, job.add_up(batch_id, change, _per_month))
 
-    job.run(yearly_rows(job.source("workbook_rows")), take_in)
-    return job.output.read(job.name)
+    drain(yearly_rows(job.source("workbook_rows")).writeStream.foreachBatch(parse), job.checkpoint)
+    schema = _cleaned(spark.range(0).withColumns(dict.fromkeys(FIELDS, F.lit("")))).schema
+    arrived = spark.readStream.schema(schema).parquet(f"{parsed.path}/*")
+    cleaned = job.append("cleaned_arrivals", arrived.dropDuplicates(["digest"]), ["annee"])
+    months = cleaned.groupBy(month_start("datv").alias("month_start")).agg(
+        F.count("*").alias("n_rows"), F.min("datv").alias("first_day"), F.max("datv").alias("last_day")
+    )
+    return job.output.write(job.name, months)

@@ -6,8 +6,8 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from platemart.catalog import all_jobs
 from platemart.errors import InputError
@@ -30,10 +30,22 @@ from platemart.plans.intake.yearly_files import clean_yearly_files
 from platemart.plans.market.dashboard import selection_breakdown
 from platemart.plans.market.exploration import market_exploration_report
 from platemart.plans.mining.associations import daily_context_rules, registration_rules
-from platemart.sources import incremental
+from platemart.sources.location import Location
+from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import REGISTRATION
 from platemart.sources.workspace import SHARED_FOLDER_SETTING, shared_folder
-from tests.support import assert_as_stated, frame, input_folder, report, sale, stated, stored, stored_table, tuples
+from tests.support import (
+    as_table,
+    assert_as_stated,
+    frame,
+    input_folder,
+    report,
+    sale,
+    stated,
+    stored,
+    stored_table,
+    tuples,
+)
 
 
 @pytest.mark.parametrize("job", [clean_yearly_files, attach_daily_features, yearly_csv_export, scenario_report])
@@ -51,6 +63,7 @@ def test_a_rerun_replaces_what_the_last_run_wrote(spark, small, awkward, tmp_pat
         (market_exploration_report, "registrations", "marque"),
         (prepare_daily_features, "registrations", "im_ri"),
         (annual_upload_comparison, "registration_feed", "cd_genre"),
+        (annual_upload_comparison, "registration_feed", "march"),
         (annual_upload_merge, "registration_feed", "datv"),
     ],
 )
@@ -84,9 +97,35 @@ def test_enrichment_gives_the_same_rows_when_nothing_may_be_broadcast(spark, awk
     assert (figures["coverage_pct"]["segment"], figures["coverage_pct"]["pays_dorigine"]) == (100, 0)
 
 
-def test_enrichment_stops_on_a_repeated_id(spark, tmp_path):
+def test_enrichment_stops_on_a_repeated_id_and_leaves_the_last_good_table(spark, tmp_path):
+    output = tmp_path / "out"
+    good = enrich_registrations(spark, input_folder(tmp_path, registrations=[sale(date(2025, 1, 1))] * 3), str(output))
+    repeated = input_folder(tmp_path / "repeated", registrations=[sale(date(2025, 1, 1), reg_id=1)] * 2)
     with pytest.raises(InputError, match="1 repeat an id"):
-        enrich_registrations(spark, input_folder(tmp_path, registrations=[sale(date(2025, 1, 1), reg_id=1)] * 2))
+        enrich_registrations(spark, repeated, str(output))
+    assert tuples(good, "reg_id") == [(1,), (2,), (3,)] and not list(output.glob("_drafts/*"))
+
+
+def test_a_write_that_fails_halfway_leaves_the_last_good_table(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    output.write("numbers", spark.range(2))
+    with pytest.raises(Exception, match="stopped for the test"):
+        output.write("numbers", spark.range(99).selectExpr("IF(id < 98, id, raise_error('stopped for the test')) id"))
+    assert tuples(output.read("numbers")) == [(0,), (1,)]
+
+
+def test_any_job_stops_on_a_column_that_it_uses_and_on_no_other(spark, small, tmp_path):
+    register = stored_table(small, "registrations").drop_columns("marque")
+    folder = input_folder(tmp_path, like=small, registrations=register)
+    with pytest.raises(AnalysisException, match="`marque`"):
+        all_jobs()["monthly_market_panel"](spark, folder)
+    assert_as_stated(all_jobs()["year_month_heatmap"](spark, folder), small, "year_month_heatmap")
+
+
+def test_a_volume_column_counts_as_so_many_rows(spark, tmp_path):
+    register = as_table("registrations", [sale(date(2025, 1, 1))] * 3).append_column("VENTES", [[12, None, 0]])
+    panel = all_jobs()["monthly_market_panel"](spark, input_folder(tmp_path, registrations=register))
+    assert tuples(panel, "total") == [(13,)]
 
 
 def test_daily_tables_share_one_layout(spark, small, tmp_path):
@@ -114,12 +153,13 @@ def test_daily_gaps_can_be_interpolated_and_are_reported(spark, tmp_path, caplog
 
 def test_readiness_fails_broken_tables_and_goes_on(spark, small, tmp_path):
     def audit(folder: Path) -> dict:
-        return dict(tuples(readiness_report(spark, small, str(folder), publish=False), "check_name", "status"))
+        return dict(tuples(readiness_report(spark, small, str(folder)), "check_name", "status"))
 
     nothing = audit(tmp_path / "nothing")
     assert len(nothing) == 13 and nothing["verdict"] == "BLOCKED"
-    readiness_report(spark, small, str(tmp_path))
-    assert audit(tmp_path)["verdict"] == "READY"
+    readiness_report(spark, small, str(tmp_path), publish=True)
+    audited = set(tmp_path.glob("*_f*.parquet/part-*"))
+    assert audit(tmp_path)["verdict"] == "READY" and audited == set(tmp_path.glob("*_f*.parquet/part-*"))
     # Bytes made up for the test, in place of a Parquet file.
     next(tmp_path.glob("daily_future.parquet/part-*")).write_bytes(b"not a table")
     broken = audit(tmp_path)
@@ -130,7 +170,7 @@ def test_readiness_fails_broken_tables_and_goes_on(spark, small, tmp_path):
 def test_readiness_notices_overlapping_splits_and_absent_columns(spark, small, tmp_path):
     rows = "(DATE'2024-01-02', 'train'), (DATE'2024-01-01', 'validation'), (DATE'2024-01-03', 'validation')"
     spark.sql(f"VALUES {rows} AS days(jour, split_name)").write.parquet(str(tmp_path / "daily_features.parquet"))
-    checks = {name: rest for name, *rest in tuples(readiness_report(spark, small, str(tmp_path), publish=False))}
+    checks = {name: rest for name, *rest in tuples(readiness_report(spark, small, str(tmp_path)))}
     assert checks["split_overlaps"] == [1, "FAIL"] and checks["ventes_coverage_pct"] == [0, "WARN"]
     assert checks["daily_rows"] == [3, "PASS"] and checks["missing_columns"][1] == "FAIL"
 
@@ -195,29 +235,29 @@ def test_example_scenarios_can_be_added_in_place_twice(spark, small, tmp_path):
     assert once.to_pylist()[: len(history)] == history and len(once["entry_id"].unique()) == once.num_rows
 
 
-def test_uploads_merge_in_any_order_and_survive_a_stop_while_copying(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 100)
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+def test_uploads_merge_in_any_order_and_survive_a_stop(spark, awkward, tmp_path, monkeypatch, setting, broadcast_bytes):
+    setting(BROADCAST_SETTING, broadcast_bytes)
     feed, output = stored_table(awkward, "registration_feed"), tmp_path / "out"
     late, early = (
         input_folder(tmp_path / name, like=awkward, registration_feed=part)
         for name, part in [("late", feed[150:]), ("early", feed[:200])]
     )
     annual_upload_merge(spark, late, str(output))
-    files = set(output.glob("registrations.parquet/*/part-*"))
+    move = Location.move_to
 
-    def stop_while_copying(table: incremental.KeyedTable) -> None:
-        if (output / "_merge_state/pending").exists():
-            for damaged in output.glob("registrations.parquet/bucket=0/part-*"):
-                pq.write_table(pq.read_table(damaged).slice(0, 0), damaged)
+    def stop_once_a_year_is_moved_away(source: Location, target: Location) -> None:
+        move(source, target)
+        if "annee=" in source.name:
             raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(incremental.KeyedTable, "_copy_in", stop_while_copying)
+        patch.setattr(Location, "move_to", stop_once_a_year_is_moved_away)
         annual_upload_merge(spark, early, str(output))
     assert_as_stated(annual_upload_merge(spark, early, str(output)), awkward, "annual_upload_merge")
-    assert {path for path in files if path.parent.name != "bucket=0"} <= set(
-        output.glob("registrations.parquet/*/part-*")
-    )
+    files = set(output.glob("registrations.parquet/*/part-*"))
+    annual_upload_merge(spark, late, str(output))
+    assert files == set(output.glob("registrations.parquet/*/part-*"))
     kinds = stated(awkward, "annual_upload_merge").change_kind.value_counts()
     undated = feed.to_pandas().query("datv.isna()").delivery_id.nunique()
     assert report(output, "merge") == {"inserted": kinds["inserted"], "updated": kinds["updated"], "undated": undated}

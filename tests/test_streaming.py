@@ -8,12 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from platemart.sources.incremental import BatchLog, KeyedTable
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import SCHEMAS
 from platemart.streaming.deliveries import stream_quality_monitor, stream_register_upsert
+from platemart.streaming.job import StreamJob
 from platemart.streaming.sales import (
     stream_daily_sales,
     stream_forecast_monitor,
@@ -42,6 +41,13 @@ class Landing:
     def run(self, job):
         return job(self.spark, self.data, self.output, files_per_batch=1)
 
+    def forget_last_commits(self) -> None:
+        """Leave every checkpoint as a stop would that came between a batch's work and its commit."""
+        for commits in Path(self.output).glob("**/commits"):
+            last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+            for name in (str(last), f".{last}.crc"):
+                (commits / name).unlink()
+
 
 @pytest.fixture
 def landing(spark, awkward, tmp_path):
@@ -49,11 +55,11 @@ def landing(spark, awkward, tmp_path):
 
 
 def stop_after(monkeypatch, owner: type, method: str) -> None:
-    """Make the job stop right after ``method`` has done its work, before the batch is committed."""
+    """Make the job stop right after ``method`` has done its work."""
     original = getattr(owner, method)
 
-    def interrupted(*arguments):
-        original(*arguments)
+    def interrupted(*arguments, **options):
+        original(*arguments, **options)
         raise RuntimeError("stopped for the test")
 
     monkeypatch.setattr(owner, method, interrupted)
@@ -63,11 +69,11 @@ def stop_after(monkeypatch, owner: type, method: str) -> None:
     ("job", "owner", "method"),
     [
         (stream_daily_sales, OutputFolder, "write"),
-        (stream_trailing_week, BatchLog, "record"),
+        (stream_trailing_week, StreamJob, "aggregate"),
         (stream_segment_sales, OutputFolder, "write"),
-        (stream_forecast_monitor, BatchLog, "record"),
+        (stream_forecast_monitor, StreamJob, "aggregate"),
         (stream_quality_monitor, OutputFolder, "write"),
-        (stream_register_upsert, KeyedTable, "upsert"),
+        (stream_register_upsert, OutputFolder, "_switch"),
     ],
 )
 def test_feed_in_overlapping_batches_with_a_stop(landing, awkward, monkeypatch, job, owner, method):
@@ -75,9 +81,10 @@ def test_feed_in_overlapping_batches_with_a_stop(landing, awkward, monkeypatch,
     folder.deliver(feed[200:])
     folder.run(job)
     folder.deliver(feed[100:200], feed[:100])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
         stop_after(patch, owner, method)
         folder.run(job)
+    folder.forget_last_commits()
     assert_as_stated(folder.run(job), awkward, job.__name__)
 
 
@@ -103,7 +110,45 @@ def test_upsert_starts_on_an_empty_folder_and_sets_undated_rows_aside(landing, a
     assert_as_stated(folder.run(stream_register_upsert), awkward, "stream_register_upsert")
     undated = feed.filter(pc.field("datv").is_null())["delivery_id"].to_pylist()
     assert sorted(stored(folder.output, "undated_arrivals").delivery_id) == sorted(set(undated))
-    assert len(list(Path(folder.output, "current_registrations.parquet").glob("bucket=*"))) <= 2
+
+
+def test_a_correction_rewrites_only_its_own_months(landing, awkward):
+    feed, folder = stored_table(awkward, "registration_feed"), landing("registration_feed")
+    table = Path(folder.output, "current_registrations.parquet")
+
+    def deliver(version: int, day: date, *more: pa.Table) -> set[Path]:
+        row = {"delivery_id": 10**12 + version, "received_at": datetime(2026, 3, version, tzinfo=UTC), "reg_id": 10**15}
+        folder.deliver(as_table("registration_feed", [row | sale(day)]), *more)
+        folder.run(stream_register_upsert)
+        return set(table.glob("*/part-*"))
+
+    before, after = deliver(1, date(2001, 1, 5), feed), deliver(2, date(2002, 2, 5))
+    assert {path.parent.name for path in before ^ after} == {"month_start=2001-01-01", "month_start=2002-02-01"}
+    assert len({path.parent for path in after}) > 3
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(stream_daily_sales, "daily_sales"), (stream_register_upsert, "current_registrations")]
+)
+def test_a_lost_output_is_published_again_from_the_state(landing, awkward, job, table):
+    folder = landing("registration_feed")
+    folder.deliver(stored_table(awkward, "registration_feed"))
+    folder.run(job)
+    Path(folder.output, f"{table}.parquet").rename(Path(folder.output, "lost"))
+    assert_as_stated(folder.run(job), awkward, job.__name__)
+
+
+def test_thirty_batches_each_touch_only_their_own_ids(spark, landing, setting):
+    setting("spark.sql.shuffle.partitions", 2)
+    folder, version = landing("registration_feed"), {"received_at": datetime(2026, 3, 1, tzinfo=UTC)}
+    for batch in range(30):
+        rows = [version | sale(date(2026, 1, 1), reg_id=5 * batch + n, delivery_id=10 * batch + n) for n in range(10)]
+        folder.deliver(as_table("registration_feed", rows))
+        if batch % 15 == 14:
+            assert tuples(folder.run(stream_daily_sales)) == [(date(2026, 1, 1), "VP", 5 * batch + 10)]
+    reader = spark.read.format("statestore").options(readChangeFeed=True, changeStartBatchId=0)
+    changes = reader.load(f"{folder.output}/_checkpoints/daily_sales").groupBy("batch_id").count()
+    assert tuples(changes) == [(batch, 10) for batch in range(30)]
 
 
 def test_yearly_files_in_any_order_and_twice(landing, awkward, monkeypatch):
@@ -115,9 +160,10 @@ def test_yearly_files_in_any_order_and_twice(landing, awkward, monkeypatch):
     folder.deliver(files("again.xlsx", "SEGMENTATION.xlsx"))
     folder.run(stream_yearly_file_intake)
     folder.deliver(files("year1.xlsx", "year0.xlsx", "blank.xlsx"), files("year0.xlsx"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
         stop_after(patch, OutputFolder, "write")
         folder.run(stream_yearly_file_intake)
+    folder.forget_last_commits()
     assert_as_stated(folder.run(stream_yearly_file_intake), awkward, "stream_yearly_file_intake")
     assert len(stored(folder.output, "cleaned_arrivals")) == len(stated(awkward, "clean_yearly_files"))
     assert sorted(stored(folder.output, "skipped_arrivals").sheet_name) == ["null header", "sheet3"]
