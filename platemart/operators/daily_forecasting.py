@@ -1,6 +1,7 @@
 """Daily models, refitted for every year they predict. Each series, model and year is fitted by a task."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,6 @@ from platemart.operators.boosting import fit_boosted_trees
 from platemart.operators.linear_models import seasonal_ar, trend_and_seasons
 from platemart.settings import MARKETS
 
-N_TREES = 400
 LEARNING_RATE = 0.05
 
 
@@ -24,8 +24,8 @@ def _trend(sold: np.ndarray, calendar: np.ndarray) -> np.ndarray:
     return trend_and_seasons(sold[None], calendar, harmonics={365.25: 10, 7: 3})[0]
 
 
-def _boosted(sold: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-    return fit_boosted_trees(calendar[: len(sold)], sold, N_TREES, LEARNING_RATE).predict(calendar[len(sold) :])
+def _boosted(sold: np.ndarray, calendar: np.ndarray, n_trees: int) -> np.ndarray:
+    return fit_boosted_trees(calendar[: len(sold)], sold, n_trees, LEARNING_RATE).predict(calendar[len(sold) :])
 
 
 # The slowest model comes first, so that its tasks start first.
@@ -66,7 +66,12 @@ def _one_copy_per_fit(days: DataFrame, models: Sequence[str], years: Sequence[in
 
 
 def predict_days(
-    history: DataFrame, template: DataFrame, candidates: Sequence[str], models: Sequence[str], years: Sequence[int]
+    history: DataFrame,
+    template: DataFrame,
+    candidates: Sequence[str],
+    models: Sequence[str],
+    years: Sequence[int],
+    n_trees: int,
 ) -> DataFrame:
     """``actual`` and ``predicted`` per model, market and day of ``years``, each year from the days before it.
 
@@ -74,6 +79,7 @@ def predict_days(
     for a stretch of them. The last year is the future and has no actuals.
     """
     features = shared_features(candidates, history, template)
+    fits = DAILY_MODELS | {"boosted": partial(_boosted, n_trees=n_trees)}
 
     def fit(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
         _, model_name, year = key
@@ -81,7 +87,7 @@ def predict_days(
         held_out = pd.DatetimeIndex(days.jour).year == year
         training = days.actual.notna().to_numpy() & ~held_out
         calendar = days[features].fillna(0).to_numpy(float)[training.argmax() :]
-        predicted = continue_series(DAILY_MODELS[model_name], days.actual[training].to_numpy(), calendar)
+        predicted = continue_series(fits[model_name], days.actual[training].to_numpy(), calendar)
         target = days.loc[held_out, ["model_name", "marche", "jour", "actual"]]
         return target.assign(predicted=predicted[-len(target) :])
 

@@ -107,7 +107,7 @@ def forecast_series(
 
     ``series`` comes from :func:`histories` and may have ``indicators``, one array of further regressors per history
     month; they stay at their last values afterwards. Rows get ``actual``, ``year_earlier``, the model-free
-    ``seasonal_naive``, and a column per model that is null where the model cannot be fitted.
+    ``seasonal_naive``, a column per model that is null where the model cannot be fitted, and the month's indicators.
     """
     keys = [name for name in series.columns if name not in ("history", "indicators")]
     if models:
@@ -116,6 +116,7 @@ def forecast_series(
             name: _model_column(MONTHLY_MODELS[name], calendar, timeline.n_train, with_indicators) for name in models
         }
         series = series.withColumns(fits)
+    of_month = ["get(indicators, least(step, size(indicators) - 1)) AS indicators"] * ("indicators" in series.columns)
     steps = f"sequence({timeline.offset(since or timeline.holdout)}, {timeline.offset(timeline.end)})"
     return series.withColumn("step", F.explode(F.expr(steps))).selectExpr(
         *keys,
@@ -124,4 +125,5 @@ def forecast_series(
         "coalesce(get(history, step - 12), 0) AS year_earlier",
         f"{_seasonal_naive(timeline)} AS seasonal_naive",
         *(f"nanvl(get({name}, step - {timeline.n_train}), NULL) AS {name}" for name in models),
+        *of_month,
     )

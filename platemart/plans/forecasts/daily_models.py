@@ -21,7 +21,8 @@ def _predict(
     history: DataFrame, periods: DataFrame, study: Study, models: Sequence[str], first_predicted: int
 ) -> DataFrame:
     template = market_calendar(periods, study.first_year, study.forecast_year)
-    return predict_days(history, template, CALENDAR_FEATURES, models, range(first_predicted, study.forecast_year + 1))
+    years = range(first_predicted, study.forecast_year + 1)
+    return predict_days(history, template, CALENDAR_FEATURES, models, years, study.daily_trees)
 
 
 def daily_calendar_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

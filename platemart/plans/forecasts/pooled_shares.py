@@ -16,11 +16,14 @@ from platemart.settings import DEFAULT_STUDY, Study
 from platemart.sources.tables import read_table
 from platemart.sources.workspace import materialize
 
-N_TREES = 10
 LEARNING_RATE = 0.3
 TREE_DEPTH = 4
 SEED = 42
 
+# One code in this many validates. Boosting stops once a tree lowers their error by less than this share.
+VALIDATING_EVERY = 5
+MIN_IMPROVEMENT = 1e-4
+
 # Shares are learned in millionths; MLlib takes a node with a tiny variance for a pure one.
 _UNIT = 1e-6
 
@@ -33,17 +36,22 @@ def type_code_share_backtest(spark: SparkSession, data_dir: str, study: Study =
             CODE, "month_start", "total", "share", "share_ma6",
             f"(share - share_ma6) / {_UNIT}D AS label",
             f"array({', '.join(SHARE_FEATURES)}) AS features",
+            f"pmod(xxhash64({CODE}), {VALIDATING_EVERY}) = 0 AS validates",
         )
     ).withColumn("features", array_to_vector("features"))
     held_out = F.col("month_start") >= study.test_start
     training, test = rows.where(~held_out), rows.where(held_out)
 
-    if training.isEmpty():
+    roles = {row.validates for row in training.select("validates").distinct().collect()}
+    if not roles:
         scored = test.withColumn("prediction", F.lit(0.0))
     else:
         learner = GBTRegressor(
-            maxIter=N_TREES, stepSize=LEARNING_RATE, maxDepth=TREE_DEPTH, minInstancesPerNode=20, seed=SEED
-        )
+            maxIter=study.share_trees, stepSize=LEARNING_RATE, maxDepth=TREE_DEPTH, minInstancesPerNode=20, seed=SEED
+        ).setParams(validationIndicatorCol="validates", validationTol=MIN_IMPROVEMENT)
+        if len(roles) == 1:
+            # Too few codes to hold some out, so the same rows serve for both.
+            training = training.withColumn("validates", F.explode(F.lit([False, True])))
         scored = learner.fit(training).transform(test)
     return scored.selectExpr(
         CODE, "month_start", "total", "share AS actual_share",

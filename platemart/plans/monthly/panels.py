@@ -9,7 +9,7 @@ from platemart.operators.periods import with_ramadan_days
 from platemart.operators.sales import count_by, sales, sum_by, sum_where
 from platemart.operators.series import every_month, time_span
 from platemart.plans.enrichment.segments import with_segment_labels
-from platemart.plans.intake.macro import INDICATORS, aligned_indicators, monthly_indicators
+from platemart.plans.intake.macro import aligned_indicators, indicator_names, monthly_indicators
 from platemart.plans.market.rankings import by_segment_level
 from platemart.settings import DEFAULT_STUDY, Study
 from platemart.sources.tables import read_table, read_tables
@@ -87,4 +87,5 @@ def monthly_regressor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(count_by(sales(read_table(spark, data_dir, "registrations")), "month_start"))
     indicators = monthly_indicators(read_table(spark, data_dir, "macro_rows"))
     aligned = aligned_indicators(indicators, *time_span(counts, "month_start"))
-    return aligned.join(monthly_totals(counts), "month_start").select("sheet_name", "month_start", "total", *INDICATORS)
+    months = aligned.join(monthly_totals(counts), "month_start")
+    return months.select("sheet_name", "month_start", "total", *indicator_names(indicators))

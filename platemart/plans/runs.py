@@ -122,7 +122,7 @@ class _Analysis:
             raise NotEnoughData("no macro sheet is named as a scenario")
         counts = count_by(sales(self.register), "month_start", *LEVELS)
         by_segment = counts.withColumns({level: category(level) for level in LEVELS})
-        publish_scenario_runs(by_segment, self.periods, self.macro, output, self.study)
+        publish_scenario_runs(self.register, by_segment, self.periods, self.macro, output, self.study)
 
     def _report_scenarios(self, output: OutputFolder) -> None:
         totals = self.stages.finished["scenarios"].read("scenario_forecast", ("scenario", "month_start", "prev_total"))

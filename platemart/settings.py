@@ -22,13 +22,16 @@ class Study:
     """The years and brands a study is about.
 
     History runs from ``first_year`` through ``test_year``. Its last two years are held out for validation and
-    test, and forecasts cover the first ``horizon`` months of the year after.
+    test, and forecasts cover the first ``horizon`` months of the year after. The boosted models of monthly shares
+    have ``share_trees`` trees, and those of daily sales ``daily_trees``.
     """
 
     first_year: int = 2019
     test_year: int = 2025
     horizon: int = 6
     focus_brands: tuple[str, ...] = ("VELMORA", "ORVANTE", "ZUKARIS")
+    share_trees: int = 500
+    daily_trees: int = 400
 
     def __post_init__(self) -> None:
         if not 1 <= self.horizon <= 12:

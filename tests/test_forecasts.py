@@ -19,11 +19,11 @@ from platemart.plans.forecasts.many_series import (
 )
 from platemart.plans.forecasts.market_split import monthly_market_forecast, share_model_backtest
 from platemart.plans.forecasts.pooled_shares import type_code_share_backtest
-from platemart.plans.forecasts.scenario_runs import scenario_forecast_runs
+from platemart.plans.forecasts.scenario_runs import scenario_forecast_runs, scenario_market_split
 from platemart.plans.forecasts.segments import segment_share_backtest, segment_share_forecast
 from platemart.plans.forecasts.total_market import retrain_after_upload, total_market_backtest
 from platemart.settings import Study
-from tests.support import frame, input_folder, sale, stated, stored, stored_table
+from tests.support import as_table, frame, input_folder, sale, stated, stored, stored_table
 
 TEST_MONTHS = month_range(date(2025, 1, 1), date(2025, 12, 1))
 YEAR_BEFORE = month_range(date(2024, 1, 1), date(2024, 12, 1))
@@ -242,6 +242,35 @@ def test_a_scenario_moves_the_models_only_if_its_future_is_followed(spark, tmp_p
     assert held.optimiste == held.prudent and list(followed) == approx([28, 12], abs=2)
 
 
+def test_every_scenario_forecasts_and_scores_every_segment(spark, tmp_path):
+    codes = [{"cd_typ_cons": f"C{number}", "segment": f"S{number}", "sous_segment": "X"} for number in range(40)]
+    months = month_range(date(2023, 11, 1), date(2025, 12, 1))
+    register = [sale(month, cd_typ_cons=code["cd_typ_cons"]) for month in months for code in codes]
+    macro = [{"sheet_name": name, "annee": "2025", "pib_index": "100"} for name in ("baseline", "prudent")]
+    folder = input_folder(tmp_path, registrations=register, type_codes=codes, macro_rows=macro)
+    scenario_forecast_runs(spark, folder, str(tmp_path / "out"), Study(share_trees=5))
+    segments = stored(tmp_path / "out", "scenario_segment_forecast").query("dimension == 'segment'")
+    assert len(segments) == 2 * 40 * 6 and segments.prev_share.values == approx(1 / 40)
+    assert len(stored(tmp_path / "out", "segment_scores")) == 41
+    assert len(stored(tmp_path / "out", "scenario_market_split")) == 2 * 6
+
+
+def test_an_indicator_of_the_user_s_own_moves_each_scenario_s_total_and_split(spark, tmp_path):
+    months = month_range(date(2020, 1, 1), date(2025, 12, 1))
+    rates = dict(zip(months, np.random.default_rng(0).choice([1.0, 2.0], len(months)).tolist()))
+    register = [sale(month, march="VU") for month in months for _ in range(10)]
+    register += [sale(month, marque="VELMORA") for month, rate in rates.items() for _ in range(50 - 20 * int(rate))]
+    sheets = [(name, month, rate) for name, rate in (("optimiste", 1), ("prudent", 2)) for month in months + HORIZON]
+    macro = as_table("macro_rows", [{"sheet_name": name, "date_txt": str(month)} for name, month, _ in sheets])
+    macro = macro.append_column("exchange rate", [[rates.get(month, future) for _, month, future in sheets]])
+    folder = input_folder(tmp_path, registrations=register, macro_rows=macro.drop_columns("inflation"))
+    split = frame(scenario_market_split(spark, folder, follow_indicators=True))
+    means = split.groupby("scenario").mean(numeric_only=True)
+    assert list(means.prev_total) == approx([40, 20], abs=3) and list(means.part_vp) == approx([0.75, 0.5], abs=0.08)
+    assert (split.prev_vp + split.prev_vu).values == approx(split.prev_total.values) and len(split) == 12
+    assert list(means.prev_vol_focus) == approx([30, 10], abs=3)
+
+
 def test_retraining_counts_corrections_and_ignores_sales_after_the_cut(spark, medium, tmp_path):
     result = frame(retrain_after_upload(spark, medium), "marche", "month_start")
     merged = stated(medium, "annual_upload_merge").query("im_ri == 10")
@@ -330,6 +359,7 @@ def test_daily_models_use_only_numeric_features_of_both_tables(spark):
         (segment_share_forecast, "prev_ventes", 0),
         (type_code_share_backtest, "predicted_share", 0),
         (scenario_forecast_runs, "base_total", 0),
+        (scenario_market_split, "prev_vol_focus", 0),
         (daily_forecast_bundle, "predicted", 288),
     ],
 )
