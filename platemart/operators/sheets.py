@@ -26,9 +26,10 @@ def loose_names(cells: str) -> Column:
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
     """Per sheet, its first row as ``header_id`` and ``header``, and the number of other rows as ``n_rows``."""
-    return rows.groupBy(*SHEET).agg(
-        F.expr("min(row_id) AS header_id"), F.expr("min_by(cells, row_id) AS header"), F.expr("count(*) - 1 AS n_rows")
-    )
+    firsts = rows.groupBy(*SHEET).agg(F.min("row_id").alias("row_id"), F.expr("count(*) - 1 AS n_rows"))
+    keys = ("row_id", *SHEET)
+    headers = Lookup(firsts, *keys).attach(rows.select(*keys, "cells"), *map(F.col, keys)).where("n_rows IS NOT NULL")
+    return headers.selectExpr(*SHEET, "row_id AS header_id", "cells AS header", "n_rows").distinct()
 
 
 def sheet_layouts(headers: DataFrame, header_names: Column, wanted: Sequence[str]) -> DataFrame:

@@ -22,6 +22,15 @@ def rows_per(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
 
 
+def rows_per_each(rows: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
+    """:func:`rows_per` for several different sets of keys, from a single pass over ``rows``."""
+    keys = list(dict.fromkeys(key for key_set in key_sets for key in key_set))
+    grouped = rows.groupingSets([list(key_set) for key_set in key_sets], *keys)
+    counts = materialize(grouped.agg(F.count("*").alias("n_rows"), F.grouping_id().alias("left_out")))
+    left_out = (sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set) for key_set in key_sets)
+    return [counts.where(F.col("left_out") == mask).select(*own, "n_rows") for own, mask in zip(key_sets, left_out)]
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
     """One pass over columns of one type: ``column_name``, ``value`` and how often (``n``) the value occurs."""
     cells = rows.selectExpr(f"CAST({weight} AS bigint) AS n", *columns).unpivot("n", columns, "column_name", "value")
@@ -62,14 +71,14 @@ def _value_at(histogram: DataFrame, ranges: list, rank: int, limit: int) -> floa
 
 
 def exact_quantiles(
-    rows: DataFrame, column: str, probabilities: Sequence[float], limit: int = MAX_FETCHED_VALUES
+    rows: DataFrame, column: str, probabilities: Sequence[float], limit: int = MAX_FETCHED_VALUES, weight: str = "1"
 ) -> list[float] | None:
     """Exact, linearly interpolated quantiles of the non-null values; None if there are none.
 
     Spark's own ``percentile`` gathers every distinct value in one task. This works on a distributed histogram.
     """
-    values = rows.select(F.col(column).cast("double").alias("value")).where("value IS NOT NULL")
-    histogram, ranges = _ranges(values.groupBy("value").agg(F.count("*").alias("n")), limit)
+    values = rows.selectExpr(f"double({column}) AS value", f"bigint({weight}) AS n").where("value IS NOT NULL")
+    histogram, ranges = _ranges(values.groupBy("value").agg(F.sum("n").alias("n")), limit)
     total = sum(count for _, _, count in ranges)
     if not total:
         return None

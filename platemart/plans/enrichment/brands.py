@@ -61,9 +61,9 @@ def brand_lookup(brand_groups: DataFrame, brand_origins: DataFrame, brand_rows:
     return Lookup(specific_groups(brand_groups, brand_rows).join(origins, "brand", "full"), "brand")
 
 
-def with_brand_details(rows: DataFrame, brands: Lookup) -> DataFrame:
+def with_brand_details(rows: DataFrame, brands: Lookup, counts: DataFrame | None = None) -> DataFrame:
     """Add group, distributor, country and continent. The group is never null or a catch-all."""
-    return with_fallback_group(brands.attach(rows, match_key("marque")))
+    return with_fallback_group(brands.attach(rows, match_key("marque"), counts=counts))
 
 
 def brand_group_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

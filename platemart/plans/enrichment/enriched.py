@@ -1,19 +1,19 @@
 """The enriched register: every lookup applied and every gap filled."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
 from platemart.functions.dates import period_columns
 from platemart.functions.numeric import percent
 from platemart.functions.text import label, match_key
-from platemart.operators.checks import coverage, repeated_ids
+from platemart.operators.checks import repeated_ids
 from platemart.operators.lookups import Lookup
 from platemart.operators.picking import heaviest
 from platemart.operators.sales import having_label
-from platemart.operators.statistics import rows_per, value_counts
+from platemart.operators.statistics import rows_per, rows_per_each, value_counts
 from platemart.plans.enrichment.brands import (
     GROUP_COLUMNS,
     ORIGIN_COLUMNS,
@@ -21,13 +21,12 @@ from platemart.plans.enrichment.brands import (
     first_per_brand,
     with_brand_details,
 )
-from platemart.plans.enrichment.filling import fill_numbers, fill_text, text_modes, typical_numbers
+from platemart.plans.enrichment.filling import CODES, fill_numbers, fill_text, text_modes, typical_numbers
 from platemart.plans.enrichment.market_types import genre_lookup, with_market_type
 from platemart.plans.enrichment.segments import LEVELS, SegmentLookups, read_segment_lookups
 from platemart.session import concurrently
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_checked, read_table
-from platemart.sources.workspace import materialize
 
 LOOKUP_TABLES = ("type_codes", "brand_models", "brand_groups", "brand_origins", "genre_markets")
 
@@ -60,66 +59,65 @@ def _segment_coverage() -> list[Column]:
     return [F.expr(f"coalesce(sum(n_rows) FILTER (WHERE {test}), 0) AS {name}") for name, test in conditions.items()]
 
 
-def _typical_text(register: DataFrame, vehicles: DataFrame, genres: Lookup) -> dict[str, str]:
-    """The mode of each text column as it will be after the lookups.
-
-    The lookups are applied to counted combinations of their keys instead of to the rows themselves.
-    """
-    markets = with_market_type(rows_per(register, "usage_veh", "march", "cd_genre"), genres)
-    counts = (
-        value_counts(vehicles, [*_VEHICLE, *LEVELS, *GROUP_COLUMNS, *ORIGIN_COLUMNS], "n_rows")
-        .unionByName(value_counts(markets, ["usage_veh", "type_marche"], "n_rows"))
-        .unionByName(value_counts(register, ["ville", "energie", "societe"]))
-    )
-    return text_modes(counts)
-
-
 def publish_enriched(register: DataFrame, lookups: dict[str, DataFrame], output: OutputFolder) -> DataFrame:
-    """Write ``enriched_registrations``, verify that it has each registration once, and report its coverage."""
-    spark = output.spark
-
-    def count_vehicles() -> tuple[DataFrame, Lookup]:
-        counted = materialize(rows_per(register, *_VEHICLE))
-        return counted, brand_lookup(lookups["brand_groups"], lookups["brand_origins"], counted)
+    """Write ``enriched_registrations`` by year, verify that it has each registration once, and report its coverage.
 
-    (vehicles, brands), segments, genres, numbers = concurrently(
-        spark,
-        count_vehicles,
+    The register is read once to count and once to write. Typical values come from applying the lookups to the
+    counted combinations of their keys instead of to the rows themselves.
+    """
+    counted = _VEHICLE, ("usage_veh", "march", "cd_genre"), (*CODES, "ville"), ("energie", "puissance"), ("societe",)
+    (vehicles, uses, places, engines, companies), segments, genres = concurrently(
+        output.spark,
+        lambda: rows_per_each(register, *counted),
         lambda: SegmentLookups.prepare(lookups["type_codes"], lookups["brand_models"]),
         lambda: genre_lookup(lookups["genre_markets"]),
-        lambda: typical_numbers(register),
     )
-    vehicles = segments.attach(vehicles)
+    brands, numbers, segmented = concurrently(
+        output.spark,
+        partial(brand_lookup, lookups["brand_groups"], lookups["brand_origins"], vehicles),
+        partial(typical_numbers, places, engines),
+        partial(segments.attach, vehicles),
+    )
+    described, marketed = with_brand_details(segmented, brands), with_market_type(register, genres, uses)
+    spellings = (
+        value_counts(described, [*_VEHICLE, *LEVELS, *GROUP_COLUMNS, *ORIGIN_COLUMNS], "n_rows"),
+        value_counts(with_market_type(uses, genres), ["usage_veh", "type_marche"], "n_rows"),
+        value_counts(places, ["ville"], "n_rows"),
+        value_counts(engines, ["energie"], "n_rows"),
+        value_counts(companies, ["societe"], "n_rows"),
+    )
     texts, passes, looked_up = concurrently(
-        spark,
-        lambda: _typical_text(register, with_brand_details(vehicles, brands), genres),
-        lambda: vehicles.agg(*_segment_coverage()).first(),
-        lambda: with_brand_details(segments.attach(with_market_type(register, genres)), brands),
+        output.spark,
+        lambda: text_modes(reduce(DataFrame.unionByName, spellings)),
+        lambda: segmented.agg(*_segment_coverage()).first(),
+        lambda: with_brand_details(segments.attach(marketed, vehicles), brands, vehicles),
     )
     # The metrics reach any query listener. The step also keeps lookups and filling in separate generated methods;
     # together they would be too long for the JVM to compile.
     looked_up = looked_up.observe("enrichment", F.count("*").alias("rows"), F.count("segment").alias("segmented"))
     filled = fill_numbers(fill_text(looked_up, texts), numbers).withColumns(period_columns("datv"))
-    published = filled.withColumnRenamed("typ_com", "modele").select(*ENRICHED_COLUMNS)
-    enriched = output.write("enriched_registrations", published)
-    _verify(enriched, passes, output)
-    return enriched
+    published, n_filled = filled.withColumnRenamed("typ_com", "modele").select(*ENRICHED_COLUMNS), Observation()
+    published = published.observe(n_filled, *(F.count(name).alias(name) for name in ENRICHED_COLUMNS))
+    enriched = output.write("enriched_registrations", published, ["annee"], partial(_verify, n_rows=passes.n_rows))
 
+    def pct(count: int) -> float | None:
+        return 100 * count / passes.n_rows if passes.n_rows else None
 
-def _verify(enriched: DataFrame, passes: Row, output: OutputFolder) -> None:
-    columns, n_repeated = concurrently(
-        output.spark, coverage(enriched, ENRICHED_COLUMNS).collect, lambda: repeated_ids(enriched, "reg_id")
-    )
-    n_written = columns[0].n_rows
-    if n_written != passes.n_rows or n_repeated:
-        raise InputError(f"{passes.n_rows} registrations became {n_written} rows, of which {n_repeated} repeat an id")
     output.report(
         "enrichment",
-        rows=n_written,
-        segment_pct_after_type_codes=100 * passes.n_pass1 / max(1, n_written),
-        segment_pct_after_models=100 * (passes.n_pass1 + passes.n_pass2) / max(1, n_written),
-        coverage_pct={column.column_name: column.coverage_pct for column in columns},
+        rows=passes.n_rows,
+        segment_pct_after_type_codes=pct(passes.n_pass1),
+        segment_pct_after_models=pct(passes.n_pass1 + passes.n_pass2),
+        coverage_pct={name: pct(count) for name, count in n_filled.get.items()},
     )
+    return enriched
+
+
+def _verify(enriched: DataFrame, n_rows: int) -> None:
+    counts = enriched.count, partial(repeated_ids, enriched, "reg_id")
+    n_written, n_repeated = concurrently(enriched.sparkSession, *counts)
+    if n_written != n_rows or n_repeated:
+        raise InputError(f"{n_rows} registrations became {n_written} rows, of which {n_repeated} repeat an id")
 
 
 def enrich_registrations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,11 +132,11 @@ def enrich_registrations(spark: SparkSession, data_dir: str, output_dir: str | N
 def lookup_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per year the registrations each lookup resolves before any filling, to show when one goes stale."""
     vehicles = rows_per(read_table(spark, data_dir, "registrations"), *_VEHICLE, F.year("datv").alias("annee"))
-    vehicles = read_segment_lookups(spark, data_dir).attach(vehicles).withColumn("brand", match_key("marque"))
+    vehicles = read_segment_lookups(spark, data_dir).attach(vehicles)
     listed = []
     for table, name in (("brand_groups", "n_group"), ("brand_origins", "n_origin")):
         brands = first_per_brand(read_table(spark, data_dir, table)).withColumn(table, F.lit(True))
-        vehicles = vehicles.join(brands, "brand", "left")
+        vehicles = Lookup(brands, "brand").attach(vehicles, match_key("marque"))
         listed.append(F.expr(f"coalesce(sum(n_rows) FILTER (WHERE {table}), 0) AS {name}"))
     years = vehicles.groupBy("annee").agg(*_segment_coverage(), *listed)
     segment_pct = percent("n_pass1 + n_pass2", "n_rows").alias("segment_pct")

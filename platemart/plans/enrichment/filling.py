@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from platemart.functions.parsing import parse_number
 from platemart.functions.text import is_missing
-from platemart.operators.statistics import exact_quantiles, modes, rows_per, value_counts
+from platemart.operators.statistics import exact_quantiles, modes, rows_per_each, value_counts
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
 from platemart.sources.tables import read_table
 
 HAND_TYPED = ("cd_typ_cons", "marque", "typ_com", "usage_veh", "ville", "energie", "societe")
+CODES = ("cd_genre", "cd_ville", "im_ri")
 
 
 def text_modes(counts: DataFrame) -> dict[str, str]:
@@ -31,15 +32,17 @@ def _code_numbers() -> dict[str, Column]:
     return {"genre": parse_number("cd_genre"), "cd_ville": parse_number("cd_ville")}
 
 
-def typical_numbers(register: DataFrame) -> dict[str, float]:
-    """The most frequent kind, city and registration code and the median power, zeros left out."""
-    codes = rows_per(register, "cd_genre", "cd_ville", "im_ri").withColumns(
-        {**_code_numbers(), "im_ri": F.expr(f"IF(im_ri IN ({NEW}, {USED}), double(im_ri), NULL)")}
-    )
+def typical_numbers(codes: DataFrame, powers: DataFrame) -> dict[str, float]:
+    """The most frequent kind, city and registration code and the median power, zeros left out.
+
+    ``codes`` has the ``n_rows`` per combination of ``CODES``, and ``powers`` those per ``puissance``.
+    """
+    valid_im_ri = F.expr(f"IF(im_ri IN ({NEW}, {USED}), double(im_ri), NULL)")
+    codes = codes.withColumns({**_code_numbers(), "im_ri": valid_im_ri})
     typical, median = concurrently(
-        register.sparkSession,
+        codes.sparkSession,
         lambda: modes(value_counts(codes, ["genre", "cd_ville", "im_ri"], "n_rows"), F.col("value") != 0),
-        lambda: exact_quantiles(register.where("puissance != 0"), "puissance", [0.5]),
+        lambda: exact_quantiles(powers.where("puissance != 0"), "puissance", [0.5], weight="n_rows"),
     )
     return typical | ({"puissance": median[0]} if median else {})
 
@@ -66,5 +69,5 @@ def categorical_mode_fill(spark: SparkSession, data_dir: str, columns: Sequence[
 def numeric_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair each registration's codes with their modes, its power with the median and its first use with its date."""
     register = read_table(spark, data_dir, "registrations")
-    filled = fill_numbers(register, typical_numbers(register))
+    filled = fill_numbers(register, typical_numbers(*rows_per_each(register, CODES, ["puissance"])))
     return filled.select("reg_id", "genre", "cd_ville", "puissance", "im_ri", "date_mec")

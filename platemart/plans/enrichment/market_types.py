@@ -22,7 +22,7 @@ def genre_lookup(genre_markets: DataFrame) -> Lookup:
     return Lookup(first_per_key(entries, ["code"], ["entry_id"]).drop("entry_id"), "code")
 
 
-def with_market_type(rows: DataFrame, genres: Lookup) -> DataFrame:
+def with_market_type(rows: DataFrame, genres: Lookup, counts: DataFrame | None = None) -> DataFrame:
     """Add ``type_marche`` and its ``label_source``: the row's own label, else its kind's, else its use."""
     use = F.upper("usage_veh")
     evidence = {
@@ -34,7 +34,7 @@ def with_market_type(rows: DataFrame, genres: Lookup) -> DataFrame:
     market = F.coalesce(market_of("evidence"), F.when(F.upper("evidence").contains(OTHER_MARKET), OTHER_MARKET))
     source = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in evidence.items()))
     return (
-        genres.attach(rows, F.when(F.isnull("march"), code_key("cd_genre")))
+        genres.attach(rows, F.when(F.isnull("march"), code_key("cd_genre")), counts=counts)
         .withColumns({"evidence": F.coalesce(*evidence.values()), "label_source": source})
         .withColumn("type_marche", market)
         .drop("march_type", "evidence")

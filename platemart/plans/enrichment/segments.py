@@ -88,11 +88,13 @@ class SegmentLookups:
 
         return cls(*concurrently(type_codes.sparkSession, by_code, by_model))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
         """Add both levels, always from one entry, and ``matched_pass``: 1 by code, 2 by model, 0 unresolved."""
         unlisted = F.isnull("code_segment")
-        rows = self.by_code.attach(rows, match_key("cd_typ_cons"))
-        rows = self.by_model.attach(rows, *(F.when(unlisted, match_key(name)) for name in ("marque", "typ_com")))
+        model = (F.when(unlisted, match_key(name)) for name in ("marque", "typ_com"))
+        rows = self.by_code.attach(rows, match_key("cd_typ_cons"), counts=counts)
+        counts = counts and self.by_code.attach(counts, match_key("cd_typ_cons"))
+        rows = self.by_model.attach(rows, *model, counts=counts)
         return rows.withColumns(
             {
                 **{level: F.coalesce(f"code_{level}", level) for level in LEVELS},

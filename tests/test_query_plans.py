@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from platemart.catalog import all_jobs
+from platemart.operators.lookups import BROADCAST_SETTING
 
 
 @pytest.fixture
@@ -70,3 +71,23 @@ def test_rankings_are_cut_before_they_are_shuffled(plan):
 
 def test_only_the_delivered_id_range_of_the_register_is_searched(plan):
     assert "GreaterThanOrEqual(reg_id," in plan("feed_domain_checks")
+
+
+def test_headers_are_found_without_sorting_the_cells(plan):
+    assert "Sort" not in plan("annual_upload_validation")
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**8, 0])
+def test_the_enrichment_reads_the_register_twice(spark, small, setting, broadcast_bytes):
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(recent.apply, range(recent.size()))}
+
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    last = max(plans(), default=-1)
+    all_jobs()["enrich_registrations"](spark, small)
+    # An adaptive plan describes a scan twice, before and after it is adapted.
+    scans = (set(re.findall(r"/registrations\.parquet]\n.*", text)) for run, text in plans().items() if run > last)
+    assert sum(map(len, scans)) == 2
