@@ -1,41 +1,97 @@
 """Building the input tables from spreadsheets saved as CSV."""
 
 import logging
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
-from platemart.functions.parsing import parse_date, parse_number
-from platemart.operators.sheets import loose_fields, loose_names, titled_table
+from platemart.functions.parsing import parse_code, parse_date, parse_number
+from platemart.functions.text import identifier
+from platemart.operators.deliveries import VOLUME
+from platemart.operators.numbering import number_rows
+from platemart.operators.sheets import loose_fields, loose_names, rows_below_header, sheet_headers, sheet_layouts
+from platemart.plans.intake.uploads import UPLOAD_COLUMNS
+from platemart.settings import NEW
 from platemart.sources.csv_files import read_sheet_files
 from platemart.sources.location import Location
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import SCHEMAS
-from platemart.sources.workspace import stage
+from platemart.sources.workspace import materialize, stage
 
 log = logging.getLogger(__name__)
 
-# The tables that people keep by hand. Their ids only record the reading order, so the import assigns them.
-HAND_KEPT = tuple(name for name, columns in SCHEMAS.items() if {"entry_id", "forecast_id"} & set(columns))
-
 
 def _typed(cell: str, kind: str) -> Column:
-    readers = {"date": parse_date, "double": lambda text: parse_number(text, decimal_comma=True)}
-    return readers.get(kind, F.col)(cell).alias(cell)
+    readers = {"date": parse_date, "int": parse_code, "double": lambda text: parse_number(text, decimal_comma=True)}
+    return readers.get(kind, lambda text: F.col(text).try_cast(kind))(cell).alias(cell)
+
+
+def _headers(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """A sheet's header is its first row that names two of ``fields``, or a date beside anything else."""
+    named = F.array_intersect(loose_names("cells"), F.lit(loose_fields(fields)))
+    beside_date = F.arrays_overlap(named, F.lit(["DATETXT", "ANNEE"])) & (F.size("cells") >= 2)
+    return materialize(sheet_headers(rows.where((F.size(named) >= 2) | beside_date)))
+
+
+def _cells(rows: DataFrame, headers: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The rows below ``headers``. ``columns`` maps each column to the loose name of its header."""
+    layouts = sheet_layouts(headers, loose_names("header"), list(columns.values()))
+    return rows_below_header(rows.where("size(cells) > 0"), layouts, list(columns))
+
+
+def _further_columns(headers: DataFrame, known: list[str]) -> dict[str, str]:
+    """A column name for every header that is not among the ``known`` columns, with the header's loose name."""
+    cells = headers.select(F.inline(F.arrays_zip(loose_names("header").alias("loose"), "header")))
+    unknown = cells.where(~F.col("loose").isin(loose_fields(known)))
+    names = unknown.groupBy("loose").agg(F.lower(F.min(identifier("header"))))
+    return {name: loose for loose, name in sorted(names.collect()) if name.isidentifier() and name not in known}
 
 
 def table_from_sheets(rows: DataFrame, name: str) -> DataFrame:
-    """The hand-kept table ``name`` from sheets with any title rows and column order.
+    """The hand-kept table ``name`` from sheets with any title rows and column order. Its ids give the reading order.
 
-    A sheet's header is its first row that names two of the table's columns. Columns it lacks are null, and a sheet
-    without a header is skipped.
+    Columns that a sheet lacks are null, and a sheet without a header is skipped. Macro sheets keep their further
+    columns as indicators.
     """
     (id_column, _), *columns = SCHEMAS[name].items()
     fields = [column for column, _ in columns if column != "sheet_name"]
-    is_header = F.size(F.array_intersect(loose_names("cells"), F.lit(loose_fields(fields)))) >= 2
-    entries = titled_table(rows, is_header, F.size("cells") > 0, fields)
-    return entries.select(F.col("row_id").alias(id_column), *(_typed(column, kind) for column, kind in columns))
+    headers = _headers(rows, fields)
+    further = _further_columns(headers, [*SCHEMAS[name], *rows.columns]) if name == "macro_rows" else {}
+    entries = _cells(rows, headers, dict(zip(fields, loose_fields(fields))) | further)
+    return entries.select(F.col("row_id").alias(id_column), *(_typed(*column) for column in columns), *further)
+
+
+def vehicles_from_sheets(rows: DataFrame, name: str) -> DataFrame:
+    """The register or the delivery feed from sheets that have at least the columns required of an upload.
+
+    A row without ``im_ri`` is a new vehicle, and one with ``ventes`` stands for that many. A row without ``reg_id``
+    gets a negative one from its file, line and content, so importing a file again adds nothing to a register. Rows
+    without a delivery of their own are delivered now, in reading order. Other sheets are reported and skipped.
+    """
+    columns = SCHEMAS[name] | {VOLUME: "int"}
+    lacking = F.array_except(F.lit(loose_fields(UPLOAD_COLUMNS)), loose_names("header"))
+    headers = _headers(rows, list(columns)).withColumn("lacking", lacking)
+    for file_name, absent in headers.where("size(lacking) > 0").select("file_name", "lacking").collect():
+        names = [column for column, loose in zip(UPLOAD_COLUMNS, loose_fields(UPLOAD_COLUMNS)) if loose in absent]
+        log.warning("%s is skipped: it lacks columns: %s", file_name, ", ".join(names))
+    accepted = headers.where("size(lacking) = 0")
+    if accepted.isEmpty():
+        raise InputError(f"no file for {name} has the columns {', '.join(UPLOAD_COLUMNS)}")
+
+    cells = _cells(rows, accepted, dict(zip(columns, loose_fields(list(columns)))))
+    own_id = f"xxhash64(file_name, row_id - header_id, {', '.join(UPLOAD_COLUMNS)}) | (1L << 63) AS own_id"
+    numbered = number_rows(stage(cells.selectExpr("*", own_id)), "row_id", "number")
+    defaults = {
+        "delivery_id": time.time_ns() + F.col("number"),
+        "received_at": F.current_timestamp(),
+        "reg_id": F.col("own_id"),
+        "im_ri": F.lit(NEW),
+    }
+    typed = numbered.withColumns({column: _typed(column, kind) for column, kind in columns.items()})
+    filled = {column: F.coalesce(column, default) for column, default in defaults.items() if column in columns}
+    return typed.withColumns(filled).select(*columns)
 
 
 def import_sheets(spark: SparkSession, source_dir: str, output_dir: str, separator: str = ",") -> list[str]:
@@ -43,16 +99,14 @@ def import_sheets(spark: SparkSession, source_dir: str, output_dir: str, separat
 
     ``workbook_rows`` takes the yearly files as they are. Returns the names of the tables written.
     """
-    folders = [
-        folder for folder in Location(spark, source_dir).children() if folder.name in ("workbook_rows", *HAND_KEPT)
-    ]
+    folders = [folder for folder in Location(spark, source_dir).children() if folder.name in SCHEMAS]
     if not folders:
-        raise InputError(f"{source_dir} has no subfolder named workbook_rows or {', '.join(HAND_KEPT)}")
+        raise InputError(f"{source_dir} has no subfolder named {', '.join(SCHEMAS)}")
     output = OutputFolder(spark, output_dir)
     for folder in folders:
         rows = read_sheet_files(spark, folder.path, separator)
-        stored = output.write(
-            folder.name, table_from_sheets(stage(rows), folder.name) if folder.name in HAND_KEPT else rows
-        )
-        log.info("imported %d rows into %s", stored.count(), folder.name)
+        if folder.name != "workbook_rows":
+            convert = vehicles_from_sheets if "reg_id" in SCHEMAS[folder.name] else table_from_sheets
+            rows = convert(stage(rows), folder.name)
+        log.info("imported %d rows into %s", output.write(folder.name, rows).count(), folder.name)
     return [folder.name for folder in folders]

@@ -1,13 +1,20 @@
 """CSV files: exports that survive a trip to disk and back, and spreadsheets saved as CSV."""
 
+import logging
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platemart.operators.lookups import Lookup
+from platemart.sources.literals import literal_table
 from platemart.sources.location import Location
 
+log = logging.getLogger(__name__)
+
 # Quotes are doubled as in RFC 4180, no other character escapes anything, and padding is kept.
 _DIALECT = {
     "encoding": "UTF-8",
@@ -22,14 +29,16 @@ _EXPORT = {**_DIALECT, "header": "true", "lineSep": "\n"}
 # A CSV file with line breaks in its values is read by one task, so files are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
 
+# No spreadsheet has more columns than this.
+MAX_CELLS = 16_384
+
+_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+_LINE_BITS = 33
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` in place of any earlier export. Null and empty text both become an empty field."""
-    (
-        rows.write.options(**_EXPORT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
-        .partitionBy(*partition_by)
-        .csv(path, mode="overwrite")
-    )
+    """Write ``rows`` to a new folder. Null and empty text both become an empty field."""
+    rows.write.options(**_EXPORT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -37,25 +46,53 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_EXPORT, multiLine="true", mode="FAILFAST").csv(path)
 
 
-def read_sheet_files(spark: SparkSession, folder: str, separator: str = ",", max_cells: int = 96) -> DataFrame:
+def _sheet_reader(spark: SparkSession, separator: str, width: int) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, **_CSV_FILES, sep=separator, multiLine="true", maxColumns=width)
+
+
+def _survey(spark: SparkSession, folder: str, separator: str) -> dict[str, int]:
+    """The files that can be read as sheets, each with the most cells in any of its rows. The others are reported."""
+    reader = _sheet_reader(spark, separator, 64 * MAX_CELLS).option("ignoreCorruptFiles", "true")
+    # Against a schema of one cell, every longer row counts as malformed and so comes with its whole text.
+    records = reader.csv(folder, "first_cell string, record string", columnNameOfCorruptRecord="record")
+    between = re.escape(separator)
+    unquoted = F.regexp_replace("record", rf'(\A\s*|{between})"(?:[^"]++|"")*+"(?={between}|\s*\z)', "$1")
+    measured = records.groupBy(F.col("_metadata.file_path")).agg(
+        F.coalesce(F.max(F.regexp_count(unquoted, F.lit(between))) + 1, F.lit(1)),
+        F.bool_or(F.coalesce("record", "first_cell").contains("\N{REPLACEMENT CHARACTER}")),
+    )
+    found = {path: (width, is_garbled) for path, width, is_garbled in measured.collect()}
+    listed = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder).select("_metadata.file_path")
+    widths = {}
+    for (path,) in sorted(listed.collect()):
+        if path not in found or found[path][1]:
+            log.warning("%s is skipped: it cannot be read as UTF-8 text", path)
+        elif found[path][0] > MAX_CELLS:
+            log.warning("%s is skipped: a row has more than %d cells", path, MAX_CELLS)
+        else:
+            widths[path] = found[path][0]
+    return widths
+
+
+def read_sheet_files(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
     """Read every CSV file under ``folder`` as one sheet of ``workbook_rows``, whatever its columns.
 
-    A file is read in order by one task, which makes ``row_id`` ascend down the sheet. A row with more than
-    ``max_cells`` cells stops the job instead of being cut.
+    ``row_id`` ascends by the file's path and then down the sheet. A file that is no sheet is reported and skipped.
     """
-    names = [f"cell{number}" for number in range(max_cells)]
-    lines = (
-        spark.read.schema(", ".join(f"{name} string" for name in names))
-        .options(**_DIALECT, sep=separator, multiLine="true", maxColumns=max_cells)
-        .options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]")
-        .csv(folder)
-    )
-    cells = F.array(*names)
-    n_filled = F.array_max(F.transform(cells, lambda cell, place: F.when(cell.isNotNull(), place + 1).otherwise(0)))
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        F.monotonically_increasing_id().alias("row_id"),
+    widths = _survey(spark, folder, separator)
+    names = [f"cell{number}" for number in range(max(widths.values(), default=1))]
+    lines = _sheet_reader(spark, separator, len(names)).csv(folder, ", ".join(f"{name} string" for name in names))
+    # One task reads a whole file in order, and the id's low bits count the rows of that task.
+    line = F.monotonically_increasing_id().bitwiseAND((1 << _LINE_BITS) - 1).alias("line")
+    lines = lines.where(F.col("_metadata.file_path").isin(list(widths)))
+    lines = lines.select(line, "_metadata.file_path", F.expr(f"array({', '.join(names)}) AS cells"))
+    files = literal_table(spark, enumerate(sorted(widths, key=unquote)), "file_no bigint, file_path string")
+
+    n_filled = F.array_max(F.transform("cells", lambda cell, place: F.when(cell.isNotNull(), place + 1).otherwise(0)))
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    return Lookup(files, "file_path").attach(lines, F.col("file_path")).select(
+        (F.shiftleft("file_no", _LINE_BITS) + F.col("line")).alias("row_id"),
         F.substr(path, F.lit(len(Location(spark, folder).qualified) + 2)).alias("file_name"),
         F.regexp_extract(path, r"([^/]*)\.\w+\z", 1).alias("sheet_name"),
-        F.slice(cells, 1, n_filled).alias("cells"),
+        F.slice("cells", 1, n_filled).alias("cells"),
     )

@@ -8,9 +8,10 @@ import pytest
 
 from platemart import cli
 from platemart.catalog import all_jobs
+from platemart.plans.intake.importing import import_sheets
 from platemart.plans.intake.yearly_files import clean_yearly_files
-from platemart.sources.csv_files import read_sheet_files
-from tests.support import assert_as_stated, stored, stored_table
+from platemart.sources.csv_files import MAX_CELLS, read_sheet_files
+from tests.support import assert_as_stated, input_folder, stored, stored_table, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -74,8 +75,52 @@ def test_hand_kept_sheets_are_found_below_their_titles(tmp_path):
     ]
 
 
-def test_a_row_with_too_many_cells_is_not_cut(spark, tmp_path):
-    save(tmp_path / "wide.csv", [list("abcde")])
-    assert read_sheet_files(spark, str(tmp_path), max_cells=5).first()[1:] == ("wide.csv", "wide", list("abcde"))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_sheet_files(spark, str(tmp_path), max_cells=4).collect()
+def test_rows_of_any_width_are_read_whole_and_files_that_are_no_sheets_are_skipped(spark, tmp_path, caplog):
+    wide = ["line\nbreak", 'a "quote", a comma', *map(str, range(300))]
+    save(tmp_path / "wide.csv", [["short"], wide])
+    # Bytes made up for the test, in place of a workbook that was given the wrong name.
+    (tmp_path / "binary.csv").write_bytes(b"PK\x03\x04\xff\xfe,\x00\x9c")
+    save(tmp_path / "endless.csv", [["x"] * (MAX_CELLS + 1)])
+    assert tuples(read_sheet_files(spark, str(tmp_path)), "row_id", "file_name", "cells") == [
+        (0, "wide.csv", ["short"]), (1, "wide.csv", wide)
+    ]
+    assert "binary.csv is skipped" in caplog.text and "endless.csv is skipped" in caplog.text
+
+
+FILED_HEADER = ["societe", "scenario", "model_name", "marche", "month_start", "prevision"]
+
+
+def test_a_later_file_refiles_an_earlier_one_whatever_their_sizes(spark, tmp_path):
+    filing = ["S", "baseline", "trend", "VP", "2026-01-01"]
+    save(tmp_path / "in/filed_forecasts/1_january.csv", [FILED_HEADER, [*filing, 100]])
+    save(tmp_path / "in/filed_forecasts/2_february.csv", [FILED_HEADER, *[[*filing, 150]] * 50, [*filing, 200]])
+    import_sheets(spark, str(tmp_path / "in"), str(tmp_path))
+    assert tuples(all_jobs()["scenario_report"](spark, str(tmp_path)), "s1_total") == [(200,)]
+
+
+def test_a_hand_written_upload_with_volumes_goes_from_import_to_comparison(spark, tmp_path, caplog):
+    header = ["DATV", "MARQUE", "CD_TYP_CONS", "CD_GENRE", "VENTES"]
+    lines = [("2026-01-05", 30), ("2026-01-20", ""), ("2026-01-20", ""), ("2026-02-01", 50), ("soon", 7)]
+    save(tmp_path / "in/registration_feed/2026.csv", [header, *([day, "A", "K1", 12, n] for day, n in lines)])
+    save(tmp_path / "in/registration_feed/partial.csv", [header[:3], ["2026-01-05", "A", "K1"]])
+    filed = [[company, "baseline", "trend", "VP", "2026-01-01", 20] for company in "ST"]
+    save(tmp_path / "in/filed_forecasts/plans.csv", [FILED_HEADER, *filed])
+    import_sheets(spark, str(tmp_path / "in"), str(tmp_path))
+    assert "partial.csv is skipped: it lacks columns: cd_genre" in caplog.text
+    assert tuples(all_jobs()["market_upload_comparison"](spark, str(tmp_path))) == [
+        (date(2026, 1, 1), 32, 40, 8, 2, 22.5, -1),
+        (date(2026, 2, 1), 50, 40, -10, 1, 22.5, -1),
+    ]
+
+
+def test_a_macro_sheet_keeps_indicators_of_its_own(spark, tmp_path):
+    save(tmp_path / "in/macro_rows/historique.csv", [["DATE", "Taux de change"], ["2025-01-01", "3,25"]])
+    import_sheets(spark, str(tmp_path / "in"), str(tmp_path))
+    indicators = all_jobs()["macro_indicators_monthly"](spark, str(tmp_path))
+    assert tuples(indicators, "pib_index", "taux_de_change") == [(None, 3.25)]
+
+
+def test_an_absent_column_ends_with_its_name(small, tmp_path, capsys):
+    input_folder(tmp_path, registrations=stored_table(small, "registrations").drop_columns("energie"))
+    assert cli.main(["run", "energy_mix_monthly", "--data", str(tmp_path)]) == 2
+    assert "lacks the column `energie`" in capsys.readouterr().err
