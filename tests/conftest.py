@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from platemart.catalog import all_jobs
 from platemart.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import input_folder
+from tests.support import input_folder, tuples
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +64,15 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return input_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on a few rows written by hand. Returns the named columns, by default all, sorted and rounded."""
+
+    def on_rows(job: str, columns: str = "", **tables: list[dict]) -> list[tuple]:
+        result = all_jobs()[job](spark, input_folder(tmp_path_factory.mktemp(job), **tables))
+        rows = tuples(result, *columns.split())
+        return [tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row) for row in rows]
+
+    return on_rows

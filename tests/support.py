@@ -37,6 +37,11 @@ def sale(day: date, **fields) -> dict:
     return {"datv": day, "im_ri": 10, "march": "VP", **fields}
 
 
+def sold(count: int, day: date, **fields) -> list[dict]:
+    """So many equal sales."""
+    return [sale(day, **fields)] * count
+
+
 def stored_table(folder: str | Path, name: str) -> pa.Table:
     return pq.read_table(f"{folder}/{name}.parquet")
 
