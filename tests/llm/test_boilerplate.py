@@ -43,7 +43,9 @@ def test_markup_leaves_the_article(layout):
     assert " ".join(block.text for block in read_content(LAYOUTS[layout]).blocks) == TEXT
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<a href=", "<p class='", "<!--", "<b></i>", "<h1>x", "<article><h1>x</h1>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<a href=", "<p class='", "<!--", "<b></i>", "<h1>x", "<article><h1>x</h1>"]
+)
 def test_long_broken_markup_is_read_in_good_time(piece):
     assert len(read_content(piece * 30_000).blocks) in (0, 30_000)
 
@@ -58,8 +60,8 @@ def test_suffix_array_sorts_to_its_depth():
 def test_text_that_a_host_repeats_goes_although_no_markup_gives_it_away(spark):
     def page(number):
         quote = prose(99, 20) if number < 2 else prose(100 + number, 20)
-        body = f"<div>{NOTICE}</div><p>{prose(number, 30)}</p><p>{quote} {NOTICE}</p><div>{NOTICE} on day {number}</div>"
-        return body, f"{prose(number, 30)} {quote}"
+        body = f"<div>{NOTICE}</div><p>{prose(number, 30)}</p><p>{quote} {NOTICE}</p>"
+        return f"{body}<div>{NOTICE} on day {number}</div>", f"{prose(number, 30)} {quote}"
 
     rows = [(n, f"http://a.example/{n}", *page(n)) for n in range(10)]
     rows += [(20 + n, f"http://b.example/{n}", f"<article>{page(n)[0]}</article>", page(n)[1]) for n in range(10)]
@@ -105,5 +107,5 @@ def test_query_returns_each_page_s_article(spark, medium):
         inner = re.search(r"<article>(.*)</article>", source, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", inner)).split())
 
-    expected = [(id_, url, article(source), len(article(source))) for id_, url, source in stored(medium, "pages").values]
+    expected = [(id_, url, article(page), len(article(page))) for id_, url, page in stored(medium, "pages").values]
     assert in_any_order(page_texts(spark, medium)) == in_any_order(expected)

@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+import re
 
 import pytest
 
@@ -21,8 +22,9 @@ def conversations(spark, rows):
 def awkward_turns():
     draw = random.Random(1)
     roles = ["user", "assistant", "assistant", "system", None, "<text>\n"]
+    texts = ["".join(draw.choices(BITS, k=draw.randint(0, 6))) for _ in range(300)]
     rows = [
-        (conv_id, draw.choice([None, turn, turn, 3]), draw.choice(roles), "".join(draw.choices(BITS, k=draw.randint(0, 6))))
+        (conv_id, draw.choice([None, turn, turn, 3]), draw.choice(roles), draw.choice(texts))
         for conv_id in [None, *range(30)]
         for turn in range(draw.randint(1, 12))
     ]
@@ -34,7 +36,8 @@ def digests(rows):
         return hashlib.sha256(text.encode()).hexdigest()
 
     for conv_id in {row[0] for row in rows}:
-        own = sorted((-math.inf if n is None else n, role or "", text or "") for c, n, role, text in rows if c == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((-math.inf if turn is None else turn, role or "", text or "") for turn, role, text in own)
         loss = "".join(text for _, role, text in own if role == "assistant")
         yield conv_id, len(own), sha256("".join(f"{role}\n{text}\n" for _, role, text in own)), len(loss), sha256(loss)
 
@@ -59,7 +62,7 @@ def test_a_huge_conversation_of_tied_turns_comes_in_even_parts(spark):
 
 def test_formatting_runs_no_python(spark, capsys):
     format_conversations(conversations(spark, awkward_turns())).explain()
-    assert not any(node in capsys.readouterr().out for node in ("Python", "Arrow", "Pandas"))
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
 def test_empty_table(spark):

@@ -70,7 +70,8 @@ def test_exactly_a_twentieth_goes_and_all_columns_of_the_rest_stay(spark, settin
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.columns == docs.columns
-    assert in_any_order(kept.select("doc_id", "text")) == in_any_order([*(DOCS[i] for i in (1, 3, 6, 7)), *odd_documents()])
+    clean = [DOCS[place] for place in (1, 3, 6, 7)] + odd_documents()
+    assert in_any_order(kept.select("doc_id", "text")) == in_any_order(clean)
 
 
 def test_empty_tables(spark):

@@ -55,15 +55,16 @@ def test_n_best_equal_those_of_the_sentencepiece_library(spark, tmp_path):
     for text, found in zip(texts, ranked(spark, texts, load_vocabulary(model_file), 6)):
         expected = library.nbest_encode_as_ids(text, 6)
         assert [score(ids) for ids, _ in found] == pytest.approx(list(map(score, expected)), abs=1e-3)
-        assert len({tuple(ids) for ids, _ in found}) == len(found) and {library.decode(ids) for ids, _ in found} == {text}
+        assert len({tuple(ids) for ids, _ in found}) == len(found)
+        assert {library.decode(ids) for ids, _ in found} == {text}
 
 
 def test_n_best_equal_the_top_of_all_segmentations(spark, vocabulary):
-    ids = {surface: id_ for id_, surface in enumerate(vocabulary.surfaces.to_pylist()) if id_ not in vocabulary.byte_ids}
+    ids = {piece: id_ for id_, piece in enumerate(vocabulary.surfaces.to_pylist()) if id_ not in vocabulary.byte_ids}
 
     def all_scores(rest: bytes):
         heads = [end for end in range(1, len(rest) + 1) if rest[:end] in ids]
-        return [vocabulary.scores[ids[rest[:e]]] + tail for e in heads for tail in all_scores(rest[e:])] if rest else [0]
+        return [vocabulary.scores[ids[rest[:e]]] + tail for e in heads for tail in all_scores(rest[e:])] or [0]
 
     texts = ["a", "the the the", "unbelievable", "Ça va, été", "x   y", "7"]
     for text, found in zip(texts, ranked(spark, texts, vocabulary, 9)):
@@ -96,7 +97,8 @@ def test_a_model_without_byte_fallback_is_refused(tmp_path):
 
 
 def test_the_library_decodes_the_query_s_ids_and_needs_no_fewer(spark, small):
-    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
     found = frame(piece_encodings(spark, small)).merge(stored(small, "documents"), how="right", on="doc_id")
     assert found.round_trip.all() and [library.decode(ids.tolist()) for ids in found.ids] == found.text.tolist()
     assert found.ids.map(len).sum() <= sum(map(len, library.encode(found.text.tolist())))

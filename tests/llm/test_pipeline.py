@@ -35,7 +35,8 @@ def folder(tmp_path_factory):
 def test_planted_cases_go_and_clean_documents_arrive_unchanged(spark, folder):
     encoded = corpus_pipeline.run(spark, folder).toArrow()
     texts = load_vocabulary().spell(encoded["ids"].combine_chunks()).to_pylist()
-    assert dict(zip(encoded["doc_id"].to_pylist(), texts)) == dict([*CLEAN, PLANTED[0], (201, prose(201, 40)), PLANTED[2]])
+    expected = [*CLEAN, PLANTED[0], (201, prose(201, 40)), PLANTED[2]]
+    assert sorted(zip(encoded["doc_id"].to_pylist(), texts)) == expected
 
 
 @pytest.mark.parametrize(("rows", "counts"), [(odd_documents() + PLANTED, [16, 16, 11, 10, 10]), ([], [0] * 5)])

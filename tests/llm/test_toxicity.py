@@ -70,7 +70,9 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(docs, labelled,
     assert np.array_equal(one.weights, other.weights) and not np.array_equal(one.thresholds, model.thresholds)
 
 
-@pytest.mark.parametrize(("rows", "grade"), [([], 0), ([(0, 0), (3, 0)], 0), ([(2, 2)], 2), ([(0, 0), (3, 0), (1, 1)], 0)])
+@pytest.mark.parametrize(
+    ("rows", "grade"), [([], 0), ([(0, 0), (3, 0)], 0), ([(2, 2)], 2), ([(0, 0), (3, 0), (1, 1)], 0)]
+)
 def test_too_few_labels_give_a_constant_model(spark, docs, rows, grade):
     scores = frame(score_severity(docs, fit_severity(docs, grades(spark, rows), split_worst_into=3)))
     assert len(scores) == docs.count() and set(scores.grade) == {grade}

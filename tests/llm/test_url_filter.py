@@ -55,7 +55,8 @@ def test_only_followed_links_to_other_hosts_count(spark):
     source = f"""{"<p>filler" * 200_000}<A class=x HREF=//B.net>b</A><a href='http://b.net?q'>again</a>
         <a href="/local"><a href="http://a.net/self"><a rel="external nofollow" href="http://c.net/">
         <!-- {linking("d.net")} --><script>"{linking("e.net")}"</script><abbr href="http://f.net">{linking("g.net")}"""
-    assert in_any_order(host_links(pages(spark, [(1, "http://a.net", source)]))) == [("a.net", "b.net"), ("a.net", "g.net")]
+    links = host_links(pages(spark, [(1, "http://a.net", source)]))
+    assert in_any_order(links) == [("a.net", "b.net"), ("a.net", "g.net")]
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -74,7 +75,8 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     odd_rules = [("tie.net", None, "allow"), ("TIE.net", "", "block"), (None, "/", "block"), ("org", "/E", None)]
-    found = judge_urls(pages(spark, [(None, case[0], None) for case in cases]), rules(spark, [*URL_RULES * 2, *odd_rules]))
+    rows = [(None, case[0], None) for case in cases]
+    found = judge_urls(pages(spark, rows), rules(spark, [*URL_RULES * 2, *odd_rules]))
     assert in_any_order(found.drop("trust", "distrust")) == in_any_order((None, *case[1:]) for case in cases)
 
 
