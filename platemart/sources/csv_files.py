@@ -50,7 +50,7 @@ def _sheet_reader(spark: SparkSession, separator: str, width: int) -> DataFrameR
     return spark.read.options(**_DIALECT, **_CSV_FILES, sep=separator, multiLine="true", maxColumns=width)
 
 
-def _survey(spark: SparkSession, folder: str, separator: str) -> dict[str, int]:
+def _readable_files(spark: SparkSession, folder: str, separator: str) -> dict[str, int]:
     """The files that can be read as sheets, each with the most cells in any of its rows. The others are reported."""
     reader = _sheet_reader(spark, separator, 64 * MAX_CELLS).option("ignoreCorruptFiles", "true")
     # Against a schema of one cell, every longer row counts as malformed and so comes with its whole text.
@@ -79,7 +79,7 @@ def read_sheet_files(spark: SparkSession, folder: str, separator: str = ",") ->
 
     ``row_id`` ascends by the file's path and then down the sheet. A file that is no sheet is reported and skipped.
     """
-    widths = _survey(spark, folder, separator)
+    widths = _readable_files(spark, folder, separator)
     names = [f"cell{number}" for number in range(max(widths.values(), default=1))]
     lines = _sheet_reader(spark, separator, len(names)).csv(folder, ", ".join(f"{name} string" for name in names))
     # One task reads a whole file in order, and the id's low bits count the rows of that task.
