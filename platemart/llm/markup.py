@@ -14,6 +14,10 @@ BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer
     form header hgroup hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+_BOX_TAGS = frozenset("center div form td".split())
+
+# A title outside the article belongs to it if it stands at most this many blocks before it.
+_TITLE_REACH = 3
 
 # Elements whose end tag may be left out, with the tags that end them.
 _ENDED_BY = {"p": BLOCK_TAGS - {"br"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
@@ -186,16 +190,17 @@ def read_content(source: str) -> Content:
     if not kept - page.mostly_links:
         kept = visible - _blocks_of([element for element in suspects if not has_title(element)])
 
-    # The content is the named article or main part, else the smallest element around the title with most of the text.
+    # The content is the named article or main part, else the smallest box with any title and most of the text.
     prose = kept - page.mostly_links
     named = _blocks_of(with_role["article"]) & kept
     declared = bool(_blocks_of(articles) & kept) or 2 * size(named) > size(prose)
     scope = named if declared else _blocks_of(with_role["main"]) & prose
     if not scope:
         before = [0, *accumulate(len(block.text) * (number in prose) for number, block in enumerate(page.blocks))]
-        large = (e for e in page.elements if len(e.blocks) > 1 and 2 * (before[e.end] - before[e.start]) > before[-1])
-        scope = next((prose.intersection(element.blocks) for element in large if has_title(element)), prose)
+        boxes = (e for e in page.elements if e.tag in _BOX_TAGS and len(e.blocks) > 1 and has_title(e) == bool(titles))
+        large = (box for box in boxes if 2 * (before[box.end] - before[box.start]) > before[-1])
+        scope = next((prose.intersection(box.blocks) for box in large), prose)
     scope -= {number for number in page.mostly_links - headings if page.blocks[number].tag != "p"}
-    if scope and scope.isdisjoint(titles):
-        scope.update(sorted(prose.intersection(titles[: bisect_left(titles, min(scope))]))[-1:])
+    if scope and scope.isdisjoint(titles) and (first := min(scope)) not in headings:
+        scope |= prose.intersection(titles, range(first - _TITLE_REACH, first))
     return Content([page.blocks[number] for number in sorted(scope)], declared)

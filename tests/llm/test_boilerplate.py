@@ -26,6 +26,8 @@ LAYOUTS = {
         <div class=comment-list><p>{prose(1, 90)}</div></div><div class=side_widget>Tags</div></div>""",
     "unnamed": f"""<div class=a>{MENU}</div><div class=b title="a > b"><h1>Title</h1>{BODY}</div>
         <div class=c>Offer</div><p hidden>Secret<p style="display: none">Secret""",
+    "untitled": f"<div>Welcome</div><div><h2>Title</h2>{BODY}</div><div>Legal</div>",
+    "site title": f"<div><h1>Site</h1></div><article><h2>Title</h2>{BODY}</article>",
     "table": f"<TABLE><TR><TD>{MENU}<TD><H1>Title</H1>{BODY}<TR><TD>Legal</TABLE>",
     "wrapped": f"<form><div class=sidebar-left><h1>Title</h1>{BODY}<div class=ads>Buy</div></div></form>",
     "teasers": f"<main><article><h1>Title</h1>{BODY}</article><article><h3>Next</h3>{prose(2, 50)}</article></main>",
