@@ -38,7 +38,7 @@ class Forest:
         return {"node": self._names[below], "parent": parents[below]}
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the parents of each node. ``moved`` tells whether anything changed among these nodes."""
     for links in whole_groups(batches, "node"):
         nodes, parents = links["node"].to_numpy(), links["parent"].to_numpy()
@@ -54,14 +54,15 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Each pass points every node at its grandparent and merges the parents that it is left with, so the number of
     passes is polylogarithmic. Links are dealt by the child, which spreads a component of any size over all tasks.
+    Aggregates are stored before they are joined, for only then can adaptive execution split the rows of a hot parent.
     """
     while True:
         lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        jumped = links.join(lowest, "parent", "left").selectExpr(
+        jumped = links.join(materialize(lowest), "parent", "left").selectExpr(
             "node", "coalesce(grandparent, parent) AS parent", "grandparent IS NOT NULL AS jumped"
         )
         merged = jumped.repartition("node").sortWithinPartitions("node")
-        merged = merged.mapInArrow(_contract, "node long, parent long, moved boolean")
+        merged = merged.mapInArrow(_merge_parents, "node long, parent long, moved boolean")
         progress = Observation()
         links = materialize(merged.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
         if not progress.get["moved"]:
@@ -74,4 +75,5 @@ def with_component_minimum(nodes: DataFrame, links: DataFrame, column: str) -> D
     Both tables are read more than once and should be stored.
     """
     rooted = nodes.join(component_roots(links), "node", "left").withColumn("parent", F.coalesce("parent", "node"))
-    return rooted.drop(column).join(rooted.groupBy("parent").agg(F.min(column).alias(column)), "parent").drop("parent")
+    minima = materialize(rooted.groupBy("parent").agg(F.min(column).alias(column)))
+    return rooted.drop(column).join(minima, "parent").drop("parent")
