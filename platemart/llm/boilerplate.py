@@ -27,7 +27,7 @@ from platemart.sources.workspace import materialize
 
 # The seed of Spark's xxhash64, so that both sides hash a run alike.
 _HASH_SEED = 42
-_FEWEST_PAGES_PER_SHARD = 16
+_FEWEST_PAGES_PER_SHARD, _MOST_PAGES_PER_SHARD = 16, 192
 _REPORT = "host string, run string, pages long"
 
 
@@ -129,12 +129,13 @@ def _recount(hosted: DataFrame, runs: DataFrame, run_tokens: int) -> DataFrame:
 def learn_templates(pages: DataFrame, rule: TemplateRule = TemplateRule(), shard_bytes: int = 1 << 22) -> DataFrame:
     """Each host's boilerplate: ``host``, ``run``, and on how many ``pages`` of its distinct ``host_pages`` it stands.
 
-    A host with more than ``shard_bytes`` of HTML is dealt by content into shards with a suffix array each. A run that
+    A host with many pages or over ``shard_bytes`` is dealt by content into shards with a suffix array each. A run that
     is frequent on the host is frequent in some shard, and one that not all shards report is counted again over all
     pages. The result is therefore exact, whatever the shard size.
     """
     hosted = pages.select("html", url_host(F.col("url")).alias("host")).where("host != '' AND html IS NOT NULL")
     shards = F.least(F.sum(F.octet_length("html")) / shard_bytes, F.count("*") / _FEWEST_PAGES_PER_SHARD)
+    shards = F.greatest(shards, F.count("*") / _MOST_PAGES_PER_SHARD)
     large_hosts = Lookup(hosted.groupBy("host").agg(F.ceil(shards).alias("shards")).where("shards > 1"), "host")
     dealt = large_hosts.attach(_token_streams(hosted).select("stream", "host"), F.col("host")).selectExpr(
         "host", "pmod(xxhash64(stream), coalesce(shards, 1)) AS shard", "shards IS NOT NULL AS is_split", "stream"
