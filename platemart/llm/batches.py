@@ -11,13 +11,16 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 21
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``SLICE_BYTES`` of ``column``, which must not be null."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of ``column``, which must not be null."""
     for batch in batches:
         if batch.num_rows:
-            filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+            filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
             for start, end in pairwise([*np.flatnonzero(run_starts(filled)), batch.num_rows]):
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 18) -> Iterator[pa.Table]:

@@ -33,6 +33,9 @@ _ENCODED = """ids array<int>, score double,
 # Scores are multiples of this, so that their sums are exact and ties do not depend on the order of addition.
 _SCORE_UNIT = 2.0**-20
 
+# A lattice takes about a hundred bytes of memory for each byte of text.
+_SLICE_BYTES = 1 << 20
+
 
 class Vocabulary:
     """Pieces with their log probabilities. ``byte_ids`` are the pieces that stand for the 256 single bytes."""
@@ -147,7 +150,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -
     arrow_schema = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=_SLICE_BYTES):
             yield pa.record_batch([batch["doc_id"], *_encode(batch["text"], vocabulary, n_best)], schema=arrow_schema)
 
     return texts.mapInArrow(encode, schema)
