@@ -4,22 +4,17 @@ A window of a benchmark item is a set of word shingles, each with its offset. If
 occur, one of any ``n - needed + 1`` must, so only that many of the rarest are joined to the corpus.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
 from platemart.llm.corpus import ascii_lower, keyed_rows, keyed_texts, or_empty
+from platemart.operators.bloom import with_bloom_flag
 from platemart.sources.workspace import materialize, stage
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The Bloom filter has at most 2**20 cells of 64 bits, which bounds its broadcast whatever the benchmark's size.
-_MAX_CELL_BITS = 20
-_PROBES = 4
-
 
 def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(WORD), 0)
@@ -52,14 +47,10 @@ def _window_shingles(item_windows: DataFrame, shingle_words: int) -> DataFrame:
 def _scan(docs: DataFrame, shingles: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """The one pass over the texts: every position whose shingle may be a benchmark's, with the words around it.
 
-    A Bloom filter discards nearly all other positions before any shuffle. Each document's first position is kept
-    as well, marked ``opens``, to carry its word count.
+    A Bloom filter of bounded size discards nearly all other positions before any shuffle. Each document's first
+    position is kept as well, marked ``opens``, to carry its word count.
     """
     counts = dict(shingles.groupBy("width").count().collect()) or {shingle_words: 1}
-    cell = F.shiftrightunsigned("shingle", 64 - min(sum(counts.values()).bit_length(), _MAX_CELL_BITS))
-    probes = reduce(Column.bitwiseOR, [F.expr(f"1L << int((shingle >> {6 * probe}) & 63)") for probe in range(_PROBES)])
-    bloom_filter = shingles.groupBy(cell.alias("cell")).agg(F.bit_or(probes).alias("bits"))
-
     widths = [F.struct(F.lit(width).alias("width"), _shingle("position", width).alias("shingle")) for width in counts]
     positions = (
         keyed_texts(docs)
@@ -68,12 +59,12 @@ def _scan(docs: DataFrame, shingles: DataFrame, window_words: int, shingle_words
         .withColumn("gram", F.explode(F.array(*widths)) if len(widths) > 1 else widths[0])
         .select("doc", "words", "position", "gram.*")
     )
-    passes = F.col("bits").bitwiseAND(probes) == probes
+    passes = F.col("passes")
     opens = (F.coalesce("position", F.lit(0)) == 0) & (F.col("width") == max(counts))
     margin = F.when(F.col("width") == shingle_words, window_words - shingle_words).otherwise(0)
     context_start = F.greatest(F.col("position") - margin, F.lit(0))
     return (
-        positions.join(F.broadcast(bloom_filter), cell == F.col("cell"), "left")
+        with_bloom_flag(positions, shingles, sum(counts.values()), F.col("shingle"), "passes")
         .where(passes | opens)
         .select(
             "doc",
