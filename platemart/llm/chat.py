@@ -42,7 +42,7 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     rows = materialize(rows.orderBy(*_ORDER, "row").withColumn("row", F.monotonically_increasing_id()))
     rows = materialize(number_rows(rows, "row", "rank"))
-    rows = rows.join(rows.groupBy("conversation").agg(F.min("rank").alias("first_rank")), "conversation")
+    rows = rows.join(materialize(rows.groupBy("conversation").agg(F.min("rank").alias("first_rank"))), "conversation")
     parted = rows.selectExpr(*_ORDER, f"int((rank - first_rank) div {turns_per_part}) AS part")
     return turns.join(overlong, "conversation", "left_anti").select(*_ORDER, F.lit(0).alias("part")).unionByName(parted)
 

@@ -84,8 +84,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     found = materialize(ranges.sortWithinPartitions(*order).mapInArrow(_stream_repeats, f"{_LINE}, at_border boolean"))
 
     border = found.where("at_border")
+    # At most two hashes per range.
     firsts = border.groupBy(*_HASH).agg(F.min("doc_id").alias("first_id"))
-    outranked = border.join(firsts, _HASH).where("NOT doc_id <=> first_id").drop("first_id")
+    outranked = border.join(F.broadcast(firsts), _HASH).where("NOT doc_id <=> first_id").drop("first_id")
     dropped = (
         found.where("NOT at_border")
         .unionByName(outranked)
