@@ -150,7 +150,8 @@ def near_duplicate_vectors(
         )
     )
 
-    tiles = tile_cells(_fill_cells(nodes, min_cosine, cell_rows, max_pivots), [*_SPACE, "cell"], block_rows)
+    cells = _fill_cells(nodes, min_cosine, cell_rows, max_pivots)
+    tiles = tile_cells(cells, [*_SPACE, "cell"], block_rows, is_visitor=F.col("cell") != F.col("home"))
     found = spread(tiles, *_TILE).groupBy(*_TILE)
     found = materialize(found.applyInArrow(lambda tile: _join_tile(tile, min_cosine), _FOUND))
 

@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from platemart.llm.batches import text_slices, whole_groups
 from platemart.llm.components import component_roots
@@ -27,6 +28,12 @@ def test_every_pair_of_a_crowded_cell_meets_in_a_small_tile(spark):
     assert len({(a, b) for tile in tiles for a in tile[3] for b in tile[3] if a < b}) == 300 * 299 // 2
 
 
+def test_many_visitors_of_a_few_residents_are_not_copied(spark):
+    rows = spark.range(520).selectExpr("id AS node", "0 AS cell", "id >= 20 AS visits")
+    copies = tile_cells(rows, ["cell"], 50, F.col("visits")).groupBy("visits").count()
+    assert in_any_order(copies) == [(False, 20 * 11), (True, 500)]
+
+
 def test_regrouped_batches_keep_every_key_whole():
     keys = [1, 1, 1, 1, 1, 2, 3, 3, 4, 4, 4, 4, 5]
     tables = list(whole_groups(pa.table({"key": keys}).to_batches(3), "key", rows=2))
