@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platemart.errors import InputError
 from platemart.functions.parsing import parse_code, parse_date, parse_number
 from platemart.functions.text import identifier
-from platemart.operators.deliveries import VOLUME
+from platemart.operators.deliveries import VOLUME, dated, undated
 from platemart.operators.numbering import number_rows
 from platemart.operators.sheets import loose_fields, loose_names, rows_below_header, sheet_headers, sheet_layouts
 from platemart.plans.intake.uploads import UPLOAD_COLUMNS
@@ -91,7 +91,11 @@ def vehicles_from_sheets(rows: DataFrame, name: str) -> DataFrame:
     }
     typed = numbered.withColumns({column: _typed(column, kind) for column, kind in columns.items()})
     filled = {column: F.coalesce(column, default) for column, default in defaults.items() if column in columns}
-    return typed.withColumns(filled).select(*columns)
+    vehicles = typed.withColumns(filled).select(*columns)
+    if name == "registrations" and (n_undated := undated(vehicles).count()):
+        log.warning("%d rows without a valid date are left out of the register", n_undated)
+        return dated(vehicles)
+    return vehicles
 
 
 def import_sheets(spark: SparkSession, source_dir: str, output_dir: str, separator: str = ",") -> list[str]:

@@ -18,6 +18,8 @@ from platemart.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _as_stored(rows: DataFrame, table: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path).select(*map("`{}`".format, rows.columns))
@@ -98,8 +100,8 @@ class OutputFolder:
     def refresh(self, name: str, rows: DataFrame, partition: str, identity: Sequence[str]) -> DataFrame:
         """Like :meth:`write`, but rewrite only the partitions in which the stored table differs from ``rows``.
 
-        ``partition`` is a year or month and never null. Rows count as equal if their ``identity`` columns are. Since
-        both sides are compared afresh, a run that stopped halfway is made good by the next.
+        ``partition`` is a year or a month. Rows count as equal if their ``identity`` columns are. Since both
+        sides are compared afresh, a run that stopped halfway is made good by the next.
         """
         if not self.has(name):
             return self.write(name, rows, [partition])
@@ -109,7 +111,8 @@ class OutputFolder:
         with (self.root / "_drafts").scratch() as draft:
             rows.where(F.col(partition).isin(stale)).write.parquet(draft.path, partitionBy=partition)
             for value in stale:
-                self._switch(f"{table.name}/{partition}={value}", draft / f"{partition}={value}")
+                folder = f"{partition}={_NULL_PARTITION if value is None else value}"
+                self._switch(f"{table.name}/{folder}", draft / folder)
         return _as_stored(rows, table)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:

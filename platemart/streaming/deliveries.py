@@ -35,7 +35,7 @@ def stream_register_upsert(
         lambda: job.latest_versions(accepted, fields, n_versions=F.count("*")),
         lambda: job.append("undated_arrivals", undated(feed)),
     )
-    by_month = current.withColumn("month_start", month_start("datv"))
+    by_month = current.withColumn("month_start", month_start("datv")).hint("rebalance", "month_start")
     stored = job.output.refresh(job.name, by_month, "month_start", ["reg_id", "delivery_id", "n_versions"])
     return stored.select("reg_id", "delivery_id", *SHOWN_FIELDS, "n_versions")
 

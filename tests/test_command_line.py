@@ -113,6 +113,17 @@ def test_a_hand_written_upload_with_volumes_goes_from_import_to_comparison(spark
     ]
 
 
+def test_an_imported_upload_merges_into_an_imported_register_once(spark, tmp_path, caplog):
+    header, data = ["DATV", "MARQUE", "CD_TYP_CONS", "CD_GENRE", "VENTES"], str(tmp_path)
+    save(tmp_path / "in/registrations/old.csv", [header, ["2025-01-05", "A", "K", 1, 2], ["never", "A", "K", 1, 9]])
+    save(tmp_path / "in/registration_feed/new.csv", [header, ["2026-01-05", "A", "K", 1, 3]])
+    for _ in range(2):
+        import_sheets(spark, str(tmp_path / "in"), data)
+        merged = all_jobs()["annual_upload_merge"](spark, data, str(tmp_path / "out"))
+        assert tuples(merged.groupBy("change_kind").count()) == [("inserted", 3), ("kept", 2)]
+    assert "1 rows without a valid date" in caplog.text
+
+
 def test_a_macro_sheet_keeps_indicators_of_its_own(spark, tmp_path):
     save(tmp_path / "in/macro_rows/historique.csv", [["DATE", "Taux de change"], ["2025-01-01", "3,25"]])
     import_sheets(spark, str(tmp_path / "in"), str(tmp_path))
