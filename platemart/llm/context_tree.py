@@ -11,6 +11,7 @@ in the same way, and then a one followed by the bits of the byte that are alread
 
 import math
 from functools import reduce
+from itertools import pairwise
 from operator import mul
 
 import numpy as np
@@ -35,9 +36,10 @@ def byte_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     """One gram for each byte of each text and one for its end, and where each text's grams start."""
     data, offsets = raw_bytes(texts, BOUNDARY * depth, BOUNDARY)
     padded = np.concatenate([np.zeros(7, np.uint8), data])
-    grams = np.ndarray(len(data), ">i8", padded, strides=(1,)) & ((1 << 8 * (depth + 1)) - 1)
-    lead_in = (offsets[:-1, None] + np.arange(depth)).ravel()
-    return pa.array(np.delete(grams, lead_in)), offsets - depth * np.arange(len(offsets))
+    last_eight_bytes = np.ndarray(len(data), ">i8", padded, strides=(1,))
+    grams = np.concatenate([last_eight_bytes[start + depth : end] for start, end in pairwise(offsets)], dtype=np.int64)
+    grams &= (1 << 8 * (depth + 1)) - 1
+    return pa.array(grams), offsets - depth * np.arange(len(offsets))
 
 
 def _log_gamma(value: Column) -> Column:

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemart.llm.batches import as_lists, owners, positions_in, text_slices
+from platemart.llm.batches import as_lists, positions_in, text_slices
 from platemart.sources.workspace import stage
 
-# Breaks texts into units. Returns the units end to end and the offsets at which each text's begin.
+# Breaks each text into one unit or more. Returns the units end to end and the offsets at which each text's begin.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 DEFAULT_BROADCAST_UNITS = 1 << 20
@@ -62,14 +62,14 @@ def sum_weights(
         for batch in text_slices(batches):
             units, offsets = split(batch["text"])
             encoded, frequent = units.dictionary_encode(), shared.value
-            codes, text = encoded.indices.to_numpy(), owners(offsets)
+            codes = encoded.indices.to_numpy().astype(np.intp)
             code_of_entry = positions_in(frequent["unit"], encoded.dictionary)
             entries = np.flatnonzero(code_of_entry >= 0)
             sums = {}
             for name in columns:
                 weight = np.zeros(len(encoded.dictionary))
                 weight[code_of_entry[entries]] = frequent[name].to_numpy()[entries]
-                sums[name] = np.bincount(text, weight[codes], len(batch))
+                sums[name] = np.add.reduceat(weight[codes], offsets[:-1])
             is_rare = np.ones(len(encoded.dictionary), bool)
             is_rare[code_of_entry[entries]] = False
             rare = np.flatnonzero(is_rare[codes])
