@@ -1,5 +1,6 @@
 """Severity of toxic language, by ordinal regression on the words and word stems that mark graded examples."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,9 @@ _PUNCTUATION_AS_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else
 # The likelihood-ratio statistic that chance alone reaches in one term of ten thousand.
 _MIN_EVIDENCE = 15.1
 
+# A marker is at least twice as common in toxic documents. That leaves out everyday words and keeps features sparse.
+_MIN_RATIO = math.log(2)
+
 
 def _terms(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
     """The distinct words and their stems of each length, which of them stands at each position, and the offsets."""
@@ -126,7 +130,7 @@ def _marker_terms(sample: DataFrame, clean: int, toxic: int, max_terms: int) ->
     ratio = F.log((in_toxic / toxic + 1 / (toxic + clean)) / (in_clean / clean + 1 / (toxic + clean)))
     evidence = deviance(in_toxic, rate * toxic) + deviance(in_clean, rate * clean)
     scored = counted.withColumns({"ratio": ratio, "evidence": evidence})
-    markers = scored.where((F.col("ratio") > 0) & (F.col("evidence") >= _MIN_EVIDENCE))
+    markers = scored.where((F.col("ratio") >= _MIN_RATIO) & (F.col("evidence") >= _MIN_EVIDENCE))
     return markers.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term", "ratio").toArrow()
 
 
