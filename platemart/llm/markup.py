@@ -170,8 +170,8 @@ def read_content(source: str) -> Content:
     titles = [number for number, block in enumerate(page.blocks) if block.tag == "h1"]
     headings = {number for number, block in enumerate(page.blocks) if block.tag in HEADINGS}
 
-    def has_title(element: _Element) -> bool:
-        return bisect_left(titles, element.start) < bisect_left(titles, element.end)
+    def has_title(element: _Element, among: list[int] = titles) -> bool:
+        return bisect_left(among, element.start) < bisect_left(among, element.end)
 
     def size(numbers) -> int:
         return sum(len(page.blocks[number].text) for number in numbers)
@@ -190,14 +190,15 @@ def read_content(source: str) -> Content:
     if not kept - page.mostly_links:
         kept = visible - _blocks_of([element for element in suspects if not has_title(element)])
 
-    # The content is the named article or main part, else the smallest box with any title and most of the text.
+    # The content is the named article or main part, else the smallest box with a title and most of the text.
     prose = kept - page.mostly_links
     named = _blocks_of(with_role["article"]) & kept
     declared = bool(_blocks_of(articles) & kept) or 2 * size(named) > size(prose)
     scope = named if declared else _blocks_of(with_role["main"]) & prose
     if not scope:
         before = [0, *accumulate(len(block.text) * (number in prose) for number, block in enumerate(page.blocks))]
-        boxes = (e for e in page.elements if e.tag in _BOX_TAGS and len(e.blocks) > 1 and has_title(e) == bool(titles))
+        anchors = titles or sorted(headings)
+        boxes = (e for e in page.elements if e.tag in _BOX_TAGS and len(e.blocks) > 1 and has_title(e, anchors))
         large = (box for box in boxes if 2 * (before[box.end] - before[box.start]) > before[-1])
         scope = next((prose.intersection(box.blocks) for box in large), prose)
     scope -= {number for number in page.mostly_links - headings if page.blocks[number].tag != "p"}
