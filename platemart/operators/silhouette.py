@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemart.operators.clustering import squared_distance, squared_distances, uniform_draw
-from platemart.operators.lookups import broadcast_limit
+from platemart.operators.lookups import Lookup, broadcast_limit
 from platemart.session import spread
 from platemart.sources.workspace import materialize
 
@@ -34,15 +34,16 @@ _MEASURES = ("own", "own_variance", "other", "other_variance")
 
 def _with_importance(points: DataFrame) -> DataFrame:
     """One row per different point of each group: its ``weight`` in copies and its share of the group's witnesses."""
-    members = spread(points, "features").select("features", F.explode("groups").alias(*GROUP))
-    members = materialize(members.groupBy("features", *GROUP).agg(F.count("*").alias("weight")))
+    # An outer explode implies no filter, which would compute the groups a second time.
+    members = points.select("features", F.explode_outer("groups").alias(*GROUP))
+    members = spread(members.withColumn("point", F.xxhash64("features")), "point").groupBy("point", *GROUP)
+    members = materialize(members.agg(F.first("features").alias("features"), F.count("*").alias("weight")))
     centre = vector_to_array(Summarizer.mean(array_to_vector("features"), F.col("weight").cast("double")))
-    centres = members.groupBy(*GROUP).agg(centre.alias("centre"), F.sum("weight").alias("size"))
-    placed = members.join(centres, GROUP).withColumn("radius", F.sqrt(squared_distance(F.col("centre"))))
-    placed = materialize(placed.drop("centre"))
-    radii = placed.groupBy(*GROUP).agg(F.expr("sum(weight * radius) AS radii"))
+    centres = Lookup(members.groupBy(*GROUP).agg(centre.alias("centre"), F.sum("weight").alias("size")), *GROUP)
+    placed = centres.attach(members, *map(F.col, GROUP)).withColumn("radius", F.sqrt(squared_distance(F.col("centre"))))
+    radii = Lookup(placed.groupBy(*GROUP).agg(F.expr("sum(weight * radius) AS radii")), *GROUP)
     importance = "weight * (1 / size + 2 * coalesce(try_divide(radius, radii), 1 / size)) / 3 AS importance"
-    return materialize(placed.join(radii, GROUP).selectExpr(*GROUP, "features", "weight", "size", importance))
+    return materialize(radii.attach(placed, *map(F.col, GROUP)).selectExpr(*members.columns, "size", importance))
 
 
 def _distances(points: pd.DataFrame, witnesses: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -72,7 +73,7 @@ def _distances(points: pd.DataFrame, witnesses: pd.DataFrame) -> Iterator[pd.Dat
 
 def _one_pass(members: DataFrame, witnesses: DataFrame) -> DataFrame:
     """Hold every member against the witnesses of some whole groups, which are released again afterwards."""
-    members = members.select(*GROUP, F.xxhash64("features").alias("point"), "weight", "size", "features")
+    members = members.drop("importance")
     in_order = witnesses.toArrow().sort_by([(name, "ascending") for name in (*GROUP, "draw")]).to_pandas()
     shared = members.sparkSession.sparkContext.broadcast(dict(list(in_order.groupby("grouping"))))
 
