@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from platemart.llm.batches import whole_groups
 from platemart.sources.workspace import materialize
 
+_LINKS_PER_TASK = 1 << 18
+
 
 class Forest:
     """Union-find over the nodes that one task holds. It boils any number of links down to one per node."""
@@ -56,6 +58,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     passes is polylogarithmic. Links are dealt by the child, which spreads a component of any size over all tasks.
     Aggregates are stored before they are joined, for only then can adaptive execution split the rows of a hot parent.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
     while True:
         lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
         jumped = links.join(materialize(lowest), "parent", "left").selectExpr(
@@ -64,7 +67,9 @@ def component_roots(links: DataFrame) -> DataFrame:
         merged = jumped.repartition("node").sortWithinPartitions("node")
         merged = merged.mapInArrow(_merge_parents, "node long, parent long, moved boolean")
         progress = Observation()
-        links = materialize(merged.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
+        merged = merged.observe(progress, F.count_if("moved").alias("moved"), F.count("*").alias("links"))
+        links = materialize(merged.drop("moved"))
+        links = links.coalesce(max(cores, progress.get["links"] // _LINKS_PER_TASK))
         if not progress.get["moved"]:
             return links
 
