@@ -27,9 +27,16 @@ def loose_names(cells: str) -> Column:
 def sheet_headers(rows: DataFrame) -> DataFrame:
     """Per sheet, its first row as ``header_id`` and ``header``, and the number of other rows as ``n_rows``."""
     firsts = rows.groupBy(*SHEET).agg(F.min("row_id").alias("row_id"), F.expr("count(*) - 1 AS n_rows"))
-    keys = ("row_id", *SHEET)
-    headers = Lookup(firsts, *keys).attach(rows.select(*keys, "cells"), *map(F.col, keys)).where("n_rows IS NOT NULL")
-    return headers.selectExpr(*SHEET, "row_id AS header_id", "cells AS header", "n_rows").distinct()
+    return header_rows(rows, firsts).distinct()
+
+
+def header_rows(rows: DataFrame, firsts: DataFrame, sheet: Sequence[str] = SHEET) -> DataFrame:
+    """Fetch from a table or stream the header that ``firsts`` names for each sheet by its ``row_id``."""
+    keys = ("row_id", *sheet)
+    # A stream cannot be searched for hot keys, and row ids have none.
+    counts = firsts.limit(0) if rows.isStreaming else None
+    headers = Lookup(firsts, *keys).attach(rows.select(*keys, "cells"), *map(F.col, keys), counts=counts)
+    return headers.where("n_rows IS NOT NULL").selectExpr(*sheet, "row_id AS header_id", "cells AS header", "n_rows")
 
 
 def sheet_layouts(headers: DataFrame, header_names: Column, wanted: Sequence[str]) -> DataFrame:
@@ -45,15 +52,18 @@ def sheet_layouts(headers: DataFrame, header_names: Column, wanted: Sequence[str
     )
 
 
-def rows_below_header(rows: DataFrame, layouts: DataFrame, names: Sequence[str]) -> DataFrame:
+def rows_below_header(
+    rows: DataFrame, layouts: DataFrame, names: Sequence[str], sheet: Sequence[str] = SHEET
+) -> DataFrame:
     """The rows under each sheet's header, with the cells at the layout's positions as the columns ``names``.
 
-    A cell that the sheet or a short row lacks is null. Sheets without a layout give no rows.
+    A cell that the sheet or a short row lacks is null. Sheets without a layout give no rows. ``rows`` may be a stream.
     """
-    lookup = Lookup(layouts.select(*SHEET, "header_id", "positions"), *SHEET)
-    placed = lookup.attach(rows.select("row_id", *SHEET, "cells"), *map(F.col, SHEET))
+    lookup = Lookup(layouts.select(*sheet, "header_id", "positions"), *sheet)
+    counts = layouts if rows.isStreaming else None
+    placed = lookup.attach(rows.select("row_id", *sheet, "cells"), *map(F.col, sheet), counts=counts)
     cells = (f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(names))
-    return placed.where("row_id > header_id").selectExpr("row_id", *SHEET, "header_id", *cells)
+    return placed.where("row_id > header_id").selectExpr("row_id", *sheet, "header_id", *cells)
 
 
 def loose_fields(fields: Sequence[str]) -> list[str]:

@@ -46,21 +46,26 @@ def yearly_rows(workbook_rows: DataFrame) -> DataFrame:
     return workbook_rows.where(~is_lookup_file())
 
 
-def yearly_layouts(rows: DataFrame) -> DataFrame:
-    """Per sheet, where each field lies and whether the header is ``usable``, that is, names a date column."""
+def yearly_layouts(headers: DataFrame) -> DataFrame:
+    """Per sheet header, where each field lies and whether it is ``usable``, that is, names a date column."""
     names = F.transform(
         F.transform("header", lambda cell: identifier(cell)),
         lambda name: F.when(name.rlike(DATE_HEADER), "DATV").otherwise(name),
     )
     wanted = [_HEADER_OF_FIELD.get(field, field.upper()) for field in FIELDS]
-    layouts = sheet_layouts(sheet_headers(rows), names, wanted)
+    layouts = sheet_layouts(headers, names, wanted)
     return materialize(layouts.withColumn("usable", F.col("positions")[FIELDS.index("datv")] >= 0))
 
 
+def field_texts() -> list[Column]:
+    """The fields by which rows are compared. An empty cell equals a missing one."""
+    return [F.expr(f"nullif({field}, '') AS {field}") for field in FIELDS]
+
+
 def distinct_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each different row of field texts once, with the ``row_id`` and sheet (``header_id``) of its first copy."""
     cells = rows_below_header(rows, layouts, FIELDS)
-    return cells.groupBy(*(F.expr(f"nullif({field}, '') AS {field}") for field in FIELDS)).agg(
+    return cells.groupBy(*field_texts()).agg(
         F.expr("min(row_id) AS row_id"), F.expr("min_by(header_id, row_id) AS header_id")
     )
 
@@ -86,7 +91,7 @@ def skipped_sheets(layouts: DataFrame) -> DataFrame:
 def publish_cleaned(workbook_rows: DataFrame, output: OutputFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Write ``cleaned_registrations`` and ``skipped_sheets``, and report what was left out."""
     rows = yearly_rows(workbook_rows)
-    layouts = yearly_layouts(rows)
+    layouts = yearly_layouts(sheet_headers(rows))
     n_sheets, n_skipped, n_read = layouts.selectExpr(
         "count(*)", "count_if(NOT usable)", "coalesce(sum(n_rows) FILTER (WHERE usable), 0)"
     ).first()
@@ -134,7 +139,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Of equal rows the one read first is the original, so a re-sent file shows up as repeats.
     """
     rows = yearly_rows(read_table(spark, data_dir, "workbook_rows"))
-    layouts = yearly_layouts(rows)
+    layouts = yearly_layouts(sheet_headers(rows))
     originals = (
         distinct_rows(rows, layouts)
         .select("header_id", parse_date("datv").alias("day"))

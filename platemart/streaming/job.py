@@ -62,3 +62,11 @@ class StreamJob:
         writer = rows.writeStream.format("parquet").option("path", table.path).partitionBy(*partition_by)
         drain(writer, table / "_checkpoint")
         return self.spark.read.schema(rows.schema).parquet(table.path)
+
+    def land(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append the waiting ``rows`` to the table ``name``, and return that table as a stream.
+
+        All steps of a run then see the same rows, whatever else arrives meanwhile.
+        """
+        self.append(name, rows)
+        return self.spark.readStream.schema(rows.schema).parquet(self.output.claim_table(name).path)

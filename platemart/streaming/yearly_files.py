@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_start
 from platemart.functions.text import row_digest
+from platemart.operators.sheets import SHEET, header_rows, rows_below_header
 from platemart.plans.intake.yearly_files import (
     FIELDS,
-    distinct_rows,
+    field_texts,
     skipped_sheets,
     typed_rows,
     yearly_layouts,
     yearly_rows,
 )
-from platemart.session import concurrently
-from platemart.streaming.job import StreamJob, drain
+from platemart.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+# A sheet that is sent again may have other columns. A micro-batch has one time, which it keeps when it is replayed.
+_ARRIVED_SHEET = ("arrived_at", *SHEET)
 
-def _cleaned(texts: DataFrame) -> DataFrame:
-    return typed_rows(texts.select(row_digest(*FIELDS).alias("digest"), *FIELDS))
+
+def _arrived_layouts(job: StreamJob, arrived: DataFrame) -> DataFrame:
+    """The layout of every sheet so far. Headers are found on the narrow columns and then fetched, without a sort."""
+    firsts = job.aggregate(arrived, _ARRIVED_SHEET, row_id=F.min("row_id"), n_rows=F.count("*"))
+    headers = header_rows(arrived, firsts.withColumn("n_rows", F.col("n_rows") - 1), _ARRIVED_SHEET)
+    return yearly_layouts(job.append("arrived_headers", headers).distinct())
 
 
 def stream_yearly_file_intake(
@@ -30,29 +36,18 @@ def stream_yearly_file_intake(
 ) -> DataFrame:
     """Add the unseen rows of arriving yearly files to the cleaned table, and keep its monthly summary current.
 
-    A first stream reads the cells under each sheet's header, for which a workbook must arrive within one batch. A
-    second keeps the digests of all rows seen as its state and appends the others.
+    A workbook must arrive within one micro-batch. Its cells are read by the header that each sheet came with, and
+    the digests of all rows seen are the stream's state. Sheets without a usable header go to ``skipped_arrivals``.
     """
     job = StreamJob(spark, "intake_months", data_dir, output_dir, files_per_batch)
-    parsed, skipped = job.output.claim_table("parsed_arrivals"), job.output.claim_table("skipped_arrivals")
-
-    def parse(batch: DataFrame, batch_id: int) -> None:
-        layouts, folder = yearly_layouts(batch), f"batch={batch_id}"
-        cleaned = _cleaned(distinct_rows(batch, layouts.where("usable")))
-        *_, n_skipped = concurrently(
-            spark,
-            lambda: cleaned.write.parquet((parsed / folder).path, "overwrite"),
-            lambda: skipped_sheets(layouts).write.parquet((skipped / folder).path, "overwrite"),
-            skipped_sheets(layouts).count,
-        )
-        if n_skipped:
-            log.warning("%d sheets of batch %d have no usable header; see skipped_arrivals", n_skipped, batch_id)
-
-    drain(yearly_rows(job.source("workbook_rows")).writeStream.foreachBatch(parse), job.checkpoint)
-    schema = _cleaned(spark.range(0).withColumns(dict.fromkeys(FIELDS, F.lit("")))).schema
-    arrived = spark.readStream.schema(schema).parquet(f"{parsed.path}/*")
-    cleaned = job.append("cleaned_arrivals", arrived.dropDuplicates(["digest"]), ["annee"])
-    months = cleaned.groupBy(month_start("datv").alias("month_start")).agg(
-        F.count("*").alias("n_rows"), F.min("datv").alias("first_day"), F.max("datv").alias("last_day")
-    )
+    arriving = yearly_rows(job.source("workbook_rows")).withColumn("arrived_at", F.current_timestamp())
+    arrived = job.land("arrived_rows", arriving)
+    layouts = _arrived_layouts(job, arrived)
+    if n_skipped := job.output.write("skipped_arrivals", skipped_sheets(layouts).distinct()).count():
+        log.warning("%d sheets have no usable header; they are listed in skipped_arrivals", n_skipped)
+
+    texts = rows_below_header(arrived, layouts, FIELDS, _ARRIVED_SHEET).select(*field_texts())
+    unseen = typed_rows(texts.select(row_digest(*FIELDS).alias("digest"), *FIELDS)).dropDuplicates(["digest"])
+    months = job.append("cleaned_arrivals", unseen, ["annee"]).groupBy(month_start("datv").alias("month_start"))
+    months = months.agg(F.count("*").alias("n_rows"), F.min("datv").alias("first_day"), F.max("datv").alias("last_day"))
     return job.output.write(job.name, months)

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from platemart.operators.lookups import BROADCAST_SETTING
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import SCHEMAS
 from platemart.streaming.deliveries import stream_quality_monitor, stream_register_upsert
@@ -167,3 +168,25 @@ def test_yearly_files_in_any_order_and_twice(landing, awkward, monkeypatch):
     assert_as_stated(folder.run(stream_yearly_file_intake), awkward, "stream_yearly_file_intake")
     assert len(stored(folder.output, "cleaned_arrivals")) == len(stated(awkward, "clean_yearly_files"))
     assert sorted(stored(folder.output, "skipped_arrivals").sheet_name) == ["null header", "sheet3"]
+
+
+def test_a_sheet_sent_again_during_a_run_is_read_by_its_new_header(landing, monkeypatch, setting):
+    setting("spark.sql.shuffle.partitions", 2)
+    folder, land = landing("workbook_rows"), StreamJob.land
+
+    def deliver(*rows: list[str]) -> None:
+        sheet = {"file_name": "year.xlsx", "sheet_name": "sales"}
+        folder.deliver(as_table("workbook_rows", [sheet | {"row_id": n, "cells": row} for n, row in enumerate(rows)]))
+
+    def land_as_more_arrives(*arguments):
+        landed = land(*arguments)
+        deliver(["MARQUE", "DATV"], ["KIA", "2025-01-05"], ["KIA", "2025-01-09"])
+        return landed
+
+    assert tuples(folder.run(stream_yearly_file_intake)) == []
+    deliver(["DATV", "MARQUE"], ["2025-01-05", "KIA"])
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamJob, "land", land_as_more_arrives)
+        assert tuples(folder.run(stream_yearly_file_intake), "n_rows", "last_day") == [(1, date(2025, 1, 5))]
+    setting(BROADCAST_SETTING, 0)
+    assert tuples(folder.run(stream_yearly_file_intake), "n_rows", "last_day") == [(2, date(2025, 1, 9))]
