@@ -1,9 +1,11 @@
 """The text blocks of one HTML page, less those that its own markup declares not to be content."""
 
 import html
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -27,12 +29,12 @@ _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"}) | dict.fromkeys(HEA
 _ROLE_OF_TAG = {"article": "article", "main": "main", "header": "header", "form": "suspect"} | dict.fromkeys(
     "aside audio button canvas dialog footer menu nav noscript object select svg template video".split(), "furniture"
 )
+_ADVERT_WORDS = "ad ads adsbygoogle advert adverts advertisement advertising banner promo sponsor sponsored"
 _ROLE_WORDS = {
-    "suspect": """ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
-        comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer
-        gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-        replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-        widget widgets""",
+    "suspect": f"""{_ADVERT_WORDS} alert aside breadcrumb breadcrumbs comment comments complementary consent contentinfo
+        cookie cookies copyright dialog discussion disqus footer gdpr login menu modal nav navbar navigation newsletter
+        notice pager pagination popup recommended related replies reply respond search share sharing sidebar signup
+        social subscribe toolbar topbar widget widgets""",
     "header": "header masthead",
     "article": "article entry post story",
     "main": "content main",
@@ -51,6 +53,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # Class names such as has-sidebar or tag-social tell of the page's state or topic, not of the element.
 _STATE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -72,16 +76,22 @@ class _Element:
     block_tag: str
     start: int
     end: int = 0
+    closed: bool = False
 
-    def holds(self, other: "_Element") -> bool:
-        return self.start <= other.start and other.end <= self.end
+    def holds_any(self, numbers: list[int]) -> bool:
+        """Whether one of these blocks, given in ascending order, lies inside."""
+        return bisect_left(numbers, self.start) < bisect_left(numbers, self.end)
 
     @property
     def blocks(self) -> range:
         return range(self.start, self.end)
 
 
-def _role(tag: str, attributes: str) -> str | None:
+def _decoded(text: str) -> str:
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
+def _role(tag: str, attributes: str, in_sentence: bool) -> str | None:
     role = _ROLE_OF_TAG.get(tag)
     if not attributes or role == "furniture" or tag in ("html", "body", "main"):
         return role
@@ -90,6 +100,8 @@ def _role(tag: str, attributes: str) -> str | None:
         return "furniture"
     if names := " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values):
         words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+        if in_sentence and words.isdisjoint(_ADVERT_WORDS.split()):
+            return role
         named = next((role for role, known in _ROLE_WORDS.items() if words & known), None)
         if named == "suspect" or (not role and tag in BLOCK_TAGS and tag != "p" and tag not in HEADINGS):
             return named
@@ -107,8 +119,8 @@ class _Outline:
         self._pieces, self._linked = [], 0
         tokens = [*_TOKEN.split(source), None, None, None, None]
         for text, closing, tag, attributes in zip(tokens[0::5], tokens[2::5], tokens[3::5], tokens[4::5]):
-            if text:
-                self._pieces.append(html.unescape(text))
+            if text and (self._pieces or not text.isspace()):
+                self._pieces.append(_decoded(text))
                 self._linked += len(self._pieces[-1].strip()) if self._open_tags["a"] else 0
             if closing:
                 self._close(tag.lower())
@@ -117,6 +129,14 @@ class _Outline:
         while self._open:
             self._pop()
 
+    def with_role(self, *roles: str) -> list[_Element]:
+        return [element for element in self.elements if element.role in roles]
+
+    def measure(self, counted: set[int]) -> Callable[[_Element], int]:
+        """A function that tells in constant time how much text of the ``counted`` blocks an element holds."""
+        before = [0, *accumulate(len(block.text) * (number in counted) for number, block in enumerate(self.blocks))]
+        return lambda element: before[element.end] - before[element.start]
+
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
@@ -129,7 +149,8 @@ class _Outline:
         while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
             self._close(self._open[-1].block_tag)
         is_empty = tag in VOID_TAGS or (attributes.endswith("/") and tag != "a" and tag not in BLOCK_TAGS)
-        role = None if is_empty or self._open_tags["code"] else _role(tag, attributes)
+        in_sentence = tag not in BLOCK_TAGS and self._open[-1].block_tag == "p" and bool(self._pieces)
+        role = None if is_empty or self._open_tags["code"] else _role(tag, attributes, in_sentence)
         if role or tag in BLOCK_TAGS:
             self._end_block()
         if not is_empty and (tag != "a" or "href" in attributes.lower()):
@@ -140,8 +161,10 @@ class _Outline:
     def _close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-        while self._open_tags[tag] and self._pop().tag != tag:
-            pass
+        while self._open_tags[tag]:
+            if (element := self._pop()).tag == tag:
+                element.closed = True
+                return
 
     def _pop(self) -> _Element:
         element = self._open[-1]
@@ -163,45 +186,65 @@ def _blocks_of(elements: list[_Element]) -> set[int]:
     return blocks
 
 
+def _without_furniture(page: _Outline, articles: list[_Element], titles: list[int], headings: set[int]) -> set[int]:
+    """The blocks outside menus, headers, adverts and the like."""
+    # Beside an article with the page's title, the other article elements are comments and teasers.
+    cores = [element for element in articles if element.holds_any(titles)]
+    asides = [element for element in articles if cores and not element.holds_any(titles)]
+    cores = sorted(cores + [e for e in page.with_role("main") if e.tag == "main"], key=lambda core: core.start)
+    starts = [*(core.start for core in cores), math.inf]
+    earliest_ends = list(accumulate((core.end for core in reversed(cores)), min, initial=math.inf))[::-1]
+
+    # A menu or header that is never closed ends where the content begins.
+    for element in page.with_role("furniture", "header"):
+        if not element.closed:
+            element.end = min(element.end, starts[bisect_left(starts, element.start)])
+    headers = _blocks_of(page.with_role("header")) - (headings & _blocks_of(page.with_role("article", "main")))
+    visible = set(range(len(page.blocks))) - _blocks_of(page.with_role("furniture") + asides) - headers
+
+    # A form or a class like sidebar-left may wrap the whole page. It is spared if the content lies inside it.
+    suspects = [e for e in page.with_role("suspect") if earliest_ends[bisect_left(starts, e.start)] > e.end]
+    kept = visible - _blocks_of(suspects)
+    if kept - page.mostly_links:
+        return kept
+    return visible - _blocks_of([element for element in suspects if not element.holds_any(titles)])
+
+
+def _article_elements(page: _Outline, titles: list[int]) -> list[_Element]:
+    """The article elements. If each has a suspect class, such as comments-open, one with the title is cleared."""
+    articles = [element for element in page.with_role("article", "suspect") if element.tag == "article"]
+    if all(element.role == "suspect" for element in articles):
+        for element in articles:
+            element.role = "article" if element.holds_any(titles) else "suspect"
+    return [element for element in articles if element.role == "article"]
+
+
 def read_content(source: str) -> Content:
     """The blocks of a page that may be its article, with character references decoded and white space squeezed."""
     page = _Outline(source)
-    with_role = {role: [e for e in page.elements if e.role == role] for role in ("furniture", *_ROLE_WORDS)}
     titles = [number for number, block in enumerate(page.blocks) if block.tag == "h1"]
-    headings = {number for number, block in enumerate(page.blocks) if block.tag in HEADINGS}
+    headings = [number for number, block in enumerate(page.blocks) if block.tag in HEADINGS]
+    articles = _article_elements(page, titles)
+    kept = _without_furniture(page, articles, titles, set(headings))
 
-    def has_title(element: _Element, among: list[int] = titles) -> bool:
-        return bisect_left(among, element.start) < bisect_left(among, element.end)
+    # If the longest article has a heading, those without one are comments on it.
+    if len(articles) > 1 and max(articles, key=page.measure(kept)).holds_any(headings):
+        kept -= _blocks_of([element for element in articles if not element.holds_any(headings)])
 
-    def size(numbers) -> int:
+    def size(numbers: set[int]) -> int:
         return sum(len(page.blocks[number].text) for number in numbers)
 
-    # Beside an article with the page's title, the other article elements are comments and teasers.
-    articles = [element for element in with_role["article"] if element.tag == "article"]
-    cores = [element for element in articles if has_title(element)]
-    asides = [element for element in articles if cores and not has_title(element)]
-    cores += [element for element in with_role["main"] if element.tag == "main"]
-    headers = _blocks_of(with_role["header"]) - (headings & _blocks_of(with_role["article"] + with_role["main"]))
-    visible = set(range(len(page.blocks))) - _blocks_of(with_role["furniture"] + asides) - headers
-
-    # A form or a class like sidebar-left may wrap the whole page. It is spared if the content lies inside it.
-    suspects = [element for element in with_role["suspect"] if not any(map(element.holds, cores))]
-    kept = visible - _blocks_of(suspects)
-    if not kept - page.mostly_links:
-        kept = visible - _blocks_of([element for element in suspects if not has_title(element)])
-
     # The content is the named article or main part, else the smallest box with a title and most of the text.
     prose = kept - page.mostly_links
-    named = _blocks_of(with_role["article"]) & kept
+    named = _blocks_of(page.with_role("article")) & kept
     declared = bool(_blocks_of(articles) & kept) or 2 * size(named) > size(prose)
-    scope = named if declared else _blocks_of(with_role["main"]) & prose
+    scope = named if declared else _blocks_of(page.with_role("main")) & prose
     if not scope:
-        before = [0, *accumulate(len(block.text) * (number in prose) for number, block in enumerate(page.blocks))]
-        anchors = titles or sorted(headings)
-        boxes = (e for e in page.elements if e.tag in _BOX_TAGS and len(e.blocks) > 1 and has_title(e, anchors))
-        large = (box for box in boxes if 2 * (before[box.end] - before[box.start]) > before[-1])
+        prose_in, all_prose = page.measure(prose), size(prose)
+        boxes = (e for e in page.elements if e.tag in _BOX_TAGS and len(e.blocks) > 1)
+        large = (box for box in boxes if box.holds_any(titles or headings) and 2 * prose_in(box) > all_prose)
         scope = next((prose.intersection(box.blocks) for box in large), prose)
-    scope -= {number for number in page.mostly_links - headings if page.blocks[number].tag != "p"}
+    scope -= {number for number in page.mostly_links.difference(headings) if page.blocks[number].tag != "p"}
     if scope and scope.isdisjoint(titles) and (first := min(scope)) not in headings:
         scope |= prose.intersection(titles, range(first - _TITLE_REACH, first))
     return Content([page.blocks[number] for number in sorted(scope)], declared)

@@ -32,6 +32,11 @@ LAYOUTS = {
     "wrapped": f"<form><div class=sidebar-left><h1>Title</h1>{BODY}<div class=ads>Buy</div></div></form>",
     "teasers": f"<main><article><h1>Title</h1>{BODY}</article><article><h3>Next</h3>{prose(2, 50)}</article></main>",
     "cut off": f"</div></p><article><h1>Title</h1>{BODY}<script>var never = 'closed'",
+    "unclosed menu": f"<nav>{MENU}<article><h1>Title</h1>{BODY}</article><footer>Legal",
+    "unclosed header": f"<body><header>Welcome<main><h1>Title</h1>{BODY}</main></body>",
+    "suspect class": f"<article class='post comments-open'><h1>Title</h1>{BODY}</article><div>Legal</div>",
+    "nested comment": f"<article><h2>Title</h2>{BODY}<article><p>Nice one</article></article>",
+    "later comment": f"<article><h2>Title</h2>{BODY}</article><section><article><p>Nice one</article></section>",
 }
 NOTICE = "Everything on this made up site may be shared as long as the site is named"
 
@@ -52,6 +57,20 @@ def test_long_broken_markup_is_read_in_good_time(piece):
     assert len(read_content(piece * 30_000).blocks) in (0, 30_000)
 
 
+def test_many_adverts_beside_many_articles_are_read_in_good_time():
+    source = "<div class=ad>Buy</div>" * 30_000 + "<article><h1>x</h1></article>" * 30_000
+    assert read_content(source).blocks == [("h1", "x")] * 30_000
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    assert read_content(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#0;").blocks == [("p", "\ufffd A \ufffd")]
+
+
+def test_only_an_advert_is_cut_out_of_a_sentence():
+    source = "<p>One <b class=search-term>two</b> three. <i class=ad>Buy</i><p> <i class=notice>Accept</i>"
+    assert read_content(source).blocks == [("p", "One two three.")]
+
+
 def test_suffix_array_sorts_to_its_depth():
     tokens = np.random.default_rng(0).integers(3, size=400)
     suffixes, new_prefix = suffix_array(tokens, 7)
