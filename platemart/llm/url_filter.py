@@ -20,16 +20,21 @@ SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "p
 # The host of an absolute link. Comments, scripts and links that their page disowns match without one.
 _LINK = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
-    r"""|a(?=\s)(?![^<>]*\srel\s*=\s*["']?[\w ]*(?:nofollow|ugc))"""
-    r"""[^<>]*?\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+))"""
+    r"""|a(?=\s)(?![^<>]*\srel\s*+=\s*+["']?[\w ]*(?:nofollow|ugc))"""
+    r"""[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+))"""
 )
 
 
+def _node(host: Column) -> Column:
+    """A host's name in the graph: without user, port or closing dot, behind which a link could hide its target."""
+    return F.regexp_replace(ascii_lower(F.substring_index(host, "@", -1)), r"(?:\.?:\d*+|\.)\z", "")
+
+
 def host_links(pages: DataFrame) -> DataFrame:
-    """The distinct ``(source, target)`` pairs of different hosts that the pages link."""
+    """The distinct ``(source, target)`` pairs of different hosts that the pages link, without users and ports."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), 1))
     links = pages.select(url_host(F.col("url")).alias("source"), F.explode(targets).alias("target"))
-    links = links.withColumn("target", ascii_lower(F.col("target")))
+    links = links.withColumns({end: _node(F.col(end)) for end in links.columns})
     return links.where("source != '' AND target != '' AND source != target").distinct()
 
 
@@ -110,8 +115,10 @@ def judge_urls(
     ruled = ruled.withColumn("winner", winner)
     ruled = materialize(ruled.selectExpr(*located.columns, "winner.name AS rule", "winner.verdict AS ruling"))
 
-    standing = propagate(host_links(pages), _seeds(ruled, spam_words) if seeds is None else seeds, steps=steps)
-    judged = Lookup(standing, "host").attach(ruled, F.col("host")).fillna(0.0, ["trust", "distrust"])
+    node = _node(F.col("host"))
+    seeds = _seeds(ruled.withColumn("host", node), spam_words) if seeds is None else seeds.withColumn("host", node)
+    standing = propagate(host_links(pages), seeds, steps=steps)
+    judged = Lookup(standing, "host").attach(ruled, node).fillna(0.0, ["trust", "distrust"])
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("ruling", F.when(distrusted, "block").otherwise("allow"))
     return judged.select(*located.columns, "rule", verdict.alias("verdict"), "trust", "distrust")

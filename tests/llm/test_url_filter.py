@@ -59,6 +59,20 @@ def test_only_followed_links_to_other_hosts_count(spark):
     assert in_any_order(links) == [("a.net", "b.net"), ("a.net", "g.net")]
 
 
+def test_long_runs_of_white_space_in_a_link_are_read_in_good_time(spark):
+    gap = " " * 300_000
+    source = f"<a{gap}x><a href={gap}x><a rel={gap}x><a href={gap}//b.net>"
+    assert in_any_order(host_links(pages(spark, [(1, "http://a.net", source)]))) == [("a.net", "b.net")]
+
+
+def test_a_user_port_or_closing_dot_does_not_hide_a_blocked_target(spark):
+    disguises = ["good.org@casino.net", "casino.net:443", "Casino.net."]
+    rows = [(n, f"http://site{n}.net:8080/", linking(host)) for n, host in enumerate(disguises)]
+    rows += [(3, "http://casino.net/", None), (4, "http://clean.net/", linking("casino.net@good.org"))]
+    judged = judge_urls(pages(spark, rows), literal_table(spark, [], "host string, path string, verdict string"))
+    assert dict(judged.select("page_id", "verdict").collect()) == dict.fromkeys(range(4), "block") | {4: "allow"}
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
         ("https://WWW.Example.ORG/es/a?x=/#y", "www.example.org", "/es/a", "example.org/es/", "block"),
