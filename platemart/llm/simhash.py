@@ -163,4 +163,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     If several rows share that id, the hash of the text decides, and of repeated rows one stays.
     """
     leaders = _leaders(fingerprint_documents(docs, shingle_words), max_distance).selectExpr("leader AS doc")
-    return keyed_rows(docs).dropDuplicates(["doc"]).join(leaders.distinct(), "doc", "left_semi").select("row.*")
+    # If the keys differed even in nullability, the join would cast this one and shuffle the texts a second time.
+    rows = keyed_rows(docs).withColumn("doc", F.col("doc").cast(leaders.schema["doc"].dataType))
+    return rows.dropDuplicates(["doc"]).join(leaders.distinct(), "doc", "left_semi").select("row.*")
