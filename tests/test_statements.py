@@ -30,6 +30,7 @@ REFUSE_EMPTY_INPUT = {
     "annual_upload_merge",
     "clean_yearly_files",
     "full_refresh_run",
+    "market_upload_comparison",
     "prepare_daily_features",
     "scenario_report",
 }
