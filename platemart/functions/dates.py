@@ -33,6 +33,12 @@ def month_ordinal(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
+def months_later(month: date, count: int) -> date:
+    """First day of the month ``count`` months after ``month``, or before it if that is negative."""
+    year, place = divmod(month_ordinal(month) + count, 12)
+    return date(year, place + 1, 1)
+
+
 def month_range(first: date, last: date) -> list[date]:
     """First days of the months from ``first`` through ``last``."""
     return [date(number // 12, number % 12 + 1, 1) for number in range(month_ordinal(first), month_ordinal(last) + 1)]

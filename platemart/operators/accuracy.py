@@ -93,6 +93,22 @@ def compare_models(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_gaps(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each month's ``gap`` from ``actual`` to ``forecast`` and its ``gap_rank``, and the series' summary of them.
+
+    That is ``mape``, which is null if any actual is 0, and ``bias``.
+    """
+    series = Window.partitionBy(*keys)
+    mape = 100 * F.avg(F.abs(F.try_divide("gap", "actual"))).over(series)
+    return months.withColumn("gap", snap("forecast - actual")).withColumns(
+        {
+            "gap_rank": F.row_number().over(series.orderBy(F.expr("-round(abs(gap), 6)"), "month_start")),
+            "mape": F.when(F.bool_and(F.col("actual") != 0).over(series), mape),
+            "bias": snap(F.avg("gap").over(series)),
+        }
+    )
+
+
 def with_bands(rows: DataFrame, forecast: str, residual: Column, keys: Sequence[str]) -> DataFrame:
     """Add ``sigma`` and the 80% and 95% bands around ``forecast``.
 

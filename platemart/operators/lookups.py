@@ -6,7 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from platemart.operators.bloom import with_bloom_flag
 from platemart.session import task_count
@@ -29,7 +29,7 @@ def measured_bytes(rows: DataFrame) -> int:
     """Size in memory of a table of scalars, text and arrays of numbers."""
     sizes = [str(32 + 16 * len(rows.columns))]
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"8 * coalesce(array_size(`{field.name}`), 0)")
@@ -63,6 +63,18 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return flagged.where("NOT _suspected").unionByName(cleared).drop("_suspected")
 
 
+def attach_by_id(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """Left join on a unique id to a stored table that has ``entries`` for few of the ``rows``.
+
+    As in :func:`without_ids`, the entries are broadcast or only the suspected rows are shuffled.
+    """
+    if measured_bytes(entries) <= broadcast_limit(rows):
+        return rows.join(F.broadcast(entries), key, "left")
+    flagged = with_bloom_flag(rows, entries.select(key), entries.count(), F.xxhash64(key), "_suspected")
+    joined = flagged.where("_suspected").join(entries, key, "left")
+    return joined.unionByName(flagged.where("NOT _suspected"), allowMissingColumns=True).drop("_suspected")
+
+
 class Lookup:
     """A table with one row per key, computed once and measured.
 

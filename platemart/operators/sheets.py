@@ -53,17 +53,18 @@ def sheet_layouts(headers: DataFrame, header_names: Column, wanted: Sequence[str
 
 
 def rows_below_header(
-    rows: DataFrame, layouts: DataFrame, names: Sequence[str], sheet: Sequence[str] = SHEET
+    rows: DataFrame, layouts: DataFrame, names: Sequence[str], sheet: Sequence[str] = SHEET, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The rows under each sheet's header, with the cells at the layout's positions as the columns ``names``.
 
     A cell that the sheet or a short row lacks is null. Sheets without a layout give no rows. ``rows`` may be a stream.
+    ``keep`` may name ``cells`` and ``positions``, which then stay as well.
     """
     lookup = Lookup(layouts.select(*sheet, "header_id", "positions"), *sheet)
     counts = layouts if rows.isStreaming else None
     placed = lookup.attach(rows.select("row_id", *sheet, "cells"), *map(F.col, sheet), counts=counts)
     cells = (f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(names))
-    return placed.where("row_id > header_id").selectExpr("row_id", *sheet, "header_id", *cells)
+    return placed.where("row_id > header_id").selectExpr("row_id", *sheet, "header_id", *cells, *keep)
 
 
 def loose_fields(fields: Sequence[str]) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platemart.functions.dates import in_years, split_name
 from platemart.functions.formats import error_band
 from platemart.functions.numeric import ratio, snap, snapped
-from platemart.operators.accuracy import ENSEMBLE, compare_models, error_metrics, with_ensemble
+from platemart.operators.accuracy import ENSEMBLE, compare_models, error_metrics, with_ensemble, with_gaps
 from platemart.operators.deliveries import current_rows
 from platemart.operators.sales import count_by, new_vehicles
 from platemart.operators.series import every_month
@@ -74,20 +74,10 @@ def model_comparison(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
 
 def _publish_gaps(actual: DataFrame, forecasts: DataFrame, output: OutputFolder, prefix: str = "") -> DataFrame:
     """Write the monthly gaps between each company's ``actual`` and its ``forecast``, and its largest ones."""
-    company = Window.partitionBy("societe")
-    comparison = (
-        actual.join(forecasts, ["societe", "month_start"], "left")
-        .select("societe", "month_start", "actual", snap(standing_forecast("societe")).alias("forecast"))
-        .withColumn("gap", snap("forecast - actual"))
-        .withColumns(
-            {
-                "gap_rank": F.row_number().over(company.orderBy(F.expr("-round(abs(gap), 6)"), "month_start")),
-                "mape": 100 * F.avg(F.expr("abs(gap) / actual")).over(company),
-                "bias": snap(F.avg("gap").over(company)),
-            }
-        )
+    months = actual.join(forecasts, ["societe", "month_start"], "left").select(
+        "societe", "month_start", "actual", snap(standing_forecast("societe")).alias("forecast")
     )
-    stored = output.write(f"{prefix}upload_comparison", comparison)
+    stored = output.write(f"{prefix}upload_comparison", with_gaps(months, ["societe"]))
     output.write(f"{prefix}largest_gaps", stored.where(F.col("gap_rank") <= REPORTED_GAPS))
     return stored
 

@@ -49,6 +49,15 @@ def _whole_market(bundle: DataFrame) -> DataFrame:
     return bundle.groupBy("model_name", "month_start", "fold").agg(*sums)
 
 
+def next_year_totals(register: DataFrame, periods: DataFrame, study: Study) -> DataFrame:
+    """Each daily model's and their ensemble's ``forecast`` of both markets together, per month of the forecast year."""
+    history = with_calendar(market_features(register), periods)
+    days = _predict(history, periods, study, list(DAILY_MODELS), study.forecast_year)
+    months = days.groupBy("model_name", month_start("jour").alias("month_start"))
+    totals = with_ensemble(months.agg(F.sum("predicted").alias("predicted")), ["month_start"])
+    return totals.withColumnRenamed("predicted", "forecast")
+
+
 def _future_bands(market: DataFrame) -> DataFrame:
     banded = with_bands(market, "predicted", F.expr("IF(fold = 'test', actual - predicted, NULL)"), ["model_name"])
     return banded.where("fold = 'future'").drop("fold", "actual")

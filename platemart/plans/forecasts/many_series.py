@@ -26,9 +26,10 @@ def past_sales(register: DataFrame, study: Study) -> DataFrame:
     return sales(register.where(F.col("datv") < study.forecast_start))
 
 
-def _series(
+def sales_series(
     register: DataFrame, keys: Sequence[str], labels: Sequence[str], study: Study
 ) -> tuple[DataFrame, Timeline]:
+    """The monthly ``history`` of each combination of ``keys`` and ``labels``, and the timeline that all share."""
     counts = materialize(count_by(past_sales(register, study), *keys, "month_start", labels=labels))
     timeline, names = full_timeline(counts, study), [*labels, *keys]
     return histories(spread(counts.dropna(subset=names), *names), names, timeline), timeline
@@ -38,7 +39,7 @@ def _fit_each(
     spark: SparkSession, folder: str, model: str, keys: Sequence[str], labels: Sequence[str], study: Study
 ) -> DataFrame:
     """Backtest and forecast of each series that sold before the test year; seasonal naive if it cannot be fitted."""
-    series, timeline = _series(read_table(spark, folder, "registrations"), keys, labels, study)
+    series, timeline = sales_series(read_table(spark, folder, "registrations"), keys, labels, study)
     established = series.where(f"array_max(slice(history, 1, {timeline.n_train})) > 0")
     months = forecast_series(established, timeline, [model], read_table(spark, folder, "calendar_periods"))
     return months.select(
@@ -58,7 +59,7 @@ def type_code_trend_season_forecast(spark: SparkSession, data_dir: str, study: S
 
 def company_blend_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Backtest and forecast each company and market with both models and their blend, to set beside its filings."""
-    series, timeline = _series(read_table(spark, data_dir, "registrations"), ["societe", "marche"], [], study)
+    series, timeline = sales_series(read_table(spark, data_dir, "registrations"), ["societe", "marche"], [], study)
     months = forecast_series(series, timeline, list(MONTHLY_MODELS), read_table(spark, data_dir, "calendar_periods"))
     predicted = blend("seasonal_naive").alias("predicted")
     return months.select("societe", "marche", "month_start", "actual", *MONTHLY_MODELS, predicted)
@@ -66,7 +67,7 @@ def company_blend_forecast(spark: SparkSession, data_dir: str, study: Study = DE
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Give each company and market the fallback forecast: last year's month to backtest, calendar-month means ahead."""
-    series, timeline = _series(read_table(spark, data_dir, "registrations"), ["societe", "marche"], [], study)
+    series, timeline = sales_series(read_table(spark, data_dir, "registrations"), ["societe", "marche"], [], study)
     return forecast_series(series, timeline).selectExpr(
         "societe", "marche", "month_start",
         "IF(actual IS NULL, 'future', 'backtest') AS phase",

@@ -2,6 +2,8 @@
 
 import logging
 import time
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from platemart.functions.parsing import parse_code, parse_date, parse_number
 from platemart.functions.text import identifier
 from platemart.operators.deliveries import VOLUME, dated, undated
 from platemart.operators.numbering import number_rows
-from platemart.operators.sheets import loose_fields, loose_names, rows_below_header, sheet_headers, sheet_layouts
+from platemart.operators.sheets import SHEET, loose_fields, loose_names, rows_below_header, sheet_headers, sheet_layouts
 from platemart.plans.intake.uploads import UPLOAD_COLUMNS
+from platemart.session import concurrently
 from platemart.settings import NEW
 from platemart.sources.csv_files import read_sheet_files
 from platemart.sources.location import Location
@@ -23,6 +26,17 @@ from platemart.sources.workspace import materialize, stage
 log = logging.getLogger(__name__)
 
 
+class Imported(NamedTuple):
+    """A table as the jobs read it, and the ``records`` it came from: their sheet, ``cells`` and ``row_no``."""
+
+    table: DataFrame
+    records: DataFrame
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return stage(number_rows(rows, "row_id", "row_no"))
+
+
 def _typed(cell: str, kind: str) -> Column:
     readers = {"date": parse_date, "int": parse_code, "double": lambda text: parse_number(text, decimal_comma=True)}
     return readers.get(kind, lambda text: F.col(text).try_cast(kind))(cell).alias(cell)
@@ -32,13 +46,16 @@ def _headers(rows: DataFrame, fields: list[str]) -> DataFrame:
     """A sheet's header is its first row that names two of ``fields``, or a date beside anything else."""
     named = F.array_intersect(loose_names("cells"), F.lit(loose_fields(fields)))
     beside_date = F.arrays_overlap(named, F.lit(["DATETXT", "ANNEE"])) & (F.size("cells") >= 2)
-    return materialize(sheet_headers(rows.where((F.size(named) >= 2) | beside_date)))
+    headers = materialize(sheet_headers(rows.where((F.size(named) >= 2) | beside_date)))
+    for file_name, sheet_name in sorted(rows.select(*SHEET).distinct().join(headers, [*SHEET], "left_anti").collect()):
+        log.warning("sheet %s of %s is skipped: it has no header", sheet_name, file_name)
+    return headers
 
 
 def _cells(rows: DataFrame, headers: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """The rows below ``headers``. ``columns`` maps each column to the loose name of its header."""
+    """The numbered rows below ``headers``. ``columns`` maps each column to the loose name of its header."""
     layouts = sheet_layouts(headers, loose_names("header"), list(columns.values()))
-    return rows_below_header(rows.where("size(cells) > 0"), layouts, list(columns))
+    return _numbered(rows_below_header(rows, layouts, list(columns), keep=["cells"]))
 
 
 def _further_columns(headers: DataFrame, known: list[str]) -> dict[str, str]:
@@ -49,7 +66,13 @@ def _further_columns(headers: DataFrame, known: list[str]) -> dict[str, str]:
     return {name: loose for loose, name in sorted(names.collect()) if name.isidentifier() and name not in known}
 
 
-def table_from_sheets(rows: DataFrame, name: str) -> DataFrame:
+def workbooks_from_sheets(rows: DataFrame) -> Imported:
+    """The yearly files as they are, headers included."""
+    records = _numbered(rows)
+    return Imported(records.selectExpr("row_no AS row_id", *SHEET, "cells"), records)
+
+
+def table_from_sheets(rows: DataFrame, name: str) -> Imported:
     """The hand-kept table ``name`` from sheets with any title rows and column order. Its ids give the reading order.
 
     Columns that a sheet lacks are null, and a sheet without a header is skipped. Macro sheets keep their further
@@ -58,12 +81,14 @@ def table_from_sheets(rows: DataFrame, name: str) -> DataFrame:
     (id_column, _), *columns = SCHEMAS[name].items()
     fields = [column for column, _ in columns if column != "sheet_name"]
     headers = _headers(rows, fields)
-    further = _further_columns(headers, [*SCHEMAS[name], *rows.columns]) if name == "macro_rows" else {}
+    taken = [*SCHEMAS[name], *rows.columns, "header_id", "row_no"]
+    further = _further_columns(headers, taken) if name == "macro_rows" else {}
     entries = _cells(rows, headers, dict(zip(fields, loose_fields(fields))) | further)
-    return entries.select(F.col("row_id").alias(id_column), *(_typed(*column) for column in columns), *further)
+    table = entries.select(F.col("row_no").alias(id_column), *(_typed(*column) for column in columns), *further)
+    return Imported(table, entries)
 
 
-def vehicles_from_sheets(rows: DataFrame, name: str) -> DataFrame:
+def vehicles_from_sheets(rows: DataFrame, name: str) -> Imported:
     """The register or the delivery feed from sheets that have at least the columns required of an upload.
 
     A row without ``im_ri`` is a new vehicle, and one with ``ventes`` stands for that many. A row without ``reg_id``
@@ -80,11 +105,11 @@ def vehicles_from_sheets(rows: DataFrame, name: str) -> DataFrame:
     if accepted.isEmpty():
         raise InputError(f"no file for {name} has the columns {', '.join(UPLOAD_COLUMNS)}")
 
-    cells = _cells(rows, accepted, dict(zip(columns, loose_fields(list(columns)))))
-    own_id = f"xxhash64(file_name, row_id - header_id, {', '.join(UPLOAD_COLUMNS)}) | (1L << 63) AS own_id"
-    numbered = number_rows(stage(cells.selectExpr("*", own_id)), "row_id", "number")
+    records = _cells(rows, accepted, dict(zip(columns, loose_fields(list(columns)))))
+    own_id = f"xxhash64(file_name, sheet_name, row_id - header_id, {', '.join(UPLOAD_COLUMNS)}) | (1L << 63) AS own_id"
+    numbered = records.selectExpr("*", own_id)
     defaults = {
-        "delivery_id": time.time_ns() + F.col("number"),
+        "delivery_id": time.time_ns() + F.col("row_no"),
         "received_at": F.current_timestamp(),
         "reg_id": F.col("own_id"),
         "im_ri": F.lit(NEW),
@@ -94,23 +119,39 @@ def vehicles_from_sheets(rows: DataFrame, name: str) -> DataFrame:
     vehicles = typed.withColumns(filled).select(*columns)
     if name == "registrations" and (n_undated := undated(vehicles).count()):
         log.warning("%d rows without a valid date are left out of the register", n_undated)
-        return dated(vehicles)
-    return vehicles
-
-
-def import_sheets(spark: SparkSession, source_dir: str, output_dir: str, separator: str = ",") -> list[str]:
+        vehicles = dated(vehicles)
+    return Imported(vehicles, records)
+
+
+def _import_table(folder: Location, output: OutputFolder, separator: str) -> DataFrame | None:
+    """Publish the table after which ``folder`` is named and return its records; None if the folder has none."""
+    name = folder.name
+    rows = stage(read_sheet_files(output.spark, folder.path, separator)).where("size(cells) > 0")
+    if rows.isEmpty():
+        log.warning("%s has no data file, so the table %s is left as it is", folder.path, name)
+        return None
+    if name == "workbook_rows":
+        table, records = workbooks_from_sheets(rows)
+    else:
+        table, records = (vehicles_from_sheets if "reg_id" in SCHEMAS[name] else table_from_sheets)(rows, name)
+    log.info("imported %d rows into %s", output.write(name, table).count(), name)
+    source = (column if column in SCHEMAS[name] else F.lit(None).cast("string").alias(column) for column in SHEET)
+    return records.select(F.lit(name).alias("table_name"), "row_no", *source, "cells")
+
+
+def import_sheets(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, separator: str = ","
+) -> DataFrame:
     """Write an input table for each subfolder of CSV files in ``source_dir`` that is named after one.
 
-    ``workbook_rows`` takes the yearly files as they are. Returns the names of the tables written.
+    Returns every imported record that has a filled cell, with its ``table_name``, its sheet where the table keeps
+    that, and its ``cells`` as written. ``row_no`` numbers a table's records from 1 in reading order and is the stored
+    table's id, except for vehicles. ``workbook_rows`` takes the yearly files as they are.
     """
     folders = [folder for folder in Location(spark, source_dir).children() if folder.name in SCHEMAS]
-    if not folders:
-        raise InputError(f"{source_dir} has no subfolder named {', '.join(SCHEMAS)}")
     output = OutputFolder(spark, output_dir)
-    for folder in folders:
-        rows = read_sheet_files(spark, folder.path, separator)
-        if folder.name != "workbook_rows":
-            convert = vehicles_from_sheets if "reg_id" in SCHEMAS[folder.name] else table_from_sheets
-            rows = convert(stage(rows), folder.name)
-        log.info("imported %d rows into %s", output.write(folder.name, rows).count(), folder.name)
-    return [folder.name for folder in folders]
+    tables = concurrently(spark, *(partial(_import_table, folder, output, separator) for folder in folders))
+    imported = [records for records in tables if records is not None]
+    if not imported:
+        raise InputError(f"{source_dir} has no data file in a subfolder named {', '.join(SCHEMAS)}")
+    return reduce(DataFrame.union, imported)

@@ -1,13 +1,19 @@
 """The stored register as a whole: how complete it is, what was entered twice, and handing it over."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platemart.errors import InputError
 from platemart.functions.text import row_digest
 from platemart.operators.checks import MIN_COVERAGE, coverage
+from platemart.operators.deliveries import one_row_per_vehicle
+from platemart.operators.lookups import Lookup, attach_by_id
+from platemart.operators.sales import sales
 from platemart.sources.csv_files import read_csv, write_csv
+from platemart.sources.location import Location
 from platemart.sources.outputs import OutputFolder
-from platemart.sources.tables import REGISTRATION, read_checked, read_table
+from platemart.sources.tables import REGISTRATION, read_checked, read_register_lines, read_table
+from platemart.sources.workspace import materialize, stage
 
 
 def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,20 +26,58 @@ def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumn("passes", F.expr(f"n_filled >= {MIN_COVERAGE} * n_rows"))
 
 
+def _entry_digest(columns: list[str]) -> Column:
+    """The digest of ``columns`` but for the id. Adding 0 to a number makes -0.0 equal to 0.0."""
+    fields = [name for name in columns if name != "reg_id"]
+    return row_digest(*(f"{name} + 0D" if REGISTRATION.get(name) == "double" else f"`{name}`" for name in fields))
+
+
 def repeated_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the registrations that were entered more than once: rows equal in everything but their id.
 
     Each set of copies gives one row, however large it is. Rows are compared by a 256-bit digest, so only that
     digest and a few short columns are shuffled.
     """
-    fields = [name for name in REGISTRATION if name != "reg_id"]
-    copies = read_table(spark, data_dir, "registrations").groupBy(row_digest(*fields), "datv", "societe")
+    copies = read_table(spark, data_dir, "registrations").groupBy(_entry_digest([*REGISTRATION]), "datv", "societe")
     counted = copies.agg(
         F.min("reg_id").alias("first_reg_id"), F.max("reg_id").alias("last_reg_id"), F.count("*").alias("n_entries")
     )
     return counted.where("n_entries > 1").select("first_reg_id", "last_reg_id", "n_entries", "datv", "societe")
 
 
+def _copies(register: DataFrame) -> DataFrame:
+    """The ``reg_id`` of every row that has a copy, with its set's lowest id (``counted_reg_id``) and ``n_entries``."""
+    digests = stage(register.select("reg_id", _entry_digest(register.columns).alias("digest")))
+    sets = digests.groupBy("digest").agg(F.min("reg_id").alias("counted_reg_id"), F.count("*").alias("n_entries"))
+    repeated = materialize(sets.where("n_entries > 1"))
+    sizes = repeated.withColumnRenamed("n_entries", "n_rows")
+    members = Lookup(repeated, "digest").attach(digests, F.col("digest"), counts=sizes)
+    return materialize(members.where("n_entries IS NOT NULL").drop("digest"))
+
+
+def register_deduplication(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the register with each repeatedly entered registration counted once, and restate monthly sales from it.
+
+    Of rows equal in everything but their id the first entered stays, with the size of its set as ``n_entries``. The
+    others are set aside with the id that counts for them. Copies are found among ids and digests, so the register's
+    full rows are not grouped. The output folder must not be the data folder.
+    """
+    output = OutputFolder(spark, output_dir)
+    if output.root.qualified == Location(spark, data_dir).qualified:
+        raise InputError("the register is not de-duplicated in place; choose another output folder")
+    register = read_register_lines(spark, data_dir).drop("n_entries")
+    marked = attach_by_id(register, _copies(register), "reg_id")
+    counted = marked.where("coalesce(reg_id = counted_reg_id, true)").drop("counted_reg_id").fillna(1, ["n_entries"])
+    removed = marked.where("reg_id != counted_reg_id").drop("n_entries")
+    counted, removed = output.write_all(registrations=counted, removed_registrations=removed).values()
+
+    months = sales(one_row_per_vehicle(counted)).groupBy("month_start", "marche")
+    restated = months.agg(F.sum("n_entries").alias("ventes_before"), F.count("*").alias("ventes_after"))
+    output.write("restated_sales", restated)
+    output.report("deduplication", kept_rows=counted.count(), removed_rows=removed.count())
+    return counted.select(*REGISTRATION, "n_entries")
+
+
 def yearly_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the register as CSV files in a folder per year, and return it as read back from them."""
     register = read_checked(spark, data_dir, "registrations").withColumn("annee", F.year("datv"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platemart.errors import InputError
 from platemart.functions.markets import market_of
+from platemart.functions.parsing import parse_number
 from platemart.operators.checks import require_columns
 from platemart.operators.deliveries import VERSION, dated, latest_versions, one_row_per_vehicle, undated
 from platemart.operators.lookups import in_id_range, without_ids
@@ -20,26 +21,36 @@ from platemart.sources.workspace import materialize
 
 # An upload without these columns is refused.
 UPLOAD_COLUMNS = ("datv", "marque", "cd_typ_cons", "cd_genre")
+UPLOAD_HEADERS = tuple(name.upper() for name in UPLOAD_COLUMNS)
+
+# The optional header under which an upload states how many vehicles a line stands for.
+VOLUME_HEADER = "VENTES"
 
 # The fields by which a merged registration is shown; the stored table holds all of them.
 SHOWN_FIELDS = ("datv", "im_ri", "cd_typ_cons", "marque", "march", "ville", "societe", "puissance")
 
 
-def annual_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject each uploaded sheet by its required headers, which must be spelled exactly."""
-    headers = sheet_headers(yearly_rows(read_table(spark, data_dir, "workbook_rows")))
+def stated_volume(cell: str) -> Column:
+    """The number in a line's volume cell; 0 if it holds none."""
+    return F.coalesce(parse_number(cell), F.lit(0.0))
+
+
+def with_upload_status(headers: DataFrame) -> DataFrame:
+    """Add to sheet headers their ``n_columns``, the required ``missing_columns`` and the ``status`` that follows."""
     header = F.coalesce("header", F.array())
-    missing = F.array_except(F.lit([name.upper() for name in UPLOAD_COLUMNS]), header)
+    missing = F.array_except(F.lit(list(UPLOAD_HEADERS)), header)
     status = F.when(F.col("n_rows") == 0, "empty").when(F.size(missing) > 0, "rejected").otherwise("accepted")
-    return headers.select(
-        *SHEET,
-        "n_rows",
-        F.size(header).alias("n_columns"),
-        F.array_join(missing, ", ").alias("missing_columns"),
-        status.alias("status"),
+    return headers.withColumns(
+        {"n_columns": F.size(header), "missing_columns": F.array_join(missing, ", "), "status": status}
     )
 
 
+def annual_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept or reject each uploaded sheet by its required headers, which must be spelled exactly."""
+    headers = sheet_headers(yearly_rows(read_table(spark, data_dir, "workbook_rows")))
+    return with_upload_status(headers).drop("header_id", "header")
+
+
 def accept_upload(spark: SparkSession, data_dir: str, output: OutputFolder, used: Iterable[str]) -> DataFrame:
     """The delivery feed, if it has rows, the required columns and those ``used``. Its size is reported."""
     stored = read_as_stored(spark, data_dir, "registration_feed")

@@ -77,10 +77,10 @@ def typed_rows(texts: DataFrame) -> DataFrame:
     return typed.withColumns(period_columns("datv"))
 
 
-def as_register(cleaned: DataFrame) -> DataFrame:
-    """Cleaned rows with exactly the columns and types of the stored register."""
+def as_register(cleaned: DataFrame, *further: str) -> DataFrame:
+    """Cleaned rows with the columns and types of the stored register, and the ``further`` columns named."""
     typed = cleaned.withColumns({"im_ri": parse_code("im_ri"), "date_mec": parse_date("date_mec")})
-    return typed.select(*REGISTRATION)
+    return typed.select(*REGISTRATION, *further)
 
 
 def skipped_sheets(layouts: DataFrame) -> DataFrame:

@@ -2,13 +2,18 @@
 
 import logging
 import re
+from codecs import BOM_UTF8
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platemart.errors import InputError
 from platemart.operators.lookups import Lookup
 from platemart.sources.literals import literal_table
 from platemart.sources.location import Location
@@ -35,6 +40,13 @@ MAX_CELLS = 16_384
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 _LINE_BITS = 33
 
+# A file's line ending is sought in so many bytes of its start, and then in so many.
+_HEAD_SIZES = (1 << 13, 1 << 24)
+
+# The folders in which Spark writes sheets partitioned by their names, and what it puts for an empty name.
+_PARTITIONED = re.compile(r"(?:file_name=([^/]*)/)?sheet_name=([^/]*)/[^/]*")
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` to a new folder. Null and empty text both become an empty field."""
@@ -46,53 +58,138 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_EXPORT, multiLine="true", mode="FAILFAST").csv(path)
 
 
+def _line_ending(spark: SparkSession, separator: str, path: str) -> str | None:
+    """What ends the first record of a file: CRLF, CR or, also if nothing does, LF. None if it cannot be opened."""
+    between = re.escape(separator)
+    cell = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{between}\r\n]*+'
+    first_record = re.compile(rf"{cell}(?:{between}{cell})*+(\r\n|\r|\n)")
+    for size in _HEAD_SIZES:
+        try:
+            head = Location(spark, unquote(path)).head(size)
+        except Py4JJavaError:
+            return None
+        is_whole, text = len(head) < size, head.removeprefix(BOM_UTF8).decode(errors="replace")
+        if ended := first_record.match(text if is_whole else text.removesuffix("\r")):
+            return ended[1]
+    return "\n"
+
+
+def _line_endings(spark: SparkSession, folder: str, separator: str) -> dict[str, str | None]:
+    """The line ending of every CSV file in ``folder``. Left to guess it, Spark would rewrite line breaks in cells."""
+    listed = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder).select("_metadata.file_path")
+    paths = sorted(path for (path,) in listed.collect())
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(paths, pool.map(partial(_line_ending, spark, separator), paths)))
+
+
 def _sheet_reader(spark: SparkSession, separator: str, width: int) -> DataFrameReader:
     return spark.read.options(**_DIALECT, **_CSV_FILES, sep=separator, multiLine="true", maxColumns=width)
 
 
-def _readable_files(spark: SparkSession, folder: str, separator: str) -> dict[str, int]:
+def _records(reader: DataFrameReader, folder: str, schema: str, endings: dict[str, str | None]) -> DataFrame:
+    """The records of the files in ``endings``, with their ``file_path`` and a ``line`` that ascends down each file."""
+    # One task reads a whole file in order, and the id's low bits count the rows of that task.
+    line = F.monotonically_increasing_id().bitwiseAND((1 << _LINE_BITS) - 1).alias("line")
+    parts = (
+        reader.csv(folder, schema, lineSep=ending)
+        .where(F.col("_metadata.file_path").isin([path for path in endings if endings[path] == ending]))
+        .select("*", line, "_metadata.file_path")
+        for ending in sorted(set(endings.values()) - {None}) or ["\n"]
+    )
+    return reduce(DataFrame.union, parts)
+
+
+def _text_schema(width: int) -> str:
+    return ", ".join(f"cell{number} string" for number in range(width))
+
+
+def _literally(path: str) -> str:
+    """``path`` as a pattern that matches nothing else."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def read_named_columns(spark: SparkSession, path: str, wanted: Sequence[str], separator: str = ",") -> DataFrame:
+    """Those of the ``wanted`` columns that a file's first line names exactly, as text; of repeats the leftmost.
+
+    ``path`` may be a folder of files that all start with the same line.
+    """
+    endings = _line_endings(spark, _literally(path), separator)
+    if None in endings.values():
+        raise InputError(f"{path} cannot be read")
+    header = [None]
+    for file, ending in endings.items():
+        if first := _sheet_reader(spark, separator, MAX_CELLS).csv(_literally(unquote(file)), lineSep=ending).first():
+            header = list(first)
+            break
+    reader = _sheet_reader(spark, separator, MAX_CELLS).option("header", "true")
+    lines = _records(reader, _literally(path), _text_schema(len(header)), endings)
+    return lines.select(*(lines[header.index(name)].alias(name) for name in wanted if name in header))
+
+
+def _garbled_files(spark: SparkSession, folder: str, suspects: list[str]) -> set[str]:
+    """Those of the files with a replacement character in which it stands for bytes that are no UTF-8."""
+    if not suspects:
+        return set()
+    lines = spark.read.options(**_CSV_FILES).text(folder).where(F.col("_metadata.file_path").isin(suspects))
+    garbled = lines.where(~F.is_valid_utf8("value")).select("_metadata.file_path").distinct()
+    return {path for (path,) in garbled.collect()}
+
+
+def _readable_files(spark: SparkSession, folder: str, separator: str, endings: dict[str, str | None]) -> dict[str, int]:
     """The files that can be read as sheets, each with the most cells in any of its rows. The others are reported."""
     reader = _sheet_reader(spark, separator, 64 * MAX_CELLS).option("ignoreCorruptFiles", "true")
     # Against a schema of one cell, every longer row counts as malformed and so comes with its whole text.
-    records = reader.csv(folder, "first_cell string, record string", columnNameOfCorruptRecord="record")
+    reader = reader.option("columnNameOfCorruptRecord", "record")
+    records = _records(reader, folder, "first_cell string, record string", endings)
     between = re.escape(separator)
     unquoted = F.regexp_replace("record", rf'(\A\s*|{between})"(?:[^"]++|"")*+"(?={between}|\s*\z)', "$1")
-    measured = records.groupBy(F.col("_metadata.file_path")).agg(
-        F.coalesce(F.max(F.regexp_count(unquoted, F.lit(between))) + 1, F.lit(1)),
-        F.bool_or(F.coalesce("record", "first_cell").contains("\N{REPLACEMENT CHARACTER}")),
+    measured = records.groupBy("file_path").agg(
+        F.coalesce(F.max(F.regexp_count(unquoted, F.lit(between))) + 1, F.lit(1)).alias("width"),
+        F.bool_or(F.coalesce("record", "first_cell").contains("\N{REPLACEMENT CHARACTER}")).alias("is_suspect"),
     )
-    found = {path: (width, is_garbled) for path, width, is_garbled in measured.collect()}
-    listed = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder).select("_metadata.file_path")
+    found = {file.file_path: file for file in measured.collect()}
+    garbled = _garbled_files(spark, folder, [path for path, file in found.items() if file.is_suspect])
     widths = {}
-    for (path,) in sorted(listed.collect()):
-        if path not in found or found[path][1]:
-            log.warning("%s is skipped: it cannot be read as UTF-8 text", path)
-        elif found[path][0] > MAX_CELLS:
+    for path in endings:
+        if path not in found or path in garbled:
+            log.warning("%s is skipped: it has no records that can be read as UTF-8 text", path)
+        elif found[path].width > MAX_CELLS:
             log.warning("%s is skipped: a row has more than %d cells", path, MAX_CELLS)
         else:
-            widths[path] = found[path][0]
+            widths[path] = found[path].width
     return widths
 
 
+def _sheet_of(path: str) -> tuple[str, str]:
+    """The workbook and the sheet that a file stands for, by its path inside the imported folder."""
+    if partitioned := _PARTITIONED.fullmatch(path):
+        return tuple("" if name == _EMPTY_NAME else unquote(name) for name in partitioned.groups(""))
+    workbook, _, file = path.rpartition("/")
+    return workbook or file, file.rpartition(".")[0]
+
+
 def read_sheet_files(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
     """Read every CSV file under ``folder`` as one sheet of ``workbook_rows``, whatever its columns.
 
-    ``row_id`` ascends by the file's path and then down the sheet. A file that is no sheet is reported and skipped.
+    A sheet lies at ``<workbook>/<sheet>.csv``, or alone at ``<sheet>.csv``, or in the folders that Spark writes for
+    ``file_name`` and ``sheet_name``. ``row_id`` ascends by workbook, by sheet and then down the sheet. A file that is
+    no sheet is reported and skipped.
     """
-    widths = _readable_files(spark, folder, separator)
-    names = [f"cell{number}" for number in range(max(widths.values(), default=1))]
-    lines = _sheet_reader(spark, separator, len(names)).csv(folder, ", ".join(f"{name} string" for name in names))
-    # One task reads a whole file in order, and the id's low bits count the rows of that task.
-    line = F.monotonically_increasing_id().bitwiseAND((1 << _LINE_BITS) - 1).alias("line")
-    lines = lines.where(F.col("_metadata.file_path").isin(list(widths)))
-    lines = lines.select(line, "_metadata.file_path", F.expr(f"array({', '.join(names)}) AS cells"))
-    files = literal_table(spark, enumerate(sorted(widths, key=unquote)), "file_no bigint, file_path string")
+    endings = _line_endings(spark, folder, separator)
+    widths = _readable_files(spark, folder, separator, endings)
+    width = max(widths.values(), default=1)
+    readable = {path: endings[path] for path in widths}
+    lines = _records(_sheet_reader(spark, separator, width), folder, _text_schema(width), readable)
+    lines = lines.selectExpr("line", "file_path", f"array({', '.join(lines.columns[:width])}) AS cells")
+    inside = len(Location(spark, folder).qualified) + 1
+    sheets = sorted((*_sheet_of(unquote(path)[inside:]), path) for path in widths)
+    numbered = ((number, *sheet) for number, sheet in enumerate(sheets))
+    files = literal_table(spark, numbered, "file_no bigint, file_name string, sheet_name string, file_path string")
 
     n_filled = F.array_max(F.transform("cells", lambda cell, place: F.when(cell.isNotNull(), place + 1).otherwise(0)))
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     return Lookup(files, "file_path").attach(lines, F.col("file_path")).select(
         (F.shiftleft("file_no", _LINE_BITS) + F.col("line")).alias("row_id"),
-        F.substr(path, F.lit(len(Location(spark, folder).qualified) + 2)).alias("file_name"),
-        F.regexp_extract(path, r"([^/]*)\.\w+\z", 1).alias("sheet_name"),
+        "file_name",
+        "sheet_name",
         F.slice("cells", 1, n_filled).alias("cells"),
     )

@@ -73,6 +73,14 @@ class Location:
         finally:
             stream.close()
 
+    def head(self, size: int) -> bytes:
+        """The first ``size`` bytes of a file."""
+        stream = self._system.open(self._handle)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         stream = self._system.create(self._handle, True)
         try:

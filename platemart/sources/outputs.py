@@ -115,10 +115,10 @@ class OutputFolder:
                 self._switch(f"{table.name}/{folder}", draft / folder)
         return _as_stored(rows, table)
 
-    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+    def write_all(self, partition_by: Sequence[str] = (), /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish several tables side by side."""
-        stored = concurrently(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
-        return dict(zip(tables, stored))
+        writes = (partial(self.write, name, rows, partition_by) for name, rows in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def has(self, name: str) -> bool:
         """True if the table was written to its end."""

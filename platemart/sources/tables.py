@@ -97,6 +97,13 @@ def read_checked(spark: SparkSession, data_dir: str, name: str, required: tuple[
     return read_table(spark, data_dir, name, required or declared)
 
 
+def read_register_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register for a job that stores it anew: a line with a volume stays one row, and further columns stay."""
+    stored = require_columns(read_as_stored(spark, data_dir, "registrations"), REGISTRATION, "registrations")
+    further = (f"`{column}`" for column in stored.columns if column.lower() not in REGISTRATION)
+    return stored.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in REGISTRATION.items()), *further)
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files of an input table as they arrive: with its declared schema, or as in :func:`read_table`."""
     try:

@@ -1,5 +1,6 @@
 """Building input folders and comparing results."""
 
+import csv
 import json
 import math
 from datetime import date
@@ -42,6 +43,13 @@ def sold(count: int, day: date, **fields) -> list[dict]:
     return [sale(day, **fields)] * count
 
 
+def save(path: Path, rows: list, **dialect) -> None:
+    """Add rows to a CSV file, as a spreadsheet program would write them."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("a", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, **dialect).writerows(rows)
+
+
 def stored_table(folder: str | Path, name: str) -> pa.Table:
     return pq.read_table(f"{folder}/{name}.parquet")
 

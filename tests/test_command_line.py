@@ -1,8 +1,6 @@
 """The command line, and the import of spreadsheets saved as CSV."""
 
-import csv
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -11,7 +9,7 @@ from platemart.catalog import all_jobs
 from platemart.plans.intake.importing import import_sheets
 from platemart.plans.intake.yearly_files import clean_yearly_files
 from platemart.sources.csv_files import MAX_CELLS, read_sheet_files
-from tests.support import assert_as_stated, input_folder, stored, stored_table, tuples
+from tests.support import assert_as_stated, input_folder, save, stored, stored_table, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -19,12 +17,6 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
-def save(path: Path, rows: list, **dialect) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("a", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file, **dialect).writerows(rows)
-
-
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())
