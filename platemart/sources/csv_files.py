@@ -1,5 +1,6 @@
 """CSV files: exports that survive a trip to disk and back, and spreadsheets saved as CSV."""
 
+import csv
 import logging
 import re
 from codecs import BOM_UTF8
@@ -40,7 +41,7 @@ MAX_CELLS = 16_384
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 _LINE_BITS = 33
 
-# A file's line ending is sought in so many bytes of its start, and then in so many.
+# Bytes read to find the end of a file's first record: at the first attempt, and at the second.
 _HEAD_SIZES = (1 << 13, 1 << 24)
 
 # The folders in which Spark writes sheets partitioned by their names, and what it puts for an empty name.
@@ -58,20 +59,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_EXPORT, multiLine="true", mode="FAILFAST").csv(path)
 
 
-def _line_ending(spark: SparkSession, separator: str, path: str) -> str | None:
-    """What ends the first record of a file: CRLF, CR or, also if nothing does, LF. None if it cannot be opened."""
+def _first_record(spark: SparkSession, separator: str, path: str) -> tuple[str, str]:
+    """The text of a file's first record and what ends it: CRLF, CR or, also if nothing does, LF."""
     between = re.escape(separator)
     cell = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{between}\r\n]*+'
-    first_record = re.compile(rf"{cell}(?:{between}{cell})*+(\r\n|\r|\n)")
+    record = re.compile(rf"[\r\n]*+({cell}(?:{between}{cell})*+)(\r\n|\r|\n)")
     for size in _HEAD_SIZES:
-        try:
-            head = Location(spark, unquote(path)).head(size)
-        except Py4JJavaError:
-            return None
+        head = Location(spark, unquote(path)).head(size)
         is_whole, text = len(head) < size, head.removeprefix(BOM_UTF8).decode(errors="replace")
-        if ended := first_record.match(text if is_whole else text.removesuffix("\r")):
-            return ended[1]
-    return "\n"
+        if ended := record.match(text if is_whole else text.removesuffix("\r")):
+            return ended.groups()
+    return text.lstrip("\r\n"), next((ending for ending in ("\r\n", "\r") if text.startswith(ending)), "\n")
+
+
+def _line_ending(spark: SparkSession, separator: str, path: str) -> str | None:
+    """None if the file cannot be opened."""
+    try:
+        return _first_record(spark, separator, path)[1]
+    except Py4JJavaError:
+        return None
 
 
 def _line_endings(spark: SparkSession, folder: str, separator: str) -> dict[str, str | None]:
@@ -116,11 +122,8 @@ def read_named_columns(spark: SparkSession, path: str, wanted: Sequence[str], se
     endings = _line_endings(spark, _literally(path), separator)
     if None in endings.values():
         raise InputError(f"{path} cannot be read")
-    header = [None]
-    for file, ending in endings.items():
-        if first := _sheet_reader(spark, separator, MAX_CELLS).csv(_literally(unquote(file)), lineSep=ending).first():
-            header = list(first)
-            break
+    first_lines = (_first_record(spark, separator, file)[0] for file in endings)
+    header = next(csv.reader(filter(None, first_lines), delimiter=separator), [""])
     reader = _sheet_reader(spark, separator, MAX_CELLS).option("header", "true")
     lines = _records(reader, _literally(path), _text_schema(len(header)), endings)
     return lines.select(*(lines[header.index(name)].alias(name) for name in wanted if name in header))
