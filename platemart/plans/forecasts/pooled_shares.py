@@ -9,6 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platemart.operators.boosting import SEED, SUBSAMPLE
 from platemart.operators.sales import CODE
 from platemart.operators.share_features import SHARE_FEATURES
 from platemart.plans.monthly.type_codes import code_share_rows
@@ -18,7 +19,9 @@ from platemart.sources.workspace import materialize
 
 LEARNING_RATE = 0.3
 TREE_DEPTH = 4
-SEED = 42
+
+# MLlib draws rows by their partition and place in it, so the layout is set by the rows and not by the session.
+ROWS_PER_PARTITION = 20_000
 
 # One code in this many validates. Boosting stops once a tree lowers their error by less than this share.
 VALIDATING_EVERY = 5
@@ -28,6 +31,11 @@ MIN_IMPROVEMENT = 1e-4
 _UNIT = 1e-6
 
 
+def _in_fixed_layout(training: DataFrame) -> DataFrame:
+    n_partitions = training.count() // ROWS_PER_PARTITION + 1
+    return materialize(training.repartition(n_partitions, CODE).sortWithinPartitions(CODE, "month_start", "validates"))
+
+
 def type_code_share_backtest(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Predict every type code's share one month ahead over the test year, with one model of the years before."""
     register = read_table(spark, data_dir, "registrations").where(F.col("datv") < study.forecast_start)
@@ -48,11 +56,11 @@ def type_code_share_backtest(spark: SparkSession, data_dir: str, study: Study =
     else:
         learner = GBTRegressor(
             maxIter=study.share_trees, stepSize=LEARNING_RATE, maxDepth=TREE_DEPTH, minInstancesPerNode=20, seed=SEED
-        ).setParams(validationIndicatorCol="validates", validationTol=MIN_IMPROVEMENT)
+        ).setParams(validationIndicatorCol="validates", validationTol=MIN_IMPROVEMENT, subsamplingRate=SUBSAMPLE)
         if len(roles) == 1:
             # Too few codes to hold some out, so the same rows serve for both.
             training = training.withColumn("validates", F.explode(F.lit([False, True])))
-        scored = learner.fit(training).transform(test)
+        scored = learner.fit(_in_fixed_layout(training)).transform(test)
     return scored.selectExpr(
         CODE, "month_start", "total", "share AS actual_share",
         f"least(greatest(share_ma6 + prediction * {_UNIT}D, 0), 1) AS predicted_share",
