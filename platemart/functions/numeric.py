@@ -35,6 +35,11 @@ def ratio(part: Column | str, whole: Column | str, default: float | None = None)
     return quotient if default is None else F.coalesce(quotient, F.lit(float(default)))
 
 
+def share(part: Column | str, whole: Column | str, default: float) -> Column:
+    """``part / whole``, or ``default`` unless the whole is positive."""
+    return F.when(operand(whole) >= NEGLIGIBLE, operand(part) / operand(whole)).otherwise(float(default))
+
+
 def percent(part: Column | str, whole: Column | str, default: float | None = None) -> Column:
     """``part`` as a percentage of ``whole``, or ``default`` where that is undefined."""
     return ratio(operand(part) * 100.0, whole, default)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from platemart.functions.text import SPACE
 
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+
 
 def _leading(text: Column | str, pattern: str, followed_by: str = "") -> Column:
     """The match that starts the cell, else null, which spares the cast the cost of failing."""
@@ -19,7 +21,13 @@ def parse_number(text: Column | str, decimal_comma: bool = False) -> Column:
     """Digits with an optional sign and decimal mark. Units, exponents and ``NaN`` are not numbers."""
     if decimal_comma:
         text = F.translate(text, ",", ".")
-    return _whole_cell(text, r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)").try_cast("double")
+    return _whole_cell(text, _DECIMAL).try_cast("double")
+
+
+def parse_scientific(text: Column | str) -> Column:
+    """A finite number as programs write it, with or without an exponent."""
+    number = _whole_cell(text, f"{_DECIMAL}(?:[eE][+-]?[0-9]++)?").try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_digits(text: Column | str, width: int | None = None) -> Column:

@@ -74,6 +74,11 @@ def without_remark(text: Column | str) -> Column:
     return trimmed(F.regexp_replace(text, rf"(?s){SPACE}*\(.*\)", ""))
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def row_digest(*columns: str) -> Column:
     """SHA-256 of the values of ``columns``, in which null differs from every text."""
     values = ", ".join(f"CAST({column} AS string)" for column in columns)

@@ -1,35 +1,13 @@
 """Versions of a registration in the delivery feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from platemart.operators.checks import detect_column
 from platemart.operators.picking import last_per_key
+from platemart.operators.volumes import volume_column
 
 # A later delivery restates the whole registration; this is the order of its versions.
 VERSION = ("received_at", "delivery_id")
 
-# An optional column of the register and the feed: how many equal vehicles a row stands for.
-VOLUME = "ventes"
-
-
-def volume_column(rows: DataFrame) -> list[str]:
-    """The name of the volume column if ``rows`` have one, for a selection that must not lose it."""
-    return [VOLUME] if detect_column(rows, [VOLUME]) else []
-
-
-def one_row_per_vehicle(rows: DataFrame) -> DataFrame:
-    """Unfold rows that carry a volume, so that every job counts them in full. A null volume counts one.
-
-    The first vehicle of a row keeps its ``reg_id``. The others get negative ids that follow from it.
-    """
-    if not volume_column(rows):
-        return rows
-    copies = F.expr(f"array_repeat(true, coalesce(int({VOLUME}), 1))")
-    unfolded = rows.select("*", F.posexplode(copies).alias("_copy", "_filler"))
-    own_id = F.expr("IF(_copy = 0, reg_id, xxhash64(reg_id, _copy) | (1L << 63))")
-    return unfolded.withColumn("reg_id", own_id).drop(VOLUME, "_copy", "_filler")
-
 
 def dated(feed: DataFrame) -> DataFrame:
     """Deliveries that can be booked."""
@@ -49,4 +27,4 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
 def current_rows(feed: DataFrame, *columns: str) -> DataFrame:
     """Each registration as last delivered with a date. Naming ``columns`` keeps the others out of the shuffle."""
     needed = feed.select("reg_id", *VERSION, *columns, *volume_column(feed)) if columns else feed
-    return one_row_per_vehicle(latest_versions(dated(needed)))
+    return latest_versions(dated(needed))

@@ -88,7 +88,7 @@ def _model_column(model: Callable, calendar: np.ndarray, n_train: int, with_indi
 
 def _seasonal_naive(timeline: Timeline) -> str:
     def mean(values: str) -> str:
-        return f"try_divide(aggregate({values}, 0L, (sum, value) -> sum + value), size({values}))"
+        return f"try_divide(aggregate({values}, 0D, (sum, value) -> sum + value), size({values}))"
 
     same_month = "filter(history, (value, place) -> (step - place) % 12 = 0)"
     return f"""IF(step < {timeline.n_history},

@@ -26,13 +26,15 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """Size in memory of a table of scalars, text and arrays of numbers."""
+    """Size in memory of a table of scalars, text and arrays of those."""
     sizes = [str(32 + 16 * len(rows.columns))]
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"8 * coalesce(array_size(`{field.name}`), 0)")
+            if isinstance(field.dataType.elementType, StringType):
+                sizes.append(f"octet_length(concat_ws('', `{field.name}`))")
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()[0][0]
 
 

@@ -26,6 +26,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def heaviest(value: str, weight: str, eligible: Column | None = None) -> Column:
-    """Aggregate: the eligible, non-null ``value`` of greatest ``weight``; the smallest one on a tie."""
+    """Aggregate: the eligible, non-null ``value`` of greatest ``weight``; the smallest one on a tie.
+
+    Weights are compared to nine decimals, so the order in which fractions were summed breaks no tie.
+    """
     allowed = F.isnotnull(value) if eligible is None else F.isnotnull(value) & eligible
-    return F.min(F.when(allowed, F.expr(f"struct(-({weight}) AS lightness, {value} AS value)")))["value"]
+    return F.min(F.when(allowed, F.expr(f"struct(-round({weight}, 9) AS lightness, {value} AS value)")))["value"]

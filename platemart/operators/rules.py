@@ -21,7 +21,7 @@ def _product(one: str | int, other: str | int) -> str:
     return f"(CAST({one} AS decimal(19, 0)) * CAST({other} AS decimal(19, 0)))"
 
 
-def reaches(part: str, whole: str, threshold: float) -> Column:
+def reaches(part: str, whole: str | int, threshold: float) -> Column:
     """True if ``part / whole`` is at least the decimal number ``threshold``."""
     fraction = Fraction(str(threshold)).limit_denominator(10**12)
     return F.expr(f"{_product(part, fraction.denominator)} >= {_product(whole, fraction.numerator)}")
@@ -63,23 +63,24 @@ def frequent_sets(rows: DataFrame, items: Mapping[str, str], min_support: float,
     return sets.where((F.size("items") > 0) & reaches("n_baskets", "n_all", min_support))
 
 
-def describe_sets(sets: DataFrame) -> DataFrame:
-    """:func:`frequent_sets` as ``itemset`` text, ``n_items``, ``n_baskets`` and ``support``."""
+def describe_sets(sets: DataFrame, count: str = "n_baskets") -> DataFrame:
+    """:func:`frequent_sets` as ``itemset`` text, ``n_items``, the column ``count`` and ``support``."""
     return sets.select(
         itemset_text("items").alias("itemset"),
         F.size("items").alias("n_items"),
-        "n_baskets",
+        count,
         F.expr("n_baskets / n_all AS support"),
     )
 
 
-def candidate_rules(sets: DataFrame) -> DataFrame:
+def candidate_rules(sets: DataFrame, one_implied: bool = False) -> DataFrame:
     """Every split of a frequent set into the items ``given`` and the items ``implied``, with its measures."""
     chosen = "filter(items, (item, place) -> getbit(mask, place) = {})"
     splits = (
         sets.where("size(items) > 1")
         .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(items)) - 2))"))
         .selectExpr(f"{chosen.format(1)} AS given", f"{chosen.format(0)} AS implied", "n_baskets", "n_all")
+        .where("size(implied) = 1" if one_implied else "true")
     )
     for side in ("given", "implied"):
         splits = splits.join(sets.selectExpr(f"items AS {side}", f"n_baskets AS n_{side}"), side)
@@ -106,6 +107,21 @@ def lift_above(threshold: float) -> Column:
     return F.expr(f"{together} * {fraction.denominator} > {by_chance} * {fraction.numerator}")
 
 
+def readable_rules(sets: DataFrame, min_confidence: float, relaxed_confidence: float, min_lift: float) -> DataFrame:
+    """The rules that imply one item, at a lift above ``min_lift``.
+
+    They reach ``min_confidence`` or, if no rule of any lift does, ``relaxed_confidence``.
+    """
+    supported = materialize(candidate_rules(sets, one_implied=True))
+    is_too_strict = supported.where(confident(min_confidence)).isEmpty()
+    return supported.where(confident(relaxed_confidence if is_too_strict else min_confidence) & lift_above(min_lift))
+
+
+def rounded(rules: DataFrame) -> DataFrame:
+    """``rules`` with their measures to four decimals, for reading."""
+    return rules.withColumns({measure: F.round(measure, 4) for measure in RULE_MEASURES})
+
+
 def strongest(rules: DataFrame, top: int) -> DataFrame:
     """The ``top`` rules by lift, confidence and support, then by their texts, numbered ``rule_rank``."""
     keyed = rules.withColumns(

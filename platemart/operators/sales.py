@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platemart.functions.dates import month_start
 from platemart.functions.markets import is_new, is_sale, market_of
 from platemart.functions.text import is_missing, label
+from platemart.operators.volumes import vehicle_count, volume_column
 
 CODE = "cd_typ_cons"
 SALES_COLUMNS = ("datv", "im_ri", "march")
@@ -51,8 +52,13 @@ def tally(rows: DataFrame, *keys: str, labels: Sequence[str]) -> DataFrame:
 
 
 def count_by(rows: DataFrame, *keys: str, labels: Sequence[str] = ()) -> DataFrame:
-    """One row, with its count as ``ventes``, per ``keys`` and per label of the hand-typed columns ``labels``."""
-    return rows.groupBy(*(label(name).alias(name) for name in labels), *keys).agg(F.expr("count(*) AS ventes"))
+    """One row, with its vehicles as ``ventes``, per ``keys`` and per label of the hand-typed columns ``labels``."""
+    return rows.groupBy(*(label(name).alias(name) for name in labels), *keys).agg(vehicle_count(rows).alias("ventes"))
+
+
+def tally_each(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`tally` of several hand-typed columns in one pass, each as a ``dimension`` with its ``label``."""
+    return tally(rows.unpivot(volume_column(rows), columns, "dimension", "label"), "dimension", labels=["label"])
 
 
 def sum_by(counts: DataFrame, *keys: Column | str) -> DataFrame:

@@ -46,7 +46,7 @@ def every_month(
         .select(
             *keys,
             month_of_number("_month").alias("month_start"),
-            *(F.expr(f"IF(_month = _now, {name}, NULL) AS {name}") for name in measures),
+            *(F.expr(f"IF(_month = _now, `{name}`, NULL) AS `{name}`") for name in measures),
         )
     )
 

@@ -39,6 +39,18 @@ def header_rows(rows: DataFrame, firsts: DataFrame, sheet: Sequence[str] = SHEET
     return headers.where("n_rows IS NOT NULL").selectExpr(*sheet, "row_id AS header_id", "cells AS header", "n_rows")
 
 
+def sheet_digests(rows: DataFrame) -> DataFrame:
+    """Per sheet, a ``sheet_digest`` that is equal for sheets with the same header and the same rows in any order.
+
+    The SHA-256 of each row is added up in four parts, so a sheet of any size is digested where its rows lie.
+    """
+    hashed = rows.select(*SHEET, "row_id", F.sha2(F.to_json(F.array("cells")), 256).alias("hash"))
+    parts = [f"bigint(conv(substr(hash, {1 + 15 * part}, 15), 16, 10))" for part in range(4)]
+    sums = [f"sum(CAST({part} AS decimal(19, 0)))" for part in parts]
+    summary = ", ".join(f"string({figure})" for figure in (f"min_by({parts[0]}, row_id)", *sums))
+    return hashed.groupBy(*SHEET).agg(F.expr(f"sha2(concat_ws(' ', {summary}), 256) AS sheet_digest"))
+
+
 def sheet_layouts(headers: DataFrame, header_names: Column, wanted: Sequence[str]) -> DataFrame:
     """Add ``positions``: for each wanted name the index of its leftmost match in ``header_names``, else -1."""
     return (
@@ -58,9 +70,10 @@ def rows_below_header(
     """The rows under each sheet's header, with the cells at the layout's positions as the columns ``names``.
 
     A cell that the sheet or a short row lacks is null. Sheets without a layout give no rows. ``rows`` may be a stream.
-    ``keep`` may name ``cells`` and ``positions``, which then stay as well.
+    ``keep`` may name ``cells`` and columns of ``layouts``, which then stay as well.
     """
-    lookup = Lookup(layouts.select(*sheet, "header_id", "positions"), *sheet)
+    carried = dict.fromkeys(("header_id", "positions", *(name for name in keep if name != "cells")))
+    lookup = Lookup(layouts.select(*sheet, *carried), *sheet)
     counts = layouts if rows.isStreaming else None
     placed = lookup.attach(rows.select("row_id", *sheet, "cells"), *map(F.col, sheet), counts=counts)
     cells = (f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(names))

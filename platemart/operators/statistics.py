@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platemart.functions.numeric import NEGLIGIBLE, double_array, snap
 from platemart.operators.picking import heaviest
+from platemart.operators.volumes import vehicle_count
 from platemart.sources.workspace import materialize
 
 # A histogram with more distinct values than this is summarised in ranges instead of being fetched.
@@ -17,23 +18,30 @@ MAX_FETCHED_VALUES = 10_000
 _RANGES = 128
 
 
+def _sizes(rows: DataFrame) -> list[Column]:
+    return [F.count("*").alias("n_rows"), vehicle_count(rows).alias("n_vehicles")]
+
+
 def rows_per(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """``n_rows`` for each combination of ``keys``, as written."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
+    """``n_rows`` and the ``n_vehicles`` they stand for, for each combination of ``keys`` as written."""
+    return rows.groupBy(*keys).agg(*_sizes(rows))
 
 
 def rows_per_each(rows: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
     """:func:`rows_per` for several different sets of keys, from a single pass over ``rows``."""
     keys = list(dict.fromkeys(key for key_set in key_sets for key in key_set))
     grouped = rows.groupingSets([list(key_set) for key_set in key_sets], *keys)
-    counts = materialize(grouped.agg(F.count("*").alias("n_rows"), F.grouping_id().alias("left_out")))
+    counts = materialize(grouped.agg(*_sizes(rows), F.grouping_id().alias("left_out")))
     left_out = (sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set) for key_set in key_sets)
-    return [counts.where(F.col("left_out") == mask).select(*own, "n_rows") for own, mask in zip(key_sets, left_out)]
+    return [
+        counts.where(F.col("left_out") == mask).select(*own, "n_rows", "n_vehicles")
+        for own, mask in zip(key_sets, left_out)
+    ]
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
-    """One pass over columns of one type: ``column_name``, ``value`` and how often (``n``) the value occurs."""
-    cells = rows.selectExpr(f"CAST({weight} AS bigint) AS n", *columns).unpivot("n", columns, "column_name", "value")
+    """For columns of one type: ``column_name``, ``value`` and the summed ``weight`` (``n``) of its rows."""
+    cells = rows.selectExpr(f"{weight} AS n", *columns).unpivot("n", columns, "column_name", "value")
     return cells.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
@@ -62,7 +70,7 @@ def _value_at(histogram: DataFrame, ranges: list, rank: int, limit: int) -> floa
     """The value with ``rank`` values before it, found by zooming into the range that holds it."""
     while True:
         ends = list(accumulate(count for _, _, count in ranges))
-        index = bisect_right(ends, rank)
+        index = min(bisect_right(ends, rank), len(ends) - 1)
         lowest, highest, count = ranges[index]
         if lowest == highest:
             return lowest
@@ -76,14 +84,16 @@ def exact_quantiles(
     """Exact, linearly interpolated quantiles of the non-null values; None if there are none.
 
     Spark's own ``percentile`` gathers every distinct value in one task. This works on a distributed histogram.
+    A row counts ``weight`` times, and a value whose weights do not add up to more than 0 is left out.
     """
-    values = rows.selectExpr(f"double({column}) AS value", f"bigint({weight}) AS n").where("value IS NOT NULL")
-    histogram, ranges = _ranges(values.groupBy("value").agg(F.sum("n").alias("n")), limit)
+    values = rows.selectExpr(f"double({column}) AS value", f"{weight} AS n").where("value IS NOT NULL")
+    histogram = values.groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= NEGLIGIBLE)
+    histogram, ranges = _ranges(histogram, limit)
     total = sum(count for _, _, count in ranges)
     if not total:
         return None
     quantiles = []
-    for position in (probability * (total - 1) for probability in probabilities):
+    for position in (probability * max(total - 1, 0) for probability in probabilities):
         below = _value_at(histogram, ranges, math.floor(position), limit)
         above = _value_at(histogram, ranges, math.ceil(position), limit) if position % 1 else below
         quantiles.append(below if below == above else below * (1 - position % 1) + above * (position % 1))

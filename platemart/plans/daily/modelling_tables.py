@@ -12,6 +12,7 @@ from platemart.functions.markets import market_of
 from platemart.operators.lookups import Lookup
 from platemart.operators.sales import SALES_COLUMNS, sales
 from platemart.operators.statistics import quartile_label, standard_scores
+from platemart.operators.volumes import VOLUME
 from platemart.plans.daily.calendar import CALENDAR_FEATURES, market_calendar, with_calendar
 from platemart.plans.daily.series import AVERAGES, GAP_WARNING_PCT, LAGS, MEASURES, market_features
 from platemart.session import concurrently
@@ -65,7 +66,11 @@ def publish_daily(daily: DataFrame, periods: DataFrame, output: OutputFolder, st
 
 
 def publish_transactions(register: DataFrame, daily: DataFrame, output: OutputFolder) -> DataFrame:
-    """Write ``transaction_features``: each registration with the measures of its day and market."""
+    """Write ``transaction_features``: each registration with the measures of its day and market.
+
+    ``ventes`` is then the day's, and a row's own volume becomes ``row_ventes``.
+    """
+    register = register.withColumnRenamed(VOLUME, "row_ventes")
     features = Lookup(daily.select("jour", "marche", *MEASURES), "jour", "marche")
     rows = features.attach(register.withColumn("marche", market_of("march")), F.col("datv"), F.col("marche"))
     stored = output.write("transaction_features", rows)

@@ -17,6 +17,7 @@ from platemart.operators.series import (
     with_outlier_flag,
     with_trailing_means,
 )
+from platemart.operators.volumes import vehicle_count
 from platemart.session import spread
 from platemart.settings import MARKETS
 from platemart.sources.tables import read_table
@@ -33,18 +34,18 @@ GAP_WARNING_PCT = 20
 
 def market_days(register: DataFrame) -> DataFrame:
     """Both markets on every day from the first sale to the last, as :func:`every_day` gives them."""
-    per_market = (F.expr(f"count_if(marche = '{market}') AS {market}") for market in MARKETS)
+    per_market = (vehicle_count(register, f"marche = '{market}'").alias(market) for market in MARKETS)
     counts = sales(register).groupBy("jour").agg(*per_market).unpivot("jour", MARKETS, "marche", "ventes")
     market = Window.partitionBy("marche")
     spanned = counts.withColumns(
         {
             "first_day": F.min("jour").over(market),
             "last_day": F.max("jour").over(market),
-            "peak": F.max("ventes").over(market),
+            "peak": F.max(F.abs("ventes")).over(market),
         }
     )
     # A market that never sold keeps its zeros, so that it still has a series.
-    return every_day(spanned.where("ventes > 0 OR peak = 0"), ["marche"], F.col("first_day"), F.col("last_day"))
+    return every_day(spanned.where("ventes != 0 OR peak = 0"), ["marche"], F.col("first_day"), F.col("last_day"))
 
 
 def with_features(
@@ -100,12 +101,12 @@ def daily_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days on which each company sold nothing in each market, before any gap is filled."""
-    active = sales(read_table(spark, data_dir, "registrations")).select("societe", "marche", "jour").distinct()
+    days = count_by(sales(read_table(spark, data_dir, "registrations")), "societe", "marche", "jour")
     companies = materialize(
-        active.groupBy("societe").agg(
+        days.groupBy("societe").agg(
             F.min("jour").alias("first_day"),
             F.max("jour").alias("last_day"),
-            *(F.expr(f"count_if(marche = '{market}') AS {market}") for market in MARKETS),
+            *(F.expr(f"count_if(marche = '{market}' AND ventes != 0) AS {market}") for market in MARKETS),
         )
     )
     n_days = companies.selectExpr("bigint(datediff(max(last_day), min(first_day)) + 1)").scalar()

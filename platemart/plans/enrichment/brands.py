@@ -36,15 +36,15 @@ def with_continent(counts: DataFrame, brand_origins: DataFrame) -> DataFrame:
 def specific_groups(brand_groups: DataFrame, brand_rows: DataFrame) -> DataFrame:
     """Group and distributor per brand, with each catch-all group replaced or, failing that, null.
 
-    The replacement is the specific group with most registrations at the same distributor; ``brand_rows`` holds
-    their ``n_rows`` per ``marque``.
+    The replacement is the specific group with most vehicles at the same distributor; ``brand_rows`` holds
+    their ``n_vehicles`` per ``marque``.
     """
-    weights = brand_rows.groupBy(match_key("marque").alias("brand")).agg(F.sum("n_rows").alias("n_rows"))
+    weights = brand_rows.groupBy(match_key("marque").alias("brand")).agg(F.sum("n_vehicles").alias("n_vehicles"))
     generic = match_key("groupe").isin(*GENERIC_GROUPS)
     groups = first_per_brand(brand_groups, *GROUP_COLUMNS).join(weights, "brand", "left").repartition("distributeur")
-    groups = groups.withColumn("n_rows", F.sum("n_rows").over(Window.partitionBy(*GROUP_COLUMNS)))
-    eligible = ~generic & F.expr("n_rows > 0 AND distributeur IS NOT NULL")
-    main_group = F.min(F.when(eligible, F.expr("struct(-n_rows, groupe)"))).over(Window.partitionBy("distributeur"))
+    groups = groups.withColumn("n_vehicles", F.sum("n_vehicles").over(Window.partitionBy(*GROUP_COLUMNS)))
+    eligible = ~generic & F.expr("n_vehicles > 0 AND distributeur IS NOT NULL")
+    main_group = F.min(F.when(eligible, F.expr("struct(-n_vehicles, groupe)"))).over(Window.partitionBy("distributeur"))
     resolved = groups.withColumn("groupe", F.when(generic, main_group["groupe"]).otherwise(F.col("groupe")))
     return resolved.select("brand", *GROUP_COLUMNS)
 

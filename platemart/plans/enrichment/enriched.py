@@ -14,6 +14,7 @@ from platemart.operators.lookups import Lookup
 from platemart.operators.picking import heaviest
 from platemart.operators.sales import having_label
 from platemart.operators.statistics import rows_per, rows_per_each, value_counts
+from platemart.operators.volumes import volume_column
 from platemart.plans.enrichment.brands import (
     GROUP_COLUMNS,
     ORIGIN_COLUMNS,
@@ -37,9 +38,11 @@ ENRICHED_COLUMNS = (
     "annee", "mois", "annee_mois", "segment", "sous_segment",
     "pays_dorigine", "continent", "groupe", "distributeur",
 )
+PUBLISHED_AS = {"typ_com": "modele"}
 
-# What the segment and brand lookups depend on.
+# What the segment and brand lookups depend on, and what the market does.
 _VEHICLE = ("typ_com", "cd_typ_cons", "marque")
+_USE = ("usage_veh", "march", "cd_genre")
 
 
 def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -59,58 +62,67 @@ def _segment_coverage() -> list[Column]:
     return [F.expr(f"coalesce(sum(n_rows) FILTER (WHERE {test}), 0) AS {name}") for name, test in conditions.items()]
 
 
-def publish_enriched(register: DataFrame, lookups: dict[str, DataFrame], output: OutputFolder) -> DataFrame:
-    """Write ``enriched_registrations`` by year, verify that it has each registration once, and report its coverage.
+class Enrichment:
+    """A register with every lookup applied (``looked_up``), and the typical ``texts`` and ``numbers`` for its gaps.
 
-    The register is read once to count and once to write. Typical values come from applying the lookups to the
-    counted combinations of their keys instead of to the rows themselves.
+    The register is read once to find those. They come from applying the lookups to the counted combinations of their
+    keys instead of to the rows themselves, and each row counts with its volume.
     """
-    counted = _VEHICLE, ("usage_veh", "march", "cd_genre"), (*CODES, "ville"), ("energie", "puissance"), ("societe",)
-    (vehicles, uses, places, engines, companies), segments, genres = concurrently(
-        output.spark,
-        lambda: rows_per_each(register, *counted),
-        lambda: SegmentLookups.prepare(lookups["type_codes"], lookups["brand_models"]),
-        lambda: genre_lookup(lookups["genre_markets"]),
-    )
-    brands, numbers, segmented = concurrently(
-        output.spark,
-        partial(brand_lookup, lookups["brand_groups"], lookups["brand_origins"], vehicles),
-        partial(typical_numbers, places, engines),
-        partial(segments.attach, vehicles),
-    )
-    described, marketed = with_brand_details(segmented, brands), with_market_type(register, genres, uses)
-    spellings = (
-        value_counts(described, [*_VEHICLE, *LEVELS, *GROUP_COLUMNS, *ORIGIN_COLUMNS], "n_rows"),
-        value_counts(with_market_type(uses, genres), ["usage_veh", "type_marche"], "n_rows"),
-        value_counts(places, ["ville"], "n_rows"),
-        value_counts(engines, ["energie"], "n_rows"),
-        value_counts(companies, ["societe"], "n_rows"),
-    )
-    texts, passes, looked_up = concurrently(
-        output.spark,
-        lambda: text_modes(reduce(DataFrame.unionByName, spellings)),
-        lambda: segmented.agg(*_segment_coverage()).first(),
-        lambda: with_brand_details(segments.attach(marketed, vehicles), brands, vehicles),
-    )
-    # The metrics reach any query listener. The step also keeps lookups and filling in separate generated methods;
-    # together they would be too long for the JVM to compile.
-    looked_up = looked_up.observe("enrichment", F.count("*").alias("rows"), F.count("segment").alias("segmented"))
-    filled = fill_numbers(fill_text(looked_up, texts), numbers).withColumns(period_columns("datv"))
-    published, n_filled = filled.withColumnRenamed("typ_com", "modele").select(*ENRICHED_COLUMNS), Observation()
-    published = published.observe(n_filled, *(F.count(name).alias(name) for name in ENRICHED_COLUMNS))
-    enriched = output.write("enriched_registrations", published, ["annee"], partial(_verify, n_rows=passes.n_rows))
-
-    def pct(count: int) -> float | None:
-        return 100 * count / passes.n_rows if passes.n_rows else None
-
-    output.report(
-        "enrichment",
-        rows=passes.n_rows,
-        segment_pct_after_type_codes=pct(passes.n_pass1),
-        segment_pct_after_models=pct(passes.n_pass1 + passes.n_pass2),
-        coverage_pct={name: pct(count) for name, count in n_filled.get.items()},
-    )
-    return enriched
+
+    def __init__(self, register: DataFrame, lookups: dict[str, DataFrame]) -> None:
+        spark = register.sparkSession
+        (vehicles, uses, places, engines, companies), segments, genres = concurrently(
+            spark,
+            lambda: rows_per_each(register, _VEHICLE, _USE, (*CODES, "ville"), ("energie", "puissance"), ("societe",)),
+            lambda: SegmentLookups.prepare(lookups["type_codes"], lookups["brand_models"]),
+            lambda: genre_lookup(lookups["genre_markets"]),
+        )
+        brands, self.numbers, segmented = concurrently(
+            spark,
+            partial(brand_lookup, lookups["brand_groups"], lookups["brand_origins"], vehicles),
+            partial(typical_numbers, places, engines),
+            partial(segments.attach, vehicles),
+        )
+        described, marketed = with_brand_details(segmented, brands), with_market_type(register, genres, uses)
+        spellings = (
+            value_counts(described, [*_VEHICLE, *LEVELS, *GROUP_COLUMNS, *ORIGIN_COLUMNS], "n_vehicles"),
+            value_counts(with_market_type(uses, genres), ["usage_veh", "type_marche"], "n_vehicles"),
+            value_counts(places, ["ville"], "n_vehicles"),
+            value_counts(engines, ["energie"], "n_vehicles"),
+            value_counts(companies, ["societe"], "n_vehicles"),
+        )
+        self.texts, self.passes, looked_up = concurrently(
+            spark,
+            lambda: text_modes(reduce(DataFrame.unionByName, spellings)),
+            lambda: segmented.agg(*_segment_coverage()).first(),
+            lambda: with_brand_details(segments.attach(marketed, vehicles), brands, vehicles),
+        )
+        # The metrics reach any query listener. The step also keeps lookups and filling in separate generated methods;
+        # together they would be too long for the JVM to compile.
+        metrics = F.count("*").alias("rows"), F.count("segment").alias("segmented")
+        self.looked_up = looked_up.observe("enrichment", *metrics)
+
+    def percent_of_rows(self, count: int) -> float | None:
+        return 100 * count / self.passes.n_rows if self.passes.n_rows else None
+
+    def publish(self, output: OutputFolder) -> DataFrame:
+        """Write ``enriched_registrations`` by year, verify that it has each registration once, and report its coverage.
+
+        A register with volumes keeps them as a last column.
+        """
+        filled = fill_numbers(fill_text(self.looked_up, self.texts), self.numbers).withColumns(period_columns("datv"))
+        published = filled.withColumnsRenamed(PUBLISHED_AS).select(*ENRICHED_COLUMNS, *volume_column(filled))
+        n_filled, passes = Observation(), self.passes
+        published = published.observe(n_filled, *(F.count(name).alias(name) for name in ENRICHED_COLUMNS))
+        enriched = output.write("enriched_registrations", published, ["annee"], partial(_verify, n_rows=passes.n_rows))
+        output.report(
+            "enrichment",
+            rows=passes.n_rows,
+            segment_pct_after_type_codes=self.percent_of_rows(passes.n_pass1),
+            segment_pct_after_models=self.percent_of_rows(passes.n_pass1 + passes.n_pass2),
+            coverage_pct={name: self.percent_of_rows(count) for name, count in n_filled.get.items()},
+        )
+        return enriched
 
 
 def _verify(enriched: DataFrame, n_rows: int) -> None:
@@ -126,7 +138,7 @@ def enrich_registrations(spark: SparkSession, data_dir: str, output_dir: str | N
     Columns are filled after the lookups and independently, so a filled brand may disagree with its row's group.
     """
     register = read_checked(spark, data_dir, "registrations")
-    return publish_enriched(register, read_lookups(spark, data_dir), OutputFolder(spark, output_dir))
+    return Enrichment(register, read_lookups(spark, data_dir)).publish(OutputFolder(spark, output_dir))
 
 
 def lookup_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

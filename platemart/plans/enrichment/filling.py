@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platemart.functions.parsing import parse_number
 from platemart.functions.text import is_missing
 from platemart.operators.statistics import exact_quantiles, modes, rows_per_each, value_counts
+from platemart.operators.volumes import row_volume
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
 from platemart.sources.tables import read_table
@@ -28,21 +29,22 @@ def fill_text(rows: DataFrame, typical: dict[str, str]) -> DataFrame:
     return rows.withColumns({**filled, "n_filled": sum((flag.cast("int") for flag in missing.values()), F.lit(0))})
 
 
-def _code_numbers() -> dict[str, Column]:
+def code_numbers() -> dict[str, Column]:
+    """The vehicle kind and the city number as numbers, under their published names."""
     return {"genre": parse_number("cd_genre"), "cd_ville": parse_number("cd_ville")}
 
 
 def typical_numbers(codes: DataFrame, powers: DataFrame) -> dict[str, float]:
     """The most frequent kind, city and registration code and the median power, zeros left out.
 
-    ``codes`` has the ``n_rows`` per combination of ``CODES``, and ``powers`` those per ``puissance``.
+    ``codes`` has the ``n_vehicles`` per combination of ``CODES``, and ``powers`` those per ``puissance``.
     """
     valid_im_ri = F.expr(f"IF(im_ri IN ({NEW}, {USED}), double(im_ri), NULL)")
-    codes = codes.withColumns({**_code_numbers(), "im_ri": valid_im_ri})
+    codes = codes.withColumns({**code_numbers(), "im_ri": valid_im_ri})
     typical, median = concurrently(
         codes.sparkSession,
-        lambda: modes(value_counts(codes, ["genre", "cd_ville", "im_ri"], "n_rows"), F.col("value") != 0),
-        lambda: exact_quantiles(powers.where("puissance != 0"), "puissance", [0.5], weight="n_rows"),
+        lambda: modes(value_counts(codes, ["genre", "cd_ville", "im_ri"], "n_vehicles"), F.col("value") != 0),
+        lambda: exact_quantiles(powers.where("puissance != 0"), "puissance", [0.5], weight="n_vehicles"),
     )
     return typical | ({"puissance": median[0]} if median else {})
 
@@ -50,7 +52,7 @@ def typical_numbers(codes: DataFrame, powers: DataFrame) -> dict[str, float]:
 def fill_numbers(rows: DataFrame, typical: dict[str, float]) -> DataFrame:
     """Read the codes as numbers, replace nulls and zeros by ``typical`` values, and date an unknown first use."""
     numbers = ("genre", "cd_ville", "puissance")
-    parsed = rows.withColumns(_code_numbers())
+    parsed = rows.withColumns(code_numbers())
     return parsed.withColumns(
         {
             **{name: F.coalesce(F.nullifzero(name), F.lit(typical[name])) for name in numbers if name in typical},
@@ -62,8 +64,9 @@ def fill_numbers(rows: DataFrame, typical: dict[str, float]) -> DataFrame:
 
 def categorical_mode_fill(spark: SparkSession, data_dir: str, columns: Sequence[str] = HAND_TYPED) -> DataFrame:
     """Replace null and placeholder text by each column's most frequent value."""
-    register = read_table(spark, data_dir, "registrations").select("reg_id", *columns)
-    return fill_text(register, text_modes(value_counts(register, columns)))
+    register = read_table(spark, data_dir, "registrations")
+    typical = text_modes(value_counts(register, columns, row_volume(register)))
+    return fill_text(register.select("reg_id", *columns), typical)
 
 
 def numeric_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:

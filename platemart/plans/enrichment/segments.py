@@ -52,9 +52,9 @@ def master_entries(type_codes: DataFrame) -> DataFrame:
     return first_per_key(entries, ["cd_typ_cons"], [F.isnull("segment"), "entry_id"], n_entries=F.count("*"))
 
 
-def _segments_by_code(type_codes: DataFrame) -> DataFrame:
-    entries = type_codes.where("segment IS NOT NULL").select("cd_typ_cons", "entry_id", *LEVELS)
-    return master_entries(entries).select("cd_typ_cons", *LEVELS)
+def _segments_by_code(type_codes: DataFrame, *carried: str) -> DataFrame:
+    entries = type_codes.where("segment IS NOT NULL").select("cd_typ_cons", "entry_id", *LEVELS, *carried)
+    return master_entries(entries).select("cd_typ_cons", *LEVELS, *carried)
 
 
 def with_segment_labels(counts: DataFrame, type_codes: DataFrame) -> DataFrame:
@@ -76,10 +76,12 @@ class SegmentLookups:
     by_model: Lookup
 
     @classmethod
-    def prepare(cls, type_codes: DataFrame, brand_models: DataFrame) -> "SegmentLookups":
+    def prepare(cls, type_codes: DataFrame, brand_models: DataFrame, *carried: str) -> "SegmentLookups":
+        """``carried`` names further columns of ``type_codes`` that a row gets from the entry of its code."""
+
         def by_code() -> Lookup:
-            entries = _segments_by_code(repair_hierarchy(type_codes))
-            return Lookup(entries.toDF("code", "code_segment", "code_sous_segment"), "code")
+            entries = _segments_by_code(repair_hierarchy(type_codes), *carried)
+            return Lookup(entries.toDF("code", "code_segment", "code_sous_segment", *carried), "code")
 
         def by_model() -> Lookup:
             keys = [match_key("marque").alias("brand"), match_key("modele").alias("model")]

@@ -8,7 +8,7 @@ from platemart.functions.dates import in_years
 from platemart.functions.formats import percent_text
 from platemart.functions.numeric import percent, snap
 from platemart.plans.filed.figures import company_forecasts, current_figures, read_baseline, standing_forecast
-from platemart.plans.intake.macro import growth_multipliers, monthly_indicators
+from platemart.plans.intake.macro import SheetIndicators, is_scenario
 from platemart.session import concurrently
 from platemart.settings import BASELINE, DEFAULT_STUDY, SCENARIOS, Study
 from platemart.sources.outputs import OutputFolder
@@ -100,8 +100,8 @@ def scenario_monthly_envelope(spark: SparkSession, data_dir: str, study: Study =
 
 def scenario_index_adjustment(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Scale every company's baseline by each macro scenario's latest growth index and split it by rule of thumb."""
-    indicators = monthly_indicators(read_table(spark, data_dir, "macro_rows"))
-    multipliers = growth_multipliers(indicators, F.col("month_start") < study.forecast_start)
+    sheets = SheetIndicators.of(read_table(spark, data_dir, "macro_rows").where(is_scenario()))
+    multipliers = sheets.multipliers(F.col("month_start") < study.forecast_start)
     # One small entry per hand-kept scenario sheet; the list does not grow with companies or registrations.
     scenarios = multipliers.selectExpr("collect_list(struct(sheet_name, multiplier))").scalar()
     forecasts = company_forecasts(read_baseline(spark, data_dir, in_years("month_start", study.forecast_year)))

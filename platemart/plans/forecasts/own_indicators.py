@@ -1,70 +1,27 @@
-"""Testing the market forecast with whichever indicators a user keeps in the macro sheets."""
+"""Testing and running the market forecast with whichever indicators a user keeps in the macro sheets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.errors import NotEnoughData
+from platemart.errors import InputError
 from platemart.operators.sales import count_by, sales
 from platemart.operators.series import time_span
 from platemart.plans.forecasts.many_series import full_timeline
-from platemart.plans.forecasts.total_market import backtest_scores, forecast_total_per_sheet, held_out
-from platemart.plans.intake.macro import aligned_indicators, indicator_names, monthly_indicators
+from platemart.plans.forecasts.scenario_runs import TOTAL_COLUMNS, ScenarioTotals
+from platemart.plans.forecasts.total_market import (
+    backtest_scores,
+    forecast_total_per_sheet,
+    held_out,
+    require_test_year,
+)
+from platemart.plans.intake.importing import import_folder
+from platemart.plans.intake.macro import MAX_INDICATORS, SheetIndicators
 from platemart.plans.monthly.panels import monthly_totals
 from platemart.settings import DEFAULT_STUDY, Study
 from platemart.sources.outputs import OutputFolder
-from platemart.sources.tables import read_tables
+from platemart.sources.tables import read_table, read_tables
 from platemart.sources.workspace import materialize
 
-# A few years of months cannot tell the effects of more regressors apart.
-MAX_INDICATORS = 6
-
-
-class SheetIndicators:
-    """Each macro sheet's indicators: its first ``limit`` columns that hold a number in a dated row.
-
-    Columns are handled by their place, so their names can neither clash with anything nor change a figure.
-    """
-
-    def __init__(self, macro: DataFrame, limit: int) -> None:
-        columns = indicator_names(macro)
-        if not columns:
-            raise NotEnoughData("the macro sheets have no column beside their dates")
-        self._macro, self._names = macro, F.lit([name.upper() for name in columns])
-        self._slots = [f"slot_{place}" for place in range(len(columns))]
-        slot_of = dict(zip(columns, self._slots))
-        monthly = materialize(monthly_indicators(macro.toDF(*(slot_of.get(name, name) for name in macro.columns))))
-
-        numeric = F.array_compact(F.array(*(F.when(F.count(slot) > 0, at) for at, slot in enumerate(self._slots))))
-        places = monthly.groupBy("sheet_name").agg(numeric.alias("numeric"))
-        self._places = places.withColumn("used", F.slice("numeric", 1, limit))
-        used = (F.when(F.array_contains("used", at), F.col(slot)).alias(slot) for at, slot in enumerate(self._slots))
-        usable = monthly.join(self._places.where("size(used) > 0"), "sheet_name")
-        self.monthly = materialize(usable.select("sheet_name", "month_start", *used))
-
-    def choices(self) -> DataFrame:
-        """Every column of every sheet with ``is_used``, or else the reason for which it is left out."""
-        sheets = self._macro.select("sheet_name").distinct().join(self._places, "sheet_name", "left")
-        reason = (
-            F.when(F.isnull("numeric"), "the sheet has no dated row")
-            .when(~F.array_contains("numeric", F.col("place")), "no number in a dated row")
-            .when(~F.array_contains("used", F.col("place")), "the sheet has enough indicators before it")
-        )
-        return sheets.select("*", F.posexplode(self._names).alias("place", "indicator")).select(
-            "sheet_name", "indicator", reason.isNull().alias("is_used"), reason.alias("left_out_because")
-        )
-
-    def beside(self, totals: DataFrame) -> DataFrame:
-        """The monthly ``totals`` once per sheet and used indicator, with its value carried over the sheet's gaps."""
-        aligned = aligned_indicators(self.monthly, *time_span(totals, "month_start"))
-        values = aligned.join(self._places, "sheet_name").withColumn("place", F.explode("used"))
-        return values.join(totals, "month_start").select(
-            "sheet_name",
-            F.get(self._names, "place").alias("indicator"),
-            "month_start",
-            F.get(F.array(*self._slots), "place").alias("indicator_value"),
-            "total",
-        )
-
 
 def publish_indicator_backtest(
     register: DataFrame,
@@ -79,19 +36,20 @@ def publish_indicator_backtest(
     The models see the indicators of the test year, but none of its sales. A sheet without a month or an indicator
     appears only in ``indicator_choices``.
     """
-    indicators = SheetIndicators(macro, max_indicators)
+    sheets = SheetIndicators.of(macro, max_indicators)
     totals = materialize(monthly_totals(count_by(sales(register), "month_start")))
     past = totals.where(F.col("month_start") < study.forecast_start)
     timeline = full_timeline(past, study)
-    forecast = forecast_total_per_sheet(past, timeline, periods, indicators.monthly, timeline.last)
+    forecast = forecast_total_per_sheet(past, timeline, periods, sheets.without_bare_sheets(), timeline.last)
     backtest = held_out(forecast, study).withColumnRenamed("scenario", "sheet_name")
 
-    values = indicators.beside(totals)
+    values = sheets.unfold(sheets.vectors(*time_span(totals, "month_start"))).join(totals, "month_start")
+    values = values.selectExpr("scenario AS sheet_name", "indicator", "month_start", "indicator_value", "total")
     months = values.join(backtest, ["sheet_name", "month_start"])
     stored = output.write_all(
         indicator_backtest=months.selectExpr(*values.columns, "pred_ensemble AS predicted"),
         indicator_scores=backtest_scores(backtest, ("sheet_name",)),
-        indicator_choices=indicators.choices(),
+        indicator_choices=sheets.choices(),
     )
     return stored["indicator_backtest"]
 
@@ -106,3 +64,33 @@ def custom_indicator_backtest(
     """Find the numeric indicators of each macro sheet, whatever their names, and test the market forecast with them."""
     tables = read_tables(spark, data_dir, "registrations", "calendar_periods", "macro_rows")
     return publish_indicator_backtest(*tables, OutputFolder(spark, output_dir), study, max_indicators)
+
+
+def macro_file_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    macro_dir: str | None = None,
+    separator: str = ",",
+) -> DataFrame:
+    """Import a user's macro sheets from CSV and forecast the half-year along each scenario's own indicators.
+
+    The sheets lie in ``macro_dir``, by default ``macro_sheets`` in the data folder, and are stored as ``macro_rows``
+    with every column's header and position. The result has a row per scenario, indicator and month. A sheet without a
+    month or an indicator appears only in ``indicator_choices``, which says why each column was left out.
+    """
+    output, folder = OutputFolder(spark, output_dir), macro_dir or f"{data_dir}/macro_sheets"
+    imported = import_folder(folder, "macro_rows", output, separator)
+    if imported.records is None:
+        raise InputError(f"there is no macro sheet in {folder}")
+    macro = read_table(spark, output.root.path, "macro_rows")
+    sheets = SheetIndicators.of(macro)
+    output.write_all(import_manifest=imported.manifest, indicator_choices=sheets.choices())
+
+    usable = macro.join(sheets.names().selectExpr("scenario AS sheet_name"), "sheet_name", "left_semi")
+    register, periods = read_tables(spark, data_dir, "registrations", "calendar_periods")
+    market = ScenarioTotals(register, periods, usable, study, follow_indicators=True)
+    require_test_year(market.timeline, study)
+    columns = ("scenario", "place", "month_start", "indicator", "indicator_value", *TOTAL_COLUMNS)
+    return market.publish_totals(output.subfolder("indicator_paths"), sheets.unfold(market.horizon()).select(*columns))

@@ -16,7 +16,7 @@ from platemart.plans.filed.scoring import REPORTED_GAPS
 from platemart.plans.forecasts.daily_models import next_year_totals
 from platemart.plans.intake.uploads import UPLOAD_HEADERS, VOLUME_HEADER, stated_volume
 from platemart.settings import DEFAULT_STUDY, Study
-from platemart.sources.csv_files import read_named_columns
+from platemart.sources.csv_files import csv_entries, read_text_table
 from platemart.sources.location import Location
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_tables
@@ -24,15 +24,16 @@ from platemart.sources.tables import read_tables
 
 def _uploaded_months(upload: Location, separator: str) -> DataFrame:
     """The ``actual`` volume of each month that has lines. Stops if the upload is empty or lacks a required column."""
-    lines = read_named_columns(upload.spark, upload.path, (*UPLOAD_HEADERS, VOLUME_HEADER), separator)
-    faults = ["is empty"] if lines.isEmpty() else []
-    if missing := [name for name in UPLOAD_HEADERS if name not in lines.columns]:
+    table = read_text_table(upload.spark, upload.path, separator)
+    faults = ["is empty"] if table.lines.isEmpty() else []
+    if missing := [name for name in UPLOAD_HEADERS if name not in table.header]:
         faults.append(f"lacks columns: {', '.join(missing)}")
     if faults:
         raise InputError(f"the upload {upload.name} {' and '.join(faults)}")
 
-    weight = stated_volume(VOLUME_HEADER) if VOLUME_HEADER in lines.columns else F.lit(1.0)
-    months = lines.groupBy(month_start(parse_date("DATV")).alias("month_start")).agg(F.sum(weight).alias("actual"))
+    weight = stated_volume(table.column(VOLUME_HEADER)) if table.find(VOLUME_HEADER) else F.lit(1.0)
+    month = month_start(parse_date(table.column("DATV"))).alias("month_start")
+    months = table.lines.groupBy(month).agg(F.sum(weight).alias("actual"))
     return months.where("month_start IS NOT NULL").withColumn("upload", F.lit(upload.name.rpartition(".")[0]))
 
 
@@ -50,10 +51,7 @@ def upload_file_comparison(
     ``uploads`` in the data folder. It needs no ids, so repeated lines count. Undated lines are dropped, and a month
     outside the forecast year takes the forecast of the upload's month before it, else 0.
     """
-    folder = Location(spark, upload_dir or f"{data_dir}/uploads")
-    uploads = [entry for entry in folder.children() if entry.name.lower().endswith(".csv")]
-    if not uploads:
-        raise InputError(f"there is no CSV upload in {folder.path}")
+    uploads = csv_entries(spark, upload_dir or f"{data_dir}/uploads")
     actual = reduce(DataFrame.union, (_uploaded_months(upload, separator) for upload in uploads))
 
     register, periods = read_tables(spark, data_dir, "registrations", "calendar_periods")

@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_start
 from platemart.functions.text import label
 from platemart.operators.checks import missing_columns
-from platemart.operators.deliveries import VOLUME
 from platemart.operators.numbering import number_rows
 from platemart.operators.sales import CODE, sum_by
-from platemart.operators.sheets import SHEET, rows_below_header, sheet_headers
+from platemart.operators.sheets import SHEET, rows_below_header, sheet_digests, sheet_headers
+from platemart.operators.volumes import VOLUME, with_volume
 from platemart.plans.enrichment.market_types import genre_lookup, with_market_type
 from platemart.plans.intake.uploads import UPLOAD_COLUMNS, VOLUME_HEADER, stated_volume, with_upload_status
 from platemart.plans.intake.yearly_files import (
@@ -22,60 +22,119 @@ from platemart.plans.intake.yearly_files import (
     yearly_layouts,
     yearly_rows,
 )
+from platemart.settings import NEW
 from platemart.sources.csv_files import read_sheet_files
+from platemart.sources.growing import BATCH, GrowingTable
 from platemart.sources.outputs import OutputFolder
-from platemart.sources.tables import read_checked, read_register_lines
-from platemart.sources.workspace import stage
+from platemart.sources.tables import read_checked, read_whole_register
+from platemart.sources.workspace import materialize, stage
 
 log = logging.getLogger(__name__)
 
+# What became of an uploaded sheet.
+APPENDED, ALREADY_APPLIED, REFUSED = "appended", "already applied", "refused"
 
-def _with_origin(register: DataFrame) -> DataFrame:
-    """The register with a volume and a sheet on every row: 1 and null, unless it has been extended before."""
-    absent = missing_columns(register, (VOLUME, *SHEET))
-    filled = register.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-    return filled.withColumn(VOLUME, F.coalesce(F.col(VOLUME).cast("double"), F.lit(1.0)))
+_ORIGIN = (*SHEET, "sheet_digest")
 
 
-def _judge_sheets(rows: DataFrame, register: DataFrame) -> DataFrame:
-    """Each uploaded sheet with its header and ``status``. One that the register already names is ``applied``."""
-    applied = register.select(*SHEET).dropna().distinct().withColumn("earlier_status", F.lit("applied"))
-    sheets = with_upload_status(sheet_headers(rows)).join(applied, [*SHEET], "left")
-    return sheets.withColumn("status", F.coalesce("earlier_status", "status")).drop("earlier_status")
+def _sheet_lacks(field: str) -> Column:
+    return F.col("positions")[(*FIELDS, VOLUME).index(field)] < 0
 
 
-def _uploaded_lines(rows: DataFrame, accepted: DataFrame, last_id: int) -> DataFrame:
-    """The dated lines of the ``accepted`` sheets as register rows, numbered on from ``last_id`` in reading order."""
-    volume_at = (F.array_position("header", VOLUME_HEADER) - 1).cast("int")
-    layouts = yearly_layouts(accepted.withColumn("volume_at", volume_at))
-    layouts = layouts.withColumn("positions", F.array_append("positions", F.col("volume_at")))
-    cells = rows_below_header(rows, layouts, (*FIELDS, VOLUME), keep=["positions"])
-    volume = F.when(F.element_at("positions", -1) < 0, 1.0).otherwise(stated_volume(VOLUME))
-    lines = stage(typed_rows(cells.select("row_id", *SHEET, *field_texts(), volume.alias(VOLUME))))
-    numbered = number_rows(lines, "row_id", "reg_id").withColumn("reg_id", F.col("reg_id") + last_id)
-    return as_register(numbered, VOLUME, *SHEET)
+class ExtendedRegister:
+    """The table ``registrations`` of an output folder: a copy of the register, and a partition per append.
 
+    Each added row names its sheet and that sheet's digest, so the register itself says what has been applied and no
+    second table can disagree with it after a stop. An append writes only the new rows. Of the stored ones it reads the
+    sheet names, and the ids of the last batch.
+    """
 
-def append_sheets(register: DataFrame, rows: DataFrame, genre_markets: DataFrame, output: OutputFolder) -> DataFrame:
-    """Write ``registrations`` extended by the accepted sheets in ``rows``, each sheet's fate, and monthly volumes."""
-    register = _with_origin(register)
-    sheets = output.write("upload_sheets", _judge_sheets(rows, register))
-    statuses = dict(sheets.groupBy("status").count().collect())
-    if n_refused := statuses.get("rejected", 0) + statuses.get("empty", 0):
-        log.warning("%d sheets are refused; upload_sheets lists them with their missing columns", n_refused)
-
-    last_id = register.selectExpr("coalesce(max(reg_id), 0)").first()[0]
-    added = _uploaded_lines(rows, sheets.where("status = 'accepted'"), last_id)
-    extended = with_market_type(register.unionByName(added, allowMissingColumns=True), genre_lookup(genre_markets))
-    stored = output.write("registrations", extended.drop("label_source").withColumn("annee", F.year("datv")), ["annee"])
-
-    month = month_start("datv").alias("month_start")
-    output.write_all(
-        market_volumes=sum_by(stored, month, "type_marche"),
-        type_code_volumes=sum_by(stored, month, label(CODE).alias(CODE)),
-    )
-    output.report("append", sheets=statuses, added_rows=stored.where(F.col("reg_id") > last_id).count())
-    return stored
+    def __init__(self, output: OutputFolder, data_dir: str) -> None:
+        self._output = output
+        self._genres = genre_lookup(read_checked(output.spark, data_dir, "genre_markets"))
+        self._table = GrowingTable(output.claim_table("registrations"))
+        self._volumes = GrowingTable(output.claim_table("batch_volumes"))
+        self._schema = (output.read("registrations") if self._table.batches() else self._copy(data_dir)).schema
+
+    def _copy(self, data_dir: str) -> DataFrame:
+        """Lay the register out as batch 0: the one that another job published here, or else that of ``data_dir``."""
+        is_here = self._output.has("registrations") and self._table.folder.find("{*/,}*.parquet")
+        register = with_volume(read_whole_register(self._output.spark, self._output.root.path if is_here else data_dir))
+        register = register.withColumns(dict.fromkeys(missing_columns(register, _ORIGIN), F.lit(None).cast("string")))
+        copy = with_market_type(register, self._genres).drop("label_source", "annee").withColumn(BATCH, F.lit(0))
+        self._output.write("batch_volumes", self._monthly(copy).limit(0), [BATCH])
+        return self._output.write("registrations", copy, [BATCH])
+
+    def rows(self) -> DataFrame:
+        """The whole register as it is stored now."""
+        return self._table.read(self._schema)
+
+    def _judge(self, rows: DataFrame) -> DataFrame:
+        """Each uploaded sheet with its header, digest and ``outcome``, and whether it ``reuses_name``."""
+        uploaded = self.rows().where("sheet_digest IS NOT NULL")
+        earlier = uploaded.select(*_ORIGIN).distinct().groupBy(*SHEET).agg(F.collect_list("sheet_digest").alias("seen"))
+        sheets = with_upload_status(sheet_headers(rows)).join(sheet_digests(rows), [*SHEET])
+        outcome = (
+            F.when(F.col("status") != "accepted", REFUSED)
+            .when(F.array_contains("seen", F.col("sheet_digest")), ALREADY_APPLIED)
+            .otherwise(APPENDED)
+        )
+        judged = {"outcome": outcome, "reuses_name": (outcome == APPENDED) & F.isnotnull("seen")}
+        return materialize(sheets.join(earlier, [*SHEET], "left").withColumns(judged).drop("seen"))
+
+    def _lines(self, rows: DataFrame, sheets: DataFrame, last_id: int) -> DataFrame:
+        """The dated lines of ``sheets`` as register rows, numbered on from ``last_id`` in reading order."""
+        volume_at = (F.array_position("header", VOLUME_HEADER) - 1).cast("int")
+        layouts = yearly_layouts(sheets.withColumn("volume_at", volume_at))
+        layouts = layouts.withColumn("positions", F.array_append("positions", F.col("volume_at")))
+        cells = rows_below_header(rows, layouts, (*FIELDS, VOLUME), keep=["positions", "sheet_digest"]).withColumns(
+            {
+                VOLUME: F.when(_sheet_lacks(VOLUME), 1.0).otherwise(stated_volume(VOLUME)),
+                "im_ri": F.when(_sheet_lacks("im_ri"), str(NEW)).otherwise(F.col("im_ri")),
+                "lacks_market": _sheet_lacks("march"),
+            }
+        )
+        lines = stage(typed_rows(cells.select("row_id", *_ORIGIN, *field_texts(), VOLUME, "lacks_market")))
+        numbered = number_rows(lines, "row_id", "reg_id").withColumn("reg_id", F.col("reg_id") + last_id)
+        typed = with_market_type(as_register(numbered, VOLUME, *_ORIGIN, "lacks_market"), self._genres)
+        return typed.withColumn("march", F.expr("IF(lacks_market, type_marche, march)"))
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add the accepted sheets in ``rows`` that are not there yet, and return every sheet with its ``outcome``.
+
+        A sheet is there if one of its name had the same lines. Lines count as new vehicles unless their sheet has
+        ``IM_RI``, and are labelled with the market of their kind unless it has ``MARCH``.
+        """
+        sheets, last_batch = self._judge(rows), max(self._table.batches(), default=0)
+        new = sheets.where(F.col("outcome") == APPENDED)
+        n_new, n_renewed, n_refused = sheets.selectExpr(
+            f"count_if(outcome = '{APPENDED}')", "count_if(reuses_name)", f"count_if(outcome = '{REFUSED}')"
+        ).first()
+        if n_refused:
+            log.warning("%d sheets are refused; upload_sheets lists them with their missing columns", n_refused)
+        if n_renewed:
+            log.warning("%d sheets differ from earlier ones of their name and are appended beside them", n_renewed)
+        if n_new:
+            latest = self.rows().where(F.col(BATCH) == last_batch)
+            lines = self._lines(rows, new, latest.selectExpr("coalesce(max(reg_id), 0)").first()[0])
+            complete = latest.limit(0).unionByName(lines, allowMissingColumns=True)
+            self._table.add(last_batch + 1, complete.drop("lacks_market", "label_source"))
+        return sheets
+
+    @staticmethod
+    def _monthly(rows: DataFrame) -> DataFrame:
+        return sum_by(rows, BATCH, month_start("datv").alias("month_start"), "type_marche", label(CODE).alias(CODE))
+
+    def publish_volumes(self) -> None:
+        """Write the monthly volumes per market and per type code. Only batches not yet summed are read."""
+        monthly = self._monthly(self.rows())
+        for number in set(self._table.batches()) - set(self._volumes.batches()):
+            self._volumes.add(number, monthly.where(F.col(BATCH) == number))
+        summed = self._volumes.read(monthly.schema)
+        self._output.write_all(
+            market_volumes=sum_by(summed, "month_start", "type_marche"),
+            type_code_volumes=sum_by(summed, "month_start", CODE),
+        )
 
 
 def upload_file_append(
@@ -88,15 +147,18 @@ def upload_file_append(
     """Extend the register with uploaded sheets that carry no ids and may state a volume per line.
 
     The uploads are the CSV files in ``upload_dir``, or else the yearly files of the data folder. Equal lines may be
-    different vehicles and all count. The register in ``output_dir`` starts as a copy of that in the data folder. Each
-    added row names its sheet, so a sheet is applied once however often the job is run or stopped.
+    different vehicles and all count. The register in ``output_dir`` starts as a copy of that in the data folder, and
+    a sheet is applied once however often the job is run or stopped.
     """
     output = OutputFolder(spark, output_dir)
-    output.claim_table("registrations")
-    register = read_register_lines(spark, output.root.path if output.has("registrations") else data_dir)
+    register = ExtendedRegister(output, data_dir)
     if upload_dir:
-        rows = stage(read_sheet_files(spark, upload_dir, separator))
+        rows = read_sheet_files(spark, upload_dir, separator)
     else:
         rows = read_checked(spark, data_dir, "workbook_rows")
-    stored = append_sheets(register, yearly_rows(rows), read_checked(spark, data_dir, "genre_markets"), output)
+    n_before = register.rows().count()
+    sheets = output.write("upload_sheets", register.append(yearly_rows(rows)))
+    register.publish_volumes()
+    stored, outcomes = register.rows(), dict(sheets.groupBy("outcome").count().collect())
+    output.report("append", sheets=outcomes, added_rows=stored.count() - n_before)
     return stored.select("reg_id", *UPLOAD_COLUMNS, "type_marche", VOLUME, *SHEET)

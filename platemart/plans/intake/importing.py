@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,14 +11,24 @@ from pyspark.sql import functions as F
 
 from platemart.errors import InputError
 from platemart.functions.parsing import parse_code, parse_date, parse_number
-from platemart.functions.text import identifier
-from platemart.operators.deliveries import VOLUME, dated, undated
+from platemart.operators.deliveries import dated, undated
 from platemart.operators.numbering import number_rows
-from platemart.operators.sheets import SHEET, loose_fields, loose_names, rows_below_header, sheet_headers, sheet_layouts
+from platemart.operators.sheets import (
+    SHEET,
+    header_rows,
+    loose_fields,
+    loose_names,
+    rows_below_header,
+    sheet_headers,
+    sheet_layouts,
+)
+from platemart.operators.volumes import VOLUME
+from platemart.plans.intake.macro import SHEET_COLUMNS
 from platemart.plans.intake.uploads import UPLOAD_COLUMNS
 from platemart.session import concurrently
 from platemart.settings import NEW
-from platemart.sources.csv_files import read_sheet_files
+from platemart.sources.csv_files import sheet_rows
+from platemart.sources.csv_folder import CsvFolder
 from platemart.sources.location import Location
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import SCHEMAS
@@ -26,11 +37,22 @@ from platemart.sources.workspace import materialize, stage
 log = logging.getLogger(__name__)
 
 
-class Imported(NamedTuple):
-    """A table as the jobs read it, and the ``records`` it came from: their sheet, ``cells`` and ``row_no``."""
+class Converted(NamedTuple):
+    """A table as the jobs read it, and the ``records`` it came from: their sheet, ``cells`` and ``row_no``.
+
+    ``refused`` lists the sheets that were left out, if any can be, each with its ``refusal``.
+    """
 
     table: DataFrame
     records: DataFrame
+    refused: DataFrame | None = None
+
+
+class Imported(NamedTuple):
+    """What became of each file in a table's folder, and the ``records`` that were stored; None if there were none."""
+
+    manifest: DataFrame
+    records: DataFrame | None
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -42,101 +64,135 @@ def _typed(cell: str, kind: str) -> Column:
     return readers.get(kind, lambda text: F.col(text).try_cast(kind))(cell).alias(cell)
 
 
-def _headers(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """A sheet's header is its first row that names two of ``fields``, or a date beside anything else."""
+def _is_header(fields: Sequence[str]) -> Column:
+    """True for a row that names two of ``fields``, or a date beside anything else."""
     named = F.array_intersect(loose_names("cells"), F.lit(loose_fields(fields)))
-    beside_date = F.arrays_overlap(named, F.lit(["DATETXT", "ANNEE"])) & (F.size("cells") >= 2)
-    headers = materialize(sheet_headers(rows.where((F.size(named) >= 2) | beside_date)))
-    for file_name, sheet_name in sorted(rows.select(*SHEET).distinct().join(headers, [*SHEET], "left_anti").collect()):
-        log.warning("sheet %s of %s is skipped: it has no header", sheet_name, file_name)
-    return headers
+    return (F.size(named) >= 2) | (F.arrays_overlap(named, F.lit(["DATETXT", "ANNEE"])) & (F.size("cells") >= 2))
+
 
+def _headers(rows: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each sheet's first row that looks like a header, and the sheets that are refused for having none."""
+    headers = materialize(sheet_headers(rows.where(_is_header(fields))))
+    headless = rows.select(*SHEET).distinct().join(headers, [*SHEET], "left_anti")
+    return headers, headless.withColumn("refusal", F.lit("it has no header"))
 
-def _cells(rows: DataFrame, headers: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """The numbered rows below ``headers``. ``columns`` maps each column to the loose name of its header."""
-    layouts = sheet_layouts(headers, loose_names("header"), list(columns.values()))
-    return _numbered(rows_below_header(rows, layouts, list(columns), keep=["cells"]))
 
+def _entries(rows: DataFrame, headers: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
+    """The numbered rows below ``headers``, with their ``cells`` and those under the names of ``fields``."""
+    layouts = sheet_layouts(headers, loose_names("header"), loose_fields(fields))
+    return _numbered(rows_below_header(rows, layouts, fields, keep=["cells", *keep]))
 
-def _further_columns(headers: DataFrame, known: list[str]) -> dict[str, str]:
-    """A column name for every header that is not among the ``known`` columns, with the header's loose name."""
-    cells = headers.select(F.inline(F.arrays_zip(loose_names("header").alias("loose"), "header")))
-    unknown = cells.where(~F.col("loose").isin(loose_fields(known)))
-    names = unknown.groupBy("loose").agg(F.lower(F.min(identifier("header"))))
-    return {name: loose for loose, name in sorted(names.collect()) if name.isidentifier() and name not in known}
 
+def _fields(name: str) -> list[str]:
+    return [column for column in list(SCHEMAS[name])[1:] if column != "sheet_name"]
 
-def workbooks_from_sheets(rows: DataFrame) -> Imported:
+
+def _as_declared(entries: DataFrame, name: str, *more: Column) -> DataFrame:
+    (id_column, _), *columns = SCHEMAS[name].items()
+    return entries.select(F.col("row_no").alias(id_column), *(_typed(*column) for column in columns), *more)
+
+
+def workbooks_from_sheets(rows: DataFrame, name: str) -> Converted:
     """The yearly files as they are, headers included."""
     records = _numbered(rows)
-    return Imported(records.selectExpr("row_no AS row_id", *SHEET, "cells"), records)
+    return Converted(records.withColumn("row_id", F.col("row_no")).select(*SCHEMAS[name]), records)
 
 
-def table_from_sheets(rows: DataFrame, name: str) -> Imported:
+def table_from_sheets(rows: DataFrame, name: str) -> Converted:
     """The hand-kept table ``name`` from sheets with any title rows and column order. Its ids give the reading order.
 
-    Columns that a sheet lacks are null, and a sheet without a header is skipped. Macro sheets keep their further
-    columns as indicators.
+    Columns that a sheet lacks are null, and a sheet without a header is refused.
     """
-    (id_column, _), *columns = SCHEMAS[name].items()
-    fields = [column for column, _ in columns if column != "sheet_name"]
-    headers = _headers(rows, fields)
-    taken = [*SCHEMAS[name], *rows.columns, "header_id", "row_no"]
-    further = _further_columns(headers, taken) if name == "macro_rows" else {}
-    entries = _cells(rows, headers, dict(zip(fields, loose_fields(fields))) | further)
-    table = entries.select(F.col("row_no").alias(id_column), *(_typed(*column) for column in columns), *further)
-    return Imported(table, entries)
+    headers, refused = _headers(rows, _fields(name))
+    entries = _entries(rows, headers, _fields(name))
+    return Converted(_as_declared(entries, name), entries, refused)
 
 
-def vehicles_from_sheets(rows: DataFrame, name: str) -> Imported:
+def macro_from_sheets(rows: DataFrame, name: str) -> Converted:
+    """The macro table, in which each row also keeps all its cells with their header and position.
+
+    The leftmost header with ``DATE`` in it is the date. If no row names a known column, the header is the first one
+    with a word that starts with ``DATE``, or else the first one with two cells, so no sheet is refused.
+    """
+    fields, is_narrow = _fields(name), F.size("cells") < 2
+    names_date = F.concat_ws(" ", "cells").rlike(r"(?i)(?<!\p{L})DATE")
+    likeliest = F.min(F.struct(~_is_header(fields), is_narrow, ~names_date, "row_id"))["row_id"]
+    headers = header_rows(rows, rows.groupBy(*SHEET).agg(likeliest.alias("row_id"), F.count("*").alias("n_rows")))
+    with_date = F.transform("header", lambda cell: F.when(F.upper(cell).contains("DATE"), "date_txt").otherwise(cell))
+    entries = _entries(rows, headers.withColumns({"written": F.col("header"), "header": with_date}), fields, "written")
+    columns = """transform(arrays_zip(written, cells), (cell, place) ->
+                   named_struct('position', place + 1, 'header', coalesce(cell.written, ''), 'value', cell.cells))"""
+    return Converted(_as_declared(entries, name, F.expr(columns).alias(SHEET_COLUMNS)), entries)
+
+
+def vehicles_from_sheets(rows: DataFrame, name: str) -> Converted:
     """The register or the delivery feed from sheets that have at least the columns required of an upload.
 
-    A row without ``im_ri`` is a new vehicle, and one with ``ventes`` stands for that many. A row without ``reg_id``
-    gets a negative one from its file, line and content, so importing a file again adds nothing to a register. Rows
-    without a delivery of their own are delivered now, in reading order. Other sheets are reported and skipped.
+    A row without ``im_ri`` is a new vehicle. It weighs its ``ventes``, 0 if that is no number, or 1 in a sheet without
+    the column. A row without ``reg_id`` gets a negative one from its file, line and content, so importing a file again
+    adds nothing to a register. Rows without a delivery of their own are delivered now, in reading order.
     """
-    columns = SCHEMAS[name] | {VOLUME: "int"}
-    lacking = F.array_except(F.lit(loose_fields(UPLOAD_COLUMNS)), loose_names("header"))
-    headers = _headers(rows, list(columns)).withColumn("lacking", lacking)
-    for file_name, absent in headers.where("size(lacking) > 0").select("file_name", "lacking").collect():
-        names = [column for column, loose in zip(UPLOAD_COLUMNS, loose_fields(UPLOAD_COLUMNS)) if loose in absent]
-        log.warning("%s is skipped: it lacks columns: %s", file_name, ", ".join(names))
-    accepted = headers.where("size(lacking) = 0")
+    columns = SCHEMAS[name] | {VOLUME: "double"}
+    headers, headless = _headers(rows, list(columns))
+    lacking = (
+        F.when(~F.coalesce(F.array_contains(loose_names("header"), loose), F.lit(False)), column)
+        for column, loose in zip(UPLOAD_COLUMNS, loose_fields(UPLOAD_COLUMNS))
+    )
+    headers = headers.withColumn("lacking", F.concat_ws(", ", *lacking))
+    incomplete = headers.where("lacking != ''").selectExpr(*SHEET, "'it lacks columns: ' || lacking AS refusal")
+    accepted = headers.where("lacking = ''")
     if accepted.isEmpty():
         raise InputError(f"no file for {name} has the columns {', '.join(UPLOAD_COLUMNS)}")
 
-    records = _cells(rows, accepted, dict(zip(columns, loose_fields(list(columns)))))
+    records = _entries(rows, accepted, list(columns), "positions")
     own_id = f"xxhash64(file_name, sheet_name, row_id - header_id, {', '.join(UPLOAD_COLUMNS)}) | (1L << 63) AS own_id"
-    numbered = records.selectExpr("*", own_id)
     defaults = {
         "delivery_id": time.time_ns() + F.col("row_no"),
         "received_at": F.current_timestamp(),
         "reg_id": F.col("own_id"),
         "im_ri": F.lit(NEW),
+        VOLUME: F.expr("IF(element_at(positions, -1) < 0, 1D, 0D)"),
     }
-    typed = numbered.withColumns({column: _typed(column, kind) for column, kind in columns.items()})
+    typed = records.selectExpr("*", own_id).withColumns({field: _typed(field, kind) for field, kind in columns.items()})
     filled = {column: F.coalesce(column, default) for column, default in defaults.items() if column in columns}
     vehicles = typed.withColumns(filled).select(*columns)
     if name == "registrations" and (n_undated := undated(vehicles).count()):
         log.warning("%d rows without a valid date are left out of the register", n_undated)
         vehicles = dated(vehicles)
-    return Imported(vehicles, records)
+    return Converted(vehicles, records, headless.union(incomplete))
+
+
+_CONVERTERS = {
+    "workbook_rows": workbooks_from_sheets,
+    "macro_rows": macro_from_sheets,
+    "registrations": vehicles_from_sheets,
+    "registration_feed": vehicles_from_sheets,
+}
+
+
+def _manifest(files: CsvFolder, name: str, refused: DataFrame | None = None) -> DataFrame:
+    """Each file of the table ``name`` with the reason, if any, for which it or its sheet was skipped."""
+    manifest = files.manifest.withColumn("table_name", F.lit(name))
+    if refused:
+        manifest = materialize(manifest.join(refused, [*SHEET], "left"))
+        for path, refusal in manifest.dropna(subset="refusal").select("path", "refusal").sort("path").toLocalIterator():
+            log.warning("in %s, %s is skipped: %s", name, path, refusal)
+        manifest = manifest.withColumn("skipped_because", F.coalesce("skipped_because", "refusal"))
+    return manifest.select("table_name", "path", *SHEET, "file_size", "line_ending", "skipped_because")
 
 
-def _import_table(folder: Location, output: OutputFolder, separator: str) -> DataFrame | None:
-    """Publish the table after which ``folder`` is named and return its records; None if the folder has none."""
-    name = folder.name
-    rows = stage(read_sheet_files(output.spark, folder.path, separator)).where("size(cells) > 0")
+def import_folder(folder: str, name: str, output: OutputFolder, separator: str = ",") -> Imported:
+    """Publish the input table ``name`` from the CSV files under ``folder``. Without any, the table stays as it is."""
+    files = CsvFolder(output.spark, folder, separator)
+    rows = sheet_rows(files).where("size(cells) > 0")
     if rows.isEmpty():
-        log.warning("%s has no data file, so the table %s is left as it is", folder.path, name)
-        return None
-    if name == "workbook_rows":
-        table, records = workbooks_from_sheets(rows)
-    else:
-        table, records = (vehicles_from_sheets if "reg_id" in SCHEMAS[name] else table_from_sheets)(rows, name)
+        log.warning("%s has no data file, so the table %s is left as it is", folder, name)
+        return Imported(_manifest(files, name), None)
+    table, records, refused = _CONVERTERS.get(name, table_from_sheets)(rows, name)
     log.info("imported %d rows into %s", output.write(name, table).count(), name)
     source = (column if column in SCHEMAS[name] else F.lit(None).cast("string").alias(column) for column in SHEET)
-    return records.select(F.lit(name).alias("table_name"), "row_no", *source, "cells")
+    shown = records.select(F.lit(name).alias("table_name"), "row_no", *source, "cells")
+    return Imported(_manifest(files, name, refused), shown)
 
 
 def import_sheets(
@@ -146,12 +202,14 @@ def import_sheets(
 
     Returns every imported record that has a filled cell, with its ``table_name``, its sheet where the table keeps
     that, and its ``cells`` as written. ``row_no`` numbers a table's records from 1 in reading order and is the stored
-    table's id, except for vehicles. ``workbook_rows`` takes the yearly files as they are.
+    table's id, except for vehicles. ``workbook_rows`` takes the yearly files as they are. ``import_manifest`` lists
+    every file, and for each skipped one the reason.
     """
     folders = [folder for folder in Location(spark, source_dir).children() if folder.name in SCHEMAS]
     output = OutputFolder(spark, output_dir)
-    tables = concurrently(spark, *(partial(_import_table, folder, output, separator) for folder in folders))
-    imported = [records for records in tables if records is not None]
+    tables = concurrently(spark, *(partial(import_folder, one.path, one.name, output, separator) for one in folders))
+    imported = [table.records for table in tables if table.records is not None]
     if not imported:
         raise InputError(f"{source_dir} has no data file in a subfolder named {', '.join(SCHEMAS)}")
+    output.write("import_manifest", reduce(DataFrame.union, (table.manifest for table in tables)))
     return reduce(DataFrame.union, imported)

@@ -1,21 +1,39 @@
 """Type-code entries proposed in the segmentation workbooks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.text import match_key
-from platemart.operators.sheets import titled_table
+from platemart.operators.sheets import SHEET, titled_table
 from platemart.plans.intake.yearly_files import is_lookup_file
 from platemart.sources.tables import read_table
 
 ENTRY_FIELDS = ("cd_typ_cons", "marque", "modele", "segment", "sous_segment", "modele_pop")
 
 
+def _first_cell() -> Column:
+    return F.get("cells", 0)
+
+
+def _is_header() -> Column:
+    return match_key(_first_cell()) == "CD_TYP_CONS"
+
+
+def proposed_entries(workbook_rows: DataFrame) -> DataFrame:
+    """The entries under the header of each segmentation sheet, with their ``row_id`` and sheet."""
+    return titled_table(workbook_rows.where(is_lookup_file()), _is_header(), _first_cell() != "", ENTRY_FIELDS)
+
+
+def headless_sheets(workbook_rows: DataFrame) -> DataFrame:
+    """The segmentation sheets that give no entries for want of a header, with their ``n_rows``."""
+    sheets = workbook_rows.where(is_lookup_file()).groupBy(*SHEET)
+    counted = sheets.agg(F.count("*").alias("n_rows"), F.count_if(_is_header()).alias("n_headers"))
+    return counted.where("n_headers = 0").drop("n_headers")
+
+
 def titled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the proposed type-code entries, whatever title rows and column order each sheet has.
 
     A sheet's header starts with ``CD_TYP_CONS``. Rows with an empty first cell are skipped.
     """
-    rows = read_table(spark, data_dir, "workbook_rows").where(is_lookup_file())
-    first_cell = F.get("cells", 0)
-    return titled_table(rows, match_key(first_cell) == "CD_TYP_CONS", first_cell != "", ENTRY_FIELDS)
+    return proposed_entries(read_table(spark, data_dir, "workbook_rows"))

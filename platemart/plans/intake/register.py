@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from platemart.errors import InputError
 from platemart.functions.text import row_digest
 from platemart.operators.checks import MIN_COVERAGE, coverage
-from platemart.operators.deliveries import one_row_per_vehicle
 from platemart.operators.lookups import Lookup, attach_by_id
 from platemart.operators.sales import sales
+from platemart.operators.volumes import row_volume, vehicle_count
 from platemart.sources.csv_files import read_csv, write_csv
 from platemart.sources.location import Location
 from platemart.sources.outputs import OutputFolder
-from platemart.sources.tables import REGISTRATION, read_checked, read_register_lines, read_table
+from platemart.sources.tables import REGISTRATION, read_checked, read_whole_register, read_table
 from platemart.sources.workspace import materialize, stage
 
 
@@ -65,14 +65,15 @@ def register_deduplication(spark: SparkSession, data_dir: str, output_dir: str |
     output = OutputFolder(spark, output_dir)
     if output.root.qualified == Location(spark, data_dir).qualified:
         raise InputError("the register is not de-duplicated in place; choose another output folder")
-    register = read_register_lines(spark, data_dir).drop("n_entries")
+    register = read_whole_register(spark, data_dir).drop("n_entries")
     marked = attach_by_id(register, _copies(register), "reg_id")
     counted = marked.where("coalesce(reg_id = counted_reg_id, true)").drop("counted_reg_id").fillna(1, ["n_entries"])
     removed = marked.where("reg_id != counted_reg_id").drop("n_entries")
     counted, removed = output.write_all(registrations=counted, removed_registrations=removed).values()
 
-    months = sales(one_row_per_vehicle(counted)).groupBy("month_start", "marche")
-    restated = months.agg(F.sum("n_entries").alias("ventes_before"), F.count("*").alias("ventes_after"))
+    months = sales(counted).groupBy("month_start", "marche")
+    entered = F.expr(f"sum(n_entries * {row_volume(counted)}) AS ventes_before")
+    restated = months.agg(entered, vehicle_count(counted).alias("ventes_after"))
     output.write("restated_sales", restated)
     output.report("deduplication", kept_rows=counted.count(), removed_rows=removed.count())
     return counted.select(*REGISTRATION, "n_entries")

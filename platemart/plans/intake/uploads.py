@@ -9,9 +9,10 @@ from platemart.errors import InputError
 from platemart.functions.markets import market_of
 from platemart.functions.parsing import parse_number
 from platemart.operators.checks import require_columns
-from platemart.operators.deliveries import VERSION, dated, latest_versions, one_row_per_vehicle, undated
+from platemart.operators.deliveries import VERSION, dated, latest_versions, undated
 from platemart.operators.lookups import in_id_range, without_ids
-from platemart.operators.sheets import SHEET, sheet_headers
+from platemart.operators.sheets import sheet_headers
+from platemart.operators.volumes import stack_vehicles
 from platemart.plans.intake.yearly_files import yearly_rows
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
@@ -98,7 +99,7 @@ def feed_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accumulate(name: str, rows: DataFrame, reduce: Callable, output: OutputFolder) -> DataFrame:
     """Add ``rows`` to those of earlier uploads in the table ``name``; ``reduce`` makes a repeat change nothing."""
-    together = rows.unionByName(output.read(name), allowMissingColumns=True) if output.has(name) else rows
+    together = stack_vehicles(rows, output.read(name)) if output.has(name) else rows
     return output.write(name, reduce(together))
 
 
@@ -116,10 +117,10 @@ def merge_upload(register: DataFrame, feed: DataFrame, output: OutputFolder) ->
     candidates = register.where(in_id_range(delivered, "reg_id")).select("reg_id")
     corrected = materialize(delivered.select("reg_id").join(candidates, "reg_id", "left_semi"))
     changed = delivered.join(corrected.withColumn("change_kind", F.lit("updated")), "reg_id", "left")
-    changed = one_row_per_vehicle(changed.fillna({"change_kind": "inserted"}))
+    changed = changed.fillna({"change_kind": "inserted"})
     kept = without_ids(register, corrected).withColumn("change_kind", F.lit("kept"))
-    merged = kept.unionByName(changed, allowMissingColumns=True).withColumn("annee", F.year("datv"))
-    stored = output.refresh("registrations", merged, "annee", ["reg_id", "delivery_id"])
+    merged = stack_vehicles(kept, changed).withColumn("annee", F.year("datv"))
+    stored = output.refresh("registrations", merged, "annee")
 
     changes = dict(changed.groupBy("change_kind").count().collect())
     output.report("merge", inserted=changes.get("inserted", 0), updated=changes.get("updated", 0), undated=set_aside)

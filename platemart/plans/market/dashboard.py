@@ -15,7 +15,7 @@ from platemart.functions.text import label
 from platemart.operators.lookups import Lookup
 from platemart.operators.picking import heaviest
 from platemart.operators.ranking import ranked_shares
-from platemart.operators.sales import CODE, sales, sum_by, sum_where, tally
+from platemart.operators.sales import CODE, sales, sum_by, sum_where, tally, tally_each
 from platemart.plans.enrichment.brands import continents, with_continent
 from platemart.plans.enrichment.segments import with_segment_labels
 from platemart.settings import DEFAULT_STUDY, EVERYTHING, MARKETS, Study
@@ -103,7 +103,7 @@ def selection_breakdown(
     sold = Lookup(continents(origins), "marque").attach(sales(register), label("marque"))
     # Segments are counted by type code and named afterwards, so the large lookup never meets single rows.
     selected = select_sales(sold, years, market, continent).withColumnRenamed(CODE, "segment")
-    counts = tally(selected.unpivot([], BREAKDOWNS, "dimension", "label"), "dimension", labels=["label"])
+    counts = tally_each(selected, BREAKDOWNS)
     is_code = F.col("dimension") == "segment"
     segmented = with_segment_labels(counts.withColumn(CODE, F.when(is_code, F.col("label"))), type_codes)
     name = F.when(is_code, label("segment")).otherwise(F.col("label")).alias("label")

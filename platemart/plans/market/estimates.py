@@ -1,12 +1,18 @@
-"""Estimates from mergeable sketches: one scan, and only the fixed-size sketches are shuffled."""
+"""Estimates from mergeable sketches: one scan, and only the fixed-size sketches are shuffled.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's quantile and top-k sketches take no weights, so a register with volumes is summed by value instead.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platemart.functions.numeric import outlier_fences
+from platemart.functions.numeric import NEGLIGIBLE, outlier_fences
 from platemart.functions.text import label
-from platemart.operators.sales import having_label, new_vehicles, sales
+from platemart.operators.lookups import join_on_calendar
+from platemart.operators.sales import count_by, having_label, new_vehicles, sales, sum_by
+from platemart.operators.volumes import VOLUME, vehicle_count, volume_column
 from platemart.sources.tables import read_table
+from platemart.sources.workspace import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -14,50 +20,78 @@ HLL_BITS = 14
 MEASURES = ("puissance", "ptac", "pvid", "cyl")
 # Quantiles are off by at most one thousandth of the ranks.
 QUANTILE_ACCURACY = 1000
+QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different brands, type codes and companies are active per city and year."""
     counted = {"n_brands": "marque", "n_type_codes": "cd_typ_cons", "n_companies": "societe"}
     vehicles = having_label(new_vehicles(read_table(spark, data_dir, "registrations")), "ville")
-    labelled = vehicles.select("annee", *(label(name).alias(name) for name in ("ville", *counted.values())))
+    labelled = vehicles.withColumns({name: label(name) for name in ("ville", *counted.values())})
     sketches = labelled.groupBy("ville", "annee").agg(
-        F.count("*").alias("ventes"), *(
-            F.hll_sketch_agg(column, HLL_BITS).alias(name) for name, column in counted.items()
-        )
+        vehicle_count(vehicles).alias("ventes"),
+        *(F.hll_sketch_agg(column, HLL_BITS).alias(name) for name, column in counted.items()),
     )
     # A merged sketch is estimated from its registers alone, so the order of the rows leaves no trace.
     return sketches.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
 
 
-def approx_measure_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each brand's quartiles and outlier fences of power, weights and engine size. Zeros mean unknown."""
-    register = having_label(read_table(spark, data_dir, "registrations"), "marque")
+def _sketched_quartiles(register: DataFrame) -> DataFrame:
+    levels = ", ".join(map(str, QUARTILES.values()))
     summaries = (
         f"""struct(count_if({name} != 0) AS n_values,
-                   percentile_approx(nullif({name}, 0), array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY}) AS q) AS {name}"""
+                   percentile_approx(nullif({name}, 0), array({levels}), {QUANTILE_ACCURACY}) AS q) AS {name}"""
         for name in MEASURES
     )
+    quartiles = (f"summary.q[{index}] AS {name}" for index, name in enumerate(QUARTILES))
     return (
-        register.groupBy(label("marque").alias("marque"))
+        register.groupBy("marque")
         .agg(*map(F.expr, summaries))
         .unpivot("marque", MEASURES, "measure_name", "summary")
         .where("summary.n_values > 0")
-        .selectExpr("marque", "measure_name", "summary.n_values", *(f"summary.q[{i}] AS q{i + 1}" for i in range(3)))
-        .withColumns(outlier_fences("q1", "q3"))
+        .selectExpr("marque", "measure_name", "summary.n_values", *quartiles)
     )
 
 
-def approx_top_type_codes(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """Find each year's type codes with at least ``min_share`` of its sales, without counting every code.
+def _weighted_quartiles(register: DataFrame) -> DataFrame:
+    """Quartiles by volume. Values that agree in five digits share a bin, which bounds a brand's histogram."""
+    keys = ("marque", "measure_name")
+    values = register.unpivot(["marque", VOLUME], MEASURES, "measure_name", "value").where("value != 0")
+    bins = sum_by(values, *keys, "value").groupBy(*keys, F.format_string("%.4e", "value"))
+    bins = bins.agg(F.min("value").alias("value"), F.sum(VOLUME).alias("n")).where(F.col("n") >= NEGLIGIBLE)
+    series = Window.partitionBy(*keys)
+    reached = F.sum("n").over(series.orderBy("value")) / F.sum("n").over(series)
+    quartiles = (F.expr(f"min(value) FILTER (WHERE reached >= {level}) AS {name}") for name, level in QUARTILES.items())
+    return bins.withColumn("reached", reached).groupBy(*keys).agg(F.sum("n").alias("n_values"), *quartiles)
 
-    Counts are off by less than a tenth of ``min_share``, and the cut lies that far below it so that none is missed.
-    """
+
+def approx_measure_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each brand's quartiles and outlier fences of power, weights and engine size. Zeros mean unknown."""
+    register = having_label(read_table(spark, data_dir, "registrations"), "marque")
+    quartiles = _weighted_quartiles if volume_column(register) else _sketched_quartiles
+    return quartiles(register.withColumn("marque", label("marque"))).withColumns(outlier_fences("q1", "q3"))
+
+
+def _sketched_codes(sold: DataFrame, min_share: float) -> DataFrame:
     top, tracked = int(2 / min_share), int(50 / min_share)
-    codes = sales(read_table(spark, data_dir, "registrations")).select("annee", label("cd_typ_cons").alias("code"))
     return (
-        codes.groupBy("annee")
+        sold.select("annee", label("cd_typ_cons").alias("code"))
+        .groupBy("annee")
         .agg(F.expr(f"approx_top_k(code, {top}, {tracked}) AS leaders"), F.count("*").alias("year_total"))
         .select("annee", F.inline("leaders").alias("cd_typ_cons", "ventes"), "year_total")
-        .where(F.isnotnull("cd_typ_cons") & (F.col("ventes") >= 0.9 * min_share * F.col("year_total")))
     )
+
+
+def _weighted_codes(sold: DataFrame) -> DataFrame:
+    codes = materialize(count_by(sold, "annee", labels=["cd_typ_cons"]))
+    return join_on_calendar(codes, sum_by(codes, "annee").withColumnRenamed("ventes", "year_total"), "annee")
+
+
+def approx_top_type_codes(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+    """Find each year's type codes with at least ``min_share`` of its sales, without counting every code.
+
+    Counts are off by less than a tenth of ``min_share``, and the cut lies that far below it so that none is missed.
+    """
+    sold = sales(read_table(spark, data_dir, "registrations"))
+    codes = _weighted_codes(sold) if volume_column(sold) else _sketched_codes(sold, min_share)
+    return codes.where(F.isnotnull("cd_typ_cons") & (F.col("ventes") >= 0.9 * min_share * F.col("year_total")))

@@ -11,6 +11,7 @@ from platemart.functions.text import category, label
 from platemart.operators.picking import heaviest
 from platemart.operators.ranking import ranked_shares, with_share
 from platemart.operators.sales import count_by, new_vehicles, sum_by, sum_where, with_dimensions
+from platemart.operators.volumes import vehicle_count
 from platemart.plans.enrichment.brands import with_continent
 from platemart.plans.enrichment.market_types import OTHER_MARKET
 from platemart.plans.enrichment.segments import LEVELS, with_segment_labels
@@ -37,9 +38,8 @@ REQUIRED_COLUMNS = ("datv", "im_ri", "march", "marque", "cd_typ_cons")
 def _market_cube(register: DataFrame, *extra: str) -> DataFrame:
     """One pass over the register from which nearly every table of the study is rolled up."""
     cells = with_dimensions(register).groupBy("month_start", "annee", "im_ri", "marche", "marque", *extra)
-    return materialize(
-        cells.agg(F.count("*").alias("ventes"), F.min("datv").alias("first_day"), F.max("datv").alias("last_day"))
-    )
+    span = F.min("datv").alias("first_day"), F.max("datv").alias("last_day")
+    return materialize(cells.agg(vehicle_count(register).alias("ventes"), *span))
 
 
 def _key_figures(cube: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -134,11 +134,11 @@ def market_exploration_report(
         lambda: read_checked(spark, data_dir, "brand_groups"),
         lambda: read_checked(spark, data_dir, "brand_origins"),
     )
-    brands = cube.groupBy("marque").agg(F.sum("ventes").alias("n_rows"), sum_where(f"im_ri = {NEW}").alias("ventes"))
+    brands = cube.groupBy("marque").agg(F.sum("ventes").alias("n_vehicles"), sum_where(is_new()).alias("ventes"))
     return _publish_study(
         cube,
         with_segment_labels(count_by(new_vehicles(register), labels=["cd_typ_cons"]), type_codes),
-        with_continent(brands.where("ventes > 0").withColumn("marque", label("marque")), brand_origins),
+        with_continent(brands.where("ventes != 0").withColumn("marque", label("marque")), brand_origins),
         with_group(brands, brand_groups),
         OutputFolder(spark, output_dir),
         study,

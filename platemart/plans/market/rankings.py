@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platemart.functions.markets import is_new
 from platemart.functions.numeric import percent, percent_change
 from platemart.functions.text import match_key, without_remark
 from platemart.operators.ranking import fold_into_slices, leaders, with_share
-from platemart.operators.sales import count_by, having_label, new_vehicles, sales, sum_by, sum_where, tally
+from platemart.operators.sales import count_by, having_label, new_vehicles, sales, sum_by, sum_where, tally, tally_each
+from platemart.operators.volumes import vehicle_count
 from platemart.plans.enrichment.brands import specific_groups, with_continent, with_fallback_group
 from platemart.plans.enrichment.segments import LEVELS, with_segment_labels
-from platemart.settings import DEFAULT_STUDY, Study
+from platemart.settings import DEFAULT_STUDY, NEW, Study
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_table
 from platemart.sources.workspace import materialize
@@ -20,20 +20,20 @@ from platemart.sources.workspace import materialize
 
 def top_brands_and_cities(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Rank the leading brands and cities, with the running share that shows how concentrated the market is."""
-    cells = sales(read_table(spark, data_dir, "registrations")).unpivot([], ["marque", "ville"], "dimension", "label")
-    ranked = leaders(tally(cells, "dimension", labels=["label"]), "label", top, within=["dimension"])
+    counts = tally_each(sales(read_table(spark, data_dir, "registrations")), ["marque", "ville"])
+    ranked = leaders(counts, "label", top, within=["dimension"])
     cumulative = F.sum("share_pct").over(Window.partitionBy("dimension").orderBy("rank_no"))
     return ranked.select("dimension", "rank_no", "label", "ventes", "share_pct", cumulative.alias("cumulative_pct"))
 
 
 def leading_groups(counts: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` groups with their display names, from counts by ``groupe``."""
-    ranked = leaders(counts.where("ventes > 0"), "groupe", top)
+    ranked = leaders(counts.where("ventes != 0"), "groupe", top)
     return ranked.select("rank_no", "groupe", without_remark("groupe").alias("short_name"), "ventes", "share_pct")
 
 
 def with_group(brands: DataFrame, brand_groups: DataFrame) -> DataFrame:
-    """Add ``groupe`` to a table that has the ``n_rows`` of all registrations per ``marque``, as written."""
+    """Add ``groupe`` to a table that has the ``n_vehicles`` of all registrations per ``marque``, as written."""
     groups = specific_groups(brand_groups, brands)
     return with_fallback_group(brands.withColumn("brand", match_key("marque")).join(groups, "brand", "left"))
 
@@ -41,7 +41,9 @@ def with_group(brands: DataFrame, brand_groups: DataFrame) -> DataFrame:
 def top_groups(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the distributor groups with the most new vehicles."""
     register = read_table(spark, data_dir, "registrations")
-    brands = register.groupBy("marque").agg(F.count("*").alias("n_rows"), F.count_if(is_new()).alias("ventes"))
+    brands = register.groupBy("marque").agg(
+        vehicle_count(register).alias("n_vehicles"), vehicle_count(register, f"im_ri = {NEW}").alias("ventes")
+    )
     return leading_groups(with_group(materialize(brands), read_table(spark, data_dir, "brand_groups")), top)
 
 

@@ -1,22 +1,25 @@
 """Association rules: what goes together in a sale, and in a day."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platemart.operators.rules import (
     RULE_COLUMNS,
-    RULE_MEASURES,
     candidate_rules,
     confident,
     describe_sets,
     frequent_sets,
     lift_above,
+    readable_rules,
+    rounded,
     strongest,
 )
-from platemart.operators.sales import sales, tally
+from platemart.operators.sales import sales, sum_by, tally
+from platemart.operators.statistics import value_counts
+from platemart.operators.volumes import volume_column
 from platemart.plans.daily.calendar import with_calendar
 from platemart.plans.daily.modelling_tables import with_sales_level
 from platemart.plans.daily.series import market_features
@@ -45,22 +48,35 @@ CONTEXT_KINDS = ("marche", "region", "energie", "mois")
 SALE_SUPPORT = 0.05
 SALE_CONFIDENCE = 0.3
 
-DAY_SUPPORT = 0.03
-DAY_CONFIDENCE = 0.35
-RELAXED_DAY_CONFIDENCE = 0.2
-DAY_LIFT = 1.01
+# Rules compare whole counts, so volumes are counted in thousandths of a vehicle.
+_VOLUME_PARTS = 1000
+
+# The thresholds of all other rules.
+SUPPORT = 0.03
+CONFIDENCE = 0.35
+RELAXED_CONFIDENCE = 0.2
+LIFT = 1.01
 # A column with more values than this describes single days instead of kinds of day.
 MAX_ITEM_VALUES = 20
 
 
 def _sale_sets(spark: SparkSession, folder: str, kinds: Sequence[str], min_support: float) -> DataFrame:
+    """The frequent sets of the sales, with their vehicles as ``n_sales``.
+
+    Volumes are netted per combination of items, and one whose net volume is not positive holds no sale.
+    """
     unknown = set(kinds) - set(SALE_ITEMS)
     if unknown:
         raise ValueError(f"unknown item kinds {sorted(unknown)}; choose from {', '.join(SALE_ITEMS)}")
     sold = sales(read_table(spark, folder, "registrations")).withColumn("mois", F.month("datv"))
     counts = tally(sold, "marche", "mois", labels=["marque", "energie"])
     baskets = with_continent(counts, read_table(spark, folder, "brand_origins"))
-    return frequent_sets(baskets, {kind: SALE_ITEMS[kind] for kind in kinds}, min_support, weight="ventes")
+    items = {kind: SALE_ITEMS[kind] for kind in kinds}
+    if not volume_column(sold):
+        return frequent_sets(baskets, items, min_support, weight="ventes").withColumn("n_sales", F.col("n_baskets"))
+    netted = sum_by(baskets, *items.values()).withColumn("parts", F.expr(f"bigint(round(ventes * {_VOLUME_PARTS}))"))
+    sets = frequent_sets(netted.where("parts > 0"), items, min_support, weight="parts")
+    return sets.withColumn("n_sales", F.col("n_baskets") / _VOLUME_PARTS)
 
 
 def _sale_rules(
@@ -77,7 +93,7 @@ def _sale_rules(
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.03) -> DataFrame:
     """Find every frequent combination of up to three of market, region, energy, month and brand among the sales."""
-    return describe_sets(_sale_sets(spark, data_dir, SALE_ITEMS, min_support)).withColumnRenamed("n_baskets", "n_sales")
+    return describe_sets(_sale_sets(spark, data_dir, SALE_ITEMS, min_support), "n_sales")
 
 
 def registration_rules(
@@ -114,28 +130,41 @@ def rule_network(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame
     )
 
 
-def publish_day_rules(days: DataFrame, output: OutputFolder, top: int = 15) -> DataFrame:
-    """Write the itemsets and rules of stored daily rows that have their calendar flags; return the strongest."""
-    baskets = with_sales_level(days)
-    n_values = baskets.selectExpr(*(f"size(collect_set({column}))" for column in DAY_ITEMS.values())).first()
-    items = {name: column for (name, column), n in zip(DAY_ITEMS.items(), n_values) if 2 <= n <= MAX_ITEM_VALUES}
+def _varying_items(baskets: DataFrame, candidates: Mapping[str, str]) -> dict[str, str]:
+    """The ``candidates`` whose column has at least two values and few enough to describe kinds of rows."""
+    texts = baskets.select(*(F.col(column).cast("string").alias(name) for name, column in candidates.items()))
+    n_values = dict(value_counts(texts, list(candidates)).groupBy("column_name").agg(F.count("value")).collect())
+    return {name: column for name, column in candidates.items() if 2 <= n_values.get(name, 0) <= MAX_ITEM_VALUES}
+
+
+def publish_context_rules(
+    baskets: DataFrame, candidates: Mapping[str, str], output: OutputFolder, subject: str, top: int = 15
+) -> DataFrame:
+    """Write ``<subject>_itemsets``, ``<subject>_rules`` and ``top_<subject>_rules``, and return the strongest.
+
+    Each stored row of ``baskets`` is one basket. ``candidates`` maps the name of an item to its column.
+    """
+    items = _varying_items(baskets, candidates)
     if len(items) < 2:
         log.warning("rule mining is skipped: it needs two columns that vary and found %d", len(items))
-        baskets, items = baskets.limit(0), DAY_ITEMS
-
-    sets = frequent_sets(baskets, items, DAY_SUPPORT)
-    supported = materialize(candidate_rules(sets).where("size(implied) = 1"))
-    threshold = RELAXED_DAY_CONFIDENCE if supported.where(confident(DAY_CONFIDENCE)).isEmpty() else DAY_CONFIDENCE
-    rules = supported.where(confident(threshold) & lift_above(DAY_LIFT))
+        baskets, items = baskets.limit(0), candidates
+    sets = frequent_sets(baskets, items, SUPPORT)
+    rules = readable_rules(sets, CONFIDENCE, RELAXED_CONFIDENCE, LIFT)
     leading = strongest(rules, top)
-    output.write_all(
-        day_itemsets=describe_sets(sets),
-        day_rules=rules.select(*RULE_COLUMNS),
-        top_day_rules=leading.withColumns({measure: F.round(measure, 4) for measure in RULE_MEASURES}),
-    )
+    tables = {
+        f"{subject}_itemsets": describe_sets(sets),
+        f"{subject}_rules": rules.select(*RULE_COLUMNS),
+        f"top_{subject}_rules": rounded(leading),
+    }
+    output.write_all(**tables)
     return leading
 
 
+def publish_day_rules(days: DataFrame, output: OutputFolder, top: int = 15) -> DataFrame:
+    """Write the itemsets and rules of stored daily rows that have their calendar flags; return the strongest."""
+    return publish_context_rules(with_sales_level(days), DAY_ITEMS, output, "day", top)
+
+
 def daily_context_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 15) -> DataFrame:
     """Mine the strongest rules that link a day's market, season, calendar flags and sales level."""
     daily = market_features(read_table(spark, data_dir, "registrations")).select("jour", "marche", "ventes")

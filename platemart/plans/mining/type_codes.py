@@ -1,7 +1,6 @@
 """Type codes grouped by the shape of their monthly sales."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,13 +9,12 @@ from platemart.errors import InputError
 from platemart.functions.numeric import NEGLIGIBLE, double_array
 from platemart.operators.checks import detect_column
 from platemart.operators.clustering import fit_kmeans, nearest, point_counts
-from platemart.operators.deliveries import one_row_per_vehicle
-from platemart.operators.sales import CODE
+from platemart.operators.sales import CODE, SALES_COLUMNS
 from platemart.operators.silhouette import silhouettes
 from platemart.plans.enrichment.segments import with_segment_labels
 from platemart.plans.monthly.type_codes import monthly_profiles
 from platemart.sources.outputs import OutputFolder
-from platemart.sources.tables import read_as_stored, read_table
+from platemart.sources.tables import read_table, read_whole_register
 from platemart.sources.workspace import materialize
 
 # Names under which a register may hold the vehicle's type, most specific first.
@@ -25,47 +23,54 @@ TYPE_COLUMNS = ("cd_typ_cons", "type_marche", "type", "type_cons", "cd_type")
 K_MIN = 2
 K_MAX = 6
 
+_ADD = "(sum, sold) -> sum + sold"
 
-def code_points(register: DataFrame) -> tuple[DataFrame, list[date]]:
-    """:func:`monthly_profiles` with ``features``: each month divided by its deviation across codes.
 
-    Centring the months as well would change no distance.
+def profile_points(profiles: DataFrame) -> DataFrame:
+    """Add ``features`` to rows with a ``profile``: each period divided by its deviation across the rows.
+
+    Centring the periods as well would change no distance.
     """
-    profiles, months = monthly_profiles(register)
     profiles = materialize(profiles)
-    cells = profiles.select(F.posexplode("profile").alias("month", "sold"))
-    deviations = sorted(cells.groupBy("month").agg(F.stddev_pop("sold")).collect())
+    cells = profiles.select(F.posexplode("profile").alias("period", "sold"))
+    deviations = sorted(cells.groupBy("period").agg(F.stddev_pop("sold")).collect())
     scales = double_array(1 / deviation if deviation >= NEGLIGIBLE else 0 for _, deviation in deviations)
-    return profiles.withColumn("features", F.zip_with("profile", scales, lambda sold, scale: sold * scale)), months
+    return profiles.withColumn("features", F.zip_with("profile", scales, lambda sold, scale: sold * scale))
 
 
 @dataclass(frozen=True)
 class CodeClusters:
-    """Profiles over ``months`` with their ``cluster_id``. ``silhouette`` is None if no k could be scored."""
+    """Profiles with their ``cluster_id``, and the year of each period. ``silhouette`` is None if no k was scored."""
 
     codes: DataFrame
-    months: list[date]
+    years: list[int | None]
     k: int
     silhouette: float | None
 
 
-def _equal_profiles(points: DataFrame, months: list[date]) -> CodeClusters:
+def _equal_profiles(points: DataFrame, years: list[int | None]) -> CodeClusters:
     """For fewer different profiles than any k needs: each is a cluster."""
     identity = F.xxhash64("features")
     identities = sorted(row[0] for row in points.select(identity).distinct().collect())
     cluster_id = F.array_position(F.lit(identities).cast("array<bigint>"), identity).cast("int") - 1
-    return CodeClusters(points.withColumn("cluster_id", cluster_id), months, len(identities), None)
+    return CodeClusters(points.withColumn("cluster_id", cluster_id), years, len(identities), None)
 
 
 def cluster_codes(register: DataFrame, k_min: int = K_MIN, k_max: int = K_MAX) -> CodeClusters:
-    """The k-means partition of the codes that has the best silhouette."""
+    """:func:`cluster_profiles` for the monthly sales of the register's type codes."""
+    profiles, months = monthly_profiles(register)
+    return cluster_profiles(profiles, [month.year for month in months], k_min, k_max)
+
+
+def cluster_profiles(profiles: DataFrame, years: list[int | None], k_min: int, k_max: int) -> CodeClusters:
+    """The k-means partition of the profiles that has the best silhouette."""
     if not 2 <= k_min <= k_max:
         raise ValueError(f"the range of k must start at 2 or more and not be empty: {k_min} to {k_max}")
-    points, months = code_points(register)
+    points = profile_points(profiles)
     n_codes, n_different = point_counts(points)
     fits = fit_kmeans(points, range(k_min, min(k_max, n_codes - 1, n_different) + 1))
     if not fits:
-        return _equal_profiles(points, months)
+        return _equal_profiles(points, years)
 
     clusters = F.map_from_arrays(
         F.lit(list(fits)), F.array(*(nearest(centres)["cluster_id"] for centres in fits.values()))
@@ -75,21 +80,21 @@ def cluster_codes(register: DataFrame, k_min: int = K_MIN, k_max: int = K_MAX) -
     scores = dict(groups.groupBy("grouping").agg(overall).collect())
     best = max(fits, key=lambda k: scores[k] if len(fits[k]) > 1 else -1)
     codes = points.withColumn("cluster_id", nearest(fits[best])["cluster_id"])
-    return CodeClusters(codes, months, len(fits[best]), scores[best])
+    return CodeClusters(codes, years, len(fits[best]), scores[best])
 
 
-def publish_code_clusters(clusters: CodeClusters, output: OutputFolder) -> DataFrame:
-    """Write ``type_code_clusters`` and report the chosen k."""
+def publish_code_clusters(clusters: CodeClusters, output: OutputFolder, key: str = CODE) -> DataFrame:
+    """Write ``type_code_clusters``, with a row per ``key``, and report the chosen k."""
     output.report("type_code_clusters", k=clusters.k, silhouette=clusters.silhouette)
     chosen = {"k": F.lit(clusters.k), "silhouette": F.lit(clusters.silhouette).cast("double")}
-    return output.write("type_code_clusters", clusters.codes.select(CODE, "total", "cluster_id").withColumns(chosen))
+    return output.write("type_code_clusters", clusters.codes.select(key, "total", "cluster_id").withColumns(chosen))
 
 
 def type_code_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k_min: int = K_MIN, k_max: int = K_MAX
 ) -> DataFrame:
     """Cluster the type codes by monthly sales profile, choosing the number of clusters by silhouette."""
-    register = one_row_per_vehicle(read_as_stored(spark, data_dir, "registrations"))
+    register = read_whole_register(spark, data_dir, SALES_COLUMNS)
     type_column = detect_column(register, TYPE_COLUMNS)
     if type_column is None:
         raise InputError(f"no type column ({', '.join(TYPE_COLUMNS)}) among: {', '.join(register.columns)}")
@@ -99,15 +104,18 @@ def type_code_clusters(
 
 def volume_labels(clusters: CodeClusters) -> DataFrame:
     """Mean yearly volume of each cluster's codes, and a name from the volumes of the years in which codes sold."""
-    years = [month.year for month in clusters.months]
-    months_of = {year: f"slice(profile, {years.index(year) + 1}, {years.count(year)})" for year in years}
-    volumes = ", ".join(f"{year}, aggregate({months}, 0L, (sum, n) -> sum + n)" for year, months in months_of.items())
+    years = clusters.years
+    of_year = (
+        f"struct({year or 'NULL'}, aggregate(slice(profile, {years.index(year) + 1}, {years.count(year)}), 0D, {_ADD}))"
+        for year in dict.fromkeys(years)
+    )
+    volumes = f"inline(CAST(array({', '.join(of_year)}) AS array<struct<annee: int, volume: double>>))"
     yearly = (
-        clusters.codes.selectExpr("cluster_id", f"explode(CAST(map({volumes}) AS map<int, bigint>)) AS (annee, volume)")
+        clusters.codes.selectExpr("cluster_id", volumes)
         .groupBy("cluster_id", "annee")
         .agg(
             F.avg("volume").alias("mean_volume"),
-            F.expr("count_if(volume > 0) AS n_active"),
+            F.expr("count_if(volume != 0) AS n_active"),
             F.expr("sum(volume) AS sold"),
             F.expr("sum(pow(volume, 2)) AS squares"),
             F.expr("min(nullif(volume, 0)) AS lowest"),
@@ -117,7 +125,7 @@ def volume_labels(clusters: CodeClusters) -> DataFrame:
     cluster, everything = Window.partitionBy("cluster_id"), Window.partitionBy()
 
     def active_mean(column: str, scope: WindowSpec) -> Column:
-        return F.sum(column).over(scope) / F.sum("n_active").over(scope)
+        return F.try_divide(F.sum(column).over(scope), F.sum("n_active").over(scope))
 
     mean, overall = active_mean("sold", cluster), active_mean("sold", everything)
     level = F.when(mean > 1.2 * overall, "High").when(mean < 0.8 * overall, "Low").otherwise("Medium")
@@ -135,7 +143,7 @@ def cluster_volume_labels(spark: SparkSession, data_dir: str, k_min: int = K_MIN
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the official segments separate the type codes by monthly sales profile."""
-    points, _ = code_points(read_table(spark, data_dir, "registrations"))
+    points = profile_points(monthly_profiles(read_table(spark, data_dir, "registrations"))[0])
     labelled = with_segment_labels(points, read_table(spark, data_dir, "type_codes"))
     placed = labelled.selectExpr("features", "map(0, segment) AS groups")
     return silhouettes(placed, tolerance=0.03).selectExpr("member_of AS segment", "n_points AS n_codes", "silhouette")

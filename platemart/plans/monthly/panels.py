@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platemart.functions.numeric import ratio
+from platemart.functions.numeric import share
 from platemart.functions.text import match_key
 from platemart.operators.periods import with_ramadan_days
 from platemart.operators.sales import count_by, sales, sum_by, sum_where
@@ -20,7 +20,11 @@ CATEGORY = ("dimension", "category")
 
 def market_months(register: DataFrame, study: Study) -> DataFrame:
     """Passenger, utility, total and focus-brand sales of each month that has any."""
-    counts = count_by(sales(register), "month_start", "marche", "marque")
+    return roll_up_markets(count_by(sales(register), "month_start", "marche", "marque"), study)
+
+
+def roll_up_markets(counts: DataFrame, study: Study) -> DataFrame:
+    """:func:`market_months` from the ``ventes`` per month, market and brand."""
     return counts.groupBy("month_start").agg(
         sum_where("marche = 'VP'").alias("vp"),
         sum_where("marche = 'VU'").alias("vu"),
@@ -31,7 +35,7 @@ def market_months(register: DataFrame, study: Study) -> DataFrame:
 
 def market_panel(months: DataFrame) -> DataFrame:
     """:func:`market_months` without gaps and with shares. A month without sales is split evenly between markets."""
-    part_vp = ratio("vp", "total", default=0.5)
+    part_vp = share("vp", "total", default=0.5)
     return (
         every_month(months, [])
         .fillna(0)
@@ -40,7 +44,7 @@ def market_panel(months: DataFrame) -> DataFrame:
             part_vp.alias("part_vp"),
             (1 - part_vp).alias("part_vu"),
             "focus_vol",
-            ratio("focus_vol", "total", default=0).alias("focus_share"),
+            share("focus_vol", "total", default=0).alias("focus_share"),
         )
     )
 
@@ -70,7 +74,7 @@ def segment_panel(counts: DataFrame) -> DataFrame:
         .withColumn("overall", F.sum("ventes").over(Window.partitionBy(*CATEGORY)))
         .withColumn("vol", F.expr("coalesce(ventes, 0)"))
         .withColumn("total", F.sum("vol").over(month))
-        .withColumn("share", ratio("vol", "total", default=0))
+        .withColumn("share", share("vol", "total", default=0))
         .withColumn("category_rank", F.row_number().over(month.orderBy(F.desc("overall"), "category")))
         .drop("ventes", "overall")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_number, month_ordinal
-from platemart.functions.numeric import snap
+from platemart.functions.numeric import share, snap
 from platemart.operators.lookups import join_on_calendar
 from platemart.operators.periods import ramadan_days
 from platemart.operators.sales import CODE, count_by, having_label, sales
@@ -63,7 +63,7 @@ def code_share_rows(register: DataFrame, periods: DataFrame) -> DataFrame:
     counts = code_months(register)
     series = every_month(spread(counts.where(F.isnotnull(CODE)), CODE), [CODE], *time_span(counts, "month_start"))
     panel = join_on_calendar(series, month_context(monthly_totals(counts), periods), "month_start")
-    panel = panel.withColumn("share", F.expr("coalesce(ventes / total, 0)"))
+    panel = panel.withColumn("share", share("coalesce(ventes, 0)", "total", default=0))
     return with_share_features(panel, [CODE]).where("share_lag12 IS NOT NULL")
 
 
@@ -81,7 +81,7 @@ def next_month_share_features(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = monthly_totals(counts).orderBy(F.desc("month_start")).limit(max(SHARE_WINDOWS)).collect()
     months, totals = [row.month_start for row in recent], [row.total for row in recent]
 
-    shares = F.zip_with(monthly_array(months), F.lit(totals), lambda own, total: own / F.greatest(total, F.lit(1)))
+    shares = F.zip_with(monthly_array(months), F.lit(totals), lambda own, total: share(own, total, default=0))
     codes = counts.where(F.isnotnull(CODE)).groupBy(CODE).agg(shares.alias("shares"))
     widths = {width: max(1, min(width, len(months))) for width in SHARE_WINDOWS}
     next_month = F.add_months(F.lit(max(months, default=None)), 1)
@@ -94,7 +94,7 @@ def next_month_share_features(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"aggregate(slice(shares, 1, {n}), 0D, (sum, share) -> sum + share) / {n} AS share_mean{width}")
             for width, n in widths.items()
         ),
-        F.lit(sum(totals[:1])).cast("long").alias("total_last"),
+        F.lit(sum(totals[:1])).cast(counts.schema["ventes"].dataType).alias("total_last"),
         *(F.lit(sum(totals[:n]) / n).alias(f"total_mean{width}") for width, n in widths.items()),
         F.coalesce(ramadan.select("ramadan_days").scalar(), F.lit(0)).alias("ramadan_days"),
     )

@@ -12,13 +12,13 @@ from platemart.functions.text import category
 from platemart.operators.sales import count_by, sales
 from platemart.plans.daily.modelling_tables import DAILY_COLUMNS
 from platemart.plans.daily.readiness import READY, audit_tables, publish_modelling_tables
-from platemart.plans.enrichment.enriched import ENRICHED_COLUMNS, LOOKUP_TABLES, publish_enriched, read_lookups
+from platemart.plans.enrichment.enriched import ENRICHED_COLUMNS, LOOKUP_TABLES, Enrichment, read_lookups
 from platemart.plans.enrichment.segments import LEVELS
 from platemart.plans.filed.scenarios import publish_scenario_report
 from platemart.plans.forecasts.daily_models import publish_bundle
 from platemart.plans.forecasts.market_split import publish_market_forecast
 from platemart.plans.forecasts.scenario_runs import publish_scenario_runs
-from platemart.plans.intake.macro import monthly_indicators
+from platemart.plans.intake.macro import is_scenario, row_month
 from platemart.plans.intake.yearly_files import as_register, publish_cleaned
 from platemart.plans.market.exploration import explore_enriched
 from platemart.plans.mining.associations import publish_day_rules
@@ -45,7 +45,7 @@ def _refresh_register(stages: Stages, data_dir: str, study: Study) -> DataFrame:
 
     def enrich(output: OutputFolder) -> None:
         cleaned = stages.finished["cleaning"].read("cleaned_registrations", list(REGISTRATION))
-        publish_enriched(as_register(cleaned), read_lookups(spark, data_dir), output)
+        Enrichment(as_register(cleaned), read_lookups(spark, data_dir)).publish(output)
 
     stages.run("cleaning", clean)
     enriched = stages.run("enrichment", enrich).read("enriched_registrations", ENRICHED_COLUMNS)
@@ -118,7 +118,7 @@ class _Analysis:
         publish_day_rules(self._daily_features(), output)
 
     def _forecast_scenarios(self, output: OutputFolder) -> None:
-        if monthly_indicators(self.macro).where("is_scenario").isEmpty():
+        if self.macro.where(is_scenario() & row_month().isNotNull()).isEmpty():
             raise NotEnoughData("no macro sheet is named as a scenario")
         counts = count_by(sales(self.register), "month_start", *LEVELS)
         by_segment = counts.withColumns({level: category(level) for level in LEVELS})

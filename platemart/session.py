@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_MAX_SIDE_BY_SIDE = 16
 
 # Results depend on none of these; they only save time and storage.
 RECOMMENDED_SETTINGS = {
@@ -54,6 +55,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_SIDE_BY_SIDE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

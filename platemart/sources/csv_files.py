@@ -1,53 +1,26 @@
-"""CSV files: exports that survive a trip to disk and back, and spreadsheets saved as CSV."""
+"""CSV files: exports that survive a trip to disk and back, spreadsheets saved as CSV, and tables with a header."""
 
-import csv
-import logging
 import re
-from codecs import BOM_UTF8
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from urllib.parse import unquote
-
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platemart.errors import InputError
+from platemart.operators.inference import infer_types, read_as
 from platemart.operators.lookups import Lookup
-from platemart.sources.literals import literal_table
+from platemart.sources.csv_folder import DIALECT, LINE_BITS, CsvFolder
 from platemart.sources.location import Location
+from platemart.sources.workspace import stage
 
-log = logging.getLogger(__name__)
-
-# Quotes are doubled as in RFC 4180, no other character escapes anything, and padding is kept.
-_DIALECT = {
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 # With the line ending fixed, line breaks inside values are left as they are.
-_EXPORT = {**_DIALECT, "header": "true", "lineSep": "\n"}
+_EXPORT = {**DIALECT, "header": "true", "lineSep": "\n"}
 
 # A CSV file with line breaks in its values is read by one task, so files are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
 
-# No spreadsheet has more columns than this.
-MAX_CELLS = 16_384
-
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-_LINE_BITS = 33
-
-# Bytes read to find the end of a file's first record: at the first attempt, and at the second.
-_HEAD_SIZES = (1 << 13, 1 << 24)
-
-# The folders in which Spark writes sheets partitioned by their names, and what it puts for an empty name.
-_PARTITIONED = re.compile(r"(?:file_name=([^/]*)/)?sheet_name=([^/]*)/[^/]*")
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` to a new folder. Null and empty text both become an empty field."""
@@ -59,140 +32,98 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_EXPORT, multiLine="true", mode="FAILFAST").csv(path)
 
 
-def _first_record(spark: SparkSession, separator: str, path: str) -> tuple[str, str]:
-    """The text of a file's first record and what ends it: CRLF, CR or, also if nothing does, LF."""
-    between = re.escape(separator)
-    cell = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{between}\r\n]*+'
-    record = re.compile(rf"[\r\n]*+({cell}(?:{between}{cell})*+)(\r\n|\r|\n)")
-    for size in _HEAD_SIZES:
-        head = Location(spark, unquote(path)).head(size)
-        is_whole, text = len(head) < size, head.removeprefix(BOM_UTF8).decode(errors="replace")
-        if ended := record.match(text if is_whole else text.removesuffix("\r")):
-            return ended.groups()
-    return text.lstrip("\r\n"), next((ending for ending in ("\r\n", "\r") if text.startswith(ending)), "\n")
-
-
-def _line_ending(spark: SparkSession, separator: str, path: str) -> str | None:
-    """None if the file cannot be opened."""
-    try:
-        return _first_record(spark, separator, path)[1]
-    except Py4JJavaError:
-        return None
-
-
-def _line_endings(spark: SparkSession, folder: str, separator: str) -> dict[str, str | None]:
-    """The line ending of every CSV file in ``folder``. Left to guess it, Spark would rewrite line breaks in cells."""
-    listed = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder).select("_metadata.file_path")
-    paths = sorted(path for (path,) in listed.collect())
-    with ThreadPoolExecutor() as pool:
-        return dict(zip(paths, pool.map(partial(_line_ending, spark, separator), paths)))
-
-
-def _sheet_reader(spark: SparkSession, separator: str, width: int) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, **_CSV_FILES, sep=separator, multiLine="true", maxColumns=width)
-
-
-def _records(reader: DataFrameReader, folder: str, schema: str, endings: dict[str, str | None]) -> DataFrame:
-    """The records of the files in ``endings``, with their ``file_path`` and a ``line`` that ascends down each file."""
-    # One task reads a whole file in order, and the id's low bits count the rows of that task.
-    line = F.monotonically_increasing_id().bitwiseAND((1 << _LINE_BITS) - 1).alias("line")
-    parts = (
-        reader.csv(folder, schema, lineSep=ending)
-        .where(F.col("_metadata.file_path").isin([path for path in endings if endings[path] == ending]))
-        .select("*", line, "_metadata.file_path")
-        for ending in sorted(set(endings.values()) - {None}) or ["\n"]
-    )
-    return reduce(DataFrame.union, parts)
+def _split(record: Column, separator: str) -> Column:
+    """The cells in the text of one record, without their quotes."""
+    between, inside = re.escape(separator), '(?:[^"]++|"")*+'
+    any_cell, quoted_cell = f'{between}((?:"{inside}")?+[^{between}]*+)', rf'\A"({inside})"\s*+\z'
+    pieces = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(any_cell))
 
+    def unquoted(piece: Column) -> Column:
+        content = F.replace(F.regexp_extract(piece, quoted_cell, 1), F.lit('""'), F.lit('"'))
+        return F.when(piece.rlike(quoted_cell), content).otherwise(piece)
 
-def _text_schema(width: int) -> str:
-    return ", ".join(f"cell{number} string" for number in range(width))
+    return F.when(record.contains('"'), F.transform(pieces, unquoted)).otherwise(F.split(record, between))
 
 
-def _literally(path: str) -> str:
-    """``path`` as a pattern that matches nothing else."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+def _cells(files: CsvFolder) -> DataFrame:
+    """``line``, ``file_path`` and the ``cells`` of every record, however many: empty ones null, and none trailing."""
+    # Against a schema of one cell, every longer record counts as malformed and so comes with its whole text.
+    records = files.records("only_cell string, record string", in_order=True, columnNameOfCorruptRecord="record")
+    cells = F.coalesce(_split(F.ltrim("record", F.lit("\r\n")), files.separator), F.array("only_cell"))
+    records = records.withColumn("cells", F.transform(cells, lambda cell: F.when(cell != "", cell)))
+    n_filled = F.array_max(F.transform("cells", lambda cell, place: F.when(cell.isNotNull(), place + 1).otherwise(0)))
+    return records.select("line", "file_path", F.slice("cells", 1, n_filled).alias("cells"))
 
 
-def read_named_columns(spark: SparkSession, path: str, wanted: Sequence[str], separator: str = ",") -> DataFrame:
-    """Those of the ``wanted`` columns that a file's first line names exactly, as text; of repeats the leftmost.
+def sheet_rows(files: CsvFolder) -> DataFrame:
+    """Every readable file as one sheet of ``workbook_rows``, whatever its columns. The files are parsed once.
 
-    ``path`` may be a folder of files that all start with the same line.
+    A sheet lies at ``<workbook>/<sheet>.csv``, or alone at ``<sheet>.csv``, or in the folders that Spark writes for
+    ``file_name`` and ``sheet_name``. ``<sheet>.csv`` may be a folder of ``part-`` files that each start with the
+    header. ``row_id`` ascends by workbook, by sheet and then down the sheet.
     """
-    endings = _line_endings(spark, _literally(path), separator)
-    if None in endings.values():
-        raise InputError(f"{path} cannot be read")
-    first_lines = (_first_record(spark, separator, file)[0] for file in endings)
-    header = next(csv.reader(filter(None, first_lines), delimiter=separator), [""])
-    reader = _sheet_reader(spark, separator, MAX_CELLS).option("header", "true")
-    lines = _records(reader, _literally(path), _text_schema(len(header)), endings)
-    return lines.select(*(lines[header.index(name)].alias(name) for name in wanted if name in header))
-
-
-def _garbled_files(spark: SparkSession, folder: str, suspects: list[str]) -> set[str]:
-    """Those of the files with a replacement character in which it stands for bytes that are no UTF-8."""
-    if not suspects:
-        return set()
-    lines = spark.read.options(**_CSV_FILES).text(folder).where(F.col("_metadata.file_path").isin(suspects))
-    garbled = lines.where(~F.is_valid_utf8("value")).select("_metadata.file_path").distinct()
-    return {path for (path,) in garbled.collect()}
-
-
-def _readable_files(spark: SparkSession, folder: str, separator: str, endings: dict[str, str | None]) -> dict[str, int]:
-    """The files that can be read as sheets, each with the most cells in any of its rows. The others are reported."""
-    reader = _sheet_reader(spark, separator, 64 * MAX_CELLS).option("ignoreCorruptFiles", "true")
-    # Against a schema of one cell, every longer row counts as malformed and so comes with its whole text.
-    reader = reader.option("columnNameOfCorruptRecord", "record")
-    records = _records(reader, folder, "first_cell string, record string", endings)
-    between = re.escape(separator)
-    unquoted = F.regexp_replace("record", rf'(\A\s*|{between})"(?:[^"]++|"")*+"(?={between}|\s*\z)', "$1")
-    measured = records.groupBy("file_path").agg(
-        F.coalesce(F.max(F.regexp_count(unquoted, F.lit(between))) + 1, F.lit(1)).alias("width"),
-        F.bool_or(F.coalesce("record", "first_cell").contains("\N{REPLACEMENT CHARACTER}")).alias("is_suspect"),
+    records = stage(_cells(files))
+    starts = records.groupBy("file_path").agg(F.min("line").alias("first_line"))
+    names = files.readable().select("file_path", "file_no", "file_name", "sheet_name", "continues")
+    placed = Lookup(names.join(starts, "file_path"), "file_path").attach(records, F.col("file_path"))
+    return placed.where("line > first_line OR NOT continues").selectExpr(
+        f"shiftleft(file_no, {LINE_BITS}) + line - first_line AS row_id", "file_name", "sheet_name", "cells"
     )
-    found = {file.file_path: file for file in measured.collect()}
-    garbled = _garbled_files(spark, folder, [path for path, file in found.items() if file.is_suspect])
-    widths = {}
-    for path in endings:
-        if path not in found or path in garbled:
-            log.warning("%s is skipped: it has no records that can be read as UTF-8 text", path)
-        elif found[path].width > MAX_CELLS:
-            log.warning("%s is skipped: a row has more than %d cells", path, MAX_CELLS)
-        else:
-            widths[path] = found[path].width
-    return widths
-
-
-def _sheet_of(path: str) -> tuple[str, str]:
-    """The workbook and the sheet that a file stands for, by its path inside the imported folder."""
-    if partitioned := _PARTITIONED.fullmatch(path):
-        return tuple("" if name == _EMPTY_NAME else unquote(name) for name in partitioned.groups(""))
-    workbook, _, file = path.rpartition("/")
-    return workbook or file, file.rpartition(".")[0]
 
 
 def read_sheet_files(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
-    """Read every CSV file under ``folder`` as one sheet of ``workbook_rows``, whatever its columns.
+    """:func:`sheet_rows` of the CSV files under ``folder``. A file that is no sheet is reported and skipped."""
+    return sheet_rows(CsvFolder(spark, folder, separator))
 
-    A sheet lies at ``<workbook>/<sheet>.csv``, or alone at ``<sheet>.csv``, or in the folders that Spark writes for
-    ``file_name`` and ``sheet_name``. ``row_id`` ascends by workbook, by sheet and then down the sheet. A file that is
-    no sheet is reported and skipped.
-    """
-    endings = _line_endings(spark, folder, separator)
-    widths = _readable_files(spark, folder, separator, endings)
-    width = max(widths.values(), default=1)
-    readable = {path: endings[path] for path in widths}
-    lines = _records(_sheet_reader(spark, separator, width), folder, _text_schema(width), readable)
-    lines = lines.selectExpr("line", "file_path", f"array({', '.join(lines.columns[:width])}) AS cells")
-    inside = len(Location(spark, folder).qualified) + 1
-    sheets = sorted((*_sheet_of(unquote(path)[inside:]), path) for path in widths)
-    numbered = ((number, *sheet) for number, sheet in enumerate(sheets))
-    files = literal_table(spark, numbered, "file_no bigint, file_name string, sheet_name string, file_path string")
 
-    n_filled = F.array_max(F.transform("cells", lambda cell, place: F.when(cell.isNotNull(), place + 1).otherwise(0)))
-    return Lookup(files, "file_path").attach(lines, F.col("file_path")).select(
-        (F.shiftleft("file_no", _LINE_BITS) + F.col("line")).alias("row_id"),
-        "file_name",
-        "sheet_name",
-        F.slice("cells", 1, n_filled).alias("cells"),
-    )
+def csv_entries(spark: SparkSession, folder: str) -> list[Location]:
+    """The files, or folders of parts, named ``*.csv`` directly in ``folder``. Stops if there is none."""
+    entries = [entry for entry in Location(spark, folder).children() if entry.name.lower().endswith(".csv")]
+    if not (visible := [entry for entry in entries if not entry.name.startswith(".")]):
+        raise InputError(f"there is no CSV file in {folder}")
+    return visible
+
+
+class TextTable(NamedTuple):
+    """The ``lines`` of a CSV file as text. Columns go by their place, so a ``header`` may hold any names."""
+
+    header: list[str]
+    lines: DataFrame
+
+    def find(self, *candidates: str) -> str | None:
+        """The first of ``candidates`` that the header has, spelled exactly."""
+        return next((name for name in candidates if name in self.header), None)
+
+    def column(self, name: str) -> str:
+        """The column of ``lines`` under the leftmost header ``name``."""
+        return self.lines.columns[self.header.index(name)]
+
+    def types(self, date_columns: Collection[str] = ()) -> dict[str, str]:
+        """The inferred type of each column of ``lines``. Those under the headers ``date_columns`` are dates."""
+        dates = [column for name, column in zip(self.header, self.lines.columns) if name in date_columns]
+        return infer_types(self.lines, dates)
+
+
+def read_text_table(spark: SparkSession, path: str, separator: str = ",") -> TextTable:
+    """Read a file whose first record is its header, or a folder of files that all start with the same one.
+
+    Stops if a file that has any content cannot be read.
+    """
+    files = CsvFolder(spark, path, separator)
+    if files.manifest.isEmpty():
+        raise InputError(f"there is no CSV file at {path}")
+    if fault := files.skipped().where("file_size > 0").first():
+        raise InputError(f"{fault.path} cannot be read: {fault.skipped_because}")
+    first = _cells(files).first()
+    header = [name or "" for name in (first and first.cells) or [""]]
+    columns = [f"cell{place}" for place in range(len(header))]
+    lines = files.records(", ".join(f"{name} string" for name in columns), in_order=False, header="true")
+    return TextTable(header, lines.select(*columns))
+
+
+def read_inferred_csv(
+    spark: SparkSession, path: str, date_columns: Collection[str] = (), separator: str = ","
+) -> DataFrame:
+    """Read any CSV with a header, each column in the type that all its values fit and ``date_columns`` as dates."""
+    table = read_text_table(spark, path, separator)
+    return table.lines.select(*(read_as(*column) for column in table.types(date_columns).items())).toDF(*table.header)

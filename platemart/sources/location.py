@@ -1,5 +1,6 @@
 """Paths on whichever file system the session is configured for (HDFS, object store or local disk)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,6 +30,11 @@ class Location:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._handle).toString()
 
+    @property
+    def pattern(self) -> str:
+        """The path as a pattern that matches nothing else."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -40,6 +46,16 @@ class Location:
         statuses = self._system.listStatus(self._handle) if self.exists() else []
         return [self / name for name in sorted(status.getPath().getName() for status in statuses)]
 
+    def find(self, pattern: str) -> list[str]:
+        """The qualified paths below this folder that match ``pattern``, hidden ones too. No file is opened."""
+        jvm = self.spark._jvm
+        files = jvm.org.apache.hadoop.fs
+        statuses = self._system.globStatus(files.Path(f"{self.pattern}/{pattern}"))
+        if not statuses:
+            return []
+        # One call fetches all the names, where a loop would make one for each.
+        return jvm.scala.Predef.genericWrapArray(files.FileUtil.stat2Paths(statuses)).mkString("\0").split("\0")
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder to ``target``, which must not exist."""
         self._system.mkdirs(target._handle.getParent())
@@ -73,14 +89,6 @@ class Location:
         finally:
             stream.close()
 
-    def head(self, size: int) -> bytes:
-        """The first ``size`` bytes of a file."""
-        stream = self._system.open(self._handle)
-        try:
-            return bytes(stream.readNBytes(size))
-        finally:
-            stream.close()
-
     def write_text(self, text: str) -> None:
         stream = self._system.create(self._handle, True)
         try:

@@ -2,14 +2,16 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError, NotEnoughData
+from platemart.functions.text import quoted
 from platemart.operators.checks import require_columns
 from platemart.session import concurrently
 from platemart.sources.location import Location
@@ -22,20 +24,23 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _as_stored(rows: DataFrame, table: Location) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path).select(*map("`{}`".format, rows.columns))
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path).select(*map(quoted, rows.columns))
 
 
-def _signatures(rows: DataFrame, partition: str, identity: Sequence[str]) -> set[tuple]:
-    """Per value of ``partition``, the number of rows and a hash of their ``identity`` that ignores their order."""
-    return set(map(tuple, rows.groupBy(partition).agg(F.count("*"), F.bit_xor(F.xxhash64(*identity))).collect()))
+def _signatures(rows: DataFrame, partition: str) -> set[tuple]:
+    """Per value of ``partition``, the number of rows and a hash of all their values that ignores their order."""
+    columns = list(map(quoted, rows.columns))
+    # A null leaves no trace in a hash, so it is hashed where the nulls are as well.
+    hashed = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+    return set(map(tuple, rows.groupBy(partition).agg(F.count("*"), F.sum(hashed)).collect()))
 
 
 class OutputFolder:
     """Tables are laid out like the input tables, so one job's output folder can be the next job's input.
 
     A rerun replaces what the library itself published here and nothing else. It writes aside and then switches, and
-    the version it replaces moves to ``_replaced``. Without a path the job publishes to a new folder inside the shared
-    work folder.
+    the version it replaces moves to ``_replaced``. A switch that was stopped halfway is undone by the next job that
+    asks for the table. Without a path the job publishes to a new folder inside the shared work folder.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, is_fresh: bool = False) -> None:
@@ -53,6 +58,7 @@ class OutputFolder:
             if target.exists():
                 raise InputError(f"{target.path} was not published by platemart; choose another output folder")
             mark.write_text("")
+        self._settle(entry)
         return target
 
     def claim_table(self, name: str) -> Location:
@@ -66,13 +72,25 @@ class OutputFolder:
             entry.name.removesuffix(".parquet") for entry in self.root.children() if entry.name.endswith(".parquet")
         ]
 
-    def _switch(self, entry: str, draft: Location) -> None:
-        """Put ``draft``, or nothing if that is absent, in the place of ``entry``, whose last version is kept."""
-        target = self.root / entry
-        if target.exists():
-            target.move_to(self.root / f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}/{entry}")
+    def _settle(self, entry: str) -> None:
+        """Put back whatever part of ``entry`` a stopped switch had set aside and not yet replaced."""
+        for aside in (self.root / f"_switching/{entry}").children():
+            path = unquote(aside.name)
+            aside.move_to(self._archive(path) if (self.root / path).exists() else self.root / path)
+
+    def _archive(self, path: str) -> Location:
+        return self.root / f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}/{path}"
+
+    def _switch(self, path: str, draft: Location) -> None:
+        """Put ``draft``, or nothing if that is absent, in the place of a table or partition. The old one is kept."""
+        target = self.root / path
+        aside = self.root / f"_switching/{path.partition('/')[0]}/{quote(path, safe='=')}"
+        if replaces := target.exists():
+            target.move_to(aside)
         if draft.exists():
             draft.move_to(target)
+        if replaces:
+            aside.move_to(self._archive(path))
 
     def publish(self, entry: str, write: Callable[[str], object]) -> Location:
         """Let ``write`` fill a new path, and only if it succeeds rename that path to ``entry``."""
@@ -97,24 +115,30 @@ class OutputFolder:
 
         return _as_stored(rows, self.publish(f"{name}.parquet", write_and_verify))
 
-    def refresh(self, name: str, rows: DataFrame, partition: str, identity: Sequence[str]) -> DataFrame:
-        """Like :meth:`write`, but rewrite only the partitions in which the stored table differs from ``rows``.
-
-        ``partition`` is a year or a month. Rows count as equal if their ``identity`` columns are. Since both
-        sides are compared afresh, a run that stopped halfway is made good by the next.
-        """
-        if not self.has(name):
-            return self.write(name, rows, [partition])
+    def replace_partitions(self, name: str, rows: DataFrame, partition: str, values: Collection) -> DataFrame:
+        """Replace the partitions ``values`` of a published table by those of ``rows``, and return the whole table."""
         table = self.claim_table(name)
-        sides = (partial(_signatures, side, partition, identity) for side in (rows, _as_stored(rows, table)))
-        stale = {value for value, *_ in set.symmetric_difference(*concurrently(self.spark, *sides))}
         with (self.root / "_drafts").scratch() as draft:
-            rows.where(F.col(partition).isin(stale)).write.parquet(draft.path, partitionBy=partition)
-            for value in stale:
+            chosen = F.col(partition).isin(set(values)) | (F.isnull(partition) & F.lit(None in values))
+            rows.where(chosen).write.parquet(draft.path, partitionBy=partition)
+            for value in values:
                 folder = f"{partition}={_NULL_PARTITION if value is None else value}"
                 self._switch(f"{table.name}/{folder}", draft / folder)
         return _as_stored(rows, table)
 
+    def refresh(self, name: str, rows: DataFrame, partition: str) -> DataFrame:
+        """Like :meth:`write`, but rewrite only the partitions in which any value differs from the stored table's.
+
+        ``partition`` is a year or a month. Since both sides are compared afresh, a run that stopped halfway is made
+        good by the next. If the columns have changed, the whole table is rewritten.
+        """
+        has_rows = self.has(name) and any("=" in child.name for child in self.table(name).children())
+        if not has_rows or set(self.read(name).columns) != set(rows.columns):
+            return self.write(name, rows, [partition])
+        sides = (partial(_signatures, side, partition) for side in (rows, self.read_like(name, rows)))
+        stale = {value for value, *_ in set.symmetric_difference(*concurrently(self.spark, *sides))}
+        return self.replace_partitions(name, rows, partition, stale)
+
     def write_all(self, partition_by: Sequence[str] = (), /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish several tables side by side."""
         writes = (partial(self.write, name, rows, partition_by) for name, rows in tables.items())
@@ -122,6 +146,7 @@ class OutputFolder:
 
     def has(self, name: str) -> bool:
         """True if the table was written to its end."""
+        self._settle(f"{name}.parquet")
         return (self.table(name) / "_SUCCESS").exists()
 
     def read(self, name: str, required: Sequence[str] = ()) -> DataFrame:
@@ -130,6 +155,10 @@ class OutputFolder:
             raise InputError(f"table {name} is absent or unfinished in {self.root.path}")
         return require_columns(read_as_stored(self.spark, self.root.path, name), required, name)
 
+    def read_like(self, name: str, rows: DataFrame) -> DataFrame:
+        """Read a published table with the columns of ``rows``, also if it has no rows and so no files."""
+        return _as_stored(rows, self.table(name))
+
     def report(self, name: str, **figures: object) -> None:
         """Log a job's figures and keep them beside its tables as ``<name>.json``."""
         text = json.dumps(figures, ensure_ascii=False, default=str)

@@ -7,8 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from platemart.errors import InputError
+from platemart.functions.text import quoted
 from platemart.operators.checks import missing_columns, require_columns
-from platemart.operators.deliveries import VOLUME, one_row_per_vehicle
+from platemart.operators.volumes import VOLUME, volume_column
 from platemart.session import concurrently
 from platemart.sources.location import Location
 
@@ -65,16 +66,31 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise InputError(f"table {name} is absent or has no files in {data_dir}") from error
 
 
+def _volume(stored: DataFrame) -> list[str]:
+    """SQL for the volume column, if ``stored`` has one: a finite number, and 0 for anything else."""
+    number = f"try_cast({VOLUME} AS double)"
+    return [f"IF(abs({number}) < double('inf'), {number}, 0) AS {name}" for name in volume_column(stored)]
+
+
+def _cast_in_place(stored: DataFrame, known: dict[str, str]) -> list[str]:
+    """SQL for every column in its stored order, with the ``known`` ones in their declared types."""
+    return [
+        f"CAST({name} AS {known[name.lower()]}) AS {name.lower()}" if name.lower() in known else quoted(name)
+        for name in stored.columns
+    ]
+
+
 def _declared(stored: DataFrame, name: str) -> DataFrame:
     """The declared and optional columns that ``stored`` has, in their declared types.
 
-    A macro table may have any further columns, which are indicators.
+    A macro table may have any further columns, which are indicators, and keeps their order.
     """
-    known = SCHEMAS[name] | ({VOLUME: "bigint"} if "reg_id" in SCHEMAS[name] else {})
+    known = SCHEMAS[name]
+    if name == "macro_rows":
+        return stored.selectExpr(*_cast_in_place(stored, known))
     absent = missing_columns(stored, known)
-    further = [f"`{column}`" for column in stored.columns if name == "macro_rows" and column.lower() not in known]
     typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in known.items() if column not in absent)
-    return stored.selectExpr(*typed, *further)
+    return stored.selectExpr(*typed, *(_volume(stored) if "reg_id" in known else []))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
@@ -82,8 +98,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable
 
     Any other column that the files lack is left out, so a job that uses it stops and names it as well.
     """
-    rows = _declared(require_columns(read_as_stored(spark, data_dir, name), required, name), name)
-    return one_row_per_vehicle(rows) if name == "registrations" else rows
+    return _declared(require_columns(read_as_stored(spark, data_dir, name), required, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -97,11 +112,10 @@ def read_checked(spark: SparkSession, data_dir: str, name: str, required: tuple[
     return read_table(spark, data_dir, name, required or declared)
 
 
-def read_register_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register for a job that stores it anew: a line with a volume stays one row, and further columns stay."""
-    stored = require_columns(read_as_stored(spark, data_dir, "registrations"), REGISTRATION, "registrations")
-    further = (f"`{column}`" for column in stored.columns if column.lower() not in REGISTRATION)
-    return stored.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in REGISTRATION.items()), *further)
+def read_whole_register(spark: SparkSession, data_dir: str, required: Iterable[str] = tuple(REGISTRATION)) -> DataFrame:
+    """The register with its further columns as well, as a job needs it that stores it anew."""
+    stored = require_columns(read_as_stored(spark, data_dir, "registrations"), required, "registrations")
+    return stored.selectExpr(*_cast_in_place(stored.drop(VOLUME), REGISTRATION), *_volume(stored))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

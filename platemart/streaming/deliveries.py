@@ -4,24 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import month_start, utc_day
-from platemart.functions.markets import names_market
+from platemart.functions.markets import market_of
 from platemart.operators.checks import require_columns
 from platemart.operators.deliveries import dated, undated
+from platemart.operators.lookups import without_ids
+from platemart.operators.picking import last_per_key
 from platemart.plans.intake.uploads import SHOWN_FIELDS
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
+from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import REGISTRATION, SCHEMAS
+from platemart.streaming.changes import Changes
 from platemart.streaming.job import StreamJob
 
+MONTH = "month_start"
+
 # What is wrong with a delivery, by the name under which it is counted.
 FAULTS = {
     "n_undated": "datv IS NULL",
     "n_late": "datv < trunc(received_day, 'MM')",
     "n_bad_im_ri": f"im_ri IS NULL OR im_ri NOT IN ({NEW}, {USED})",
-    "n_no_market": "NOT has_market",
+    "n_no_market": "marche IS NULL",
 }
 
 
+def _upsert(changes: Changes, output: OutputFolder, name: str) -> DataFrame:
+    """Apply to the table ``name`` the changes it lacks. Only the months that a changed row left or entered are read."""
+    mark = output.claim_table(name) / "_APPLIED_BATCH"
+    applied = int(mark.read_text() or -1)
+    pending = changes.after(applied)
+    current = last_per_key(pending.drop("before"), ["reg_id"], ["booked_in"])
+    current = current.select("reg_id", "after.newest.*", "after.n_versions").withColumn(MONTH, month_start("datv"))
+    if applied < 0:
+        stored = output.write(name, current.hint("rebalance", MONTH), [MONTH])
+    else:
+        days = pending.selectExpr("explode(array(before.newest.datv, after.newest.datv)) AS datv").dropna()
+        months = [month for (month,) in days.select(month_start("datv")).distinct().collect()]
+        earlier = output.read_like(name, current).where(F.col(MONTH).isin(months))
+        merged = without_ids(earlier, pending.select("reg_id")).unionByName(current).hint("rebalance", MONTH)
+        stored = output.replace_partitions(name, merged, MONTH, months)
+    mark.write_text(str(changes.last_batch))
+    return stored
+
+
 def stream_register_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -30,14 +55,18 @@ def stream_register_upsert(
     feed = require_columns(job.source("registration_feed"), SCHEMAS["registration_feed"], "registration_feed")
     fields = [name for name in REGISTRATION if name != "reg_id"]
     accepted = dated(feed).dropDuplicates(["reg_id", "delivery_id"])
-    current, _ = concurrently(
+    changes, _ = concurrently(
         spark,
-        lambda: job.latest_versions(accepted, fields, n_versions=F.count("*")),
+        lambda: job.follow_versions(accepted, fields, n_versions=F.count("version")),
         lambda: job.append("undated_arrivals", undated(feed)),
     )
-    by_month = current.withColumn("month_start", month_start("datv")).hint("rebalance", "month_start")
-    stored = job.output.refresh(job.name, by_month, "month_start", ["reg_id", "delivery_id", "n_versions"])
-    return stored.select("reg_id", "delivery_id", *SHOWN_FIELDS, "n_versions")
+    return _upsert(changes, job.output, job.name).select("reg_id", "delivery_id", *SHOWN_FIELDS, "n_versions")
+
+
+def _delivery_figures(changed: DataFrame) -> DataFrame:
+    faults = (f"IF({fault}, sign, 0) AS {name}" for name, fault in FAULTS.items())
+    delay = "datediff(received_day, datv) AS max_delay_days"
+    return changed.selectExpr("received_day", "sign * copies AS n_rows", "sign", *faults, delay)
 
 
 def stream_quality_monitor(
@@ -45,13 +74,9 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Watch each day's deliveries for repeats, undated and late rows and invalid codes."""
     job = StreamJob(spark, "delivery_quality", data_dir, output_dir, files_per_batch)
-    described = {"received_day": utc_day("received_at"), "has_market": names_market("march")}
-    feed = job.source("registration_feed").withColumns(described)
-    deliveries = job.aggregate(feed, ["delivery_id", "datv", "im_ri", *described], copies=F.count("*"))
-    days = deliveries.groupBy("received_day").agg(
-        F.sum("copies").alias("n_rows"),
-        F.count("*").alias("n_deliveries"),
-        *(F.expr(f"count_if({fault}) AS {name}") for name, fault in FAULTS.items()),
-        F.expr("max(datediff(received_day, datv)) AS max_delay_days"),
-    )
-    return job.output.write(job.name, days)
+    described = {"received_day": utc_day("received_at"), "marche": market_of("march")}
+    keys = ["delivery_id", "datv", "im_ri", *described]
+    arrivals = job.source("registration_feed").withColumns(described).selectExpr(*keys, "true AS arrived")
+    changes = Changes(arrivals, keys, job.checkpoint, copies=F.count("arrived"))
+    days = changes.totals(_delivery_figures, ["received_day"], largest=["max_delay_days"])
+    return job.output.write(job.name, days.withColumnRenamed("sign", "n_deliveries"))

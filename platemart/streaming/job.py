@@ -4,18 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from platemart.operators.deliveries import VERSION, one_row_per_vehicle, volume_column
-from platemart.sources.literals import literal_table
-from platemart.sources.location import Location
+from platemart.operators.deliveries import VERSION
+from platemart.operators.volumes import volume_column
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_stream
-
-
-def drain(writer: DataStreamWriter, checkpoint: Location) -> None:
-    """Process everything that has arrived since the last run, in as many micro-batches as it takes."""
-    writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start().awaitTermination()
+from platemart.streaming.changes import Changes
+from platemart.streaming.state import drain
 
 
 class StreamJob:
@@ -34,24 +29,11 @@ class StreamJob:
     def source(self, table: str) -> DataFrame:
         return read_stream(self.spark, self._data_dir, table, self._files_per_batch)
 
-    def aggregate(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-        """Fold the waiting ``rows`` into one row of state per key, and return all that state as a table.
-
-        A micro-batch touches only its own keys. Outputs are derived from the state, so a lost one is simply published
-        again. Each aggregate must be its own state, as ``count`` and ``max`` are.
-        """
-        folded = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        drain(folded.writeStream.outputMode("update").format("noop"), self.checkpoint)
-        if not any(commit.name.isdigit() for commit in (self.checkpoint / "commits").children()):
-            return literal_table(self.spark, [], folded.schema.toDDL())
-        state = self.spark.read.format("statestore").load(self.checkpoint.path)
-        return state.select("key.*", "value.*").toDF(*folded.columns)
-
-    def latest_versions(self, deliveries: DataFrame, fields: Sequence[str], **aggregates: Column) -> DataFrame:
-        """The ``fields`` of the newest version of every registration delivered so far, with ``aggregates`` of all."""
-        newest = F.max(F.struct(*VERSION, *fields, *volume_column(deliveries)))
-        state = self.aggregate(deliveries, ["reg_id"], newest=newest, **aggregates)
-        return one_row_per_vehicle(state.select("reg_id", "newest.*", *aggregates))
+    def follow_versions(self, deliveries: DataFrame, fields: Sequence[str], **aggregates: Column) -> Changes:
+        """Keep per registration the ``fields`` of its ``newest`` version, and ``aggregates`` of all its versions."""
+        version = F.struct(*VERSION, *fields, *volume_column(deliveries)).alias("version")
+        versions = deliveries.select("reg_id", version)
+        return Changes(versions, ["reg_id"], self.checkpoint, newest=F.max("version"), **aggregates)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add the waiting ``rows`` to the table ``name`` exactly once, and return the whole table.
@@ -63,10 +45,10 @@ class StreamJob:
         drain(writer, table / "_checkpoint")
         return self.spark.read.schema(rows.schema).parquet(table.path)
 
-    def land(self, name: str, rows: DataFrame) -> DataFrame:
+    def land(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the waiting ``rows`` to the table ``name``, and return that table as a stream.
 
         All steps of a run then see the same rows, whatever else arrives meanwhile.
         """
-        self.append(name, rows)
+        self.append(name, rows, partition_by)
         return self.spark.readStream.schema(rows.schema).parquet(self.output.claim_table(name).path)

@@ -1,21 +1,26 @@
 """Sales figures that follow deliveries and their corrections.
 
-The stream keeps the few fields of each registration's newest version that a figure needs, and each run counts the
-sales among them. A correction therefore moves or withdraws its sale, however late and in whatever order it comes.
+The stream keeps the few fields of each registration's newest version that a figure needs. Each run withdraws what the
+changed registrations contributed before and adds what they contribute now. A correction therefore moves or withdraws
+its sale, however late and in whatever order it comes, and no run recounts the history.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platemart.functions.dates import in_years
 from platemart.functions.numeric import ratio, snap
+from platemart.functions.text import label
 from platemart.operators.deliveries import dated
-from platemart.operators.sales import CODE, count_by, having_label, sales, sum_by
+from platemart.operators.sales import CODE, SALES_COLUMNS, sales, sum_by
 from platemart.operators.series import in_order
+from platemart.operators.volumes import row_volume
 from platemart.plans.enrichment.segments import with_segment_labels
 from platemart.plans.filed.figures import company_forecasts, read_baseline
 from platemart.settings import DEFAULT_STUDY, Study
-from platemart.sources.tables import read_table
+from platemart.sources.tables import REGISTRATION, read_table
 from platemart.streaming.job import StreamJob
 
 WEEK_DAYS = 7
@@ -24,8 +29,16 @@ WEEK_DAYS = 7
 ALERT_GAP = 0.15
 
 
-def _current_sales(job: StreamJob, *fields: str) -> DataFrame:
-    return sales(job.latest_versions(dated(job.source("registration_feed")), ["datv", "im_ri", "march", *fields]))
+def _current_sales(job: StreamJob, *keys: str, labels: Sequence[str] = ()) -> DataFrame:
+    """The ``ventes`` of the registrations' newest versions, per ``keys`` and per label of the columns ``labels``."""
+    groups = [*labels, *keys]
+
+    def contribution(changed: DataFrame) -> DataFrame:
+        sold = sales(changed.select("sign", "newest.*")).withColumns({name: label(name) for name in labels})
+        return sold.selectExpr(*groups, "sign", f"sign * {row_volume(sold)} AS ventes")
+
+    fields = [*SALES_COLUMNS, *(name for name in groups if name in REGISTRATION)]
+    return job.follow_versions(dated(job.source("registration_feed")), fields).totals(contribution, groups).drop("sign")
 
 
 def stream_daily_sales(
@@ -33,7 +46,7 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep the daily sales of each market current as deliveries, repeats and corrections arrive."""
     job = StreamJob(spark, "daily_sales", data_dir, output_dir, files_per_batch)
-    return job.output.write(job.name, count_by(_current_sales(job), "jour", "marche"))
+    return job.output.write(job.name, _current_sales(job, "jour", "marche"))
 
 
 def stream_trailing_week(
@@ -41,7 +54,7 @@ def stream_trailing_week(
 ) -> DataFrame:
     """Keep each city's seven-day sales and their daily mean current as deliveries arrive."""
     job = StreamJob(spark, "trailing_week", data_dir, output_dir, files_per_batch)
-    counts = count_by(having_label(_current_sales(job, "ville"), "ville"), "jour", labels=["ville"])
+    counts = _current_sales(job, "jour", labels=["ville"]).where("ville IS NOT NULL")
     counted_on = F.explode(F.sequence("jour", F.date_add("jour", WEEK_DAYS - 1)))
     sums = sum_by(counts.withColumn("jour", counted_on), "ville", "jour")
     weeks = sums.selectExpr("ville", "jour", "ventes AS ventes_7d", f"ventes / {WEEK_DAYS} AS ventes_ma7")
@@ -53,7 +66,7 @@ def stream_segment_sales(
 ) -> DataFrame:
     """Give arriving sales their segment and keep the monthly segment volumes and shares current."""
     job = StreamJob(spark, "segment_sales", data_dir, output_dir, files_per_batch)
-    codes = count_by(_current_sales(job, CODE), "month_start", labels=[CODE])
+    codes = _current_sales(job, "month_start", labels=[CODE])
     counts = sum_by(with_segment_labels(codes, read_table(spark, data_dir, "type_codes")), "month_start", "segment")
     share = ratio("ventes", F.sum("ventes").over(Window.partitionBy("month_start"))).alias("share")
     return job.output.write(job.name, counts.select("month_start", "segment", F.col("ventes").alias("vol"), share))
@@ -70,10 +83,10 @@ def stream_forecast_monitor(
     job = StreamJob(spark, "forecast_monitor", data_dir, output_dir, files_per_batch)
     this_year, keys = in_years("month_start", study.forecast_year), ["societe", "month_start"]
     forecasts = company_forecasts(read_baseline(spark, data_dir, this_year))
-    counts = count_by(_current_sales(job, "societe").where(this_year & F.isnotnull("societe")), *keys)
+    counts = _current_sales(job, *keys).where(this_year & F.isnotnull("societe"))
 
     so_far = in_order(["societe"], "month_start")
     running = {"ytd_actual": F.sum("ventes").over(so_far), "ytd_forecast": snap(F.sum("forecast").over(so_far))}
-    alert = f"round(abs(ytd_forecast - ytd_actual) / ytd_actual, 9) >= {ALERT_GAP} AS alert"
-    months = counts.join(forecasts, keys, "full").withColumns(running).where("ventes > 0")
+    alert = f"round(abs(try_divide(ytd_forecast - ytd_actual, ytd_actual)), 9) >= {ALERT_GAP} AS alert"
+    months = counts.join(forecasts, keys, "full").withColumns(running).where("ventes IS NOT NULL")
     return job.output.write(job.name, months.selectExpr(*keys, *running, alert))

@@ -17,6 +17,7 @@ from platemart.plans.intake.yearly_files import (
     yearly_rows,
 )
 from platemart.streaming.job import StreamJob
+from platemart.streaming.state import State
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,8 @@ _ARRIVED_SHEET = ("arrived_at", *SHEET)
 
 def _arrived_layouts(job: StreamJob, arrived: DataFrame) -> DataFrame:
     """The layout of every sheet so far. Headers are found on the narrow columns and then fetched, without a sort."""
-    firsts = job.aggregate(arrived, _ARRIVED_SHEET, row_id=F.min("row_id"), n_rows=F.count("*"))
+    sheets = arrived.groupBy(*_ARRIVED_SHEET).agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
+    firsts = State(sheets, job.checkpoint).rows()
     headers = header_rows(arrived, firsts.withColumn("n_rows", F.col("n_rows") - 1), _ARRIVED_SHEET)
     return yearly_layouts(job.append("arrived_headers", headers).distinct())
 
@@ -48,6 +50,7 @@ def stream_yearly_file_intake(
 
     texts = rows_below_header(arrived, layouts, FIELDS, _ARRIVED_SHEET).select(*field_texts())
     unseen = typed_rows(texts.select(row_digest(*FIELDS).alias("digest"), *FIELDS)).dropDuplicates(["digest"])
-    months = job.append("cleaned_arrivals", unseen, ["annee"]).groupBy(month_start("datv").alias("month_start"))
+    months = job.land("cleaned_arrivals", unseen, ["annee"]).groupBy(month_start("datv").alias("month_start"))
     months = months.agg(F.count("*").alias("n_rows"), F.min("datv").alias("first_day"), F.max("datv").alias("last_day"))
-    return job.output.write(job.name, months)
+    # The summary's state lies inside the table it follows, so if that is lost both start again.
+    return job.output.write(job.name, State(months, job.output.table("cleaned_arrivals") / "_summary").rows())

@@ -8,7 +8,8 @@ from platemart import cli
 from platemart.catalog import all_jobs
 from platemart.plans.intake.importing import import_sheets
 from platemart.plans.intake.yearly_files import clean_yearly_files
-from platemart.sources.csv_files import MAX_CELLS, read_sheet_files
+from platemart.sources.csv_files import read_sheet_files
+from platemart.sources.csv_folder import MAX_CELLS
 from tests.support import assert_as_stated, input_folder, save, stored, stored_table, tuples
 
 
@@ -68,7 +69,7 @@ def test_hand_kept_sheets_are_found_below_their_titles(tmp_path):
 
 
 def test_rows_of_any_width_are_read_whole_and_files_that_are_no_sheets_are_skipped(spark, tmp_path, caplog):
-    wide = ["line\nbreak", 'a "quote", a comma', *map(str, range(300))]
+    wide = ["line\nbreak", 'a "quote", a comma', *map(str, range(20_000))]
     save(tmp_path / "wide.csv", [["short"], wide])
     # Bytes made up for the test, in place of a workbook that was given the wrong name.
     (tmp_path / "binary.csv").write_bytes(b"PK\x03\x04\xff\xfe,\x00\x9c")
@@ -92,7 +93,7 @@ def test_a_later_file_refiles_an_earlier_one_whatever_their_sizes(spark, tmp_pat
 
 def test_a_hand_written_upload_with_volumes_goes_from_import_to_comparison(spark, tmp_path, caplog):
     header = ["DATV", "MARQUE", "CD_TYP_CONS", "CD_GENRE", "VENTES"]
-    lines = [("2026-01-05", 30), ("2026-01-20", ""), ("2026-01-20", ""), ("2026-02-01", 50), ("soon", 7)]
+    lines = [("2026-01-05", 30), ("2026-01-20", "n/d"), ("2026-01-20", 2), ("2026-02-01", 50), ("soon", 7)]
     save(tmp_path / "in/registration_feed/2026.csv", [header, *([day, "A", "K1", 12, n] for day, n in lines)])
     save(tmp_path / "in/registration_feed/partial.csv", [header[:3], ["2026-01-05", "A", "K1"]])
     filed = [[company, "baseline", "trend", "VP", "2026-01-01", 20] for company in "ST"]
@@ -112,7 +113,7 @@ def test_an_imported_upload_merges_into_an_imported_register_once(spark, tmp_pat
     for _ in range(2):
         import_sheets(spark, str(tmp_path / "in"), data)
         merged = all_jobs()["annual_upload_merge"](spark, data, str(tmp_path / "out"))
-        assert tuples(merged.groupBy("change_kind").count()) == [("inserted", 3), ("kept", 2)]
+        assert tuples(merged.groupBy("change_kind").sum("ventes")) == [("inserted", 3), ("kept", 2)]
     assert "1 rows without a valid date" in caplog.text
 
 

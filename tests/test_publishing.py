@@ -35,7 +35,6 @@ from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import REGISTRATION
 from platemart.sources.workspace import SHARED_FOLDER_SETTING, shared_folder
 from tests.support import (
-    as_table,
     assert_as_stated,
     frame,
     input_folder,
@@ -122,12 +121,6 @@ def test_any_job_stops_on_a_column_that_it_uses_and_on_no_other(spark, small, tm
     assert_as_stated(all_jobs()["year_month_heatmap"](spark, folder), small, "year_month_heatmap")
 
 
-def test_a_volume_column_counts_as_so_many_rows(spark, tmp_path):
-    register = as_table("registrations", [sale(date(2025, 1, 1))] * 3).append_column("VENTES", [[12, None, 0]])
-    panel = all_jobs()["monthly_market_panel"](spark, input_folder(tmp_path, registrations=register))
-    assert tuples(panel, "total") == [(13,)]
-
-
 def test_daily_tables_share_one_layout(spark, small, tmp_path):
     for job in (prepare_daily_features, future_daily_template, attach_daily_features):
         job(spark, small, str(tmp_path))

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from platemart.operators.lookups import BROADCAST_SETTING
+from platemart.sources.growing import GrowingTable
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import SCHEMAS
+from platemart.streaming.changes import Changes
 from platemart.streaming.deliveries import stream_quality_monitor, stream_register_upsert
 from platemart.streaming.job import StreamJob
 from platemart.streaming.sales import (
@@ -20,6 +22,7 @@ from platemart.streaming.sales import (
     stream_segment_sales,
     stream_trailing_week,
 )
+from platemart.streaming.state import RETAINED_BATCHES, STATE_DEFAULTS, State
 from platemart.streaming.yearly_files import stream_yearly_file_intake
 from tests.support import as_table, assert_as_stated, sale, stated, stored, stored_table, tuples
 
@@ -70,9 +73,9 @@ def stop_after(monkeypatch, owner: type, method: str) -> None:
     ("job", "owner", "method"),
     [
         (stream_daily_sales, OutputFolder, "write"),
-        (stream_trailing_week, StreamJob, "aggregate"),
-        (stream_segment_sales, OutputFolder, "write"),
-        (stream_forecast_monitor, StreamJob, "aggregate"),
+        (stream_trailing_week, GrowingTable, "add"),
+        (stream_segment_sales, Changes, "totals"),
+        (stream_forecast_monitor, State, "__init__"),
         (stream_quality_monitor, OutputFolder, "write"),
         (stream_register_upsert, OutputFolder, "_switch"),
     ],
@@ -139,17 +142,51 @@ def test_a_lost_output_is_published_again_from_the_state(landing, awkward, job,
     assert_as_stated(folder.run(job), awkward, job.__name__)
 
 
-def test_thirty_batches_each_touch_only_their_own_ids(spark, landing, setting):
-    setting("spark.sql.shuffle.partitions", 2)
-    folder, version = landing("registration_feed"), {"received_at": datetime(2026, 3, 1, tzinfo=UTC)}
-    for batch in range(30):
-        rows = [version | sale(date(2026, 1, 1), reg_id=5 * batch + n, delivery_id=10 * batch + n) for n in range(10)]
-        folder.deliver(as_table("registration_feed", rows))
-        if batch % 15 == 14:
-            assert tuples(folder.run(stream_daily_sales)) == [(date(2026, 1, 1), "VP", 5 * batch + 10)]
-    reader = spark.read.format("statestore").options(readChangeFeed=True, changeStartBatchId=0)
-    changes = reader.load(f"{folder.output}/_checkpoints/daily_sales").groupBy("batch_id").count()
-    assert tuples(changes) == [(batch, 10) for batch in range(30)]
+def overlapping_delivery(number: int) -> pa.Table:
+    """Ten sales on the day ``number`` of January, of which five correct those of the delivery before."""
+    version = {"received_at": datetime(2026, 3, 1, tzinfo=UTC)} | sale(date(2026, 1, number))
+    ids = ({"reg_id": 5 * number + n, "delivery_id": 10 * number + n} for n in range(10))
+    return as_table("registration_feed", [version | own for own in ids])
+
+
+def sales_after(number: int) -> list[tuple]:
+    return [(date(2026, 1, day), "VP", 10 if day == number else 5) for day in range(1, number + 1)]
+
+
+def test_thirty_runs_each_read_only_the_ids_that_changed(spark, landing, setting, monkeypatch):
+    setting("spark.sql.shuffle.partitions", 1)
+    folder, touched_since, rows_read = landing("registration_feed"), State.touched_since, []
+
+    def counted(state: State, first_batch: int):
+        rows_read.append(touched_since(state, first_batch).count())
+        return touched_since(state, first_batch)
+
+    monkeypatch.setattr(State, "touched_since", counted)
+    for number in range(1, 31):
+        folder.deliver(overlapping_delivery(number))
+        assert tuples(folder.run(stream_daily_sales)) == sales_after(number)
+    assert rows_read == [10] + [15] * 29
+    assert "RocksDB" in Path(folder.output, "_checkpoints/daily_sales/offsets/0").read_text()
+    assert [spark.conf.get(name, None) for name in STATE_DEFAULTS] == [None, None]
+
+
+def test_more_batches_than_spark_retains_are_booked_from_the_whole_state(landing, setting):
+    setting("spark.sql.shuffle.partitions", 1)
+    setting(RETAINED_BATCHES, 3)
+    folder = landing("registration_feed")
+    folder.deliver(overlapping_delivery(1))
+    folder.run(stream_daily_sales)
+    folder.deliver(*map(overlapping_delivery, range(2, 7)))
+    assert tuples(folder.run(stream_daily_sales)) == tuples(folder.run(stream_daily_sales)) == sales_after(6)
+
+
+def test_a_corrected_volume_replaces_the_earlier_one(landing, setting):
+    setting("spark.sql.shuffle.partitions", 1)
+    folder, day = landing("registration_feed"), date(2026, 1, 1)
+    for hour, volume in enumerate([3e9, -2.5]):
+        row = {"delivery_id": hour, "received_at": datetime(2026, 3, 1, hour, tzinfo=UTC), "reg_id": 1} | sale(day)
+        folder.deliver(as_table("registration_feed", [row]).append_column("ventes", [[volume]]))
+        assert tuples(folder.run(stream_daily_sales)) == [(day, "VP", volume)]
 
 
 def test_yearly_files_in_any_order_and_twice(landing, awkward, monkeypatch):

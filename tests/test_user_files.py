@@ -1,6 +1,8 @@
-"""A user's own files: importing, appending and comparing them, and counting repeated entries once."""
+"""A user's own files: importing and comparing them, and counting repeated entries once."""
 
 import csv
+import io
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -9,11 +11,10 @@ from pytest import approx
 from platemart.errors import InputError
 from platemart.operators.lookups import BROADCAST_SETTING
 from platemart.plans.forecasts.upload_gaps import upload_file_comparison
-from platemart.plans.intake.appending import upload_file_append
 from platemart.plans.intake.importing import import_sheets
 from platemart.plans.intake.register import register_deduplication
 from platemart.settings import Study
-from platemart.sources.outputs import OutputFolder
+from platemart.sources.csv_files import read_sheet_files, read_text_table
 from tests.support import input_folder, report, sale, save, stored, tuples
 
 HEADER = ["DATV", "MARQUE", "CD_TYP_CONS", "CD_GENRE"]
@@ -41,33 +42,57 @@ def test_cells_survive_every_line_ending_and_records_are_numbered_by_name(spark,
     assert sorted(stored(tmp_path, "brand_groups").entry_id) == [1, 2]
 
 
-def test_uploaded_files_are_appended_once_even_after_a_stop(spark, tmp_path, monkeypatch):
-    genres = [{"cd_genre_num": "12", "march_type": "VU"}]
-    data = input_folder(tmp_path / "data", registrations=[sale(DAY, reg_id=40)], genre_markets=genres)
-    line, out = ["2026-01-05", "A", "K", "12.0"], tmp_path / "out"
-    save(tmp_path / "in/a.csv", [HEADER, line, line, ["soon", *line[1:]]])
-    save(tmp_path / "in/b.csv", [[*HEADER, "VENTES", "VENTES"], [*line, " 7 ", 1], [*line, "many", 1]])
-    save(tmp_path / "in/c.csv", [HEADER[:2], line])
-
-    def append() -> list[tuple]:
-        extended = upload_file_append(spark, data, str(out), str(tmp_path / "in"))
-        return tuples(extended, "reg_id", "type_marche", "ventes", "sheet_name")
-
-    def stop(*_, **__):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(OutputFolder, "write_all", stop)
-        append()
-    save(tmp_path / "in/0.csv", [HEADER, line])
-    assert append() == [
-        (40, "VP", 1, None), (41, "VU", 1, "a"), (42, "VU", 1, "a"), (43, "VU", 7, "b"), (44, "VU", 0, "b"),
-        (45, "VU", 1, "0"),
-    ]
-    sheets = stored(out, "upload_sheets").sort_values("sheet_name")
-    assert list(sheets.status) == ["accepted", "applied", "applied", "rejected"]
-    assert sheets.missing_columns.iloc[-1] == "CD_TYP_CONS, CD_GENRE"
-    assert dict(stored(out, "market_volumes")[["type_marche", "ventes"]].values) == {"VP": 1, "VU": 10}
+def test_every_file_is_imported_or_listed_with_its_reason(spark, tmp_path, caplog):
+    folder = tmp_path / "in [1]/brand_groups"
+    for name in ("_2024.csv", "_old/a b%.csv", "plain.csv", "._plain.csv", "_temporary/0.csv"):
+        save(folder / name, [["marque", "groupe"], [name, "G"]])
+    save(folder / "notes.csv", [["no", "header"]])
+    (folder / "empty.csv").touch()
+    # Bytes made up for the test, in place of a file in another encoding.
+    (folder / "latin.csv").write_bytes(b"marque,groupe\nCitro\xebn,G\n")
+    import_sheets(spark, str(folder.parent), str(tmp_path))
+    assert sorted(stored(tmp_path, "brand_groups").marque) == ["_2024.csv", "_old/a b%.csv", "plain.csv"]
+    manifest = stored(tmp_path, "import_manifest")
+    assert len(manifest) == 8 and dict(manifest[["path", "skipped_because"]].dropna().values) == {
+        "._plain.csv": "it is a hidden or temporary file",
+        "_temporary/0.csv": "it is a hidden or temporary file",
+        "empty.csv": "it is empty or cannot be opened",
+        "latin.csv": "it is no UTF-8 text",
+        "notes.csv": "it has no header",
+    }
+    assert caplog.text.count("is skipped") == 5
+
+
+def test_hundreds_of_files_in_every_dialect_read_as_pythons_csv_module_wrote_them(spark, tmp_path):
+    draw, expected = random.Random(0), []
+
+    def cell() -> str:
+        # Short strings of the characters that CSV readers treat specially, made up for the test.
+        return "".join(draw.choices('",;\r\n a\\é', k=draw.randint(1, 4)))
+
+    for number in range(300):
+        rows = [[cell() for _ in range(draw.randint(1, 3))] for _ in range(draw.randint(1, 4))]
+        ending, text = draw.choice(["\n", "\r\n", "\r"]), io.StringIO()
+        csv.writer(text, lineterminator=ending, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows(rows)
+        content = text.getvalue().removesuffix(draw.choice(["", ending]))
+        (tmp_path / f"{number:03}.csv").write_bytes(content.encode(draw.choice(["utf-8", "utf-8-sig"])))
+        expected += [(f"{number:03}", row) for row in rows]
+    found = tuples(read_sheet_files(spark, str(tmp_path)), "row_id", "sheet_name", "cells")
+    assert [row[1:] for row in found] == expected
+
+
+def test_the_parts_of_a_sheet_share_one_header(spark, tmp_path):
+    for part in range(3):
+        save(tmp_path / f"sales.csv/part-{part}.csv", [["A", "B"], [part, "x"]])
+    rows = tuples(read_sheet_files(spark, str(tmp_path)), "row_id", "sheet_name", "cells")
+    assert [row[1:] for row in rows] == [("sales", cells) for cells in (["A", "B"], ["0", "x"], ["1", "x"], ["2", "x"])]
+
+
+def test_a_large_file_without_inner_line_breaks_is_read_by_several_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 4096)
+    save(tmp_path / "long.csv", [["A", "B"], *([number, "x,y"] for number in range(2000))])
+    lines = read_text_table(spark, str(tmp_path / "long.csv")).lines
+    assert lines.rdd.getNumPartitions() > 3 and tuples(lines) == sorted((str(number), "x,y") for number in range(2000))
 
 
 def test_an_upload_is_weighed_and_months_outside_the_forecast_year_carry_it(spark, tmp_path):
