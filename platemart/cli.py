@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 
 from platemart.catalog import all_jobs
 from platemart.plans.intake.importing import import_sheets
+from platemart.plans.mining.own_files import mine_csv
+from platemart.plans.mining.type_codes import K_MAX, K_MIN
 from platemart.session import build_session
 from platemart.settings import Study
 from platemart.sources.csv_files import write_csv
@@ -67,6 +69,11 @@ def _import(options: argparse.Namespace) -> None:
     import_sheets(build_session(options.master), options.source, options.output, options.separator)
 
 
+def _mine(options: argparse.Namespace) -> None:
+    spark, settings = build_session(options.master), (options.k_min, options.k_max, options.date, options.separator)
+    mine_csv(spark, options.file, OutputFolder(spark, options.output), *settings).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platemart", description="Vehicle-registration analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -87,6 +94,15 @@ def _parser() -> argparse.ArgumentParser:
     sheets.add_argument("source", help="folder with a subfolder of CSV files per table")
     sheets.add_argument("--output", required=True, help="folder for the input tables")
     sheets.add_argument("--separator", default=",")
+
+    mine = commands.add_parser("mine", help="cluster and mine a sales CSV without importing it")
+    mine.set_defaults(action=_mine)
+    mine.add_argument("file", help="a CSV file, or a folder of its parts")
+    mine.add_argument("--output", required=True, help="folder for the clusters and rules")
+    mine.add_argument("--k-min", type=int, default=K_MIN)
+    mine.add_argument("--k-max", type=int, default=K_MAX)
+    mine.add_argument("--date", action="append", default=[], metavar="HEADER", help="a further column of dates")
+    mine.add_argument("--separator", default=",")
     return parser
 
 
