@@ -82,6 +82,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flatten(pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
 
 
+def encoded_terms(texts: pa.Array, ascii_letters: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, which of them stands at each position, and where each text's positions start.
+
+    A term is a longest run of ``ascii_letters`` and characters beyond ASCII, after A to Z are put in lower case.
+    """
+    data, offsets = raw_bytes(pc.ascii_lower(texts), after=b" ")
+    in_term = (np.isin(np.arange(256), list(ascii_letters.encode())) | (np.arange(256) > 127))[data]
+    starts, ends = np.flatnonzero(np.diff(in_term, prepend=False)).reshape(-1, 2).T
+    encoded = as_binaries(data[in_term], offsets_of(ends - starts)).dictionary_encode()
+    return encoded.dictionary.view(pa.string()), encoded.indices.to_numpy(), np.searchsorted(starts, offsets)
+
+
 def positions_in(values: pa.Array | np.ndarray, among: pa.Array) -> np.ndarray:
     """The position of each value in ``among``, or -1."""
     return pc.index_in(values, value_set=among).fill_null(-1).to_numpy()

@@ -1,6 +1,6 @@
 """The main text of web pages: what is left when the text that a host repeats across its pages is taken away.
 
-A page becomes a stream of tokens, one for the tag of each block and one for each word. The streams of a host are
+A whole page becomes a stream of tokens, one for the tag of each block and one for each word. A host's streams are
 concatenated, and a suffix array brings together the places where the same run of tokens starts. A longer repeat is
 a chain of such runs. Markup alone already rules out menus, adverts and the like, also on a host's only page.
 """
@@ -8,7 +8,7 @@ a chain of such runs. Markup alone already rules out menus, adverts and the like
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, repeat
+from itertools import accumulate, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +29,23 @@ from platemart.sources.workspace import materialize
 _HASH_SEED = 42
 _FEWEST_PAGES_PER_SHARD, _MOST_PAGES_PER_SHARD = 16, 192
 _REPORT = "host string, run string, pages long"
+_EXTRACTED = "text string, n_template_words long, n_markup_words long"
 
 
 @dataclass(frozen=True)
 class TemplateRule:
     """Boilerplate is a run of ``run_tokens`` found on ``min_pages`` and the ``min_share`` of a host's distinct pages.
 
-    Where the markup declares an article, removing text from it takes twice as many pages.
+    Where the markup declares an article, removing text from it takes twice as many pages. A page that would lose more
+    than ``max_loss`` of its content, or ``max_article_loss`` of a declared article, is a near copy of other pages. What
+    it repeats is then the article itself, and stays.
     """
 
     run_tokens: int = 8
     min_pages: int = 3
     min_share: float = 0.4
+    max_loss: float = 0.8
+    max_article_loss: float = 0.6
 
     def pages_needed(self) -> Column:
         return F.greatest(F.lit(self.min_pages), F.round(self.min_share * F.col("host_pages"), 9))
@@ -98,11 +103,11 @@ def _frequent_runs(shard: pa.Table, rule: TemplateRule) -> pa.Table:
 
 
 def _token_streams(hosted: DataFrame) -> DataFrame:
-    """Replace ``html`` by the ``stream`` of its content. Copies that lie close together are merged at once."""
+    """Replace ``html`` by the ``stream`` of the whole page. Copies that lie close together are merged at once."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            streams = [_stream(read_content(source).blocks) for source in batch["html"].to_pylist()]
+            streams = [_stream(read_content(source).page) for source in batch["html"].to_pylist()]
             rows = {page: row for row, page in enumerate(zip(batch["host"].to_pylist(), streams)) if page[1]}
             tokenised = batch.drop_columns("html").append_column("stream", pa.array(streams, pa.string()))
             yield tokenised.take(pa.array(rows.values(), pa.int32()))
@@ -151,22 +156,37 @@ def learn_templates(pages: DataFrame, rule: TemplateRule = TemplateRule(), shard
     return runs.where(F.col("pages") >= rule.pages_needed()).select("host", "run", "pages", "host_pages")
 
 
-def _unique_text(content: Content, template: pa.Array | None, run_tokens: int) -> str:
-    """Join a page's blocks without the words that the hashed runs in ``template`` cover."""
-    whole = " ".join(block.text for block in content.blocks)
-    if not template or not (starts := np.isin(_run_hashes(_stream(content.blocks), run_tokens), template)).any():
-        return whole
-    unique, position, kept = np.convolve(starts, np.ones(run_tokens)) == 0, 0, []
-    for block in content.blocks:
-        words = block.text.split(" ")
-        left = list(compress(words, unique[position + 1 : position + 1 + len(words)]))
-        position += 1 + len(words)
-        # A run that only reaches into a block does not cut it, and a few words amid boilerplate are its filled slots.
-        if left and len(words) - len(left) < run_tokens - 1:
-            kept += words
-        elif len(left) >= run_tokens:
-            kept += left
-    return " ".join(kept) or whole
+def _unique_words(words: list[str], covered: np.ndarray, run_tokens: int) -> np.ndarray:
+    """Which words of a block stay. A run that only reaches into it cuts nothing; a few words amid runs are slots."""
+    n_covered = int(covered.sum())
+    if n_covered < min(len(words), run_tokens - 1):
+        return np.ones(len(words), bool)
+    return ~covered & (len(words) - n_covered >= run_tokens)
+
+
+def _main_text(
+    content: Content, runs: pa.Array | None, firm_runs: pa.Array | None, rule: TemplateRule
+) -> tuple[str, int, int]:
+    """A page's text without the words under the hashed ``runs``, and how many words they and the markup removed."""
+    sizes = [block.text.count(" ") + 1 for block in content.page]
+    whole, n_chosen = " ".join(block.text for block in content.blocks), sum(sizes[number] for number in content.chosen)
+    if not runs or not np.isin(hashes := _run_hashes(_stream(content.page), rule.run_tokens), runs).any():
+        return whole, 0, sum(sizes) - n_chosen
+
+    def coverage(template: pa.Array) -> list[np.ndarray]:
+        covered = np.convolve(np.isin(hashes, template), np.ones(rule.run_tokens)) > 0
+        return [covered[end - size : end] for size, end in zip(sizes, accumulate(size + 1 for size in sizes))]
+
+    covered, kept = coverage(runs), []
+    n_outside = sum(int(covered[number].sum()) for number in set(range(len(sizes))) - set(content.chosen))
+    cuts = coverage(firm_runs) if content.declared else covered
+    for number in content.chosen:
+        words = content.page[number].text.split(" ")
+        kept += compress(words, _unique_words(words, cuts[number], rule.run_tokens))
+    n_cut = n_chosen - len(kept)
+    if n_cut > n_chosen * (rule.max_article_loss if content.declared else rule.max_loss):
+        kept, n_cut = [whole], 0
+    return " ".join(kept), n_outside + n_cut, sum(sizes) - n_chosen - n_outside
 
 
 def extract_main_text(
@@ -175,7 +195,7 @@ def extract_main_text(
     """Per page: ``page_id``, ``url`` and ``text``, the article's blocks in page order joined by single spaces.
 
     ``templates`` may come from :func:`learn_templates` on an earlier crawl; by default they are learned from
-    ``pages``. A page that would lose everything to them keeps its text, for it is then the host's often copied article.
+    ``pages``. ``n_template_words`` counts the removed words that they cover, and ``n_markup_words`` the others.
 
     Null or empty HTML gives an empty text, and HTML is read whole, however long or broken. A page without a host is
     judged by its markup alone. Pages with the same content count once towards a template and each get their row,
@@ -190,10 +210,11 @@ def extract_main_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             contents = map(read_content, batch["html"].to_pylist())
-            texts = [
-                _unique_text(content, (firm_runs if content.declared else runs).values, rule.run_tokens)
+            results = (
+                _main_text(content, runs.values, firm_runs.values, rule)
                 for content, runs, firm_runs in zip(contents, batch["runs"], batch["firm_runs"])
-            ]
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            )
+            yield pa.record_batch([batch["page_id"], batch["url"], *map(pa.array, zip(*results))], schema.names)
 
-    return rows.mapInArrow(extract, StructType([*rows.select("page_id", "url").schema]).add("text", "string"))
+    schema = StructType([*rows.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
+    return rows.mapInArrow(extract, schema)

@@ -32,19 +32,29 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _BEFORE_MARKER_NAME, "<")
 
 
+def _head(role: Column) -> Column:
+    return F.concat(F.lit(OPEN), escape(role))
+
+
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``. Only overlong conversations are ranked, by a range sort that spans as many tasks as it needs."""
-    turns = turns.withColumn("conversation", F.struct("conv_id"))
+    """Add ``part`` and ``side``: 0 for a part's own turns, and -1 and 1 for the roles just before and after them.
+
+    Only overlong conversations are ranked, by a range sort that spans as many tasks as it needs.
+    """
+    turns, unsplit = turns.withColumn("conversation", F.struct("conv_id")), (*_ORDER, "0 AS part", "0 AS side")
     overlong = stage(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part))
     if overlong.isEmpty():
-        return turns.select(*_ORDER, F.lit(0).alias("part"))
+        return turns.selectExpr(*unsplit)
     rows = turns.join(overlong, "conversation", "left_semi")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     rows = materialize(rows.orderBy(*_ORDER, "row").withColumn("row", F.monotonically_increasing_id()))
     rows = materialize(number_rows(rows, "row", "rank"))
     rows = rows.join(materialize(rows.groupBy("conversation").agg(F.min("rank").alias("first_rank"))), "conversation")
-    parted = rows.selectExpr(*_ORDER, f"int((rank - first_rank) div {turns_per_part}) AS part")
-    return turns.join(overlong, "conversation", "left_anti").select(*_ORDER, F.lit(0).alias("part")).unionByName(parted)
+    # A turn is also the neighbour of the part in which the place before or after its own lies.
+    own_part, part = (f"int(floor((rank - first_rank{shift}) / {turns_per_part}))" for shift in ("", " - side"))
+    sides = rows.withColumn("side", F.explode(F.lit([-1, 0, 1]))).where(f"side = 0 OR {part} != {own_part}")
+    parted = sides.selectExpr(*_ORDER, f"{part} AS part", "side")
+    return turns.join(overlong, "conversation", "left_anti").selectExpr(*unsplit).unionByName(parted)
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -61,16 +71,21 @@ def _merge_roles(turns: Column) -> Column:
 
 
 def _fragments(blocks: Column, loss_role: str) -> Column:
-    """The strings that make up the output, in order, each marked with whether it lies under the loss mask."""
+    """The strings that make up the output, in order, each marked with whether it lies under the loss mask.
+
+    A block is not opened if it continues the ``role_before`` its part, nor closed if the ``role_after`` continues it.
+    """
 
     def fragment(text: Column, learned: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(learned).alias("learned"))
 
-    def of_block(block: Column) -> Column:
+    def of_block(block: Column, place: Column) -> Column:
         learned = block["role"] == loss_role
         body = F.transform(block["texts"], lambda text: F.array(fragment(F.lit(TEXT)), fragment(escape(text), learned)))
-        head = fragment(F.concat(F.lit(OPEN), escape(block["role"])))
-        return F.concat(F.array(head), F.flatten(body), F.array(fragment(F.lit(CLOSE))))
+        was_open = (place == 0) & (block["role"] == F.col("role_before"))
+        stays_open = (place == F.size(blocks) - 1) & (block["role"] == F.col("role_after"))
+        head, tail = F.when(was_open, "").otherwise(_head(block["role"])), F.when(stays_open, "").otherwise(CLOSE)
+        return F.concat(F.array(fragment(head)), F.flatten(body), F.array(fragment(tail)))
 
     return F.flatten(F.transform(blocks, of_block))
 
@@ -87,29 +102,36 @@ def _loss_spans(fragments: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
-    """Per conversation: ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
+    """Per conversation: ``conv_id``, ``part``, the ``formatted`` text, its ``loss_spans`` and ``role_before``.
 
     A span gives the start, from zero, and the length in code points of one text of ``loss_role``. A conversation of
     more than ``turns_per_part`` turns comes in several rows, numbered by ``part``, so that no task gathers all of it.
-    Each part is well-formed, and so are all of them joined in order.
+    Joined in order they are the same text at any part size. ``role_before`` is the last role of the part before.
 
     Turns are ordered by ``turn``, nulls first, then by role and text. A null role or text is empty, and texts stay
     whole, however long. A repeated row is a turn of its own. Rows without a ``conv_id`` form one conversation. Other
     columns are ignored, and no rows give no rows.
     """
     turns = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    collected = _with_parts(turns, turns_per_part).groupBy("conv_id", "part")
-    collected = collected.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return collected.withColumn("fragments", _fragments(_merge_roles(F.col("turns")), loss_role)).select(
+    collected = _with_parts(turns, turns_per_part).groupBy("conv_id", "part").agg(
+        F.expr("sort_array(collect_list(struct(turn, role, text)) FILTER (WHERE side = 0)) AS turns"),
+        F.expr("max(role) FILTER (WHERE side < 0) AS role_before"),
+        F.expr("max(role) FILTER (WHERE side > 0) AS role_after"),
+    )
+    merged = collected.where("size(turns) > 0").withColumn("blocks", _merge_roles(F.col("turns")))
+    return merged.withColumn("fragments", _fragments(F.col("blocks"), loss_role)).select(
         "conv_id",
         "part",
         F.array_join("fragments.text", "").alias("formatted"),
         _loss_spans(F.col("fragments")).alias("loss_spans"),
+        "role_before",
     )
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The ``(role, text)`` turns that a formatted text was made from."""
+def parse_turns(formatted: Column, role_before: Column | None = None) -> Column:
+    """The ``(role, text)`` turns that a formatted text was made from. A later part needs its ``role_before``."""
+    if role_before is not None:
+        formatted = F.when(formatted.startswith(TEXT), F.concat(_head(role_before), formatted)).otherwise(formatted)
 
     def of_block(fields: Column) -> Column:
         role = unescape(F.substr(fields[0], F.lit(len(OPEN) + 1))).alias("role")

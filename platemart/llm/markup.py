@@ -41,6 +41,12 @@ _ROLE_WORDS = {
 }
 _ROLE_WORDS = {role: frozenset(words.split()) for role, words in _ROLE_WORDS.items()}
 
+# Inside an article most suspect words may just as well name a topic. These do not, and these only name a layout.
+_SURE_WORDS = frozenset(f"{_ADVERT_WORDS} breadcrumb breadcrumbs comment comments disqus navbar sidebar".split())
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block box button buttons container form icons links list posts section tools wrap wrapper".split()
+)
+
 _TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
     r"|(script|style|title|textarea|iframe)(?=[\s/>])(?:[^>]*+(?<=/)>|.*?(?:</\1[^>]*+>|\Z))"
@@ -63,11 +69,16 @@ class Block(NamedTuple):
 
 
 class Content(NamedTuple):
-    """A page's blocks, and whether its markup names them as the article."""
+    """All blocks of a ``page``, the numbers of those ``chosen``, and whether its markup names these as the article."""
 
-    blocks: list[Block]
+    page: list[Block]
+    chosen: list[int]
     declared: bool
 
+    @property
+    def blocks(self) -> list[Block]:
+        return [self.page[number] for number in self.chosen]
+
 
 @dataclass
 class _Element:
@@ -77,6 +88,7 @@ class _Element:
     start: int
     end: int = 0
     closed: bool = False
+    in_article: bool = False
 
     def holds_any(self, numbers: list[int]) -> bool:
         """Whether one of these blocks, given in ascending order, lies inside."""
@@ -91,7 +103,20 @@ def _decoded(text: str) -> str:
     return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _role(tag: str, attributes: str, in_sentence: bool) -> str | None:
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+
+
+def _is_plainly_furniture(classes: str, element_id: str) -> bool:
+    """Whether names leave no doubt. An id is often made from a heading, so it must say nothing else."""
+    if _name_words(classes) & _SURE_WORDS:
+        return True
+    suspect, names = _ROLE_WORDS["suspect"], map(_name_words, [element_id, *classes.split()])
+    plain = (words for words in names if words & suspect and words <= suspect | _LAYOUT_WORDS)
+    return any(len(words) > 1 or words & _SURE_WORDS for words in plain)
+
+
+def _role(tag: str, attributes: str, in_sentence: bool, in_article: bool) -> str | None:
     role = _ROLE_OF_TAG.get(tag)
     if not attributes or role == "furniture" or tag in ("html", "body", "main"):
         return role
@@ -99,10 +124,13 @@ def _role(tag: str, attributes: str, in_sentence: bool) -> str | None:
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return "furniture"
     if names := " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values):
-        words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+        words = _name_words(names)
         if in_sentence and words.isdisjoint(_ADVERT_WORDS.split()):
             return role
         named = next((role for role, known in _ROLE_WORDS.items() if words & known), None)
+        if named == "suspect" and in_article and not role and "role" not in values:
+            if not _is_plainly_furniture(values.get("class", ""), values.get("id", "")):
+                return "doubtful" if tag in BLOCK_TAGS else None
         if named == "suspect" or (not role and tag in BLOCK_TAGS and tag != "p" and tag not in HEADINGS):
             return named
     return role
@@ -150,12 +178,14 @@ class _Outline:
             self._close(self._open[-1].block_tag)
         is_empty = tag in VOID_TAGS or (attributes.endswith("/") and tag != "a" and tag not in BLOCK_TAGS)
         in_sentence = tag not in BLOCK_TAGS and self._open[-1].block_tag == "p" and bool(self._pieces)
-        role = None if is_empty or self._open_tags["code"] else _role(tag, attributes, in_sentence)
+        in_article = self._open[-1].in_article
+        role = None if is_empty or self._open_tags["code"] else _role(tag, attributes, in_sentence, in_article)
         if role or tag in BLOCK_TAGS:
             self._end_block()
         if not is_empty and (tag != "a" or "href" in attributes.lower()):
             block_tag = tag if tag in BLOCK_TAGS else self._open[-1].block_tag
-            self._open.append(_Element(tag, role, block_tag, len(self.blocks)))
+            in_article = in_article or "article" in (tag, role)
+            self._open.append(_Element(tag, role, block_tag, len(self.blocks), in_article=in_article))
             self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -200,6 +230,10 @@ def _without_furniture(page: _Outline, articles: list[_Element], titles: list[in
         if not element.closed:
             element.end = min(element.end, starts[bisect_left(starts, element.start)])
     headers = _blocks_of(page.with_role("header")) - (headings & _blocks_of(page.with_role("article", "main")))
+    # Inside an article a doubtful name needs a second sign: that there is nothing but links and headings.
+    prose = sorted(set(range(len(page.blocks))) - page.mostly_links - headings)
+    links = sorted(page.mostly_links - headings)
+    asides += [e for e in page.with_role("doubtful") if e.holds_any(links) and not e.holds_any(prose)]
     visible = set(range(len(page.blocks))) - _blocks_of(page.with_role("furniture") + asides) - headers
 
     # A form or a class like sidebar-left may wrap the whole page. It is spared if the content lies inside it.
@@ -244,7 +278,6 @@ def read_content(source: str) -> Content:
         boxes = (e for e in page.elements if e.tag in _BOX_TAGS and len(e.blocks) > 1)
         large = (box for box in boxes if box.holds_any(titles or headings) and 2 * prose_in(box) > all_prose)
         scope = next((prose.intersection(box.blocks) for box in large), prose)
-    scope -= {number for number in page.mostly_links.difference(headings) if page.blocks[number].tag != "p"}
     if scope and scope.isdisjoint(titles) and (first := min(scope)) not in headings:
         scope |= prose.intersection(titles, range(first - _TITLE_REACH, first))
-    return Content([page.blocks[number] for number in sorted(scope)], declared)
+    return Content(page.blocks, sorted(scope), declared)

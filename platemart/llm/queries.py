@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from platemart.llm.boilerplate import extract_main_text
+from platemart.llm.byte_bpe import encode_texts, load_ranks
 from platemart.llm.chat import format_conversations, parse_turns, text_under_loss
 from platemart.llm.corpus import or_empty, read_corpus
 from platemart.llm.decontamination import benchmark_overlap
+from platemart.llm.divergence import source_divergence
 from platemart.llm.embedding_dedup import near_duplicate_vectors
 from platemart.llm.language_model import score_documents
+from platemart.llm.lexical_search import rank_documents
 from platemart.llm.line_dedup import drop_repeated_lines
 from platemart.llm.pieces import encode_documents, load_vocabulary
 from platemart.llm.simhash import simhash_groups
 from platemart.llm.toxicity import SeverityModel, fit_severity, score_severity
 from platemart.llm.url_filter import judge_urls
 from platemart.sources.literals import literal_table
-from platemart.sources.workspace import stage
+from platemart.sources.workspace import materialize, stage
 
 # The standing URL rules: host, path, verdict.
 URL_RULES = (
@@ -71,9 +74,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every web page, and its length in code points."""
+    """The main text of every web page, its length in code points, and how many words were removed and why."""
     texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_words", "n_markup_words")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +105,27 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_file: str | None =
     return encode_documents(read_corpus(spark, data_dir, "documents"), load_vocabulary(model_file), n_best=4)
 
 
+def byte_encoding_report(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Per document, the number and a digest of its byte-level BPE ids, and a digest of the bytes they decode to."""
+    encoded = encode_texts(read_corpus(spark, data_dir, "documents"), load_ranks(rank_file), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance to every other source and its ten most overused terms."""
+    return source_divergence(read_corpus(spark, data_dir, "documents"), min_documents=10, smoothing=2, top_terms=10)
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return rank_documents(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"), k=50)
+
+
 def _chain_digests(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Digest conversations part by part. SHA-256 is sequential, but it need not hold more than one part."""
     parts = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
@@ -115,17 +140,22 @@ def _chain_digests(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iter
         yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **sums, **hexadecimal}], schema)
 
 
-def formatting_audit(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+def formatting_audit(turns: DataFrame, turns_per_part: int = 1024, max_joined_bytes: int = 1 << 25) -> DataFrame:
     """Format conversations, read them back, and report per conversation what came back.
 
     ``turns_sha256`` digests role, line break, text, line break of each of the ``n_turns``. ``loss_sha256`` digests
     the ``loss_chars`` code points under the loss mask. Both can be compared with the same digests of the source rows.
+
+    Spark's SHA-256 needs its whole input in memory. The digests of a conversation whose parts exceed
+    ``max_joined_bytes`` are therefore chained in Python. Neither parameter changes any figure.
     """
     formatted = stage(format_conversations(turns, turns_per_part=turns_per_part))
+    read_back = {
+        "parsed": parse_turns(F.col("formatted"), F.col("role_before")),
+        "loss": text_under_loss(F.col("formatted"), F.col("loss_spans")),
+    }
     lines = F.transform("parsed", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = formatted.withColumns(
-        {"parsed": parse_turns(F.col("formatted")), "loss": text_under_loss(F.col("formatted"), F.col("loss_spans"))}
-    ).select(
+    parts = formatted.withColumns(read_back).select(
         "conv_id",
         "part",
         F.array_size("parsed").cast("long").alias("n_turns"),
@@ -134,13 +164,19 @@ def formatting_audit(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
         "loss",
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    report = ["conv_id", "n_turns", "sha2(turns, 256) AS turns_sha256"]
-    report += ["loss_chars", "sha2(loss, 256) AS loss_sha256", "formatted_chars"]
-    continued = formatted.where("part = 1").selectExpr("conv_id AS continued_id")
-    if continued.isEmpty():
-        return parts.selectExpr(*report)
-    is_continued = F.col("conv_id").eqNullSafe(F.col("continued_id"))
-    whole = parts.join(continued, is_continued, "left_anti").selectExpr(*report)
-    chained = parts.join(continued, is_continued, "left_semi").repartition("conv_id")
-    chained, schema = chained.sortWithinPartitions("conv_id", "part"), to_arrow_schema(whole.schema)
-    return whole.unionByName(chained.mapInArrow(lambda batches: _chain_digests(batches, schema), whole.schema))
+
+    def digested(rows: DataFrame) -> DataFrame:
+        total = "sum({0}) AS {0}".format
+        digest = "sha2(array_join(sort_array(collect_list(struct(part, {0}))).{0}, ''), 256) AS {0}_sha256".format
+        report = (total("n_turns"), digest("turns"), total("loss_chars"), digest("loss"), total("formatted_chars"))
+        return rows.groupBy("conv_id").agg(*map(F.expr, report))
+
+    is_huge = F.expr(f"count(*) > 1 AND sum(octet_length(formatted)) > {max_joined_bytes} AS is_huge")
+    huge = materialize(formatted.groupBy(F.col("conv_id").alias("huge_id")).agg(is_huge).where("is_huge"))
+    if huge.isEmpty():
+        return digested(parts)
+    matches = F.col("conv_id").eqNullSafe(F.col("huge_id"))
+    joined, chained = digested(parts.join(huge, matches, "left_anti")), parts.join(huge, matches, "left_semi")
+    chained = chained.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = to_arrow_schema(joined.schema)
+    return joined.unionByName(chained.mapInArrow(lambda batches: _chain_digests(batches, schema), joined.schema))

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 from collections import Counter
 
@@ -45,6 +46,10 @@ def pages(spark, rows):
     return with_clashing_columns(literal_table(spark, rows, "page_id long, url string, html string").repartition(3))
 
 
+def texts(spark, rows):
+    return extract_main_text(pages(spark, rows)).select("page_id", "url", "text")
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_markup_leaves_the_article(layout):
     assert " ".join(block.text for block in read_content(LAYOUTS[layout]).blocks) == TEXT
@@ -71,6 +76,15 @@ def test_only_an_advert_is_cut_out_of_a_sentence():
     assert read_content(source).blocks == [("p", "One two three.")]
 
 
+def test_inside_an_article_one_ambiguous_word_cuts_nothing():
+    source = f"""<article><h1>Title</h1><section id=discussion>One</section><section id=market-share>Two</section>
+        <h2 id=related-work><a href=#top>Three</a></h2><div id=comments-on-the-data>Four</div><p class=notice>Five
+        <ul><li><a href=/paper>A cited paper</a>, 2020</ul><div class=share-buttons>Like</div>
+        <div class=related><h3>See also</h3>{MENU}</div><div id=comments>Nice one</div></article>"""
+    text = " ".join(block.text for block in read_content(source).blocks)
+    assert text == "Title One Two Three Four Five A cited paper, 2020"
+
+
 def test_suffix_array_sorts_to_its_depth():
     tokens = np.random.default_rng(0).integers(3, size=400)
     suffixes, new_prefix = suffix_array(tokens, 7)
@@ -87,16 +101,44 @@ def test_text_that_a_host_repeats_goes_although_no_markup_gives_it_away(spark):
     rows = [(n, f"http://a.example/{n}", *page(n)) for n in range(10)]
     rows += [(20 + n, f"http://b.example/{n}", f"<article>{page(n)[0]}</article>", page(n)[1]) for n in range(10)]
     rows += [(40, "http://c.example/", f"<p>{NOTICE}", NOTICE)]
-    found = extract_main_text(pages(spark, [row[:3] for row in rows]))
+    found = texts(spark, [row[:3] for row in rows])
     assert in_any_order(found) == in_any_order((id_, url, text) for id_, url, _, text in rows)
 
 
 def test_an_article_copied_all_over_its_host_stays(spark):
     rows = [(n, f"http://a.example/{n}", f"<nav>{n}</nav><p>{prose(n * (n > 25), 40)}") for n in range(30)]
-    found = extract_main_text(pages(spark, rows))
+    found = texts(spark, rows)
     assert in_any_order(found) == in_any_order((n, url, prose(n * (n > 25), 40)) for n, url, _ in rows)
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_revisions_of_one_article_keep_their_text(spark, wrapper):
+    rows = [(n, f"http://a.example/{n}", f"<{wrapper}><h1>Revision {n}</h1><p>{prose(1, 200)}") for n in range(6)]
+    expected = [(n, url, f"Revision {n} {prose(1, 200)}") for n, url, _ in rows]
+    assert in_any_order(texts(spark, rows)) == in_any_order(expected)
+
+
+def test_removal_equals_striking_out_every_frequent_run_by_hand(spark):
+    draw, passages = random.Random(0), [prose(600 + n, 9 + n) for n in range(6)]
+
+    def paragraph(seed: int) -> list[str]:
+        shared = [text for place, text in enumerate(passages) if draw.random() < 0.1 + place / 7]
+        parts = [f"{prose(100 * seed + n, 12)} u{seed} {text} v{seed}" for n, text in enumerate(shared)]
+        return " ".join([*parts, prose(seed, 12)]).split()
+
+    bodies, footer = [paragraph(seed) for seed in range(1, 41)], NOTICE.split()
+    streams = [["<p>", *body, "<footer>", *footer] for body in bodies]
+    counts = Counter(run for s in streams for run in {tuple(s[at : at + 8]) for at in range(len(s) - 7)})
+    expected = []
+    for number, (body, stream) in enumerate(zip(bodies, streams)):
+        struck = {at + n for at in range(len(stream)) if counts[tuple(stream[at : at + 8])] >= 16 for n in range(8)}
+        left = [word for place, word in enumerate(body, 1) if place not in struck]
+        expected.append((number, "http://a.example/", " ".join(left), len(body) + len(footer) - len(left), 1))
+    sources = (f"<nav>w{n}</nav><p>{' '.join(body)}<footer>{NOTICE}</footer>" for n, body in enumerate(bodies))
+    found = extract_main_text(pages(spark, [(n, "http://a.example/", source) for n, source in enumerate(sources)]))
+    assert in_any_order(found) == in_any_order(expected) and len({row[3] for row in expected}) > 4
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 22, 2000])
 def test_templates_equal_brute_force_whatever_the_shard_size(spark, shard_bytes):
     shared = {NOTICE: 100, prose(500, 12): 40, prose(501, 12): 39}
@@ -118,7 +160,7 @@ def test_odd_rows(spark):
         (5, "http://a.example/", f"<article>{long}</article>", long),
         *[(6, "http://a.example/", "<p>Twice", "Twice")] * 2,
     ]
-    found = extract_main_text(pages(spark, [row[:3] for row in rows]))
+    found = texts(spark, [row[:3] for row in rows])
     assert in_any_order(found) == in_any_order((id_, url, text) for id_, url, _, text in rows)
     assert extract_main_text(pages(spark, [])).collect() == []
 
@@ -129,4 +171,4 @@ def test_query_returns_each_page_s_article(spark, medium):
         return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", inner)).split())
 
     expected = [(id_, url, article(page), len(article(page))) for id_, url, page in stored(medium, "pages").values]
-    assert in_any_order(page_texts(spark, medium)) == in_any_order(expected)
+    assert in_any_order(page_texts(spark, medium)["page_id", "url", "text", "n_chars"]) == in_any_order(expected)

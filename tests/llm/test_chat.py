@@ -3,12 +3,17 @@ import math
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from platemart.llm.chat import format_conversations
+from platemart.llm.corpus import read_corpus
 from platemart.llm.queries import formatting_audit
 from platemart.sources.literals import literal_table
 from tests.llm.samples import in_any_order, prose, with_clashing_columns
+from tests.support import assert_as_stated, stored_table
 
 # All turns here are made up for the tests, many of them from bits of the template itself.
 BITS = ["<turn>", "<text>", "</turn>\n", "</turn>", "<", "\\", "turn>", "text>", "/", "\n", "🙂", "$1", "ok "]
@@ -49,19 +54,38 @@ def test_adjacent_turns_of_a_role_share_a_block_and_the_mask_covers_only_their_t
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["Yes 🙂", "<\\/turn>"]
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 4])
-def test_everything_reads_back_exactly(spark, turns_per_part):
-    audit = formatting_audit(conversations(spark, awkward_turns()), turns_per_part)
+@pytest.mark.parametrize(("turns_per_part", "max_joined_bytes"), [(1024, 100), (4, 1 << 25), (4, 300)])
+def test_everything_reads_back_exactly(spark, turns_per_part, max_joined_bytes):
+    audit = formatting_audit(conversations(spark, awkward_turns()), turns_per_part, max_joined_bytes)
     assert in_any_order(audit.drop("formatted_chars")) == in_any_order(digests(awkward_turns()))
 
 
+def test_the_joined_parts_are_the_same_text_at_any_part_size(spark):
+    def texts(turns_per_part: int) -> list[tuple]:
+        parts = format_conversations(conversations(spark, awkward_turns()), turns_per_part=turns_per_part)
+        joined = "array_join(sort_array(collect_list(struct(part, formatted))).formatted, '')"
+        return in_any_order(parts.groupBy("conv_id").agg(F.expr(joined)))
+
+    assert texts(1024) == texts(3) == texts(1)
+
+
+def test_the_corpus_and_texts_that_imitate_markers_read_back_as_stated(spark, small, tmp_path):
+    corpus = stored_table(small, "conversations")
+    turns = [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
+    imitation = pa.Table.from_pylist([dict(zip(corpus.column_names, turn)) for turn in turns], corpus.schema)
+    pq.write_table(pa.concat_tables([corpus, imitation]), tmp_path / "conversations.parquet")
+    audit = formatting_audit(read_corpus(spark, str(tmp_path), "conversations"))
+    assert_as_stated(audit.drop("formatted_chars"), tmp_path, "conversation_digests")
+
+
 def test_a_huge_conversation_of_tied_turns_comes_in_even_parts(spark):
     parts = format_conversations(conversations(spark, [(1, 0, "assistant", "x")] * 2500))
     assert in_any_order(parts.selectExpr("part", "size(loss_spans)")) == [(0, 1024), (1, 1024), (2, 452)]
 
 
-def test_formatting_runs_no_python(spark, capsys):
+def test_formatting_and_reading_back_run_no_python(spark, capsys):
     format_conversations(conversations(spark, awkward_turns())).explain()
+    formatting_audit(conversations(spark, [(1, turn, "assistant", "x") for turn in range(1025)])).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
