@@ -5,11 +5,11 @@ Anti-TrustRank: a host is tainted by what it links to, not by who links to it. E
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platemart.errors import InputError
 from platemart.llm.corpus import ascii_lower, or_empty, url_host, url_path
 from platemart.operators.lookups import Lookup
 from platemart.sources.workspace import materialize
@@ -17,6 +17,9 @@ from platemart.sources.workspace import materialize
 # Words that mark a host name as gambling, adult, pill-selling or tracking.
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "viagra", "xxx")
 
+# By how much a score may fall short: a fiftieth of the distrust at which a host is blocked.
+TOLERANCE = 1e-3
+
 # The host of an absolute link. Comments, scripts and links that their page disowns match without one.
 _LINK = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
@@ -38,28 +41,34 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source != '' AND target != '' AND source != target").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank in both directions: ``trust`` and ``distrust`` of every ``host`` that a seed reaches.
 
     ``seeds`` has ``host`` and ``trusted``, which is false for a blocked seed. Every seed restarts with a mass of one,
-    so a score does not shrink as the graph grows. The score is the mass that arrives over walks of up to ``steps``
-    links, of which each passes on the share ``damping``; a host without links passes on nothing.
+    so a score does not shrink as the graph grows. The score is the mass that arrives over walks of any length, each
+    link passing on the share ``damping``; a host without links passes on nothing. Mass is passed on until all that
+    could still arrive anywhere is below ``tolerance``, so no score falls short by more than that.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise InputError("the damping must lie below 1 and the tolerance above 0")
+    node = ["trusted", "host"]
     both_ways = "inline(array(struct(true, source AS a, target AS b), struct(false, target AS a, source AS b)))"
     edges = materialize(links.selectExpr(f"{both_ways} AS (trusted, host, next)"))
-    degrees = materialize(edges.groupBy("trusted", "host").agg(F.count("*").alias("degree")))
-    arrivals = [materialize(seeds.select("trusted", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))]
-    while len(arrivals) <= steps and not arrivals[-1].isEmpty():
-        sent = arrivals[-1].join(degrees, ["trusted", "host"])
-        sent = sent.select("trusted", "host", (damping * F.col("mass") / F.col("degree")).alias("mass"))
+    degrees = edges.groupBy(*node).agg(F.count("*").alias("degree"))
+    starts = seeds.select(*node).dropna().distinct().selectExpr(*node, "1D AS arriving", "1D AS score")
+
+    def merged(one: DataFrame, other: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("degree", "arriving", "score"))
+        return materialize(one.unionByName(other, allowMissingColumns=True).groupBy(*node).agg(*sums))
+
+    hosts, under_way = merged(starts, degrees), F.expr("coalesce(sum(IF(degree > 0, arriving, 0)), 0)")
+    while hosts.select(under_way).first()[0] * damping / (1 - damping) > tolerance:
+        sent = hosts.selectExpr(*node, f"{damping}D * arriving / degree AS mass").where("mass > 0")
         # Both sides of this join are stored, which lets adaptive execution split the edges of a hub.
-        received = edges.join(materialize(sent), ["trusted", "host"]).groupBy("trusted", F.col("next").alias("host"))
-        arrivals.append(materialize(received.agg(F.sum("mass").alias("mass"))))
-    return (
-        reduce(DataFrame.unionByName, arrivals)
-        .groupBy("host")
-        .agg(F.expr("sum(if(trusted, mass, 0)) AS trust"), F.expr("sum(if(trusted, 0, mass)) AS distrust"))
-    )
+        received = edges.join(sent, node).selectExpr("trusted", "next AS host", "mass AS arriving", "mass AS score")
+        hosts = merged(hosts.drop("arriving"), received)
+    sides = F.expr("sum(if(trusted, score, 0)) AS trust"), F.expr("sum(if(trusted, 0, score)) AS distrust")
+    return hosts.where("score > 0").groupBy("host").agg(*sides)
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -96,7 +105,7 @@ def judge_urls(
     seeds: DataFrame | None = None,
     spam_words: Sequence[str] = SPAM_WORDS,
     min_distrust: float = 0.05,
-    steps: int = 20,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
@@ -117,7 +126,7 @@ def judge_urls(
 
     node = _node(F.col("host"))
     seeds = _seeds(ruled.withColumn("host", node), spam_words) if seeds is None else seeds.withColumn("host", node)
-    standing = propagate(host_links(pages), seeds, steps=steps)
+    standing = propagate(host_links(pages), seeds, tolerance=tolerance)
     judged = Lookup(standing, "host").attach(ruled, node).fillna(0.0, ["trust", "distrust"])
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("ruling", F.when(distrusted, "block").otherwise("allow"))

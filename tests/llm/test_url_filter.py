@@ -21,19 +21,28 @@ def linking(*hosts):
     return "".join(f'<a href="https://{host}/page">see</a>' for host in hosts)
 
 
-def test_scores_equal_the_matrix_power_series(spark):
+def test_scores_equal_the_solution_of_the_linear_system(spark):
     draw = np.random.default_rng(5)
     adjacency = (draw.random((25, 25)) < 0.08) & ~np.eye(25, dtype=bool)
     links = literal_table(spark, [(str(a), str(b)) for a, b in np.argwhere(adjacency)], "source string, target string")
     seeds = literal_table(spark, [("0", True), ("1", True), ("2", False), ("3", None)], "host string, trusted boolean")
 
-    def series(matrix, seeded):
+    def solved(matrix, seeded):
         step = 0.85 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        return sum(np.linalg.matrix_power(step, k)[seeded].sum(axis=0) for k in range(7))
+        return np.linalg.inv(np.eye(25) - step)[seeded].sum(axis=0)
 
-    found = frame(propagate(links, seeds, steps=6)).set_index("host").reindex(map(str, range(25)), fill_value=0)
-    assert found.trust.values == pytest.approx(series(adjacency, [0, 1]))
-    assert found.distrust.values == pytest.approx(series(adjacency.T, [2]))
+    found = frame(propagate(links, seeds, tolerance=1e-6)).set_index("host").reindex(map(str, range(25)), fill_value=0)
+    assert found.trust.values == pytest.approx(solved(adjacency, [0, 1]), abs=1e-6)
+    assert found.distrust.values == pytest.approx(solved(adjacency.T, [2]), abs=1e-6)
+
+
+def test_distrust_travels_as_far_as_it_matters(spark):
+    rows = [(0, f"http://casino{number}.net/", None) for number in range(10)]
+    rows += [(1, "http://hop1.net/", linking(*(f"casino{number}.net" for number in range(10))))]
+    rows += [(hop, f"http://hop{hop}.net/", linking(f"hop{hop - 1}.net")) for hop in range(2, 35)]
+    judged = frame(judge_urls(pages(spark, rows), rules(spark)).where("page_id > 0"), "page_id")
+    assert judged.distrust.values == pytest.approx(10 * 0.85**judged.page_id.values)
+    assert list(judged.verdict) == ["block"] * 32 + ["allow"] * 2
 
 
 def test_distrust_flows_against_links_and_trust_along_them(spark):
