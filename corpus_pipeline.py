@@ -21,7 +21,8 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Drop what the model of the folder's labelled documents finds more likely toxic than not.
 
     Null and empty texts are judged like any text without a toxic term, and repeated rows alike. Without labels all
-    rows stay. Extra columns pass through, and no rows give no rows.
+    rows stay, as does one at even odds. Texts count whole, however long. Extra columns pass through, and no rows give
+    no rows.
     """
     return drop_toxic(docs, labelled_severity_model(spark, sf_dir))
 
@@ -30,7 +31,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep a line of ten or more characters only in the smallest ``doc_id`` that has it, and update ``n_chars``.
 
     Every row stays, also a repeated one, one with a null text and one that loses all its lines. Rows without an id
-    come last. Extra columns pass through, and no rows give no rows.
+    come last. Texts and lines count whole, however long. Extra columns pass through, and no rows give no rows.
     """
     kept = drop_repeated_lines(docs, min_chars=10)
     if "n_chars" not in docs.columns:
@@ -41,8 +42,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest ``doc_id``, of each group of fingerprints linked at up to 4 differing bits.
 
-    Texts without words, null or not, form one group, and so do repeated rows. Rows without an id come last. Extra
-    columns pass through, and no rows give no rows.
+    Texts without words, null or not, form one group, and so do repeated rows. Rows without an id come last. Texts
+    count whole, however long. Extra columns pass through, and no rows give no rows.
+
+    A copy has by now lost the lines that it shares with an earlier document. What it has of its own is a text like any
+    other and stays, however short.
     """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
@@ -50,8 +54,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a twentieth or more of their words in 13-word passages of the folder's benchmark.
 
-    Null and empty texts stay, and repeated rows stay or go together. Extra columns pass through, and no rows give no
-    rows.
+    Null and empty texts stay, and repeated rows stay or go together. Texts count whole, however long, and a share of
+    exactly a twentieth goes. Extra columns pass through, and no rows give no rows.
     """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
@@ -60,7 +64,7 @@ def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row with the SentencePiece model in ``TOKENIZER_DIR``: its best ids and three alternatives.
 
     Null and empty texts have no ids, repeated rows each get their row, extra columns stay behind, and no rows give no
-    rows.
+    rows. Texts are encoded whole, however long, and of equal segmentations the one with the shorter last piece wins.
     """
     return encode_documents(docs, load_vocabulary(), n_best=4)
 
