@@ -169,6 +169,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, **options: float) -
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`benchmark_overlap` does not find contaminated."""
+    """The rows of ``docs``, with all their columns, that :func:`benchmark_overlap` does not find contaminated.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Texts count whole, however long, a
+    share exactly at the limit goes, and repeated rows stay or go together. No rows give no rows.
+    """
     contaminated = stage(_overlap(docs, benchmark, **options).where("contaminated").select("doc").distinct())
     return keyed_rows(docs).join(contaminated, "doc", "left_anti").select("row.*")

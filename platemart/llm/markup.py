@@ -44,7 +44,7 @@ _ROLE_WORDS = {role: frozenset(words.split()) for role, words in _ROLE_WORDS.ite
 # Inside an article most suspect words may just as well name a topic. These do not, and these only name a layout.
 _SURE_WORDS = frozenset(f"{_ADVERT_WORDS} breadcrumb breadcrumbs comment comments disqus navbar sidebar".split())
 _LAYOUT_WORDS = frozenset(
-    "area articles bar block box button buttons container form icons links list posts section tools wrap wrapper".split()
+    "area articles bar block box button buttons container form icons links list posts section tools wrapper".split()
 )
 
 _TOKEN = re.compile(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +27,12 @@ from platemart.sources.workspace import materialize
 
 # Stems let a word vouch for its inflections. They are written with a closing hyphen, which no word holds.
 STEM_LENGTHS = (5, 7)
-_LONGEST_TERM = 64
 _PUNCTUATION_BEYOND_ASCII = "¡«»¿–—‘’‚“”„…‹›、。！，？"
 _PUNCTUATION_AS_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
+# Terms are hashed to this many bits. That bounds the model, however many terms there are, and leaves none out.
+TERM_BITS = 24
+
 # The likelihood-ratio statistic that chance alone reaches in one term of ten thousand.
 _MIN_EVIDENCE = 15.1
 
@@ -37,8 +40,14 @@ _MIN_EVIDENCE = 15.1
 _MIN_RATIO = math.log(2)
 
 
+def _hashed(terms: pa.Array) -> pa.Array:
+    spellings = terms.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint32, len(terms)) >> (32 - TERM_BITS)
+    return pc.if_else(terms.is_valid(), hashes.astype(np.int32), None)
+
+
 def _terms(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
-    """The distinct words and their stems of each length, which of them stands at each position, and the offsets."""
+    """The hashes of the distinct words and of their stems, which word stands at each position, and the offsets."""
     data, offsets = raw_bytes(texts)
     words, offsets = split_words(as_binaries(_PUNCTUATION_AS_SPACE[data], offsets).view(pa.string()))
     encoded = words.dictionary_encode()
@@ -47,7 +56,7 @@ def _terms(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), "", "-")
         forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
-    return forms, encoded.indices.to_numpy(), offsets
+    return list(map(_hashed, forms)), encoded.indices.to_numpy(), offsets
 
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[SparseRows, pa.Array, np.ndarray]:
@@ -72,7 +81,7 @@ def _features(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """One weight per term, and one threshold between each two of the ascending ``grades``."""
+    """One weight per hashed term, and one threshold between each two of the ascending ``grades``."""
 
     terms: pa.Array
     weights: np.ndarray
@@ -109,7 +118,7 @@ def _training_sample(docs: DataFrame, grades: DataFrame, rows_per_grade: int) ->
     return sample.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
 
 
-def _marker_terms(sample: DataFrame, clean: int, toxic: int, max_terms: int) -> pa.Table:
+def _marker_terms(sample: DataFrame, clean: int, toxic: int) -> pa.Table:
     """The terms found in significantly more toxic than clean documents, with the log ``ratio`` of those shares."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +131,7 @@ def _marker_terms(sample: DataFrame, clean: int, toxic: int, max_terms: int) ->
     def deviance(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
 
-    counted = sample.mapInArrow(count_documents, "term string, in_toxic long, in_clean long")
-    counted = counted.where(F.length("term") <= _LONGEST_TERM).groupBy("term")
+    counted = sample.mapInArrow(count_documents, "term int, in_toxic long, in_clean long").groupBy("term")
     counted = counted.agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
     rate = (in_toxic + in_clean) / (toxic + clean)
@@ -131,7 +139,7 @@ def _marker_terms(sample: DataFrame, clean: int, toxic: int, max_terms: int) ->
     evidence = deviance(in_toxic, rate * toxic) + deviance(in_clean, rate * clean)
     scored = counted.withColumns({"ratio": ratio, "evidence": evidence})
     markers = scored.where((F.col("ratio") >= _MIN_RATIO) & (F.col("evidence") >= _MIN_EVIDENCE))
-    return markers.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term", "ratio").toArrow()
+    return markers.select("term", "ratio").toArrow().sort_by("term")
 
 
 def _subdivide(grades: np.ndarray, load: np.ndarray, parts: int) -> np.ndarray:
@@ -145,15 +153,14 @@ def fit_severity(
     grades: DataFrame,
     split_worst_into: int = 1,
     rows_per_grade: int = 20_000,
-    max_terms: int = 4096,
     penalty: float = 0.3,
 ) -> SeverityModel:
     """Learn from ``grades``, which gives some ``doc_id`` an integer ``grade``: 0 for clean, and higher for worse.
 
     Where labels only say toxic or not, ``split_worst_into`` grades the toxic ones by their load of marker terms.
 
-    The model is fitted on at most ``rows_per_grade`` documents of each grade and ``max_terms`` terms. Spark draws
-    the sample, picks the terms and builds the features, so only that bounded sparse matrix is collected.
+    The model is fitted on at most ``rows_per_grade`` documents of each grade, with every marker term that they
+    have. Spark draws the sample, finds the terms and builds the features, so only that sparse matrix is collected.
 
     Grades with a null id or value, without a document or for an empty text are ignored. Of several grades for one id
     the highest counts, and of several texts the first in order. If all examples have one grade, the model gives that
@@ -163,10 +170,10 @@ def fit_severity(
     sizes = dict(sample.groupBy("grade").count().collect())
     scale = np.array(sorted(sizes) or [0])
     if len(scale) == 1:
-        return SeverityModel(pa.array([], pa.string()), np.zeros(0), np.zeros(0), scale)
+        return SeverityModel(pa.array([], pa.int32()), np.zeros(0), np.zeros(0), scale)
     mildest = sizes[min(sizes)]
     above_mildest = sample.withColumn("grade", F.col("grade") - min(sizes))
-    markers = _marker_terms(above_mildest, mildest, sum(sizes.values()) - mildest, max_terms)
+    markers = _marker_terms(above_mildest, mildest, sum(sizes.values()) - mildest)
     terms, ratios = markers["term"].combine_chunks(), markers["ratio"].to_numpy()
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,5 +208,9 @@ def score_severity(docs: DataFrame, model: SeverityModel, max_probability: float
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, max_probability: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`score_severity` does not find toxic."""
+    """The rows of ``docs``, with all their columns, that :func:`score_severity` does not find toxic.
+
+    A probability equal to ``max_probability`` stays. Null and empty texts are judged like any without a marker term,
+    texts count whole, however long, and repeated rows stay or go together. No rows give no rows.
+    """
     return docs.where(model.assess("text")["toxic_probability"] <= max_probability)

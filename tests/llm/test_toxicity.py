@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from platemart.llm.corpus import read_corpus
 from platemart.llm.ordinal import SparseRows, fit_cumulative_link
 from platemart.llm.queries import toxicity_scores
-from platemart.llm.toxicity import drop_toxic, fit_severity, score_severity
+from platemart.llm.toxicity import STEM_LENGTHS, SeverityModel, drop_toxic, fit_severity, score_severity
 from platemart.sources.literals import literal_table
 from tests.llm.samples import documents, in_any_order, odd_documents, prose
 from tests.support import frame, stored
@@ -48,6 +50,60 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert fitted[0] == pytest.approx(weights, abs=0.06) and fitted[1] == pytest.approx(thresholds, abs=0.06)
 
 
+def dense_terms(text: str) -> tuple[Counter, int]:
+    words = [word.strip("«»").lower() for word in text.replace("!", " ").split()]
+    return Counter(words + [f"{word[:n]}-" for word in words for n in STEM_LENGTHS if len(word) >= n]), len(words)
+
+
+def test_fit_and_scores_equal_a_dense_computation_on_plain_strings(spark):
+    draw = random.Random(0)
+    texts = [example(number) for number in range(240)]
+    truth = np.array([number % 3 if draw.random() < 0.9 else draw.randrange(3) for number in range(240)])
+    counts = [dense_terms(text) for text in texts]
+    ratios, sizes = {}, np.array([(truth > 0).sum(), (truth == 0).sum()])
+    for term in set().union(*(own for own, _ in counts)):
+        held = np.array([term in own for own, _ in counts])
+        seen = np.array([held[truth > 0].sum(), held[truth == 0].sum()])
+        evidence = 2 * sum(n * np.log(n / expected) for n, expected in zip(seen, held.mean() * sizes) if n)
+        if (ratio := np.divide(*(seen / sizes + 1 / 240))) >= 2 and evidence >= 15.1:
+            ratios[term] = np.log(ratio)
+    matrix = np.array([[own[term] ** 0.5 / n**0.25 * ratio for term, ratio in ratios.items()] for own, n in counts])
+
+    def chances(point: np.ndarray) -> np.ndarray:
+        return np.diff(1 / (1 + np.exp((matrix @ point[2:])[:, None] - point[:2])), prepend=0, append=1)
+
+    def loss(point: np.ndarray) -> float:
+        return -np.log(chances(point)[np.arange(240), truth]).sum() + 0.3 * point[2:] @ point[2:] / 2
+
+    def slope(function, point: np.ndarray) -> np.ndarray:
+        return np.array([function(point + step) - function(point - step) for step in 1e-4 * np.eye(len(point))]) / 2e-4
+
+    point = np.r_[-1.0, 1.0, np.zeros(len(ratios))]
+    for _ in range(12):
+        point -= np.linalg.solve(slope(lambda near: slope(loss, near), point), slope(loss, point))
+    rows = documents(spark, list(enumerate(texts)))
+    scores = frame(score_severity(rows, fit_severity(rows, grades(spark, list(enumerate(truth.tolist()))))), "doc_id")
+    assert len(ratios) > 4 and scores.severity.values == pytest.approx(chances(point) @ [0, 1, 2], abs=1e-3)
+
+
+def test_no_insult_is_left_out_however_many_there_are(spark):
+    draw = random.Random(1)
+    # 150 groups of 20 insults each, all made up for the test.
+    insults = [" ".join("".join(draw.choices("bcdfgjklmqwxyz", k=9)) for _ in range(20)) for _ in range(150)]
+    texts = [prose(number, 30) + number % 2 * f" {insults[number // 2 % 150]}" for number in range(6000)]
+    rows = documents(spark, list(enumerate(texts)))
+    model = fit_severity(rows, grades(spark, [(number, number % 2) for number in range(6000)]))
+    scores = frame(score_severity(rows, model))
+    assert len(model.terms) > 8000 and (scores.toxic == scores.doc_id % 2).all()
+
+
+def test_a_probability_exactly_at_the_threshold_is_not_toxic(docs):
+    undecided = SeverityModel(pa.array([], pa.int32()), np.zeros(0), np.zeros(1), np.array([0, 1]))
+    scores = score_severity(docs, undecided)
+    assert in_any_order(scores.select("toxic_probability", "toxic").distinct()) == [(0.5, False)]
+    assert drop_toxic(docs, undecided).count() == docs.count()
+
+
 def test_held_out_documents_get_their_grade(docs, model):
     scores = frame(score_severity(docs.where("doc_id BETWEEN 150 AND 179"), model))
     assert (scores.grade == scores.doc_id % 3).all() and (scores.toxic == (scores.grade > 0)).all()
