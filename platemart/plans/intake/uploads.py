@@ -12,7 +12,7 @@ from platemart.operators.checks import require_columns
 from platemart.operators.deliveries import VERSION, dated, latest_versions, undated
 from platemart.operators.lookups import in_id_range, without_ids
 from platemart.operators.sheets import sheet_headers
-from platemart.operators.volumes import stack_vehicles
+from platemart.operators.volumes import stack_vehicles, volume_column
 from platemart.plans.intake.yearly_files import yearly_rows
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
@@ -133,4 +133,4 @@ def annual_upload_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     output.claim_table("registrations")
     feed = accept_upload(spark, data_dir, output, REGISTRATION)
     merged = merge_upload(read_checked(spark, data_dir, "registrations"), feed, output)
-    return merged.select("reg_id", *SHOWN_FIELDS, "change_kind", "delivery_id")
+    return merged.select("reg_id", *SHOWN_FIELDS, "change_kind", "delivery_id", *volume_column(merged))

@@ -9,6 +9,7 @@ from platemart.operators.checks import require_columns
 from platemart.operators.deliveries import dated, undated
 from platemart.operators.lookups import without_ids
 from platemart.operators.picking import last_per_key
+from platemart.operators.volumes import volume_column
 from platemart.plans.intake.uploads import SHOWN_FIELDS
 from platemart.session import concurrently
 from platemart.settings import NEW, USED
@@ -60,7 +61,8 @@ def stream_register_upsert(
         lambda: job.follow_versions(accepted, fields, n_versions=F.count("version")),
         lambda: job.append("undated_arrivals", undated(feed)),
     )
-    return _upsert(changes, job.output, job.name).select("reg_id", "delivery_id", *SHOWN_FIELDS, "n_versions")
+    stored = _upsert(changes, job.output, job.name)
+    return stored.select("reg_id", "delivery_id", *SHOWN_FIELDS, "n_versions", *volume_column(stored))
 
 
 def _delivery_figures(changed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from platemart.catalog import all_jobs
 from platemart.plans.intake.importing import import_sheets
 from platemart.plans.intake.yearly_files import clean_yearly_files
 from platemart.sources.csv_files import read_sheet_files
-from platemart.sources.csv_folder import MAX_CELLS
+from platemart.sources.csv_folder import LINE_BITS, MAX_CELLS
 from tests.support import assert_as_stated, input_folder, save, stored, stored_table, tuples
 
 
@@ -75,7 +75,7 @@ def test_rows_of_any_width_are_read_whole_and_files_that_are_no_sheets_are_skipp
     (tmp_path / "binary.csv").write_bytes(b"PK\x03\x04\xff\xfe,\x00\x9c")
     save(tmp_path / "endless.csv", [["x"] * (MAX_CELLS + 1)])
     assert tuples(read_sheet_files(spark, str(tmp_path)), "row_id", "file_name", "cells") == [
-        (0, "wide.csv", ["short"]), (1, "wide.csv", wide)
+        (2 << LINE_BITS, "wide.csv", ["short"]), ((2 << LINE_BITS) + 1, "wide.csv", wide)
     ]
     assert "binary.csv is skipped" in caplog.text and "endless.csv is skipped" in caplog.text
 
