@@ -125,23 +125,30 @@ def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
     It starts from what it would be if both lacked every term. That is corrected for the terms of each side as if the
     other lacked them, which depends only on how many terms have which probability, and again for those that both have.
     """
-    neither = _distance("a.absent", "b.absent")
-    mine, theirs = _distance("a.p", "b.absent"), _distance("a.absent", "b.p")
-    levels = shares.groupBy(*_GROUP, "p", "absent").count()
-
-    def summed(one: DataFrame, other: DataFrame, keys: list[str], pairing: str, value: str) -> DataFrame:
-        pairs = one.alias("a").join(other.alias("b"), keys).where(f"a.source {pairing} b.source")
-        return pairs.groupBy("lang", "a.source", F.col("b.source").alias("item")).agg(F.expr(f"sum({value}) AS value"))
-
+    neither = _distance("absent", "item_absent")
+    mine, theirs = _distance("p", "item_absent"), _distance("absent", "item_p")
+
+    # A language's sources come to each row as a list, since a join on the language alone would have a few hot keys.
+    listed = groups.groupBy("lang").agg(F.collect_list(F.struct("source", "absent")).alias("all"))
+    sources = Lookup(listed.selectExpr("lang", "all.source AS item", "all.absent AS item_absent"), "lang")
+    levels = shares.groupBy("p", *_GROUP, "absent").agg(F.count("*").alias("n_terms"))
+    levels = materialize(levels.unionByName(groups.select(*_GROUP, "absent", "n_terms"), allowMissingColumns=True))
+    one_sided = (
+        sources.attach(spread(levels, "p", *_GROUP), F.col("lang"))
+        .selectExpr(*levels.columns, "inline(arrays_zip(item, item_absent))")
+        .where("IF(p IS NULL, source < item, source != item)")
+        .selectExpr(*_GROUP, "item", f"n_terms * IF(p IS NULL, {neither}, {mine} - {neither}) AS value")
+    )
     by_term = spread(shares.select(*_GROUP, "term", "p", "absent"), "lang", "term")
-    shared = f"{_distance('a.p', 'b.p')} - {mine} - {theirs} + {neither}"
-    parts = (
-        summed(groups, groups, ["lang"], "<", f"a.n_terms * {neither}")
-        .union(summed(levels, groups, ["lang"], "!=", f"count * ({mine} - {neither})"))
-        .union(summed(by_term, by_term.hint("shuffle_hash"), ["lang", "term"], "<", shared))
+    others = by_term.toDF("lang", "item", "term", "item_p", "item_absent").hint("shuffle_hash")
+    two_sided = (
+        by_term.join(others, ["lang", "term"])
+        .where("source < item")
+        .selectExpr(*_GROUP, "item", f"{_distance('p', 'item_p')} - {mine} - {theirs} + {neither} AS value")
     )
-    mirrored = parts.selectExpr("lang", "stack(2, source, item, item, source) AS (one, other)", "value")
-    return mirrored.groupBy("lang", "one", "other").sum("value").toDF(*_GROUP, "item", "value")
+    pair = F.least("source", "item").alias("one"), F.greatest("source", "item").alias("other")
+    sums = one_sided.union(two_sided).groupBy("lang", *pair).agg(F.sum("value").alias("value"))
+    return sums.selectExpr("lang", "stack(2, one, other, other, one) AS (source, item)", "value")
 
 
 def source_divergence(docs: DataFrame, min_documents: int = 10, smoothing: int = 2, top_terms: int = 10) -> DataFrame:
