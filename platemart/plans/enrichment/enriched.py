@@ -125,6 +125,11 @@ class Enrichment:
         return enriched
 
 
+def publish_enriched(register: DataFrame, lookups: dict[str, DataFrame], output: OutputFolder) -> DataFrame:
+    """Enrich ``register`` and publish it, as in :meth:`Enrichment.publish`."""
+    return Enrichment(register, lookups).publish(output)
+
+
 def _verify(enriched: DataFrame, n_rows: int) -> None:
     counts = enriched.count, partial(repeated_ids, enriched, "reg_id")
     n_written, n_repeated = concurrently(enriched.sparkSession, *counts)
@@ -138,7 +143,7 @@ def enrich_registrations(spark: SparkSession, data_dir: str, output_dir: str | N
     Columns are filled after the lookups and independently, so a filled brand may disagree with its row's group.
     """
     register = read_checked(spark, data_dir, "registrations")
-    return Enrichment(register, read_lookups(spark, data_dir)).publish(OutputFolder(spark, output_dir))
+    return publish_enriched(register, read_lookups(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def lookup_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
