@@ -2,12 +2,20 @@ import os
 import random
 import struct
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
-from platemart.llm.pieces import DEFAULT_MODEL_FILE, alternative_ids, decode, encode_documents, load_vocabulary
+from platemart.llm.pieces import (
+    DEFAULT_MODEL_FILE,
+    Vocabulary,
+    alternative_ids,
+    decode,
+    encode_documents,
+    load_vocabulary,
+)
 from platemart.llm.queries import piece_encodings
 from platemart.sources.literals import literal_table
 from tests.llm.samples import documents, in_any_order, odd_documents
@@ -102,3 +110,9 @@ def test_the_library_decodes_the_query_s_ids_and_needs_no_fewer(spark, small):
     found = frame(piece_encodings(spark, small)).merge(stored(small, "documents"), how="right", on="doc_id")
     assert found.round_trip.all() and [library.decode(ids.tolist()) for ids in found.ids] == found.text.tolist()
     assert found.ids.map(len).sum() <= sum(map(len, library.encode(found.text.tolist())))
+
+
+def test_of_equally_good_segmentations_the_best_ends_in_the_shorter_piece(spark):
+    pieces = {b"a": 256, b"c": 257, b"ab": 258, b"bc": 259}
+    tied = Vocabulary(pieces, list(range(256)), np.full(260, -1.0), leading_space=False)
+    assert ranked(spark, ["abc"], tied, 2) == [[([258, 257], -2), ([256, 259], -2)]]
