@@ -102,11 +102,12 @@ def _loss_spans(fragments: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
-    """Per conversation: ``conv_id``, ``part``, the ``formatted`` text, its ``loss_spans`` and ``role_before``.
+    """Per conversation: ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
 
     A span gives the start, from zero, and the length in code points of one text of ``loss_role``. A conversation of
     more than ``turns_per_part`` turns comes in several rows, numbered by ``part``, so that no task gathers all of it.
-    Joined in order they are the same text at any part size. ``role_before`` is the last role of the part before.
+    Joined in order they are the same text at any part size. ``role_before`` and ``role_after`` are the roles next
+    to a part, and null at the ends of its conversation.
 
     Turns are ordered by ``turn``, nulls first, then by role and text. A null role or text is empty, and texts stay
     whole, however long. A repeated row is a turn of its own. Rows without a ``conv_id`` form one conversation. Other
@@ -125,6 +126,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
         F.array_join("fragments.text", "").alias("formatted"),
         _loss_spans(F.col("fragments")).alias("loss_spans"),
         "role_before",
+        "role_after",
     )
 
 

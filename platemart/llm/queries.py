@@ -6,7 +6,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -36,6 +36,8 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+_AUDIT_COLUMNS = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in 13-word passages of the benchmark, and a digest of those items."""
@@ -140,14 +142,14 @@ def _chain_digests(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iter
         yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **sums, **hexadecimal}], schema)
 
 
-def formatting_audit(turns: DataFrame, turns_per_part: int = 1024, max_joined_bytes: int = 1 << 25) -> DataFrame:
+def formatting_audit(turns: DataFrame, turns_per_part: int = 1024, max_joined_chars: int = 1 << 24) -> DataFrame:
     """Format conversations, read them back, and report per conversation what came back.
 
     ``turns_sha256`` digests role, line break, text, line break of each of the ``n_turns``. ``loss_sha256`` digests
     the ``loss_chars`` code points under the loss mask. Both can be compared with the same digests of the source rows.
 
     Spark's SHA-256 needs its whole input in memory. The digests of a conversation whose parts exceed
-    ``max_joined_bytes`` are therefore chained in Python. Neither parameter changes any figure.
+    ``max_joined_chars`` are therefore chained in Python. Neither parameter changes any figure.
     """
     formatted = stage(format_conversations(turns, turns_per_part=turns_per_part))
     read_back = {
@@ -163,20 +165,20 @@ def formatting_audit(turns: DataFrame, turns_per_part: int = 1024, max_joined_by
         F.length("loss").cast("long").alias("loss_chars"),
         "loss",
         F.length("formatted").cast("long").alias("formatted_chars"),
+        F.expr("role_before IS NULL AND role_after IS NULL AS is_whole"),
     )
 
-    def digested(rows: DataFrame) -> DataFrame:
-        total = "sum({0}) AS {0}".format
-        digest = "sha2(array_join(sort_array(collect_list(struct(part, {0}))).{0}, ''), 256) AS {0}_sha256".format
-        report = (total("n_turns"), digest("turns"), total("loss_chars"), digest("loss"), total("formatted_chars"))
-        return rows.groupBy("conv_id").agg(*map(F.expr, report))
-
-    is_huge = F.expr(f"count(*) > 1 AND sum(octet_length(formatted)) > {max_joined_bytes} AS is_huge")
-    huge = materialize(formatted.groupBy(F.col("conv_id").alias("huge_id")).agg(is_huge).where("is_huge"))
-    if huge.isEmpty():
-        return digested(parts)
-    matches = F.col("conv_id").eqNullSafe(F.col("huge_id"))
-    joined, chained = digested(parts.join(huge, matches, "left_anti")), parts.join(huge, matches, "left_semi")
-    chained = chained.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = to_arrow_schema(joined.schema)
-    return joined.unionByName(chained.mapInArrow(lambda batches: _chain_digests(batches, schema), joined.schema))
+    def report(total: str, text: str) -> list[Column]:
+        figures = {name: total.format(name) for name in ("n_turns", "loss_chars", "formatted_chars")}
+        figures |= {f"{name}_sha256": f"sha2({text.format(name)}, 256)" for name in ("turns", "loss")}
+        return [F.expr(figures[name]).alias(name) for name in _AUDIT_COLUMNS]
+
+    whole, split = parts.where("is_whole").select("conv_id", *report("{}", "{}")), parts.where("NOT is_whole")
+    sizes = split.groupBy(F.col("conv_id").alias("huge_id")).agg(F.sum("formatted_chars").alias("size"))
+    if not (huge := materialize(sizes.where(F.col("size") > max_joined_chars))).isEmpty():
+        is_huge, schema = F.col("conv_id").eqNullSafe(F.col("huge_id")), to_arrow_schema(whole.schema)
+        chained = split.join(huge, is_huge, "left_semi").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+        whole = whole.union(chained.mapInArrow(lambda batches: _chain_digests(batches, schema), whole.schema))
+        split = split.join(huge, is_huge, "left_anti")
+    in_order = "array_join(sort_array(collect_list(struct(part, {0}))).{0}, '')"
+    return whole.union(split.groupBy("conv_id").agg(*report("sum({})", in_order)))

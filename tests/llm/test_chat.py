@@ -54,9 +54,9 @@ def test_adjacent_turns_of_a_role_share_a_block_and_the_mask_covers_only_their_t
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["Yes 🙂", "<\\/turn>"]
 
 
-@pytest.mark.parametrize(("turns_per_part", "max_joined_bytes"), [(1024, 100), (4, 1 << 25), (4, 300)])
-def test_everything_reads_back_exactly(spark, turns_per_part, max_joined_bytes):
-    audit = formatting_audit(conversations(spark, awkward_turns()), turns_per_part, max_joined_bytes)
+@pytest.mark.parametrize(("turns_per_part", "max_joined_chars"), [(1024, 100), (4, 1 << 25), (4, 300)])
+def test_everything_reads_back_exactly(spark, turns_per_part, max_joined_chars):
+    audit = formatting_audit(conversations(spark, awkward_turns()), turns_per_part, max_joined_chars)
     assert in_any_order(audit.drop("formatted_chars")) == in_any_order(digests(awkward_turns()))
 
 
