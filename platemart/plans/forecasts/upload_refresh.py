@@ -13,12 +13,10 @@ from platemart.operators.sales import sales, sum_by
 from platemart.plans.daily.modelling_tables import publish_daily
 from platemart.plans.daily.series import market_features
 from platemart.plans.forecasts.total_market import refit_markets
-from platemart.plans.intake.appending import ExtendedRegister
-from platemart.plans.intake.yearly_files import yearly_rows
+from platemart.plans.intake.appending import ExtendedRegister, read_uploads
 from platemart.plans.monthly.panels import market_panel, roll_up_markets
 from platemart.session import concurrently
 from platemart.settings import DEFAULT_STUDY, Study
-from platemart.sources.csv_files import read_sheet_files
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_checked
 from platemart.sources.workspace import materialize
@@ -50,7 +48,7 @@ def upload_market_refresh(
     output, periods = OutputFolder(spark, output_dir), read_checked(spark, data_dir, "calendar_periods")
     extended, outcomes = ExtendedRegister(output, data_dir), []
     for number, path in enumerate([uploads] if isinstance(uploads, str) else uploads or [f"{data_dir}/uploads"], 1):
-        sheets = extended.append(yearly_rows(read_sheet_files(spark, path, separator)))
+        sheets = extended.append(read_uploads(spark, path, separator))
         outcomes.append(sheets.withColumn("upload_no", F.lit(number)))
 
     register = extended.rows()

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platemart.errors import InputError
 from platemart.functions.dates import month_start
 from platemart.functions.text import label
 from platemart.operators.checks import missing_columns
@@ -23,7 +24,8 @@ from platemart.plans.intake.yearly_files import (
     yearly_rows,
 )
 from platemart.settings import NEW
-from platemart.sources.csv_files import read_sheet_files
+from platemart.sources.csv_files import sheet_rows
+from platemart.sources.csv_folder import LINE_BITS, CsvFolder
 from platemart.sources.growing import BATCH, GrowingTable
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import read_checked, read_whole_register
@@ -41,6 +43,15 @@ def _sheet_lacks(field: str) -> Column:
     return F.col("positions")[(*FIELDS, VOLUME).index(field)] < 0
 
 
+def read_uploads(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """The rows of the CSV files at ``path``. A file that cannot be read is an empty sheet, and so gets refused."""
+    files = CsvFolder(spark, path, separator)
+    if files.manifest.isEmpty():
+        raise InputError(f"there is no CSV file at {path}")
+    unread = files.skipped().selectExpr(f"shiftleft(file_no, {LINE_BITS}) AS row_id", *SHEET)
+    return yearly_rows(sheet_rows(files).unionByName(unread, allowMissingColumns=True))
+
+
 class ExtendedRegister:
     """The table ``registrations`` of an output folder: a copy of the register, and a partition per append.
 
@@ -150,14 +161,14 @@ def upload_file_append(
     different vehicles and all count. The register in ``output_dir`` starts as a copy of that in the data folder, and
     a sheet is applied once however often the job is run or stopped.
     """
-    output = OutputFolder(spark, output_dir)
-    register = ExtendedRegister(output, data_dir)
     if upload_dir:
-        rows = read_sheet_files(spark, upload_dir, separator)
+        rows = read_uploads(spark, upload_dir, separator)
     else:
-        rows = read_checked(spark, data_dir, "workbook_rows")
+        rows = yearly_rows(read_checked(spark, data_dir, "workbook_rows"))
+    output = OutputFolder(spark, output_dir)
+    register = ExtendedRegister(output, data_dir)
     n_before = register.rows().count()
-    sheets = output.write("upload_sheets", register.append(yearly_rows(rows)))
+    sheets = output.write("upload_sheets", register.append(rows))
     register.publish_volumes()
     stored, outcomes = register.rows(), dict(sheets.groupBy("outcome").count().collect())
     output.report("append", sheets=outcomes, added_rows=stored.count() - n_before)

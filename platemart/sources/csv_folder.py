@@ -39,6 +39,7 @@ _PARTITIONED = re.compile(r"(?:file_name=([^/]*)/)?sheet_name=([^/]*)/[^/]*")
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 _SYSTEM_FILE = r"(?:^|/)(?:\.|_temporary/)"
+_OVERLOOKED = re.compile(r"(?:^|/)_[^/=]*(?:/|$)")
 _PART_OF_SHEET = re.compile(r"(.*\.csv)/part-[^/]*", re.IGNORECASE)
 
 
@@ -167,7 +168,7 @@ class CsvFolder:
 
         They are links in a Hadoop view of the file system, so executors read the files where they lie.
         """
-        overlooked = [name for name in addresses if "/_" in f"/{name}" and not re.search(_SYSTEM_FILE, name)]
+        overlooked = [name for name in addresses if _OVERLOOKED.search(name) and not re.search(_SYSTEM_FILE, name)]
         view, links = uuid.uuid4().hex, {name: f"/{number}.csv" for number, name in enumerate(overlooked)}
         for name, link in links.items():
             self._options[f"fs.viewfs.mounttable.{view}.link.{link}"] = quote(addresses[name], safe="/:@")

@@ -367,3 +367,12 @@ def test_forecasts_cope_with_awkward_and_with_empty_data(spark, awkward, empty,
     predicted = frame(job(spark, awkward))[prediction]
     assert len(predicted) and np.isfinite(predicted).all() and predicted.min() >= 0
     assert len(job(spark, empty).collect()) == rows_without_data
+
+
+def test_the_pooled_model_draws_the_same_rows_at_any_shuffle_width(spark, small, setting):
+    def predictions(width: int) -> list[float]:
+        setting("spark.sql.shuffle.partitions", width)
+        backtest = type_code_share_backtest(spark, small, Study(share_trees=4))
+        return list(frame(backtest, "cd_typ_cons", "month_start").predicted_share)
+
+    assert predictions(8) == approx(predictions(13), rel=1e-9)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from platemart.errors import InputError
 from platemart.plans.forecasts.upload_refresh import upload_market_refresh
 from platemart.plans.intake.appending import upload_file_append
 from platemart.plans.intake.importing import import_sheets
@@ -87,6 +88,15 @@ def test_a_reused_name_loses_nothing_and_stored_files_stay_untouched(spark, data
     assert data_files(out / "registrations.parquet") == after and not list(out.glob("_replaced/*/registrations*"))
 
 
+def test_an_unreadable_upload_is_refused_and_an_absent_one_stops_the_job(spark, data, tmp_path):
+    # Bytes made up for the test, in place of a workbook that was given the wrong name.
+    (tmp_path / "_book.csv").write_bytes(b"PK\x03\x04\xff")
+    assert upload_file_append(spark, data, str(tmp_path / "out"), str(tmp_path / "_book.csv")).count() == 1
+    assert dict(stored(tmp_path / "out", "upload_sheets")[["sheet_name", "outcome"]].values) == {"_book": "refused"}
+    with pytest.raises(InputError, match="no CSV file"):
+        upload_file_append(spark, data, upload_dir=str(tmp_path / "misspelt"))
+
+
 def test_a_batch_that_fails_halfway_leaves_nothing_and_none_is_replaced(spark, tmp_path):
     table, numbers = GrowingTable(Location(spark, str(tmp_path))), spark.range(0, 99, 1, 4)
     table.add(0, numbers.limit(2))
