@@ -1,140 +1,88 @@
-"""Exact BM25 ranking of all documents for a set of queries, on an index that is partitioned by document.
+"""Exact BM25 ranking of all documents for a set of queries, by MaxScore with stored bounds for pairs of terms.
 
-One scan turns the corpus into segments of posting lists for the queries' terms, which also give the corpus statistics.
-Each task then searches its segments with pair-bound MaxScore, and a query's threshold rises from one to the next. No
-text and no posting is shuffled, only each task's best documents.
+One scan turns the corpus into segments of posting lists, which also give the corpus statistics. A pass over the
+segments intersects the lists of terms that are asked together and stores their joint maxima. Each task then searches
+its segments, and a query's threshold rises from one to the next. Only each task's best documents are shuffled.
 """
 
-import math
-import string
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platemart.errors import InputError
-from platemart.llm.batches import encoded_terms, offsets_of, owners, positions_in, text_slices
-from platemart.llm.corpus import ascii_lower, or_empty
-from platemart.llm.max_score import Segment
+from platemart.llm.batches import offsets_of, owners
+from platemart.llm.corpus import ascii_lower
+from platemart.llm.postings import (
+    SEGMENT,
+    TERM,
+    Statistics,
+    build_segments,
+    statistics_of,
+    store_pairs,
+    stored_segments,
+)
+from platemart.operators.checks import require_columns
 from platemart.sources.literals import literal_table
 from platemart.sources.workspace import stage
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_ASCII_IN_TERMS = string.ascii_lowercase + string.digits
-
-# The postings of a segment are 32-bit numbers end to end: for each of its terms, so many documents and occurrences.
-_SEGMENT = pa.schema(
-    dict.fromkeys(("doc_ids", "lengths"), pa.list_(pa.int64()))
-    | dict.fromkeys(("terms", "sizes"), pa.list_(pa.int32()))
-    | dict.fromkeys(("docs", "occurrences"), pa.binary())
-)
+BLOCK_BYTES = 1 << 22
+SEGMENT_SIZE = 1 << 20
 
 # The tasks' best documents are merged in so many parts first, so that no task sees all those of one query.
 _MERGE_PARTS = 16
 
 
-class Statistics(NamedTuple):
-    """How many documents have a term, how many terms they have in all, and the weight of each query term."""
+class _QueryBlock:
+    """As many items as travel to the executors together, with all their distinct ``terms``."""
 
-    n_documents: int
-    n_terms: int
-    weights: np.ndarray
+    def __init__(self, items: dict[object, list[str]]) -> None:
+        numbers = {term: number for number, term in enumerate(sorted(set().union(*items.values())))}
+        self.item_ids, self.terms = list(items), pa.array(list(numbers), pa.string())
+        self._queries = [[numbers[term] for term in terms] for terms in items.values()]
 
-    def impacts(self, terms: np.ndarray, occurrences: np.ndarray, lengths: list[int], docs: np.ndarray) -> np.ndarray:
-        """BM25 with k1 = 2 and b = 0.5 in whole numbers, so that scores and ties are the same on any machine."""
-        norms = np.array([50 + 50 * length * self.n_documents // self.n_terms for length in lengths], np.int64)
-        return self.weights[terms] * (10**9 * occurrences // (1000 * occurrences + 20 * norms[docs]))
+    def queries(self, statistics: Statistics) -> list[list[int]]:
+        """Each item's terms that have a weight, rarest first."""
+        weights = statistics.weights.tolist()
+        weighted = ([term for term in terms if weights[term]] for terms in self._queries)
+        return [sorted(terms, key=lambda term: (-weights[term], term)) for terms in weighted]
 
+    def pairs(self, statistics: Statistics) -> set[tuple[int, int]]:
+        """Terms of like weight that an item has together. Pairing these saves most, up to half of their bounds."""
+        return {pair for terms in self.queries(statistics) for pair in pairwise(terms)}
 
-def _query_blocks(items: DataFrame, block_bytes: int) -> Iterator[dict[object, list[str]]]:
-    """The distinct terms of each item that has any, in blocks that end as soon as they hold ``block_bytes``."""
+
+def _query_blocks(items: DataFrame, block_bytes: int) -> Iterator[_QueryBlock]:
+    """The items that have any terms, in blocks that end as soon as they hold ``block_bytes``."""
     terms = items.select("item_id", F.explode(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(TERM), 0)))
     block, size = {}, 0
     for item_id, own in stage(terms.groupBy("item_id").agg(F.collect_set("col").alias("terms"))).toLocalIterator():
         block[item_id] = own
         size += sum(len(term.encode()) + 8 for term in own)
         if size >= block_bytes:
-            yield block
+            yield _QueryBlock(block)
             block, size = {}, 0
     if block:
-        yield block
-
-
-def _as_segment(doc_ids: list[pa.Array], lengths: list[np.ndarray], postings: list[np.ndarray]) -> pa.RecordBatch:
-    terms, docs, occurrences = np.concatenate(postings, axis=1)
-    order = np.argsort(terms, kind="stable")
-    columns = [pa.concat_arrays(doc_ids).to_pylist(), np.concatenate(lengths), *np.unique(terms, return_counts=True)]
-    columns += [docs[order].tobytes(), occurrences[order].tobytes()]
-    return pa.record_batch([pa.array([cell]).cast(kind) for cell, kind in zip(columns, _SEGMENT.types)], _SEGMENT)
-
-
-def build_segments(docs: DataFrame, vocabulary: pa.Array, segment_size: int) -> DataFrame:
-    """The stored posting lists of ``vocabulary``, in segments of about ``segment_size`` postings and documents."""
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, lengths, postings, n_docs, size = [], [], [], 0, 0
-        for batch in text_slices(batches):
-            terms, codes, offsets = encoded_terms(batch["text"], _ASCII_IN_TERMS)
-            wanted = positions_in(terms, vocabulary).astype(np.int64)[codes]
-            cells, occurrences = np.unique((wanted * len(batch) + owners(offsets))[wanted >= 0], return_counts=True)
-            postings.append(np.array([cells // len(batch), cells % len(batch) + n_docs, occurrences], np.int32))
-            doc_ids.append(batch["doc_id"])
-            lengths.append(np.diff(offsets))
-            n_docs, size = n_docs + len(batch), size + len(batch) + len(cells)
-            if size >= segment_size:
-                yield _as_segment(doc_ids, lengths, postings)
-                doc_ids, lengths, postings, n_docs, size = [], [], [], 0, 0
-        if n_docs:
-            yield _as_segment(doc_ids, lengths, postings)
-
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return stage(texts.mapInArrow(index, from_arrow_schema(_SEGMENT)))
-
-
-def _statistics(segments: DataFrame, n_query_terms: int) -> Statistics:
-    lengths = segments.select(F.explode("lengths").alias("n"))
-    n_documents, n_terms = lengths.selectExpr("count_if(n > 0)", "greatest(sum(n), 1)").first()
-    weights = np.zeros(n_query_terms, np.int64)
-    for term, df in segments.selectExpr("inline(arrays_zip(terms, sizes))").groupBy("terms").sum("sizes").collect():
-        weights[term] = math.floor(1000 * math.log((2 * n_documents + 2) / (2 * df + 1)))
-    return Statistics(n_documents, n_terms, weights)
-
-
-def _open_segments(
-    batches: Iterable[pa.RecordBatch], statistics: Statistics, pairs: set[tuple[int, int]]
-) -> Iterator[tuple[Segment, np.ndarray]]:
-    """Each stored segment with its impacts and pair bounds, and its documents' sort keys: lack of an id, and the id."""
-    for batch in batches:
-        for doc_ids, lengths, terms, sizes, *postings in zip(*batch.columns):
-            docs, occurrences = (np.frombuffer(cell.as_buffer(), np.int32).astype(np.int64) for cell in postings)
-            list_sizes = np.zeros(len(statistics.weights), np.int64)
-            list_sizes[terms.values.to_numpy()] = sizes.values.to_numpy()
-            offsets, ids = offsets_of(list_sizes), doc_ids.values
-            impacts = statistics.impacts(owners(offsets), occurrences, lengths.values.to_numpy().tolist(), docs)
-            keys = np.column_stack([ids.is_null().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()])
-            yield Segment(len(ids), offsets, docs, impacts, pairs), keys
-
-
-def _best_per_task(docs: DataFrame, block: dict[object, list[str]], schema: StructType, k: int, size: int) -> DataFrame:
+        yield _QueryBlock(block)
+
+
+def _best_per_task(
+    index: DataFrame, block: _QueryBlock, statistics: Statistics, schema: StructType, k: int
+) -> DataFrame:
     """For each query of ``block``, the ``k`` best documents of each task."""
-    numbers = {term: number for number, term in enumerate(sorted(set().union(*block.values())))}
-    segments = build_segments(docs, pa.array(list(numbers), pa.string()), size)
-    statistics = _statistics(segments, len(numbers))
-    weighted = ([numbers[term] for term in terms if statistics.weights[numbers[term]]] for terms in block.values())
-    queries = [sorted(terms, key=lambda term: (-statistics.weights[term], term)) for terms in weighted]
-    pairs, item_ids = {pair for terms in queries for pair in pairwise(terms)}, list(block)
+    queries, item_ids = block.queries(statistics), block.item_ids
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A hit is a row that sorts by rank: the negated score, then the document's sort key.
         best = [np.zeros((0, 3), np.int64)] * len(queries)
-        for segment, keys in _open_segments(batches, statistics, pairs):
+        for stored in stored_segments(batches, statistics):
+            segment, keys = stored.open(), stored.sort_keys()
             for number, (terms, hits) in enumerate(zip(queries, best)):
                 found, scores = segment.search(terms, k, -hits[-1, 0] if len(hits) == k else 1)
                 hits = np.concatenate([hits, np.column_stack([-scores, keys[found]])])
@@ -143,28 +91,68 @@ def _best_per_task(docs: DataFrame, block: dict[object, list[str]], schema: Stru
         items = pa.array(item_ids, arrow_schema[0].type).take(owners(offsets_of(list(map(len, best)))))
         yield pa.record_batch([items, pa.array(hits[:, 2], mask=hits[:, 1] > 0), -hits[:, 0]], schema=arrow_schema)
 
-    return segments.mapInArrow(search, schema)
+    return index.mapInArrow(search, schema)
+
+
+def _rank(items: DataFrame, searches: Iterable[tuple[DataFrame, _QueryBlock, Statistics]], k: int) -> DataFrame:
+    if k < 1:
+        raise InputError("k must be at least 1")
+    schema = StructType([*items.select("item_id").schema.toNullable(), *StructType.fromDDL("doc_id long, score long")])
+    found = (_best_per_task(*search, schema, k) for search in searches)
+    hits = reduce(DataFrame.union, found, literal_table(items.sparkSession, [], schema.toDDL()))
+    for parts in ([F.pmod(F.xxhash64("doc_id"), F.lit(_MERGE_PARTS))], []):
+        order = Window.partitionBy("item_id", *parts).orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+        hits = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return hits.select("item_id", "rank", "doc_id", "score")
 
 
 def rank_documents(
-    docs: DataFrame, items: DataFrame, k: int = 50, block_bytes: int = 1 << 22, segment_size: int = 1 << 20
+    docs: DataFrame, items: DataFrame, k: int = 50, block_bytes: int = BLOCK_BYTES, segment_size: int = SEGMENT_SIZE
 ) -> DataFrame:
     """The ``k`` best documents with a positive score for each item: ``item_id``, ``rank``, ``doc_id`` and ``score``.
 
     Terms are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. The score adds
     :meth:`Statistics.impacts` over the item's distinct terms, each weighted ``floor(1000 * ln((2N + 2) / (2df + 1)))``.
-    Items travel to the executors in blocks of about ``block_bytes``, and the corpus is read once for each block.
+    Items travel to the executors in blocks of about ``block_bytes``, and each block gets an index of its own terms
+    and pairs. To search one corpus again and again, use :func:`build_index` and :func:`search_index`.
 
     Null and empty texts have no terms, so they find nothing and are not found. Texts count whole, however long. Equal
     scores go by ascending ``doc_id``, with null last. Each repeated row of ``docs`` is a document, while rows with one
     ``item_id`` are one item with all their terms. Other columns are ignored, and an empty table gives no rows.
     """
-    if k < 1:
-        raise InputError("k must be at least 1")
-    schema = StructType([*items.select("item_id").schema.toNullable(), *StructType.fromDDL("doc_id long, score long")])
-    found = (_best_per_task(docs, block, schema, k, segment_size) for block in _query_blocks(items, block_bytes))
-    hits = reduce(DataFrame.union, found, literal_table(docs.sparkSession, [], schema.toDDL()))
-    for parts in ([F.pmod(F.xxhash64("doc_id"), F.lit(_MERGE_PARTS))], []):
-        order = Window.partitionBy("item_id", *parts).orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-        hits = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return hits.select("item_id", "rank", "doc_id", "score")
+
+    def indexed(block: _QueryBlock) -> tuple[DataFrame, _QueryBlock, Statistics]:
+        segments = build_segments(docs, segment_size, block.terms)
+        statistics = statistics_of(segments, block.terms)
+        return store_pairs(segments, statistics, block.pairs(statistics)), block, statistics
+
+    return _rank(items, map(indexed, _query_blocks(items, block_bytes)), k)
+
+
+def build_index(docs: DataFrame, query_log: DataFrame | None = None, segment_size: int = SEGMENT_SIZE) -> DataFrame:
+    """An index of every term of ``docs``, with pair bounds from ``query_log``. It is a table to keep as Parquet.
+
+    The union of two indexes is the index of both corpora, so new documents are added by appending their segments.
+    Odd rows are treated as in :func:`rank_documents`.
+    """
+    segments = build_segments(docs, segment_size)
+    return segments if query_log is None else with_pair_bounds(segments, query_log)
+
+
+def with_pair_bounds(index: DataFrame, query_log: DataFrame, log_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The index with fresh joint maxima for the pairs in about ``log_bytes`` of typical items.
+
+    Bounds only let a search skip more and never change its result. Once segments are added or removed, the earlier
+    bounds are ignored until this is run again.
+    """
+    if (block := next(_query_blocks(query_log, log_bytes), None)) is None:
+        return index
+    statistics = statistics_of(require_columns(index, SEGMENT.names, "index"), block.terms)
+    return store_pairs(index, statistics, block.pairs(statistics))
+
+
+def search_index(index: DataFrame, items: DataFrame, k: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """What :func:`rank_documents` returns for the indexed documents, without reading them. Any items may be asked."""
+    index = require_columns(index, SEGMENT.names, "index").select(*SEGMENT.names)
+    blocks = _query_blocks(items, block_bytes)
+    return _rank(items, ((index, block, statistics_of(index, block.terms)) for block in blocks), k)

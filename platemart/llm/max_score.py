@@ -5,7 +5,7 @@ in one document. Here the intersection of two lists gives the highest impact tha
 covers its remaining terms with whichever pairs and single terms give the lowest bound.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
@@ -13,16 +13,26 @@ import numpy as np
 class Segment:
     """Posting lists end to end: term ``t`` has the ascending ``docs`` and their ``impacts`` from ``offsets[t]`` on.
 
-    The joint maxima of ``pairs`` are computed once, before any query runs.
+    ``joint_maxima`` are the results of :meth:`joint_maximum` that were stored with the index.
     """
 
     def __init__(
-        self, n_docs: int, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray, pairs: Iterable[tuple[int, int]]
+        self,
+        n_docs: int,
+        offsets: np.ndarray,
+        docs: np.ndarray,
+        impacts: np.ndarray,
+        joint_maxima: Mapping[tuple[int, int], int],
     ) -> None:
         self._n_docs, self._offsets, self._docs, self._impacts = n_docs, offsets.tolist(), docs, impacts
         present = np.flatnonzero(np.diff(offsets))
         self.maxima = dict(zip(present.tolist(), np.maximum.reduceat(impacts, offsets[present]).tolist()))
-        self.joint_maxima = {pair: self._joint_maximum(*pair) for pair in pairs if self.maxima.keys() >= set(pair)}
+        # By how much two terms together stay below the sum of their maxima, in a document with both or with one.
+        self._savings: dict[int, dict[int, int]] = {}
+        for (one, other), joint in joint_maxima.items():
+            alone = self.maxima[one], self.maxima[other]
+            for term, partner in ((one, other), (other, one)):
+                self._savings.setdefault(term, {})[partner] = sum(alone) - max(joint, *alone)
 
     def postings(self, term: int) -> tuple[np.ndarray, np.ndarray]:
         """The documents that have ``term``, and its impact in each."""
@@ -35,21 +45,21 @@ class Segment:
         at = np.minimum(np.searchsorted(holders, docs), len(holders) - 1)
         return impacts[at] * (holders[at] == docs)
 
-    def _joint_maximum(self, rarer: int, commoner: int) -> int:
-        """The highest summed impact on the intersection of two lists; 0 if it is empty."""
+    def joint_maximum(self, rarer: int, commoner: int) -> int:
+        """The highest summed impact on the intersection of two non-empty lists; 0 if they have none."""
         docs, impacts = self.postings(rarer)
         others = self._probe(commoner, docs)
         return int((impacts + others)[others > 0].max(initial=0))
 
     def bounds(self, terms: Sequence[int]) -> list[int]:
         """For each place in ``terms`` and the end, the most that the terms from there on add to any document."""
-        highest = [self.maxima.get(term, 0) for term in terms]
-        bounds = [0] * (len(terms) + 1)
-        for at in reversed(range(len(terms))):
-            bounds[at] = highest[at] + bounds[at + 1]
-            if (joint := self.joint_maxima.get(tuple(terms[at : at + 2]))) is not None:
-                bounds[at] = min(bounds[at], max(joint, *highest[at : at + 2]) + bounds[at + 2])
-        return bounds
+        singly, saved, later = [0] * (len(terms) + 1), [0] * (len(terms) + 1), {}
+        for at, term in reversed(list(enumerate(terms))):
+            savings = self._savings.get(term, {})
+            paired = (savings[partner] + saved[later[partner] + 1] for partner in savings.keys() & later.keys())
+            singly[at], saved[at] = singly[at + 1] + self.maxima.get(term, 0), max([saved[at + 1], *paired])
+            later[term] = at
+        return [total - saving for total, saving in zip(singly, saved)]
 
     def search(self, terms: Sequence[int], k: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents and scores, among them the best ``k`` and all their ties that reach the positive ``threshold``.

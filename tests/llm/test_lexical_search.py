@@ -1,14 +1,17 @@
 import math
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from platemart.errors import InputError
 from platemart.llm.batches import offsets_of
-from platemart.llm.lexical_search import TERM, rank_documents
+from platemart.llm.lexical_search import build_index, rank_documents, search_index, with_pair_bounds
 from platemart.llm.max_score import Segment
+from platemart.llm.postings import TERM, statistics_of, stored_segments
 from platemart.llm.queries import benchmark_search_results
 from platemart.sources.literals import literal_table
 from tests.llm.samples import documents, in_any_order, lower, odd_documents, prose, with_clashing_columns
@@ -22,7 +25,15 @@ def items(spark, rows):
 def segment(impacts: np.ndarray, pairs) -> Segment:
     """A segment from a dense matrix with a row per term."""
     terms, docs = impacts.nonzero()
-    return Segment(impacts.shape[1], offsets_of((impacts > 0).sum(axis=1)), docs, impacts[terms, docs], pairs)
+    lists = impacts.shape[1], offsets_of((impacts > 0).sum(axis=1)), docs, impacts[terms, docs]
+    plain = Segment(*lists, {})
+    return Segment(*lists, {pair: plain.joint_maximum(*pair) for pair in pairs if plain.maxima.keys() >= set(pair)})
+
+
+def usable_pairs(index, *terms: str) -> list[tuple[int, int]]:
+    """The pairs of ``terms``, by their places, for which a search of ``index`` would use a stored bound."""
+    segments = stored_segments(index.toArrow().to_batches(), statistics_of(index, pa.array(terms)))
+    return sorted({tuple(sorted(pair)) for stored in segments for pair in stored.joint_maxima()})
 
 
 def exhaustive_ranking(docs: list[tuple], queries: dict, k: int):
@@ -48,12 +59,18 @@ def test_two_terms_that_peak_in_different_documents_get_a_lower_bound():
     assert segment(impacts, [(0, 1), (1, 2)]).bounds([0, 1, 2]) == [16, 6, 6, 0]
 
 
+def test_a_stored_pair_also_helps_a_query_that_has_other_terms_between():
+    impacts = np.array([[10, 0, 0, 0], [0, 6, 1, 0], [0, 0, 2, 6]])
+    assert segment(impacts, [(2, 0)]).bounds([0, 1, 2]) == [16, 12, 6, 0]
+
+
+@pytest.mark.parametrize("pairs", [list(pairwise(range(9))), list(combinations(range(9), 2))])
 @pytest.mark.parametrize("seed", range(20))
-def test_pair_bounds_hold_and_lose_no_best_document(seed):
+def test_pair_bounds_hold_and_lose_no_best_document(seed, pairs):
     draw, terms = np.random.default_rng(seed), list(range(9))
     impacts = draw.geometric(0.3, (9, 300)) * (draw.random((9, 300)) < np.linspace(0, 0.5, 9)[:, None])
     impacts *= np.arange(9, 0, -1)[:, None]
-    paired, totals = segment(impacts, pairwise(terms)), impacts.sum(axis=0)
+    paired, totals = segment(impacts, pairs), impacts.sum(axis=0)
     true_bounds = [impacts[at:].sum(axis=0).max() for at in range(10)]
     assert np.all(np.diff([true_bounds, paired.bounds(terms), segment(impacts, []).bounds(terms)], axis=0) >= 0)
     docs, scores = paired.search(terms, 5, 1)
@@ -73,6 +90,35 @@ def test_ranks_equal_exhaustive_scoring_whatever_the_blocks_and_segments(spark,
     assert in_any_order(found) == in_any_order(exhaustive_ranking(docs, queries | {"twice": "tied ba"}, 7))
 
 
+def test_a_stored_index_answers_logged_and_unseen_queries(spark, setting, tmp_path):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    docs = [(number, prose(number, 20 + number)) for number in range(120)] + odd_documents()
+    logged = {str(seed): prose(seed, 12) for seed in (3, 60)}
+    index = build_index(documents(spark, docs), items(spark, list(logged.items())), segment_size=900)
+    index.write.parquet(str(tmp_path / "index"))
+    queries = logged | {"mixed": f"{prose(3, 9)} {prose(77, 9)}", "odd": "É İ 🙂", "unknown": "zzz", "null": None}
+    found = search_index(spark.read.parquet(str(tmp_path / "index")), items(spark, list(queries.items())), k=5)
+    assert in_any_order(found) == in_any_order(exhaustive_ranking(docs, queries, 5))
+
+
+def test_added_documents_void_the_pair_bounds_until_they_are_renewed(spark):
+    old, new = [(1, "ash elm"), (2, "ash ash oak"), (3, "elm fir")], [(4, "oak " * 400), (5, "elm ash elm")]
+    log = items(spark, [("trees", "ash elm")])
+    index = build_index(documents(spark, old), log)
+    grown = index.union(build_index(documents(spark, new)))
+    renewed = with_pair_bounds(grown, log)
+    assert [usable_pairs(version, "ash", "elm") for version in (index, grown, renewed)] == [[(0, 1)], [], [(0, 1)]]
+    expected = in_any_order(exhaustive_ranking(old + new, {"trees": "ash elm"}, 2))
+    assert in_any_order(search_index(grown, log, 2)) == in_any_order(search_index(renewed, log, 2)) == expected
+
+
+def test_an_index_may_be_empty_but_must_be_one(spark):
+    asked = items(spark, [("a", "x")])
+    assert search_index(build_index(documents(spark, []), items(spark, [])), asked).collect() == []
+    with pytest.raises(InputError, match="doc_ids"):
+        search_index(documents(spark, []), asked)
+
+
 def test_a_term_that_nearly_every_document_has_scores_nothing(spark):
     docs = documents(spark, [(number, "same") for number in range(600)])
     assert rank_documents(docs, items(spark, [("a", "same")])).collect() == []
