@@ -3,6 +3,9 @@
 On unit vectors a cosine threshold is a Euclidean radius. The straight path between two vectors of different cells
 crosses the plane between their pivots, so by the triangle inequality one of two linked vectors lies within half the
 radius of that plane. Each vector therefore visits the cells whose plane is that near, and the cells join on their own.
+
+More pivots mean fewer comparisons but more visits. How many more depends on how the vectors lie, so the visits are
+measured on a sample, and each label takes the number of pivots that costs least.
 """
 
 import math
@@ -24,8 +27,14 @@ _SPACE = ["label", "dimensions"]
 _TILE = [*_SPACE, "cell", "low", "high"]
 _FOUND = "node long, parent long, n_links long"
 
-# Rows per matrix product, which bounds a task's memory.
-_STRIP_ROWS = 256
+# Rows and columns per matrix product, and components per block of a tile. These bound a task's memory.
+_STRIP_ROWS, _STRIP_COLUMNS, _BLOCK_VALUES = 256, 2048, 1 << 22
+
+# Visitors are not compared with each other, so their blocks may be this many times as large.
+_VISITOR_FACTOR = 8
+
+# Visits are measured on so many vectors. A label that is large enough gets a few cells at any cost, to spread its work.
+_PROBES, _FEWEST_CELLS = 512, 4
 
 # Far above the rounding error of a margin, so that rounding can only add a visit.
 _SLACK = 1e-6
@@ -48,55 +57,105 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _pick_pivots(nodes: DataFrame, total: int, count: int) -> np.ndarray:
+def _draw_vectors(nodes: DataFrame, total: int, count: int) -> np.ndarray:
     """Up to ``count`` of the vectors, chosen by hash. Any pivots give the same links; these give even cells."""
     draw = F.pmod(F.xxhash64("label", "embedding"), F.lit(max(total, 1)))
     drawn = nodes.where(draw < 2 * count + 32).orderBy(draw).limit(count).select("embedding").toArrow()["embedding"]
-    pivots = np.zeros((max(len(drawn), 1), max(map(len, drawn), default=1)))
-    for pivot, vector in zip(pivots, drawn):
-        pivot[: len(vector)] = _unit_rows(pa.array([vector]))
-    return pivots
+    units = np.zeros((max(len(drawn), 1), max(map(len, drawn), default=1)))
+    for unit, vector in zip(units, drawn):
+        unit[: len(vector)] = _unit_rows(pa.array([vector]))
+    return units
 
 
-def _place(batch: pa.RecordBatch, pivots: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
-    """Add to vectors of one length their ``home`` cell and the other cells whose plane is within ``reach``."""
-    dimensions = min(batch["dimensions"][0].as_py(), pivots.shape[1])
-    pivots = pivots[: batch["cells"].to_numpy().max(), :dimensions]
+def _locate(units: np.ndarray, cells: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's home among its first ``cells`` pivots, and which others have their plane within ``reach``."""
+    dimensions = min(units.shape[1], pivots.shape[1])
+    pivots = pivots[: cells.max(), :dimensions]
     squares = (pivots**2).sum(axis=1)
+    nearness = units[:, :dimensions] @ pivots.T - squares / 2
+    nearness[np.arange(len(pivots)) >= cells[:, None]] = -np.inf
+    home = nearness.argmax(axis=1)
+    pivot_distance = np.sqrt(np.maximum(squares[home, None] + squares - 2 * pivots[home] @ pivots.T, 0))
+    visits = nearness.max(axis=1, keepdims=True) - nearness <= reach * pivot_distance + _SLACK
+    visits[np.arange(len(units)), home] = False
+    return home, visits
+
+
+def _place(batch: pa.RecordBatch, pivots: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
+    """Add to vectors of one length their ``home`` cell and their ``visits`` to others."""
     for start in range(0, len(batch), _STRIP_ROWS):
         strip = batch.slice(start, _STRIP_ROWS)
-        nearness = _unit_rows(strip["embedding"])[:, :dimensions] @ pivots.T - squares / 2
-        nearness[np.arange(len(pivots)) >= strip["cells"].to_numpy()[:, None]] = -np.inf
-        home = nearness.argmax(axis=1)
-        pivot_distance = np.sqrt(np.maximum(squares[home, None] + squares - 2 * pivots[home] @ pivots.T, 0))
-        visits = nearness.max(axis=1, keepdims=True) - nearness <= reach * pivot_distance + _SLACK
-        visits[np.arange(len(strip)), home] = False
+        home, visits = _locate(_unit_rows(strip["embedding"]), strip["cells"].to_numpy(), pivots, reach)
         visited = as_lists(pa.array(visits.nonzero()[1], pa.int32()), offsets_of(visits.sum(axis=1)))
         yield strip.append_column("home", pa.array(home, pa.int32())).append_column("visits", visited)
 
 
-def _fill_cells(nodes: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """One row per vector and ``cell`` that it lives in or visits. A label uses as many pivots as its size asks for."""
-    cells = F.least(F.ceil(F.count("*") / cell_rows), F.lit(max_pivots))
-    spaces = stage(nodes.groupBy(*_SPACE).agg(F.count("*").alias("vectors"), cells.alias("cells")))
-    total, most_cells = spaces.selectExpr("coalesce(sum(vectors), 0)", "coalesce(max(cells), 0)").first()
-    pivots = nodes.sparkSession.sparkContext.broadcast(_pick_pivots(nodes, total, most_cells))
-    reach = math.sqrt(max(2 - 2 * min_cosine, 0)) / 2
+def _block_rows(rows: int) -> Column:
+    return F.least(F.lit(rows), F.ceil(_BLOCK_VALUES / F.col("dimensions")))
+
+
+def _cheapest_cells(probes: np.ndarray, pivots: np.ndarray, reach: float, block_rows: int, copy_cost: float) -> Column:
+    """The number of cells, up to ``most_cells``, at which a label's ``vectors`` are copied and compared least."""
+    choices = []
+    for power in range(len(pivots).bit_length() + 1):
+        count = min(max(2**power, _FEWEST_CELLS), len(pivots))
+        _, visits = _locate(probes, np.full(len(probes), count), pivots, reach)
+        cells = F.least(F.lit(count), "most_cells")
+        residents = F.col("vectors") / cells
+        per_copy = residents + copy_cost * F.ceil(residents / _block_rows(block_rows))
+        choices.append(F.struct((per_copy * float(1 + visits.sum() / len(probes))).alias("cost"), cells.alias("cells")))
+    return F.array_min(F.array(*choices))["cells"]
+
+
+def _fill_tiles(
+    nodes: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int, block_rows: int, copy_cost: float
+) -> DataFrame:
+    """One row per vector and tile of each ``cell`` that it lives in or visits."""
+    most_cells = F.least(F.ceil(F.count("*") / cell_rows), F.lit(max_pivots)).alias("most_cells")
+    spaces = stage(nodes.groupBy(*_SPACE).agg(F.count("*").alias("vectors"), most_cells))
+    total, n_pivots = spaces.selectExpr("coalesce(sum(vectors), 0)", "coalesce(max(most_cells), 1)").first()
+    drawn, reach = _draw_vectors(nodes, total, n_pivots + _PROBES), math.sqrt(max(2 - 2 * min_cosine, 0)) / 2
+    pivots = drawn[:n_pivots]
+    spaces = spaces.withColumn("cells", _cheapest_cells(drawn[-_PROBES:], pivots, reach, block_rows, copy_cost))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["dimensions"].to_numpy()
             for length in np.unique(lengths):
-                yield from _place(batch.filter(lengths == length), pivots.value, reach)
+                yield from _place(batch.filter(lengths == length), pivots, reach)
 
     sized = nodes.join(spaces, _SPACE).select(*_SPACE, "node", "copies", "embedding", "cells")
     schema = StructType([*sized.schema.toNullable(), *StructType.fromDDL("home int, visits array<int>")])
-    return (
+    cells = (
         sized.mapInArrow(place, schema)
         .withColumn("cell", F.explode(F.array_prepend("visits", F.col("home"))))
         .withColumn("visits", F.when(F.col("cell") == F.col("home"), F.col("visits")))
         .drop("cells")
     )
+    is_visitor, visitor_rows = F.col("cell") != F.col("home"), _block_rows(_VISITOR_FACTOR * block_rows)
+    return tile_cells(cells, [*_SPACE, "cell"], _block_rows(block_rows), is_visitor, visitor_rows)
+
+
+def _close_pairs(
+    vectors: np.ndarray, residents: np.ndarray, others: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strip by strip: the residents that may have links, and per link its place among them and its other vector.
+
+    Single precision, with room for its worst rounding error, rules out most vectors. Double precision decides.
+    """
+    rough, rough_cosine = vectors.astype(np.float32), min_cosine - (vectors.shape[1] + 4) * 2.0**-23
+    for first in range(0, len(others), _STRIP_COLUMNS):
+        columns = others[first : first + _STRIP_COLUMNS]
+        rough_columns = rough[columns].T
+        for start in range(0, len(residents), _STRIP_ROWS):
+            strip = residents[start : start + _STRIP_ROWS]
+            near = rough[strip] @ rough_columns >= rough_cosine
+            _, *itself = np.intersect1d(strip, columns, assume_unique=True, return_indices=True)
+            near[tuple(itself)] = False
+            if near.any():
+                strip, partners = strip[near.any(axis=1)], columns[near.any(axis=0)]
+                row, column = np.nonzero(vectors[strip] @ vectors[partners].T >= min_cosine)
+                yield strip, row, partners[column]
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
@@ -107,11 +166,8 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     n_links, forest = np.zeros(len(nodes), np.int64), Forest(nodes)
     for own_block, other_block in {(low, high), (high, low)}:
         residents, others = np.flatnonzero((block == own_block) & (home == cell)), np.flatnonzero(block == other_block)
-        other_vectors = vectors[others].T
-        for start in range(0, len(residents), _STRIP_ROWS):
-            strip = residents[start : start + _STRIP_ROWS]
-            row, column = np.nonzero(vectors[strip] @ other_vectors >= min_cosine)
-            left, right = strip[row], others[column]
+        for strip, row, right in _close_pairs(vectors, residents, others, min_cosine):
+            left = strip[row]
             visited, offsets = flatten(visits.take(strip))
             # Two vectors that visit each other's cells meet twice; the cell with the lower number counts them.
             meets_twice = np.isin(home[right] * _STRIP_ROWS + row, visited.to_numpy() * _STRIP_ROWS + owners(offsets))
@@ -128,14 +184,18 @@ def near_duplicate_vectors(
     min_cosine: float = 0.98,
     cell_rows: int = 512,
     max_pivots: int = 4096,
-    block_rows: int = 4096,
+    block_rows: int = 8192,
+    copy_cost: float = 8192,
 ) -> DataFrame:
     """Per row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if their ``label`` is equal and their cosine, in double precision, is at least ``min_cosine``.
     ``n_links`` counts a row's direct links, ``component_id`` is the smallest id reachable by links, and the rows
-    with that id are ``kept``. The other parameters size the cells, the broadcast pivots and the tiles of a crowded
-    cell; they never change the result. Exact copies are merged beforehand, so any number of them costs one vector.
+    with that id are ``kept``. Exact copies are merged beforehand, so any number of them costs one vector.
+
+    The other parameters never change the result. ``cell_rows`` is the smallest mean size of a cell, ``max_pivots``
+    bounds what is sent to every task, and ``block_rows`` sizes the tiles of a crowded cell. ``copy_cost`` says how many
+    comparisons are worth one shuffled vector; raise it where the network is the limit.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero, or holds a null or
     non-finite value. Vectors of different lengths do not link. Repeated rows each get their row and link with each
@@ -150,8 +210,7 @@ def near_duplicate_vectors(
         )
     )
 
-    cells = _fill_cells(nodes, min_cosine, cell_rows, max_pivots)
-    tiles = tile_cells(cells, [*_SPACE, "cell"], block_rows, is_visitor=F.col("cell") != F.col("home"))
+    tiles = _fill_tiles(nodes, min_cosine, cell_rows, max_pivots, block_rows, copy_cost)
     found = spread(tiles, *_TILE).groupBy(*_TILE)
     found = materialize(found.applyInArrow(lambda tile: _join_tile(tile, min_cosine), _FOUND))
 

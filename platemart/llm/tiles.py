@@ -8,23 +8,33 @@ from pyspark.sql import functions as F
 from platemart.sources.workspace import stage
 
 
-def tile_cells(rows: DataFrame, cell: Sequence[str], block_rows: int, is_visitor: Column | None = None) -> DataFrame:
+def tile_cells(
+    rows: DataFrame,
+    cell: Sequence[str],
+    block_rows: Column | int,
+    is_visitor: Column | None = None,
+    visitor_rows: Column | int | None = None,
+) -> DataFrame:
     """Deal each cell's rows by their ``node`` into blocks of about ``block_rows``, and copy them to their tiles.
 
     A tile is a cell with a pair of blocks, ``low`` and ``high``; ``block`` is the row's own. Any two rows of a cell
     meet in the tile of their blocks, except that two visitors need not. An ordinary cell is one block and one tile,
-    so its rows are not copied.
+    so its rows are not copied. Blocks of visitors may have a size of their own, and a size may depend on the cell.
     """
     cell, is_visitor = list(cell), F.lit(False) if is_visitor is None else is_visitor
-    sides = {"resident_blocks": ~is_visitor, "visitor_blocks": is_visitor}
-    sizes = (F.ceil(F.count_if(side) / block_rows).cast("int").alias(name) for name, side in sides.items())
-    crowded = rows.groupBy(*cell).agg(F.count("*").alias("rows"), *sizes).where(F.col("rows") > block_rows)
+    visitor_rows = block_rows if visitor_rows is None else visitor_rows
+    sides = {
+        "resident_blocks": F.count_if(~is_visitor) / block_rows,
+        "visitor_blocks": F.count_if(is_visitor) / visitor_rows,
+    }
+    sizes = rows.groupBy(*cell).agg(*(F.ceil(blocks).cast("int").alias(name) for name, blocks in sides.items()))
+    crowded = sizes.where(F.greatest(*sides) > 1)
     residents, visitors = F.coalesce("resident_blocks", F.lit(1)), F.coalesce("visitor_blocks", F.lit(0))
     set_apart = is_visitor & (visitors > 0)
     block = F.when(set_apart, residents + F.pmod(F.hash("node"), visitors)).otherwise(F.pmod(F.hash("node"), residents))
     partners = F.when(set_apart, residents).otherwise(residents + visitors)
     return (
-        rows.join(stage(crowded.drop("rows")), cell, "left")
+        rows.join(stage(crowded), cell, "left")
         .where(residents > 0)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))

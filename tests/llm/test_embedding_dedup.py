@@ -1,10 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from platemart.llm import embedding_dedup
 from platemart.llm.embedding_dedup import near_duplicate_vectors
 from platemart.llm.queries import embedding_duplicates
+from platemart.llm.tiles import tile_cells
 from platemart.sources.literals import literal_table
 from tests.llm.samples import in_any_order, smallest_reachable, with_clashing_columns
 from tests.support import stored_table
@@ -54,7 +57,16 @@ def crowded_sphere():
     return [(int(id_), vector.tolist(), int(id_ % 7 == 0)) for id_, vector in zip(draw.permutation(680), vectors)]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"cell_rows": 10}, {"cell_rows": 10, "max_pivots": 5, "block_rows": 40}])
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {},
+        {"cell_rows": 10},
+        {"cell_rows": 10, "max_pivots": 5, "block_rows": 40},
+        {"cell_rows": 10, "copy_cost": 0},
+        {"cell_rows": 10, "copy_cost": 0, "block_rows": 6},
+    ],
+)
 def test_links_and_components_equal_brute_force_however_the_work_is_cut(spark, sizes):
     rows = crowded_sphere() + ODD
     found = near_duplicate_vectors(with_clashing_columns(literal_table(spark, rows, SCHEMA).repartition(3)), **sizes)
@@ -68,6 +80,28 @@ def test_the_threshold_is_held_in_double_precision(spark):
     assert in_any_order(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
 
 
+def test_weighing_the_visits_shuffles_scattered_vectors_less_and_loses_no_link(spark, monkeypatch):
+    draw, n, layouts = np.random.default_rng(5), 20_000, []
+    scattered = draw.normal(size=(n, 64))
+    scattered[-50:] = scattered[:50] + draw.normal(0, 0.05, (50, 64))
+    table = spark.createDataFrame(pa.table({"vec_id": range(n), "embedding": list(scattered), "label": [0] * n}))
+
+    def measured(*arguments):
+        tiles = tile_cells(*arguments)
+        layouts.append(tiles.selectExpr("count(DISTINCT cell) AS cells", f"count(*) / {n} AS copies").first())
+        return tiles
+
+    def linked(**sizes) -> list[tuple]:
+        found = near_duplicate_vectors(table, **sizes)
+        return in_any_order(found.where("n_links > 0").select("vec_id", "component_id"))
+
+    monkeypatch.setattr(embedding_dedup, "tile_cells", measured)
+    planted = [(id_ + shift, id_) for id_ in range(50) for shift in (0, n - 50)]
+    assert linked() == linked(copy_cost=0) == in_any_order(planted)
+    weighed, free = layouts
+    assert weighed.copies < 3 < 6 < free.copies and weighed.cells < free.cells
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(literal_table(spark, [], SCHEMA)).count() == 0
 
