@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platemart.functions.dates import month_start, utc_day
 from platemart.functions.markets import market_of
 from platemart.operators.checks import require_columns
-from platemart.operators.deliveries import dated, undated
+from platemart.operators.deliveries import dated
 from platemart.operators.lookups import without_ids
 from platemart.operators.picking import last_per_key
 from platemart.operators.volumes import volume_column
@@ -16,6 +16,7 @@ from platemart.settings import NEW, USED
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import REGISTRATION, SCHEMAS
 from platemart.streaming.changes import Changes
+from platemart.streaming.copies import first_arrivals
 from platemart.streaming.job import StreamJob
 
 MONTH = "month_start"
@@ -55,11 +56,11 @@ def stream_register_upsert(
     job = StreamJob(spark, "current_registrations", data_dir, output_dir, files_per_batch)
     feed = require_columns(job.source("registration_feed"), SCHEMAS["registration_feed"], "registration_feed")
     fields = [name for name in REGISTRATION if name != "reg_id"]
-    accepted = dated(feed).dropDuplicates(["reg_id", "delivery_id"])
+    accepted = first_arrivals(dated(feed), ["reg_id", "delivery_id"])
     changes, _ = concurrently(
         spark,
         lambda: job.follow_versions(accepted, fields, n_versions=F.count("version")),
-        lambda: job.append("undated_arrivals", undated(feed)),
+        lambda: job.append("undated_arrivals", first_arrivals(feed.where("datv IS NULL"), feed.columns)),
     )
     stored = _upsert(changes, job.output, job.name)
     return stored.select("reg_id", "delivery_id", *SHOWN_FIELDS, "n_versions", *volume_column(stored))

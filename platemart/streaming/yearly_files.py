@@ -16,6 +16,7 @@ from platemart.plans.intake.yearly_files import (
     yearly_layouts,
     yearly_rows,
 )
+from platemart.streaming.copies import first_arrivals
 from platemart.streaming.job import StreamJob
 from platemart.streaming.state import State
 
@@ -49,7 +50,7 @@ def stream_yearly_file_intake(
         log.warning("%d sheets have no usable header; they are listed in skipped_arrivals", n_skipped)
 
     texts = rows_below_header(arrived, layouts, FIELDS, _ARRIVED_SHEET).select(*field_texts())
-    unseen = typed_rows(texts.select(row_digest(*FIELDS).alias("digest"), *FIELDS)).dropDuplicates(["digest"])
+    unseen = first_arrivals(typed_rows(texts.select(row_digest(*FIELDS).alias("digest"), *FIELDS)), ["digest"])
     months = job.land("cleaned_arrivals", unseen, ["annee"]).groupBy(month_start("datv").alias("month_start"))
     months = months.agg(F.count("*").alias("n_rows"), F.min("datv").alias("first_day"), F.max("datv").alias("last_day"))
     # The summary's state lies inside the table it follows, so if that is lost both start again.

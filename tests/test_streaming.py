@@ -14,6 +14,7 @@ from platemart.sources.growing import GrowingTable
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import SCHEMAS
 from platemart.streaming.changes import Changes
+from platemart.streaming.copies import without_nearby_copies
 from platemart.streaming.deliveries import stream_quality_monitor, stream_register_upsert
 from platemart.streaming.job import StreamJob
 from platemart.streaming.sales import (
@@ -189,6 +190,12 @@ def test_a_corrected_volume_replaces_the_earlier_one(landing, setting):
         assert tuples(folder.run(stream_daily_sales)) == [(day, "VP", volume)]
 
 
+def test_a_row_with_very_many_copies_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "timestamp_seconds(5) AS at")
+    thinned = without_nearby_copies(rows, ["key"])
+    assert (thinned.count(), thinned.where("key IS NULL").count()) == (20_003, 3) and rows.subtract(thinned).isEmpty()
+
+
 def test_yearly_files_in_any_order_and_twice(landing, awkward, monkeypatch):
     rows, folder = stored_table(awkward, "workbook_rows"), landing("workbook_rows")
 
