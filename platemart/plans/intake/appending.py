@@ -1,6 +1,7 @@
 """Extending the register with uploaded yearly files, which carry no ids and may state a volume per line."""
 
 import logging
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,13 @@ def read_uploads(spark: SparkSession, path: str, separator: str = ",") -> DataFr
     return yearly_rows(sheet_rows(files).unionByName(unread, allowMissingColumns=True))
 
 
+def uploaded_rows(spark: SparkSession, data_dir: str, upload_dir: str | None, separator: str) -> DataFrame:
+    """The rows of the CSV files in ``upload_dir``, or else of the yearly files of the data folder."""
+    if upload_dir:
+        return read_uploads(spark, upload_dir, separator)
+    return yearly_rows(read_checked(spark, data_dir, "workbook_rows"))
+
+
 class ExtendedRegister:
     """The table ``registrations`` of an output folder: a copy of the register, and a partition per append.
 
@@ -80,10 +88,14 @@ class ExtendedRegister:
         """The whole register as it is stored now."""
         return self._table.read(self._schema)
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def uploaded(self) -> DataFrame:
+        """The stored rows that came from uploaded sheets."""
+        return self.rows().where("sheet_digest IS NOT NULL")
+
+    def judge(self, rows: DataFrame) -> DataFrame:
         """Each uploaded sheet with its header, digest and ``outcome``, and whether it ``reuses_name``."""
-        uploaded = self.rows().where("sheet_digest IS NOT NULL")
-        earlier = uploaded.select(*_ORIGIN).distinct().groupBy(*SHEET).agg(F.collect_list("sheet_digest").alias("seen"))
+        versions = self.uploaded().select(*_ORIGIN).distinct()
+        earlier = versions.groupBy(*SHEET).agg(F.collect_list("sheet_digest").alias("seen"))
         sheets = with_upload_status(sheet_headers(rows)).join(sheet_digests(rows), [*SHEET])
         outcome = (
             F.when(F.col("status") != "accepted", REFUSED)
@@ -91,10 +103,13 @@ class ExtendedRegister:
             .otherwise(APPENDED)
         )
         judged = {"outcome": outcome, "reuses_name": (outcome == APPENDED) & F.isnotnull("seen")}
-        return materialize(sheets.join(earlier, [*SHEET], "left").withColumns(judged).drop("seen"))
+        sheets = materialize(sheets.join(earlier, [*SHEET], "left").withColumns(judged).drop("seen"))
+        if n_refused := sheets.where(F.col("outcome") == REFUSED).count():
+            log.warning("%d sheets are refused; upload_sheets lists them with their missing columns", n_refused)
+        return sheets
 
-    def _lines(self, rows: DataFrame, sheets: DataFrame, last_id: int) -> DataFrame:
-        """The dated lines of ``sheets`` as register rows, numbered on from ``last_id`` in reading order."""
+    def lines(self, rows: DataFrame, sheets: DataFrame) -> DataFrame:
+        """The dated lines of ``sheets`` as register rows, whose ``reg_id`` so far only gives their reading order."""
         volume_at = (F.array_position("header", VOLUME_HEADER) - 1).cast("int")
         layouts = yearly_layouts(sheets.withColumn("volume_at", volume_at))
         layouts = layouts.withColumn("positions", F.array_append("positions", F.col("volume_at")))
@@ -106,9 +121,22 @@ class ExtendedRegister:
             }
         )
         lines = stage(typed_rows(cells.select("row_id", *_ORIGIN, *field_texts(), VOLUME, "lacks_market")))
-        numbered = number_rows(lines, "row_id", "reg_id").withColumn("reg_id", F.col("reg_id") + last_id)
-        typed = with_market_type(as_register(numbered, VOLUME, *_ORIGIN, "lacks_market"), self._genres)
-        return typed.withColumn("march", F.expr("IF(lacks_market, type_marche, march)"))
+        lines = lines.withColumnRenamed("row_id", "reg_id")
+        typed = with_market_type(as_register(lines, VOLUME, *_ORIGIN, "lacks_market"), self._genres)
+        labelled = typed.withColumn("march", F.expr("IF(lacks_market, type_marche, march)"))
+        return labelled.drop("lacks_market", "label_source")
+
+    def add(self, *parts: DataFrame) -> None:
+        """Store lines as the next batch. They are numbered on part by part, each in the order of its ``reg_id``."""
+        if not parts:
+            return
+        last_batch = max(self._table.batches(), default=0)
+        latest = self.rows().where(F.col(BATCH) == last_batch)
+        last_id, batch = latest.selectExpr("coalesce(max(reg_id), 0)").first()[0], latest.limit(0)
+        for part, offset in zip(parts, accumulate((part.count() for part in parts[:-1]), initial=last_id)):
+            numbered = number_rows(part, "reg_id", "line_no").withColumn("reg_id", F.col("line_no") + offset)
+            batch = batch.unionByName(numbered.drop("line_no"), allowMissingColumns=True)
+        self._table.add(last_batch + 1, batch)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the accepted sheets in ``rows`` that are not there yet, and return every sheet with its ``outcome``.
@@ -116,20 +144,13 @@ class ExtendedRegister:
         A sheet is there if one of its name had the same lines. Lines count as new vehicles unless their sheet has
         ``IM_RI``, and are labelled with the market of their kind unless it has ``MARCH``.
         """
-        sheets, last_batch = self._judge(rows), max(self._table.batches(), default=0)
+        sheets = self.judge(rows)
         new = sheets.where(F.col("outcome") == APPENDED)
-        n_new, n_renewed, n_refused = sheets.selectExpr(
-            f"count_if(outcome = '{APPENDED}')", "count_if(reuses_name)", f"count_if(outcome = '{REFUSED}')"
-        ).first()
-        if n_refused:
-            log.warning("%d sheets are refused; upload_sheets lists them with their missing columns", n_refused)
+        n_new, n_renewed = new.selectExpr("count(*)", "count_if(reuses_name)").first()
         if n_renewed:
             log.warning("%d sheets differ from earlier ones of their name and are appended beside them", n_renewed)
         if n_new:
-            latest = self.rows().where(F.col(BATCH) == last_batch)
-            lines = self._lines(rows, new, latest.selectExpr("coalesce(max(reg_id), 0)").first()[0])
-            complete = latest.limit(0).unionByName(lines, allowMissingColumns=True)
-            self._table.add(last_batch + 1, complete.drop("lacks_market", "label_source"))
+            self.add(self.lines(rows, new))
         return sheets
 
     @staticmethod
@@ -161,11 +182,7 @@ def upload_file_append(
     different vehicles and all count. The register in ``output_dir`` starts as a copy of that in the data folder, and
     a sheet is applied once however often the job is run or stopped.
     """
-    if upload_dir:
-        rows = read_uploads(spark, upload_dir, separator)
-    else:
-        rows = yearly_rows(read_checked(spark, data_dir, "workbook_rows"))
-    output = OutputFolder(spark, output_dir)
+    rows, output = uploaded_rows(spark, data_dir, upload_dir, separator), OutputFolder(spark, output_dir)
     register = ExtendedRegister(output, data_dir)
     n_before = register.rows().count()
     sheets = output.write("upload_sheets", register.append(rows))
