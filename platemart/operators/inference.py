@@ -1,6 +1,6 @@
 """The types of text columns, inferred from all their values in one pass."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +43,36 @@ def infer_types(texts: DataFrame, date_columns: Collection[str] = ()) -> dict[st
 def read_as(text: str, kind: str) -> Column:
     """The text column ``text`` in a type from :func:`infer_types`. Text stays as written."""
     return F.col(text) if kind == "string" else (_READERS | {"date": parse_date})[kind](trimmed(text))
+
+
+def count_fits(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For any number of columns in long form, with ``keys``, ``row_id`` and ``text``: ``n_values`` and their ``fits``.
+
+    ``fits`` says for each type how many values cannot be read as it, and in which row the first of them stands.
+    """
+    readers = _READERS | {"date": parse_date}
+    values = cells.withColumn("text", trimmed("text")).where(~F.col("text").isin(*NULL_MARKS))
+    misfits = (F.when(read(F.col("text")).isNull(), F.col("row_id")).alias(kind) for kind, read in readers.items())
+    figures = "struct('{0}' AS main_type, count(`{0}`) AS n_misfits, min(`{0}`) AS first_misfit_id)"
+    fits = F.struct(*(F.expr(figures.format(kind)).alias(kind) for kind in readers))
+    return values.select(*keys, *misfits).groupBy(*keys).agg(F.count("*").alias("n_values"), fits.alias("fits"))
+
+
+def with_types(columns: DataFrame, is_date: Column) -> DataFrame:
+    """Replace the ``fits`` of :func:`count_fits`, which may be null for a column without values, by a verdict.
+
+    ``inferred_type`` is that of :func:`infer_types`. ``main_type`` is the narrowest of the types that most values fit,
+    if those are more than half, and else string. ``n_misfits`` values do not fit it, from ``first_misfit_id`` on.
+    """
+    columns = columns.fillna(0, ["n_values"])
+    fewest = F.least(*(F.col("fits")[kind]["n_misfits"] for kind in _READERS))
+    best = F.coalesce(*(F.when(F.col("fits")[kind]["n_misfits"] == fewest, F.col("fits")[kind]) for kind in _READERS))
+    main = F.when(is_date, F.col("fits.date")).when(2 * fewest < F.col("n_values"), best)
+    kind = F.when(is_date, "date").otherwise(F.coalesce("main.main_type", F.lit("string")))
+    verdict = {
+        "inferred_type": F.when(is_date | (F.col("main.n_misfits") == 0), kind).otherwise("string"),
+        "main_type": kind,
+        "n_misfits": F.coalesce("main.n_misfits", F.lit(0)),
+        "first_misfit_id": F.col("main.first_misfit_id"),
+    }
+    return columns.withColumn("main", main).withColumns(verdict).drop("fits", "main")
