@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from platemart.functions.text import is_missing
+from platemart.functions.text import is_missing, label, match_key
+from platemart.operators.volumes import row_volume
 from platemart.plans.enrichment.enriched import ENRICHED_COLUMNS, PUBLISHED_AS, Enrichment, read_lookups
 from platemart.plans.enrichment.filling import code_numbers
 from platemart.settings import NEW, USED
@@ -64,3 +65,32 @@ def filled_cell_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     shares = {name: enrichment.percent_of_rows(count) for name, count in n_filled.get.items()}
     output.report("filling", filled_cells=n_filled.get, filled_pct=shares)
     return stored
+
+
+def filled_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per year how far filling inflates the share of each column's most frequent label.
+
+    A row stands for a year and a text column with filled cells: the vehicles ``observed`` with the ``label`` and those
+    ``filled`` with it, its ``published_share`` of all vehicles, and its ``observed_share`` of those not filled. A share
+    is null unless its base is positive.
+    """
+    enrichment = Enrichment(read_checked(spark, data_dir, "registrations"), read_lookups(spark, data_dir))
+    volume = F.expr(f"double({row_volume(enrichment.looked_up)})")
+    columns = (
+        F.struct(
+            F.lit(PUBLISHED_AS.get(name, name)).alias("column_name"),
+            match_key(F.lit(mode)).alias("label"),
+            F.sum(F.when(label(name) == match_key(F.lit(mode)), volume).otherwise(0)).alias("observed"),
+            F.sum(F.when(is_missing(name), volume)).alias("filled"),
+        )
+        for name, mode in enrichment.texts.items()
+    )
+    listed = F.array(*columns).cast("array<struct<column_name string, label string, observed double, filled double>>")
+    years = enrichment.looked_up.groupBy(F.year("datv").alias("annee"))
+    years = years.agg(F.sum(volume).alias("total"), listed.alias("columns"))
+    shares = {
+        "published_share": F.expr("IF(total > 0, (observed + filled) / total, NULL)"),
+        "observed_share": F.expr("IF(round(total - filled, 9) > 0, observed / (total - filled), NULL)"),
+    }
+    filled = years.selectExpr("annee", "total", "inline(columns)").where("filled IS NOT NULL")
+    return filled.withColumns(shares).drop("total")

@@ -6,10 +6,10 @@ import pytest
 
 from platemart.errors import InputError
 from platemart.plans.enrichment.enriched import ENRICHED_COLUMNS
-from platemart.plans.enrichment.fill_log import filled_cell_log
+from platemart.plans.enrichment.fill_log import filled_cell_log, filled_label_shares
 from platemart.plans.enrichment.lookup_refresh import segment_lookup_refresh
 from platemart.plans.enrichment.segments import master_type_code_lookup
-from tests.support import input_folder, report, sale, stored, tuples
+from tests.support import as_table, input_folder, report, sale, stored, tuples
 
 DAY = date(2025, 3, 1)
 
@@ -50,3 +50,11 @@ def test_proposals_place_unlisted_codes_but_overrule_no_entry(spark, tmp_path):
     assert tuples(master, "cd_typ_cons", "segment") == [("A", "SUV"), ("B", "VAN")]
     with pytest.raises(InputError, match="in place"):
         segment_lookup_refresh(spark, data, data)
+
+
+def test_filling_inflates_the_leading_label_by_the_volume_of_the_filled_rows(spark, tmp_path):
+    cells = [(2024, "A", 6.0), (2024, " a", 1.5), (2024, "B", 2.5), (2024, "nan", 10.0), (2025, None, -1.0)]
+    rows = as_table("registrations", [sale(date(year, 1, 1), marque=brand) for year, brand, _ in cells])
+    data = input_folder(tmp_path, registrations=rows.append_column("ventes", [[volume for *_, volume in cells]]))
+    brands = filled_label_shares(spark, data).where("column_name = 'marque'").drop("column_name")
+    assert tuples(brands) == [(2024, "A", 7.5, 10, 0.875, 0.75), (2025, "A", 0, -1, None, None)]
