@@ -15,6 +15,10 @@ NO_PIECE = -1
 # Stands before every string. No piece holds this byte, so no edge leaves its string.
 _ORIGIN = b"\xff"
 
+# A step of all strings costs as much as a hundred steps of one. So beyond the length of any word, the last few strings
+# go on alone, a stretch of bytes at a time.
+_WORD_BYTES, _FEW_STRINGS, _STRETCH_BYTES = 64, 64, 1 << 14
+
 
 class TrieLevel(NamedTuple):
     """The piece prefixes of one length: ``256 * parent + byte`` of each, and the piece that it spells, if any."""
@@ -70,29 +74,59 @@ class Lattice:
         self._origins, self._ends, self._scores = offsets[:-1], offsets[1:] - 1, scores
         self._edges = _find_edges(data, trie, byte_ids)
         self._forward, self._last_length = np.zeros(len(data)), np.zeros(len(data), np.int32)
-        lead, is_reached = np.full(len(data), np.inf), self._edges.max(axis=0) != NO_PIECE
-        origins, sizes, lengths = self._origins, self._ends - self._origins, np.arange(1, len(self._edges) + 1)[:, None]
-        for depth in range(1, sizes.max(initial=0) + 1):
-            origins, sizes = origins[sizes >= depth], sizes[sizes >= depth]
-            at = origins[is_reached[origins + depth]] + depth
-            paths = self._forward[at - lengths[:depth]] + scores[self._edges[:depth, at]]
-            best = paths.argmax(axis=0), np.arange(len(at))
-            self._forward[at], self._last_length[at] = paths[best], best[0] + 1
-            paths[best] = -np.inf
-            lead[at] = np.minimum(self._forward[at] - paths.max(axis=0), lead[at - best[0] - 1])
+        self._margins, self._is_reached = np.full(len(data), np.inf), self._edges.max(axis=0) != NO_PIECE
+        self._run_forward()
+        self._path_ends = self._trace_back()
+        self._path_starts = np.searchsorted(self._path_ends, self._origins)
         # Per string: the score of its best path, and by how much that beats its second best.
-        self.best_scores, self.leads = self._forward[self._ends], lead[self._ends]
+        self.best_scores = self._forward[self._ends]
+        self.leads = np.minimum.reduceat(self._margins[self._path_ends], self._path_starts)
 
-    def best_paths(self) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of every string's best path end to end, and where each string's begin."""
+    def _run_forward(self) -> None:
+        origins, sizes = self._origins, self._ends - self._origins
+        for depth in range(1, sizes.max(initial=0) + 1):
+            origins, sizes = origins[sizes >= depth], sizes[sizes >= depth]
+            if depth > _WORD_BYTES and len(origins) <= _FEW_STRINGS:
+                for first, stop in zip((origins + depth).tolist(), (origins + sizes + 1).tolist()):
+                    for start in range(first, stop, _STRETCH_BYTES):
+                        self._advance_alone(start, min(start + _STRETCH_BYTES, stop))
+                return
+            self._choose_edges(origins + depth, depth)
+
+    def _choose_edges(self, at: np.ndarray, longest: int) -> None:
+        """Find the best edge into each position and its margin over the next, given the scores where edges start."""
+        at, edges = at[self._is_reached[at]], self._edges[:longest]
+        paths = self._forward[at - np.arange(1, len(edges) + 1)[:, None]] + self._scores[edges[:, at]]
+        best = paths.argmax(axis=0), np.arange(len(at))
+        self._forward[at], self._last_length[at] = paths[best], best[0] + 1
+        paths[best] = -np.inf
+        self._margins[at] = self._forward[at] - paths.max(axis=0)
+
+    def _advance_alone(self, start: int, stop: int) -> None:
+        """Score a stretch of one string edge by edge. With all its scores known, its edges are chosen at once."""
+        base, stretch = max(start - len(self._edges), 0), self._edges[:, start:stop].T
+        ends, rows = np.nonzero(stretch != NO_PIECE)
+        gains, ends = self._scores[stretch[ends, rows]], ends + start - base
+        forward = self._forward[base:start].tolist() + [-np.inf] * (stop - start)
+        for before, end, gain in zip((ends - rows - 1).tolist(), ends.tolist(), gains.tolist()):
+            if (score := forward[before] + gain) > forward[end]:
+                forward[end] = score
+        self._forward[base:stop] = forward
+        self._choose_edges(np.arange(start, stop), len(self._edges))
+
+    def _trace_back(self) -> np.ndarray:
+        """Where the pieces of the best paths end, in ascending order."""
         on_path, at = np.zeros(len(self._forward), bool), self._ends
         while len(at):
             on_path[at] = True
             at = at - self._last_length[at]
             at = at[self._last_length[at] > 0]
-        ends = np.flatnonzero(on_path)
-        offsets = np.append(np.searchsorted(ends, self._origins), len(ends))
-        return self._edges[self._last_length[ends] - 1, ends], offsets
+        return np.flatnonzero(on_path)
+
+    def best_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of every string's best path end to end, and where each string's begin."""
+        ends = self._path_ends
+        return self._edges[self._last_length[ends] - 1, ends], np.append(self._path_starts, len(ends))
 
     def ranked_paths(self, strings: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
         """The paths through several strings in a row, best first: the score lost, and the pieces of each string.

@@ -1,13 +1,16 @@
 import os
 import random
 import struct
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
+from platemart.llm.lattice import Lattice
 from platemart.llm.pieces import (
     DEFAULT_MODEL_FILE,
     Vocabulary,
@@ -116,3 +119,18 @@ def test_of_equally_good_segmentations_the_best_ends_in_the_shorter_piece(spark)
     pieces = {b"a": 256, b"c": 257, b"ab": 258, b"bc": 259}
     tied = Vocabulary(pieces, list(range(256)), np.full(260, -1.0), leading_space=False)
     assert ranked(spark, ["abc"], tied, 2) == [[([258, 257], -2), ([256, 259], -2)]]
+
+
+@pytest.mark.parametrize("unit", ["=", "a", "thereinterestation", "éa梦𒀀"])
+def test_a_long_run_alone_gets_the_paths_that_it_gets_in_step_with_many(vocabulary, monkeypatch, unit):
+    monkeypatch.setattr("platemart.llm.lattice._STRETCH_BYTES", 101)
+
+    def solved(copies: int) -> tuple:
+        strings = pa.array([(unit * 700)[:700].encode()] * copies)
+        lattice = Lattice(strings, vocabulary.trie, vocabulary.byte_ids, vocabulary.scores)
+        pieces, offsets = lattice.best_paths()
+        runners_up = list(islice(lattice.ranked_paths([0]), 4))
+        return pieces[: offsets[1]].tolist(), lattice.best_scores[0], lattice.leads[0], runners_up
+
+    *_, lead, paths = alone = solved(1)
+    assert alone == solved(100) and lead == min((lost for lost, _ in paths[1:]), default=np.inf)
