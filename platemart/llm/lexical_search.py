@@ -1,8 +1,8 @@
 """Exact BM25 ranking of all documents for a set of queries, by MaxScore with stored bounds for pairs of terms.
 
 One scan turns the corpus into segments of posting lists, which also give the corpus statistics. A pass over the
-segments intersects the lists of terms that are asked together and stores their joint maxima. Each task then searches
-its segments, and a query's threshold rises from one to the next. Only each task's best documents are shuffled.
+segments stores the intersection lists of terms that are asked together, with their joint maxima. Each task then
+searches its segments, and a query's threshold rises from one to the next. Only each task's best documents are shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -132,18 +132,18 @@ def rank_documents(
 def build_index(docs: DataFrame, query_log: DataFrame | None = None, segment_size: int = SEGMENT_SIZE) -> DataFrame:
     """An index of every term of ``docs``, with pair bounds from ``query_log``. It is a table to keep as Parquet.
 
-    The union of two indexes is the index of both corpora, so new documents are added by appending their segments.
-    Odd rows are treated as in :func:`rank_documents`.
+    The union of two indexes is the index of both corpora, so new documents are added by appending their segments,
+    and no stored segment is rewritten. Odd rows are treated as in :func:`rank_documents`.
     """
     segments = build_segments(docs, segment_size)
     return segments if query_log is None else with_pair_bounds(segments, query_log)
 
 
 def with_pair_bounds(index: DataFrame, query_log: DataFrame, log_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The index with fresh joint maxima for the pairs in about ``log_bytes`` of typical items.
+    """The index with intersection lists for the pairs in about ``log_bytes`` of typical items.
 
-    Bounds only let a search skip more and never change its result. Once segments are added or removed, the earlier
-    bounds are ignored until this is run again.
+    Bounds only let a search skip more and never change its result. They stay exact when segments are added or
+    removed, so this is needed again only if the items change in kind.
     """
     if (block := next(_query_blocks(query_log, log_bytes), None)) is None:
         return index

@@ -10,10 +10,28 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 
 
+def intersection_list(rarer: np.ndarray, commoner: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The documents in two non-empty lists that can hold their joint maximum, each a row with both its occurrences.
+
+    A list has its ascending documents above their occurrences. An impact rises with the occurrences and falls with the
+    document's length, whatever the corpus. So a document is left out if another is no longer and has both terms at
+    least as often, which leaves a handful even of a long intersection.
+    """
+    at = np.minimum(np.searchsorted(commoner[0], rarer[0]), commoner.shape[1] - 1)
+    shared = np.flatnonzero(commoner[0][at] == rarer[0])
+    docs, one, other, kept = rarer[0][shared], rarer[1][shared], commoner[1][at[shared]], []
+    while len(docs):
+        shortest = ((lengths[docs] << 32) - one - other).argmin()
+        kept.append((docs[shortest], one[shortest], other[shortest]))
+        unbeaten = (one > one[shortest]) | (other > other[shortest])
+        docs, one, other = docs[unbeaten], one[unbeaten], other[unbeaten]
+    return np.array(kept, np.int32).reshape(-1, 3)
+
+
 class Segment:
     """Posting lists end to end: term ``t`` has the ascending ``docs`` and their ``impacts`` from ``offsets[t]`` on.
 
-    ``joint_maxima`` are the results of :meth:`joint_maximum` that were stored with the index.
+    ``joint_maxima`` has, for some pairs of terms, the highest summed impact on their intersection, or 0 without one.
     """
 
     def __init__(
@@ -45,12 +63,6 @@ class Segment:
         at = np.minimum(np.searchsorted(holders, docs), len(holders) - 1)
         return impacts[at] * (holders[at] == docs)
 
-    def joint_maximum(self, rarer: int, commoner: int) -> int:
-        """The highest summed impact on the intersection of two non-empty lists; 0 if they have none."""
-        docs, impacts = self.postings(rarer)
-        others = self._probe(commoner, docs)
-        return int((impacts + others)[others > 0].max(initial=0))
-
     def bounds(self, terms: Sequence[int]) -> list[int]:
         """For each place in ``terms`` and the end, the most that the terms from there on add to any document."""
         singly, saved, later = [0] * (len(terms) + 1), [0] * (len(terms) + 1), {}

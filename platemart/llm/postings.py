@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from platemart.llm.batches import encoded_terms, offsets_of, owners, positions_in, text_slices
 from platemart.llm.corpus import or_empty
-from platemart.llm.max_score import Segment
+from platemart.llm.max_score import Segment, intersection_list
 from platemart.sources.workspace import stage
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -29,8 +29,13 @@ _POSTINGS = {
     "sizes": pa.list_(pa.int32()),
     **dict.fromkeys(("docs", "occurrences"), pa.binary()),
 }
-# Each joint maximum has two places in ``terms``. It holds for those two weights and that size of the corpus.
-_PAIRS = dict.fromkeys(("joint_maxima", "pair_terms", "pair_weights", "corpus_size"), pa.list_(pa.int64()))
+# A pair has two places in ``terms`` and an intersection list of so many entries, each three 32-bit numbers. Its joint
+# maximum was scored with those two weights and that size of the corpus.
+_PAIRS = {
+    **dict.fromkeys(("pair_terms", "pair_sizes", "joint_maxima", "pair_weights", "corpus_size"), pa.list_(pa.int64())),
+    "intersections": pa.binary(),
+}
+_NO_PAIRS = [[], [], [], [], [], b""]
 SEGMENT = pa.schema(_POSTINGS | _PAIRS)
 
 
@@ -64,7 +69,7 @@ def _as_segment(slices: list[tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]])
     order = np.argsort(codes, kind="stable")
     cells = [pa.concat_arrays(doc_ids).to_pylist(), np.concatenate(lengths), merged.dictionary.to_pylist()]
     cells += [np.bincount(codes), docs[order].tobytes(), occurrences[order].tobytes()]
-    return pa.record_batch(_one_row(cells, _POSTINGS) + _one_row([[]] * len(_PAIRS), _PAIRS), SEGMENT)
+    return pa.record_batch(_one_row(cells, _POSTINGS) + _one_row(_NO_PAIRS, _PAIRS), SEGMENT)
 
 
 def build_segments(docs: DataFrame, segment_size: int, vocabulary: pa.Array | None = None) -> DataFrame:
@@ -118,19 +123,30 @@ class StoredSegment:
     def _list(self, name: str) -> np.ndarray:
         return self._row[name].flatten().to_numpy()
 
+    def _packed(self, name: str) -> np.ndarray:
+        return np.frombuffer(self._row[name][0].as_buffer(), np.int32)
+
     def sort_keys(self) -> np.ndarray:
         """Per document, whether it lacks an id, and the id."""
         ids = self._row["doc_ids"].flatten()
         return np.column_stack([ids.is_null().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()])
 
+    def _score_pairs(self, pairs: np.ndarray, sizes: np.ndarray, intersections: np.ndarray) -> np.ndarray:
+        """The highest summed impact in each of the intersection lists, which lie end to end; 0 in an empty one."""
+        pair, lengths = owners(offsets_of(sizes)), self._list("lengths").tolist()
+        entries, maxima = intersections.reshape(-1, 3).astype(np.int64), np.zeros(len(pairs), np.int64)
+        impacts = self._statistics.impacts(pairs[pair], entries[:, 1:], lengths, entries[:, :1])
+        np.maximum.at(maxima, pair, impacts.sum(axis=1))
+        return maxima
+
     def joint_maxima(self) -> dict[tuple[int, int], int]:
-        """The stored joint maxima that still hold. Any change to the corpus changes the impacts and voids them."""
-        if self._list("corpus_size").tolist() != self._statistics.corpus_size:
-            return {}
-        terms = self._numbers[self._list("pair_terms")]
-        unchanged = (terms >= 0) & (self._statistics.weights[terms] == self._list("pair_weights"))
-        holds = unchanged.reshape(-1, 2).all(axis=1)
-        return dict(zip(map(tuple, terms.reshape(-1, 2)[holds].tolist()), self._list("joint_maxima")[holds].tolist()))
+        """The joint maxima as stored. If the corpus has changed since, the intersection lists are scored afresh."""
+        pairs, maxima = self._numbers[self._list("pair_terms")].reshape(-1, 2), self._list("joint_maxima")
+        asked = (pairs >= 0).all(axis=1)
+        reweighted = self._statistics.weights[pairs] != self._list("pair_weights").reshape(-1, 2)
+        if reweighted[asked].any() or self._list("corpus_size").tolist() != self._statistics.corpus_size:
+            maxima = self._score_pairs(pairs, self._list("pair_sizes"), self._packed("intersections"))
+        return dict(zip(map(tuple, pairs[asked].tolist()), maxima[asked].tolist()))
 
     def open(self) -> Segment:
         """The lists with their impacts, ready to be searched."""
@@ -139,16 +155,22 @@ class StoredSegment:
         offsets, lengths = offsets_of(sizes[self._places]), self._list("lengths").tolist()
         terms = owners(offsets)
         taken = np.arange(offsets[-1]) + (offsets_of(sizes)[self._places] - offsets[:-1])[terms]
-        stored = (np.frombuffer(self._row[name][0].as_buffer(), np.int32) for name in ("docs", "occurrences"))
-        docs, occurrences = (numbers[taken].astype(np.int64) for numbers in stored)
+        docs, occurrences = (self._packed(name)[taken].astype(np.int64) for name in ("docs", "occurrences"))
         impacts = self._statistics.impacts(terms, occurrences, lengths, docs)
         return Segment(len(lengths), offsets, docs, impacts, self.joint_maxima())
 
     def with_pairs(self, pairs: np.ndarray) -> pa.RecordBatch:
-        """The row with the joint maxima of those ``pairs`` whose terms it has, in place of any earlier ones."""
-        segment, pairs = self.open(), pairs[(self._places[pairs] >= 0).all(axis=1)]
-        cells = [[segment.joint_maximum(*pair) for pair in pairs.tolist()], self._places[pairs.ravel()]]
-        cells += [self._statistics.weights[pairs.ravel()], self._statistics.corpus_size]
+        """The row with the lists and joint maxima of those ``pairs`` whose terms it has, in place of earlier ones."""
+        pairs = pairs[(self._places[pairs] >= 0).all(axis=1)]
+        postings, lengths = np.array([self._packed("docs"), self._packed("occurrences")]), self._list("lengths")
+        offsets, places = offsets_of(self._list("sizes")).tolist(), self._places[pairs]
+        lists = [
+            intersection_list(*(postings[:, offsets[place] : offsets[place + 1]] for place in pair), lengths)
+            for pair in places.tolist()
+        ]
+        sizes, entries = np.array(list(map(len, lists)), np.int64), np.vstack([np.zeros((0, 3), np.int32), *lists])
+        cells = [places.ravel(), sizes, self._score_pairs(pairs, sizes, entries)]
+        cells += [self._statistics.weights[pairs.ravel()], self._statistics.corpus_size, entries.tobytes()]
         return pa.record_batch([*self._row.select(list(_POSTINGS)).columns, *_one_row(cells, _PAIRS)], SEGMENT)
 
 
@@ -158,7 +180,7 @@ def stored_segments(batches: Iterator[pa.RecordBatch], statistics: Statistics) -
 
 
 def store_pairs(segments: DataFrame, statistics: Statistics, pairs: set[tuple[int, int]]) -> DataFrame:
-    """Intersect the lists of ``pairs`` in every segment, and store the highest joint impacts beside the postings."""
+    """Intersect the lists of ``pairs`` in every segment, and store the results with their highest joint impacts."""
     listed = np.array(sorted(pairs), np.int64).reshape(-1, 2)
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import pytest
 from platemart.errors import InputError
 from platemart.llm.batches import offsets_of
 from platemart.llm.lexical_search import build_index, rank_documents, search_index, with_pair_bounds
-from platemart.llm.max_score import Segment
+from platemart.llm.max_score import Segment, intersection_list
 from platemart.llm.postings import TERM, statistics_of, stored_segments
 from platemart.llm.queries import benchmark_search_results
 from platemart.sources.literals import literal_table
@@ -26,14 +26,15 @@ def segment(impacts: np.ndarray, pairs) -> Segment:
     """A segment from a dense matrix with a row per term."""
     terms, docs = impacts.nonzero()
     lists = impacts.shape[1], offsets_of((impacts > 0).sum(axis=1)), docs, impacts[terms, docs]
-    plain = Segment(*lists, {})
-    return Segment(*lists, {pair: plain.joint_maximum(*pair) for pair in pairs if plain.maxima.keys() >= set(pair)})
+    rows = {pair: impacts[list(pair)] for pair in pairs if impacts[list(pair)].any(axis=1).all()}
+    return Segment(*lists, {pair: int((both.sum(axis=0) * both.all(axis=0)).max()) for pair, both in rows.items()})
 
 
-def usable_pairs(index, *terms: str) -> list[tuple[int, int]]:
-    """The pairs of ``terms``, by their places, for which a search of ``index`` would use a stored bound."""
+def joint_maxima(index, *terms: str) -> dict[tuple[str, str], int]:
+    """Per pair of ``terms`` with a stored list, the highest joint maximum that a search of ``index`` would use."""
     segments = stored_segments(index.toArrow().to_batches(), statistics_of(index, pa.array(terms)))
-    return sorted({tuple(sorted(pair)) for stored in segments for pair in stored.joint_maxima()})
+    found = ((pair, value) for stored in segments for pair, value in stored.joint_maxima().items())
+    return dict(sorted((tuple(sorted(terms[place] for place in pair)), value) for pair, value in found))
 
 
 def exhaustive_ranking(docs: list[tuple], queries: dict, k: int):
@@ -101,15 +102,28 @@ def test_a_stored_index_answers_logged_and_unseen_queries(spark, setting, tmp_pa
     assert in_any_order(found) == in_any_order(exhaustive_ranking(docs, queries, 5))
 
 
-def test_added_documents_void_the_pair_bounds_until_they_are_renewed(spark):
-    old, new = [(1, "ash elm"), (2, "ash ash oak"), (3, "elm fir")], [(4, "oak " * 400), (5, "elm ash elm")]
-    log = items(spark, [("trees", "ash elm")])
+@pytest.mark.parametrize("seed", range(20))
+def test_an_intersection_list_holds_exactly_the_documents_that_no_other_beats(seed):
+    draw = np.random.default_rng(seed)
+    counts, lengths = draw.geometric(0.5, (2, 400)) * (draw.random((2, 400)) < 0.6), draw.integers(30, 60, 400)
+    listed = intersection_list(*(np.array([np.flatnonzero(row), row[row > 0]]) for row in counts), lengths)
+    shared = {(one, other, -length) for one, other, length in zip(*counts, lengths) if one and other}
+    unbeaten = [entry for entry in shared if sum(all(np.greater_equal(rival, entry)) for rival in shared) == 1]
+    assert sorted((one, other, -lengths[doc]) for doc, one, other in listed) == sorted(unbeaten)
+    assert (counts[:, listed[:, 0]].T == listed[:, 1:]).all()
+
+
+def test_pair_bounds_stay_exact_when_documents_are_added(spark):
+    draw = np.random.default_rng(0)
+    old = [(number, "ash elm " + " ".join(draw.choice(["ash", "elm", "oak"], number))) for number in range(40)]
+    old += [(number, "fir") for number in range(40, 50)]
+    new, log = [(50, "oak " * 40_000), (51, "yew")], items(spark, [("trees", "ash elm"), ("apart", "fir ash")])
     index = build_index(documents(spark, old), log)
     grown = index.union(build_index(documents(spark, new)))
-    renewed = with_pair_bounds(grown, log)
-    assert [usable_pairs(version, "ash", "elm") for version in (index, grown, renewed)] == [[(0, 1)], [], [(0, 1)]]
-    expected = in_any_order(exhaustive_ranking(old + new, {"trees": "ash elm"}, 2))
-    assert in_any_order(search_index(grown, log, 2)) == in_any_order(search_index(renewed, log, 2)) == expected
+    for version, docs in ((index, old), (grown, old + new), (with_pair_bounds(grown, log), old + new)):
+        expected = list(exhaustive_ranking(docs, {"trees": "ash elm", "apart": "fir ash"}, 2))
+        assert joint_maxima(version, "ash", "elm", "fir") == {("ash", "elm"): expected[0][-1], ("ash", "fir"): 0}
+        assert in_any_order(search_index(version, log, 2)) == in_any_order(expected)
 
 
 def test_an_index_may_be_empty_but_must_be_one(spark):
