@@ -49,6 +49,13 @@ def _encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=4)
+def _token_sizes(rank_file: bytes) -> np.ndarray:
+    """The number of bytes of each id, and a last 0 for all ids that spell nothing."""
+    encoding = _encoding(rank_file, SPLIT_PATTERN)
+    return np.array([*map(len, encoding.decode_tokens_bytes(range(encoding.n_vocab))), 0])
+
+
 def safe_chunks(text: str, size: int) -> Iterator[str]:
     """``text`` cut at the first safe place after every ``size`` characters, so that its pieces stay the same."""
     start = 0
@@ -92,6 +99,14 @@ class ByteTokenizer:
         spelled = [encoding.decode_bytes(ids[start:end].tolist()) for start, end in pairwise(offsets)]
         return pa.array(spelled, pa.binary(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
+    def spans(self, id_lists: pa.Array) -> pa.Array:
+        """The ``start`` and ``end`` of each id in the bytes that its list decodes to, or null for null."""
+        known, (ids, offsets) = _token_sizes(self.rank_file), flatten(id_lists)
+        borders = offsets_of(known[np.clip(ids.fill_null(-1).to_numpy(), -1, len(known) - 1)])
+        before = np.repeat(borders[offsets[:-1]], np.diff(offsets))
+        spans = pa.StructArray.from_arrays([borders[:-1] - before, borders[1:] - before], ["start", "end"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans, mask=id_lists.is_null())
+
 
 def load_ranks(rank_file: str | None = None) -> ByteTokenizer:
     """Read a ``.tiktoken`` file on this machine, by default ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``."""
@@ -136,3 +151,16 @@ def decode_ids(ids: Column, tokenizer: ByteTokenizer) -> Column:
         return tokenizer.decode(id_lists)
 
     return decode_bytes(ids)
+
+
+def token_spans(ids: Column, tokenizer: ByteTokenizer) -> Column:
+    """:meth:`ByteTokenizer.spans` as a column, to find the tokens of a passage without encoding the text again.
+
+    Offsets count UTF-8 bytes from 0 and exclude the end. A null or unknown id has an empty span.
+    """
+
+    @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
+    def byte_spans(id_lists: pa.Array) -> pa.Array:
+        return tokenizer.spans(id_lists)
+
+    return byte_spans(ids)
