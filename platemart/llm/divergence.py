@@ -12,11 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platemart.errors import InputError
 from platemart.llm.batches import encoded_terms, flatten, offsets_of, owners, text_slices
 from platemart.llm.corpus import or_empty
 from platemart.operators.bloom import with_bloom_flag
+from platemart.operators.checks import require_columns
 from platemart.operators.lookups import Lookup
 from platemart.session import spread
 from platemart.sources.workspace import materialize, stage
@@ -84,13 +86,21 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from flush()
 
 
-def _kept_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*(or_empty(F.col(name).cast("string")).alias(name) for name in (*_GROUP, "text")))
+
+
+def _partial_counts(docs: DataFrame) -> DataFrame:
+    return collapse_copies(docs).mapInArrow(_count_terms, _COUNTS)
+
+
+def _kept_counts(partial_counts: DataFrame, min_documents: int) -> DataFrame:
     """The ``n`` occurrences of each kept term in each group that has it, and its ``lang_n`` in the language.
 
     ``is_first`` marks one row of each term. One shuffle by term serves both sums.
     """
-    partial_counts = spread(collapse_copies(docs).mapInArrow(_count_terms, _COUNTS), "lang", "term")
-    counts = partial_counts.groupBy("term", *_GROUP).agg(F.sum("n").alias("n"), F.sum("n_documents").alias("df"))
+    by_term = spread(partial_counts, "lang", "term")
+    counts = by_term.groupBy("term", *_GROUP).agg(F.sum("n").alias("n"), F.sum("n_documents").alias("df"))
     term = Window.partitionBy("lang", "term")
     overall = {
         "lang_n": F.sum("n").over(term),
@@ -108,10 +118,10 @@ def _distance(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q}) DIV ({p} + {q}))"
 
 
-def _groups(docs: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
+def _groups(members: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
     """Every group with its smoothed ``total``, that of its language, its ``n_terms`` and the probability ``absent``."""
     sums = counts.groupBy(*_GROUP).agg(F.sum("n").alias("n"), F.count_if("is_first").alias("n_terms"))
-    groups = docs.select(*_GROUP).distinct().join(sums, [*_GROUP], "left").fillna(0)
+    groups = members.select(*_GROUP).distinct().join(sums, [*_GROUP], "left").fillna(0)
     lang = Window.partitionBy("lang")
     added = smoothing * F.sum("n_terms").over(lang)
     totals = {"total": F.col("n") + added, "lang_total": F.sum("n").over(lang) + added}
@@ -151,6 +161,26 @@ def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
     return sums.selectExpr("lang", "stack(2, one, other, other, one) AS (source, item)", "value")
 
 
+def _audit(
+    partial_counts: DataFrame, members: DataFrame, min_documents: int, smoothing: int, top_terms: int
+) -> DataFrame:
+    """The ranked pairs and terms of every group that has a row in ``members``."""
+    if smoothing < 0:
+        raise InputError("the smoothing must not be negative")
+    counts = _kept_counts(partial_counts, min_documents)
+    groups = _groups(members, counts, smoothing)
+    shares = Lookup(groups, *_GROUP).attach(counts.select("term", *_GROUP, "n", "lang_n"), *map(F.col, _GROUP))
+    shares = shares.withColumn("p", F.expr(_probability("n", "total", smoothing)))
+    overused = shares.withColumn("q", F.expr(_probability("lang_n", "lang_total", smoothing))).where("p > q")
+
+    def ranked(part: str, values: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item"))
+        return values.select(*_GROUP, F.lit(part).alias("part"), "item", "value", rank.alias("rank"))
+
+    terms = ranked("term", overused.selectExpr(*_GROUP, "term AS item", f"{_distance('p', 'q')} AS value"))
+    return ranked("pair", _pair_values(shares, groups)).union(terms.where(F.col("rank") <= top_terms))
+
+
 def source_divergence(docs: DataFrame, min_documents: int = 10, smoothing: int = 2, top_terms: int = 10) -> DataFrame:
     """Per ``lang`` and ``source``: its distance to each other source, and the terms that it overuses most.
 
@@ -167,18 +197,24 @@ def source_divergence(docs: DataFrame, min_documents: int = 10, smoothing: int =
     keeps none. Texts count whole, however long, and so does each repeated row. Other columns are ignored, and no rows
     give no rows.
     """
-    if smoothing < 0:
-        raise InputError("the smoothing must not be negative")
-    docs = docs.select(*(or_empty(F.col(name).cast("string")).alias(name) for name in (*_GROUP, "text")))
-    counts = _kept_counts(docs, min_documents)
-    groups = _groups(docs, counts, smoothing)
-    shares = Lookup(groups, *_GROUP).attach(counts.select("term", *_GROUP, "n", "lang_n"), *map(F.col, _GROUP))
-    shares = shares.withColumn("p", F.expr(_probability("n", "total", smoothing)))
-    overused = shares.withColumn("q", F.expr(_probability("lang_n", "lang_total", smoothing))).where("p > q")
+    docs = _texts(docs)
+    return _audit(_partial_counts(docs), docs, min_documents, smoothing, top_terms)
 
-    def ranked(part: str, values: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item"))
-        return values.select(*_GROUP, F.lit(part).alias("part"), "item", "value", rank.alias("rank"))
 
-    terms = ranked("term", overused.selectExpr(*_GROUP, "term AS item", f"{_distance('p', 'q')} AS value"))
-    return ranked("pair", _pair_values(shares, groups)).union(terms.where(F.col("rank") <= top_terms))
+def term_counts(docs: DataFrame) -> DataFrame:
+    """Per ``lang``, ``source`` and ``term``: its ``n`` occurrences and ``n_documents``. A table to keep as Parquet.
+
+    Each source also has a row without a term, so one without any is not lost. Rare terms stay, which makes the union
+    of two such tables the table of both corpora. Odd rows are treated as in :func:`source_divergence`.
+    """
+    docs, sums = _texts(docs), (F.sum(name).alias(name) for name in ("n", "n_documents"))
+    counts = _partial_counts(docs).groupBy(*_GROUP, "term").agg(*sums)
+    return counts.unionByName(docs.select(*_GROUP).distinct(), allowMissingColumns=True)
+
+
+def divergence_of_counts(
+    counts: DataFrame, min_documents: int = 10, smoothing: int = 2, top_terms: int = 10
+) -> DataFrame:
+    """What :func:`source_divergence` returns for the documents behind :func:`term_counts`, without reading them."""
+    counts = require_columns(counts, StructType.fromDDL(_COUNTS).names, "term counts")
+    return _audit(counts.where("term IS NOT NULL"), counts, min_documents, smoothing, top_terms)

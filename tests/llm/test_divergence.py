@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from platemart.llm.divergence import collapse_copies, source_divergence
+from platemart.errors import InputError
+from platemart.llm.divergence import collapse_copies, divergence_of_counts, source_divergence, term_counts
 from platemart.llm.queries import source_divergence_report
 from platemart.operators.lookups import BROADCAST_SETTING
 from platemart.sources.literals import literal_table
@@ -64,8 +65,20 @@ def test_copies_collapse_within_a_language_and_keep_their_sources(spark):
     ]
 
 
+def test_the_stored_counts_of_two_crawls_give_the_audit_of_both(spark, tmp_path):
+    first = [("de", "ab"[seed % 2], prose(seed % 5, 30)) for seed in range(12)] + [("de", "a", "seldom")] * 2
+    second = [("de", "c", f"{prose(1, 30)} seldom"), ("de", "a", prose(7, 30)), ("de", "mute", None), (None, None, "x")]
+    for crawl in (first, second):
+        term_counts(corpus(spark, crawl)).write.parquet(str(tmp_path / "counts"), mode="append")
+    found = divergence_of_counts(spark.read.parquet(str(tmp_path / "counts")), min_documents=3)
+    assert in_any_order(found) == in_any_order(dense_divergence(first + second, 3, 2, 10))
+    with pytest.raises(InputError, match="n_documents"):
+        divergence_of_counts(corpus(spark, first))
+
+
 def test_empty_table(spark):
     assert source_divergence(corpus(spark, [])).collect() == []
+    assert divergence_of_counts(term_counts(corpus(spark, []))).collect() == []
 
 
 def test_query_matches_its_statement(spark, medium):
