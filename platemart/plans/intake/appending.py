@@ -10,6 +10,7 @@ from platemart.errors import InputError
 from platemart.functions.dates import month_start
 from platemart.functions.text import label
 from platemart.operators.checks import missing_columns
+from platemart.operators.lookups import Lookup
 from platemart.operators.numbering import number_rows
 from platemart.operators.sales import CODE, sum_by
 from platemart.operators.sheets import SHEET, rows_below_header, sheet_digests, sheet_headers
@@ -60,6 +61,25 @@ def uploaded_rows(spark: SparkSession, data_dir: str, upload_dir: str | None, se
     return yearly_rows(read_checked(spark, data_dir, "workbook_rows"))
 
 
+def register_lines(rows: DataFrame, sheets: DataFrame, genres: Lookup) -> DataFrame:
+    """The dated lines of ``sheets`` as register rows, whose ``reg_id`` so far only gives their reading order."""
+    volume_at = (F.array_position("header", VOLUME_HEADER) - 1).cast("int")
+    layouts = yearly_layouts(sheets.withColumn("volume_at", volume_at))
+    layouts = layouts.withColumn("positions", F.array_append("positions", F.col("volume_at")))
+    cells = rows_below_header(rows, layouts, (*FIELDS, VOLUME), keep=["positions", "sheet_digest"]).withColumns(
+        {
+            VOLUME: F.when(_sheet_lacks(VOLUME), 1.0).otherwise(stated_volume(VOLUME)),
+            "im_ri": F.when(_sheet_lacks("im_ri"), str(NEW)).otherwise(F.col("im_ri")),
+            "lacks_market": _sheet_lacks("march"),
+        }
+    )
+    lines = stage(typed_rows(cells.select("row_id", *_ORIGIN, *field_texts(), VOLUME, "lacks_market")))
+    lines = lines.withColumnRenamed("row_id", "reg_id")
+    typed = with_market_type(as_register(lines, VOLUME, *_ORIGIN, "lacks_market"), genres)
+    labelled = typed.withColumn("march", F.expr("IF(lacks_market, type_marche, march)"))
+    return labelled.drop("lacks_market", "label_source")
+
+
 class ExtendedRegister:
     """The table ``registrations`` of an output folder: a copy of the register, and a partition per append.
 
@@ -109,22 +129,8 @@ class ExtendedRegister:
         return sheets
 
     def lines(self, rows: DataFrame, sheets: DataFrame) -> DataFrame:
-        """The dated lines of ``sheets`` as register rows, whose ``reg_id`` so far only gives their reading order."""
-        volume_at = (F.array_position("header", VOLUME_HEADER) - 1).cast("int")
-        layouts = yearly_layouts(sheets.withColumn("volume_at", volume_at))
-        layouts = layouts.withColumn("positions", F.array_append("positions", F.col("volume_at")))
-        cells = rows_below_header(rows, layouts, (*FIELDS, VOLUME), keep=["positions", "sheet_digest"]).withColumns(
-            {
-                VOLUME: F.when(_sheet_lacks(VOLUME), 1.0).otherwise(stated_volume(VOLUME)),
-                "im_ri": F.when(_sheet_lacks("im_ri"), str(NEW)).otherwise(F.col("im_ri")),
-                "lacks_market": _sheet_lacks("march"),
-            }
-        )
-        lines = stage(typed_rows(cells.select("row_id", *_ORIGIN, *field_texts(), VOLUME, "lacks_market")))
-        lines = lines.withColumnRenamed("row_id", "reg_id")
-        typed = with_market_type(as_register(lines, VOLUME, *_ORIGIN, "lacks_market"), self._genres)
-        labelled = typed.withColumn("march", F.expr("IF(lacks_market, type_marche, march)"))
-        return labelled.drop("lacks_market", "label_source")
+        """:func:`register_lines` of ``sheets``, ready to be added."""
+        return register_lines(rows, sheets, self._genres)
 
     def add(self, *parts: DataFrame) -> None:
         """Store lines as the next batch. They are numbered on part by part, each in the order of its ``reg_id``."""
