@@ -6,17 +6,38 @@ reads that ledger as a second source. Every row of state thus holds its current
 run needs only the rows that were touched since the run before.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platemart.operators.lookups import attach_by_id, in_id_range, without_ids
 from platemart.sources.growing import BATCH, GrowingTable
 from platemart.sources.location import Location
 from platemart.streaming.state import State
 
 
+class Opening(NamedTuple):
+    """Stored ``rows`` with a stream's one key and its aggregates. Each counts until the stream first has its key.
+
+    ``version`` is any text that changes when the rows do.
+    """
+
+    rows: DataFrame
+    version: str
+
+    def postings(self, arrived: DataFrame, is_counted: bool) -> DataFrame:
+        """With a ``sign``: the rows to withdraw for the ``arrived`` keys, or at the start all other rows to count."""
+        if not is_counted:
+            return without_ids(self.rows, arrived).selectExpr("*", "1L AS sign")
+        (key,) = arrived.columns
+        candidates = self.rows.where(in_id_range(arrived, key))
+        return attach_by_id(candidates, arrived.selectExpr(key, "-1L AS sign"), key).where("sign IS NOT NULL")
+
+
 class Changes:
     """Folds the waiting ``rows`` into ``aggregates`` per key, and books every key whose aggregates have changed.
 
@@ -53,21 +74,36 @@ class Changes:
         return self._ledger.read(self._schema, [number for number in self._batches if number > batch]).drop(BATCH)
 
     def totals(
-        self, contribution: Callable[[DataFrame], DataFrame], groups: Sequence[str], largest: Sequence[str] = ()
+        self,
+        contribution: Callable[[DataFrame], DataFrame],
+        groups: Sequence[str],
+        largest: Sequence[str] = (),
+        opening: Opening | None = None,
     ) -> DataFrame:
         """Sums per group, kept up to date from the last stored sums and the changes since.
 
         ``contribution`` gets the keys and aggregates with a ``sign``: -1 for a replaced value and 1 for a new one. It
         returns the ``groups``, the ``sign`` and signed figures. The summed sign counts a group's keys, and a group
         without keys disappears. Of the figures named in ``largest``, which cannot be withdrawn, the maximum is kept.
+
+        The sums start from ``opening``. Each version of it has sums of its own, first built from the whole ledger.
         """
-        stored = GrowingTable(self._checkpoint / "totals")
+        suffix = f"-{hashlib.sha256(opening.version.encode()).hexdigest()}" if opening else ""
+        stored = GrowingTable(self._checkpoint / f"totals{suffix}")
         known = max(stored.batches(), default=-1)
-        sides = self.after(known).selectExpr(*self._keys, "stack(2, -1L, before, 1L, after) AS (sign, value)")
+        pending = self.after(known)
+        sides = pending.selectExpr(*self._keys, "stack(2, -1L, before, 1L, after) AS (sign, value)")
         moved = contribution(sides.where("value IS NOT NULL").select(*self._keys, "sign", "value.*"))
+        if opening:
+            arrived = pending.where("before IS NULL").select(*self._keys)
+            moved = moved.unionByName(contribution(opening.postings(arrived, is_counted=known >= 0)))
+
+        figures = (name for name in moved.columns if name not in groups)
+        merged = moved.unionByName(stored.read(moved.schema, [known]).drop(BATCH)).groupBy(*groups)
+        merged = merged.agg(*((F.max if name in largest else F.sum)(name).alias(name) for name in figures))
+        merged = merged.where("sign > 0").select(moved.columns)
+        if self.last_batch < 0:
+            return merged
         if known < self.last_batch:
-            figures = (name for name in moved.columns if name not in groups)
-            merged = moved.unionByName(stored.read(moved.schema, [known]).drop(BATCH)).groupBy(*groups)
-            merged = merged.agg(*((F.max if name in largest else F.sum)(name).alias(name) for name in figures))
-            stored.add(self.last_batch, merged.where("sign > 0"))
+            stored.add(self.last_batch, merged)
         return stored.read(moved.schema, [self.last_batch]).drop(BATCH)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from platemart.operators.deliveries import VERSION
 from platemart.operators.volumes import volume_column
+from platemart.sources.location import Location
 from platemart.sources.outputs import OutputFolder
-from platemart.sources.tables import read_stream
-from platemart.streaming.changes import Changes
+from platemart.sources.tables import read_stream, read_table, table_path
+from platemart.streaming.changes import Changes, Opening
 from platemart.streaming.state import drain
 
 
@@ -35,6 +36,12 @@ class StreamJob:
         versions = deliveries.select("reg_id", version)
         return Changes(versions, ["reg_id"], self.checkpoint, newest=F.max("version"), **aggregates)
 
+    def stored_versions(self, fields: Sequence[str]) -> Opening:
+        """The register's rows in the form of :meth:`follow_versions`, as the versions that come before any delivery."""
+        register = read_table(self.spark, self._data_dir, "registrations", ("reg_id", *fields))
+        rows = register.select("reg_id", F.struct(*fields, *volume_column(register)).alias("newest"))
+        return Opening(rows, Location(self.spark, table_path(self._data_dir, "registrations")).signature())
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add the waiting ``rows`` to the table ``name`` exactly once, and return the whole table.
 

@@ -29,8 +29,11 @@ WEEK_DAYS = 7
 ALERT_GAP = 0.15
 
 
-def _current_sales(job: StreamJob, *keys: str, labels: Sequence[str] = ()) -> DataFrame:
-    """The ``ventes`` of the registrations' newest versions, per ``keys`` and per label of the columns ``labels``."""
+def current_sales(job: StreamJob, *keys: str, labels: Sequence[str] = (), with_register: bool = False) -> DataFrame:
+    """The ``ventes`` of the registrations' newest versions, per ``keys`` and per label of the columns ``labels``.
+
+    ``with_register`` adds the stored registrations that no delivery has replaced.
+    """
     groups = [*labels, *keys]
 
     def contribution(changed: DataFrame) -> DataFrame:
@@ -38,7 +41,9 @@ def _current_sales(job: StreamJob, *keys: str, labels: Sequence[str] = ()) -> Da
         return sold.selectExpr(*groups, "sign", f"sign * {row_volume(sold)} AS ventes")
 
     fields = [*SALES_COLUMNS, *(name for name in groups if name in REGISTRATION)]
-    return job.follow_versions(dated(job.source("registration_feed")), fields).totals(contribution, groups).drop("sign")
+    opening = job.stored_versions(fields) if with_register else None
+    changes = job.follow_versions(dated(job.source("registration_feed")), fields)
+    return changes.totals(contribution, groups, opening=opening).drop("sign")
 
 
 def stream_daily_sales(
@@ -46,7 +51,7 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep the daily sales of each market current as deliveries, repeats and corrections arrive."""
     job = StreamJob(spark, "daily_sales", data_dir, output_dir, files_per_batch)
-    return job.output.write(job.name, _current_sales(job, "jour", "marche"))
+    return job.output.write(job.name, current_sales(job, "jour", "marche"))
 
 
 def stream_trailing_week(
@@ -54,7 +59,7 @@ def stream_trailing_week(
 ) -> DataFrame:
     """Keep each city's seven-day sales and their daily mean current as deliveries arrive."""
     job = StreamJob(spark, "trailing_week", data_dir, output_dir, files_per_batch)
-    counts = _current_sales(job, "jour", labels=["ville"]).where("ville IS NOT NULL")
+    counts = current_sales(job, "jour", labels=["ville"]).where("ville IS NOT NULL")
     counted_on = F.explode(F.sequence("jour", F.date_add("jour", WEEK_DAYS - 1)))
     sums = sum_by(counts.withColumn("jour", counted_on), "ville", "jour")
     weeks = sums.selectExpr("ville", "jour", "ventes AS ventes_7d", f"ventes / {WEEK_DAYS} AS ventes_ma7")
@@ -66,7 +71,7 @@ def stream_segment_sales(
 ) -> DataFrame:
     """Give arriving sales their segment and keep the monthly segment volumes and shares current."""
     job = StreamJob(spark, "segment_sales", data_dir, output_dir, files_per_batch)
-    codes = _current_sales(job, "month_start", labels=[CODE])
+    codes = current_sales(job, "month_start", labels=[CODE])
     counts = sum_by(with_segment_labels(codes, read_table(spark, data_dir, "type_codes")), "month_start", "segment")
     share = ratio("ventes", F.sum("ventes").over(Window.partitionBy("month_start"))).alias("share")
     return job.output.write(job.name, counts.select("month_start", "segment", F.col("ventes").alias("vol"), share))
@@ -83,7 +88,7 @@ def stream_forecast_monitor(
     job = StreamJob(spark, "forecast_monitor", data_dir, output_dir, files_per_batch)
     this_year, keys = in_years("month_start", study.forecast_year), ["societe", "month_start"]
     forecasts = company_forecasts(read_baseline(spark, data_dir, this_year))
-    counts = _current_sales(job, *keys).where(this_year & F.isnotnull("societe"))
+    counts = current_sales(job, *keys).where(this_year & F.isnotnull("societe"))
 
     so_far = in_order(["societe"], "month_start")
     running = {"ytd_actual": F.sum("ventes").over(so_far), "ytd_forecast": snap(F.sum("forecast").over(so_far))}
