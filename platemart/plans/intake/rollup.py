@@ -41,14 +41,15 @@ def roll_up(register: DataFrame, columns: Sequence[str] = MARKET_COLUMNS) -> Dat
 
 
 def register_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] = MARKET_COLUMNS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] | str = MARKET_COLUMNS
 ) -> DataFrame:
     """Publish the register as daily volumes with its lookups, a smaller data folder that gives the same figures.
 
-    A job that needs another column stops there and names it, and one that lists or counts rows sees the roll-up's. A
-    rerun rewrites only the years that have changed. A detailed register in ``output_dir`` is never replaced.
+    ``columns`` may be one text with commas. A job that needs another column stops and names it, and one that lists or
+    counts rows sees the roll-up's. A rerun rewrites only the years that have changed. A detailed register in
+    ``output_dir`` is never replaced. Corrections by id need the detailed one, since an id here stands for many rows.
     """
-    output = OutputFolder(spark, output_dir)
+    output, columns = OutputFolder(spark, output_dir), columns.split(",") if isinstance(columns, str) else columns
     has_rows = output.claim_table("registrations").find("{*/,}*.parquet")
     if has_rows and "n_rows" not in read_as_stored(spark, output.root.path, "registrations").columns:
         raise InputError(f"{output.root.path} holds a detailed register; choose another output folder")

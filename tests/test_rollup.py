@@ -51,4 +51,4 @@ def test_neither_a_detailed_register_is_replaced_nor_the_id_kept(spark, awkward,
     with pytest.raises(InputError, match="detailed register"):
         register_rollup(spark, str(tmp_path), str(tmp_path))
     with pytest.raises(InputError, match="rolled up by reg_id"):
-        register_rollup(spark, awkward, columns=["marque", "reg_id"])
+        register_rollup(spark, awkward, columns="marque,reg_id")
