@@ -1,8 +1,10 @@
 """Building input folders and comparing results."""
 
 import csv
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -91,6 +93,24 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def explained(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def watch(monkeypatch, owner: object, name: str) -> list[tuple]:
+    """The positional arguments of each call of a function from now on. The function still does its work."""
+    calls, function = [], getattr(owner, name)
+
+    def noted(*arguments, **named):
+        calls.append(arguments)
+        return function(*arguments, **named)
+
+    monkeypatch.setattr(owner, name, noted)
+    return calls
+
+
 def report(folder: str | Path, name: str) -> dict:
     return json.loads(Path(folder, f"{name}.json").read_text())
 

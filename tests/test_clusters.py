@@ -9,13 +9,25 @@ import pytest
 from pytest import approx
 
 from platemart.errors import InputError
+from platemart.operators import silhouette
 from platemart.operators.clustering import fit_kmeans
 from platemart.operators.lookups import BROADCAST_SETTING
 from platemart.operators.silhouette import silhouettes
 from platemart.plans.mining.brands import FEATURES, brand_cluster_summary, brand_clusters, brand_elbow_curve, brand_pca
 from platemart.plans.mining.type_codes import cluster_volume_labels, segment_silhouette, type_code_clusters
 from platemart.sources.literals import literal_table
-from tests.support import assert_same_rows, frame, input_folder, report, sale, stated, stored, stored_table, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    input_folder,
+    report,
+    sale,
+    stated,
+    stored,
+    stored_table,
+    tuples,
+    watch,
+)
 
 
 def standardised(values) -> np.ndarray:
@@ -187,6 +199,19 @@ def test_silhouette_of_small_close_groups_beside_a_huge_one(spark, jitter):
     assert list(result.silhouette) == approx([1, *close], abs=0.002)
 
 
+def test_only_groups_that_miss_the_tolerance_are_scored_again(spark, monkeypatch):
+    labels = np.repeat(range(3), [2000, 200, 200])
+    points = np.array([1000.0, 0, 1])[labels, None] + np.random.default_rng(0).normal(size=(len(labels), 2))
+    rows = [(list(point), [(0, label)]) for point, label in zip(points, labels)]
+    passes = watch(monkeypatch, silhouette, "_one_pass")
+    scores = silhouettes(literal_table(spark, rows, "features array<double>, groups map<int, int>"), n_witnesses=64)
+    first, *later = (members.count() for members, _ in passes)
+    assert first == 2400 and 0 < max(later) <= 400
+    expected = pd.Series(exact_silhouettes(points, labels)).groupby(labels).mean()
+    assert tuples(scores, "member_of", "n_points") == [(0, 2000), (1, 200), (2, 200)]
+    assert frame(scores, "member_of").silhouette.values == approx(expected.values, abs=0.02)
+
+
 def lowest_inertia(points: np.ndarray, k: int, starts: int) -> float:
     """The best that Lloyd's iteration reaches from many k-means++ starts on the whole matrix."""
     random, best = np.random.default_rng(k), np.inf

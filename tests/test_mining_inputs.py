@@ -10,12 +10,15 @@ from pytest import approx
 
 from platemart import cli
 from platemart.errors import InputError
+from platemart.operators.inference import infer_types
 from platemart.operators.lookups import BROADCAST_SETTING
 from platemart.operators.wide_baskets import wide_frequent_sets
+from platemart.plans.mining import own_files
 from platemart.plans.mining.own_files import SalesFile, csv_mining_run
+from platemart.sources import csv_folder
 from platemart.sources.csv_files import read_inferred_csv, read_text_table
 from platemart.sources.literals import literal_table
-from tests.support import frame, report, sale, save, stored, tuples
+from tests.support import explained, frame, report, sale, save, stored, tuples, watch
 
 
 def found_sets(spark, baskets: list[list], min_support: float, max_items: int | None) -> dict[tuple, int]:
@@ -123,3 +126,37 @@ def test_files_without_periods_or_lines_are_mined_without_rules(spark, tmp_path,
     result = frame(csv_mining_run(spark, str(tmp_path)), "type_value")
     assert result[["source", "type_value", "total", "k"]].values.tolist() == [["flat", "a", 1, 1], ["flat", "b", 1, 1]]
     assert caplog.text.count("rule mining is skipped") == 2
+
+
+def test_a_file_is_inspected_without_sorting_its_lines(spark, tmp_path, monkeypatch):
+    save(tmp_path / "a.csv", [["TYPE", "VOL"], ["a", 1]])
+    manifests = watch(monkeypatch, csv_folder, "materialize")
+    read_text_table(spark, str(tmp_path / "a.csv"))
+    first_stage = explained(*manifests[0]).partition("FileScan text")[0].rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
+def test_each_number_of_a_line_is_parsed_once(spark, tmp_path, monkeypatch):
+    cells = [[2025, 3, "a", "1e2"], [2025, 4, "a", "-1e999"], [2025, 13, "a", 1], ["1e999", 1, "a", 1]]
+    save(tmp_path / "a.csv", [["YEAR", "MONTH", "TYPE", "VOL"], *cells])
+    staged = watch(monkeypatch, own_files, "stage")
+    lines = SalesFile(read_text_table(spark, str(tmp_path / "a.csv")), "a").lines()
+    assert tuples(lines, "period", "volume") == [(date(2025, 3, 1), 100), (date(2025, 4, 1), None)]
+    assert explained(*staged[0]).count("regexp_extract(") == 3
+
+
+def test_types_at_the_edges_of_plain_numbers_and_words(spark):
+    columns = [
+        ("bigint", "9" * 18, str(2**63 - 1)), ("double", "1", str(2**63)), ("double", "-1.5", " 2 "),
+        ("string", "1.5", "9" * 400 + ".0"), ("boolean", "false\t\t", "TRUE \N{NO-BREAK SPACE}"),
+        ("bigint", "None    ", "+1"), ("string", "true", "1"), ("string", "falsely", "true"), ("string", None, "nan"),
+    ]
+    kinds, *rows = zip(*columns)
+    texts = literal_table(spark, rows, ", ".join(f"cell{place} string" for place in range(len(columns))))
+    assert tuple(infer_types(texts).values()) == kinds
+
+
+def test_a_profile_has_zeros_before_between_and_after_its_periods(spark):
+    rows = [("a", 4, -1.0), ("a", 2, 0.5), ("a", 2, 2.0), ("b", 5, 7.0), ("b", 1, 3.0), ("c", 3, None)]
+    profiles, _ = own_files._profiles(literal_table(spark, rows, "type_value string, period int, volume double"))
+    assert tuples(profiles) == [("a", 1.5, [0, 2.5, 0, -1, 0]), ("b", 10, [3, 0, 0, 0, 7]), ("c", 0, [0] * 5)]
