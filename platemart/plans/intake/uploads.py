@@ -10,7 +10,7 @@ from platemart.functions.markets import market_of
 from platemart.functions.parsing import parse_number
 from platemart.operators.checks import require_columns
 from platemart.operators.deliveries import VERSION, dated, latest_versions, undated
-from platemart.operators.lookups import in_id_range, without_ids
+from platemart.operators.lookups import attach_by_id, in_id_range, without_ids
 from platemart.operators.sheets import sheet_headers
 from platemart.operators.volumes import stack_vehicles, volume_column
 from platemart.plans.intake.yearly_files import yearly_rows
@@ -116,7 +116,7 @@ def merge_upload(register: DataFrame, feed: DataFrame, output: OutputFolder) ->
     )
     candidates = register.where(in_id_range(delivered, "reg_id")).select("reg_id")
     corrected = materialize(delivered.select("reg_id").join(candidates, "reg_id", "left_semi"))
-    changed = delivered.join(corrected.withColumn("change_kind", F.lit("updated")), "reg_id", "left")
+    changed = attach_by_id(delivered, corrected.withColumn("change_kind", F.lit("updated")), "reg_id")
     changed = changed.fillna({"change_kind": "inserted"})
     kept = without_ids(register, corrected).withColumn("change_kind", F.lit("kept"))
     merged = stack_vehicles(kept, changed).withColumn("annee", F.year("datv"))
