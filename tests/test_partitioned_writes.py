@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from platemart.plans.intake.uploads import annual_upload_merge
+from platemart.sources.csv_files import read_csv, write_csv
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.partitions import OPEN_FILES, OPEN_FILES_SETTING, open_partitions
 from tests.support import explained, input_folder, sale, tuples, watch
@@ -60,3 +61,19 @@ def test_merged_deliveries_are_not_shuffled_again_to_mark_the_corrections(spark,
     merged = annual_upload_merge(spark, data)
     assert tuples(merged, "reg_id", "change_kind") == [(1, "kept"), (2, "updated"), (3, "inserted")]
     assert not re.search(r"\bExchange\b", explained(refreshes[0][2]))
+
+
+def test_yearly_csv_files_are_written_as_their_rows_come(spark, tmp_path):
+    rows, folder = rows_counting_files(spark, tmp_path), str(tmp_path / "export")
+    write_csv(rows, folder, ["annee"])
+    assert_written_as_made(read_csv(spark, folder, rows.schema))
+
+
+@pytest.mark.parametrize("n_years", [3, OPEN_FILES + 5])
+def test_csv_files_of_mixed_years_keep_their_header_and_size(spark, tmp_path, monkeypatch, n_years):
+    monkeypatch.setattr("platemart.sources.csv_files.ROWS_PER_FILE", 4)
+    rows = spark.range(6 * n_years, numPartitions=1).selectExpr("id", f"int(id % {n_years}) AS annee")
+    write_csv(rows, str(tmp_path / "export"), ["annee"])
+    files = [path.read_text().splitlines() for path in tmp_path.glob("export/annee=*/part-*")]
+    assert {(lines[0], len(lines)) for lines in files} == {("id", 5), ("id", 3)}
+    assert tuples(read_csv(spark, str(tmp_path / "export"), rows.schema)) == tuples(rows)
