@@ -22,14 +22,13 @@ _VALUES = {
 }
 
 
-def _entry(is_filled: Column, column_name: str, fill_rule: str, **values: Column) -> Column:
-    """The log's fields for one column, or null where its cell is not filled."""
-    typed = (values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _VALUES.items())
-    fields = F.struct(F.lit(column_name).alias("column_name"), F.lit(fill_rule).alias("fill_rule"), *typed)
-    return F.when(is_filled, fields)
+def _entry(is_filled: Column, column_name: str, fill_rule: str, **values: Column) -> dict[str, Column]:
+    """For one column, whether its cell ``is_filled`` and the log's fields if it is."""
+    typed = {name: values.get(name, F.lit(None)).cast(kind) for name, kind in _VALUES.items()}
+    return {"is_filled": is_filled, "column_name": F.lit(column_name), "fill_rule": F.lit(fill_rule), **typed}
 
 
-def _entries(texts: dict[str, str], numbers: dict[str, float]) -> Iterator[Column]:
+def _entries(texts: dict[str, str], numbers: dict[str, float]) -> Iterator[dict[str, Column]]:
     """An :func:`_entry` for each column that can be filled. One without a typical value cannot."""
     for name, mode in texts.items():
         yield _entry(is_missing(name), PUBLISHED_AS.get(name, name), "mode", old_text=F.col(name), new_text=F.lit(mode))
@@ -47,6 +46,22 @@ def _entries(texts: dict[str, str], numbers: dict[str, float]) -> Iterator[Colum
     yield _entry(F.isnull("date_mec"), "date_mec", "datv", new_date=F.col("datv"))
 
 
+def _filled_cells(rows: DataFrame, entries: list[dict[str, Column]]) -> DataFrame:
+    """The log of ``rows``. Only a flag per column is unfolded, and fields are picked for the filled cells alone.
+
+    Unfolding whole entries would make one generated method too long for the JVM to compile.
+    """
+
+    def per_column(field: str) -> Column:
+        return F.array(*(entry[field] for entry in entries))
+
+    # An outer explode implies no filter, which would compute the flags a second time.
+    flags = F.posexplode_outer("flags").alias("place", "is_filled")
+    cells = rows.withColumn("flags", per_column("is_filled")).select("*", flags).where("is_filled")
+    fields = (F.get(per_column(name), "place").alias(name) for name in ("column_name", "fill_rule", *_VALUES))
+    return cells.select("reg_id", *fields)
+
+
 def filled_cell_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the enriched register and beside it a row for every filled cell, with its rule and both values.
 
@@ -56,8 +71,7 @@ def filled_cell_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     enrichment = Enrichment(read_checked(spark, data_dir, "registrations"), read_lookups(spark, data_dir))
     enrichment.publish(output)
-    entries = F.explode(F.array(*_entries(enrichment.texts, enrichment.numbers))).alias("entry")
-    cells = enrichment.looked_up.select("reg_id", entries).where("entry IS NOT NULL").select("reg_id", "entry.*")
+    cells = _filled_cells(enrichment.looked_up, list(_entries(enrichment.texts, enrichment.numbers)))
 
     n_filled = Observation()
     counts = (F.count_if(F.col("column_name") == name).alias(name) for name in ENRICHED_COLUMNS)

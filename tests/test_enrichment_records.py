@@ -1,5 +1,6 @@
 """The records of what the enrichment filled and of what a lookup refresh changed."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,7 +10,8 @@ from platemart.plans.enrichment.enriched import ENRICHED_COLUMNS
 from platemart.plans.enrichment.fill_log import filled_cell_log, filled_label_shares
 from platemart.plans.enrichment.lookup_refresh import segment_lookup_refresh
 from platemart.plans.enrichment.segments import master_type_code_lookup
-from tests.support import as_table, input_folder, report, sale, stored, tuples
+from platemart.sources.outputs import OutputFolder
+from tests.support import as_table, explained, input_folder, report, sale, stored, tuples, watch
 
 DAY = date(2025, 3, 1)
 
@@ -30,6 +32,24 @@ def test_only_cells_that_get_a_typical_value_are_logged(spark, tmp_path):
     assert set(stored(tmp_path, "enriched_registrations").columns) == set(ENRICHED_COLUMNS)
 
 
+def test_the_log_is_made_by_methods_short_enough_for_the_jvm_to_compile(spark, tmp_path, setting, monkeypatch):
+    texts = "cd_typ_cons marque typ_com cd_genre usage_veh energie cd_ville ville societe".split()
+    data = input_folder(
+        tmp_path,
+        registrations=[sale(DAY, puissance=6.0, **dict.fromkeys(texts, "12"))],
+        type_codes=[{"sheet_name": "s", "cd_typ_cons": "12", "segment": "SUV", "sous_segment": "SUV-B"}],
+        brand_groups=[{"marque": "12", "groupe": "G", "distributeur": "D"}],
+        brand_origins=[{"marque": "12", "pays_dorigine": "P", "continent": "C"}],
+    )
+    # An adaptive plan shows no generated code before it runs.
+    setting("spark.sql.adaptive.enabled", False)
+    writes = watch(monkeypatch, OutputFolder, "write")
+    filled_cell_log(spark, data)
+    (cells,) = (rows for _, name, rows, *_ in writes if name == "filled_cell_log")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", explained(cells, "codegen"))]
+    assert 0 < min(sizes) and max(sizes) <= 8000
+
+
 def test_proposals_place_unlisted_codes_but_overrule_no_entry(spark, tmp_path):
     header = ["CD_TYP_CONS", "SEGMENT", "SOUS SEGMENT"]
     proposed = [["New"], header, ["a", "VAN", "VAN-L"], ["b", None, "X"], [" b ", "VAN", "VAN-S"], ["B", "BUS", ""]]
