register_deduplication: compare only the rows that may be copies

Symptom: The job read eight rows for every registration, although few registrations have a copy.
Evidence: On 3.2 million registrations it stored a SHA-256 of every row (23 of 80 task seconds), read those digests twice, scanned the whole register again for 25,704 removed rows, and scanned its output again to count it.
Fix: A 64-bit hash and a Bloom filter of bounded size pick the possible copies. Digests and removed rows come from those alone, and the row counts are taken while the register is written.
Effect: at 1 GB of input CPU 999 -> 844 s, shuffle 1.32 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 2.81 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 5027 -> 3911 s, shuffle 17.27 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 36.27 -> 21.23 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 894 -> 818 s, shuffle 1.32 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.75 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -1,10 +1,11 @@
 """The stored register as a whole: how complete it is, what was entered twice, and handing it over."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platemart.errors import InputError
 from platemart.functions.text import row_digest
+from platemart.operators.bloom import with_bloom_flag
 from platemart.operators.checks import MIN_COVERAGE, coverage
 from platemart.operators.lookups import Lookup, attach_by_id
 from platemart.operators.sales import sales
@@ -26,10 +27,21 @@ def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumn("passes", F.expr(f"n_filled >= {MIN_COVERAGE} * n_rows"))
 
 
-def _entry_digest(columns: list[str]) -> Column:
-    """The digest of ``columns`` but for the id. Adding 0 to a number makes -0.0 equal to 0.0."""
+def _entry_values(columns: list[str]) -> dict[str, str]:
+    """SQL for each of ``columns`` but the id. Adding 0 to a number makes -0.0 equal to 0.0."""
     fields = [name for name in columns if name != "reg_id"]
-    return row_digest(*(f"{name} + 0D" if REGISTRATION.get(name) == "double" else f"`{name}`" for name in fields))
+    return {name: f"{name} + 0D" if REGISTRATION.get(name) == "double" else f"`{name}`" for name in fields}
+
+
+def _entry_digest(columns: list[str]) -> Column:
+    """The digest of ``columns`` but for the id."""
+    return row_digest(*_entry_values(columns).values())
+
+
+def _entry_hash(columns: list[str]) -> Column:
+    """A cheap 64-bit hash on which copies agree. Further columns may have any type, so they count by their text."""
+    values = _entry_values(columns).items()
+    return F.xxhash64(*(F.expr(sql if name in REGISTRATION else f"CAST({sql} AS string)") for name, sql in values))
 
 
 def repeated_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +57,17 @@ def repeated_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where("n_entries > 1").select("first_reg_id", "last_reg_id", "n_entries", "datv", "societe")
 
 
-def _copies(register: DataFrame) -> DataFrame:
+def _suspects(register: DataFrame) -> DataFrame:
+    """Every row that has a copy and a few that have none, with their ``_digest``. Only hashes are shuffled."""
+    hashed = _entry_hash(register.columns)
+    repeated = materialize(register.groupBy(hashed.alias("_hash")).count().where("count > 1"))
+    flagged = with_bloom_flag(register.withColumn("_hash", hashed), repeated, repeated.count(), F.col("_hash"), "_hit")
+    return stage(flagged.where("_hit").drop("_hash", "_hit").withColumn("_digest", _entry_digest(register.columns)))
+
+
+def _copies(suspects: DataFrame) -> DataFrame:
     """The ``reg_id`` of every row that has a copy, with its set's lowest id (``counted_reg_id``) and ``n_entries``."""
-    digests = stage(register.select("reg_id", _entry_digest(register.columns).alias("digest")))
+    digests = suspects.selectExpr("reg_id", "_digest AS digest")
     sets = digests.groupBy("digest").agg(F.min("reg_id").alias("counted_reg_id"), F.count("*").alias("n_entries"))
     repeated = materialize(sets.where("n_entries > 1"))
     sizes = repeated.withColumnRenamed("n_entries", "n_rows")
@@ -59,23 +79,31 @@ def register_deduplication(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish the register with each repeatedly entered registration counted once, and restate monthly sales from it.
 
     Of rows equal in everything but their id the first entered stays, with the size of its set as ``n_entries``. The
-    others are set aside with the id that counts for them. Copies are found among ids and digests, so the register's
-    full rows are not grouped. The output folder must not be the data folder.
+    others are set aside with the id that counts for them. A short hash picks the rows that may be copies and a digest
+    decides among those, so the register's full rows are not grouped. The output folder must not be the data folder.
     """
     output = OutputFolder(spark, output_dir)
     if output.root.qualified == Location(spark, data_dir).qualified:
         raise InputError("the register is not de-duplicated in place; choose another output folder")
     register = read_whole_register(spark, data_dir).drop("n_entries")
-    marked = attach_by_id(register, _copies(register), "reg_id")
-    counted = marked.where("coalesce(reg_id = counted_reg_id, true)").drop("counted_reg_id").fillna(1, ["n_entries"])
-    removed = marked.where("reg_id != counted_reg_id").drop("n_entries")
-    counted, removed = output.write_all(registrations=counted, removed_registrations=removed).values()
+    suspects = _suspects(register)
+    copies = _copies(suspects)
+
+    is_removed, tally = F.expr("coalesce(reg_id != counted_reg_id, false)"), Observation()
+    figures = F.count_if(~is_removed).alias("kept_rows"), F.count_if(is_removed).alias("removed_rows")
+    marked = attach_by_id(register, copies, "reg_id").observe(tally, *figures)
+    counted = output.write("registrations", marked.where(~is_removed).drop("counted_reg_id").fillna(1, ["n_entries"]))
+
+    # Rows are removed by id. The suspects hold them all, unless some other row shares the id of a removed copy.
+    shares_ids = tally.get["removed_rows"] > copies.where(is_removed).count()
+    candidates = register if shares_ids else suspects.drop("_digest")
+    removed = attach_by_id(candidates, copies, "reg_id").where(is_removed).drop("n_entries")
 
     months = sales(counted).groupBy("month_start", "marche")
     entered = F.expr(f"sum(n_entries * {row_volume(counted)}) AS ventes_before")
     restated = months.agg(entered, vehicle_count(counted).alias("ventes_after"))
-    output.write("restated_sales", restated)
-    output.report("deduplication", kept_rows=counted.count(), removed_rows=removed.count())
+    output.write_all(removed_registrations=removed, restated_sales=restated)
+    output.report("deduplication", **tally.get)
     return counted.select(*REGISTRATION, "n_entries")
 
 
