@@ -30,12 +30,20 @@ FAULTS = {
 }
 
 
+def _last_changes(pending: DataFrame, last_batch: int) -> DataFrame:
+    """The last change of each registration. One first booked in ``last_batch`` has no other and needs no shuffle."""
+    # Parquet has statistics for a field but not for a struct, so this test skips the files without corrections.
+    is_new = (F.col("booked_in") == last_batch) & F.isnull("before.n_versions")
+    new, others = (pending.where(side).drop("before") for side in (is_new, ~is_new))
+    return new.unionByName(last_per_key(others, ["reg_id"], ["booked_in"]))
+
+
 def _upsert(changes: Changes, output: OutputFolder, name: str) -> DataFrame:
     """Apply to the table ``name`` the changes it lacks. Only the months that a changed row left or entered are read."""
     mark = output.claim_table(name) / "_APPLIED_BATCH"
     applied = int(mark.read_text() or -1)
     pending = changes.after(applied)
-    current = last_per_key(pending.drop("before"), ["reg_id"], ["booked_in"])
+    current = _last_changes(pending, changes.last_batch)
     current = current.select("reg_id", "after.newest.*", "after.n_versions").withColumn(MONTH, month_start("datv"))
     if applied < 0:
         stored = output.write(name, current.hint("rebalance", MONTH), [MONTH])

@@ -13,6 +13,7 @@ from platemart.operators.lookups import BROADCAST_SETTING
 from platemart.sources.growing import GrowingTable
 from platemart.sources.outputs import OutputFolder
 from platemart.sources.tables import SCHEMAS
+from platemart.streaming import deliveries
 from platemart.streaming.changes import Changes
 from platemart.streaming.copies import without_nearby_copies
 from platemart.streaming.deliveries import stream_quality_monitor, stream_register_upsert
@@ -25,7 +26,7 @@ from platemart.streaming.sales import (
 )
 from platemart.streaming.state import RETAINED_BATCHES, STATE_DEFAULTS, State
 from platemart.streaming.yearly_files import stream_yearly_file_intake
-from tests.support import as_table, assert_as_stated, sale, stated, stored, stored_table, tuples
+from tests.support import as_table, assert_as_stated, sale, stated, stored, stored_table, tuples, watch
 
 
 class Landing:
@@ -154,6 +155,38 @@ def sales_after(number: int) -> list[tuple]:
     return [(date(2026, 1, day), "VP", 10 if day == number else 5) for day in range(1, number + 1)]
 
 
+def test_upsert_regroups_corrections_but_not_new_registrations(landing, setting, monkeypatch):
+    setting("spark.sql.shuffle.partitions", 1)
+    folder, regrouped = landing("registration_feed"), watch(monkeypatch, deliveries, "last_per_key")
+    for number in (1, 2):
+        folder.deliver(overlapping_delivery(number))
+        assert_as_stated(folder.run(stream_register_upsert), folder.data, "stream_register_upsert")
+    assert [rows.count() for rows, *_ in regrouped] == [0, 5]
+
+
+def test_a_table_rebuilt_from_several_runs_has_each_id_once_even_the_null_id(landing, setting):
+    setting("spark.sql.shuffle.partitions", 2)
+    folder = landing("registration_feed")
+
+    def deliver(month: int, *ids: int | None, **fields) -> None:
+        version = {"received_at": datetime(2026, 6, month, tzinfo=UTC)} | sale(date(2026, month, 1), **fields)
+        rows = [version | {"reg_id": reg_id, "delivery_id": 10 * month + (reg_id or 0)} for reg_id in ids]
+        folder.deliver(as_table("registration_feed", rows))
+        folder.run(stream_register_upsert)
+
+    deliver(1, None, 1, 2, 2, 3, ville="SFAX")
+    deliver(2, 2, 3, ville="")
+    deliver(3, None, 3, 4, 4)
+    Path(folder.output, "current_registrations.parquet").rename(Path(folder.output, "lost"))
+    assert tuples(folder.run(stream_register_upsert), "reg_id", "delivery_id", "ville", "n_versions") == [
+        (None, 30, None, 2),
+        (1, 11, "SFAX", 1),
+        (2, 22, "", 2),
+        (3, 33, None, 3),
+        (4, 34, None, 1),
+    ]
+
+
 def test_thirty_runs_each_read_only_the_ids_that_changed(spark, landing, setting, monkeypatch):
     setting("spark.sql.shuffle.partitions", 1)
     folder, touched_since, rows_read = landing("registration_feed"), State.touched_since, []
